@@ -1,0 +1,75 @@
+"""Rank-normalised split R-hat, after Vehtari, Gelman, Simpson, Carpenter and Bürkner (2021)."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventpanel.draws.summary import with_median
+from eventpanel.functions.distributions import normal_quantile
+from eventpanel.operators.ranking import average_rank, row_numbers
+from eventpanel.operators.skew import join_groups, size_aware
+from eventpanel.runtime import materialize
+
+
+def chain_shapes(draws: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per variable, ``n_chains`` and the length ``n`` of half a chain.
+
+    ``n`` is null if the chains differ in length or hold a null, since such chains cannot be compared.
+    """
+    chains = draws.groupBy(*by, "chain").agg(F.count("*").alias("length"), F.count("value").alias("present"))
+    half_length = F.expr("IF(min(present) = max(length), max(length) DIV 2, NULL) AS n")
+    return materialize(chains.groupBy(*by).agg(F.count("*").cast("int").alias("n_chains"), half_length))
+
+
+def split_chains(draws: DataFrame, shapes: DataFrame, by: Sequence[str], spread: bool) -> DataFrame:
+    """Give each draw of the variables in ``shapes`` its ``half`` (0 or 1) and its ``position`` in it, from 0.
+
+    The middle draw of a chain of odd length is dropped.
+    """
+    lengths = draws.groupBy(*by, "chain").agg(F.count("*").alias("_length"))
+    numbered = row_numbers(draws, [*by, "chain"], ["iteration"], "_row", spread=spread)
+    return (
+        join_groups(numbered, join_groups(lengths, shapes, by), [*by, "chain"])
+        .where("_row <= n OR _row > _length - n")
+        .withColumn("half", F.expr("int(_row > n)"))
+        .withColumn("position", F.expr("_row - 1 - half * (_length - n)"))
+        .drop("_row", "_length", "iteration")
+    )
+
+
+def with_normal_scores(halves: DataFrame, by: Sequence[str], value: str, name: str, spread: bool) -> DataFrame:
+    """Replace the ranks of ``value`` among all of a variable's split chains by standard normal quantiles."""
+    share = F.expr("(_rank - 0.375D) / (2 * n * n_chains + 0.25D)")
+    return average_rank(halves, by, value, "_rank", spread=spread).withColumn(name, normal_quantile(share)).drop("_rank")
+
+
+@size_aware
+def rhat(draws: DataFrame, by: Sequence[str], *, spread: bool) -> DataFrame:
+    """How far each variable's half chains disagree; values near 1 mean that they have mixed.
+
+    ``rhat_bulk`` compares their locations, ``rhat_folded`` their scales, and ``rhat`` is the greater. All are
+    null for chains that cannot be compared, that have fewer than four draws or whose halves are all constant.
+    """
+    draws = draws.select(*by, "chain", "iteration", "value")
+    shapes = chain_shapes(draws, by)
+    folded = with_median(draws, by, "median", spread=spread).withColumn("distance", F.expr("abs(value - median)"))
+    halves = split_chains(folded, shapes.where("n >= 2"), by, spread)
+    if spread:
+        halves = materialize(halves)
+    for value, score in (("value", "bulk"), ("distance", "folded")):
+        halves = with_normal_scores(halves, by, value, score, spread)
+
+    scores = ("bulk", "folded")
+    per_half = halves.groupBy(*by, "n", "chain", "half").agg(
+        *[F.avg(score).alias(f"{score}_mean") for score in scores],
+        *[F.expr(f"IF(min({score}) < max({score}), var_samp({score}), 0) AS {score}_variance") for score in scores],
+    )
+    ratios = per_half.groupBy(*by, "n").agg(
+        *[
+            F.expr(f"sqrt((n - 1) / n + try_divide(var_samp({score}_mean), avg({score}_variance))) AS rhat_{score}")
+            for score in scores
+        ]
+    )
+    greater = "IF(isnull(rhat_bulk) OR isnull(rhat_folded), NULL, greatest(rhat_bulk, rhat_folded)) AS rhat"
+    return join_groups(shapes.drop("n"), ratios.drop("n"), by, "left").selectExpr("*", greater)

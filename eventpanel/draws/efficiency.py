@@ -1,0 +1,139 @@
+"""Bulk and tail effective sample sizes, after Vehtari et al. (2021) and Geyer (1992).
+
+Spark ranks the draws, averages over half chains and truncates the sum of autocorrelations. Only the lagged
+products of one bounded run of draws are left to NumPy's FFT.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventpanel.draws.convergence import chain_shapes, split_chains, with_normal_scores
+from eventpanel.operators.quantiles import percent_levels, summarise
+from eventpanel.operators.ranking import running_minimum
+from eventpanel.operators.reshape import stack_tables, to_long
+from eventpanel.operators.skew import fan_out, join_groups, size_aware
+from eventpanel.runtime import group_limit, materialize
+
+MIN_HALF_LENGTH = 6
+
+# Autocorrelations of 0/1 series can add up to exactly 0, which the FFT only returns to within this much.
+ZERO = 1e-12
+
+_RUN = "sort_array(collect_list(struct(position, x))).x"
+
+
+@size_aware
+def effective_sizes(draws: DataFrame, by: Sequence[str], *, spread: bool) -> DataFrame:
+    """How many independent draws each variable's chains are worth.
+
+    ``ess_bulk`` holds for the centre of the posterior and ``ess_tail`` for the worse of its 5% and 95% quantiles.
+    They are null for chains that cannot be compared, have fewer than twelve draws or never vary.
+    """
+    draws = draws.select(*by, "chain", "iteration", "value")
+    shapes = chain_shapes(draws, by)
+    tails = summarise(draws, by, "value", percent_levels(5, 95), spread=spread).select(*by, "q5", "q95")
+    comparable = join_groups(shapes.where(F.col("n") >= MIN_HALF_LENGTH), tails, by)
+    halves = split_chains(draws if spread else fan_out(draws, *by), comparable, by, spread)
+    scored = with_normal_scores(halves, by, "value", "score", spread)
+    tracked = {"bulk": "score", "low": F.expr("double(value <= q5)"), "high": F.expr("double(value <= q95)")}
+    series = to_long(scored, [*by, "n_chains", "n", "chain", "half", "position"], tracked, "series", "x")
+
+    keys = [*by, "n_chains", "n", "series"]
+    sizes = _sizes_of_long_series(series, keys) if spread else _sizes(_autocovariances(series, keys), keys, False)
+    per_variable = sizes.groupBy(*by).agg(
+        F.expr("max(IF(series = 'bulk', size, NULL)) AS ess_bulk"),
+        F.expr("IF(count_if(series != 'bulk' AND size > 0) = 2, min(IF(series = 'bulk', NULL, size)), NULL) AS ess_tail"),
+    )
+    return join_groups(shapes.select(*by), per_variable, by, "left")
+
+
+def _lagged_products(early: str, late: str) -> Column:
+    """For two arrays, the sums of ``early[i] * late[i + lag]`` for every lag from ``1 - len(early)`` upward."""
+
+    def correlate(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        lags = len(first) + len(second) - 1
+        padded = 1 << lags.bit_length()
+        return np.fft.irfft(np.fft.rfft(first[::-1], padded) * np.fft.rfft(second, padded), padded)[:lags]
+
+    @F.pandas_udf("array<double>")
+    def products(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
+        return pd.Series(map(correlate, firsts, seconds))
+
+    return products(early, late)
+
+
+def _autocovariances(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each half chain's ``mean`` and its ``autocovariance`` at every ``lag``, for halves that fit a task."""
+    halves = series.groupBy(*keys, "chain", "half").agg(
+        F.expr("IF(min(x) < max(x), avg(x), min(x)) AS mean"), F.expr(_RUN).alias("run")
+    )
+    centred = halves.withColumn("run", F.expr("transform(run, x -> x - mean)"))
+    from_lag_zero = F.slice(_lagged_products("run", "run"), F.col("n").cast("int"), F.col("n").cast("int"))
+    lags = centred.select(*keys, "mean", F.posexplode_outer(from_lag_zero).alias("lag", "product"))
+    return lags.selectExpr(*keys, "mean", "lag", "product / n AS autocovariance")
+
+
+def _sizes_of_long_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut half chains into blocks, and correlate blocks ever further apart until each series' sum has ended."""
+    length = group_limit(series.sparkSession)
+    half = [*keys, "chain", "half"]
+    series = materialize(series)
+    means = series.groupBy(*half).agg(F.expr("IF(min(x) < max(x), avg(x), min(x)) AS mean"))
+    centred = join_groups(series, means, half).withColumn("x", F.expr("x - mean"))
+    block = F.expr(f"position DIV {length}").alias("block")
+    blocks = materialize(centred.groupBy(*half, "mean", block).agg(F.expr(_RUN).alias("run")))
+
+    finished, unfinished, reach = [], blocks, 1
+    while True:
+        early = unfinished.withColumn("gap", F.expr(f"explode(sequence(0, least({reach}, (n - 1) DIV {length} - block)))"))
+        early = early.selectExpr(*half, "gap", "block + gap AS block", "run AS early")
+        pairs = join_groups(fan_out(early, *half, "block", "gap"), blocks, [*half, "block"])
+        first_lag = F.expr(f"gap * {length} + 1 - size(early) AS first_lag")
+        products = pairs.select(*half, "mean", first_lag, F.posexplode_outer(_lagged_products("early", "run")))
+        autocovariances = (
+            products.withColumn("lag", F.expr("first_lag + pos"))
+            # Greater lags also get products from blocks beyond the reach. Lags are used in pairs.
+            .where(F.col("lag").between(0, (reach * length + 1) // 2 * 2 - 1))
+            .groupBy(*half, "mean", "lag")
+            .agg(F.expr("sum(col) / n AS autocovariance"))
+        )
+        sizes = materialize(_sizes(autocovariances, keys, True))
+        finished.append(sizes.where("ended"))
+        if sizes.where("NOT ended").isEmpty():
+            return stack_tables(*finished)
+        unfinished, reach = join_groups(blocks, sizes.where("NOT ended").select(*keys), keys, "left_semi"), 4 * reach
+
+
+def _sizes(autocovariances: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
+    """Each series' effective ``size``, and whether the given lags were enough for its sum to have ``ended``.
+
+    Autocorrelations are summed in pairs, forced to decrease, up to the first pair that is not positive.
+    """
+    pairs = autocovariances.groupBy(*keys, F.expr("lag DIV 2").alias("k")).agg(
+        F.expr("avg(IF(lag % 2 = 0, autocovariance, NULL)) AS even"),
+        F.expr("avg(IF(lag % 2 = 1, autocovariance, NULL)) AS odd"),
+        F.expr("var_samp(IF(lag = 0, mean, NULL)) AS between"),
+    )
+    pairs = materialize(pairs)
+    variances = pairs.where("k = 0").selectExpr(
+        *keys, "nullif(even, 0) * n / (n - 1) AS within", "nullif(even, 0) + between AS pooled"
+    )
+    correlations = join_groups(pairs, variances, keys).selectExpr(
+        *keys,
+        "k",
+        "IF(k = 0, 1, 1 - (within - even) / pooled) AS rho",
+        "rho + 1 - (within - odd) / pooled AS pair",
+        f"coalesce(pair <= {ZERO} OR 2 * k >= n - 5, true) AS stop",
+    )
+    slices = F.expr(f"k DIV {group_limit(autocovariances.sparkSession)}")
+    decreasing = running_minimum(correlations, keys, ["k"], F.expr("IF(stop, 0, pair)"), "term", slices, spread=spread)
+    time = "2 * sum(term) - 1 + greatest(min_by(rho, IF(stop, k, NULL)), 0)"
+    total = "(2 * n * n_chains)"
+    return decreasing.groupBy(*keys).agg(
+        F.expr(f"IF(count(pair) > 0, {total} / greatest({time}, 1 / log10({total})), NULL) AS size"),
+        F.bool_or("stop").alias("ended"),
+    )
