@@ -9,6 +9,10 @@ from eventpanel.functions.columns import ColumnLike, as_column
 
 LOG_TWO_PI = math.log(2 * math.pi)
 
+# Beyond this many degrees of freedom the incomplete beta function loses more digits than the corrected normal
+# approximation (formula 26.7.8 in Abramowitz and Stegun, 1964) does.
+NEARLY_NORMAL_DF = 1_000_000
+
 
 def normal_log_density(value: ColumnLike, mean: Column | float, sd: Column | float) -> Column:
     """The log density of a normal distribution; accurate where the density itself underflows."""
@@ -43,7 +47,8 @@ def t_two_sided(statistic: ColumnLike, df: ColumnLike) -> Column:
     # Near 0 the tail form's argument is 1 to machine precision, so the central mass is computed instead.
     centre = _special("Beta", "regularizedBeta", F.try_divide(square, df + square), half, df / 2)
     tails = _special("Beta", "regularizedBeta", F.try_divide(df, df + square), df / 2, half)
-    return F.when(square < 1, 1 - centre).otherwise(tails)
+    normal = _special("Erf", "erfc", (1 - 0.25 / df) * F.sqrt(square / (2 + square / df)))
+    return F.when(df > NEARLY_NORMAL_DF, normal).when(square < 1, 1 - centre).otherwise(tails)
 
 
 def t_upper_tail(statistic: ColumnLike, two_sided: ColumnLike) -> Column:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpanel.draws.derived import PREDICTION_COLUMNS
-from eventpanel.jobs.output import new_version
+from eventpanel.jobs.output import new_version, write_table
 from eventpanel.operators.validation import FOLDS
 from eventpanel.response import out_of_sample
 from eventpanel.response.events import load_events
 from eventpanel.runtime import concurrently, scratch_folder
-from eventpanel.sources.csv import read_csv, write_csv
+from eventpanel.sources.csv import read_csv
 from eventpanel.sources.store import Store, Version
 
 _EVENT_COLUMNS = "event_id BIGINT, ticker STRING NOT NULL, fold INT, n_train BIGINT, ret_dm DOUBLE"
@@ -40,12 +40,12 @@ def write_predictions(folded: DataFrame, folds: Sequence[int], version: Version)
     """Write both models' out-of-fold predictions as CSV, and whether each fold's multilevel fit converged."""
 
     def least_squares() -> None:
-        write_csv(out_of_sample.least_squares_predictions(folded), version.path("ols_predictions"))
+        write_table(out_of_sample.least_squares_predictions(folded), version, "ols_predictions")
 
     def multilevel() -> None:
         fit = out_of_sample.fit_folds(folded, folds)
-        write_csv(out_of_sample.multilevel_predictions(folded, fit), version.path("multilevel_predictions"))
-        write_csv(fit.diagnostics().withColumnRenamed("fit", "fold"), version.path("convergence"))
+        write_table(out_of_sample.multilevel_predictions(folded, fit), version, "multilevel_predictions")
+        write_table(fit.diagnostics().withColumnRenamed("fit", "fold"), version, "convergence")
 
     concurrently(folded.sparkSession, least_squares, multilevel)
 
@@ -53,4 +53,4 @@ def write_predictions(folded: DataFrame, folds: Sequence[int], version: Version)
 def write_scores(spark: SparkSession, predictions: Version, version: Version) -> DataFrame:
     """Score stored predictions and write the score table as CSV."""
     stored = [read_csv(spark, predictions.path(name), schema) for name, schema in PREDICTION_SCHEMAS.items()]
-    return write_csv(out_of_sample.score_models(*stored), version.path("scores"))
+    return write_table(out_of_sample.score_models(*stored), version, "scores")

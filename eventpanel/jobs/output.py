@@ -5,9 +5,10 @@ from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventpanel.runtime import concurrently, scratch_folder
-from eventpanel.sources.csv import write_csv
+from eventpanel.sources.csv import read_csv, write_csv
 from eventpanel.sources.store import Store, Version
 
 
@@ -16,12 +17,22 @@ def new_version(spark: SparkSession, output: str | None) -> AbstractContextManag
     return Store(spark, output or scratch_folder(spark, "output")).writing()
 
 
+def write_table(df: DataFrame, version: Version, name: str) -> DataFrame:
+    """Write a table as CSV and return it as read back.
+
+    Its text columns are keys and labels that are never null, so a ticker such as ``NA`` comes back as text.
+    """
+    write_csv(df, version.path(name))
+    fields = [StructField(field.name, field.dataType, nullable=field.dataType != StringType()) for field in df.schema]
+    return read_csv(df.sparkSession, version.path(name), StructType(fields))
+
+
 def write_tables(
     spark: SparkSession, version: Version, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Build the named tables side by side, write each as CSV and return them as read back."""
+    """Build the named tables side by side, and :func:`write_table` each."""
 
     def write(name: str) -> DataFrame:
-        return write_csv(tables[name](), version.path(name))
+        return write_table(tables[name](), version, name)
 
     return dict(zip(tables, concurrently(spark, *[partial(write, name) for name in tables])))

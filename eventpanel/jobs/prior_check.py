@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventpanel.jobs.output import new_version
+from eventpanel.jobs.output import new_version, write_table
 from eventpanel.models.prior_predictive import prior_predictive_summary
 from eventpanel.models.priors import MultilevelPrior
 from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE, load_events
-from eventpanel.sources.csv import write_csv
 from eventpanel.sources.store import Version
 
 
@@ -21,4 +20,4 @@ def prior_check_job(
 
 def write_prior_check(events: DataFrame, version: Version, prior: MultilevelPrior = MultilevelPrior()) -> DataFrame:
     """Write the four summary rows as CSV."""
-    return write_csv(prior_predictive_summary(events, FIRM, EVENT, SURPRISE, RETURN, prior), version.path("prior_check"))
+    return write_table(prior_predictive_summary(events, FIRM, EVENT, SURPRISE, RETURN, prior), version, "prior_check")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.jobs.output import new_version, write_tables
+from eventpanel.jobs.output import new_version, write_table, write_tables
 from eventpanel.jobs.prior_check import write_prior_check
 from eventpanel.operators.reshape import stack_labelled
 from eventpanel.operators.summaries import DESCRIPTIVES
@@ -14,7 +14,7 @@ from eventpanel.response.events import load_events, sample_descriptives
 from eventpanel.response.study import PLAIN, ResponseStudy
 from eventpanel.runtime import concurrently
 from eventpanel.sources import files
-from eventpanel.sources.csv import read_csv, write_csv
+from eventpanel.sources.csv import read_csv
 from eventpanel.sources.store import Version
 
 # The stored table behind each panel.
@@ -38,7 +38,7 @@ def results_table_job(spark: SparkSession, data_dir: str, output: str | None = N
     }
     with new_version(spark, output) as version:
         concurrently(spark, lambda: write_tables(spark, version, estimated), lambda: write_prior_check(study.events, version))
-        write_csv(study.plain_fit.population_summary(), version.path(PANELS["D"]))
+        write_table(study.plain_fit.population_summary(), version, PANELS["D"])
         return write_results_table(spark, {panel: version.path(name) for panel, name in PANELS.items()}, version)
 
 
@@ -55,4 +55,4 @@ def write_results_table(spark: SparkSession, panels: Mapping[str, str], version:
         F.expr("IF(panel = 'A', bigint(n), NULL) AS n"),
         *[F.col(name).cast("double") for name in DESCRIPTIVES],
     )
-    return write_csv(table.orderBy("panel", "variable"), version.path("results_table"))
+    return write_table(table.orderBy("panel", "variable"), version, "results_table")

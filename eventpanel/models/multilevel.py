@@ -5,7 +5,7 @@ deviations ``(tau1, tau2)`` and correlation ``r``. With a trend, ``y ~ N(b0 + (b
 follows a stationary AR(1) process over the periods and ``b1`` is the group's deviation from it, with mean 0.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -17,10 +17,9 @@ from eventpanel.functions.distributions import LOG_TWO_PI
 from eventpanel.models.batches import column_vectors, compute_columns
 from eventpanel.models.mixtures import mixture_summary
 from eventpanel.models.panel import NoUsableRows, Panel, group_lines
-from eventpanel.models.population import Population, PopulationPosterior, fill_periods, variance_ratios
+from eventpanel.models.population import Population, fill_periods, fit_populations
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
 from eventpanel.models.randomness import SEED, keyed_normals
-from eventpanel.models.search import run_searches
 from eventpanel.models.shrinkage import Spread, Update, update_line
 from eventpanel.operators.moments import MOMENTS, line_moments
 from eventpanel.operators.ols import lines_from_moments
@@ -54,15 +53,7 @@ class MultilevelFit:
         min_effective: int = 0,
     ) -> None:
         self.panel, self.seed = panel, seed
-        self.posteriors = {
-            fit: PopulationPosterior(totals, prior, trend, panel.periods) for fit, totals in panel.totals.items()
-        }
-
-        def log_densities(requests: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-            forms = panel.forms({fit: variance_ratios(points) for fit, points in requests.items()})
-            return {fit: self.posteriors[fit].log_density(points, forms[fit]) for fit, points in requests.items()}
-
-        run_searches({fit: posterior.search(min_effective) for fit, posterior in self.posteriors.items()}, log_densities)
+        self.posteriors = fit_populations(panel, prior, trend, min_effective)
         for row in self._diagnostics():
             report = log.info if row["converged"] else log.warning
             report("multilevel fit%s: %s", " with a trend" if trend else "", row)

@@ -153,7 +153,7 @@ class Panel:
         forms = {}
         for fit, candidates in ratios.items():
             sums = np.concatenate([block for key, block in blocks if key[0] == fit]).reshape(len(candidates), -1)
-            forms[fit] = Forms(sums[:, 0], sums[:, packed_index])
+            forms[fit] = Forms(sums[:, 0], sums.take(packed_index, axis=1))
         return forms
 
 

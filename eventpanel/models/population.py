@@ -1,25 +1,26 @@
 """The posterior of the parameters that all groups share.
 
-Only the variance parameters are searched, as points (ln tau1, ln tau2, atanh r, ln sigma), followed by
-(atanh rho, ln sig_t) if the slope has a trend. Given a point, the shared coefficients are exactly normal.
+Only the variance parameters are searched; given those, the shared coefficients are exactly normal. A point is
+(ln tau1/sigma, ln tau2/sigma, atanh r, ln overall scale), followed by (atanh rho, ln sig_t) if the slope has a
+trend. The groups' forms depend on the first three alone.
 """
 
 import math
-from collections.abc import Generator
+from collections.abc import Generator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Row
 
-from eventpanel.models.panel import Forms
+from eventpanel.models.panel import Forms, Panel
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
-from eventpanel.models.search import Sample, climb, importance_sample
+from eventpanel.models.search import Sample, climb, importance_sample, run_searches
 from eventpanel.models.shrinkage import Spread
 
-IS_CORRELATION = np.array([False, False, True, False, True, False])
+RATIOS = 3
 
 # Points beyond these bounds on a log scale or an atanh correlation have no mass, and would overflow.
-POINT_BOUNDS = np.where(IS_CORRELATION, 8.0, 30.0)
+POINT_BOUNDS = np.array([30.0, 30.0, 8.0, 30.0, 8.0, 30.0])
 
 
 class Population(NamedTuple):
@@ -31,36 +32,6 @@ class Population(NamedTuple):
     sig_t: np.ndarray | None = None
 
 
-def natural(points: np.ndarray) -> np.ndarray:
-    """Points as scales and correlations."""
-    bounds, correlations = POINT_BOUNDS[: points.shape[1]], IS_CORRELATION[: points.shape[1]]
-    points = np.clip(points, -bounds, bounds)
-    return np.where(correlations, np.tanh(points), np.exp(points))
-
-
-def variance_ratios(points: np.ndarray) -> np.ndarray:
-    """Points as the candidates that :meth:`Panel.forms` scores."""
-    tau1, tau2, r, sigma = natural(points).T[:4]
-    first, second = tau1 / sigma, tau2 / sigma
-    return np.column_stack([first**2, r * first * second, second**2, (first * second) ** 2 * (1 - r * r)])
-
-
-def moment_estimates(totals: Row, fallback: Spread) -> Spread:
-    """Rough scales from how much more the groups' own lines vary than their noise explains."""
-    n, groups, sloped = totals["n"], totals["groups"], totals["sloped_groups"]
-    noise = totals["rss"] / (n - groups - sloped) if totals["noisy_groups"] else fallback.sigma**2
-
-    def scale(squares: float, total: float, weight: float, count: int, default: float) -> float:
-        if count < 2:
-            return default
-        excess = squares - total**2 / weight - (count - 1) * noise
-        return math.sqrt(max(excess, noise * math.sqrt(count)) / weight)
-
-    tau1 = scale(totals["height_squares"], totals["sum_y"], n, groups, fallback.tau1)
-    tau2 = scale(totals["syy"] - totals["rss"], totals["sxy"], totals["sxx"], sloped, fallback.tau2)
-    return Spread(tau1, tau2, 0.0, math.sqrt(noise))
-
-
 class PopulationPosterior:
     """One fit's posterior. :meth:`search` proposes points, and :meth:`log_density` scores them from their forms."""
 
@@ -72,21 +43,21 @@ class PopulationPosterior:
     def search(self, min_effective: float) -> Generator[np.ndarray, np.ndarray, None]:
         """Climb to the mode, then sample about it."""
         peak = yield from climb(*self._start(), tolerance=0.5)
-        self.sample = yield from importance_sample(peak, natural, min_effective)
+        self.sample = yield from importance_sample(peak, self._natural, RATIOS, min_effective)
 
     def log_density(self, points: np.ndarray, forms: Forms) -> np.ndarray:
         """The log posterior density of ``points``, up to a constant, with all coefficients integrated out."""
-        sigma = natural(points)[:, 3]
-        precision, log_precision = self._coefficient_prior(points)
-        size = precision.shape[1]
+        values = self._natural(points)
+        sigma = values[:, 3]
         system = forms.quadratic / sigma[:, None, None] ** 2
-        system[:, :size, :size] += precision
-        with np.errstate(all="ignore"):
-            self._factors, misfit = _eliminate(system)
-            log_pivots = np.log(np.diagonal(self._factors, axis1=1, axis2=2)).sum(axis=1)
-            log_likelihood = (log_precision - forms.log_volume - misfit) / 2 - log_pivots - self.totals["n"] * points[:, 3]
-        inside = (np.abs(points) <= POINT_BOUNDS[: points.shape[1]]).all(axis=1)
-        return np.where(inside, log_likelihood + self._log_prior(points), -np.inf)
+        log_precision = self._add_coefficient_prior(system, values)
+        # The last pivot is the root of the rows' misfit. Adding 1 keeps it positive and shifts all points alike.
+        system[:, -1, -1] += 1
+        self._factors = _cholesky(system)
+        pivots = np.diagonal(self._factors, axis1=1, axis2=2)
+        log_scales = np.log(pivots[:, :-1]).sum(axis=1) + self.totals["n"] * np.log(sigma)
+        log_likelihood = (log_precision - forms.log_volume - pivots[:, -1] ** 2) / 2 - log_scales
+        return np.where((_bounded(points) == points).all(axis=1), log_likelihood + self._log_prior(values), -np.inf)
 
     def draw(self, count: int, seed: int) -> Population:
         """``count`` equally weighted joint draws in random order.
@@ -96,39 +67,54 @@ class PopulationPosterior:
         """
         random = np.random.default_rng(seed)
         chosen = _stratified_choice(self.sample, count, random)
-        size = self._factors.shape[2]
+        size = self._factors.shape[1] - 1
         noise = random.standard_normal(((count + 1) // 2, size))
         noise /= np.sqrt(np.mean(noise**2, axis=0))
         noise = np.stack([noise, -noise], axis=1).reshape(-1, size)[:count]
 
-        coefficients = self._factors[chosen, size] + noise
+        coefficients = self._factors[chosen, size, :size] + noise
         for column in reversed(range(size)):
             factor_row = self._factors[chosen, column, : column + 1]
             coefficients[:, column] /= factor_row[:, -1]
             coefficients[:, :column] -= factor_row[:, :-1] * coefficients[:, [column]]
         order = random.permutation(count)
-        values = natural(self.sample.points[chosen[order]]).T.copy()
+        values = self._natural(self.sample.points[chosen[order]]).T.copy()
         return Population(Spread(*values[:4]), coefficients[order], *values[4:])
 
+    def _natural(self, points: np.ndarray) -> np.ndarray:
+        """Points as (tau1, tau2, r, sigma) and, with a trend, (rho, sig_t)."""
+        points = _bounded(points)
+        values = np.exp(points)
+        values[:, 2::2] = np.tanh(points[:, 2::2])
+        values[:, 3] /= self._overall_scale(values[:, 0], values[:, 1])
+        values[:, :2] *= values[:, [3]]
+        return values
+
+    def _overall_scale(self, first_ratio: np.ndarray, second_ratio: np.ndarray) -> np.ndarray:
+        """The rows' typical scale in units of sigma. The data fix it even where they cannot tell tau from sigma."""
+        n, groups = max(self.totals["n"], 1), max(self.totals["groups"], 1)
+        return (1 + (n * first_ratio**2 + self.totals["x_squares"] * second_ratio**2) / groups) ** (groups / n / 2)
+
     def _start(self) -> tuple[np.ndarray, np.ndarray]:
         prior, totals = self.prior, self.totals
-        means = Spread(prior.tau1_mean, prior.tau2_mean, 0.0, prior.sigma_mean)
-        tau1, tau2, _, sigma = moment_estimates(totals, means)
-        start = [math.log(tau1), math.log(min(tau2, 10 * means.tau2)), 0.0, math.log(sigma)]
-        scales = [*[2 / math.sqrt(totals["groups"] + 4)] * 3, 1 / math.sqrt(2 * totals["n"] + 1)]
+        tau1, tau2, _, sigma = moment_estimates(totals, Spread(prior.tau1_mean, prior.tau2_mean, 0.0, prior.sigma_mean))
+        ratios = np.array([tau1, min(tau2, 10 * prior.tau2_mean)]) / sigma
+        start = [*np.log(ratios), 0.0, math.log(sigma * self._overall_scale(*ratios))]
+        scales = [*[2 / math.sqrt(totals["groups"] + 4)] * RATIOS, 1 / math.sqrt(2 * totals["n"] + 1)]
         if self.trend:
-            slope = math.hypot(totals["sxy"], sigma * math.sqrt(totals["sxx"])) / totals["sxx"] if totals["sxx"] else math.inf
-            start += [1.0, math.log(min(slope / 2, self.trend.sig_t_mean))]
+            sxx, sig_t = totals["sxx"], self.trend.sig_t_mean
+            if sxx:
+                sig_t = min(sig_t, math.hypot(totals["sxy"] / sxx, sigma / math.sqrt(sxx)) / 2)
+            start += [1.0, math.log(sig_t)]
             scales += [0.3, 0.3]
         bounds = POINT_BOUNDS[: len(start)] - 1
         return np.clip(start, -bounds, bounds), np.array(scales)
 
-    def _log_prior(self, points: np.ndarray) -> np.ndarray:
-        """The priors of the variance parameters, with the Jacobians of their transforms."""
-        values = natural(points)
+    def _log_prior(self, values: np.ndarray) -> np.ndarray:
+        """The priors of the variance parameters, with the Jacobian of their transform to points."""
 
         def exponential(column: int, mean: float) -> np.ndarray:
-            return points[:, column] - values[:, column] / mean
+            return np.log(values[:, column]) - values[:, column] / mean
 
         def beta(column: int, a: float, b: float) -> np.ndarray:
             return a * np.log1p(values[:, column]) + b * np.log1p(-values[:, column])
@@ -138,22 +124,59 @@ class PopulationPosterior:
         total += beta(2, prior.lkj_shape, prior.lkj_shape)
         return total + beta(4, trend.rho_a, trend.rho_b) + exponential(5, trend.sig_t_mean) if trend else total
 
-    def _coefficient_prior(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The prior precision matrix of the shared coefficients at each point, and its log determinant."""
+    def _add_coefficient_prior(self, system: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Add the shared coefficients' prior precision to each point's ``system``, and return its log determinant."""
         if self.trend:
-            rho, sig_t = natural(points).T[4:, :, None]
-            carried = np.hstack([np.zeros((len(points), 2)), rho ** np.diff(self.periods)])
+            rho, sig_t = values.T[4:, :, None]
+            carried = np.hstack([np.zeros((len(values), 2)), rho ** np.diff(self.periods)])
             weights = (1 - rho**2) / (sig_t**2 * (1 - carried**2))
         else:
             carried, weights = np.zeros((1, 2)), np.full((1, 2), self.prior.mu2_sd**-2.0)
         weights[:, 0] = self.prior.mu1_sd**-2.0
         # Each coefficient is `carried` times the one before it plus an independent shock of precision `weights`.
         own = np.arange(weights.shape[1])
-        precision = np.zeros((len(weights), len(own), len(own)))
-        precision[:, own, own] = weights
-        precision[:, own[:-1], own[:-1]] += (weights * carried**2)[:, 1:]
-        precision[:, own[1:], own[:-1]] = precision[:, own[:-1], own[1:]] = -(weights * carried)[:, 1:]
-        return precision, np.log(weights).sum(axis=1)
+        system[:, own, own] += weights
+        system[:, own[:-1], own[:-1]] += (weights * carried**2)[:, 1:]
+        for rows, columns in ((own[1:], own[:-1]), (own[:-1], own[1:])):
+            system[:, rows, columns] -= (weights * carried)[:, 1:]
+        return np.log(weights).sum(axis=1)
+
+
+def fit_populations(
+    panel: Panel, prior: MultilevelPrior, trend: TrendPrior | None, min_effective: float
+) -> dict[int, PopulationPosterior]:
+    """The posterior of each of the panel's fits. Every step of all their searches is one Spark job."""
+    posteriors = {fit: PopulationPosterior(totals, prior, trend, panel.periods) for fit, totals in panel.totals.items()}
+
+    def log_densities(requests: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        candidates, places = {}, {}
+        for fit, points in requests.items():
+            distinct, places[fit] = np.unique(_bounded(points[:, :RATIOS]), axis=0, return_inverse=True)
+            first, second, r = np.exp(distinct[:, 0]), np.exp(distinct[:, 1]), np.tanh(distinct[:, 2])
+            candidates[fit] = np.column_stack([first**2, r * first * second, second**2, (first * second) ** 2 * (1 - r * r)])
+        return {
+            fit: posteriors[fit].log_density(requests[fit], Forms(*[part[places[fit]] for part in forms]))
+            for fit, forms in panel.forms(candidates).items()
+        }
+
+    run_searches({fit: posterior.search(min_effective) for fit, posterior in posteriors.items()}, log_densities)
+    return posteriors
+
+
+def moment_estimates(totals: Row, fallback: Spread) -> Spread:
+    """Rough scales from how much more the groups' own lines vary than their noise explains."""
+    n, groups, sloped = totals["n"], totals["groups"], totals["sloped_groups"]
+    noise = totals["rss"] / (n - groups - sloped) if totals["noisy_groups"] else fallback.sigma**2
+
+    def scale(squares: float, total: float, weight: float, count: int, default: float) -> float:
+        if count < 2:
+            return default
+        excess = squares - total**2 / weight - (count - 1) * noise
+        return math.sqrt(max(excess, noise * math.sqrt(count)) / weight)
+
+    tau1 = scale(totals["height_squares"], totals["sum_y"], n, groups, fallback.tau1)
+    tau2 = scale(totals["syy"] - totals["rss"], totals["sxy"], totals["sxx"], sloped, fallback.tau2)
+    return Spread(tau1, tau2, 0.0, math.sqrt(noise))
 
 
 def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.ndarray:
@@ -171,16 +194,19 @@ def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.n
     return np.column_stack(slopes)
 
 
-def _eliminate(system: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The Cholesky factor of each matrix but for its last column, and what remains of its last diagonal entry.
+def _bounded(points: np.ndarray) -> np.ndarray:
+    bounds = POINT_BOUNDS[: points.shape[1]]
+    return np.clip(points, -bounds, bounds)
+
 
-    NumPy's own routine gives up on the whole stack if a single extreme candidate is singular; this gives it NaN.
-    """
-    factors = np.zeros_like(system[:, :, :-1], order="C")
-    for column in range(factors.shape[2]):
-        rest = system[:, column:, column] - np.matvec(factors[:, column:, :column], factors[:, column, :column])
-        factors[:, column:, column] = rest / np.sqrt(rest[:, :1])
-    return factors, np.maximum(system[:, -1, -1] - (factors[:, -1] ** 2).sum(axis=1), 0)
+def _cholesky(matrices: np.ndarray) -> np.ndarray:
+    """Each matrix's Cholesky factor, or NaN for the odd extreme candidate that has none."""
+    try:
+        return np.linalg.cholesky(matrices)
+    except np.linalg.LinAlgError:
+        if len(matrices) == 1:
+            return np.full_like(matrices, np.nan)
+        return np.concatenate([_cholesky(half) for half in np.array_split(matrices, 2)])
 
 
 def _stratified_choice(sample: Sample, count: int, random: np.random.Generator) -> np.ndarray:

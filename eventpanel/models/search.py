@@ -18,7 +18,8 @@ STEP_LENGTHS = np.array([0.25, 0.5, 1.0, 2.0])
 STENCIL_WIDTH = 0.25
 
 # Importance sampling takes more points each pass, until its error is below this many posterior standard deviations.
-SAMPLE_SIZES = (2_048, 8_192, 16_384, 32_768)
+# A pass is a number of distinct values of the costly parameters, and the number of points that share each of them.
+PASSES = ((1_024, 8), (2_048, 8), (8_192, 4), (16_384, 2))
 TARGET_ERROR = 0.04
 ERROR_BLOCKS = 8
 HALTON_BASES = (2, 3, 5, 7, 11, 13)
@@ -97,22 +98,25 @@ def climb(start: np.ndarray, scales: np.ndarray, tolerance: float) -> Generator[
 
 
 def importance_sample(
-    peak: Peak, natural: Callable[[np.ndarray], np.ndarray], min_effective: float = 0
+    peak: Peak, natural: Callable[[np.ndarray], np.ndarray], costly: int, min_effective: float = 0
 ) -> Generator[np.ndarray, np.ndarray, Sample]:
     """Weight quasi-random points from a heavy-tailed proposal, refitting the proposal after each pass.
 
-    ``natural`` maps points to the scale on which their means and quantiles must be accurate.
+    ``natural`` maps points to the scale on which their means and quantiles must be accurate. Only the first
+    ``costly`` parameters need a pass over the data, so several points share each value of those.
     """
     centre, covariance = peak.centre, peak.covariance
-    for count in SAMPLE_SIZES:
-        standard, log_proposal = _student_t_points(count, len(centre))
+    for distinct, sharing in PASSES:
+        indices = np.arange(distinct * sharing)[:, None] // np.where(np.arange(len(centre)) < costly, sharing, 1)
+        standard, log_proposal = _student_t_points(indices + 1)
         points = centre + standard @ np.linalg.cholesky(covariance).T
         log_weights = (yield points) - log_proposal
         if not np.isfinite(log_weights.max()):
             raise ArithmeticError("the posterior density cannot be evaluated; rescale the variables")
         weights = np.exp(log_weights - log_weights.max())
         weights /= weights.sum()
-        effective, error = 1 / (weights @ weights), _sampling_error(natural(points), weights)
+        effective = 1 / np.sum(weights.reshape(distinct, sharing).sum(axis=1) ** 2)
+        error = _sampling_error(natural(points), weights)
         sample = Sample(points, weights, float(effective), error, error <= TARGET_ERROR)
         if sample.converged and effective >= min_effective:
             break
@@ -132,10 +136,10 @@ def _stencil(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return offsets, solution[:dimensions], solution[dimensions:].reshape(dimensions, dimensions, -1)
 
 
-def _student_t_points(count: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """A Halton sequence with Student t margins of 4 degrees of freedom, and its log density up to a constant."""
-    bases = np.array(HALTON_BASES[:dimensions])
-    uniform, digits, place = np.zeros((count, dimensions)), np.arange(1, count + 1)[:, None], 1.0
+def _student_t_points(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Halton points with Student t margins of 4 degrees of freedom, and their log density up to a constant."""
+    bases = np.array(HALTON_BASES[: indices.shape[1]])
+    uniform, digits, place = np.zeros(indices.shape), indices, 1.0
     while digits.any():
         digits, digit = np.divmod(digits, bases)
         place = place / bases

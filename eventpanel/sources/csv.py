@@ -16,14 +16,10 @@ DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder and return it as read back from there.
-
-    Numbers keep all their digits. NaN and the infinities are written as ``NA``.
-    """
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder. Numbers keep all their digits; NaN and the infinities become ``NA``."""
     doubles = {name: finite(name) for name, kind in df.dtypes if kind == "double"}
     df.withColumns(doubles).write.options(**DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
