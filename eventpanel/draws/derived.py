@@ -1,4 +1,4 @@
-"""Quantities that follow from stored draws: effects on the scale of the data, prior densities and predictions."""
+"""Quantities that follow from stored draws: effects on the scale of the data, and prior against posterior."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,21 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.draws.selection import JOINT_DRAW, POSITIVE_INDEX, select_indexed
-from eventpanel.draws.summary import SUMMARY_LEVELS
 from eventpanel.functions.conditions import recode
 from eventpanel.functions.distributions import exponential_log_density, normal_density, normal_log_density
-from eventpanel.functions.numeric import grid_points, grid_value, linear_predictor
+from eventpanel.functions.numeric import grid_points, grid_value
 from eventpanel.functions.text import captured
 from eventpanel.models.priors import RegressionPrior
 from eventpanel.operators.density import curve_at, density_curves
 from eventpanel.operators.ols import SLOPE_GRID, profile_log_likelihood, with_testable_slope
-from eventpanel.operators.quantiles import sorted_quantile, summarise
 from eventpanel.operators.recurrence import ar1_filter
 from eventpanel.operators.reshape import to_wide
-from eventpanel.operators.skew import fan_out, join_groups, size_aware
-
-PREDICTION_LEVELS = {"posterior_median": 0.5, **SUMMARY_LEVELS}
-PREDICTION_COLUMNS = ["posterior_mean", "posterior_median", "posterior_sd", *SUMMARY_LEVELS]
+from eventpanel.operators.skew import join_groups
 
 
 def period_effects(draws: DataFrame) -> DataFrame:
@@ -57,55 +52,6 @@ def firm_lines_from_scores(draws: DataFrame) -> DataFrame:
     )
 
 
-def firm_lines(draws: DataFrame) -> DataFrame:
-    """Pair each draw of ``b[j,1]`` and ``b[j,2]`` into an ``intercept`` and ``slope`` of its fit and ticker."""
-    return (
-        draws.where(F.col("variable").startswith("b["))
-        .withColumn("firm", captured("variable", r"b\[([0-9]+),[12]\]"))
-        .dropna(subset=["firm", "ticker"])
-        .groupBy(*JOINT_DRAW, "firm", "ticker")
-        .agg(
-            F.expr("max(IF(endswith(variable, '1]'), value, NULL)) AS intercept"),
-            F.expr("max(IF(endswith(variable, '2]'), value, NULL)) AS slope"),
-        )
-        .dropna(subset=["intercept", "slope"])
-        .select("fit_id", "ticker", "intercept", "slope")
-    )
-
-
-@size_aware
-def predict_from_lines(
-    lines: DataFrame, by: Sequence[str], rows: DataFrame, group: str, key: str, x: str, *, spread: bool
-) -> DataFrame:
-    """Describe ``intercept + slope * x`` over the drawn lines of each row's ``group``, without observation noise.
-
-    ``by`` identifies one set of draws and includes ``group``; ``key`` identifies a row. A set that fits a task
-    travels to its rows as one array, so that the rows-times-draws predictions are never shuffled.
-    """
-    rows = fan_out(rows.select(key, group, x), key)
-    if spread:
-        predictions = lines.join(rows, group).withColumn("value", linear_predictor(["intercept", "slope"], [x]))
-        summary = summarise(predictions, [*by, key], "value", PREDICTION_LEVELS, spread=True)
-        described = summary.withColumnsRenamed({"n": "n_draws", "mean": "posterior_mean", "sd": "posterior_sd"})
-    else:
-        sets = lines.groupBy(*by).agg(F.collect_list(F.struct("intercept", "slope")).alias("drawn"))
-        values = F.expr(f"sort_array(transform(drawn, line -> line.intercept + line.slope * {x}))")
-        squares = "aggregate(values, 0D, (total, value) -> total + (value - posterior_mean) * (value - posterior_mean))"
-        described = (
-            rows.join(sets, group)
-            .select(*by, key, values.alias("values"))
-            .selectExpr(
-                "*",
-                "bigint(size(values)) AS n_draws",
-                "values[0] + aggregate(values, 0D, (total, value) -> total + (value - values[0])) / n_draws"
-                " AS posterior_mean",
-            )
-            .withColumn("posterior_sd", F.expr(f"sqrt(try_divide({squares}, n_draws - 1))"))
-            .withColumns({name: sorted_quantile("values", level) for name, level in PREDICTION_LEVELS.items()})
-        )
-    return described.select(*by, key, "n_draws", *PREDICTION_COLUMNS)
-
-
 def with_prior_density(draws: DataFrame, priors: Mapping[str, RegressionPrior]) -> DataFrame:
     """The draws of ``a0``, ``a1`` and ``sigma`` with the ``density`` and ``log_density`` of their model's prior."""
     cases = [

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.operators.quantiles import percent_levels, summarise
+from eventpanel.operators.quantiles import gather_sorted, percent_levels, sorted_quantile, summarise
 from eventpanel.operators.skew import join_groups, size_aware
+from eventpanel.runtime import materialize
 
 # Scales the median absolute deviation so that it estimates the standard deviation of a normal distribution.
 MAD_SCALE = 1.4826
@@ -14,22 +15,22 @@ MAD_SCALE = 1.4826
 SUMMARY_LEVELS = percent_levels(5, 25, 75, 95)
 
 
-@size_aware
-def with_median(draws: DataFrame, by: Sequence[str], name: str, *, spread: bool) -> DataFrame:
-    """Add each group's median ``value`` to its rows."""
-    if spread:
-        return join_groups(draws, summarise(draws, by, "value", {name: 0.5}, spread=True).select(*by, name), by)
-    return draws.withColumn(name, F.median("value").over(Window.partitionBy(*by)))
-
-
 @size_aware
 def posterior_summary(draws: DataFrame, by: Sequence[str], *, spread: bool) -> DataFrame:
     """Each group's count, mean, median, standard deviation, scaled median absolute deviation and quantiles."""
-    summary = summarise(draws, by, "value", {"median": 0.5, **SUMMARY_LEVELS}, spread=spread)
-    centred = join_groups(draws, summary.select(*by, "median"), by)
-    distances = summarise(centred, by, F.expr("abs(value - median)"), {"distance": 0.5}, spread=spread)
-    both = join_groups(summary, distances.select(*by, (MAD_SCALE * F.col("distance")).alias("mad")), by)
-    return both.select(*by, "n", "mean", "median", "sd", "mad", *SUMMARY_LEVELS)
+    levels = {"median": 0.5, **SUMMARY_LEVELS}
+    if spread:
+        summary = materialize(summarise(draws, by, "value", levels, spread=True))
+        centred = join_groups(draws, summary.select(*by, "median"), by)
+        distances = summarise(centred, by, F.expr("abs(value - median)"), {"distance": 0.5}, spread=True)
+        summary = join_groups(summary, distances.select(*by, "distance"), by)
+    else:
+        summary = (
+            gather_sorted(draws, by, "value", levels)
+            .withColumn("distances", F.expr("sort_array(transform(sorted, value -> abs(value - median)))"))
+            .withColumn("distance", sorted_quantile("distances", 0.5))
+        )
+    return summary.selectExpr(*by, "n", "mean", "median", "sd", f"{MAD_SCALE}D * distance AS mad", *SUMMARY_LEVELS)
 
 
 def credible_interval(draws: DataFrame, by: Sequence[str], percent: float = 90, threshold: float = 0.0) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventpanel.draws.derived import PREDICTION_COLUMNS
+from eventpanel.draws.prediction import PREDICTION_COLUMNS
 from eventpanel.jobs.output import new_version, write_table
 from eventpanel.operators.validation import FOLDS
 from eventpanel.response import out_of_sample

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventpanel.models.batches import column_vectors, list_array, sliced, split_by
-from eventpanel.operators.moments import MOMENTS, line_moments, merged_moments, moments_without_each_fold
+from eventpanel.operators.moments import MOMENTS, line_moments, merge_cells, moments_by_part, moments_without_each_fold
 from eventpanel.operators.ols import lines_from_moments
-from eventpanel.runtime import materialize
+from eventpanel.runtime import checkpoint
 
 MIN_GROUPS_PER_TASK = 500
 MAX_GROUPS_PER_TASK = 250_000
@@ -72,14 +72,14 @@ class Panel:
     """Checkpointed moments, one row per ``fit`` and group. Several fits, such as folds, share every Spark job."""
 
     def __init__(self, moments: DataFrame, group: str) -> None:
-        stored = materialize(moments)
+        stored = checkpoint(moments)
         totals = lines_from_moments(stored).groupBy("fit").agg(*map(F.expr, _TOTALS)).collect()
         self.group = group
         self.totals: dict[int, Row] = {row["fit"]: row for row in sorted(totals)}
         listed = sum(row["listed"] for row in totals)
         cores = moments.sparkSession.sparkContext.defaultParallelism
         self.tasks = max(min(listed // MIN_GROUPS_PER_TASK, cores), math.ceil(listed / MAX_GROUPS_PER_TASK), 1)
-        self.groups = materialize(stored.repartition(self.tasks, group).sortWithinPartitions("fit"))
+        self.groups = checkpoint(stored.repartition(self.tasks, group).sortWithinPartitions("fit"))
 
     @classmethod
     def of_groups(cls, df: DataFrame, group: str, x: str, y: str) -> "Panel":
@@ -95,10 +95,9 @@ class Panel:
     @classmethod
     def of_periods(cls, df: DataFrame, group: str, x: str, y: str, period: str) -> "Panel":
         """One fit, numbered 0, with a slope per integer period. Its cost grows with the square of their number."""
-        cells = line_moments(df, [group, period], x, y).where("n > 0")
-        listed = F.sort_array(F.collect_list(F.struct(F.col(period).alias("period"), *MOMENTS)))
-        merged = cells.groupBy(group).agg(listed.alias("cells")).withColumn("merged", merged_moments("cells"))
-        return cls(merged.select(F.lit(0).alias("fit"), group, "merged.*", "cells"), group)
+        cells = F.collect_list(F.struct(F.col("part").alias("period"), *MOMENTS)).alias("cells")
+        merged = merge_cells(moments_by_part(df, [group], x, y, period), [group], [cells])
+        return cls(merged.withColumn("fit", F.lit(0)), group)
 
     @cached_property
     def period_totals(self) -> list[Row]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpanel.functions.conditions import within_all
-from eventpanel.operators.skew import fan_out, join_groups
+from eventpanel.operators.skew import fan_out, salted
 
 TILE_ROWS = 512
 
@@ -54,15 +54,15 @@ def count_overlaps(spans: DataFrame, by: Sequence[str], start: str, end: str) ->
 def pair_members(df: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     """One row per two members of a group, as structs ``a`` and ``b`` with ``a.member < b.member``.
 
-    The result is quadratic in the group size, so this suits audits in which the pairs are the answer. Groups
-    of one are dropped first, and a large group is joined tile by tile rather than by one task.
+    The result is quadratic in the group size, so this suits only audits in which the pairs are the answer. A large
+    group is joined tile by tile, and not by one task.
     """
-    sizes = df.groupBy(*by).count().where("count > 1").select(*by, F.ceil(F.col("count") / TILE_ROWS).alias("_tiles"))
-    members = join_groups(df, sizes, by)
-    own_tile = F.pmod(F.xxhash64(member), F.col("_tiles"))
-    each_tile = F.expr("explode(sequence(0L, _tiles - 1))")
+    members = salted(df, by, member, TILE_ROWS)
+    own, each = F.col("_salt"), F.expr("explode(sequence(0L, _salts - 1))")
     record = F.struct(*[name for name in df.columns if name not in by])
-    left = members.select(*by, record.alias("a"), own_tile.alias("_across"), each_tile.alias("_down"))
-    right = members.select(*by, record.alias("b"), each_tile.alias("_across"), own_tile.alias("_down"))
+    left = members.select(*by, record.alias("a"), own.alias("_across"), each.alias("_down"))
+    right = members.select(*by, record.alias("b"), each.alias("_across"), own.alias("_down"))
     tile = [*by, "_across", "_down"]
-    return fan_out(left, *tile).join(right, tile).where(f"a.{member} < b.{member}").select(*by, "a", "b")
+    # Spark's size estimates ignore the copies made here, so it must not be left to broadcast a side.
+    pairs = fan_out(left, *tile).join(right.hint("shuffle_hash"), tile)
+    return pairs.where(f"a.{member} < b.{member}").select(*by, "a", "b")

@@ -23,18 +23,16 @@ _AGGREGATES = [
     "IF(min(_y) < max(_y), var_pop(_y) * count(_x), 0) AS syy",
 ]
 
-# The pairwise update of Chan, Golub and LeVeque (1979), which only ever adds and so cannot cancel.
-_MERGE = """
-    aggregate({parts},
-        struct(0L AS n, 0D AS mean_x, 0D AS mean_y, 0D AS sxx, 0D AS sxy, 0D AS syy),
-        (a, b) -> struct(
-            a.n + b.n AS n,
-            a.mean_x + (b.mean_x - a.mean_x) * (b.n / (a.n + b.n)) AS mean_x,
-            a.mean_y + (b.mean_y - a.mean_y) * (b.n / (a.n + b.n)) AS mean_y,
-            a.sxx + b.sxx + (b.mean_x - a.mean_x) * (b.mean_x - a.mean_x) * a.n * b.n / (a.n + b.n) AS sxx,
-            a.sxy + b.sxy + (b.mean_x - a.mean_x) * (b.mean_y - a.mean_y) * a.n * b.n / (a.n + b.n) AS sxy,
-            a.syy + b.syy + (b.mean_y - a.mean_y) * (b.mean_y - a.mean_y) * a.n * b.n / (a.n + b.n) AS syy))
-"""
+# Parts are merged about the means of the largest (``_x``, ``_y``), from which their own are ``_dx`` and ``_dy``
+# away. That keeps the subtractions from cancelling, and a constant column's sums at exactly 0.
+_MERGED = [
+    "sum(n) AS n",
+    "max(_x) + sum(n * _dx) / sum(n) AS mean_x",
+    "max(_y) + sum(n * _dy) / sum(n) AS mean_y",
+    "sum(sxx + n * _dx * _dx) - sum(n * _dx) * sum(n * _dx) / sum(n) AS sxx",
+    "sum(sxy + n * _dx * _dy) - sum(n * _dx) * sum(n * _dy) / sum(n) AS sxy",
+    "sum(syy + n * _dy * _dy) - sum(n * _dy) * sum(n * _dy) / sum(n) AS syy",
+]
 
 
 def line_moments(df: DataFrame, by: Sequence[str], x: str, y: str, also: Sequence[Column] = ()) -> DataFrame:
@@ -47,9 +45,18 @@ def line_moments(df: DataFrame, by: Sequence[str], x: str, y: str, also: Sequenc
     return pairs.groupBy(*by).agg(*map(F.expr, _AGGREGATES), *also)
 
 
-def merged_moments(parts: str) -> Column:
-    """One struct of moments for all the non-empty parts in an array of such structs, given as SQL."""
-    return F.expr(_MERGE.format(parts=parts))
+def moments_by_part(df: DataFrame, by: Sequence[str], x: str, y: str, part: str) -> DataFrame:
+    """Per group, the array ``cells`` with the moments of each value of ``part``, of which there should be few."""
+    cells = line_moments(df, [*by, part], x, y).where("n > 0")
+    return cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*MOMENTS, F.col(part).alias("part")))).alias("cells"))
+
+
+def merge_cells(groups: DataFrame, by: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+    """The moments of all the ``cells`` of each row of :func:`moments_by_part` together; all 0 if it has none."""
+    largest = [f"try_element_at(cells, -1).mean_{axis} AS _{axis}" for axis in "xy"]
+    parts = groups.selectExpr(*by, *largest, "cells").select(*by, "_x", "_y", F.inline_outer("cells"))
+    offsets = parts.selectExpr("*", "mean_x - _x AS _dx", "mean_y - _y AS _dy")
+    return offsets.groupBy(*by).agg(*map(F.expr, _MERGED), *also).fillna(0, MOMENTS)
 
 
 def moments_without_each_fold(
@@ -59,9 +66,6 @@ def moments_without_each_fold(
 
     A group gets a row for each of ``folds``, or by default for each fold in which it occurs.
     """
-    cells = line_moments(df, [*by, fold], x, y)
-    groups = cells.groupBy(*by).agg(F.collect_list(F.struct(F.col(fold).alias("fold"), *MOMENTS)).alias("_cells"))
-    held_out = F.explode("_cells.fold" if folds is None else F.lit(list(folds)))
-    others = merged_moments("filter(sort_array(_cells), cell -> cell.fold != _held_out AND cell.n > 0)")
-    merged = groups.withColumn("_held_out", held_out).withColumn("_merged", others)
-    return merged.select(*by, F.col("_held_out").alias(fold), "_merged.*")
+    held_out = F.explode("cells.part" if folds is None else F.lit(list(folds)))
+    groups = moments_by_part(df, by, x, y, fold).withColumn(fold, held_out)
+    return merge_cells(groups.withColumn("cells", F.expr(f"filter(cells, cell -> cell.part != `{fold}`)")), [*by, fold])

@@ -15,28 +15,27 @@ from eventpanel.runtime import group_limit, materialize
 SKETCH_ACCURACY = 10_000
 BRACKET = 3 / SKETCH_ACCURACY
 
+_MOMENTS = [
+    "count({0}) AS n",
+    "count(*) - count({0}) AS n_missing",
+    "IF(min({0}) < max({0}), avg({0}), min({0})) AS mean",
+    "CASE WHEN min({0}) < max({0}) THEN stddev_samp({0}) WHEN count({0}) > 1 THEN 0 END AS sd",
+    "min({0}) AS minimum",
+    "max({0}) AS maximum",
+]
+
 
 def percent_levels(*percents: float) -> dict[str, float]:
     """Quantile levels under their usual column names: 5 becomes ``{"q5": 0.05}``."""
     return {f"q{percent:g}".replace(".", "_"): percent / 100 for percent in percents}
 
 
-def moment_aggregates(value: ColumnLike) -> list[Column]:
+def moment_aggregates(value: str) -> list[Column]:
     """``n``, ``n_missing``, ``mean``, ``sd``, ``minimum`` and ``maximum``. Equal values have an sd of exactly 0."""
-    count, least, greatest = F.count(value), F.min(value), F.max(value)
-    return [
-        count.alias("n"),
-        (F.count("*") - count).alias("n_missing"),
-        F.when(least == greatest, least).otherwise(F.avg(value)).alias("mean"),
-        F.when(least < greatest, F.stddev_samp(value)).when(count > 1, 0.0).alias("sd"),
-        least.alias("minimum"),
-        greatest.alias("maximum"),
-    ]
-
-
-def summarise_approximately(
-    df: DataFrame, by: Sequence[str], value: ColumnLike, levels: Mapping[str, float]
-) -> DataFrame:
+    return [F.expr(aggregate.format(f"`{value}`")) for aggregate in _MOMENTS]
+
+
+def summarise_approximately(df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Like :func:`summarise` in a single pass. Each quantile is a value within n/10,000 ranks of its level."""
     sketch = F.percentile_approx(value, list(levels.values()), SKETCH_ACCURACY).alias("_sketch")
     quantiles = {name: F.col("_sketch")[index] for index, name in enumerate(levels)}
@@ -61,12 +60,17 @@ def summarise(
     if not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError("quantile levels must lie from 0 to 1")
     rows = df.withColumn("_value", as_column(value).cast("double"))
-    aggregates = [*moment_aggregates("_value"), *also]
     if spread:
-        return _select_from_brackets(rows, by, levels, aggregates)
-    gathered = rows.groupBy(*by).agg(*aggregates, F.sort_array(F.collect_list("_value")).alias("_sorted"))
-    quantiles = {name: sorted_quantile("_sorted", level) for name, level in levels.items()}
-    return gathered.withColumns(quantiles).drop("_sorted")
+        return _select_from_brackets(rows, by, levels, [*moment_aggregates("_value"), *also])
+    return gather_sorted(rows, by, "_value", levels, also).drop("sorted")
+
+
+def gather_sorted(
+    df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], also: Sequence[Column] = ()
+) -> DataFrame:
+    """:func:`summarise` for groups that are known to fit a task, with each group's values as the array ``sorted``."""
+    gathered = df.groupBy(*by).agg(*moment_aggregates(value), *also, F.sort_array(F.collect_list(value)).alias("sorted"))
+    return gathered.withColumns({name: sorted_quantile("sorted", level) for name, level in levels.items()})
 
 
 def sorted_quantile(array: str, level: float) -> Column:

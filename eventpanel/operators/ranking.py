@@ -33,18 +33,9 @@ def running_total(
 
 
 def running_minimum(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnLike],
-    value: ColumnLike,
-    name: str,
-    slices: Column | None = None,
-    *,
-    spread: bool,
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], value: ColumnLike, name: str, slices: Column
 ) -> DataFrame:
     """Add the least ``value`` among a group's rows up to and including each one; see :func:`running_total`."""
-    if not spread:
-        return df.withColumn(name, F.min(value).over(_so_far(by, order)))
     return _scan_in_slices(df, by, order, value, name, slices, F.min, F.least)
 
 

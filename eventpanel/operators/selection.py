@@ -24,9 +24,14 @@ def keep_group_max(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return join_groups(present, present.groupBy(*by).agg(F.max(value).alias(value)), [*by, value], "left_semi")
 
 
-def screen_group_min(df: DataFrame, by: Sequence[str], value: str, above: float, name: str) -> DataFrame:
-    """Keep the groups whose least non-null ``value`` exceeds ``above``, and add that value as ``name``."""
-    return join_groups(df, df.groupBy(*by).agg(F.min(value).alias(name)).where(F.col(name) > above), by)
+def groups_above(df: DataFrame, by: Sequence[str], value: str, floor: float, name: str) -> DataFrame:
+    """The groups whose least non-null ``value`` exceeds ``floor``, with that value as ``name``."""
+    return df.groupBy(*by).agg(F.min(value).alias(name)).where(F.col(name) > floor)
+
+
+def screen_group_min(df: DataFrame, by: Sequence[str], value: str, floor: float, name: str) -> DataFrame:
+    """Keep the rows of :func:`groups_above`, and add their group's least value as ``name``."""
+    return join_groups(df, groups_above(df, by, value, floor, name), by)
 
 
 def require_coverage(

@@ -75,6 +75,12 @@ def fan_out(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
+def salted(df: DataFrame, by: Sequence[str], key: str, rows: int) -> DataFrame:
+    """Split each group by a hash of the unique ``key`` into ``_salts`` parts of about ``rows`` rows, numbered ``_salt``."""
+    parts = df.groupBy(*by).agg(F.expr(f"ceil(count(*) / {rows}) AS _salts"))
+    return join_groups(df, parts, by, "left").withColumn("_salt", F.pmod(F.xxhash64(key), F.col("_salts")))
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows of ``df``, with the number of times each occurs as ``copies``.
 

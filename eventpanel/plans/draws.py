@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.draws import derived
-from eventpanel.draws.convergence import rhat
-from eventpanel.draws.efficiency import effective_sizes
+from eventpanel.draws.diagnostics import effective_sizes, rhat
+from eventpanel.draws.prediction import PREDICTION_COLUMNS, drawn_lines, predict_from_lines
 from eventpanel.draws.selection import (
     ANY_INDEX,
     JOINT_DRAW,
@@ -23,6 +23,7 @@ from eventpanel.operators.density import density_bands, joint_density
 from eventpanel.operators.reshape import to_wide
 from eventpanel.response.events import EVENT, FIRM, SURPRISE, read_events
 from eventpanel.response.single_firm import firm_lines
+from eventpanel.runtime import materialize
 from eventpanel.sources.parquet import read_table
 
 # The sampler's names for its single-level models, and the prior of each.
@@ -99,10 +100,10 @@ def noncentred_firm_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posterior_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's expected return under every fit that has stored draws of its firm's line."""
-    lines = derived.firm_lines(usable_draws(_draws(spark, data_dir)))
+    lines = materialize(drawn_lines(usable_draws(_draws(spark, data_dir))))
     events = drop_missing(read_table(spark, data_dir, "event_panel"), [SURPRISE])
-    predicted = derived.predict_from_lines(lines, ["fit_id", FIRM], events, FIRM, EVENT, SURPRISE)
-    return predicted.select("fit_id", EVENT, FIRM, "n_draws", *derived.PREDICTION_COLUMNS)
+    predicted = predict_from_lines(lines, ["fit_id", FIRM], events, FIRM, EVENT, SURPRISE)
+    return predicted.select("fit_id", EVENT, FIRM, "n_draws", *PREDICTION_COLUMNS)
 
 
 def _draws(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.draws.derived import PREDICTION_COLUMNS
+from eventpanel.draws.prediction import PREDICTION_COLUMNS
 from eventpanel.models.multilevel import MultilevelFit, fit_each_fold
 from eventpanel.operators.cleaning import demean, round_numeric
 from eventpanel.operators.reshape import stack_tables

@@ -1,7 +1,5 @@
 """The three estimators of the earnings response, and the tables that compare them."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from eventpanel.operators.ranking import average_rank
 from eventpanel.operators.reshape import stack_labelled, stack_tables, to_long
 from eventpanel.operators.summaries import DESCRIBE_LEVELS, DESCRIPTIVES
 from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, firm_ids, with_year
-from eventpanel.runtime import concurrently, materialize
+from eventpanel.runtime import built_once, concurrently, materialize
 
 PLAIN, WITH_TREND = "multilevel", "multilevel_ar1"
 
@@ -45,28 +43,28 @@ class ResponseStudy:
         tests = period_index(slope_tests(fit_lines(with_year(self.events), [YEAR], SURPRISE, RETURN)), YEAR, "year_id")
         return tests.select(YEAR, "year_id", "n", "estimate", "std_error", "statistic", "p_value")
 
-    @cached_property
+    @built_once
     def firm_slopes(self) -> DataFrame:
         """Each firm's least-squares slope and its test."""
         tests = slope_tests(fit_lines(self.events, [FIRM], SURPRISE, RETURN))
         return materialize(tests.select(FIRM, "n", "estimate", "std_error", "statistic", "p_value"))
 
-    @cached_property
+    @built_once
     def plain_fit(self) -> MultilevelFit:
         """The multilevel model with one mean slope."""
         return fit_multilevel(self.events, FIRM, SURPRISE, RETURN, self.prior)
 
-    @cached_property
+    @built_once
     def trend_fit(self) -> MultilevelFit:
         """The multilevel model with a persistent slope per announcement year."""
         return fit_with_trend(with_year(self.events), FIRM, SURPRISE, RETURN, YEAR, self.prior, self.trend)
 
-    @cached_property
+    @built_once
     def plain_effects(self) -> DataFrame:
         """Each firm's partially pooled intercept and slope."""
         return materialize(self.plain_fit.group_effects())
 
-    @cached_property
+    @built_once
     def trend_effects(self) -> DataFrame:
         """Each firm's intercept and its slope's deviation from the yearly trend."""
         return materialize(self.trend_fit.group_effects())

@@ -1,15 +1,20 @@
-"""What the library needs from a Spark session: settings, shared scratch space and checkpoints."""
+"""What the library needs from a Spark session: settings, shared scratch space and stored intermediate tables."""
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from eventpanel.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.eventpanel.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
@@ -24,6 +29,7 @@ SESSION_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,44 +38,86 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is trusted with."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(f"{files.qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="eventpanel-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="eventpanel-"))
         return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh path in the shared folder, for output that the caller gave no place for."""
+    """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into a Parquet table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a table can be read by column and has a known size, so Spark broadcasts it exactly when
+    it is small. It is removed when the application ends, or earlier by :func:`scratch_scope`.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    scope = _scoped_tables.get()
+    if scope is None:
+        files.remove_on_exit(spark, path)
+    else:
+        scope.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the result keeps the partitions of ``df``."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is trusted with."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block at its end, for applications that run long."""
+    written: list[str] = []
+    token = _scoped_tables.set(written)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in written:
+            files.remove(spark, path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+class built_once(cached_property):
+    """A cached property that concurrent actions may share: the first builds it and the others wait."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)

@@ -7,7 +7,7 @@ from eventpanel.functions.calendar import Period, add_business_days
 from eventpanel.functions.conditions import has_codes, in_ranges, recode
 from eventpanel.functions.numeric import finite
 from eventpanel.operators.intervals import count_overlaps, join_valid_at
-from eventpanel.operators.selection import screen_group_min
+from eventpanel.operators.selection import groups_above, screen_group_min
 from eventpanel.operators.windows import trailing_product, with_trailing
 
 # Common shares on the three main exchanges, outside the regulated and financial industries.
@@ -64,20 +64,23 @@ def screen_prices(prices: DataFrame, period: Period) -> DataFrame:
     return screen_group_min(prices, ["permno"], "price", PRICE_FLOOR, "min_price").where(period.contains("date"))
 
 
-def listed_spans(listings: DataFrame) -> DataFrame:
-    """Disjoint spans in which a security was an eligible common share, with the number of listings as ``copies``."""
-    eligible = listings.where(has_codes(COMMON_SHARES) & ~in_ranges("siccd", EXCLUDED_INDUSTRIES))
-    return count_overlaps(eligible, ["permno"], "namedt", "nameendt")
+def eligible_spans(listings: DataFrame, daily: DataFrame) -> DataFrame:
+    """Disjoint spans in which a security that passes the price screen was a listed common share.
+
+    ``copies`` is the number of listings that cover the span.
+    """
+    common = listings.where(has_codes(COMMON_SHARES) & ~in_ranges("siccd", EXCLUDED_INDUSTRIES))
+    passing = groups_above(market_values(daily), ["permno"], "price", PRICE_FLOOR, "min_price")
+    return count_overlaps(common, ["permno"], "namedt", "nameendt").join(passing, "permno", "left_semi")
 
 
 def counted_panel(
-    daily: DataFrame, delist: DataFrame, market_index: DataFrame, listed: DataFrame, period: Period
+    daily: DataFrame, delist: DataFrame, market_index: DataFrame, spans: DataFrame, period: Period
 ) -> DataFrame:
-    """One row per screened security and market day inside ``listed``, with that span's ``copies``."""
-    prices = market_values(daily.join(listed.select("permno").distinct(), "permno", "left_semi"))
-    days = fill_delisting_returns(screen_prices(prices, period), delist).join(market_returns(market_index), "date")
-    panel = join_valid_at(days, listed, ["permno"], "date", [("namedt", "nameendt")])
-    return panel.select(*PRICE_COLUMNS, "mkt_ret", "copies")
+    """One row per security and market day of the period inside :func:`eligible_spans`, with the span's ``copies``."""
+    days = market_values(daily.where(period.contains("date"))).join(market_returns(market_index), "date")
+    listed = join_valid_at(days, spans, ["permno"], "date", [("namedt", "nameendt")])
+    return fill_delisting_returns(listed, delist).select(*PRICE_COLUMNS, "mkt_ret", "copies")
 
 
 def window_returns(

@@ -1,7 +1,7 @@
 """The order of the steps from the vendor tables to the event sample."""
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.functions.numeric import scaled_surprise
 from eventpanel.operators.skew import COPIES_PER_PIECE, repeat_rows
-from eventpanel.runtime import concurrently, materialize
+from eventpanel.runtime import built_once, concurrently, materialize
 from eventpanel.sample import actuals, events, forecasts, links, prices
 from eventpanel.sources.parquet import read_table
 
@@ -18,7 +18,7 @@ class EventStudy:
     """Every intermediate table of the event sample, each built on first use.
 
     ``source`` returns a vendor table by name, from files, a database or anywhere else. Tables that several steps
-    read are checkpointed. Those called *counted* hold each repeated row once, with its number of ``copies``.
+    read are stored. Those called *counted* hold each repeated row once, with its number of ``copies``.
     With ``split_adjust`` the consensus is taken over forecasts restated for stock splits.
     """
 
@@ -36,75 +36,75 @@ class EventStudy:
         """A study over the Parquet tables in ``folder``."""
         return cls(partial(read_table, spark, folder), period, split_adjust)
 
-    @cached_property
+    @built_once
     def scored_links(self) -> DataFrame:
         """Tickers and securities that shared a cusip."""
         return links.score_links(self.source("forecast_ids"), self.source("security_names"))
 
-    @cached_property
+    @built_once
     def link_spans(self) -> DataFrame:
         """One validity span per ticker and security."""
         return links.prune_links(self.scored_links)
 
-    @cached_property
+    @built_once
     def link_table(self) -> DataFrame:
         """The map between companies, securities and tickers."""
         return materialize(links.link_companies(self.source("company_links"), self.link_spans))
 
-    @cached_property
-    def listed(self) -> DataFrame:
-        """When each linked security was an eligible common share."""
-        linked = self.source("listings").join(self.link_table.select("permno").distinct(), "permno", "left_semi")
-        return materialize(prices.listed_spans(linked))
+    @built_once
+    def panel_spans(self) -> DataFrame:
+        """When each linked security that passes the price screen was a listed common share."""
+        eligible = prices.eligible_spans(self.source("listings"), self.source("daily"))
+        return materialize(eligible.join(self.link_table.select("permno").distinct(), "permno", "left_semi"))
 
-    @cached_property
+    @built_once
     def counted_panel(self) -> DataFrame:
-        """The screened daily panel."""
+        """The screened daily panel. It is as large as its source and cheap to derive, so it is never stored."""
         tables = map(self.source, ("daily", "delist", "market_index"))
-        return prices.counted_panel(*tables, self.listed, self.period)
+        return prices.counted_panel(*tables, self.panel_spans, self.period)
 
-    @cached_property
+    @built_once
     def matched_filings(self) -> DataFrame:
         """Filings under their forecast tickers."""
         return actuals.filings_by_ticker(self.source("filings"), self.link_table, self.period)
 
-    @cached_property
+    @built_once
     def dated_actuals(self) -> DataFrame:
         """Reported earnings with their announcement dates."""
         reported = self.source("actuals")
         return materialize(actuals.dated_actuals(reported, self.matched_filings, self.link_table, self.period))
 
-    @cached_property
+    @built_once
     def counted_announcements(self) -> DataFrame:
         """Reported earnings under their securities."""
         return actuals.counted_announcements(self.dated_actuals, self.link_table)
 
-    @cached_property
+    @built_once
     def latest_forecasts(self) -> DataFrame:
         """Each broker's last forecast of each quarter. This is the only scan of the largest table."""
         return materialize(forecasts.latest_by_broker(self.source("forecasts"), self.period))
 
-    @cached_property
+    @built_once
     def counted_fresh_forecasts(self) -> DataFrame:
         """Announcements paired with the forecasts that were still fresh."""
         announcements, latest = self._together(lambda: self.counted_announcements, lambda: self.latest_forecasts)
         return materialize(forecasts.counted_fresh_forecasts(announcements, forecasts.well_covered(latest)))
 
-    @cached_property
+    @built_once
     def counted_surprises(self) -> DataFrame:
         """Price-scaled earnings surprises."""
-        fresh, panel = self._fresh_and_panel
+        fresh, panel = self._together(lambda: self.counted_fresh_forecasts, lambda: self.counted_panel)
         consensus = events.event_consensus(self._adjusted_forecasts if self.split_adjust else fresh)
         return materialize(events.counted_surprises(consensus, panel))
 
-    @cached_property
+    @built_once
     def untrimmed_events(self) -> DataFrame:
         """Surprises with their abnormal returns, repeats spelled out."""
-        surprises, (_, panel) = self.counted_surprises, self._fresh_and_panel
-        announcing = panel.join(surprises.select("permno").distinct(), "permno", "left_semi")
+        surprises = self.counted_surprises
+        announcing = self.counted_panel.join(surprises.select("permno").distinct(), "permno", "left_semi")
         return materialize(repeat_rows(events.counted_events(surprises, prices.counted_window_returns(announcing))))
 
-    @cached_property
+    @built_once
     def trimmed_events(self) -> DataFrame:
         """The events without outliers."""
         return events.trim_events(self.untrimmed_events)
@@ -123,8 +123,10 @@ class EventStudy:
 
     def split_comparison(self) -> DataFrame:
         """Each surprise beside what it would be with forecasts restated for stock splits."""
-        surprises = self.counted_surprises
-        restated = events.event_consensus(self._adjusted_forecasts, {"num_adjusted": F.col("adjusted")})
+        surprises, restated = self._together(
+            lambda: self.counted_surprises,
+            lambda: events.event_consensus(self._adjusted_forecasts, {"num_adjusted": F.col("adjusted")}),
+        )
         restated = restated.drop("num_forecasts").withColumnRenamed("median_fcast_eps", "adj_median_fcast_eps")
         surprise = scaled_surprise("actual_eps", "adj_median_fcast_eps", "price").alias("adj_earn_surp")
         both = surprises.join(restated, actuals.ANNOUNCEMENT)
@@ -144,19 +146,13 @@ class EventStudy:
             ]
         )
 
-    @cached_property
-    def _fresh_and_panel(self) -> list[DataFrame]:
-        """The earnings side and the price side, which share only the links and are built side by side."""
-        panel = self.counted_panel
-        return self._together(lambda: self.counted_fresh_forecasts, lambda: materialize(panel))
-
-    @cached_property
+    @built_once
     def _adjusted_forecasts(self) -> DataFrame:
-        return materialize(forecasts.adjust_for_splits(*self._fresh_and_panel))
+        return materialize(forecasts.adjust_for_splits(self.counted_fresh_forecasts, self.counted_panel))
 
     def _repeat_days(self, counted: DataFrame) -> DataFrame:
         """Spell out repeated days, shuffling them first only if some security is listed very many times over."""
-        return repeat_rows(counted, spread=not self.listed.where(F.col("copies") > COPIES_PER_PIECE).isEmpty())
+        return repeat_rows(counted, spread=not self.panel_spans.where(F.col("copies") > COPIES_PER_PIECE).isEmpty())
 
     def _together(self, *builds: Callable[[], DataFrame]) -> list[DataFrame]:
         return concurrently(self.source("forecasts").sparkSession, *builds)

@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -29,6 +35,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run made."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def remove_on_exit(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run made once the application ends."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -25,5 +25,6 @@ class ChainMonitor(StreamJob):
     ]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        blocks = stream.withColumn("block", F.expr(f"int(floor((iteration - 1L) / {BLOCK_ITERATIONS}))"))
-        return blocks.groupBy(*BLOCK).agg(*moment_aggregates(finite("value"))).withColumnRenamed("n_missing", "n_bad")
+        block = F.expr(f"int(floor((iteration - 1L) / {BLOCK_ITERATIONS}))")
+        blocks = stream.withColumns({"block": block, "value": finite("value")})
+        return blocks.groupBy(*BLOCK).agg(*moment_aggregates("value")).withColumnRenamed("n_missing", "n_bad")

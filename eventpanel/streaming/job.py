@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventpanel.runtime import scratch_scope
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
 
 
@@ -51,4 +52,5 @@ class StreamJob(ABC):
             # The job stopped between storing this batch and checkpointing it. Only Spark's state is still to do.
             batch.write.format("noop").mode("append").save()
         else:
-            self.log.append(self.changes(batch), note)
+            with scratch_scope(self.log.spark):
+                self.log.append(self.changes(batch), note)

@@ -12,9 +12,10 @@ import pytest
 
 from eventpanel.jobs.extract import extract_daily_prices
 from eventpanel.plans.earnings import source_null_profile
-from eventpanel.runtime import CHECKPOINT_SETTING, materialize, shared_folder
+from eventpanel.runtime import CHECKPOINT_SETTING, checkpoint, concurrently, materialize, scratch_scope, shared_folder
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
 from eventpanel.sources.csv import read_csv, write_csv
+from eventpanel.sources.files import exists
 from eventpanel.sources.jdbc import Database
 from eventpanel.sources.parquet import SchemaMismatch
 from eventpanel.sources.schemas import SCHEMAS
@@ -27,7 +28,8 @@ def test_csv_keeps_text_and_digits(spark, tmp_path):
     texts = ["b[1,2]", ' say "hi" ', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "\t", "Ä\U0001d538", "NA", ""]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, -0.0, 1e21, None] * 2
     df = spark.createDataFrame(list(zip(texts, numbers)), "name STRING NOT NULL, value DOUBLE")
-    assert rows_of(write_csv(df, f"{tmp_path}/out")) == rows_of(df)
+    write_csv(df, f"{tmp_path}/out")
+    assert rows_of(read_csv(spark, f"{tmp_path}/out", df.schema)) == rows_of(df)
 
 
 def test_csv_marks_missing_values(spark, tmp_path):
@@ -97,17 +99,30 @@ def test_database_extract_loses_and_shifts_nothing(spark, tmp_path, connections,
     assert "secret" not in repr(database)
 
 
-def test_checkpoints_go_to_the_configured_folder(spark):
+def test_lineage_is_cut_in_the_configured_folder(spark):
     folder = Path(spark.conf.get(CHECKPOINT_SETTING))
     before = set(folder.glob("*/rdd-*"))
-    stored = materialize(spark.range(3))
+    table, partitions = materialize(spark.range(3)), checkpoint(spark.range(3))
+    assert all(str(folder) in file for file in table.inputFiles())
     assert set(folder.glob("*/rdd-*")) - before
-    assert stored.count() == 3
+    assert rows_of(table) == rows_of(partitions) == [(0,), (1,), (2,)]
+
+
+def test_a_scope_removes_only_its_own_tables(spark):
+    (outer,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+    with scratch_scope(spark):
+        ((inner,),) = concurrently(spark, lambda: materialize(spark.range(1).coalesce(1)).inputFiles())
+        assert exists(spark, inner)
+    assert exists(spark, outer) and not exists(spark, inner)
 
 
 def test_a_cluster_must_name_a_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    shared_folder(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///scratch"}))
-    context.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
+def test_the_shared_folder_follows_the_session(spark, tmp_path):
+    with setting(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+        assert str(tmp_path) in shared_folder(spark) == shared_folder(spark)
+    assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
