@@ -37,12 +37,16 @@ def effective_sizes(draws: DataFrame, by: Sequence[str]) -> DataFrame:
     return _per_variable(draws, by, _sizes, "ess_bulk DOUBLE, ess_tail DOUBLE", long_chains.effective_sizes)
 
 
-def _per_variable(draws: DataFrame, by: Sequence[str], statistic: Callable, columns: str, spread: Callable) -> DataFrame:
+def _per_variable(
+    draws: DataFrame, by: Sequence[str], statistic: Callable, columns: str, spread: Callable
+) -> DataFrame:
     def one_row(variable: pd.DataFrame) -> pd.DataFrame:
         chain, iteration, value = (variable[name].to_numpy() for name in ("chain", "iteration", "value"))
         lengths = np.unique_counts(chain).counts
-        comparable = not np.ptp(lengths) and np.isfinite(value).all()
-        chains = value[np.lexsort((iteration, chain))].reshape(len(lengths), -1) if comparable else np.empty((len(lengths), 0))
+        if np.ptp(lengths) or not np.isfinite(value).all():
+            chains = np.empty((len(lengths), 0))
+        else:
+            chains = value[np.lexsort((iteration, chain))].reshape(len(lengths), -1)
         return pd.DataFrame([[*(variable[key].iat[0] for key in by), *statistic(chains)]])
 
     schema = f"{draws.select(*by).schema.toDDL()}, {columns}"
@@ -69,7 +73,7 @@ def _sizes(chains: np.ndarray) -> list:
 
 
 def _size(series: np.ndarray) -> float:
-    """Sum the autocorrelations in pairs, forced to decrease, up to the first pair that is not positive (Geyer, 1992)."""
+    """Sum pairs of autocorrelations, forced to decrease, up to the first that is not positive (Geyer, 1992)."""
     n, (within, pooled) = series.shape[1], _variances(series)
     spectrum = np.fft.rfft(series - series.mean(axis=1, keepdims=True), 2 * n)
     rho = 1 - (within - np.fft.irfft(np.mean(np.abs(spectrum) ** 2, axis=0))[:n] / n) / pooled

@@ -55,10 +55,11 @@ def _split(draws: DataFrame, by: Sequence[str], min_half: int, levels: dict[str,
 
     A draw gets its ``half`` of the chain (0 or 1) and its ``position`` there; the middle one of an odd chain goes.
     """
-    chains = materialize(draws.groupBy(*by, "chain").agg(F.count("*").alias("length"), F.count("value").alias("present")))
+    chains = draws.groupBy(*by, "chain").agg(F.count("*").alias("length"), F.count("value").alias("present"))
     half_length = F.expr("IF(min(present) = max(length), max(length) DIV 2, NULL) AS n")
     counts = chains.groupBy(*by).agg(F.expr("int(count(*)) AS n_chains"), F.max("length").alias("length"), half_length)
-    shapes = materialize(join_groups(counts, summarise(draws, by, "value", levels, spread=True).select(*by, *levels), by))
+    quantiles = summarise(draws, by, "value", levels, spread=True).select(*by, *levels)
+    shapes = materialize(join_groups(counts, quantiles, by))
     comparable = join_groups(draws, shapes.where(F.col("n") >= min_half), by)
     return shapes, materialize(
         row_numbers(comparable, [*by, "chain"], ["iteration"], "row", spread=True)
@@ -91,7 +92,7 @@ def _sizes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     moments = materialize(_half_moments(series, keys))
     variances = materialize(_variances(moments, keys).dropna(subset="within"))
     blocks = materialize(
-        join_groups(series, moments, half)
+        join_groups(series, moments, half, "left")
         .groupBy(*half, F.expr(f"position DIV {length}").alias("block"))
         .agg(F.expr("sort_array(collect_list(struct(position, x - mean AS centred))).centred AS run"))
     )
@@ -142,7 +143,9 @@ def _truncated_sums(covariances: DataFrame, keys: Sequence[str], length: int) ->
         "rho + 1 - (within - odd) / pooled AS pair",
         f"pair <= {ZERO} OR 2 * k >= n - 5 AS stop",
     )
-    terms = running_minimum(materialize(pairs), keys, ["k"], F.expr("IF(stop, 0, pair)"), "term", F.expr(f"k DIV {length}"))
+    # A 0 at the stop keeps the running minimum at 0 from there on, which ends the sum.
+    until_stop, slices = F.expr("IF(stop, 0, pair)"), F.expr(f"k DIV {length}")
+    terms = running_minimum(materialize(pairs), keys, ["k"], until_stop, "term", slices)
     time, total = "2 * sum(term) - 1 + greatest(min_by(rho, IF(stop, k, NULL)), 0)", "(2 * n * n_chains)"
     return terms.groupBy(*keys).agg(
         F.expr(f"{total} / greatest({time}, 1 / log10({total})) AS size"), F.bool_or("stop").alias("ended")

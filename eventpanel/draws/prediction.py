@@ -13,7 +13,7 @@ from eventpanel.functions.numeric import linear_predictor
 from eventpanel.functions.text import captured
 from eventpanel.models.batches import rows_per_batch
 from eventpanel.operators.quantiles import summarise
-from eventpanel.operators.skew import fan_out, salted, size_aware
+from eventpanel.operators.skew import fan_out, size_aware, split_groups
 
 PREDICTION_LEVELS = {"posterior_median": 0.5, **SUMMARY_LEVELS}
 PREDICTION_COLUMNS = ["posterior_mean", "posterior_median", "posterior_sd", *SUMMARY_LEVELS]
@@ -55,7 +55,7 @@ def predict_from_lines(
         describe = F.pandas_udf(_describe_pieces, ", ".join(f"{name} ARRAY<DOUBLE>" for name in PREDICTION_COLUMNS))
         sets = lines.groupBy(*by).agg(F.collect_list(F.struct("intercept", "slope")).alias("_lines"))
         piece = F.collect_list(F.struct(key, "_x")).alias("_rows")
-        pieces = salted(rows, [group], key, ROWS_PER_PIECE).groupBy(group, "_salt").agg(piece)
+        pieces = split_groups(rows, [group], key, ROWS_PER_PIECE).groupBy(group, "_salt").agg(piece)
         per_row = F.arrays_zip(f"_rows.{key}", *[f"_described.{name}" for name in PREDICTION_COLUMNS])
         described = (
             fan_out(pieces.join(sets, group), *by, "_salt")

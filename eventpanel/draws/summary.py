@@ -21,7 +21,7 @@ def posterior_summary(draws: DataFrame, by: Sequence[str], *, spread: bool) -> D
     levels = {"median": 0.5, **SUMMARY_LEVELS}
     if spread:
         summary = materialize(summarise(draws, by, "value", levels, spread=True))
-        centred = join_groups(draws, summary.select(*by, "median"), by)
+        centred = join_groups(draws, summary.select(*by, "median"), by, "left")
         distances = summarise(centred, by, F.expr("abs(value - median)"), {"distance": 0.5}, spread=True)
         summary = join_groups(summary, distances.select(*by, "distance"), by)
     else:

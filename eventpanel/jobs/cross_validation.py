@@ -20,7 +20,9 @@ PREDICTION_SCHEMAS = {
 }
 
 
-def cross_validation_job(spark: SparkSession, data_dir: str, output: str | None = None, refit: bool = True) -> DataFrame:
+def cross_validation_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, refit: bool = True
+) -> DataFrame:
     """Store both models' predictions over the same ten folds, then score the stored predictions.
 
     Predictions and scores are separate outputs, so with ``refit`` off the scoring starts again from the last

@@ -33,7 +33,7 @@ def write_estimates(study: ResponseStudy, version: Version) -> DataFrame:
     report_table("pooled least squares", written["pooled_ols"])
     report_table("yearly least squares", written["yearly_ols"].orderBy("ea_year"))
 
-    fits = {PLAIN: study.plain_fit, WITH_TREND: study.trend_fit}
+    diagnostics = {PLAIN: study.plain_fit.diagnostics(), WITH_TREND: study.trend_fit.diagnostics()}
     modelled = {
         "firm_estimates": study.firm_estimates,
         "firm_ols": lambda: study.firm_slopes,
@@ -44,6 +44,6 @@ def write_estimates(study: ResponseStudy, version: Version) -> DataFrame:
         "multilevel_ar1_firms": lambda: study.trend_effects,
         "multilevel_ar1_years": study.trend_comparison,
         "multilevel_ar1_comparison": lambda: comparison.where(F.col("model") == WITH_TREND),
-        "convergence": lambda: stack_labelled({name: fit.diagnostics().drop("fit") for name, fit in fits.items()}, "model"),
+        "convergence": lambda: stack_labelled(diagnostics, "model").drop("fit"),
     }
     return write_tables(spark, version, modelled)["firm_estimates"]

@@ -95,7 +95,7 @@ class FullStudy:
         write_estimates(ResponseStudy(load_events(self.spark, sample.folder)), version)
 
     def _prior_check(self, version: Version, sample: Version) -> None:
-        write_prior_check(load_events(self.spark, sample.folder), version)
+        write_prior_check(ResponseStudy(load_events(self.spark, sample.folder)), version)
 
     def _predictions(self, version: Version, sample: Version) -> None:
         folded = materialize(assign_folds(load_events(self.spark, sample.folder), EVENT))

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpanel.jobs.output import new_version, write_table
-from eventpanel.models.prior_predictive import prior_predictive_summary
 from eventpanel.models.priors import MultilevelPrior
-from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE, load_events
+from eventpanel.response.events import load_events
+from eventpanel.response.study import ResponseStudy
 from eventpanel.sources.store import Version
 
 
 def prior_check_job(
     spark: SparkSession, data_dir: str, output: str | None = None, prior: MultilevelPrior = MultilevelPrior()
 ) -> DataFrame:
-    """Describe the slopes and returns that 1,000 draws from the priors imply for the event file's firms and surprises."""
-    events = load_events(spark, data_dir)
+    """Describe the slopes and returns that 1,000 draws from the priors imply for the events at hand."""
+    study = ResponseStudy(load_events(spark, data_dir), prior)
     with new_version(spark, output) as version:
-        return write_prior_check(events, version, prior)
+        return write_prior_check(study, version)
 
 
-def write_prior_check(events: DataFrame, version: Version, prior: MultilevelPrior = MultilevelPrior()) -> DataFrame:
+def write_prior_check(study: ResponseStudy, version: Version) -> DataFrame:
     """Write the four summary rows as CSV."""
-    return write_table(prior_predictive_summary(events, FIRM, EVENT, SURPRISE, RETURN, prior), version, "prior_check")
+    return write_table(study.prior_check(), version, "prior_check")

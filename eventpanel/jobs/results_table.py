@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.jobs.output import new_version, write_table, write_tables
-from eventpanel.jobs.prior_check import write_prior_check
 from eventpanel.operators.reshape import stack_labelled
 from eventpanel.operators.summaries import DESCRIPTIVES
 from eventpanel.response.events import load_events, sample_descriptives
@@ -31,14 +30,15 @@ RESULTS_SCHEMA = ", ".join(["panel STRING, variable STRING, n BIGINT", *[f"{name
 def results_table_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sample descriptives, prior check, estimator comparison and both fits, and stack them into one table."""
     study = ResponseStudy(load_events(spark, data_dir))
-    estimated = {
+    panels = {
         PANELS["A"]: lambda: sample_descriptives(study.events),
+        PANELS["B"]: study.prior_check,
         PANELS["C"]: lambda: study.estimator_comparison((PLAIN,)),
+        PANELS["D"]: lambda: study.plain_fit.population_summary(),
         PANELS["E"]: lambda: study.trend_fit.population_summary(),
     }
     with new_version(spark, output) as version:
-        concurrently(spark, lambda: write_tables(spark, version, estimated), lambda: write_prior_check(study.events, version))
-        write_table(study.plain_fit.population_summary(), version, PANELS["D"])
+        write_tables(spark, version, panels)
         return write_results_table(spark, {panel: version.path(name) for panel, name in PANELS.items()}, version)
 
 
@@ -48,7 +48,8 @@ def write_results_table(spark: SparkSession, panels: Mapping[str, str], version:
         if panel not in panels or not files.exists(spark, panels[panel]):
             raise FileNotFoundError(f"panel {panel} ({PANELS[panel]}) of the results table is missing")
     stored = concurrently(spark, *[partial(read_csv, spark, panels[panel]) for panel in PANELS])
-    stacked = stack_labelled({panel: rows.withColumnRenamed("var", "variable") for panel, rows in zip(PANELS, stored)}, "panel")
+    named = {panel: rows.withColumnRenamed("var", "variable") for panel, rows in zip(PANELS, stored)}
+    stacked = stack_labelled(named, "panel")
     table = stacked.where(~F.col("variable").contains("b_t")).select(
         "panel",
         "variable",

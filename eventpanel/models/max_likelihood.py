@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.functions.distributions import LOG_TWO_PI
-from eventpanel.models.panel import Panel
+from eventpanel.models.panel import ONLY_FIT, Panel
 from eventpanel.models.population import moment_estimates
 from eventpanel.models.search import climb, run_searches
 from eventpanel.models.shrinkage import Spread
 from eventpanel.operators.ols import fit_lines, lines_from_moments, with_testable_slope
 from eventpanel.reporting import log
+from eventpanel.runtime import local_table
 
 ESTIMATES = ["mu1", "mu2", "tau1", "tau2", "r", "sigma", "log_likelihood"]
 SCHEMA = "n BIGINT, n_firms BIGINT, " + ", ".join(f"{name} DOUBLE" for name in ESTIMATES)
@@ -32,18 +33,18 @@ STARTS = [(1.0, 0.0, 1.0), (1.0, 1.0, 0.2), (1.0, -1.0, 0.2), (0.1, 0.0, 0.1), (
 def max_likelihood(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
     """One row with the counts, the estimates and their full log-likelihood; null estimates if it has no bound."""
     panel = Panel.of_groups(df, group, x, y)
-    counts = (panel.totals[0]["n"], panel.totals[0]["groups"]) if panel.totals else (0, 0)
+    counts = (panel.totals[ONLY_FIT]["n"], panel.totals[ONLY_FIT]["groups"]) if panel.totals else (0, 0)
     if panel.totals and _is_bounded(panel):
         estimates = _maximise(panel)
     else:
         log.warning("maximum likelihood fit: the likelihood has no maximum")
         estimates = [None] * len(ESTIMATES)
-    return df.sparkSession.createDataFrame([(*counts, *estimates)], SCHEMA)
+    return local_table(df.sparkSession, [dict(zip(["n", "n_firms", *ESTIMATES], [*counts, *estimates]))], SCHEMA)
 
 
 def _is_bounded(panel: Panel) -> bool:
     """False if some population lets the rows fit exactly with room to spare, so that sigma = 0 is infinitely likely."""
-    totals = panel.totals[0]
+    totals = panel.totals[ONLY_FIT]
     if totals["n"] > totals["groups"] + totals["sloped_groups"]:
         return totals["noisy_groups"] > 0
     # Every group is one point, or two that fix a line. The room to spare is then a population of lines
@@ -56,7 +57,7 @@ def _is_bounded(panel: Panel) -> bool:
 
 
 def _maximise(panel: Panel) -> list[float]:
-    totals = panel.totals[0]
+    totals = panel.totals[ONLY_FIT]
     y_scale = math.sqrt((totals["syy"] + totals["height_squares"]) / totals["n"])
     x_scale = math.sqrt(totals["x_squares"] / totals["n"]) or 1.0
     tau1, tau2, _, sigma = moment_estimates(totals, Spread(y_scale, y_scale / x_scale, 0.0, y_scale / 2))
@@ -79,8 +80,8 @@ def _profile(panel: Panel, factors: np.ndarray) -> list[np.ndarray]:
     first, mixed, second = factors.T
     slope_ratio = np.hypot(mixed, second)
     ratios = np.column_stack([first**2, first * mixed, slope_ratio**2, (first * second) ** 2])
-    log_volume, quadratic = panel.forms({0: ratios})[0]
-    n = panel.totals[0]["n"]
+    log_volume, quadratic = panel.forms({ONLY_FIT: ratios})[ONLY_FIT]
+    n = panel.totals[ONLY_FIT]["n"]
     with np.errstate(all="ignore"):
         centred = quadratic - quadratic[:, :, :1] * quadratic[:, :1, :] / quadratic[:, :1, :1]
         # If x never varies, any mean slope does equally well and 0 is taken.

@@ -48,13 +48,17 @@ def mixture_summary(
 
     quantiles = []
     for level in levels:
-        z = NormalDist().inv_cdf(level)
-        standard = z + skewness * (z**2 - 1) / 6 + kurtosis * (z**3 - 3 * z) / 24 - skewness**2 * (2 * z**3 - 5 * z) / 36
+        standard = _cornish_fisher(level, skewness, kurtosis)
         standard[uneven] = _solve_quantile(level, standard[uneven], *uneven_parts)
         quantiles.append(mean + sd * standard)
     return [mean, sd, *quantiles]
 
 
+def _cornish_fisher(level: float, skewness: np.ndarray, kurtosis: np.ndarray) -> np.ndarray:
+    z = NormalDist().inv_cdf(level)
+    return z + skewness * (z**2 - 1) / 6 + kurtosis * (z**3 - 3 * z) / 24 - skewness**2 * (2 * z**3 - 5 * z) / 36
+
+
 def _solve_quantile(level: float, guess: np.ndarray, *parts: np.ndarray) -> np.ndarray:
     """Newton's method on standardised mixtures, kept by bisection inside the bounds of Cantelli's inequality."""
     low = np.full_like(guess, -math.sqrt((1 - level) / level))

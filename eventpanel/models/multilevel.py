@@ -3,34 +3,28 @@
 Without a trend, ``y ~ N(b0 + b1 x, sigma)`` and a group's ``(b0, b1)`` has means ``(mu1, mu2)``, standard
 deviations ``(tau1, tau2)`` and correlation ``r``. With a trend, ``y ~ N(b0 + (b_t + b1) x, sigma)``, where ``b_t``
 follows a stationary AR(1) process over the periods and ``b1`` is the group's deviation from it, with mean 0.
+
+A fit takes three steps: :mod:`~eventpanel.models.panel` reduces the rows to moments per group,
+:mod:`~eventpanel.models.population` finds the shared parameters in a few passes over those, and
+:mod:`~eventpanel.models.effects` describes each group.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.functions.distributions import LOG_TWO_PI
-from eventpanel.models.batches import column_vectors, compute_columns
-from eventpanel.models.mixtures import mixture_summary
-from eventpanel.models.panel import NoUsableRows, Panel, group_lines
+from eventpanel.models import effects
+from eventpanel.models.panel import ONLY_FIT, NoUsableRows, Panel
 from eventpanel.models.population import Population, fill_periods, fit_populations
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
-from eventpanel.models.randomness import SEED, keyed_normals
-from eventpanel.models.shrinkage import Spread, Update, update_line
-from eventpanel.operators.moments import MOMENTS, line_moments
-from eventpanel.operators.ols import lines_from_moments
-from eventpanel.operators.quantiles import percent_levels
+from eventpanel.models.randomness import SEED
 from eventpanel.operators.reshape import stack_tables
-from eventpanel.operators.skew import fan_out, join_groups
 from eventpanel.operators.summaries import DESCRIBE_LEVELS
 from eventpanel.reporting import log
-
-EFFECT_LEVELS = percent_levels(5, 25, 75, 95)
-EFFECT_STATISTICS = ["posterior_mean", "posterior_sd", *EFFECT_LEVELS]
+from eventpanel.runtime import local_table
 
 POPULATION_DRAWS = 20_000
 
@@ -52,45 +46,46 @@ class MultilevelFit:
         seed: int = SEED,
         min_effective: int = 0,
     ) -> None:
-        self.panel, self.seed = panel, seed
+        self.spark, self.panel, self.trend, self.seed = panel.groups.sparkSession, panel, trend, seed
         self.posteriors = fit_populations(panel, prior, trend, min_effective)
-        for row in self._diagnostics():
-            report = log.info if row["converged"] else log.warning
-            report("multilevel fit%s: %s", " with a trend" if trend else "", row)
+        for fit, posterior in self.posteriors.items():
+            sample = posterior.sample
+            report, verdict = (log.info, "converged") if sample.converged else (log.warning, "did not converge")
+            message = "%s fit %d %s: %.0f effective points, error about %.3f posterior standard deviations"
+            report(message, "trend" if trend else "multilevel", fit, verdict, sample.effective_size, sample.error)
 
     def diagnostics(self) -> DataFrame:
         """Per ``fit``: whether it ``converged``, its effective number of points and its estimated sampling error."""
-        return self._small_table(self._diagnostics(), "fit INT, converged BOOLEAN, effective_size DOUBLE, error DOUBLE")
+        samples = {fit: posterior.sample for fit, posterior in self.posteriors.items()}
+        rows = [
+            {"fit": fit, "converged": sample.converged, "effective_size": sample.effective_size, "error": sample.error}
+            for fit, sample in samples.items()
+        ]
+        return local_table(self.spark, rows, "fit INT, converged BOOLEAN, effective_size DOUBLE, error DOUBLE")
 
     def population_summary(self) -> DataFrame:
         """The posterior mean, standard deviation and quantiles of each shared ``variable``."""
         rows = [{"variable": name, **_describe(values)} for name, values in self._summary_draws.items()]
-        return self._small_table(rows)
-
-    def period_effects(self) -> DataFrame:
-        """The posterior of the slope ``b_t`` of each ``period`` from the first to the last, with its rows ``n``."""
-        counts = {row["period"]: row["n"] for row in self.panel.period_totals}
-        return self._small_table(
-            [
-                {"period": period, "n": counts.get(period, 0), **_describe(self._summary_draws[f"b_t[{index}]"])}
-                for index, period in enumerate(range(min(counts), max(counts) + 1), 1)
-            ]
-        )
+        return local_table(self.spark, rows)
 
     def group_effects(self) -> DataFrame:
         """Two rows per group, ``term`` 'intercept' and 'slope', describing the posteriors of its ``b0`` and ``b1``."""
-        population, periods, group = self._mixture_draws[0], self.panel.periods, self.panel.group
+        return effects.describe_lines(self.panel, self._mixture_draws[self._single_fit()])
 
-        def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
-            line = _line_posteriors(batch, population, periods)
-            terms = line.at(0.0), (line.slope, line.slope_variance)
-            return [column for term in terms for column in mixture_summary(*term, EFFECT_LEVELS.values())]
+    def period_effects(self) -> DataFrame:
+        """The posterior of the slope ``b_t`` of each ``period`` from the first to the last, with its rows ``n``."""
+        self._require_trend(True)
+        counts = {row["period"]: row["n"] for row in self.panel.period_totals}
+        rows = [
+            {"period": period, "n": counts.get(period, 0), **_describe(self._summary_draws[f"b_t[{index}]"])}
+            for index, period in enumerate(range(min(counts), max(counts) + 1), 1)
+        ]
+        return local_table(self.spark, rows)
 
-        names = {term: [f"{term}_{name}" for name in EFFECT_STATISTICS] for term in ("intercept", "slope")}
-        wide = compute_columns(self.panel.groups, [group, "n"], sum(names.values(), []), summarise, self._mixture_size)
-        stacked = ", ".join(f"'{term}', {', '.join(columns)}" for term, columns in names.items())
-        rows = wide.select(group, "n", F.expr(f"stack(2, {stacked})").alias("term", *EFFECT_STATISTICS))
-        return rows.select(group, "term", "n", *EFFECT_STATISTICS)
+    def group_period_slopes(self) -> DataFrame:
+        """The posterior of each group's whole slope ``b_t + b1`` in every ``period`` in which it has rows."""
+        self._require_trend(True)
+        return effects.describe_period_slopes(self.panel, self._mixture_draws[ONLY_FIT])
 
     def predict(self, rows: DataFrame, key: str, x: str, fit: str | None = None) -> DataFrame:
         """Describe the posterior of ``b0 + b1 x`` for each row, identified by ``key``, without observation noise.
@@ -98,75 +93,51 @@ class MultilevelFit:
         Column ``fit`` says which fit scores a row, if there are several. ``n_train`` is the number of rows
         that the fit had of the row's group; with none, the group's line follows the population.
         """
-        populations, periods, keys = self._mixture_draws, self.panel.periods, ["fit", self.panel.group]
-        levels = {"posterior_median": 0.5, **EFFECT_LEVELS}
-
-        def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
-            line = _line_posteriors(batch, populations[batch["fit"][0].as_py()], periods)
-            return mixture_summary(*line.at(*column_vectors(batch, x)), levels.values())
-
-        assigned = rows.withColumn("fit", F.col(fit) if fit else F.lit(0))
-        trained = join_groups(assigned, self.panel.groups, keys, "left").fillna(0, MOMENTS).withColumn("n_train", F.col("n"))
-        names, keep = ["posterior_mean", "posterior_sd", *levels], [*rows.columns, "n_train"]
-        return compute_columns(fan_out(trained, key), keep, names, summarise, self._mixture_size, "fit")
+        self._require_trend(False)
+        assigned = rows.withColumn("fit", F.col(fit) if fit else F.lit(self._single_fit()))
+        return effects.describe_predictions(self.panel, self._mixture_draws, assigned, key, x).drop("fit")
 
     def draws(self, count: int, group_ids: DataFrame, index: str) -> DataFrame:
         """``count`` joint draws, numbered from 0 as ``draw``, with one row per ``variable`` and its ``value``.
 
         A group's coefficients are named ``b[j,1]`` and ``b[j,2]``, where j is its ``index`` in ``group_ids``.
         """
-        population, periods, group = self.posteriors[0].draw(count, self.seed), self.panel.periods, self.panel.group
-        seed = self.seed
-
-        def draw_lines(batch: pa.RecordBatch) -> list[np.ndarray]:
-            line = _line_posteriors(batch, population, periods)
-            first, second = np.hsplit(keyed_normals(seed, batch["key"].to_numpy(), 2 * count), 2)
-            slope_sd = np.sqrt(line.slope_variance)
-            shared_sd = line.covariance / slope_sd
-            height = line.height + shared_sd * first + np.sqrt(np.maximum(line.height_variance - shared_sd**2, 0)) * second
-            slope = line.slope + slope_sd * first
-            return [height - slope * line.mean_x, slope]
-
-        keyed = fan_out(join_groups(self.panel.groups, group_ids, [group]), group).withColumn("key", F.xxhash64(group))
-        lines = compute_columns(keyed, [group, index], ["b0", "b1"], draw_lines, count, arrays=True)
+        population = self.posteriors[self._single_fit()].draw(count, self.seed)
+        lines = effects.draw_lines(self.panel, population, self.seed, group_ids)
         terms = f"stack(2, concat('b[', {index}, ',1]'), b0, concat('b[', {index}, ',2]'), b1) AS (variable, drawn)"
         shared = [{"variable": name, "drawn": values} for name, values in self._named(population).items()]
-        variables = stack_tables(lines.selectExpr(group, terms), self._small_table(shared))
-        return variables.select("variable", group, F.posexplode_outer("drawn").alias("draw", "value"))
-
-    @cached_property
-    def _mixture_size(self) -> int:
-        groups = min((totals["groups"] for totals in self.panel.totals.values()), default=0)
-        return min(max(MIXTURE_BUDGET // max(groups, 1), MIN_MIXTURE_DRAWS), MAX_MIXTURE_DRAWS)
+        variables = stack_tables(lines.selectExpr(self.panel.group, terms), local_table(self.spark, shared))
+        return variables.select("variable", self.panel.group, F.posexplode_outer("drawn").alias("draw", "value"))
 
     @cached_property
     def _mixture_draws(self) -> dict[int, Population]:
-        return {fit: posterior.draw(self._mixture_size, self.seed) for fit, posterior in self.posteriors.items()}
+        groups = min((totals["groups"] for totals in self.panel.totals.values()), default=0)
+        count = min(max(MIXTURE_BUDGET // max(groups, 1), MIN_MIXTURE_DRAWS), MAX_MIXTURE_DRAWS)
+        return {fit: posterior.draw(count, self.seed) for fit, posterior in self.posteriors.items()}
 
     @cached_property
     def _summary_draws(self) -> dict[str, np.ndarray]:
-        return self._named(self.posteriors[0].draw(POPULATION_DRAWS, self.seed))
+        return self._named(self.posteriors[self._single_fit()].draw(POPULATION_DRAWS, self.seed))
 
     def _named(self, population: Population) -> dict[str, np.ndarray]:
-        """The shared parameters under the names that samplers give them, so that results line up with theirs."""
+        """The shared parameters under the names that the draws table uses, so that results line up with it."""
         tau1, tau2, r, sigma = population.spread
         mu1, mu2 = population.coefficients.T[:2]
         scales = {"tau[1]": tau1, "tau[2]": tau2, "sigma": sigma, "L_Omega[2,1]": r}
-        if population.rho is None:
+        if not self.trend:
             return {"mu_b[1]": mu1, "mu_b[2]": mu2, **scales}
         slopes = fill_periods(population, self.panel.periods, self.seed)
-        trend = {f"b_t[{index}]": values for index, values in enumerate(slopes.T, 1)}
-        return {"mu_b[1]": mu1, **scales, "rho": population.rho, "sig_t": population.sig_t, **trend}
+        per_period = {f"b_t[{index}]": values for index, values in enumerate(slopes.T, 1)}
+        return {"mu_b[1]": mu1, **scales, "rho": population.rho, "sig_t": population.sig_t, **per_period}
 
-    def _diagnostics(self) -> list[dict]:
-        samples = {fit: posterior.sample for fit, posterior in self.posteriors.items()}
-        return [
-            {"fit": fit, "converged": sample.converged, "effective_size": sample.effective_size, "error": sample.error}
-            for fit, sample in samples.items()
-        ]
+    def _single_fit(self) -> int:
+        if len(self.posteriors) != 1:
+            raise ValueError("fits to several folds can only predict, given the column that holds the fold")
+        return next(iter(self.posteriors))
 
-    def _small_table(self, rows: list[dict], schema: str | None = None) -> DataFrame:
-        return self.panel.groups.sparkSession.createDataFrame(pa.Table.from_pylist(rows) if rows else [], schema)
+    def _require_trend(self, wanted: bool) -> None:
+        if bool(self.trend) != wanted:
+            raise ValueError(f"this needs a model {'with' if wanted else 'without'} a trend")
 
 
 def fit_multilevel(
@@ -210,30 +181,6 @@ def fit_each_fold(
     return MultilevelFit(Panel.of_folds(df, group, x, y, fold, folds), prior, None, seed)
 
 
-def shrink_to_population(df: DataFrame, group: str, x: str, y: str, mu1: float, mu2: float, spread: Spread) -> DataFrame:
-    """Each group's posterior line under a population that is taken as known, without any fitting.
-
-    ``log_marginal`` is the log density of the group's rows under that population. A group without a usable
-    row keeps the population's means and standard deviations.
-    """
-    if min(spread.tau1, spread.tau2) < 0 or spread.sigma <= 0 or abs(spread.r) > 1:
-        raise ValueError(f"not a possible population: {spread}")
-    n, mean_x, noise = F.col("n"), F.col("mean_x"), spread.sigma**2
-    height_gap, slope_gap = F.col("mean_y") - mu1 - mean_x * mu2, F.zeroifnull("slope") - mu2
-    line = update_line(n, mean_x, F.col("sxx"), height_gap, slope_gap, spread)
-    intercept, intercept_variance = line.at(0.0)
-    deviance = n * (LOG_TWO_PI + np.log(noise).item()) + F.col("rss") / noise + F.log(line.volume) + line.misfit
-    return lines_from_moments(line_moments(df, [group], x, y)).select(
-        group,
-        "n",
-        (intercept + mu1).alias("b0_mean"),
-        (line.slope + mu2).alias("b1_mean"),
-        F.sqrt(intercept_variance).alias("b0_sd"),
-        F.sqrt(line.slope_variance).alias("b1_sd"),
-        (0.0 - deviance / 2).alias("log_marginal"),
-    )
-
-
 def _usable(panel: Panel) -> Panel:
     if not panel.totals:
         raise NoUsableRows("the multilevel model needs at least one row with both variables")
@@ -243,12 +190,3 @@ def _usable(panel: Panel) -> Panel:
 def _describe(values: np.ndarray) -> dict[str, float]:
     quantiles = np.quantile(values, list(DESCRIBE_LEVELS.values()))
     return {"mean": values.mean(), "sd": values.std(ddof=1), **dict(zip(DESCRIBE_LEVELS, quantiles))}
-
-
-def _line_posteriors(batch: pa.RecordBatch, population: Population, periods: np.ndarray) -> Update:
-    """The normal posterior of each group's ``b0 + b1 x`` under each population draw, as arrays of groups by draws."""
-    n, mean_x, sxx, heights, slopes = group_lines(batch, periods)
-    residual = np.vstack([-population.coefficients.T, np.ones(len(population.coefficients))])
-    departure = update_line(n, mean_x, sxx, heights @ residual, slopes @ residual, population.spread)
-    mu1, mu2 = population.coefficients[:, 0], 0.0 if len(periods) else population.coefficients[:, 1]
-    return departure._replace(height=departure.height + mu1 + mu2 * mean_x, slope=departure.slope + mu2)

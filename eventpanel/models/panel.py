@@ -21,6 +21,9 @@ from eventpanel.operators.moments import MOMENTS, line_moments, merge_cells, mom
 from eventpanel.operators.ols import lines_from_moments
 from eventpanel.runtime import checkpoint
 
+# The number of the fit in a panel that has just one.
+ONLY_FIT = 0
+
 MIN_GROUPS_PER_TASK = 500
 MAX_GROUPS_PER_TASK = 250_000
 GROUPS_PER_BATCH = 1_024
@@ -52,7 +55,7 @@ class NoUsableRows(ValueError):
 
 
 class GroupLines(NamedTuple):
-    """A batch of groups, with the least-squares line on x of every design column: its height at ``mean_x`` and slope."""
+    """A batch of groups, with every design column's least-squares line on x: its height at ``mean_x`` and its slope."""
 
     n: np.ndarray
     mean_x: np.ndarray
@@ -83,8 +86,8 @@ class Panel:
 
     @classmethod
     def of_groups(cls, df: DataFrame, group: str, x: str, y: str) -> "Panel":
-        """One fit, numbered 0, with a mean slope."""
-        return cls(line_moments(df, [group], x, y).where("n > 0").withColumn("fit", F.lit(0)), group)
+        """One fit with a mean slope."""
+        return cls(line_moments(df, [group], x, y).where("n > 0").withColumn("fit", F.lit(ONLY_FIT)), group)
 
     @classmethod
     def of_folds(cls, df: DataFrame, group: str, x: str, y: str, fold: str, folds: Sequence[int]) -> "Panel":
@@ -94,10 +97,10 @@ class Panel:
 
     @classmethod
     def of_periods(cls, df: DataFrame, group: str, x: str, y: str, period: str) -> "Panel":
-        """One fit, numbered 0, with a slope per integer period. Its cost grows with the square of their number."""
+        """One fit with a slope per integer period. Its cost grows with the square of their number."""
         cells = F.collect_list(F.struct(F.col("part").alias("period"), *MOMENTS)).alias("cells")
         merged = merge_cells(moments_by_part(df, [group], x, y, period), [group], [cells])
-        return cls(merged.withColumn("fit", F.lit(0)), group)
+        return cls(merged.withColumn("fit", F.lit(ONLY_FIT)), group)
 
     @cached_property
     def period_totals(self) -> list[Row]:
@@ -126,13 +129,14 @@ class Panel:
         """The part of each fit's form that no line of a group can absorb, which is the same for all candidates."""
         if not self.period_totals:
             return {fit: np.diag([0.0, 0.0, row["rss"]]) for fit, row in self.totals.items()}
-        within = -self._between_groups({0: np.zeros((1, 4))})[0].quadratic[0]
+        # It is the rows' whole form less what the lines absorb, which is the form of a population without spread.
+        within = -self._between_groups({ONLY_FIT: np.zeros((1, 4))})[ONLY_FIT].quadratic[0]
         for index, row in enumerate(self.period_totals, 1):
             within[index, index] += row["xx"]
             within[index, -1] = within[-1, index] = within[index, -1] + row["xy"]
         within[0, :] = within[:, 0] = 0.0
-        within[-1, -1] = self.totals[0]["rss"]
-        return {0: within}
+        within[-1, -1] = self.totals[ONLY_FIT]["rss"]
+        return {ONLY_FIT: within}
 
     def _between_groups(self, ratios: Mapping[int, np.ndarray]) -> dict[int, Forms]:
         periods = self.periods

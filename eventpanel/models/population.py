@@ -31,6 +31,11 @@ class Population(NamedTuple):
     rho: np.ndarray | None = None
     sig_t: np.ndarray | None = None
 
+    @property
+    def size(self) -> int:
+        """The number of draws."""
+        return len(self.coefficients)
+
 
 class PopulationPosterior:
     """One fit's posterior. :meth:`search` proposes points, and :meth:`log_density` scores them from their forms."""
@@ -153,7 +158,8 @@ def fit_populations(
         for fit, points in requests.items():
             distinct, places[fit] = np.unique(_bounded(points[:, :RATIOS]), axis=0, return_inverse=True)
             first, second, r = np.exp(distinct[:, 0]), np.exp(distinct[:, 1]), np.tanh(distinct[:, 2])
-            candidates[fit] = np.column_stack([first**2, r * first * second, second**2, (first * second) ** 2 * (1 - r * r)])
+            determinant = (first * second) ** 2 * (1 - r * r)
+            candidates[fit] = np.column_stack([first**2, r * first * second, second**2, determinant])
         return {
             fit: posteriors[fit].log_density(requests[fit], Forms(*[part[places[fit]] for part in forms]))
             for fit, forms in panel.forms(candidates).items()

@@ -16,7 +16,7 @@ from eventpanel.models.shrinkage import Spread
 from eventpanel.operators.reshape import stack_labelled
 from eventpanel.operators.skew import fan_out
 from eventpanel.operators.summaries import DESCRIBE_LEVELS
-from eventpanel.runtime import shuffle_partitions
+from eventpanel.runtime import local_table, shuffle_partitions
 
 PRIOR_DRAWS = 1_000
 
@@ -55,14 +55,16 @@ def prior_predictive_summary(
     def outcomes_of(batch: pa.RecordBatch) -> np.ndarray:
         groups, owner = np.unique(batch["group"].to_numpy(), return_inverse=True)
         intercept, slope = _group_lines(population, seed, groups)
-        expected = intercept[owner] + slope[owner] * column_vectors(batch, "x")[0]
-        return expected + population.spread.sigma * keyed_normals(seed, batch["row"].to_numpy(), draws) if noise else expected
+        outcome = intercept[owner] + slope[owner] * column_vectors(batch, "x")[0]
+        if noise:
+            outcome += population.spread.sigma * keyed_normals(seed, batch["row"].to_numpy(), draws)
+        return outcome
 
     def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _histogram(map(outcomes_of, sliced(batches, rows_per_batch(draws))), mean_y)
 
     def listed(values: np.ndarray) -> DataFrame:
-        return df.sparkSession.createDataFrame(pa.table({"value": values, "weight": np.ones(draws, dtype=int)}))
+        return local_table(df.sparkSession, [{"value": value, "weight": 1} for value in values])
 
     rows = df.select(F.xxhash64(group).alias("group"), F.xxhash64(group, key).alias("row"), F.col(x).alias("x"))
     # Ranges keep a small group's rows together, so that its line is drawn once, and still split a large group.
@@ -73,7 +75,12 @@ def prior_predictive_summary(
         "a_1_prip": fan_out(rows.select("group").distinct(), "group").mapInArrow(slopes, _COUNTS_SCHEMA),
         "Ret_prip": ranged.mapInArrow(outcomes, _COUNTS_SCHEMA),
     }
-    bins = stack_labelled(counted, "var").groupBy("var", "value").agg(F.sum("weight").alias("weight"))
+    return _describe_counts(stack_labelled(counted, "var"))
+
+
+def _describe_counts(counted: DataFrame) -> DataFrame:
+    """Describe each ``var`` from its weighted values, whose number is bounded by the bins of a histogram."""
+    bins = counted.groupBy("var", "value").agg(F.sum("weight").alias("weight"))
     described = bins.groupBy("var").agg(
         F.expr("sum(weight) AS n"),
         F.expr("sum(weight * value) / sum(weight) AS mean"),
@@ -87,7 +94,7 @@ def prior_predictive_summary(
 
 def _draw_prior(prior: MultilevelPrior, count: int, seed: int) -> Population:
     random = np.random.default_rng(seed)
-    tau1, tau2, sigma = (random.exponential(mean, count) for mean in (prior.tau1_mean, prior.tau2_mean, prior.sigma_mean))
+    tau1, tau2, sigma = random.exponential([[prior.tau1_mean], [prior.tau2_mean], [prior.sigma_mean]], (3, count))
     r = 2 * random.beta(prior.lkj_shape, prior.lkj_shape, count) - 1
     return Population(Spread(tau1, tau2, r, sigma), random.normal(0, (prior.mu1_sd, prior.mu2_sd), (count, 2)))
 

@@ -150,7 +150,7 @@ def _student_t_points(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sampling_error(values: np.ndarray, weights: np.ndarray) -> float:
-    """The worst standard error of a mean or an outer quantile, judged by how blocks of the points disagree."""
+    """The worst standard error of a mean or an outer quantile, estimated from how blocks of the points disagree."""
 
     def statistics(part: np.ndarray, part_weights: np.ndarray) -> list[float]:
         order = np.argsort(part)
@@ -160,7 +160,7 @@ def _sampling_error(values: np.ndarray, weights: np.ndarray) -> float:
     errors = []
     with np.errstate(all="ignore"):
         for column in values.T:
-            blocks = [statistics(*block) for block in zip(np.split(column, ERROR_BLOCKS), np.split(weights, ERROR_BLOCKS))]
+            blocks = list(map(statistics, np.split(column, ERROR_BLOCKS), np.split(weights, ERROR_BLOCKS)))
             sd = np.sqrt(weights @ (column - weights @ column) ** 2)
             errors.append(np.std(blocks, axis=0, ddof=1).max() / np.sqrt(ERROR_BLOCKS) / sd)
     return float(np.nan_to_num(errors, nan=np.inf, posinf=np.inf).max())

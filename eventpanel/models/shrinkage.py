@@ -39,10 +39,13 @@ class Update(NamedTuple):
     def at(self, x: Number) -> tuple[Number, Number]:
         """The mean and variance of the departure at ``x``; at 0 that is the intercept's."""
         away = x - self.mean_x
-        return self.height + self.slope * away, self.height_variance + away * (2 * self.covariance + away * self.slope_variance)
+        variance = self.height_variance + away * (2 * self.covariance + away * self.slope_variance)
+        return self.height + self.slope * away, variance
 
 
-def update_line(n: Number, mean_x: Number, sxx: Number, height_gap: Number, slope_gap: Number, spread: Spread) -> Update:
+def update_line(
+    n: Number, mean_x: Number, sxx: Number, height_gap: Number, slope_gap: Number, spread: Spread
+) -> Update:
     """Shrink toward 0 the gaps by which a group's own least-squares line differs from the prior mean line."""
     tau1, tau2, r, sigma = spread
     slope_prior = tau2 * tau2

@@ -41,7 +41,7 @@ def demean(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Subtract whole-table means. ``columns`` maps each source column to the name of its centred twin."""
     means = df.agg(*[F.avg(source).alias(f"_mean_{source}") for source in columns])
     centred = {target: F.col(source) - F.col(f"_mean_{source}") for source, target in columns.items()}
-    return join_groups(df, means, []).withColumns(centred).drop(*means.columns)
+    return join_groups(df, means, [], "left").withColumns(centred).drop(*means.columns)
 
 
 def period_index(df: DataFrame, period: str, name: str) -> DataFrame:

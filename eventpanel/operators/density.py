@@ -16,13 +16,14 @@ from eventpanel.functions.columns import ColumnLike, as_column
 from eventpanel.functions.numeric import grid_value, interval_index
 from eventpanel.operators.cleaning import drop_missing
 from eventpanel.operators.quantiles import summarise
-from eventpanel.operators.reshape import to_long
+from eventpanel.operators.reshape import to_long, to_wide
 from eventpanel.operators.skew import fan_out, join_groups
 from eventpanel.runtime import materialize
 
 CURVE_POINTS = 512
 SURFACE_POINTS = 100
 CELLS_PER_BATCH = 4_096
+TILE_SIDE = 256
 
 # Beyond this many bandwidths a kernel is negligible, even with a trillion values behind it.
 REACH = 9
@@ -108,43 +109,23 @@ def joint_density(df: DataFrame, by: Sequence[str], x: str, y: str, points: int
     Each axis has the normal-scale bandwidth of Scott (1992). Groups in which one of them is 0 are skipped.
     """
     pairs = drop_missing(df, [x, y]).select(*by, F.col(x).alias("_x"), F.col(y).alias("_y"))
-    values = to_long(pairs, by, {"x": "_x", "y": "_y"}, "_axis", "_at")
-    axis = "struct(minimum AS start, maximum AS end, 1.06D * least(sd, (_q75 - _q25) / 1.34D) * pow(n, -0.2D) AS h)"
-    grids = materialize(
-        summarise(values, [*by, "_axis"], "_at", _QUARTILES)
-        .groupBy(*by)
-        .agg(F.max("n").alias("_n"), *[F.expr(f"max(IF(_axis = '{a}', {axis}, NULL)) AS _{a}_axis") for a in "xy"])
-        .where("_x_axis.h > 0 AND _y_axis.h > 0")
-    )
-    cell_x, cell_y = (
-        _cell(f"_{a}", f"_{a}_axis.start", f"_{a}_axis.h", f"(_{a}_axis.end - _{a}_axis.start) / {points - 1}")
-        for a in "xy"
-    )
-    # Cells are gathered in square tiles, so that no task holds more than one batch of a group at a time.
-    tile = [F.expr(f"{cell} DIV {math.isqrt(CELLS_PER_BATCH)}") for cell in ("_across", "_down")]
-    tiles = (
-        join_groups(pairs, grids, by)
-        .groupBy(*by, cell_x.alias("_across"), cell_y.alias("_down"))
-        .agg(F.avg("_x").alias("_x"), F.avg("_y").alias("_y"), F.expr("count(*) / max(_n) AS _weight"))
-        .groupBy(*by, *tile)
-        .agg(F.collect_list(F.struct("_x", "_y", "_weight")).alias("_cells"))
-        .select(*by, "_cells._x", "_cells._y", "_cells._weight")
-    )
+    grids = materialize(_surface_grids(pairs, by))
 
     @F.pandas_udf("array<double>")
-    def surface(xs: pd.Series, ys: pd.Series, weights: pd.Series, across: pd.DataFrame, down: pd.DataFrame) -> pd.Series:
+    def surface(cells: pd.DataFrame, across: pd.DataFrame, down: pd.DataFrame) -> pd.Series:
         def kernels(centres: np.ndarray, start: float, end: float, h: float) -> np.ndarray:
             return _kernels(np.linspace(start, end, points), centres, h)
 
         return pd.Series(
             ((kernels(at_x, *x_axis) * weight) @ kernels(at_y, *y_axis).T).ravel()
-            for at_x, at_y, weight, x_axis, y_axis in zip(xs, ys, weights, across.to_numpy(), down.to_numpy())
+            for (at_x, at_y, weight), x_axis, y_axis in zip(cells.to_numpy(), across.to_numpy(), down.to_numpy())
         )
 
-    shares = F.posexplode_outer(surface("_x", "_y", "_weight", "_x_axis", "_y_axis")).alias("_point", "_share")
-    summed = join_groups(tiles, grids, by).select(*by, shares).groupBy(*by, "_point").agg(F.sum("_share").alias("density"))
+    tiles = fan_out(join_groups(_surface_tiles(pairs, grids, by, points), grids, by), *by, "_tile")
+    shares = F.posexplode_outer(surface("_cells", "_x_axis", "_y_axis")).alias("_point", "_share")
+    summed = tiles.select(*by, shares).groupBy(*by, "_point").agg(F.sum("_share").alias("density"))
     indexed = summed.withColumns({"i": F.expr(f"int(_point DIV {points})"), "j": F.expr(f"_point % {points}")})
-    return join_groups(indexed, grids, by).select(
+    return join_groups(indexed, grids, by, "left").select(
         *by,
         "i",
         "j",
@@ -154,6 +135,31 @@ def joint_density(df: DataFrame, by: Sequence[str], x: str, y: str, points: int
     )
 
 
+def _surface_grids(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, its number of pairs and each axis as a struct of ``start``, ``end`` and bandwidth ``h``."""
+    axis = "struct(minimum AS start, maximum AS end, 1.06D * least(sd, (_q75 - _q25) / 1.34D) * pow(n, -0.2D) AS h)"
+    values = to_long(pairs, by, {"x": "_x", "y": "_y"}, "_axis", "_at")
+    axes = summarise(values, [*by, "_axis"], "_at", _QUARTILES).selectExpr(*by, "n AS _n", "_axis", f"{axis} AS _grid")
+    wide = to_wide(axes, [*by, "_n"], "_axis", "_grid", {"x": "_x_axis", "y": "_y_axis"})
+    return wide.where("_x_axis.h > 0 AND _y_axis.h > 0")
+
+
+def _surface_tiles(pairs: DataFrame, grids: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """Each group's weighted cells, gathered in square tiles, which bounds what a task holds of a group at a time."""
+    across, down = (
+        _cell(value, f"{axis}.start", f"{axis}.h", f"({axis}.end - {axis}.start) / {points - 1}")
+        for value, axis in (("_x", "_x_axis"), ("_y", "_y_axis"))
+    )
+    return (
+        join_groups(pairs, grids, by)
+        .groupBy(*by, across.alias("_across"), down.alias("_down"))
+        .agg(F.avg("_x").alias("_x"), F.avg("_y").alias("_y"), F.expr("count(*) / max(_n) AS _weight"))
+        .groupBy(*by, F.expr(f"array(_across DIV {TILE_SIDE}, _down DIV {TILE_SIDE}) AS _tile"))
+        .agg(F.collect_list(F.struct("_x", "_y", "_weight")).alias("_cells"))
+        .select(*by, "_tile", F.struct("_cells._x", "_cells._y", "_cells._weight").alias("_cells"))
+    )
+
+
 def _cell(value: str, start: str, h: str, step: str) -> Column:
     """A value's cell. A grid coarser than the bandwidth sees only the kernels' tails and needs finer cells."""
     return F.expr(f"floor(({value} - {start}) / {h} * IF({step} <= {h}, 8, 64))")

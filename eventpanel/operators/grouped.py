@@ -2,14 +2,20 @@
 
 Such a function sees a whole group at once, so the group must fit in one task. Where it might not, the caller
 also passes ``oversized``: the same computation on DataFrames, which takes over for the groups that are too large.
+
+Handing a table to Python costs far more than a small group's own work, so groups travel in bundles.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from eventpanel.operators.skew import fan_out, oversized_groups
+from eventpanel.runtime import concurrently, shuffle_partitions
+
+BUNDLE_ROWS = 20_000
 
 
 def apply_by_group(
@@ -20,10 +26,11 @@ def apply_by_group(
     oversized: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call ``function`` on each group's rows. It may return any number of rows of ``schema``."""
-    large = oversized_groups(df, by) if oversized else None
-    if large is None:
-        return fan_out(df, *by).groupBy(*by).applyInPandas(function, schema)
-    return apply_by_group(df.where(~large), by, function, schema).unionByName(oversized(df.where(large)))
+
+    def on_bundle(rows: pd.DataFrame) -> pd.DataFrame:
+        return _stack(map(function, _groups(rows).values()))
+
+    return _apply([df], by, lambda bundles: bundles.applyInPandas(on_bundle, schema), oversized)
 
 
 def apply_by_cogroup(
@@ -35,14 +42,44 @@ def apply_by_cogroup(
     oversized: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call ``function`` on each group's rows from both tables. A group that either table lacks is skipped."""
-    large = oversized_groups(left.select(*by).union(right.select(*by)), by) if oversized else None
-    if large is not None:
-        ordinary = apply_by_cogroup(left.where(~large), right.where(~large), by, function, schema)
-        return ordinary.unionByName(oversized(left.where(large), right.where(large)))
+    if left.select(*by).dtypes != right.select(*by).dtypes:
+        raise ValueError(f"the keys {list(by)} must have the same types in both tables")
+
+    def on_bundle(left_rows: pd.DataFrame, right_rows: pd.DataFrame) -> pd.DataFrame:
+        partners = _groups(right_rows)
+        return _stack(function(rows, partners[key]) for key, rows in _groups(left_rows).items() if key in partners)
+
+    return _apply([left, right], by, lambda one, other: one.cogroup(other).applyInPandas(on_bundle, schema), oversized)
+
+
+def _apply(
+    tables: Sequence[DataFrame],
+    by: Sequence[str],
+    in_tasks: Callable[..., DataFrame],
+    oversized: Callable[..., DataFrame] | None,
+) -> DataFrame:
+    keys = tables[0].select(*by) if len(tables) == 1 else tables[0].select(*by).union(tables[1].select(*by))
+    spark = keys.sparkSession
+    rows, large = concurrently(spark, keys.count, lambda: oversized_groups(keys, by) if oversized else None)
+    bundles = max(rows // BUNDLE_ROWS, 8 * shuffle_partitions(spark))
+    if large is None:
+        return in_tasks(*[_bundled(table, by, bundles) for table in tables])
+    ordinary = in_tasks(*[_bundled(table.where(~large), by, bundles) for table in tables])
+    return ordinary.unionByName(oversized(*[table.where(large) for table in tables]))
+
+
+def _bundled(df: DataFrame, by: Sequence[str], bundles: int) -> GroupedData:
+    # As JSON, keys of any type can be told apart in pandas, nulls included.
+    hashed = F.xxhash64(*by)
+    labelled = df.withColumns({"_group": F.to_json(F.struct(*by, hashed)), "_bundle": F.pmod(hashed, F.lit(bundles))})
+    # Renaming gives a table columns of its own, in case both sides of a cogroup come from the same source.
+    return fan_out(labelled.toDF(*labelled.columns), "_bundle").groupBy("_bundle")
+
+
+def _groups(bundle: pd.DataFrame) -> dict[str, pd.DataFrame]:
+    rows = bundle.drop(columns=["_group", "_bundle"])
+    return {key: rows.take(places).reset_index(drop=True) for key, places in bundle.groupby("_group").indices.items()}
 
-    def on_both(left_rows: pd.DataFrame, right_rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if left_rows.empty or right_rows.empty else function(left_rows, right_rows)
 
-    # Renaming gives the right side columns of its own, in case both tables come from the same source.
-    right = right.toDF(*right.columns)
-    return fan_out(left, *by).groupBy(*by).cogroup(fan_out(right, *by).groupBy(*by)).applyInPandas(on_both, schema)
+def _stack(results: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat([result for result in results if len(result)] or [pd.DataFrame()], ignore_index=True)

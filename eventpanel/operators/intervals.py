@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpanel.functions.conditions import within_all
-from eventpanel.operators.skew import fan_out, salted
+from eventpanel.operators.skew import fan_out, split_groups
 
 TILE_ROWS = 512
 
@@ -57,7 +57,7 @@ def pair_members(df: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     The result is quadratic in the group size, so this suits only audits in which the pairs are the answer. A large
     group is joined tile by tile, and not by one task.
     """
-    members = salted(df, by, member, TILE_ROWS)
+    members = split_groups(df, by, member, TILE_ROWS)
     own, each = F.col("_salt"), F.expr("explode(sequence(0L, _salts - 1))")
     record = F.struct(*[name for name in df.columns if name not in by])
     left = members.select(*by, record.alias("a"), own.alias("_across"), each.alias("_down"))

@@ -41,14 +41,15 @@ def line_moments(df: DataFrame, by: Sequence[str], x: str, y: str, also: Sequenc
     ``also`` lists further aggregates. This works on streams too.
     """
     paired = is_finite(x) & is_finite(y)
-    pairs = df.withColumns({alias: F.when(paired, F.col(name).cast("double")) for alias, name in (("_x", x), ("_y", y))})
-    return pairs.groupBy(*by).agg(*map(F.expr, _AGGREGATES), *also)
+    masked = {alias: F.when(paired, F.col(name).cast("double")) for alias, name in (("_x", x), ("_y", y))}
+    return df.withColumns(masked).groupBy(*by).agg(*map(F.expr, _AGGREGATES), *also)
 
 
 def moments_by_part(df: DataFrame, by: Sequence[str], x: str, y: str, part: str) -> DataFrame:
     """Per group, the array ``cells`` with the moments of each value of ``part``, of which there should be few."""
     cells = line_moments(df, [*by, part], x, y).where("n > 0")
-    return cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*MOMENTS, F.col(part).alias("part")))).alias("cells"))
+    by_size = F.sort_array(F.collect_list(F.struct(*MOMENTS, F.col(part).alias("part"))))
+    return cells.groupBy(*by).agg(by_size.alias("cells"))
 
 
 def merge_cells(groups: DataFrame, by: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:

@@ -47,7 +47,7 @@ def fit_lines(df: DataFrame, by: Sequence[str], x: str, y: str, centre: bool = F
     if centre and by:
         means = drop_missing(df, [x, y]).agg(F.avg(x).alias("_all_x"), F.avg(y).alias("_all_y"))
         shifted = {"mean_x": F.expr("mean_x - _all_x"), "mean_y": F.expr("mean_y - _all_y")}
-        moments = join_groups(moments, means, []).withColumns(shifted).drop(*means.columns)
+        moments = join_groups(moments, means, [], "left").withColumns(shifted).drop(*means.columns)
     elif centre:
         moments = moments.withColumns({"mean_x": F.lit(0.0), "mean_y": F.lit(0.0)})
     return lines_from_moments(moments)

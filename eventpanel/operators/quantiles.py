@@ -69,7 +69,8 @@ def gather_sorted(
     df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], also: Sequence[Column] = ()
 ) -> DataFrame:
     """:func:`summarise` for groups that are known to fit a task, with each group's values as the array ``sorted``."""
-    gathered = df.groupBy(*by).agg(*moment_aggregates(value), *also, F.sort_array(F.collect_list(value)).alias("sorted"))
+    values = F.sort_array(F.collect_list(value)).alias("sorted")
+    gathered = df.groupBy(*by).agg(*moment_aggregates(value), *also, values)
     return gathered.withColumns({name: sorted_quantile("sorted", level) for name, level in levels.items()})
 
 
@@ -106,7 +107,7 @@ def _select_from_brackets(
     inside = " OR ".join(f"_value BETWEEN {low} AND {high}" for low, high in brackets)
     edges_below = ", ".join(f"IF({high} < _value, {high}, NULL)" for _, high in brackets)
     counts = (
-        join_groups(rows.select(*by, "_value").dropna(subset="_value"), groups.select(*by, "n", "_edges"), by)
+        join_groups(rows.select(*by, "_value").dropna(subset="_value"), groups.select(*by, "n", "_edges"), by, "left")
         # In a short group a bracket is narrower than one rank, so all its values are kept.
         .withColumn("_lumped", F.expr(f"n >= {2 * SKETCH_ACCURACY} AND NOT ({inside})"))
         .withColumn("_value", F.expr(f"IF(_lumped, greatest(double('-inf'), {edges_below}), _value)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventpanel.functions.columns import ColumnLike, as_column
 from eventpanel.operators.skew import count_copies, join_groups, repeat_rows, size_aware
-from eventpanel.runtime import materialize, shuffle_partitions
+from eventpanel.runtime import materialize
 
 
 @size_aware
@@ -60,12 +60,13 @@ def average_rank(df: DataFrame, by: Sequence[str], value: str, name: str, *, spr
         return df.withColumn(name, (F.rank().over(ordered) + F.count("*").over(ordered)) / 2)
     ties = df.groupBy(*by, value).agg(F.count("*").alias("_ties"))
     ranks = running_total(ties, by, [value], "_ties", "_last", spread=True)
-    return join_groups(df, ranks.select(*by, value, F.expr("_last - (_ties - 1) / 2").alias(name)), [*by, value])
+    mean_rank = F.expr("_last - (_ties - 1) / 2").alias(name)
+    return join_groups(df, ranks.select(*by, value, mean_rank), [*by, value], "left")
 
 
 def dense_id(df: DataFrame, key: str, name: str) -> DataFrame:
     """Number the distinct values of ``key`` 1..J without gaps. Text is ordered by code point."""
-    return join_groups(df, row_numbers(df.select(key).distinct(), [], [key], name), [key])
+    return join_groups(df, row_numbers(df.select(key).distinct(), [], [key], name), [key], "left")
 
 
 def unique_ids(df: DataFrame, name: str) -> DataFrame:
@@ -103,7 +104,7 @@ def _scan_in_slices(
     """Scan each slice of a group by itself, then fold in the totals of the slices before it."""
     columns = df.columns
     if slices is None:
-        df = df.repartitionByRange(shuffle_partitions(df.sparkSession), *by, *order)
+        df = df.repartitionByRange(*by, *order)
         # Range bounds are sampled, so the slices are stored before two branches of the plan rely on them.
         sliced = materialize(df.withColumn("_slice", F.spark_partition_id()))
     else:
@@ -111,7 +112,9 @@ def _scan_in_slices(
     totals = sliced.groupBy(*by, "_slice").agg(aggregate(as_column(value)).alias("_total"))
     # This window sees one row per slice, so a whole table can pass as a single group with a constant key.
     earlier = aggregate("_total").over(_so_far(by or [F.expr("_slice - _slice")], ["_slice"], last=-1))
-    carried = join_groups(sliced, totals.select(*by, "_slice", earlier.alias("_carry")), [*by, "_slice"])
+    # Once stored, the carries are known to be small, so the rows need no shuffle of their own to meet them.
+    carries = materialize(totals.select(*by, "_slice", earlier.alias("_carry")))
+    carried = join_groups(sliced, carries, [*by, "_slice"], "left")
     scanned = carried.withColumn("_own", aggregate(as_column(value)).over(_so_far([*by, "_slice"], order)))
     result = F.coalesce(combine(F.col("_carry"), F.col("_own")), "_own", "_carry")
     return scanned.select(*columns, result.alias(name))

@@ -14,7 +14,8 @@ from eventpanel.operators.skew import join_groups
 def latest_per_key(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The one row per key that is greatest by ``order``. Nulls lose, and the other columns settle any tie."""
     others = [name for name in df.columns if name not in (*by, *order)]
-    winners = df.groupBy(*by).agg(F.max(F.struct(*order, *others)).alias("_winner"))
+    # Spark aggregates a struct by sorting. With a hash as the first key, most comparisons need only that one number.
+    winners = df.groupBy(F.xxhash64(*by), *by).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*by, "_winner.*").select(*df.columns)
 
 

@@ -24,12 +24,30 @@ def oversized_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
     It may hold for some whole groups of ordinary size as well: for those whose key hash collides, and for
     all of them if the oversized groups are too many to list.
     """
-    group = F.xxhash64(*by)
-    sizes = df.groupBy(group.alias("group")).count()
-    found = sizes.where(F.col("count") > group_limit(df.sparkSession)).take(MAX_LISTED_GROUPS + 1)
-    if not found:
+    sizes = _largest_groups(df, by)
+    if not sizes:
         return None
-    return F.lit(True) if len(found) > MAX_LISTED_GROUPS else group.isin([row["group"] for row in found])
+    return F.lit(True) if len(sizes) > MAX_LISTED_GROUPS else F.xxhash64(*by).isin(*sizes)
+
+
+def salts_for(df: DataFrame, by: Sequence[str]) -> Column | None:
+    """The parts into which :func:`salted_join` splits each key: many if it is hot, else 1. None if no key is hot."""
+    sizes = _largest_groups(df, by)
+    if not sizes:
+        return None
+    parts = min(max(sizes.values()) // group_limit(df.sparkSession) + 1, 4 * shuffle_partitions(df.sparkSession))
+    return F.when(F.xxhash64(*by).isin(*sizes), parts).otherwise(1)
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], salts: Column | None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals a hot key's ``rows`` to many tasks, and copies its ``other`` rows to each."""
+    if salts is None:
+        return rows.join(other, list(on), how)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def size_aware(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -61,7 +79,8 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: s
     which adaptive execution cannot split a hot key. With no ``by`` the one row is read as a scalar subquery.
     """
     if not by:
-        return rows.withColumn("_whole", per_group.select(F.struct("*")).scalar()).select(*rows.columns, "_whole.*")
+        joined = rows.withColumn("_whole", per_group.select(F.struct("*")).scalar())
+        return (joined if how == "left" else joined.dropna(subset="_whole")).select(*rows.columns, "_whole.*")
     twins = {key: f"_group_{key}" for key in by}
     same_group = all_of([F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()])
     return rows.join(per_group.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
@@ -75,8 +94,8 @@ def fan_out(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
-def salted(df: DataFrame, by: Sequence[str], key: str, rows: int) -> DataFrame:
-    """Split each group by a hash of the unique ``key`` into ``_salts`` parts of about ``rows`` rows, numbered ``_salt``."""
+def split_groups(df: DataFrame, by: Sequence[str], key: str, rows: int) -> DataFrame:
+    """Split each group by its unique ``key`` into ``_salts`` parts of about ``rows`` rows, numbered in ``_salt``."""
     parts = df.groupBy(*by).agg(F.expr(f"ceil(count(*) / {rows}) AS _salts"))
     return join_groups(df, parts, by, "left").withColumn("_salt", F.pmod(F.xxhash64(key), F.col("_salts")))
 
@@ -101,3 +120,9 @@ def repeat_rows(df: DataFrame, index: str | None = None, spread: bool = True) ->
         pieces = fan_out(pieces, *pieces.columns)
     copies = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_PIECE}, copies) - 1))")
     return pieces.withColumn(index or "_copy", copies).drop("copies", "_first", "_copy")
+
+
+def _largest_groups(df: DataFrame, by: Sequence[str]) -> dict[int, int]:
+    """The sizes of the largest oversized groups by the hash of their key: at most one more than can be listed."""
+    sizes = df.groupBy(F.xxhash64(*by)).count().where(F.col("count") > group_limit(df.sparkSession))
+    return dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1))

@@ -10,7 +10,7 @@ from eventpanel.functions.numeric import finite, is_finite
 from eventpanel.operators.quantiles import moment_aggregates, percent_levels, summarise
 from eventpanel.operators.reshape import to_long
 from eventpanel.operators.skew import join_groups
-from eventpanel.runtime import materialize
+from eventpanel.runtime import local_table, materialize
 
 DESCRIBE_LEVELS = percent_levels(5, 25, 50, 75, 95)
 DESCRIPTIVES = ["mean", "sd", *DESCRIBE_LEVELS]
@@ -40,7 +40,7 @@ def describe(
     values = _values(df, variables, by)
     if by:
         return summarise(values, [*by, "var"], "value", levels, spread=spread)
-    labels = df.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(variables))).alias("var"))
+    labels = local_table(df.sparkSession, [{"var": label} for label in variables])
     described = summarise(values, ["var"], "value", levels, spread=True)
     return labels.join(described, "var", "left").fillna(0, ["n", "n_missing"])
 
@@ -86,7 +86,7 @@ def histogram_by_count(df: DataFrame, value: str, bins: int, by: Sequence[str] =
     )
     ranges = materialize(ranges.dropna(subset="_low"))
     own_bin = F.expr(f"IF(_width > 0, int(least(floor((_value - _low) / _width), {bins - 1})), 0)")
-    counts = join_groups(values, ranges, by).groupBy(*by, own_bin.alias("bin")).count()
+    counts = join_groups(values, ranges, by, "left").groupBy(*by, own_bin.alias("bin")).count()
     all_bins = ranges.withColumn("bin", F.expr(f"explode(sequence(0, IF(_width > 0, {bins - 1}, 0)))"))
     return join_groups(all_bins, counts, [*by, "bin"], "left").select(
         *by, "bin", F.expr("_low + bin * _width").alias("bin_start"), F.zeroifnull("count").alias("n")

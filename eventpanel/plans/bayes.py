@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventpanel.models.effects import shrink_to_population
 from eventpanel.models.max_likelihood import max_likelihood
-from eventpanel.models.multilevel import shrink_to_population
 from eventpanel.models.priors import WEAKLY_INFORMATIVE, RegressionPrior
 from eventpanel.models.shrinkage import Spread
 from eventpanel.models.single_level import by_parameter, regression_posteriors
 from eventpanel.operators.ols import with_testable_slope
-from eventpanel.response.events import FIRM, RETURN, SURPRISE, read_events
+from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, read_events
 from eventpanel.response.out_of_sample import fit_folds, folds_by_id, multilevel_predictions
 from eventpanel.response.single_firm import firm_lines, sensitivity_to_prior
 from eventpanel.response.study import ResponseStudy
@@ -63,6 +63,16 @@ def ar1_firm_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ResponseStudy(read_events(spark, data_dir)).firm_ranking()
 
 
+def ar1_firm_year_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each firm's whole earnings response in every year in which it announced: the year's effect plus its own."""
+    return ResponseStudy(read_events(spark, data_dir)).trend_fit.group_period_slopes().withColumnRenamed("period", YEAR)
+
+
+def shrinkage_by_series_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far pooling moves and narrows the firms' slopes, for each length of event history."""
+    return ResponseStudy(read_events(spark, data_dir)).shrinkage_by_length()
+
+
 def compare_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the slopes of both multilevel models and of least squares are spread across firms."""
     return ResponseStudy(read_events(spark, data_dir)).estimator_comparison()

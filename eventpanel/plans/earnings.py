@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventpanel.functions.calendar import STUDY_PERIOD
 from eventpanel.operators.reshape import stack_labelled
+from eventpanel.operators.selection import keep_group_max
 from eventpanel.operators.skew import repeat_rows
 from eventpanel.operators.summaries import null_profile
 from eventpanel.reporting import report_table
 from eventpanel.sample import EventStudy
 from eventpanel.sample.events import filing_returns, forecast_errors
-from eventpanel.sample.forecasts import quarter_consensus, well_covered
+from eventpanel.sample.forecasts import BROKER_QUARTER, eligible_forecasts, quarter_consensus, well_covered
 from eventpanel.sources.parquet import check_tables, read_table
 from eventpanel.sources.schemas import VENDOR_SCHEMAS
 
@@ -37,6 +39,12 @@ def resolve_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_rows(EventStudy.from_folder(spark, data_dir).counted_announcements)
 
 
+def last_day_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All forecasts from each broker's last day before a quarter's end, to audit what the time of day has to settle."""
+    eligible = eligible_forecasts(read_table(spark, data_dir, "forecasts"), STUDY_PERIOD)
+    return keep_group_max(eligible, BROKER_QUARTER, "forecast_date")
+
+
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker's last forecast before a quarter's end, where at least three brokers cover the quarter."""
     return well_covered(EventStudy.from_folder(spark, data_dir).latest_forecasts)
@@ -49,7 +57,7 @@ def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely announcements paired with their forecasts under 180 days old, where at least three pairs remain."""
-    return repeat_rows(EventStudy.from_folder(spark, data_dir).counted_fresh_forecasts)
+    return EventStudy.from_folder(spark, data_dir).fresh_forecasts()
 
 
 def build_surprises(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,15 +49,20 @@ WHERE fpend_date BETWEEN linkdt AND linkenddt
   AND fpend_date BETWEEN fdate_c AND ldate_c AND fpend_date BETWEEN fdate_i AND ldate_i
 """
 
+LAST_DAY_FORECASTS_SQL = f"""
+SELECT ticker, fpedats AS fpend_date, estimator AS analyst, anndats AS forecast_date, anntims AS forecast_time,
+       if(isfinite(value), value, NULL) AS forecast
+FROM forecasts
+WHERE fpi = '6' AND measure = 'EPS' AND usfirm = 1 AND report_curr = 'USD'
+  AND fpedats {IN_STUDY_PERIOD_SQL} AND anndats < fpedats
+QUALIFY anndats = max(anndats) OVER (PARTITION BY ticker, fpedats, estimator)
+"""
+
 LATEST_FORECASTS_SQL = f"""
 WITH winners AS (
-    SELECT ticker, fpedats AS fpend_date, estimator AS analyst, anndats AS forecast_date,
-           if(isfinite(value), value, NULL) AS forecast
-    FROM forecasts
-    WHERE fpi = '6' AND measure = 'EPS' AND usfirm = 1 AND report_curr = 'USD'
-      AND fpedats {IN_STUDY_PERIOD_SQL} AND anndats < fpedats
-    QUALIFY row_number() OVER (PARTITION BY ticker, fpedats, estimator
-                               ORDER BY anndats DESC, anntims DESC NULLS LAST, forecast DESC NULLS LAST) = 1
+    SELECT * EXCLUDE (forecast_time) FROM ({LAST_DAY_FORECASTS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY ticker, fpend_date, analyst
+                               ORDER BY forecast_time DESC NULLS LAST, forecast DESC NULLS LAST) = 1
 )
 SELECT *, count(*) OVER (PARTITION BY ticker, fpend_date) AS num_forecasts FROM winners QUALIFY num_forecasts >= 3
 """

@@ -124,7 +124,8 @@ GROUP BY ticker, n, slope
 
 OUT_OF_FOLD_PREDICTIONS_SQL = f"""
 WITH folded AS (SELECT *, ((event_id % 10 + 10) % 10)::INT AS fold FROM ({CENTRED_EVENTS_SQL})), samples AS (
-    SELECT struct_pack(ticker, held_out) AS sample_id, x, y FROM folded, range(10) folds(held_out) WHERE fold != held_out
+    SELECT struct_pack(ticker, held_out) AS sample_id, x, y
+    FROM folded, range(10) folds(held_out) WHERE fold != held_out
 )
 SELECT event_id, ticker, fold, n AS n_train, y AS ret_dm, intercept + coalesce(slope, 0) * x AS ols_pred
 FROM folded JOIN ({LINES_SQL}) ON ticker = sample_id.ticker AND fold = sample_id.held_out

@@ -57,7 +57,7 @@ def influence_across_tasks(events: DataFrame) -> DataFrame:
 
 
 def holdout_errors(train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
-    """Fit a firm's line to its training events, or their mean if the surprise is constant, and score its test events."""
+    """Score a firm's test events by its training line, or by its training mean if the surprise was constant."""
     x, y = train[SURPRISE].to_numpy(), train[RETURN].to_numpy()
     centred = x - x.mean()
     slope = centred @ (y - y.mean()) / (centred @ centred) if np.ptp(x) else np.nan

@@ -11,6 +11,7 @@ from eventpanel.operators.cleaning import demean, round_numeric
 from eventpanel.operators.reshape import stack_tables
 from eventpanel.operators.validation import FOLDS, cross_validate_lines, regression_metrics
 from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE
+from eventpanel.runtime import local_table
 
 TRUTH = "ret_dm"
 SCORE_DIGITS = 4
@@ -47,7 +48,8 @@ def fit_folds(folded: DataFrame, folds: Sequence[int] = range(FOLDS), centred: b
 def multilevel_predictions(folded: DataFrame, fit: MultilevelFit) -> DataFrame:
     """Describe each event's expected return under the fit that left its fold out."""
     events = demean(folded.select(EVENT, FIRM, "fold", SURPRISE, RETURN), {RETURN: TRUTH}).drop(RETURN)
-    return fit.predict(events, EVENT, SURPRISE, "fold").select(EVENT, FIRM, "fold", "n_train", TRUTH, *PREDICTION_COLUMNS)
+    predicted = fit.predict(events, EVENT, SURPRISE, "fold")
+    return predicted.select(EVENT, FIRM, "fold", "n_train", TRUTH, *PREDICTION_COLUMNS)
 
 
 def score_models(least_squares: DataFrame, multilevel: DataFrame) -> DataFrame:
@@ -56,5 +58,6 @@ def score_models(least_squares: DataFrame, multilevel: DataFrame) -> DataFrame:
     stacked = ", ".join(f"'{case}', {prediction}" for case, prediction in CASES.items())
     cases = paired.selectExpr(TRUTH, f"stack({len(CASES)}, {stacked}) AS (model_case, prediction)")
     # A row without a prediction is not scored, but it keeps its case in the table if there are no events.
-    always = paired.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(CASES))).alias("model_case"))
-    return round_numeric(regression_metrics(stack_tables(cases, always), TRUTH, "prediction", ["model_case"]), SCORE_DIGITS)
+    always = local_table(paired.sparkSession, [{"model_case": case} for case in CASES])
+    scores = regression_metrics(stack_tables(cases, always), TRUTH, "prediction", ["model_case"])
+    return round_numeric(scores, SCORE_DIGITS)

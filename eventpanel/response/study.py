@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.models.multilevel import EFFECT_LEVELS, MultilevelFit, fit_multilevel, fit_with_trend
+from eventpanel.models.effects import EFFECT_LEVELS
+from eventpanel.models.multilevel import MultilevelFit, fit_multilevel, fit_with_trend
+from eventpanel.models.prior_predictive import prior_predictive_summary
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
 from eventpanel.operators.cleaning import period_index
 from eventpanel.operators.ols import coefficient_table, fit_lines, slope_tests
@@ -11,7 +13,7 @@ from eventpanel.operators.quantiles import summarise
 from eventpanel.operators.ranking import average_rank
 from eventpanel.operators.reshape import stack_labelled, stack_tables, to_long
 from eventpanel.operators.summaries import DESCRIBE_LEVELS, DESCRIPTIVES
-from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, firm_ids, with_year
+from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE, YEAR, firm_ids, with_year
 from eventpanel.runtime import built_once, concurrently, materialize
 
 PLAIN, WITH_TREND = "multilevel", "multilevel_ar1"
@@ -30,6 +32,10 @@ class ResponseStudy:
         self.prior = prior
         self.trend = trend
 
+    def prior_check(self) -> DataFrame:
+        """The slopes and returns that the prior implies for these firms and surprises."""
+        return prior_predictive_summary(self.events, FIRM, EVENT, SURPRISE, RETURN, self.prior)
+
     def pooled_coefficients(self) -> DataFrame:
         """One least-squares line through all centred events."""
         return coefficient_table(fit_lines(self.events, [], SURPRISE, RETURN, centre=True), [])
@@ -95,6 +101,19 @@ class ResponseStudy:
         spread = summarise(stack_labelled(per_firm, "model"), ["model", "var"], "value", DESCRIBE_LEVELS, spread=True)
         return spread.select("model", "var", F.col("n").alias("n_firms"), *DESCRIPTIVES)
 
+    def shrinkage_by_length(self) -> DataFrame:
+        """Per number of events, the firms' least-squares and posterior slopes and the mean distance between them."""
+        (pooled,) = self._posterior_slopes(PLAIN)
+        firms = pooled.join(self.firm_slopes.select(FIRM, "estimate"), FIRM)
+        return firms.groupBy(F.col("n").alias("n_events")).agg(
+            F.count("*").alias("n_firms"),
+            F.avg("estimate").alias("ols_mean"),
+            F.stddev_samp("estimate").alias("ols_spread"),
+            F.avg("posterior_mean").alias("post_mean"),
+            F.stddev_samp("posterior_mean").alias("post_spread"),
+            F.expr("avg(abs(posterior_mean - estimate)) AS mean_shift"),
+        )
+
     def firm_estimates(self) -> DataFrame:
         """One row per firm with its slope under all three estimators."""
         plain, trend = self._posterior_slopes(PLAIN, WITH_TREND)

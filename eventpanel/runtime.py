@@ -3,13 +3,14 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +107,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, path)
 
 
+def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | None = None) -> DataFrame:
+    """A few rows as a table that is part of the plan itself, and so needs no task to read."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)) if rows else [], schema)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -13,10 +13,11 @@ from eventpanel.operators.intervals import join_valid_at
 from eventpanel.operators.ranking import dense_id
 from eventpanel.operators.reshape import stack_labelled, stack_tables
 from eventpanel.operators.summaries import six_number_summary
+from eventpanel.runtime import local_table, materialize
 from eventpanel.sample.actuals import ANNOUNCEMENT, STANDARD_FILING
 from eventpanel.sample.forecasts import median_forecast
 from eventpanel.sample.links import COMPANY_SPAN, usable_company_links
-from eventpanel.sample.prices import EVENT_WINDOW, market_returns, market_values, window_returns
+from eventpanel.sample.prices import EVENT_WINDOW, market_returns, market_values, on_days, window_returns
 
 # Surprises are scaled by the price this many weekdays from the announcement, just ahead of the event window.
 PRICE_OFFSET = -2
@@ -26,30 +27,30 @@ EVENT_COLUMNS = [*SURPRISE_COLUMNS, "ea_match_date", "ab_ev_ret"]
 
 
 def event_consensus(fresh: DataFrame, counts: dict[str, Column] | None = None) -> DataFrame:
-    """Each announcement's median fresh forecast. Announcements with a null forecast are dropped.
+    """Each announcement's median fresh forecast, which is null if one of them is, and their number.
 
     ``counts`` names further conditions to count forecasts by. Copies multiply the counts but not the median.
     """
     counts = {"num_forecasts": F.lit(True), **(counts or {})}
     sums = [F.sum(F.when(counted, F.col("copies")).otherwise(0)).alias(name) for name, counted in counts.items()]
-    medians = median_forecast(fresh, ANNOUNCEMENT, sums).dropna(subset="median_fcast_eps")
-    return medians.select(*ANNOUNCEMENT, "median_fcast_eps", *counts)
+    return median_forecast(fresh, ANNOUNCEMENT, sums).select(*ANNOUNCEMENT, "median_fcast_eps", *counts)
 
 
 def counted_surprises(consensus: DataFrame, panel: DataFrame) -> DataFrame:
     """Scale each surprise by the price on exactly the second weekday before; without that price it is dropped."""
-    prices = panel.dropna(subset="price").selectExpr("permno", "date AS two_days_bef_ea", "price", "copies")
     dated = consensus.withColumn("two_days_bef_ea", add_business_days("ea_date", PRICE_OFFSET))
-    priced = dated.join(prices, ["permno", "two_days_bef_ea"])
+    prices = panel.selectExpr("permno", "date AS two_days_bef_ea", "price", "copies")
+    priced = dated.join(on_days(prices, dated, "two_days_bef_ea"), ["permno", "two_days_bef_ea"])
     surprise = scaled_surprise("actual_eps", "median_fcast_eps", "price")
-    return priced.withColumn("earn_surp", surprise).select(*SURPRISE_COLUMNS, "copies")
+    return priced.withColumn("earn_surp", surprise).dropna(subset="earn_surp").select(*SURPRISE_COLUMNS, "copies")
 
 
 def counted_events(surprises: DataFrame, returns: DataFrame) -> DataFrame:
     """Attach the abnormal return about each announcement, taking one made on a weekend to be made on Monday."""
-    windows = returns.dropna(subset="ab_ev_ret").withColumnRenamed("copies", "_windows")
     dated = surprises.withColumn("ea_match_date", next_business_day("ea_date"))
-    return dated.join(windows, ["permno", "ea_match_date"]).selectExpr(*EVENT_COLUMNS, "copies * _windows AS copies")
+    windows = on_days(returns, dated, "ea_match_date").withColumnRenamed("copies", "_windows")
+    paired = dated.join(windows.dropna(subset="ab_ev_ret"), ["permno", "ea_match_date"])
+    return paired.selectExpr(*EVENT_COLUMNS, "copies * _windows AS copies")
 
 
 def trim_events(events: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def forecast_errors(surprises: DataFrame) -> DataFrame:
     periods = F.explode(F.array(F.year("ea_date").cast("string"), F.lit("all"))).alias("period")
     errors = surprises.select(periods, F.expr("actual_eps - median_fcast_eps AS error"))
     # A row without an error is not counted, but it keeps 'all' in the summary of an empty sample.
-    always = surprises.sparkSession.sql("SELECT 'all' AS period")
+    always = local_table(surprises.sparkSession, [{"period": "all"}])
     return six_number_summary(stack_tables(errors, always), "error", ["period"], spread=True).drop("n_missing")
 
 
@@ -84,27 +85,30 @@ def attrition(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
         .groupBy("step")
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_tickers"), F.sum("n_quarters").alias("n_quarters"))
     )
-    names = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit([name for name, _ in stages])))
-    return names.selectExpr("pos + 1 AS step", "col AS stage").join(counts, "step", "left").fillna(0)
+    names = [{"step": step, "stage": name} for step, (name, _) in enumerate(stages, 1)]
+    return local_table(rows.sparkSession, names, "step INT, stage STRING").join(counts, "step", "left").fillna(0)
 
 
-def filing_returns(filings: DataFrame, company_links: DataFrame, daily: DataFrame, market_index: DataFrame) -> DataFrame:
+def filing_returns(
+    filings: DataFrame, company_links: DataFrame, daily: DataFrame, market_index: DataFrame
+) -> DataFrame:
     """The prior price and abnormal return about every announced standard filing, null where days are missing."""
     key = ["gvkey", "datadate", "rdq", "permno"]
     announced = filings.where(has_codes(STANDARD_FILING)).dropna(subset="rdq").select(*key[:3]).distinct()
     links = usable_company_links(company_links).drop("liid").distinct()
-    events = (
+    events = materialize(
         join_valid_at(announced, links, ["gvkey"], "datadate", [COMPANY_SPAN])
         .select(*key)
         .distinct()
         .withColumns({"ea_match_date": next_business_day("rdq"), "_priced": add_business_days("rdq", PRICE_OFFSET)})
         .withColumn("_closed", add_business_days("ea_match_date", EVENT_WINDOW[1]))
     )
-    days = market_values(daily.join(links.select("permno").distinct(), "permno", "left_semi"))
+    days = market_values(daily)
     prices = days.selectExpr("permno", "date AS _priced", "price")
-    windows = window_returns(days.join(market_returns(market_index), "date"))
+    market_days = days.join(market_returns(market_index), "date")
+    windows = window_returns(market_days).selectExpr("permno", "date AS _closed", "ab_ev_ret")
     return (
-        events.join(prices, ["permno", "_priced"], "left")
-        .join(windows.selectExpr("permno", "date AS _closed", "ab_ev_ret"), ["permno", "_closed"], "left")
+        events.join(on_days(prices, events, "_priced"), ["permno", "_priced"], "left")
+        .join(on_days(windows, events, "_closed"), ["permno", "_closed"], "left")
         .select(*key, "price", "ea_match_date", "ab_ev_ret")
     )

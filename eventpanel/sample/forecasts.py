@@ -10,6 +10,9 @@ from eventpanel.functions.conditions import has_codes
 from eventpanel.functions.numeric import finite
 from eventpanel.operators.quantiles import summarise
 from eventpanel.operators.selection import latest_per_key, require_coverage
+from eventpanel.operators.skew import salted_join, salts_for
+from eventpanel.runtime import materialize
+from eventpanel.sample.prices import on_days
 
 # The vendor's codes for a dollar forecast of a domestic firm's earnings per share in the current quarter.
 NEXT_QUARTER_EPS = {"fpi": ("6",), "measure": ("EPS",), "usfirm": (1,), "report_curr": ("USD",)}
@@ -53,16 +56,21 @@ def quarter_consensus(latest: DataFrame) -> DataFrame:
     return quarters.select(*QUARTER, "num_forecasts", "median_fcast_eps", "last_forecast_date")
 
 
-def counted_fresh_forecasts(announcements: DataFrame, covered: DataFrame) -> DataFrame:
-    """Pair counted announcements with their quarter's forecasts, drop stale pairs and test the coverage again."""
+def fresh_pairs(announcements: DataFrame, latest: DataFrame) -> DataFrame:
+    """Pair the counted announcements of well-covered quarters with their forecasts, and drop what is stale."""
+    covered = latest.groupBy(*QUARTER).count().where(F.col("count") >= MIN_FORECASTS)
+    pairs = salted_join(latest, announcements.join(covered, QUARTER, "left_semi"), QUARTER, salts_for(latest, QUARTER))
     ages = {
         "forecast_staleness": days_between("ea_date", "forecast_date"),
         "ea_delay": days_between("ea_date", "fpend_date"),
     }
-    pairs = announcements.join(covered.drop("num_forecasts"), QUARTER).withColumns(ages)
-    fresh = pairs.where(f"forecast_staleness < {STALE_DAYS} AND ea_delay < {STALE_DAYS}")
-    ordered = fresh.select(*announcements.columns, "analyst", "forecast_date", "forecast", *ages)
-    return require_coverage(ordered, QUARTER, MIN_FORECASTS, "num_forecasts", weight="copies")
+    aged = pairs.select(*announcements.columns, "analyst", "forecast_date", "forecast").withColumns(ages)
+    return aged.where(f"forecast_staleness < {STALE_DAYS} AND ea_delay < {STALE_DAYS}")
+
+
+def still_covered(rows: DataFrame, weight: str, name: str = "num_forecasts") -> DataFrame:
+    """Keep the quarters with enough fresh pairs over all their announcements; a row stands for ``weight`` pairs."""
+    return require_coverage(rows, QUARTER, MIN_FORECASTS, name, weight)
 
 
 def adjust_for_splits(fresh: DataFrame, panel: DataFrame) -> DataFrame:
@@ -70,12 +78,11 @@ def adjust_for_splits(fresh: DataFrame, panel: DataFrame) -> DataFrame:
 
     ``panel`` has one row per security and day. A forecast stays as it is unless both days have a usable factor.
     """
-
-    def factors(day: str, name: str) -> DataFrame:
-        return panel.selectExpr("permno", f"date AS {day}", f"cfacshr AS {name}")
-
-    announced = fresh.join(factors("ea_date", "_announced"), ["permno", "ea_date"], "left")
-    both = announced.join(factors("forecast_date", "_made"), ["permno", "forecast_date"], "left")
-    changed = "coalesce(try_divide(_announced, _made), 1) != 1"
-    restated = {"forecast": F.expr(f"IF({changed}, forecast * (_announced / _made), forecast)"), "adjusted": F.expr(changed)}
-    return both.withColumns(restated).select(*fresh.columns, "adjusted")
+    days = {"ea_date": "_announced", "forecast_date": "_made"}
+    wanted = fresh.select("permno", F.explode(F.array(*days)).alias("date"))
+    factors = materialize(on_days(panel, wanted, "date").select("permno", "date", "cfacshr"))
+    both, salts = fresh, salts_for(fresh, ["permno"])
+    for day, name in days.items():
+        both = salted_join(both, factors.toDF("permno", day, name), ["permno", day], salts, "left")
+    ratio = F.expr("coalesce(try_divide(_announced, _made), 1)")
+    return both.withColumns({"forecast": F.col("forecast") * ratio, "adjusted": ratio != 1}).drop(*days.values())

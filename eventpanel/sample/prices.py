@@ -1,4 +1,8 @@
-"""The daily security panel and its event-window returns."""
+"""The daily security panel and its event-window returns.
+
+A security has at most one row per day, so the calendar bounds its rows and no security can be a hot key. Every
+join here is on the security alone, which lets the daily table keep one partitioning through all the steps.
+"""
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -47,18 +51,24 @@ def fill_delisting_returns(prices: DataFrame, delist: DataFrame) -> DataFrame:
 
     A return that is present stays as it is and is not compounded with the delisting return.
     """
-    records = delist.select(
-        "permno", F.col("dlstdt").alias("date"), finite("dlret").alias("_dlret"), F.lit(True).alias("_delisted")
+    records = delist.groupBy("permno").agg(
+        F.map_from_entries(F.collect_list(F.struct("dlstdt", finite("dlret")))).alias("_records")
     )
+    recorded, delisted = F.expr("try_element_at(_records, date)"), F.expr("map_contains_key(_records, date) IS TRUE")
     source = recode(
-        [(F.isnotnull("ret"), "daily"), (F.isnotnull("_dlret"), "delist"), (F.isnotnull("_delisted"), "default")],
-        "missing",
+        [(F.isnotnull("ret"), "daily"), (F.isnotnull(recorded), "delist"), (delisted, "default")], "missing"
     )
-    filled = F.coalesce("ret", "_dlret", F.when(F.col("_delisted"), UNKNOWN_DELISTING_RETURN))
-    patched = prices.join(records, ["permno", "date"], "left").withColumns({"ret": filled, "ret_source": source})
+    filled = F.coalesce("ret", recorded, F.when(delisted, UNKNOWN_DELISTING_RETURN))
+    patched = prices.join(records, "permno", "left").withColumns({"ret": filled, "ret_source": source})
     return patched.select(*prices.columns, "ret_source")
 
 
+def on_days(days: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
+    """The rows of ``days`` whose security and ``day`` occur in ``wanted``."""
+    calendars = wanted.groupBy(F.col("permno").alias("_permno")).agg(F.collect_set(day).alias("_days"))
+    return days.join(calendars, F.expr(f"permno = _permno AND array_contains(_days, {day})"), "left_semi")
+
+
 def screen_prices(prices: DataFrame, period: Period) -> DataFrame:
     """The period's rows of securities that never fell to the price floor, inside the period or outside it."""
     return screen_group_min(prices, ["permno"], "price", PRICE_FLOOR, "min_price").where(period.contains("date"))
@@ -89,7 +99,7 @@ def window_returns(
     """Add ``ab_ev_ret``, the compounded ``ret`` less the compounded ``mkt_ret`` of the window ending at each row.
 
     ``ea_match_date`` is the announcement day that the window would belong to. Windows count rows but that label
-    counts weekdays, so a holiday shifts the window. The calendar bounds a security's days, so no series is spread.
+    counts weekdays, so a holiday shifts the window.
     """
     width = window[1] - window[0] + 1
 

@@ -85,24 +85,29 @@ class EventStudy:
         return materialize(forecasts.latest_by_broker(self.source("forecasts"), self.period))
 
     @built_once
-    def counted_fresh_forecasts(self) -> DataFrame:
+    def counted_pairs(self) -> DataFrame:
         """Announcements paired with the forecasts that were still fresh."""
         announcements, latest = self._together(lambda: self.counted_announcements, lambda: self.latest_forecasts)
-        return materialize(forecasts.counted_fresh_forecasts(announcements, forecasts.well_covered(latest)))
+        return materialize(forecasts.fresh_pairs(announcements, latest))
+
+    @built_once
+    def consensus(self) -> DataFrame:
+        """The median fresh forecast of each announcement whose quarter is still well covered."""
+        medians = events.event_consensus(self._adjusted_pairs if self.split_adjust else self.counted_pairs)
+        return forecasts.still_covered(materialize(medians), "num_forecasts", "_pairs").drop("_pairs")
 
     @built_once
     def counted_surprises(self) -> DataFrame:
         """Price-scaled earnings surprises."""
-        fresh, panel = self._together(lambda: self.counted_fresh_forecasts, lambda: self.counted_panel)
-        consensus = events.event_consensus(self._adjusted_forecasts if self.split_adjust else fresh)
+        consensus, panel = self._together(lambda: self.consensus, lambda: self.counted_panel)
         return materialize(events.counted_surprises(consensus, panel))
 
     @built_once
     def untrimmed_events(self) -> DataFrame:
         """Surprises with their abnormal returns, repeats spelled out."""
         surprises = self.counted_surprises
-        announcing = self.counted_panel.join(surprises.select("permno").distinct(), "permno", "left_semi")
-        return materialize(repeat_rows(events.counted_events(surprises, prices.counted_window_returns(announcing))))
+        returns = prices.counted_window_returns(self.counted_panel)
+        return materialize(repeat_rows(events.counted_events(surprises, returns)))
 
     @built_once
     def trimmed_events(self) -> DataFrame:
@@ -113,6 +118,10 @@ class EventStudy:
         """The final event sample: the trimmed events with their firms numbered."""
         return events.number_firms(self.trimmed_events)
 
+    def fresh_forecasts(self) -> DataFrame:
+        """The fresh pairs of the quarters that are still well covered, repeats spelled out."""
+        return repeat_rows(forecasts.still_covered(self.counted_pairs, "copies"))
+
     def daily_panel(self) -> DataFrame:
         """The screened daily panel, with a day repeated for each listing that covers it."""
         return self._repeat_days(self.counted_panel)
@@ -125,7 +134,7 @@ class EventStudy:
         """Each surprise beside what it would be with forecasts restated for stock splits."""
         surprises, restated = self._together(
             lambda: self.counted_surprises,
-            lambda: events.event_consensus(self._adjusted_forecasts, {"num_adjusted": F.col("adjusted")}),
+            lambda: events.event_consensus(self._adjusted_pairs, {"num_adjusted": F.col("adjusted")}),
         )
         restated = restated.drop("num_forecasts").withColumnRenamed("median_fcast_eps", "adj_median_fcast_eps")
         surprise = scaled_surprise("actual_eps", "adj_median_fcast_eps", "price").alias("adj_earn_surp")
@@ -139,7 +148,7 @@ class EventStudy:
                 ("raw", self.source("actuals").withColumnRenamed("pends", "fpend_date")),
                 ("dated", self.dated_actuals),
                 ("resolved", self.counted_announcements),
-                ("covered", self.counted_fresh_forecasts.select(*actuals.ANNOUNCEMENT).distinct()),
+                ("covered", self.consensus),
                 ("priced", self.counted_surprises),
                 ("with_return", self.untrimmed_events),
                 ("trimmed", self.trimmed_events),
@@ -147,8 +156,8 @@ class EventStudy:
         )
 
     @built_once
-    def _adjusted_forecasts(self) -> DataFrame:
-        return materialize(forecasts.adjust_for_splits(self.counted_fresh_forecasts, self.counted_panel))
+    def _adjusted_pairs(self) -> DataFrame:
+        return materialize(forecasts.adjust_for_splits(self.counted_pairs, self.counted_panel))
 
     def _repeat_days(self, counted: DataFrame) -> DataFrame:
         """Spell out repeated days, shuffling them first only if some security is listed very many times over."""

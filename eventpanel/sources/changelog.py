@@ -73,7 +73,9 @@ class ChangeLog:
             self._write(changes, _CHANGES if live else _FULL, note)
             return
         stamp = F.lit(live[0].number + 1)
-        merged = {name: stack_tables(self.history(name), rows.withColumn("_version", stamp)) for name, rows in changes.items()}
+        merged = {
+            name: stack_tables(self.history(name), rows.withColumn("_version", stamp)) for name, rows in changes.items()
+        }
         self.replace({name: self._newest(name, rows) for name, rows in merged.items()}, note)
 
     def replace(self, contents: Mapping[str, DataFrame], note: str = "") -> None:

@@ -64,4 +64,6 @@ class AbnormalReturnsStream(StreamJob):
             near |= passed - F.col("days") - F.max(F.when(F.col("touched"), passed)).over(so_far) < REACH
         needed = materialize(years.withColumn("near", near).where("near").select(*DAY_COUNTS.keys))
         partitions = F.col("year").isin([row["year"] for row in needed.select("year").distinct().collect()])
-        return self.log.read(WINDOWS.name, lambda days: days.where(partitions).join(needed, DAY_COUNTS.keys, "left_semi"))
+        return self.log.read(
+            WINDOWS.name, lambda days: days.where(partitions).join(needed, DAY_COUNTS.keys, "left_semi")
+        )

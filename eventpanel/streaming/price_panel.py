@@ -21,7 +21,9 @@ class PricePanel:
     panel at once; they leave the files as soon as they make up more than ``dead_share`` of the stored days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = STUDY_PERIOD, dead_share: float = 0.01) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, period: Period = STUDY_PERIOD, dead_share: float = 0.01
+    ) -> None:
         self.log = ChangeLog(spark, folder, [DAYS, SCREEN])
         self.period = period
         self.dead_share = dead_share

@@ -10,7 +10,9 @@ from datetime import date, timedelta
 from tests.support import arrow_schema, write_tables
 
 # Trading straddles the start of the study period, and then jumps to around its end.
-DAYS = [date(1989, 11, 1) + timedelta(day) for day in range(560)] + [date(2020, 12, 20) + timedelta(day) for day in range(20)]
+DAYS = [date(1989, 11, 1) + timedelta(day) for day in range(560)] + [
+    date(2020, 12, 20) + timedelta(day) for day in range(20)
+]
 QUARTERS = [date(1989, 12, 31), date(1990, 3, 31), date(1990, 6, 30), date(1990, 9, 30), date(1990, 12, 31)]
 TICKERS = ["HOT", "AA", "aa", "AA ", "", "NA", "Ä,\"B", "\U0001d538", "￮", "C/1", "C/B", "DD", "EE", "FF", "GG", "HH"]
 
@@ -52,15 +54,21 @@ def _identifiers(dice):
         for _ in range(8 if firm == 1 else 1):
             start = dice.choice(DAYS[:300])
             end = start + timedelta(400 if firm == 1 else dice.randint(-5, 200))
-            listings.append((firm, start, end, 11, 3, "Q", 100 if firm == 1 else dice.choice([4399, 4400, 5500, 5501, 6500])))
+            listings.append(
+                (firm, start, end, 11, 3, "Q", 100 if firm == 1 else dice.choice([4399, 4400, 5500, 5501, 6500]))
+            )
     # One ticker is reused by many securities, some without a bound or outside the ticker's own span.
     for security in range(100, 130):
         first, last = sorted(dice.sample(DAYS, 2))
         start, end = sorted(dice.sample(DAYS, 2))
         ids += [("HOT", f"C{security}", "Reused", day, 1) for day in (first, last)]
         name = dice.choice(["Reused", "Reused", "REUSED"])
-        names.append((security, f"C{security}", name, dice.choice([start] * 5 + [None]), dice.choice([end] * 5 + [None])))
-        links.append(("000", "C", dice.choice(["01", "02", "03", "04"]), "LU", security, 0, 0, dice.choice([None, start]), None))
+        names.append(
+            (security, f"C{security}", name, dice.choice([start] * 5 + [None]), dice.choice([end] * 5 + [None]))
+        )
+        links.append(
+            ("000", "C", dice.choice(["01", "02", "03", "04"]), "LU", security, 0, 0, dice.choice([None, start]), None)
+        )
     links += [("005", "P", "02", "LU", 6, 5, 1, early, None), ("007", "J", "01", "LC", 7, 7, -1, early, None)]
     return {"forecast_ids": ids, "security_names": names, "company_links": links, "listings": listings}
 
@@ -70,7 +78,9 @@ def _market(dice):
     daily, delist = [], []
     for security in [*range(len(TICKERS)), 100, 101]:
         for index, day in enumerate(trading):
-            price = {(12, 0): 1.0, (13, len(trading) - 1): -0.5}.get((security, index), dice.choice([-1, 1]) * dice.uniform(2, 40))
+            price = {(12, 0): 1.0, (13, len(trading) - 1): -0.5}.get(
+                (security, index), dice.choice([-1, 1]) * dice.uniform(2, 40)
+            )
             ret = -1.0 if dice.random() < 0.003 else round(dice.gauss(0, 0.02), 4)
             factor = 0.0 if dice.random() < 0.03 else 2.0 if day < date(1990, 7, 1) else 1.0
             if dice.random() < 0.98:
@@ -87,7 +97,9 @@ def _earnings(dice):
             announced = quarter + timedelta(dice.choice([*range(20, 40), -3, 179, 180]))
             for _ in range(dice.choice([1, 1, 1, 2])):
                 filed = dice.choice([announced, announced + timedelta(1), None])
-                filings.append((f"00{firm}", "Firm", quarter, filed, float(dice.randint(0, 2)), "INDL", "STD", "D", "C"))
+                filings.append(
+                    (f"00{firm}", "Firm", quarter, filed, float(dice.randint(0, 2)), "INDL", "STD", "D", "C")
+                )
                 actuals.append((ticker, "Firm", quarter, announced, round(dice.gauss(1, 0.3), 3), "EPS", "QTR", "USD"))
             for broker in range(40 if ticker == "HOT" else dice.randint(2, 9)):
                 for _ in range(3):
@@ -122,9 +134,15 @@ def _events(dice):
 def _draws(dice):
     single = dict.fromkeys(["a0", "a1", "sigma", "lp__"], "AA")
     shared = dict.fromkeys(["mu_b[1]", "mu_b[2]", "tau[1]", "tau[2]", "L_Omega[2,1]", "rho", "sig_t"])
-    firms = {f"b[{j},{k}]": ticker for j, ticker in [("1", "HOT"), ("2", "aa"), ("02", "aa"), ("3", None), ("4", "")] for k in "12"}
+    firms = {
+        f"b[{j},{k}]": ticker
+        for j, ticker in [("1", "HOT"), ("2", "aa"), ("02", "aa"), ("3", None), ("4", "")]
+        for k in "12"
+    }
     lookalikes = dict.fromkeys(["b[1,22]", "B[1,2]", " b[1,2]", "b[1,2]\n", "b[1234567890,2]", "NA", "", 'x,"y"'], "NA")
-    scores = dict.fromkeys(["z[1,1]", "z[2,1]", "z[1,2]", "z[2,3]", "z[1,01]", "z_t[0]", "z_t[01]", "z_t[999999999]"], "DD")
+    scores = dict.fromkeys(
+        ["z[1,1]", "z[2,1]", "z[1,2]", "z[2,3]", "z[1,01]", "z_t[0]", "z_t[01]", "z_t[999999999]"], "DD"
+    )
     shocks = dict.fromkeys(f"z_t[{period}]" for period in [*range(1, 12), 13])
     fits = [
         ("simple_vweak", single, [40] * 4, 0.0),

@@ -119,7 +119,9 @@ def multilevel_draws(events, firms, trend, chains=64, steps=1_200):
         root[:, 1:shared, 1:shared] = scale * np.linalg.cholesky(rho[:, None, None] ** lags) if trend else 40
         lower = np.array([[tau1, 0 * r], [r * tau2, np.sqrt(1 - r**2) * tau2]]).transpose(2, 0, 1)
         root[:, shared:, shared:] = np.kron(lower, np.eye(len(firms)))
-        factor = np.linalg.cholesky(root.mT @ (design.T @ design) @ root / sigma[:, None, None] ** 2 + np.eye(root.shape[1]))
+        factor = np.linalg.cholesky(
+            root.mT @ (design.T @ design) @ root / sigma[:, None, None] ** 2 + np.eye(root.shape[1])
+        )
         pull = np.linalg.solve(factor, (root.mT @ (design.T @ y) / sigma[:, None] ** 2)[..., None])
         density = ((pull**2).sum(axis=(1, 2)) - y @ y / sigma**2) / 2 - len(y) * np.log(sigma)
         density -= np.log(np.diagonal(factor, axis1=1, axis2=2)).sum(axis=1)
@@ -135,7 +137,9 @@ def multilevel_draws(events, firms, trend, chains=64, steps=1_200):
         proposed = points + 0.8 * random.standard_normal(points.shape) @ stride.T
         new_density, new_coefficients = evaluate(proposed)
         accept = np.log(random.random(chains)) < new_density - density
-        points[accept], density[accept], coefficients[accept] = proposed[accept], new_density[accept], new_coefficients[accept]
+        points[accept], density[accept], coefficients[accept] = proposed[accept], new_density[accept], new_coefficients[
+            accept
+        ]
         kept.append(np.hstack([points, coefficients]))
 
     points, common, lines = np.hsplit(np.vstack(kept[steps // 4 :]), [6, 6 + shared])

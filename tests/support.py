@@ -25,7 +25,9 @@ ARROW_TYPES = {
 
 def arrow_schema(name):
     columns = [column.split() for column in SCHEMAS[name].split(",")]
-    return pa.schema([pa.field(column, ARROW_TYPES[kind], nullable=not required) for column, kind, *required in columns])
+    return pa.schema(
+        [pa.field(column, ARROW_TYPES[kind], nullable=not required) for column, kind, *required in columns]
+    )
 
 
 def write_tables(folder, **rows):
@@ -70,7 +72,9 @@ def assert_same_rows(actual, expected, relative=1e-7, absolute=1e-11):
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    found, wanted = (sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key) for side in (actual, expected))
+    found, wanted = (
+        sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key) for side in (actual, expected)
+    )
     for left, right in zip(found, wanted):
         assert left == right or all(
             math.isclose(a, b, rel_tol=relative, abs_tol=absolute) if isinstance(a, float) and b is not None else a == b

@@ -22,7 +22,9 @@ def expected_rhat(folder):
         if halves is not None and halves.shape[1] >= 2:
             bulk, folded = brute_force.rhat(halves), brute_force.rhat(np.abs(halves - np.median(variable.value)))
         worse = bulk and folded and max(bulk, folded)
-        rows.append({**key, "n_chains": variable.chain.nunique(), "rhat_bulk": bulk, "rhat_folded": folded, "rhat": worse})
+        rows.append(
+            {**key, "n_chains": variable.chain.nunique(), "rhat_bulk": bulk, "rhat_folded": folded, "rhat": worse}
+        )
     return pa.Table.from_pylist(rows)
 
 
@@ -32,7 +34,9 @@ def expected_sizes(folder):
         bulk = low = high = None
         if halves is not None and halves.shape[1] >= 6:
             bulk = brute_force.effective_size(brute_force.normal_scores(halves))
-            low, high = (brute_force.effective_size(1.0 * (halves <= q)) for q in np.quantile(variable.value, [0.05, 0.95]))
+            low, high = (
+                brute_force.effective_size(1.0 * (halves <= q)) for q in np.quantile(variable.value, [0.05, 0.95])
+            )
         rows.append({**key, "ess_bulk": bulk, "ess_tail": low and high and min(low, high)})
     return pa.Table.from_pylist(rows)
 
@@ -66,7 +70,10 @@ def test_diagnostics_tell_good_chains_from_bad(spark, tmp_path):
         for (chain, step), value in np.ndenumerate(values)
     ]
     folder = write_tables(tmp_path, draws=rows)
-    rhat, sizes = ({row.variable: row for row in query(spark, folder).collect()} for query in (draws.split_rhat, draws.effective_sample_size))
+    rhat, sizes = (
+        {row.variable: row for row in query(spark, folder).collect()}
+        for query in (draws.split_rhat, draws.effective_sample_size)
+    )
     assert rhat["independent"].rhat < 1.01 < 1.1 < rhat["shifted"].rhat_bulk
     assert rhat["wider"].rhat_bulk < 1.01 < 1.1 < rhat["wider"].rhat_folded
     assert sizes["independent"].ess_bulk == pytest.approx(4000, rel=0.15)

@@ -117,8 +117,8 @@ def test_the_full_study_resumes_after_a_stop(spark, small_dir, tmp_path):
     def finished():
         return {stage: len(list(study.store(stage).versions())) for stage in study.stages}
 
-    def stop_halfway(events, version):
-        events.write.csv(version.path("prior_check"))
+    def stop_halfway(stage_input, version):
+        stage_input.events.write.csv(version.path("prior_check"))
         raise InterruptedError
 
     with pytest.raises(FileNotFoundError):

@@ -10,7 +10,10 @@ from tests.support import usable_events, write_events
 
 def expectation_maximisation(events, steps=3_000):
     """The algorithm of Laird and Ware (1982), which never lowers the likelihood."""
-    firms = [(np.column_stack([np.ones(len(own)), own.earn_surp]), own.ab_ev_ret.to_numpy()) for _, own in events.groupby("ticker")]
+    firms = [
+        (np.column_stack([np.ones(len(own)), own.earn_surp]), own.ab_ev_ret.to_numpy())
+        for _, own in events.groupby("ticker")
+    ]
     gram, pull = np.array([x.T @ x for x, _ in firms]), np.array([x.T @ y for x, y in firms])
     squares = events.ab_ev_ret @ events.ab_ev_ret
     mean, population, noise = np.zeros(2), np.diag([0.05**2, 5.0**2]), 0.01
@@ -19,7 +22,9 @@ def expectation_maximisation(events, steps=3_000):
         lines = mean + np.matvec(covariance, pull - gram @ mean) / noise
         mean = lines.mean(axis=0)
         population = np.cov(lines.T, ddof=0) + covariance.mean(axis=0)
-        noise = (squares - np.sum(lines * (2 * pull - np.matvec(gram, lines))) + np.sum(gram * covariance)) / len(events)
+        noise = (
+            squares - np.sum(lines * (2 * pull - np.matvec(gram, lines))) + np.sum(gram * covariance)
+        ) / len(events)
     tau1, tau2 = np.sqrt(np.diag(population))
     return multilevel_log_likelihood(events, *mean, tau1, tau2, population[0, 1] / tau1 / tau2, np.sqrt(noise))
 
@@ -65,4 +70,6 @@ def test_boundary_cases(spark, tmp_path, firms, events, tau, x_sd):
 )
 def test_an_unbounded_likelihood_has_no_estimates(spark, tmp_path, rows):
     folder = write_events(tmp_path, [(ticker, 2000, x, y) for ticker, x, y in rows])
-    assert tuple(multilevel_max_likelihood(spark, folder).first()) == (len(rows), len({row[0] for row in rows}), *[None] * 7)
+    assert tuple(multilevel_max_likelihood(spark, folder).first()) == (
+        len(rows), len({row[0] for row in rows}), *[None] * 7
+    )

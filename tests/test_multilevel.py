@@ -7,7 +7,7 @@ import pytest
 
 from eventpanel.jobs.draws import multilevel_posterior_draws
 from eventpanel.models import panel, search
-from eventpanel.models.multilevel import shrink_to_population
+from eventpanel.models.effects import shrink_to_population
 from eventpanel.models.shrinkage import Spread
 from eventpanel.plans import bayes, draws, least_squares
 from eventpanel.response.events import read_events
@@ -34,7 +34,9 @@ def folder(tmp_path_factory):
     for firm, count in enumerate([2, 6, 9, 14, 25, 60]):
         intercept, slope = random.normal((0, 3), (0.03, 2))
         for year, x in zip(random.choice(YEARS, count), random.normal(0, 0.02, count)):
-            rows.append((f"firm {firm}", int(year), x, intercept + (slope + (year - 2003) / 2) * x + random.normal(0, 0.06)))
+            rows.append(
+                (f"firm {firm}", int(year), x, intercept + (slope + (year - 2003) / 2) * x + random.normal(0, 0.06))
+            )
     return write_events(tmp_path_factory.mktemp("firms"), rows + rows[-2:])
 
 
@@ -64,9 +66,13 @@ def test_population(spark, request, folder, query, model):
 
 def test_firm_effects(spark, folder, firms, plain):
     found, counts = bayes.firm_effects(spark, folder).collect(), usable_events(folder).ticker.value_counts()
-    assert sorted(row[:3] for row in found) == [(firm, term, counts[firm]) for firm in firms for term in ("intercept", "slope")]
+    assert sorted(row[:3] for row in found) == [
+        (firm, term, counts[firm]) for firm in firms for term in ("intercept", "slope")
+    ]
     for row in found:
-        assert_close_to_posterior(statistics(row), describe(plain[1][:, firms.index(row.ticker), int(row.term == "slope")]))
+        assert_close_to_posterior(
+            statistics(row), describe(plain[1][:, firms.index(row.ticker), int(row.term == "slope")])
+        )
 
 
 def test_firm_ranking(spark, folder, firms, trend):
@@ -76,6 +82,29 @@ def test_firm_ranking(spark, folder, firms, trend):
         assert_close_to_posterior(statistics(row), describe(trend[1][:, firms.index(row.ticker), 1]))
 
 
+def test_whole_slopes_per_firm_and_year(spark, folder, firms, trend):
+    events, (named, lines) = usable_events(folder), trend
+    counts = events.groupby(["ticker", events.ea_date.map(lambda day: day.year)]).size()
+    found = bayes.ar1_firm_year_slopes(spark, folder).collect()
+    assert {(row.ticker, row.ea_year): row.n for row in found} == counts.to_dict()
+    for row in found:
+        whole = named[f"b_t[{row.ea_year - YEARS[0] + 1}]"] + lines[:, firms.index(row.ticker), 1]
+        assert_close_to_posterior(statistics(row), describe(whole))
+
+
+def test_pooling_matters_most_for_short_histories(spark, medium_dir):
+    classical, pooled = (
+        query(spark, medium_dir).where("term = 'slope'").toPandas().set_index(["n", "ticker"])
+        for query in (least_squares.ols_by_firm, bayes.firm_effects)
+    )
+    own, shrunk = classical.estimate.groupby("n"), pooled.posterior_mean.groupby("n")
+    shift = (classical.estimate - pooled.posterior_mean).abs().groupby("n").mean()
+    expected = np.column_stack([own.size(), own.mean(), own.std(), shrunk.mean(), shrunk.std(), shift])
+    found = bayes.shrinkage_by_series_length(spark, medium_dir).toPandas().set_index("n_events").sort_index()
+    assert found.to_numpy() == pytest.approx(expected, nan_ok=True)
+    assert found.mean_shift.loc[:10].mean() > 3 * found.mean_shift.loc[60:].mean()
+
+
 def test_trend_comparison_includes_empty_years(spark, folder, trend):
     found = bayes.compare_trend(spark, folder).orderBy("ea_year").collect()
     yearly = {row.ea_year: (row.n, row.estimate) for row in least_squares.ols_by_year(spark, folder).collect()}

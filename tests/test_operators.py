@@ -19,21 +19,33 @@ from tests.support import assert_same_rows, rows_of
 
 def test_rolling_product_needs_a_full_window(spark, either_layout):
     factors = [1.1, 0.9, 1.0, 1.2, 1.05, 0.0, None, 1.0, 1.0, 1.0, 2.0, -1.0, 0.0]
-    df = spark.createDataFrame([(1, day * day, factor) for day, factor in enumerate(factors)], "id INT, day INT, factor DOUBLE")
-    found = [row.product for row in windows.rolling_product(df, ["id"], ["day"], "factor", "product", 5).orderBy("day").collect()]
+    df = spark.createDataFrame(
+        [(1, day * day, factor) for day, factor in enumerate(factors)], "id INT, day INT, factor DOUBLE"
+    )
+    found = [
+        row.product
+        for row in windows.rolling_product(df, ["id"], ["day"], "factor", "product", 5).orderBy("day").collect()
+    ]
     assert found == [*[None] * 4, pytest.approx(1.2474), 0.0, *[None] * 5, -2.0, 0.0]
     assert math.copysign(1, found[-1]) == 1
 
 
 def test_containment_looks_only_at_the_row_before(spark):
-    df = spark.createDataFrame([("t", 1, 1, 10), ("t", 2, 2, 3), ("t", 3, 4, 5)], "key STRING, id INT, start INT, end INT")
+    df = spark.createDataFrame(
+        [("t", 1, 1, 10), ("t", 2, 2, 3), ("t", 3, 4, 5)], "key STRING, id INT, start INT, end INT"
+    )
     assert [row[1] for row in rows_of(windows.prune_contained(df, ["key"], ["id"], "start", "end"))] == [1, 3]
 
 
 def test_overlapping_spans_become_disjoint_counted_ones(spark):
     spans = [(1, 10), (1, 10), (5, 12), (13, 14), (20, 19), (25, 25)]
-    df = spark.createDataFrame([(0, date(2020, 1, a), date(2020, 1, b)) for a, b in spans], "id INT, start DATE, end DATE")
-    found = sorted((row.start.day, row.end.day, row.copies) for row in intervals.count_overlaps(df, ["id"], "start", "end").collect())
+    df = spark.createDataFrame(
+        [(0, date(2020, 1, a), date(2020, 1, b)) for a, b in spans], "id INT, start DATE, end DATE"
+    )
+    found = sorted(
+        (row.start.day, row.end.day, row.copies)
+        for row in intervals.count_overlaps(df, ["id"], "start", "end").collect()
+    )
     assert found == [(1, 4, 2), (5, 10, 3), (11, 14, 1), (25, 25, 1)]
 
 
@@ -45,8 +57,16 @@ def test_tiled_pairs_come_once_each(spark, monkeypatch):
 
 
 def test_ambiguous_matches_need_exactly_one_primary(spark):
-    issues = {"sole": ["02"], "settled": ["01", "02", None], "twice": ["01", "01"], "neither": ["02", "03"], "blank": [None]}
-    df = spark.createDataFrame([(key, issue) for key, own in issues.items() for issue in own], "key STRING, issue STRING")
+    issues = {
+        "sole": ["02"],
+        "settled": ["01", "02", None],
+        "twice": ["01", "01"],
+        "neither": ["02", "03"],
+        "blank": [None],
+    }
+    df = spark.createDataFrame(
+        [(key, issue) for key, own in issues.items() for issue in own], "key STRING, issue STRING"
+    )
     kept = selection.resolve_ambiguous(df, ["key"], F.col("issue") == "01")
     assert rows_of(kept) == [("blank", None), ("settled", "01"), ("sole", "02")]
 
@@ -65,22 +85,30 @@ def test_counting_and_repeating_copies_loses_nothing(spark, spread):
 
 
 def test_reshaping_there_and_back(spark):
-    long = spark.createDataFrame([(1, "a", 1.0), (1, "b", None), (2, "a", 3.0), (2, "b", 4.0)], "id INT, name STRING, value DOUBLE")
+    long = spark.createDataFrame(
+        [(1, "a", 1.0), (1, "b", None), (2, "a", 3.0), (2, "b", 4.0)], "id INT, name STRING, value DOUBLE"
+    )
     wide = reshape.to_wide(long, ["id"], "name", "value", {"a": "first", "b": "second"})
     assert rows_of(wide) == [(1, 1.0, None), (2, 3.0, 4.0)]
     assert_same_rows(reshape.to_long(wide, ["id"], {"a": "first", "b": "second"}, "name", "value"), long)
-    assert_same_rows(reshape.unnest_rows(reshape.nest_rows(long, ["id"], ["name"], ["name", "value"], "rows"), "rows"), long)
+    assert_same_rows(
+        reshape.unnest_rows(reshape.nest_rows(long, ["id"], ["name"], ["name", "value"], "rows"), "rows"), long
+    )
     pages = reshape.nest_pages(long, ["id"], ["name"], ["name", "value"], "rows", page_rows=1)
     assert_same_rows(reshape.unnest_rows(pages, "rows").drop("page"), long)
 
 
 def test_stacking_fills_absent_columns(spark):
-    stacked = reshape.stack_labelled({"A": spark.sql("SELECT 1 AS n, 2 AS m"), "B": spark.sql("SELECT 3 AS m")}, "panel")
+    stacked = reshape.stack_labelled(
+        {"A": spark.sql("SELECT 1 AS n, 2 AS m"), "B": spark.sql("SELECT 3 AS m")}, "panel"
+    )
     assert sorted(map(tuple, stacked.collect())) == [("A", 1, 2), ("B", None, 3)]
 
 
 def test_histograms_per_group(spark):
-    df = spark.createDataFrame([("flat", 2.0), ("flat", 2.0), ("wide", 0.0), ("wide", 1.0), ("wide", 4.0)], "key STRING, x DOUBLE")
+    df = spark.createDataFrame(
+        [("flat", 2.0), ("flat", 2.0), ("wide", 0.0), ("wide", 1.0), ("wide", 4.0)], "key STRING, x DOUBLE"
+    )
     assert sorted(map(tuple, histogram_by_count(df, "x", 4, ["key"]).collect())) == [
         ("flat", 0, 2.0, 2),
         *[("wide", index, float(index), count) for index, count in enumerate([1, 1, 0, 1])],
@@ -89,7 +117,13 @@ def test_histograms_per_group(spark):
 
 def test_ar1_filter_carries_levels_across_blocks(spark):
     random = np.random.default_rng(5)
-    series = {"long": (0.999, 4_300), "alternating": (-0.98, 129), "white": (0.0, 64), "gap": (0.5, 200), "unstable": (1.0, 70)}
+    series = {
+        "long": (0.999, 4_300),
+        "alternating": (-0.98, 129),
+        "white": (0.0, 64),
+        "gap": (0.5, 200),
+        "unstable": (1.0, 70),
+    }
     rows, expected = [], []
     for name, (rho, length) in series.items():
         level = 0.0

@@ -44,13 +44,17 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, small_dir, query
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     with setting(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        slopes, pooled = plan_of(draws.select_slope_draws(spark, small_dir)), plan_of(least_squares.ols_pooled(spark, small_dir))
+        slopes, pooled = plan_of(draws.select_slope_draws(spark, small_dir)), plan_of(
+            least_squares.ols_pooled(spark, small_dir)
+        )
     assert "StringStartsWith(variable,b[)" in slopes
     assert "ReadSchema: struct<earn_surp:double,ab_ev_ret:double>" in pooled
 
 
 def test_a_hot_key_is_split_when_group_values_are_joined_back(spark):
-    rows = spark.range(0, 300_000, 1, 8).select(F.expr("IF(id % 3 = 0, 0, id % 1000) AS key"), F.xxhash64("id").alias("noise"))
+    rows = spark.range(0, 300_000, 1, 8).select(
+        F.expr("IF(id % 3 = 0, 0, id % 1000) AS key"), F.xxhash64("id").alias("noise")
+    )
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

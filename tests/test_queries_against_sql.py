@@ -41,6 +41,7 @@ STATED_IN_SQL = {
     earnings.match_filings: earnings_sql.MATCHED_FILINGS_SQL,
     earnings.build_actuals: earnings_sql.DATED_ACTUALS_SQL,
     earnings.resolve_announcements: earnings_sql.RESOLVED_ANNOUNCEMENTS_SQL,
+    earnings.last_day_forecasts: earnings_sql.LAST_DAY_FORECASTS_SQL,
     earnings.latest_forecasts: earnings_sql.LATEST_FORECASTS_SQL,
     earnings.forecast_consensus: earnings_sql.FORECAST_CONSENSUS_SQL,
     earnings.fresh_forecasts: earnings_sql.FRESH_FORECASTS_SQL,
@@ -93,6 +94,7 @@ SIZE_AWARE = [
     links.link_spans_pruned,
     prices.rolling_compound_return,
     earnings.forecast_consensus,
+    earnings.fresh_forecasts,
     earnings.split_adjusted_surprises,
     events.page_firm_histories,
     least_squares.apply_by_group,

@@ -65,7 +65,9 @@ def test_quantiles_stay_exact_when_only_brackets_are_shuffled(spark, limit):
 @given(st.lists(st.one_of(st.none(), st.integers(-3, 3).map(float), st.floats(-1e6, 1e6)), min_size=1, max_size=40))
 def test_both_layouts_give_the_same_quantiles(spark, values):
     df = spark.createDataFrame([(0, value) for value in values], "key INT, value DOUBLE")
-    gathered, spread = (summarise(df, ["key"], "value", LEVELS, spread=flag).select("n", *LEVELS) for flag in (False, True))
+    gathered, spread = (
+        summarise(df, ["key"], "value", LEVELS, spread=flag).select("n", *LEVELS) for flag in (False, True)
+    )
     assert gathered.collect() == spread.collect()
 
 
@@ -88,7 +90,9 @@ def test_trimming_keeps_values_that_equal_a_bound(spark, count, kept):
 def test_dense_ids_follow_code_points(spark):
     names = ["b", "a ", "B", "", "a", "\U0001d538", "￮", "b"]
     numbered = ranking.dense_id(spark.createDataFrame([(name,) for name in names], "name STRING"), "name", "id")
-    assert sorted(map(tuple, numbered.collect())) == [(name, sorted(set(names)).index(name) + 1) for name in sorted(names)]
+    assert sorted(map(tuple, numbered.collect())) == [
+        (name, sorted(set(names)).index(name) + 1) for name in sorted(names)
+    ]
 
 
 def test_unique_ids_number_every_copy(spark):
@@ -129,7 +133,9 @@ def test_approximate_return_quantiles(spark, request, tables):
     for row in found:
         values = years[row.year]
         assert (row.n, row.mean, row.sd) == pytest.approx((len(values), values.mean(), values.std()))
-        assert all(within_sketch_error(row[f"q{percent}"], values, percent / 100) for percent in (1, 5, 25, 50, 75, 95, 99))
+        assert all(
+            within_sketch_error(row[f"q{percent}"], values, percent / 100) for percent in (1, 5, 25, 50, 75, 95, 99)
+        )
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])

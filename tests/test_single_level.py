@@ -30,9 +30,15 @@ def slope_statistics(row):
 
 
 def check_regressions(spark, folder):
-    firms = {ticker: posterior_of(firm, 4.0) for ticker, firm in usable_events(folder).groupby("ticker") if has_testable_slope(firm)}
+    firms = {
+        ticker: posterior_of(firm, 4.0)
+        for ticker, firm in usable_events(folder).groupby("ticker")
+        if has_testable_slope(firm)
+    }
     found = bayes.bayes_regression(spark, folder).collect()
-    assert sorted((row.ticker, row.variable) for row in found) == [(ticker, name) for ticker in firms for name in firms[ticker]]
+    assert sorted((row.ticker, row.variable) for row in found) == [
+        (ticker, name) for ticker in firms for name in firms[ticker]
+    ]
     for row in found:
         statistics = {name: row[name] for name in ("mean", "sd", "q5", "q50", "q95")}
         assert_close_to_posterior(statistics, describe(firms[row.ticker][row.variable]), 0.1)
@@ -54,7 +60,9 @@ def test_extreme_firms(spark, tmp_path):
         "two explanations": (x[:12], 34 * x[:12] + noise[:12]),
         "far noisier than the prior": (x[:40], 5_000 * noise[:40]),
     }
-    check_regressions(spark, write_events(tmp_path, [(name, 2000, *point) for name, own in firms.items() for point in zip(*own)]))
+    check_regressions(
+        spark, write_events(tmp_path, [(name, 2000, *point) for name, own in firms.items() for point in zip(*own)])
+    )
 
 
 def test_a_firm_with_a_trillion_rows(spark):
@@ -73,15 +81,21 @@ def test_prior_sensitivity(spark, awkward_dir, either_layout):
     assert sorted(row[:3] for row in found) == sorted((*key, prior) for key in samples for prior in SLOPE_SDS)
     for row in found:
         sample = samples[row.ticker, row.sample_size]
-        assert (row.n, row.ols_slope) == pytest.approx((len(sample), np.polyfit(sample.earn_surp, sample.ab_ev_ret, 1)[0]))
-        assert_close_to_posterior(slope_statistics(row), describe(posterior_of(sample, SLOPE_SDS[row.prior])["a1"]), 0.1)
+        assert (row.n, row.ols_slope) == pytest.approx(
+            (len(sample), np.polyfit(sample.earn_surp, sample.ab_ev_ret, 1)[0])
+        )
+        assert_close_to_posterior(
+            slope_statistics(row), describe(posterior_of(sample, SLOPE_SDS[row.prior])["a1"]), 0.1
+        )
 
 
 def test_classical_beside_bayes(spark, awkward_dir, tmp_path):
     firms = dict(list(usable_events(awkward_dir).groupby("ticker")))
     tests = {row.ticker: row for row in least_squares.slope_t_tests(spark, awkward_dir, [0]).collect()}
     found = ols_vs_bayes_job(spark, awkward_dir, str(tmp_path)).collect()
-    assert sorted((row.ticker, row.prior) for row in found) == sorted((ticker, prior) for ticker in tests for prior in SLOPE_SDS)
+    assert sorted((row.ticker, row.prior) for row in found) == sorted(
+        (ticker, prior) for ticker in tests for prior in SLOPE_SDS
+    )
     for row in found:
         test, slopes = tests[row.ticker], posterior_of(firms[row.ticker], SLOPE_SDS[row.prior])["a1"]
         assert row[3:6] == pytest.approx((test.estimate, test.std_error, test.p_two_sided))
@@ -94,7 +108,9 @@ def test_mixture_quantiles():
     means = np.array([[0, 0, 0], [0, 0.3, 0.5], [-9, 0, 40], [0, 0, 0]], dtype=float)
     sds = np.array([[1, 1, 1], [1, 1.1, 1.3], [1, 0.1, 3], [1e-4, 1e-2, 5]])
     draws = (means[:, :, None] + sds[:, :, None] * random.normal(size=(4, 3, 200_000))).reshape(4, -1)
-    found = dict(zip(["mean", "sd", "q5", "q25", "q50", "q95"], mixture_summary(means, sds**2, [0.05, 0.25, 0.5, 0.95])))
+    found = dict(
+        zip(["mean", "sd", "q5", "q25", "q50", "q95"], mixture_summary(means, sds**2, [0.05, 0.25, 0.5, 0.95]))
+    )
     assert_close_to_posterior(found, describe(draws.T), 0.015)
 
 

@@ -25,7 +25,20 @@ from tests.support import rows_of, setting, write_tables
 
 def test_csv_keeps_text_and_digits(spark, tmp_path):
     # Made-up text that is hard on a CSV parser.
-    texts = ["b[1,2]", ' say "hi" ', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "\t", "Ä\U0001d538", "NA", ""]
+    texts = [
+        "b[1,2]",
+        ' say "hi" ',
+        '"',
+        "back\\slash\\",
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rcr",
+        "#hash",
+        "\t",
+        "Ä\U0001d538",
+        "NA",
+        "",
+    ]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, -0.0, 1e21, None] * 2
     df = spark.createDataFrame(list(zip(texts, numbers)), "name STRING NOT NULL, value DOUBLE")
     write_csv(df, f"{tmp_path}/out")
@@ -92,10 +105,15 @@ def test_database_extract_loses_and_shifts_nothing(spark, tmp_path, connections,
     database = Database({"url": f"jdbc:derby:memory:prices{connections};create=true", "password": "made-up-secret"})
     days = [date(1989, 12, 31), date(1990, 1, 1), date(2005, 7, 2), date(2020, 12, 31), date(2021, 1, 1)]
     rows = [(1, day, 0.1, -2.0, 10.0, None) for day in days] + [(2, days[2], None, None, 10.0, 1.0)]
-    spark.createDataFrame(rows, SCHEMAS["daily"]).write.format("jdbc").options(**database.options).save(dbtable="vendor.daily")
+    spark.createDataFrame(rows, SCHEMAS["daily"]).write.format("jdbc").options(**database.options).save(
+        dbtable="vendor.daily"
+    )
     with setting(spark, {"spark.sql.session.timeZone": zone}):
         extract = extract_daily_prices(spark, database, "vendor.daily", str(tmp_path / "out"), connections=connections)
-        assert rows_of(extract) == [*[(1, day, 0.1, 2.0, 20.0, None) for day in days[1:4]], (2, days[2], None, None, None, 1.0)]
+        assert rows_of(extract) == [
+            *[(1, day, 0.1, 2.0, 20.0, None) for day in days[1:4]],
+            (2, days[2], None, None, None, 1.0),
+        ]
     assert "secret" not in repr(database)
 
 
@@ -122,7 +140,6 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_shared_folder_follows_the_session(spark, tmp_path):
-    with setting(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
-        assert str(tmp_path) in shared_folder(spark) == shared_folder(spark)
-    assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
+def test_the_session_setting_outranks_a_folder_set_elsewhere(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark) == shared_folder(spark)

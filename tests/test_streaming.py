@@ -33,7 +33,9 @@ def stopping(after_commit):
             touch(*arguments)
         raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((StreamingQueryException, InterruptedError), match="stopped"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        (StreamingQueryException, InterruptedError), match="stopped"
+    ):
         patch.setattr(files, "touch", stop)
         yield
 
@@ -104,12 +106,20 @@ def test_forecast_deliveries_in_any_order(spark, awkward_dir, tmp_path):
 def test_price_panel_equals_the_screen_over_all_deliveries(spark, tmp_path, dead_share):
     steady, falls, unpriced, low_before, low_after = range(5)
     prices = [
-        [(steady, 2000, 5.0), (falls, 2000, 5.0), (unpriced, 2000, None), (low_before, 1989, 1.0), (low_after, 2000, 9.0)],
+        [
+            (steady, 2000, 5.0),
+            (falls, 2000, 5.0),
+            (unpriced, 2000, None),
+            (low_before, 1989, 1.0),
+            (low_after, 2000, 9.0),
+        ],
         [(steady, 2011, -6.0), (falls, 2011, -1.0), (unpriced, 2011, np.nan), (low_before, 2011, 9.0)],
         [(steady, 1999, 7.0), (falls, 2012, 9.0), (unpriced, 2021, 2.0), (low_after, 2021, 0.5)],
     ]
     deliveries = [
-        spark.createDataFrame([(permno, date(year, 1, 5), 0.1, price, 2.0, 1.0) for permno, year, price in rows], SCHEMAS["daily"])
+        spark.createDataFrame(
+            [(permno, date(year, 1, 5), 0.1, price, 2.0, 1.0) for permno, year, price in rows], SCHEMAS["daily"]
+        )
         for rows in prices
     ]
     panel, so_far = PricePanel(spark, tmp_path, dead_share=dead_share), deliveries[0].limit(0)
