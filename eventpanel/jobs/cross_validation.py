@@ -8,9 +8,10 @@ from eventpanel.draws.prediction import PREDICTION_COLUMNS
 from eventpanel.jobs.output import new_version, write_table
 from eventpanel.operators.validation import FOLDS
 from eventpanel.response import out_of_sample
-from eventpanel.response.events import load_events
+from eventpanel.response.events import read_events
 from eventpanel.runtime import concurrently, scratch_folder
 from eventpanel.sources.csv import read_csv
+from eventpanel.sources.parquet import check_tables
 from eventpanel.sources.store import Store, Version
 
 _EVENT_COLUMNS = "event_id BIGINT, ticker STRING NOT NULL, fold INT, n_train BIGINT, ret_dm DOUBLE"
@@ -31,7 +32,8 @@ def cross_validation_job(
     output = output or scratch_folder(spark, "output")
     predictions = Store(spark, f"{output}/predictions")
     if refit:
-        folded = out_of_sample.folds_by_id(load_events(spark, data_dir))
+        check_tables(spark, data_dir, "event_panel")
+        folded = out_of_sample.folds_by_id(read_events(spark, data_dir))
         with predictions.writing() as version:
             write_predictions(folded, range(FOLDS), version)
     with new_version(spark, f"{output}/scores") as version:

@@ -38,7 +38,7 @@ def write_event_sample(study: EventStudy, version: Version) -> DataFrame:
     }
     sample, written = concurrently(
         spark,
-        lambda: write_parquet(study.sample(), version.path("event_sample.parquet")),
+        lambda: write_parquet(study.sample(), version.path("event_sample.parquet"), compression="gzip"),
         lambda: write_tables(spark, version, checks),
     )
     for name, table in written.items():

@@ -69,9 +69,8 @@ def density_curves(
             for x, weight, (start, end, h, n) in zip(centres, weights, grid.itertuples(index=False))
         )
 
-    groups = join_groups(grids, cells, by)
     summed = curve("_cells._x", "_cells._weight", F.struct("start", "end", "h", "n"))
-    return (fan_out(groups, *by) if by else groups).withColumn("curve", summed).drop("_cells")
+    return fan_out(join_groups(grids, cells, by), *by).withColumn("curve", summed).drop("_cells")
 
 
 def curve_points(curves: DataFrame, points: int = CURVE_POINTS) -> DataFrame:

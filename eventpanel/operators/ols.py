@@ -97,7 +97,6 @@ def profile_log_likelihood(candidate: ColumnLike) -> Column:
 
 def likelihood_profile(lines: DataFrame, by: Sequence[str], grid: tuple[float, float, int] = SLOPE_GRID) -> DataFrame:
     """Trace :func:`profile_log_likelihood` (``loglik``) of each testable line over a grid of slopes (``a1``)."""
-    testable = with_testable_slope(lines)
-    points = (fan_out(testable, *by) if by else testable).withColumn("point", grid_points(grid[2]))
+    points = fan_out(with_testable_slope(lines), *by).withColumn("point", grid_points(grid[2]))
     slopes = points.withColumn("a1", grid_value("point", *grid))
     return slopes.select(*by, "point", "a1", profile_log_likelihood("a1").alias("loglik"))

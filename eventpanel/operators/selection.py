@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from eventpanel.operators.skew import join_groups
 
 
+def restrict_to(df: DataFrame, universe: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key occurs in ``universe``, however often."""
+    return join_groups(df, universe.select(*on).distinct(), on, "left_semi")
+
+
 def latest_per_key(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The one row per key that is greatest by ``order``. Nulls lose, and the other columns settle any tie."""
     others = [name for name in df.columns if name not in (*by, *order)]

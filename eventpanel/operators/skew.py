@@ -89,9 +89,10 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: s
 def fan_out(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows to all shuffle partitions ahead of work that is heavy per row.
 
-    Adaptive execution sizes partitions by bytes and would leave such work to a few tasks.
+    Adaptive execution sizes partitions by bytes and would leave such work to a few tasks. The keys must come out
+    the same if a task is retried, which a floating-point sum need not. Without keys there is one row, and it stays.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys) if keys else df
 
 
 def split_groups(df: DataFrame, by: Sequence[str], key: str, rows: int) -> DataFrame:

@@ -18,7 +18,7 @@ from eventpanel.sources.parquet import read_table
 def bayes_regression(spark: SparkSession, data_dir: str, prior: RegressionPrior = WEAKLY_INFORMATIVE) -> DataFrame:
     """The posterior of intercept, slope and noise from a separate Bayesian regression per firm."""
     lines = with_testable_slope(firm_lines(read_events(spark, data_dir)))
-    rows = by_parameter(regression_posteriors(lines, [FIRM, "n"], {"own": prior}), [FIRM, "n"])
+    rows = by_parameter(regression_posteriors(lines, [FIRM], {"own": prior}), [FIRM, "n"])
     return rows.select(FIRM, "variable", "n", "mean", "sd", "q5", "q50", "q95")
 
 

@@ -7,7 +7,7 @@ from eventpanel.functions.calendar import Period
 from eventpanel.functions.conditions import has_codes
 from eventpanel.functions.numeric import finite, is_finite
 from eventpanel.operators.intervals import join_valid_at
-from eventpanel.operators.selection import resolve_ambiguous
+from eventpanel.operators.selection import resolve_ambiguous, restrict_to
 from eventpanel.operators.skew import count_copies
 from eventpanel.sample.links import ALL_SPANS, SPAN_BOUNDS
 
@@ -43,7 +43,7 @@ def filings_by_ticker(filings: DataFrame, links: DataFrame, period: Period) -> D
 def dated_actuals(actuals: DataFrame, filings: DataFrame, links: DataFrame, period: Period) -> DataFrame:
     """Quarterly earnings of linked tickers. ``ea_date`` is the filing's announcement day, else the vendor's."""
     reported = actuals.where(has_codes(QUARTERLY_EPS) & period.contains("pends") & is_finite("value"))
-    linked = reported.join(links.select("ticker").distinct(), "ticker", "left_semi")
+    linked = restrict_to(reported, links, ["ticker"])
     return linked.join(filings, ["ticker", "pends"], "left").selectExpr(
         "ticker", "cname", "pends AS fpend_date", "value AS actual_eps", "ceqq", "coalesce(rdq, anndats) AS ea_date"
     )

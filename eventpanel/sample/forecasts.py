@@ -10,7 +10,7 @@ from eventpanel.functions.conditions import has_codes
 from eventpanel.functions.numeric import finite
 from eventpanel.operators.quantiles import summarise
 from eventpanel.operators.selection import latest_per_key, require_coverage
-from eventpanel.operators.skew import salted_join, salts_for
+from eventpanel.operators.skew import join_groups, salted_join, salts_for
 from eventpanel.runtime import materialize
 from eventpanel.sample.prices import on_days
 
@@ -58,8 +58,9 @@ def quarter_consensus(latest: DataFrame) -> DataFrame:
 
 def fresh_pairs(announcements: DataFrame, latest: DataFrame) -> DataFrame:
     """Pair the counted announcements of well-covered quarters with their forecasts, and drop what is stale."""
-    covered = latest.groupBy(*QUARTER).count().where(F.col("count") >= MIN_FORECASTS)
-    pairs = salted_join(latest, announcements.join(covered, QUARTER, "left_semi"), QUARTER, salts_for(latest, QUARTER))
+    quarters = latest.groupBy(*QUARTER).count().where(F.col("count") >= MIN_FORECASTS)
+    covered = join_groups(announcements, quarters, QUARTER, "left_semi")
+    pairs = salted_join(latest, covered, QUARTER, salts_for(latest, QUARTER))
     ages = {
         "forecast_staleness": days_between("ea_date", "forecast_date"),
         "ea_delay": days_between("ea_date", "fpend_date"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.functions.numeric import scaled_surprise
+from eventpanel.operators.selection import restrict_to
 from eventpanel.operators.skew import COPIES_PER_PIECE, repeat_rows
 from eventpanel.runtime import built_once, concurrently, materialize
 from eventpanel.sample import actuals, events, forecasts, links, prices
@@ -55,7 +56,7 @@ class EventStudy:
     def panel_spans(self) -> DataFrame:
         """When each linked security that passes the price screen was a listed common share."""
         eligible = prices.eligible_spans(self.source("listings"), self.source("daily"))
-        return materialize(eligible.join(self.link_table.select("permno").distinct(), "permno", "left_semi"))
+        return materialize(restrict_to(eligible, self.link_table, ["permno"]))
 
     @built_once
     def counted_panel(self) -> DataFrame:

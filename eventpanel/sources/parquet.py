@@ -53,7 +53,7 @@ def check_schema(name: str, found: StructType) -> None:
         raise SchemaMismatch(f"table {name}: {'; '.join(problems)}")
 
 
-def write_parquet(df: DataFrame, path: str, compression: str = "gzip") -> DataFrame:
+def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder and return it as read back from there."""
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.functions.conditions import all_of
-from eventpanel.operators.selection import latest_per_key
+from eventpanel.operators.selection import latest_per_key, restrict_to
 from eventpanel.runtime import materialize
 from eventpanel.sample.forecasts import BROKER_QUARTER, QUARTER, RECENCY, eligible_forecasts, quarter_consensus
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
@@ -61,7 +61,7 @@ class ConsensusStream(StreamJob):
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         current = news = _news(batch, self.log)
         if not self.log.is_empty():
-            held = self.log.history(LATEST.name).join(news.select(*QUARTER).distinct(), QUARTER, "left_semi")
+            held = restrict_to(self.log.history(LATEST.name), news, QUARTER)
             current = materialize(latest_per_key(news.unionByName(held.drop("_version")), BROKER_QUARTER, RECENCY))
         return {CONSENSUS.name: quarter_consensus(current), LATEST.name: news}
 

@@ -82,6 +82,10 @@ def test_pooling_beats_least_squares_on_held_out_events(spark, medium_dir, empty
     assert rows_of(cross_validation_job(spark, empty_dir, str(tmp_path), refit=False)) == rows_of(scores)
 
 
+def test_scores_without_events_are_null(spark, empty_dir):
+    assert [row[1:] for row in rows_of(cross_validation_job(spark, empty_dir))] == [(0, None, None, None)] * 3
+
+
 def test_results_table_stacks_the_stored_panels(spark, small_dir, tmp_path):
     table = results_table_job(spark, small_dir, str(tmp_path)).toPandas()
     assert table.panel.value_counts().to_dict() == PANEL_ROWS
