@@ -11,7 +11,6 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.functions.conditions import all_of
 from eventpanel.runtime import group_limit, shuffle_partitions
 
 MAX_LISTED_GROUPS = 1_000
@@ -82,7 +81,7 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: s
         joined = rows.withColumn("_whole", per_group.select(F.struct("*")).scalar())
         return (joined if how == "left" else joined.dropna(subset="_whole")).select(*rows.columns, "_whole.*")
     twins = {key: f"_group_{key}" for key in by}
-    same_group = all_of([F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()])
+    same_group = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return rows.join(per_group.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 

@@ -23,12 +23,15 @@ _FULL, _CHANGES = "full", "changes"
 
 @dataclass(frozen=True)
 class LoggedTable:
-    """A table's name and DDL schema. Without ``keys`` rows are only ever added."""
+    """A table's name and DDL schema. Without ``keys`` rows are only ever added.
+
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most of each file.
+    """
 
     name: str
     schema: str
     keys: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
 
 class ChangeLog:
@@ -97,8 +100,8 @@ class ChangeLog:
     def _write(self, contents: Mapping[str, DataFrame], kind: str, note: str) -> None:
         def write(table: LoggedTable, version: Version) -> None:
             rows = contents[table.name]
-            rows = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-            rows.write.parquet(version.path(table.name), partitionBy=list(table.partition_by))
+            rows = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+            rows.write.parquet(version.path(table.name))
 
         with self.store.writing(f"{kind}-{note}" if note else kind) as version:
             concurrently(self.spark, *[partial(write, table, version) for table in self.tables.values()])

@@ -15,7 +15,7 @@ WINDOWS = LoggedTable(
     "windows",
     "permno BIGINT, date DATE, ret DOUBLE, mkt_ret DOUBLE, ea_match_date DATE, ab_ev_ret DOUBLE, year INT",
     keys=["permno", "date"],
-    partition_by=["year"],
+    sort_by=["year"],
 )
 DAY_COUNTS = LoggedTable("day_counts", "permno BIGINT, year INT, days BIGINT", keys=["permno", "year"])
 
@@ -25,7 +25,7 @@ _INPUTS = ["permno", "date", "ret", "mkt_ret", "year"]
 class AbnormalReturnsStream(StreamJob):
     """Keeps every security's window returns current. A late day corrects the windows that it falls into.
 
-    Stored days are partitioned by year. A small table of their counts tells which years lie within a window's
+    Stored days are sorted by year. A small table of their counts tells which years lie within a window's
     reach of a batch, however long a security was halted, so a batch does not read the whole history.
     """
 
@@ -61,9 +61,12 @@ class AbnormalReturnsStream(StreamJob):
         for direction in (F.asc, F.desc):
             so_far = Window.partitionBy("permno").orderBy(direction("year"))
             passed = F.sum("days").over(so_far)
-            near |= passed - F.col("days") - F.max(F.when(F.col("touched"), passed)).over(so_far) < REACH
+            at_last_touched = F.max(F.when(F.col("touched"), passed)).over(so_far)
+            near |= passed - F.col("days") - at_last_touched < REACH
         needed = materialize(years.withColumn("near", near).where("near").select(*DAY_COUNTS.keys))
-        partitions = F.col("year").isin([row["year"] for row in needed.select("year").distinct().collect()])
-        return self.log.read(
-            WINDOWS.name, lambda days: days.where(partitions).join(needed, DAY_COUNTS.keys, "left_semi")
-        )
+        in_needed_years = F.col("year").isin([row["year"] for row in needed.select("year").distinct().collect()])
+
+        def narrow(days: DataFrame) -> DataFrame:
+            return days.where(in_needed_years).join(needed, DAY_COUNTS.keys, "left_semi")
+
+        return self.log.read(WINDOWS.name, narrow)

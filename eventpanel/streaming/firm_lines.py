@@ -11,7 +11,10 @@ from eventpanel.streaming.job import StreamJob
 
 
 class FirmLinesStream(StreamJob):
-    """Keeps each firm's earnings response current. Its state is one row of running moments per firm."""
+    """Keeps each firm's earnings response current. Its state is one row of running moments per firm.
+
+    An event id occurs once in the input and each file is taken up once, so no state per event is needed.
+    """
 
     tables = [
         LoggedTable(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.functions.conditions import all_of
 from eventpanel.operators.selection import latest_per_key, restrict_to
-from eventpanel.runtime import materialize
+from eventpanel.runtime import materialize, scratch_scope
 from eventpanel.sample.forecasts import BROKER_QUARTER, QUARTER, RECENCY, eligible_forecasts, quarter_consensus
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
 from eventpanel.streaming.job import StreamJob
@@ -15,6 +15,7 @@ LATEST = LoggedTable(
     "latest_forecasts",
     "ticker STRING, fpend_date DATE, analyst BIGINT, forecast_date DATE, forecast_time INT, forecast DOUBLE",
     keys=BROKER_QUARTER,
+    sort_by=["fpend_date"],
 )
 CONSENSUS = LoggedTable(
     "consensus",
@@ -35,11 +36,12 @@ class ForecastBook:
 
     def merge(self, delivery: DataFrame) -> bool:
         """Store what is new in a delivery of raw forecasts, and return whether anything was."""
-        news = _news(eligible_forecasts(delivery, self.period), self.log)
-        changed = not news.isEmpty()
-        if changed:
+        with scratch_scope(self.log.spark):
+            news = _news(eligible_forecasts(delivery, self.period), self.log)
+            if news.isEmpty():
+                return False
             self.log.append({LATEST.name: news})
-        return changed
+            return True
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
@@ -61,15 +63,23 @@ class ConsensusStream(StreamJob):
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         current = news = _news(batch, self.log)
         if not self.log.is_empty():
-            held = restrict_to(self.log.history(LATEST.name), news, QUARTER)
-            current = materialize(latest_per_key(news.unionByName(held.drop("_version")), BROKER_QUARTER, RECENCY))
+            held = restrict_to(_held_about(news, self.log), news, QUARTER)
+            current = materialize(latest_per_key(news.unionByName(held), BROKER_QUARTER, RECENCY))
         return {CONSENSUS.name: quarter_consensus(current), LATEST.name: news}
 
 
 def _news(forecasts: DataFrame, log: ChangeLog) -> DataFrame:
     """The latest of ``forecasts`` per broker and quarter, where the log holds nothing as late."""
-    arrived = latest_per_key(forecasts, BROKER_QUARTER, RECENCY).alias("arrived")
+    arrived = materialize(latest_per_key(forecasts, BROKER_QUARTER, RECENCY))
+    if log.is_empty():
+        return arrived
     same_key = [F.col(f"arrived.{key}").eqNullSafe(F.col(f"held.{key}")) for key in BROKER_QUARTER]
     own, stored = (F.struct(*[f"{side}.{name}" for name in RECENCY]) for side in ("arrived", "held"))
-    held = log.history(LATEST.name).alias("held")
-    return materialize(arrived.join(held, all_of([*same_key, stored >= own]), "left_anti"))
+    held = _held_about(arrived, log).alias("held")
+    return materialize(arrived.alias("arrived").join(held, all_of([*same_key, stored >= own]), "left_anti"))
+
+
+def _held_about(forecasts: DataFrame, log: ChangeLog) -> DataFrame:
+    """The stored rows, outdated ones included, for the range of quarters in ``forecasts``. The rest is not read."""
+    first, last = forecasts.agg(F.min("fpend_date"), F.max("fpend_date")).first()
+    return log.history(LATEST.name).where(F.col("fpend_date").between(first, last)).drop("_version")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.operators.reshape import stack_tables
-from eventpanel.runtime import materialize
+from eventpanel.runtime import materialize, scratch_scope
 from eventpanel.sample.prices import PRICE_FLOOR, market_values
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
 
-DAYS = LoggedTable("days", "permno BIGINT, date DATE, ret DOUBLE, price DOUBLE, mve DOUBLE, cfacshr DOUBLE")
+DAYS = LoggedTable(
+    "days", "permno BIGINT, date DATE, ret DOUBLE, price DOUBLE, mve DOUBLE, cfacshr DOUBLE", sort_by=["date"]
+)
 SCREEN = LoggedTable("screen", "permno BIGINT, min_price DOUBLE", keys=["permno"])
 
 
@@ -35,30 +37,35 @@ class PricePanel:
 
     def refresh(self, delivery: DataFrame) -> bool:
         """Merge a delivery of raw daily rows, and return whether it changed anything. A known day is kept as it is."""
-        prices = market_values(delivery)
-        stored_days, stored_screen = self.log.read(DAYS.name), self.log.read(SCREEN.name)
-        arrivals = prices.selectExpr("permno", "price AS min_price", "date")
-        screen = materialize(
-            stack_tables(arrivals, stored_screen.withColumn("earlier", F.col("min_price")))
-            .groupBy("permno")
-            .agg(*[F.min(name).alias(name) for name in ("min_price", "earlier", "date")])
-        )
-        failed = screen.where(F.col("min_price") <= PRICE_FLOOR).select("permno")
-        lowered = screen.where("min_price IS DISTINCT FROM earlier").select("permno", "min_price")
+        with scratch_scope(self.log.spark):
+            prices = market_values(delivery)
+            screen = self._updated_screen(prices)
+            failed = screen.where(F.col("min_price") <= PRICE_FLOOR).select("permno")
+            lowered = screen.where("min_price IS DISTINCT FROM stored_price").select("permno", "min_price")
+            days = prices.where(self.period.contains("date")).join(failed, "permno", "left_anti")
+            if self.log.is_empty():
+                self.log.append({DAYS.name: days, SCREEN.name: lowered})
+                return True
 
-        # Only stored days from the delivery's first date on can be repeats, which lets the scan skip older files.
-        known = stored_days.where(F.col("date") >= F.lit(screen.agg(F.min("date")).first()[0]))
-        wanted = prices.where(self.period.contains("date")).join(failed, "permno", "left_anti")
-        new_days = wanted.join(known, ["permno", "date"], "left_anti")
-        if lowered.isEmpty() and new_days.isEmpty():
-            return False
+            stored_days = self.log.read(DAYS.name)
+            # Only stored days from the delivery's first date on can be repeats, so older ones are not read.
+            known = stored_days.where(F.col("date") >= F.lit(screen.agg(F.min("first_day")).first()[0]))
+            new_days = days.join(known, ["permno", "date"], "left_anti")
+            if lowered.isEmpty() and new_days.isEmpty():
+                return False
+            if self._needs_purge(stored_days, failed):
+                surviving = stored_days.join(failed, "permno", "left_anti").unionByName(new_days)
+                self.log.replace({DAYS.name: surviving, SCREEN.name: screen.select("permno", "min_price")})
+            else:
+                self.log.append({DAYS.name: new_days, SCREEN.name: lowered})
+            return True
 
-        if self._needs_purge(stored_days, failed):
-            days = stored_days.join(failed, "permno", "left_anti").unionByName(new_days)
-            self.log.replace({DAYS.name: days, SCREEN.name: screen.select("permno", "min_price")})
-        else:
-            self.log.append({DAYS.name: new_days, SCREEN.name: lowered})
-        return True
+    def _updated_screen(self, prices: DataFrame) -> DataFrame:
+        """Per security, its least price with the delivery and without it, and its first delivered day."""
+        delivered = prices.selectExpr("permno", "price AS min_price", "date AS first_day")
+        stored = self.log.read(SCREEN.name).withColumn("stored_price", F.col("min_price"))
+        least = [F.min(name).alias(name) for name in ("min_price", "stored_price", "first_day")]
+        return materialize(stack_tables(delivered, stored).groupBy("permno").agg(*least))
 
     def _needs_purge(self, stored_days: DataFrame, failed: DataFrame) -> bool:
         sizes = stored_days.groupBy("permno").count().join(failed.withColumn("dead", F.lit(1)), "permno", "left")

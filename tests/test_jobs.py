@@ -86,10 +86,12 @@ def test_scores_without_events_are_null(spark, empty_dir):
     assert [row[1:] for row in rows_of(cross_validation_job(spark, empty_dir))] == [(0, None, None, None)] * 3
 
 
-def test_results_table_stacks_the_stored_panels(spark, small_dir, tmp_path):
-    table = results_table_job(spark, small_dir, str(tmp_path)).toPandas()
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_results_table_stacks_the_stored_panels(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    table = results_table_job(spark, folder, str(tmp_path)).toPandas()
     assert table.panel.value_counts().to_dict() == PANEL_ROWS
-    assert table.n.dropna().to_dict() == dict.fromkeys(table.index[table.panel == "A"], len(usable_events(small_dir)))
+    assert table.n.dropna().to_dict() == dict.fromkeys(table.index[table.panel == "A"], len(usable_events(folder)))
     for panel, rows in table.set_index("variable").groupby("panel"):
         stored = stored_csv(spark, tmp_path, PANELS[panel]).rename(columns={"var": "variable"}).set_index("variable")
         assert rows.loc[:, "mean":"q95"].equals(stored.loc[rows.index, "mean":"q95"])
@@ -115,8 +117,10 @@ def test_input_without_a_usable_row_is_refused(spark, tmp_path, job, caplog):
     assert "rejected 1" in caplog.text
 
 
-def test_the_full_study_resumes_after_a_stop(spark, small_dir, tmp_path):
-    study = full_study.FullStudy(spark, small_dir, str(tmp_path))
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_the_full_study_resumes_after_a_stop(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    study = full_study.FullStudy(spark, folder, str(tmp_path))
 
     def finished():
         return {stage: len(list(study.store(stage).versions())) for stage in study.stages}
@@ -126,15 +130,15 @@ def test_the_full_study_resumes_after_a_stop(spark, small_dir, tmp_path):
         raise InterruptedError
 
     with pytest.raises(FileNotFoundError):
-        full_study.full_study_job(spark, small_dir, str(tmp_path), stage="estimates")
+        full_study.full_study_job(spark, folder, str(tmp_path), stage="estimates")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(full_study, "write_prior_check", stop_halfway)
-        full_study.full_study_job(spark, small_dir, str(tmp_path))
+        full_study.full_study_job(spark, folder, str(tmp_path))
     once = dict.fromkeys(study.stages, 1)
     assert finished() == once | {"prior_check": 0, "results": 0}
 
-    table = full_study.full_study_job(spark, small_dir, str(tmp_path))
-    sample = run_sql(small_dir, EVENT_SAMPLE_SQL)
+    table = full_study.full_study_job(spark, folder, str(tmp_path))
+    sample = run_sql(folder, EVENT_SAMPLE_SQL)
     assert finished() == once
     assert_same_rows(pq.read_table(study.store("sample").current().path("event_sample.parquet")), sample)
     assert table.toPandas().panel.value_counts().to_dict() == PANEL_ROWS
@@ -142,8 +146,8 @@ def test_the_full_study_resumes_after_a_stop(spark, small_dir, tmp_path):
     assert (returns.n, returns["mean"]) == pytest.approx((sample.num_rows, np.mean(sample["ab_ev_ret"])))
     assert stored_csv(spark, tmp_path / "scores", "scores").n.max() == sample.num_rows
 
-    full_study.full_study_job(spark, small_dir, str(tmp_path), stage="prior_check")
-    assert_same_rows(full_study.full_study_job(spark, small_dir, str(tmp_path)), table)
+    full_study.full_study_job(spark, folder, str(tmp_path), stage="prior_check")
+    assert_same_rows(full_study.full_study_job(spark, folder, str(tmp_path)), table)
     assert finished() == once | {"prior_check": 2, "results": 2}
 
 

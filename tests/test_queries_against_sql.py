@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must agree with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventpanel.jobs import draws_sql as draws_job_sql
@@ -24,6 +26,7 @@ from eventpanel.plans import (
     streams,
     streams_sql,
 )
+from eventpanel.runtime import GROUP_LIMIT_SETTING
 from tests.support import assert_same_rows, run_sql
 
 STATED_IN_SQL = {
@@ -105,32 +108,37 @@ SIZE_AWARE = [
     draws.posterior_predict,
 ]
 
-
-def each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
-def check(spark, query, folder):
-    expected = run_sql(folder, STATED_IN_SQL[query])
-    assert_same_rows(query(spark, folder), expected)
-    return expected.num_rows
+CASES = [
+    *[("given", query) for query in STATED_IN_SQL],
+    *[("awkward", query) for query in STATED_IN_SQL],
+    *[("oversized", query) for query in SIZE_AWARE],
+    *[("empty", query) for query in STATED_IN_SQL if query is not events.prepare_model_input],
+]
 
 
-@each(STATED_IN_SQL)
-def test_given_tables(spark, medium_dir, query):
-    assert check(spark, query, medium_dir) > 0
+@pytest.fixture(scope="module")
+def folders(medium_dir, awkward_dir, empty_dir):
+    return {"given": medium_dir, "awkward": awkward_dir, "oversized": awkward_dir, "empty": empty_dir}
 
 
-@each(STATED_IN_SQL)
-def test_awkward_tables(spark, awkward_dir, query):
-    assert check(spark, query, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' results as futures. One small query leaves most cores idle, so several run at a time."""
 
+    def run(tables, query):
+        session = spark.newSession()
+        if tables == "oversized":
+            session.conf.set(GROUP_LIMIT_SETTING, "7")
+        return query(session, folders[tables]).toArrow()
 
-@each(SIZE_AWARE)
-def test_oversized_groups(spark, awkward_dir, tiny_tasks, query):
-    assert check(spark, query, awkward_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["query"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each([query for query in STATED_IN_SQL if query is not events.prepare_model_input])
-def test_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize(("tables", "query"), CASES, ids=lambda part: getattr(part, "__name__", part))
+def test_query_agrees_with_sql(results, folders, tables, query):
+    expected = run_sql(folders[tables], STATED_IN_SQL[query])
+    assert expected.num_rows or tables == "empty"
+    assert_same_rows(results[tables, query].result(), expected)

@@ -117,6 +117,12 @@ def test_folds_are_even_repeatable_and_patternless(spark, medium_dir):
     assert rows_of(assign_folds(rows, "event_id", seed=1)) != expected
 
 
+def test_events_with_missing_numbers_get_folds_too(spark, awkward_dir):
+    dealt = events.assign_folds(spark, awkward_dir).toPandas()
+    assert sorted(dealt.event_id) == sorted(read_pandas(awkward_dir, "event_panel").event_id)
+    assert np.ptp(dealt.fold.value_counts()) <= 1
+
+
 def within_sketch_error(estimate, values, level):
     ordered, n = np.sort(values), len(values)
     low, high = np.clip([np.floor((level - 0.001) * n), np.ceil((level + 0.001) * n) + 1], 1, n).astype(int)
