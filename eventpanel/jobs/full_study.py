@@ -66,7 +66,7 @@ class FullStudy:
         if name not in self.stages:
             raise ValueError(f"no stage {name!r}; the stages are {', '.join(self.stages)}")
         inputs = [self.store(source).current() for source in self.stages[name].inputs]
-        origin = [(version.number, version.tag) for version in inputs] or [str(self.data_dir), self.period]
+        origin = [version.name for version in inputs] or [str(self.data_dir), self.period]
         tag = hashlib.sha256(repr(origin).encode()).hexdigest()[:12]
         finished = self.store(name).latest()
         if finished and finished.tag == tag and not again:

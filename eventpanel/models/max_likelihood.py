@@ -5,7 +5,8 @@ the Cholesky factor of the relative covariance, in which a scale of 0 or a corre
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,9 +14,7 @@ from pyspark.sql import functions as F
 
 from eventpanel.functions.distributions import LOG_TWO_PI
 from eventpanel.models.panel import ONLY_FIT, Panel
-from eventpanel.models.population import moment_estimates
 from eventpanel.models.search import climb, run_searches
-from eventpanel.models.shrinkage import Spread
 from eventpanel.operators.ols import fit_lines, lines_from_moments, with_testable_slope
 from eventpanel.reporting import log
 from eventpanel.runtime import local_table
@@ -25,21 +24,25 @@ SCHEMA = "n BIGINT, n_firms BIGINT, " + ", ".join(f"{name} DOUBLE" for name in E
 
 TOLERANCE = 1e-3
 
-# With few groups the likelihood can have several peaks, so the search starts from each of these factors,
-# given relative to the moment estimates.
-STARTS = [(1.0, 0.0, 1.0), (1.0, 1.0, 0.2), (1.0, -1.0, 0.2), (0.1, 0.0, 0.1), (5.0, 0.0, 5.0), (0.1, 0.0, 30.0)]
+# x counts as constant if its centred squares are at most this share of its raw ones.
+CONSTANT = 1e-12
+
+# With few groups or wild values the likelihood has plateaus and several peaks. So one job first scans these scales,
+# relative to sigma, and correlations, and the search then climbs from the best point at each correlation.
+SCANNED_SCALES = np.logspace(-6, 6, 25)
+SCANNED_CORRELATIONS = np.array([-0.999, -0.8, 0.0, 0.8, 0.999])
 
 
 def max_likelihood(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
     """One row with the counts, the estimates and their full log-likelihood; null estimates if it has no bound."""
     panel = Panel.of_groups(df, group, x, y)
-    counts = (panel.totals[ONLY_FIT]["n"], panel.totals[ONLY_FIT]["groups"]) if panel.totals else (0, 0)
+    n, groups = (panel.totals[ONLY_FIT]["n"], panel.totals[ONLY_FIT]["groups"]) if panel.totals else (0, 0)
     if panel.totals and _is_bounded(panel):
-        estimates = _maximise(panel)
+        estimates = _maximise(partial(_profile, panel, *_x_frame(panel)), groups)
     else:
         log.warning("maximum likelihood fit: the likelihood has no maximum")
         estimates = [None] * len(ESTIMATES)
-    return local_table(df.sparkSession, [dict(zip(["n", "n_firms", *ESTIMATES], [*counts, *estimates]))], SCHEMA)
+    return local_table(df.sparkSession, [{"n": n, "n_firms": groups, **dict(zip(ESTIMATES, estimates))}], SCHEMA)
 
 
 def _is_bounded(panel: Panel) -> bool:
@@ -56,38 +59,49 @@ def _is_bounded(panel: Panel) -> bool:
     return heights.where("single").isEmpty()
 
 
-def _maximise(panel: Panel) -> list[float]:
-    totals = panel.totals[ONLY_FIT]
-    y_scale = math.sqrt((totals["syy"] + totals["height_squares"]) / totals["n"])
-    x_scale = math.sqrt(totals["x_squares"] / totals["n"]) or 1.0
-    tau1, tau2, _, sigma = moment_estimates(totals, Spread(y_scale, y_scale / x_scale, 0.0, y_scale / 2))
-    units = np.array([tau1, tau2, tau2]) / sigma
+def _x_frame(panel: Panel) -> tuple[float, float]:
+    """The centre and scale of x in a typical group, which a wild value in another cannot move."""
+    centre, within, size = panel.groups.selectExpr(
+        "percentile_approx(mean_x, 0.5)", "percentile_approx(nullif(sqrt(sxx / n), 0), 0.5)", "max(abs(mean_x))"
+    ).first()
+    return centre, within or size or 1.0
+
+
+def _maximise(profile: Callable[[np.ndarray], list[np.ndarray]], groups: int) -> list[float]:
+    r, first, second = np.meshgrid(SCANNED_CORRELATIONS, SCANNED_SCALES, SCANNED_SCALES, indexing="ij")
+    factors = np.stack([first, r * second, np.sqrt(1 - r * r) * second], axis=-1).reshape(len(r), -1, 3)
+    scanned = np.nan_to_num(profile(factors.reshape(-1, 3))[-1], nan=-np.inf, posinf=-np.inf)
+    starts = factors[np.arange(len(r)), scanned.reshape(len(r), -1).argmax(axis=1)]
+
+    # Each search moves in the asinh of the factor over its start's scales: evenly near 0, in proportion far from it.
+    units = np.column_stack([starts[:, 0], *[np.hypot(starts[:, 1], starts[:, 2])] * 2])
 
     def log_likelihoods(requests: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        values = _profile(panel, np.sinh(np.vstack(list(requests.values()))) * units)[-1]
+        values = profile(np.vstack([np.sinh(points) * units[key] for key, points in requests.items()]))[-1]
         return dict(zip(requests, np.split(values, np.cumsum([len(points) for points in requests.values()]))))
 
-    # Searching the asinh of the factor makes steps even near 0 and proportional far from it.
-    scales = np.full(3, 1 / math.sqrt(totals["groups"] + 4))
-    searches = {index: climb(np.arcsinh(start), scales, TOLERANCE) for index, start in enumerate(STARTS)}
-    peak = max(run_searches(searches, log_likelihoods).values(), key=lambda found: found.value)
+    scales = np.full(3, 1 / math.sqrt(groups + 4))
+    searches = {key: climb(start, scales, TOLERANCE) for key, start in enumerate(np.arcsinh(starts / units))}
+    key, peak = max(run_searches(searches, log_likelihoods).items(), key=lambda found: found[1].value)
     (log.info if peak.converged else log.warning)("maximum likelihood fit: converged=%s", peak.converged)
-    return [values.item() for values in _profile(panel, np.sinh(peak.point[None]) * units)]
+    return [values.item() for values in profile(np.sinh(peak.point[None]) * units[key])]
 
 
-def _profile(panel: Panel, factors: np.ndarray) -> list[np.ndarray]:
-    """The best :data:`ESTIMATES` that go with each row of relative Cholesky factors."""
-    first, mixed, second = factors.T
-    slope_ratio = np.hypot(mixed, second)
-    ratios = np.column_stack([first**2, first * mixed, slope_ratio**2, (first * second) ** 2])
+def _profile(panel: Panel, x_centre: float, x_scale: float, factors: np.ndarray) -> list[np.ndarray]:
+    """The best :data:`ESTIMATES` that go with each row of relative Cholesky factors, given for a standardised x."""
+    # A group's slope and intercept are these multiples of two independent standard normal terms.
+    slope = factors[:, 1:] / x_scale
+    intercept = factors[:, :1] * [1, 0] - x_centre * slope
+    first, mixed, second = np.vecdot(intercept, intercept), np.vecdot(intercept, slope), np.vecdot(slope, slope)
+    ratios = np.column_stack([first, mixed, second, (factors[:, 0] * slope[:, 1]) ** 2])
     log_volume, quadratic = panel.forms({ONLY_FIT: ratios})[ONLY_FIT]
     n = panel.totals[ONLY_FIT]["n"]
     with np.errstate(all="ignore"):
         centred = quadratic - quadratic[:, :, :1] * quadratic[:, :1, :] / quadratic[:, :1, :1]
         # If x never varies, any mean slope does equally well and 0 is taken.
-        mu2 = np.where(centred[:, 1, 1] > 1e-12 * quadratic[:, 1, 1], centred[:, 1, 2] / centred[:, 1, 1], 0.0)
+        mu2 = np.where(centred[:, 1, 1] > CONSTANT * quadratic[:, 1, 1], centred[:, 1, 2] / centred[:, 1, 1], 0.0)
         mu1 = (quadratic[:, 0, 2] - mu2 * quadratic[:, 0, 1]) / quadratic[:, 0, 0]
         sigma = np.sqrt((centred[:, 2, 2] - mu2 * centred[:, 1, 2]) / n)
-        r = np.nan_to_num(np.sign(first) * mixed / slope_ratio)
+        r = np.clip(np.nan_to_num(mixed / np.sqrt(first * second)), -1, 1)
         log_likelihood = -(n * (LOG_TWO_PI + 1) + log_volume) / 2 - n * np.log(sigma)
-    return [mu1, mu2, np.abs(first) * sigma, slope_ratio * sigma, r, sigma, log_likelihood]
+    return [mu1, mu2, np.sqrt(first) * sigma, np.sqrt(second) * sigma, r, sigma, log_likelihood]

@@ -102,7 +102,7 @@ class PopulationPosterior:
 
     def _start(self) -> tuple[np.ndarray, np.ndarray]:
         prior, totals = self.prior, self.totals
-        tau1, tau2, _, sigma = moment_estimates(totals, Spread(prior.tau1_mean, prior.tau2_mean, 0.0, prior.sigma_mean))
+        tau1, tau2, _, sigma = _moment_estimates(totals, prior)
         ratios = np.array([tau1, min(tau2, 10 * prior.tau2_mean)]) / sigma
         start = [*np.log(ratios), 0.0, math.log(sigma * self._overall_scale(*ratios))]
         scales = [*[2 / math.sqrt(totals["groups"] + 4)] * RATIOS, 1 / math.sqrt(2 * totals["n"] + 1)]
@@ -169,22 +169,6 @@ def fit_populations(
     return posteriors
 
 
-def moment_estimates(totals: Row, fallback: Spread) -> Spread:
-    """Rough scales from how much more the groups' own lines vary than their noise explains."""
-    n, groups, sloped = totals["n"], totals["groups"], totals["sloped_groups"]
-    noise = totals["rss"] / (n - groups - sloped) if totals["noisy_groups"] else fallback.sigma**2
-
-    def scale(squares: float, total: float, weight: float, count: int, default: float) -> float:
-        if count < 2:
-            return default
-        excess = squares - total**2 / weight - (count - 1) * noise
-        return math.sqrt(max(excess, noise * math.sqrt(count)) / weight)
-
-    tau1 = scale(totals["height_squares"], totals["sum_y"], n, groups, fallback.tau1)
-    tau2 = scale(totals["syy"] - totals["rss"], totals["sxy"], totals["sxx"], sloped, fallback.tau2)
-    return Spread(tau1, tau2, 0.0, math.sqrt(noise))
-
-
 def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.ndarray:
     """Draws of the slope of every period from the first to the last. The AR(1) process bridges those without rows."""
     random = np.random.default_rng([seed, 1])
@@ -200,6 +184,22 @@ def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.n
     return np.column_stack(slopes)
 
 
+def _moment_estimates(totals: Row, prior: MultilevelPrior) -> Spread:
+    """Rough scales from how much more the groups' own lines vary than their noise explains, else the prior means."""
+    n, groups, sloped = totals["n"], totals["groups"], totals["sloped_groups"]
+    noise = totals["rss"] / (n - groups - sloped) if totals["noisy_groups"] else prior.sigma_mean**2
+
+    def scale(squares: float, total: float, weight: float, count: int, default: float) -> float:
+        if count < 2:
+            return default
+        excess = squares - total**2 / weight - (count - 1) * noise
+        return math.sqrt(max(excess, noise * math.sqrt(count)) / weight)
+
+    tau1 = scale(totals["height_squares"], totals["sum_y"], n, groups, prior.tau1_mean)
+    tau2 = scale(totals["syy"] - totals["rss"], totals["sxy"], totals["sxx"], sloped, prior.tau2_mean)
+    return Spread(tau1, tau2, 0.0, math.sqrt(noise))
+
+
 def _bounded(points: np.ndarray) -> np.ndarray:
     bounds = POINT_BOUNDS[: points.shape[1]]
     return np.clip(points, -bounds, bounds)

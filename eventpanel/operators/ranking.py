@@ -66,7 +66,8 @@ def average_rank(df: DataFrame, by: Sequence[str], value: str, name: str, *, spr
 
 def dense_id(df: DataFrame, key: str, name: str) -> DataFrame:
     """Number the distinct values of ``key`` 1..J without gaps. Text is ordered by code point."""
-    return join_groups(df, row_numbers(df.select(key).distinct(), [], [key], name), [key], "left")
+    ids = materialize(row_numbers(df.select(key).distinct(), [], [key], name))
+    return join_groups(df, ids, [key], "left")
 
 
 def unique_ids(df: DataFrame, name: str) -> DataFrame:

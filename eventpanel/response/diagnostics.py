@@ -12,6 +12,7 @@ from eventpanel.operators.ols import EXACT_FIT, with_testable_slope
 from eventpanel.operators.skew import join_groups
 from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE
 from eventpanel.response.single_firm import firm_lines
+from eventpanel.runtime import materialize
 
 INFLUENCE_SCHEMA = "event_id BIGINT, ticker STRING, leverage DOUBLE, std_residual DOUBLE, cooks_distance DOUBLE"
 HOLDOUT_SCHEMA = "ticker STRING, n_train BIGINT, n_test BIGINT, slope DOUBLE, mae DOUBLE, rmse DOUBLE"
@@ -46,7 +47,7 @@ def influence(firm: pd.DataFrame) -> pd.DataFrame:
 def influence_across_tasks(events: DataFrame) -> DataFrame:
     """:func:`influence` for firms of any size."""
     return (
-        join_groups(events, with_testable_slope(firm_lines(events)), [FIRM])
+        join_groups(events, materialize(with_testable_slope(firm_lines(events))), [FIRM])
         .withColumn("leverage", F.expr(f"1 / n + try_divide(pow({SURPRISE} - mean_x, 2), sxx)"))
         .withColumn("slack", F.expr(f"IF(1 - leverage < {FULL_LEVERAGE}, NULL, 1 - leverage)"))
         .withColumn("residual", F.expr(f"{RETURN} - mean_y - slope * ({SURPRISE} - mean_x)"))
@@ -71,4 +72,4 @@ def holdout_errors_across_tasks(train: DataFrame, test: DataFrame) -> DataFrame:
     error = f"({RETURN} - mean_y - coalesce(slope, 0) * ({SURPRISE} - mean_x))"
     scores = ["max(n) AS n_train", "count(*) AS n_test", "max(slope) AS slope"]
     scores += [f"avg(abs({error})) AS mae", f"sqrt(avg({error} * {error})) AS rmse"]
-    return join_groups(test, firm_lines(train), [FIRM]).groupBy(FIRM).agg(*map(F.expr, scores))
+    return join_groups(test, materialize(firm_lines(train)), [FIRM]).groupBy(FIRM).agg(*map(F.expr, scores))

@@ -27,6 +27,11 @@ class Version:
     number: int
     tag: str
 
+    @property
+    def name(self) -> str:
+        """The version's own folder name, which no other version ever has."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, table: str) -> str:
         """Where this version keeps ``table``."""
         return f"{self.folder}/{table}"

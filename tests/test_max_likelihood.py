@@ -57,6 +57,13 @@ def test_boundary_cases(spark, tmp_path, firms, events, tau, x_sd):
     check(spark, write_events(tmp_path, rows))
 
 
+@pytest.mark.parametrize(("shift", "wild"), [(0.0, 1_000.0), (0.2, 0.0)], ids=["one wild surprise", "far from zero"])
+def test_distorted_surprises(spark, small_dir, tmp_path, shift, wild):
+    events = usable_events(small_dir)
+    surprises = events.earn_surp + shift + wild * (events.event_id == events.event_id.min())
+    check(spark, write_events(tmp_path, zip(events.ticker, [2000] * len(events), surprises, events.ab_ev_ret)))
+
+
 @pytest.mark.parametrize(
     "rows",
     [
