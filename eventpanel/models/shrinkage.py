@@ -62,5 +62,9 @@ def update_line(
     height_pull, slope_pull = height_weight * height_gap, slope_weight * slope_gap
     height = height_variance * height_pull + covariance * slope_pull
     slope = covariance * height_pull + slope_variance * slope_pull
-    misfit = height_pull * (height_gap - height) + slope_pull * (slope_gap - slope)
+
+    # The misfit is each pull times the gap that remains. It is expanded here so that large pulls do not cancel.
+    intercept_term, slope_term = tau2 * (height_gap - mean_x * slope_gap), tau1 * slope_gap
+    prior_gap = intercept_term * (intercept_term - 2 * r * slope_term) + slope_term * slope_term
+    misfit = (height_pull * height_gap + slope_pull * slope_gap + height_weight * slope_weight * prior_gap) / volume
     return Update(mean_x, height, slope, height_variance, covariance, slope_variance, volume, misfit)

@@ -113,9 +113,9 @@ def _scan_in_slices(
     totals = sliced.groupBy(*by, "_slice").agg(aggregate(as_column(value)).alias("_total"))
     # This window sees one row per slice, so a whole table can pass as a single group with a constant key.
     earlier = aggregate("_total").over(_so_far(by or [F.expr("_slice - _slice")], ["_slice"], last=-1))
-    # Once stored, the carries are known to be small, so the rows need no shuffle of their own to meet them.
-    carries = materialize(totals.select(*by, "_slice", earlier.alias("_carry")))
-    carried = join_groups(sliced, carries, [*by, "_slice"], "left")
-    scanned = carried.withColumn("_own", aggregate(as_column(value)).over(_so_far([*by, "_slice"], order)))
+    # One key serves the join and the window, so the rows are shuffled once. Structs match on nulls too.
+    part = F.struct(*by, "_slice").alias("_part")
+    carried = sliced.select("*", part).join(totals.select(part, earlier.alias("_carry")), "_part", "left")
+    scanned = carried.withColumn("_own", aggregate(as_column(value)).over(_so_far(["_part"], order)))
     result = F.coalesce(combine(F.col("_carry"), F.col("_own")), "_own", "_carry")
     return scanned.select(*columns, result.alias(name))

@@ -46,7 +46,8 @@ def salted_join(
         return rows.join(other, list(on), how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    # Spark's size estimates ignore the copies, so it must not be left to broadcast them.
+    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def size_aware(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -10,11 +10,12 @@ from eventpanel.models import panel, search
 from eventpanel.models.effects import shrink_to_population
 from eventpanel.models.shrinkage import Spread
 from eventpanel.plans import bayes, draws, least_squares
+from eventpanel.plans.bayes_sql import KNOWN_POPULATION_EFFECTS_SQL
 from eventpanel.response.events import read_events
 from eventpanel.sources.parquet import check_tables
 from eventpanel.sources.store import Store
 from tests.brute_force import assert_close_to_posterior, describe, multilevel_draws
-from tests.support import assert_same_rows, usable_events, write_events
+from tests.support import assert_same_rows, run_sql, usable_events, write_events
 
 YEARS = [2001, 2002, 2005, 2006]
 STATISTICS = {"posterior_mean": "mean", "posterior_sd": "sd", "posterior_median": "q50"}
@@ -189,6 +190,13 @@ def test_planted_parameters_are_recovered(spark, tmp_path, monkeypatch):
     assert_same_rows(bayes.multilevel_ar1_fit(spark, folder), fitted, relative=1e-4)
 
 
+def test_one_enormous_surprise_does_not_cost_the_log_marginal_its_digits(spark, tmp_path):
+    rows = [("firm", 2000, x, y) for x, y in [(1e6, 0.05), (0.01, -0.02), (-0.004, 0.1), (0.0, 0.03)]]
+    folder = write_events(tmp_path, rows)
+    expected = run_sql(folder, KNOWN_POPULATION_EFFECTS_SQL)
+    assert_same_rows(bayes.firm_effects_known_population(spark, folder), expected, absolute=1e-9)
+
+
 def test_pooling_runs_from_least_squares_to_the_population(spark, folder):
     events = read_events(spark, folder).where("ticker = 'firm 5'")
     own = events.toPandas()
