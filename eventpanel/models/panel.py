@@ -7,7 +7,7 @@ scores thousands of candidate variance parameters and returns one small matrix f
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventpanel.models.batches import column_vectors, list_array, sliced, split_by
+from eventpanel.models.batches import column_vectors, sliced, split_by
+from eventpanel.models.sums import sum_over_tasks
 from eventpanel.operators.moments import MOMENTS, line_moments, merge_cells, moments_by_part, moments_without_each_fold
 from eventpanel.operators.ols import lines_from_moments
 from eventpanel.runtime import checkpoint
@@ -29,11 +30,6 @@ MAX_GROUPS_PER_TASK = 250_000
 GROUPS_PER_BATCH = 1_024
 CANDIDATES_PER_BLOCK = 256
 
-# The tasks' partial sums are collected as they are up to this size, and added up by a shuffle beyond it.
-MAX_COLLECTED_BYTES = 64 << 20
-
-_SUMS_SCHEMA = "fit BIGINT, block BIGINT, sums ARRAY<DOUBLE>"
-
 _TOTALS = [
     "count(*) AS listed",
     "sum(n) AS n",
@@ -139,23 +135,20 @@ class Panel:
         return {ONLY_FIT: within}
 
     def _between_groups(self, ratios: Mapping[int, np.ndarray]) -> dict[int, Forms]:
-        periods = self.periods
-        width = 2 + max(len(periods), 1)
+        """The sums over all groups. Forms are symmetric, so they travel as upper triangles after their log volume."""
+        width = 2 + max(len(self.periods), 1)
         upper = np.triu_indices(width)
-
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _as_batches(_add_up(_block_sums(batches, ratios, periods)))
-
-        partial = self.groups.where(F.col("fit").isin(*ratios)).drop(self.group).mapInArrow(sum_task, _SUMS_SCHEMA)
-        if self.tasks * sum(map(len, ratios.values())) * len(upper[0]) * 8 > MAX_COLLECTED_BYTES:
-            partial = partial.repartition("fit", "block").mapInArrow(_combine_task, _SUMS_SCHEMA)
-        blocks = sorted(_add_up(_from_batches(partial.toArrow().to_batches())).items())
+        packed_length = 1 + len(upper[0])
+        groups = self.groups.where(F.col("fit").isin(*ratios)).drop(self.group)
+        kernel = partial(_block_sums, ratios=ratios, periods=self.periods)
+        blocks = sum_over_tasks(groups, kernel, self.tasks, packed_length * sum(map(len, ratios.values())))
 
         packed_index = np.zeros((width, width), dtype=int)
-        packed_index[upper] = packed_index.T[upper] = np.arange(1, len(upper[0]) + 1)
+        packed_index[upper] = packed_index.T[upper] = np.arange(1, packed_length)
         forms = {}
         for fit, candidates in ratios.items():
-            sums = np.concatenate([block for key, block in blocks if key[0] == fit]).reshape(len(candidates), -1)
+            own_blocks = [blocks[fit, first] for first in range(0, len(candidates), CANDIDATES_PER_BLOCK)]
+            sums = np.concatenate(own_blocks).reshape(-1, packed_length)
             forms[fit] = Forms(sums[:, 0], sums.take(packed_index, axis=1))
         return forms
 
@@ -181,7 +174,9 @@ def group_lines(batch: pa.RecordBatch, periods: np.ndarray) -> GroupLines:
 def _block_sums(batches: Iterable[pa.RecordBatch], ratios: Mapping[int, np.ndarray], periods: np.ndarray) -> Iterator:
     """For each batch of groups and block of candidates: the sum of log volumes and the packed sum of forms.
 
-    A group's form is linear in the candidate apart from one division, so the sum over groups is a matrix product.
+    A group's volume is 1 plus the candidate's four entries times ``volume_terms``. Its form is the first of
+    ``form_terms`` plus the candidate's first three entries times the others, all divided by that volume. The sum
+    over groups is therefore one matrix product.
     """
     for batch in sliced(split_by(batches, "fit"), GROUPS_PER_BATCH):
         fit = batch["fit"][0].as_py()
@@ -203,25 +198,3 @@ def _block_sums(batches: Iterable[pa.RecordBatch], ratios: Mapping[int, np.ndarr
             terms = (np.reciprocal(volumes) @ form_terms).reshape(len(block), 4, -1)
             forms = terms[:, 0] + np.einsum("ct,ctp->cp", block[:, :3], terms[:, 1:])
             yield (fit, first), np.column_stack([np.log(volumes).sum(axis=1), forms]).ravel()
-
-
-def _add_up(parts: Iterable[tuple[tuple[int, int], np.ndarray]]) -> dict[tuple[int, int], np.ndarray]:
-    totals = {}
-    for key, sums in parts:
-        totals[key] = totals.get(key, 0.0) + sums
-    return totals
-
-
-def _as_batches(totals: Mapping[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for (fit, block), sums in totals.items():
-        yield pa.record_batch({"fit": [fit], "block": [block], "sums": list_array(sums[None])})
-
-
-def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    for batch in batches:
-        for fit, block, sums in zip(*batch.columns):
-            yield (fit.as_py(), block.as_py()), sums.values.to_numpy()
-
-
-def _combine_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _as_batches(_add_up(_from_batches(batches)))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from eventpanel.jobs.draws import multilevel_posterior_draws
-from eventpanel.models import panel, search
+from eventpanel.models import panel, search, sums
 from eventpanel.models.effects import shrink_to_population
 from eventpanel.models.shrinkage import Spread
 from eventpanel.plans import bayes, draws, least_squares
@@ -186,7 +186,9 @@ def test_planted_parameters_are_recovered(spark, tmp_path, monkeypatch):
     for name, value in truth.items():
         assert abs(found[name]["mean"] - value) < 4 * found[name].sd < value / 3
 
-    monkeypatch.setattr(panel, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(panel, "MAX_GROUPS_PER_TASK", 300)
+    monkeypatch.setattr(sums, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(sums, "FAN_IN", 3)
     assert_same_rows(bayes.multilevel_ar1_fit(spark, folder), fitted, relative=1e-4)
 
 
