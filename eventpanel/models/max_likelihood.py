@@ -30,7 +30,7 @@ CONSTANT = 1e-12
 # With few groups or wild values the likelihood has plateaus and several peaks. So one job first scans these scales,
 # relative to sigma, and correlations, and the search then climbs from the best point at each correlation.
 SCANNED_SCALES = np.logspace(-6, 6, 25)
-SCANNED_CORRELATIONS = np.array([-0.999, -0.8, 0.0, 0.8, 0.999])
+SCANNED_CORRELATIONS = np.array([-0.95, -0.6, 0.0, 0.6, 0.95])
 
 
 def max_likelihood(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
