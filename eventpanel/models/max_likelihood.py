@@ -60,11 +60,16 @@ def _is_bounded(panel: Panel) -> bool:
 
 
 def _x_frame(panel: Panel) -> tuple[float, float]:
-    """The centre and scale of x in a typical group, which a wild value in another cannot move."""
-    centre, within, size = panel.groups.selectExpr(
-        "percentile_approx(mean_x, 0.5)", "percentile_approx(nullif(sqrt(sxx / n), 0), 0.5)", "max(abs(mean_x))"
+    """The centre and scale of x in a typical group, which a wild value in another cannot move.
+
+    If x never varies the rows say nothing about slopes. The scale is then infinite, which holds their spread at 0.
+    """
+    centre, within, between = panel.groups.selectExpr(
+        "percentile_approx(mean_x, 0.5)",
+        "percentile_approx(nullif(sqrt(sxx / n), 0), 0.5)",
+        "max(mean_x) - min(mean_x)",
     ).first()
-    return centre, within or size or 1.0
+    return centre, within or between or math.inf
 
 
 def _maximise(profile: Callable[[np.ndarray], list[np.ndarray]], groups: int) -> list[float]:
