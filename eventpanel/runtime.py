@@ -1,11 +1,11 @@
 """What the library needs from a Spark session: settings, shared scratch space and stored intermediate tables."""
 
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cached_property
 from typing import Any
@@ -19,6 +19,7 @@ from eventpanel.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.eventpanel.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -52,7 +53,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    A session that names no such folder gets one in its warehouse, which is removed when the application ends.
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
@@ -60,26 +61,34 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and not current.startswith(f"{files.qualified(spark, configured)}/"):
             context.setCheckpointDir(configured)
         elif not current:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="eventpanel-"))
+            warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+            context.setCheckpointDir(warehouse_scratch(context.master, warehouse))
+            files.remove_on_exit(spark, context.getCheckpointDir())
         return context.getCheckpointDir()
 
 
+def warehouse_scratch(master: str, warehouse: str) -> str:
+    """A scratch folder in the warehouse; an error if that lies on the disk of one machine among several."""
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"{warehouse.rstrip('/')}/_scratch"
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a table can be read by column and has a known size, so Spark broadcasts it exactly when
     it is small. It is removed when the application ends, or earlier by :func:`scratch_scope`.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "table")
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    df.write.options(**(options or {})).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     scope = _scoped_tables.get()
     if scope is None:
         files.remove_on_exit(spark, path)
@@ -107,6 +116,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, path)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each query inside the block when it ends, not at some later garbage collection."""
+    return session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | None = None) -> DataFrame:
     """A few rows as a table that is part of the plan itself, and so needs no task to read."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)) if rows else [], schema)
