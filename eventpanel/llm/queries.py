@@ -1,14 +1,10 @@
 """Ready-made reports on a corpus. Each takes a session and the folder of :mod:`~eventpanel.llm.tables`."""
 
-import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.llm.arrays import flat_values
 from eventpanel.llm.decontamination import find_contamination
 from eventpanel.llm.language_model import score_corpus
 from eventpanel.llm.packing import Capacity, cut_pieces, pack_pieces
@@ -35,11 +31,7 @@ RECORD_OVERHEAD_BYTES = 8
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, number of ids and their CRC-32."""
     docs = read_corpus_table(spark, folder, "documents")
-    files = write_token_files(docs, scratch_folder(spark, "token-files"), end_id=TOKEN_FILE_END_ID)
-    digests = files.documents().mapInArrow(
-        _with_checksums, "doc_id long, shard int, offset long, n_tokens long, ids_crc32 long"
-    )
-    return files.with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return write_token_files(docs, scratch_folder(spark, "token-files"), end_id=TOKEN_FILE_END_ID).checksums()
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,13 +111,6 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, offsets = flat_values(batch["token_ids"])
-        checksums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets.tolist())]
-        yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
-
-
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

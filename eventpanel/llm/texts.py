@@ -14,6 +14,11 @@ from eventpanel.functions.columns import ColumnLike, as_column
 from eventpanel.llm.arrays import binary_array, bounded_slices, offsets_of
 
 BLOCK_BYTES = 4 << 20
+# Spark's default batches suit narrow rows; with whole documents they take hundreds of megabytes in every task.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 8),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 # Parquet settings for intermediate tables with rows of up to megabytes: a reader loads a row group at once.
 LARGE_ROWS = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -71,6 +76,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
     for batch in batches:
         for rows in _block_rows(batch["text"], block_bytes):
             yield batch[rows]
+    release_memory()
 
 
 def text_udf(kernel: Callable[..., pa.Array], returns: str, block_bytes: int = BLOCK_BYTES) -> Callable[..., Column]:
@@ -79,13 +85,22 @@ def text_udf(kernel: Callable[..., pa.Array], returns: str, block_bytes: int = B
     Its first argument is a :func:`utf8` column, which the kernel gets as a list. Others arrive as Arrow arrays.
     """
 
-    def over_blocks(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        blocks = _block_rows(texts, block_bytes)
-        return pa.concat_arrays([kernel(texts[at].to_pylist(), *(other[at] for other in others)) for at in blocks])
+    def over_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *others = batch if isinstance(batch, tuple) else [batch]
+            for rows in _block_rows(texts, block_bytes):
+                yield kernel(texts[rows].to_pylist(), *(other[rows] for other in others))
+        release_memory()
 
     return F.arrow_udf(over_blocks, returns)
 
 
+def release_memory() -> None:
+    """Give what a task has freed back to the system. Spark keeps Python workers, and each would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def replace_spans(text: ColumnLike, spans: Column, replacement: str) -> Column:
     """Replace stretches of a text, given as structs with ``start`` and ``end`` in code points, end exclusive.
 

@@ -6,18 +6,21 @@ within and across the files: ``doc_id``, ``shard``, ``offset`` (ids before it in
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.llm.arrays import list_array
-from eventpanel.llm.texts import ids_and_bytes
+from eventpanel.llm.arrays import flat_values, list_array
+from eventpanel.llm.texts import SMALL_BATCHES, ids_and_bytes
 from eventpanel.llm.tokenizer import encoded_blocks, read_tokenizer
 from eventpanel.operators.ranking import running_total
+from eventpanel.runtime import materialize, session_settings
 
 TOKENS_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 MANIFEST_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, first_token long"
@@ -71,6 +74,16 @@ class TokenFiles:
         joined = rows.join(self.manifest().select("shard", "first_token"), "shard")
         return joined.withColumn("start", F.col("first_token") + F.col("offset")).drop("first_token")
 
+    def checksums(self) -> DataFrame:
+        """Read all files back: each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
+
+        That is the CRC-32 of its ids as little-endian 32-bit integers, by which a copy or a loader can be verified.
+        """
+        schema = "doc_id long, shard int, offset long, n_tokens long, ids_crc32 long"
+        with session_settings(self.spark, SMALL_BATCHES):
+            digests = materialize(self.documents().mapInArrow(_with_checksums, schema))
+        return self.with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
+
 
 def write_token_files(
     docs: DataFrame, folder: str, *, end_id: int, tokenizer: str | None = None, layout: FileLayout = FileLayout()
@@ -101,12 +114,20 @@ def write_token_files(
             written += len(ids)
 
     encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, TOKENS_SCHEMA)
-    encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
+    with session_settings(spark, SMALL_BATCHES):
+        encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
     files = TokenFiles(spark, folder)
     _manifest_of(files.documents()).write.parquet(f"{folder}/manifest")
     return files
 
 
+def _with_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, offsets = flat_values(batch["token_ids"])
+        checksums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets.tolist())]
+        yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
+
+
 def _manifest_of(documents: DataFrame) -> DataFrame:
     shards = documents.groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from eventpanel.llm.arrays import binary_array, flat_values, list_array, offsets_of
-from eventpanel.llm.texts import text_blocks
+from eventpanel.llm.texts import release_memory, text_blocks
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1_000_000
@@ -35,11 +35,15 @@ def encoded_blocks(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each block of a task's rows, the ids of its texts with ``end_id`` after each, and their offsets."""
+    # A task has one core, and each further thread of the library would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for block in text_blocks(batches):
         encoder = encoder or TextEncoder(definition)
         ids, offsets = encoder.encode(block["text"].to_pylist())
         yield block, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    del encoder
+    release_memory()
 
 
 class TextEncoder:
