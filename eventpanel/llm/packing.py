@@ -107,12 +107,13 @@ def pack_pieces(
     alone = stored.withColumn("offset", F.lit(0).cast("long"))
     full, short = alone.where(F.col("length") == capacity.tokens), alone.where(F.col("length") < capacity.tokens)
     pool = F.pmod(F.xxhash64("sequence_id"), F.lit(short.count() // pieces_per_pool + 1))
+    columns = full.columns
 
     def pack_pool(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("length", "descending"), ("sequence_id", "ascending")])
-        openers, offsets = best_fit(members["length"].to_numpy(), capacity)
-        placed = members.select(["row", "length"]).append_column("sequence_id", members["sequence_id"].take(openers))
-        return placed.append_column("offset", pa.array(offsets))
+        lengths, own_ids = members["length"].to_numpy(), members["sequence_id"].to_numpy()
+        order = np.lexsort((own_ids, -lengths))
+        openers, offsets = (placed[np.argsort(order)] for placed in best_fit(lengths[order], capacity))
+        return pa.table([members["row"], lengths, own_ids[order][openers], offsets], columns)
 
     packed = fan_out(short.withColumn("pool", pool), "pool").groupBy("pool").applyInArrow(pack_pool, full.schema)
     return full.unionByName(packed).select("row.*", "sequence_id", "offset")

@@ -4,6 +4,7 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 """
 
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +15,50 @@ from eventpanel.llm.queries import SEQUENCE_CAPACITY, SEQUENCE_END_ID, TOXICITY_
 from eventpanel.llm.secret_scan import SecretLedger
 from eventpanel.llm.simhash import drop_near_duplicates
 from eventpanel.llm.tables import read_corpus_table
+from eventpanel.llm.texts import SMALL_BATCHES
 from eventpanel.llm.toxicity import drop_toxic, fit_toxicity
 from eventpanel.runtime import materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """Have a stage lower the session's batch sizes. They stay low, as its result is computed after it returns."""
+
+    @wraps(stage)
+    def tuned(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        for key, value in SMALL_BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, folder)
+
+    return tuned
+
+
+@in_small_batches
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learn toxicity from those of ``docs`` that have a label, and drop every document that it rejects."""
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, folder, "labels")), TOXICITY_THRESHOLD)
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id from each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the passages of the benchmark out of the texts."""
     return remove_contamination(docs, read_corpus_table(spark, folder, "benchmark"))
 
 
+@in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret by a placeholder."""
     return SecretLedger(spark).redact(docs)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' pieces with their token ids, a checksum of those, and their places in the training sequences."""
     pieces = cut_pieces(docs, SEQUENCE_CAPACITY, end_id=SEQUENCE_END_ID)
