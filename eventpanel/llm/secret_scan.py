@@ -13,7 +13,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpanel.llm.texts import replace_spans, whole_text, with_edited_text
+from eventpanel.llm.texts import one_row_each, replace_spans, whole_text, with_edited_text
 from eventpanel.runtime import materialize, prompt_shuffle_cleanup, scratch_folder
 from eventpanel.sources.store import Store
 
@@ -85,7 +85,8 @@ class SecretLedger:
         addressed = versions.select(F.struct(_blob().alias("blob"), "doc_id").alias("holder"), "text")
         with prompt_shuffle_cleanup(self._spark), self._store.writing() as version:
             unseen = materialize(self._unseen(addressed.select("holder.*")))
-            found = _find_spans(_one_text_each(addressed, unseen), self._rules)
+            # Fetching a text by blob and id keeps all its copies from meeting in one task.
+            found = _find_spans(one_row_each(addressed, unseen, "holder"), self._rules)
             entries = unseen.select("holder.blob", "rule_versions").join(found, "blob", "left")
             entries.write.parquet(version.path("entries"))
         return self._spark.read.schema(ENTRY_SCHEMA).parquet(version.path("entries"))
@@ -101,13 +102,13 @@ class SecretLedger:
         return F.lit([rule.version for rule in self._rules])
 
     def _unseen(self, addresses: DataFrame) -> DataFrame:
-        """For each blob that some rules have not seen: those, a ``holder`` of the blob, and its number of rows."""
-        holders = addresses.groupBy("blob", "doc_id").agg(F.count("*").alias("rows"))
-        blobs = holders.groupBy("blob").agg(F.min(F.struct("rows", "doc_id")).alias("best"))
+        """For each blob that some rules have not seen: those, a ``holder`` of the blob, and its ``count`` of rows."""
+        holders = addresses.groupBy("blob", "doc_id").count()
+        blobs = holders.groupBy("blob").agg(F.min(F.struct("count", "doc_id")).alias("best"))
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         lacking = F.coalesce(F.array_except(self._versions(), "seen"), self._versions()).alias("rule_versions")
         holder = F.struct("blob", "best.doc_id").alias("holder")
-        return blobs.join(seen, "blob", "left").select(holder, "best.rows", lacking).where("size(rule_versions) > 0")
+        return blobs.join(seen, "blob", "left").select(holder, "best.count", lacking).where("size(rule_versions) > 0")
 
     def _with_findings(self, versions: DataFrame, kept: Column) -> DataFrame:
         self.update(versions)
@@ -125,12 +126,6 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _one_text_each(addressed: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The text of each unseen blob, once. Joining on blob and id keeps the copies of a text from meeting in a task."""
-    fetched = addressed.join(unseen, "holder")
-    return fetched.where("rows = 1").union(fetched.where("rows > 1").dropDuplicates(["holder"]))
-
-
 def _find_spans(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``spans`` of each ``blob`` that has any under its ``rule_versions``."""
     by_rule = texts.select("holder.blob", F.explode(F.array(*map(_matches, rules))).alias("found"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from eventpanel.functions.columns import ColumnLike
 from eventpanel.llm.arrays import bounded_slices, flat_values, owners, ranges
 from eventpanel.llm.components import component_roots, spanning_stars
-from eventpanel.llm.texts import text_udf, utf8
+from eventpanel.llm.texts import one_row_each, text_udf, utf8
 from eventpanel.operators.skew import fan_out, join_groups
 from eventpanel.runtime import materialize
 
@@ -69,9 +69,10 @@ def drop_near_duplicates(
 
     A hash of the text settles ties between equal ids, and of repeated rows one stays.
     """
-    leaders = _group_leaders(_stored_fingerprints(docs, shingle_words), max_distance).where("member = leader")
-    rows = docs.select(F.struct("*").alias("row"), _member())
-    return rows.join(leaders, "member", "left_semi").dropDuplicates(["member"]).select("row.*")
+    prints = _stored_fingerprints(docs, shingle_words)
+    leaders = _group_leaders(prints, max_distance).where("member = leader")
+    copies = materialize(prints.groupBy("member").count().join(leaders, "member", "left_semi"))
+    return one_row_each(docs.select(F.struct("*").alias("row"), _member()), copies, "member").select("row.*")
 
 
 def link_fingerprints(
