@@ -6,8 +6,6 @@ Chains that differ in length or hold a null cannot be compared and give nulls.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -15,7 +13,9 @@ from pyspark.sql import DataFrame
 
 from eventpanel.draws import long_chains
 from eventpanel.draws.long_chains import MIN_HALF_FOR_RHAT, MIN_HALF_FOR_SIZES, TAIL_LEVELS, ZERO
-from eventpanel.operators.grouped import apply_by_group
+from eventpanel.functions.normal_quantile import normal_quantiles
+from eventpanel.operators.grouped import summarise_groups
+from eventpanel.operators.skew import size_aware
 
 
 def rhat(draws: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -37,20 +37,24 @@ def effective_sizes(draws: DataFrame, by: Sequence[str]) -> DataFrame:
     return _per_variable(draws, by, _sizes, "ess_bulk DOUBLE, ess_tail DOUBLE", long_chains.effective_sizes)
 
 
+@size_aware
 def _per_variable(
-    draws: DataFrame, by: Sequence[str], statistic: Callable, columns: str, spread: Callable
+    draws: DataFrame, by: Sequence[str], statistic: Callable, columns: str, across_tasks: Callable, *, spread: bool
 ) -> DataFrame:
-    def one_row(variable: pd.DataFrame) -> pd.DataFrame:
+    draws = draws.select(*by, "chain", "iteration", "value")
+    if spread:
+        return across_tasks(draws, by)
+
+    def one_row(variable: pd.DataFrame) -> list:
         chain, iteration, value = (variable[name].to_numpy() for name in ("chain", "iteration", "value"))
         lengths = np.unique_counts(chain).counts
         if np.ptp(lengths) or not np.isfinite(value).all():
             chains = np.empty((len(lengths), 0))
         else:
             chains = value[np.lexsort((iteration, chain))].reshape(len(lengths), -1)
-        return pd.DataFrame([[*(variable[key].iat[0] for key in by), *statistic(chains)]])
+        return [*(variable[key].iat[0] for key in by), *statistic(chains)]
 
-    schema = f"{draws.select(*by).schema.toDDL()}, {columns}"
-    return apply_by_group(draws.select(*by, "chain", "iteration", "value"), by, one_row, schema, partial(spread, by=by))
+    return summarise_groups(draws, by, one_row, f"{draws.select(*by).schema.toDDL()}, {columns}")
 
 
 def _rhat(chains: np.ndarray) -> list:
@@ -100,4 +104,4 @@ def _variances(halves: np.ndarray) -> tuple[float, float]:
 def _normal_scores(values: np.ndarray) -> np.ndarray:
     _, place, ties = np.unique(values, return_inverse=True, return_counts=True)
     shares = (np.cumsum(ties) - (ties - 1) / 2 - 3 / 8) / (values.size + 1 / 4)
-    return np.fromiter(map(NormalDist().inv_cdf, shares.tolist()), float)[place]
+    return normal_quantiles(shares)[place]

@@ -1,19 +1,19 @@
 """The statistics of :mod:`~eventpanel.draws.diagnostics` for variables whose draws are too many for one task.
 
-Ranks come from a distributed sort, and autocovariances from pairs of bounded blocks of each half chain.
+Ranks come from a distributed sort, and autocovariances from a distributed Fourier transform of each half chain.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.functions.distributions import normal_quantile
+from eventpanel.functions.normal_quantile import normal_quantile
 from eventpanel.operators.quantiles import moment_aggregates, percent_levels, summarise
 from eventpanel.operators.ranking import average_rank, row_numbers, running_minimum
-from eventpanel.operators.reshape import stack_tables, to_long, to_wide
+from eventpanel.operators.reshape import to_long, to_wide
 from eventpanel.operators.skew import fan_out, join_groups
 from eventpanel.runtime import group_limit, materialize
 
@@ -71,7 +71,8 @@ def _split(draws: DataFrame, by: Sequence[str], min_half: int, levels: dict[str,
 
 def _with_normal_scores(halves: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     share = F.expr("(rank - 0.375D) / (2 * n * n_chains + 0.25D)")
-    return average_rank(halves, by, "value", "rank", spread=True).withColumn(name, normal_quantile(share))
+    ranked = average_rank(halves, by, "value", "rank", spread=True).withColumn(name, share)
+    return ranked.withColumn(name, normal_quantile(name))
 
 
 def _half_moments(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,7 +88,7 @@ def _variances(half_moments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _sizes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Correlate blocks ever further apart, but only for the series whose sum of autocorrelations has not ended."""
+    """The effective ``size`` of each series that is not constant."""
     length, half = group_limit(series.sparkSession), [*keys, "chain", "half"]
     moments = materialize(_half_moments(series, keys))
     variances = materialize(_variances(moments, keys).dropna(subset="within"))
@@ -96,46 +97,57 @@ def _sizes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*half, F.expr(f"position DIV {length}").alias("block"))
         .agg(F.expr("sort_array(collect_list(struct(position, x - mean AS centred))).centred AS run"))
     )
-    finished, pending, reach = [], variances, 1
-    while True:
-        covariances = _autocovariances(join_groups(blocks, pending, keys, "left_semi"), keys, length, reach)
-        sizes = materialize(_truncated_sums(join_groups(covariances, variances, keys), keys, length))
-        finished.append(sizes.where("ended"))
-        pending, reach = sizes.where("NOT ended"), 4 * reach
-        if pending.isEmpty():
-            return stack_tables(*finished)
-
-
-def _autocovariances(blocks: DataFrame, keys: Sequence[str], length: int, reach: int) -> DataFrame:
-    """The halves' mean autocovariances at lags 2k (``even``) and 2k + 1 (``odd``), as far as ``reach`` blocks tell."""
-
-    @F.pandas_udf("array<double>")
-    def lagged_products(earlier: pd.Series, later: pd.Series) -> pd.Series:
-        return pd.Series(map(_correlate, earlier, later))
-
-    place = [*keys, "chain", "half", "block"]
-    gaps = F.expr(f"explode(sequence(0, least({reach}, (n - 1) DIV {length} - block)))")
-    early = blocks.withColumn("gap", gaps).withColumn("block", F.expr("block + gap")).withColumnRenamed("run", "early")
-    pairs = fan_out(join_groups(early, blocks, place), *place, "gap")
-    first_lag = F.expr(f"gap * {length} + 1 - size(early) AS first_lag")
+    covariances = _autocovariances(join_groups(blocks, variances, keys, "left_semi"), keys, length)
+    return _truncated_sums(join_groups(covariances, variances, keys), keys, length)
+
+
+def _autocovariances(blocks: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """The halves' mean autocovariances at all lags 2k (``even``) and 2k + 1 (``odd``), in n log n time.
+
+    Each block is transformed. A half's spectra are regrouped into bands of frequencies and correlated across the
+    blocks, which gives a spectrum for each ``gap`` between blocks. Transformed back, that holds a block of lags.
+    No step sees much more than a block's worth of numbers in a row. Complex numbers travel as pairs of doubles.
+    """
+
+    def to_bands(run: np.ndarray, bands: int) -> list[np.ndarray]:
+        return [band.view(float) for band in np.array_split(np.fft.rfft(run, 2 * length), bands)]
+
+    def to_gaps(band_by_block: np.ndarray, _: int) -> list[np.ndarray]:
+        spectra = np.stack(band_by_block).view(complex)
+        power = np.abs(np.fft.fft(spectra, 2 * len(spectra), axis=0)) ** 2
+        return list(np.ascontiguousarray(np.fft.ifft(power, axis=0)[: len(spectra)]).view(float))
+
+    def to_lags(bands: np.ndarray, _: int) -> list[np.ndarray]:
+        return [np.roll(np.fft.irfft(np.concatenate(bands).view(complex)), length)]
+
+    half = [*keys, "chain", "half"]
+
+    def split(rows: DataFrame, own: str, kernel: Callable, part: str) -> DataFrame:
+        @F.pandas_udf("array<array<double>>")
+        def parts(runs: pd.Series, bands: pd.Series) -> pd.Series:
+            return pd.Series(map(kernel, runs, bands))
+
+        bands = F.expr(f"least(ceil(n / {length}), {length + 1})")
+        return rows.select(*half, own, F.posexplode_outer(parts("run", bands)).alias(part, "run"))
+
+    def regroup(rows: DataFrame, by: str, order: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(order, "run")))["run"].alias("run")
+        return fan_out(rows, *half, by).groupBy(*half, by).agg(in_order)
+
+    by_band = regroup(split(blocks, "block", to_bands, "band"), "band", "block")
+    by_gap = regroup(split(by_band, "band", to_gaps, "gap"), "gap", "band")
     return (
-        pairs.select(*keys, first_lag, F.posexplode_outer(lagged_products("early", "run")))
-        .selectExpr(*keys, "first_lag + pos AS lag", "col / (2 * n * n_chains) AS share")
-        .where(F.col("lag").between(0, (reach * length + 1) // 2 * 2 - 1))
+        split(by_gap, "gap", to_lags, "only")
+        .select(*keys, "gap", F.posexplode_outer("run"))
+        .selectExpr(*keys, f"(gap - 1L) * {length} + pos AS lag", "col / (2 * n * n_chains) AS share")
+        .where("lag >= 0 AND lag < n")
         .groupBy(*keys, F.expr("lag DIV 2").alias("k"))
         .agg(F.expr("sum(share * (1 - lag % 2)) AS even"), F.expr("sum(share * (lag % 2)) AS odd"))
     )
 
 
-def _correlate(early: np.ndarray, late: np.ndarray) -> np.ndarray:
-    """The sums of ``early[i] * late[i + lag]`` for every lag from ``1 - len(early)`` upward."""
-    lags = len(early) + len(late) - 1
-    padded = 1 << lags.bit_length()
-    return np.fft.irfft(np.fft.rfft(early[::-1], padded) * np.fft.rfft(late, padded), padded)[:lags]
-
-
 def _truncated_sums(covariances: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Each series' effective ``size``, and whether the given lags were enough for its sum to have ``ended``."""
+    """Each series' effective ``size``, from its pairs of autocorrelations up to the first that is not positive."""
     pairs = covariances.selectExpr(
         *keys,
         "k",
@@ -147,6 +159,4 @@ def _truncated_sums(covariances: DataFrame, keys: Sequence[str], length: int) ->
     until_stop, slices = F.expr("IF(stop, 0, pair)"), F.expr(f"k DIV {length}")
     terms = running_minimum(materialize(pairs), keys, ["k"], until_stop, "term", slices)
     time, total = "2 * sum(term) - 1 + greatest(min_by(rho, IF(stop, k, NULL)), 0)", "(2 * n * n_chains)"
-    return terms.groupBy(*keys).agg(
-        F.expr(f"{total} / greatest({time}, 1 / log10({total})) AS size"), F.bool_or("stop").alias("ended")
-    )
+    return terms.groupBy(*keys).agg(F.expr(f"{total} / greatest({time}, 1 / log10({total})) AS size"))

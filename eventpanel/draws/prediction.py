@@ -13,7 +13,8 @@ from eventpanel.functions.numeric import linear_predictor
 from eventpanel.functions.text import captured
 from eventpanel.models.batches import rows_per_batch
 from eventpanel.operators.quantiles import summarise
-from eventpanel.operators.skew import fan_out, salted_join, salts_for, size_aware, split_groups
+from eventpanel.operators.skew import fan_out, join_many_to_many, size_aware, split_groups
+from eventpanel.runtime import materialize
 
 PREDICTION_LEVELS = {"posterior_median": 0.5, **SUMMARY_LEVELS}
 PREDICTION_COLUMNS = ["posterior_mean", "posterior_median", "posterior_sd", *SUMMARY_LEVELS]
@@ -48,9 +49,9 @@ def predict_from_lines(
     """
     rows = rows.select(key, group, F.col(x).alias("_x"))
     if spread:
-        pairs = salted_join(fan_out(lines, *lines.columns), rows, [group], salts_for(lines, [group]))
-        predicted = linear_predictor(["intercept", "slope"], ["_x"])
-        summary = summarise(pairs, [*by, key], predicted, PREDICTION_LEVELS, spread=True)
+        line = linear_predictor(["intercept", "slope"], ["_x"]).alias("_predicted")
+        predicted = materialize(join_many_to_many(lines, rows, [group]).select(*by, key, line))
+        summary = summarise(predicted, [*by, key], "_predicted", PREDICTION_LEVELS, spread=True)
         described = summary.withColumnsRenamed({"n": "n_draws", "mean": "posterior_mean", "sd": "posterior_sd"})
     else:
         describe = F.pandas_udf(_describe_pieces, ", ".join(f"{name} ARRAY<DOUBLE>" for name in PREDICTION_COLUMNS))

@@ -1,4 +1,4 @@
-"""Densities, tail probabilities and quantiles of the distributions that the study uses."""
+"""Densities and tail probabilities of the distributions that the study uses."""
 
 import math
 
@@ -36,11 +36,6 @@ def exponential_density(value: ColumnLike, rate: Column | float) -> Column:
     return F.when(as_column(value) < 0, 0.0).otherwise(F.exp(exponential_log_density(value, rate)))
 
 
-def normal_quantile(probability: ColumnLike) -> Column:
-    """The standard normal quantile function."""
-    return _special("Erf", "erfInv", 2 * as_column(probability) - 1) * math.sqrt(2)
-
-
 def t_two_sided(statistic: ColumnLike, df: ColumnLike) -> Column:
     """The probability that Student's t with ``df`` degrees of freedom exceeds ``statistic`` in size."""
     df, square, half = as_column(df), F.pow(statistic, 2), F.lit(0.5)

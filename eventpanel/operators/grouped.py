@@ -1,36 +1,44 @@
 """Running a user's own pandas function on each group.
 
-Such a function sees a whole group at once, so the group must fit in one task. Where it might not, the caller
-also passes ``oversized``: the same computation on DataFrames, which takes over for the groups that are too large.
+Such a function sees a whole group at once, whatever its size, so the group must fit in one task's memory.
 
-Handing a table to Python costs far more than a small group's own work, so groups travel in bundles.
+Handing a table to Python costs far more than a small group's own work, so groups travel in bundles. A group that is
+as large as a bundle gets one of its own.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from eventpanel.operators.skew import fan_out, oversized_groups
-from eventpanel.runtime import concurrently, shuffle_partitions
+from eventpanel.operators.skew import fan_out
+from eventpanel.runtime import materialize, shuffle_partitions
 
 BUNDLE_ROWS = 20_000
 
 
 def apply_by_group(
-    df: DataFrame,
-    by: Sequence[str],
-    function: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
-    oversized: Callable[[DataFrame], DataFrame] | None = None,
+    df: DataFrame, by: Sequence[str], function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
     """Call ``function`` on each group's rows. It may return any number of rows of ``schema``."""
 
     def on_bundle(rows: pd.DataFrame) -> pd.DataFrame:
         return _stack(map(function, _groups(rows).values()))
 
-    return _apply([df], by, lambda bundles: bundles.applyInPandas(on_bundle, schema), oversized)
+    return _bundles([df], by)[0].applyInPandas(on_bundle, schema)
+
+
+def summarise_groups(
+    df: DataFrame, by: Sequence[str], function: Callable[[pd.DataFrame], Sequence], schema: str
+) -> DataFrame:
+    """Like :func:`apply_by_group` for a function that returns the values of one row, which saves a table per group."""
+
+    def on_bundle(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(map(function, _groups(rows).values()))
+
+    return _bundles([df], by)[0].applyInPandas(on_bundle, schema)
 
 
 def apply_by_cogroup(
@@ -39,7 +47,6 @@ def apply_by_cogroup(
     by: Sequence[str],
     function: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: str,
-    oversized: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call ``function`` on each group's rows from both tables. A group that either table lacks is skipped."""
     if left.select(*by).dtypes != right.select(*by).dtypes:
@@ -49,31 +56,28 @@ def apply_by_cogroup(
         partners = _groups(right_rows)
         return _stack(function(rows, partners[key]) for key, rows in _groups(left_rows).items() if key in partners)
 
-    return _apply([left, right], by, lambda one, other: one.cogroup(other).applyInPandas(on_bundle, schema), oversized)
+    one, other = _bundles([left, right], by)
+    return one.cogroup(other).applyInPandas(on_bundle, schema)
 
 
-def _apply(
-    tables: Sequence[DataFrame],
-    by: Sequence[str],
-    in_tasks: Callable[..., DataFrame],
-    oversized: Callable[..., DataFrame] | None,
-) -> DataFrame:
-    keys = tables[0].select(*by) if len(tables) == 1 else tables[0].select(*by).union(tables[1].select(*by))
-    spark = keys.sparkSession
-    rows, large = concurrently(spark, keys.count, lambda: oversized_groups(keys, by) if oversized else None)
-    bundles = max(rows // BUNDLE_ROWS, 8 * shuffle_partitions(spark))
-    if large is None:
-        return in_tasks(*[_bundled(table, by, bundles) for table in tables])
-    ordinary = in_tasks(*[_bundled(table.where(~large), by, bundles) for table in tables])
-    return ordinary.unionByName(oversized(*[table.where(large) for table in tables]))
-
-
-def _bundled(df: DataFrame, by: Sequence[str], bundles: int) -> GroupedData:
-    # As JSON, keys of any type can be told apart in pandas, nulls included.
+def _bundles(tables: Sequence[DataFrame], by: Sequence[str]) -> list[GroupedData]:
+    """The tables grouped into bundles, with each group in the same bundle in all of them."""
     hashed = F.xxhash64(*by)
-    labelled = df.withColumns({"_group": F.to_json(F.struct(*by, hashed)), "_bundle": F.pmod(hashed, F.lit(bundles))})
-    # Renaming gives a table columns of its own, in case both sides of a cogroup come from the same source.
-    return fan_out(labelled.toDF(*labelled.columns), "_bundle").groupBy("_bundle")
+    sizes = reduce(DataFrame.union, [table.select(hashed.alias("_key")) for table in tables]).groupBy("_key").count()
+    rows, largest = (number or 0 for number in sizes.agg(F.sum("count"), F.max("count")).first())
+    shared = F.pmod(hashed, F.lit(max(rows // BUNDLE_ROWS, 8 * shuffle_partitions(sizes.sparkSession))))
+    large = materialize(sizes.where(F.col("count") >= BUNDLE_ROWS).select("_key")) if largest >= BUNDLE_ROWS else None
+
+    def bundled(df: DataFrame) -> GroupedData:
+        # As JSON, keys of any type can be told apart in pandas, nulls included.
+        df = df.withColumns({"_group": F.to_json(F.struct(*by, hashed)), "_bundle": shared})
+        if large is not None:
+            df = df.join(large, hashed == F.col("_key"), "left")
+            df = df.withColumn("_bundle", F.coalesce("_key", "_bundle")).drop("_key")
+        # Renaming gives a table columns of its own, in case both sides of a cogroup come from the same source.
+        return fan_out(df.toDF(*df.columns), "_bundle").groupBy("_bundle")
+
+    return list(map(bundled, tables))
 
 
 def _groups(bundle: pd.DataFrame) -> dict[str, pd.DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpanel.functions.conditions import within_all
-from eventpanel.operators.skew import fan_out, split_groups
+from eventpanel.operators.skew import fan_out, join_groups, join_many_to_many, split_groups
 
 TILE_ROWS = 512
 
@@ -19,13 +19,20 @@ def collapse_spans(df: DataFrame, by: Sequence[str], least: Sequence[str], great
 
 
 def join_valid_at(
-    facts: DataFrame, spans: DataFrame, on: Sequence[str], at: str, intervals: Sequence[tuple[str, str]]
+    facts: DataFrame,
+    spans: DataFrame,
+    on: Sequence[str],
+    at: str,
+    intervals: Sequence[tuple[str, str]],
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Pair each fact with every row of its key whose ``intervals`` all contain the date ``at``.
 
-    A null bound contains nothing. Spark evaluates the ranges inside the equi-join.
+    A null bound contains nothing. Spark evaluates the ranges inside the equi-join. A caller that knows every key
+    to be small turns off ``hot_keys``, and saves counting them.
     """
-    return facts.join(spans, list(on)).where(within_all(at, intervals))
+    pairs = join_many_to_many(facts, spans, on) if hot_keys else facts.join(spans, list(on))
+    return pairs.where(within_all(at, intervals))
 
 
 def count_overlaps(spans: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
@@ -51,6 +58,29 @@ def count_overlaps(spans: DataFrame, by: Sequence[str], start: str, end: str) ->
     )
 
 
+def shared_days(spans: DataFrame, by: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """Add how many of each span's days another span of its key covers too; 0 for a span without days.
+
+    No two spans are paired. A key's shared days are summed along the calendar, and a span reads off that sum at
+    both of its ends.
+    """
+    changes = F.stack(F.lit(2), F.col(start), F.lit(1), F.date_add(end, 1), F.lit(-1)).alias("_day", "_change")
+    by_day = Window.partitionBy(*by).orderBy("_day")
+    was_shared = F.sum("_change").over(by_day) - F.col("_change") > 1
+    so_far = (
+        spans.where(F.col(start) <= F.col(end))
+        .select(*by, changes)
+        .groupBy(*by, "_day")
+        .agg(F.sum("_change").alias("_change"))
+        .withColumn("_gained", F.when(was_shared, F.datediff("_day", F.lag("_day").over(by_day))).otherwise(0))
+        .select(*by, "_day", F.sum("_gained").over(by_day))
+    )
+    read = spans.withColumns({"_from": F.col(start), "_until": F.date_add(end, 1)})
+    for day in ("_from", "_until"):
+        read = join_groups(read, so_far.toDF(*by, day, f"{day}_sum"), [*by, day], "left")
+    return read.select(*spans.columns, F.expr("int(greatest(_until_sum - _from_sum, 0))").alias(name))
+
+
 def pair_members(df: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     """One row per two members of a group, as structs ``a`` and ``b`` with ``a.member < b.member``.
 

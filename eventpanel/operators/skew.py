@@ -11,7 +11,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.runtime import group_limit, shuffle_partitions
+from eventpanel.runtime import group_limit, materialize, shuffle_partitions
 
 MAX_LISTED_GROUPS = 1_000
 COPIES_PER_PIECE = 256
@@ -23,33 +23,57 @@ def oversized_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
     It may hold for some whole groups of ordinary size as well: for those whose key hash collides, and for
     all of them if the oversized groups are too many to list.
     """
-    sizes = _largest_groups(df, by)
-    if not sizes:
+    sizes = df.groupBy(F.xxhash64(*by)).count().where(F.col("count") > group_limit(df.sparkSession))
+    keys = [key for key, _ in sizes.orderBy("count").take(MAX_LISTED_GROUPS + 1)]
+    if not keys:
         return None
-    return F.lit(True) if len(sizes) > MAX_LISTED_GROUPS else F.xxhash64(*by).isin(*sizes)
+    return F.lit(True) if len(keys) > MAX_LISTED_GROUPS else F.xxhash64(*by).isin(*keys)
 
 
-def salts_for(df: DataFrame, by: Sequence[str]) -> Column | None:
-    """The parts into which :func:`salted_join` splits each key: many if it is hot, else 1. None if no key is hot."""
-    sizes = _largest_groups(df, by)
-    if not sizes:
-        return None
-    parts = min(max(sizes.values()) // group_limit(df.sparkSession) + 1, 4 * shuffle_partitions(df.sparkSession))
-    return F.when(F.xxhash64(*by).isin(*sizes), parts).otherwise(1)
+def salts_for(rows: DataFrame, by: Sequence[str], other: DataFrame | None = None) -> DataFrame | None:
+    """A stored table of all hot keys, with the parts into which :func:`salted_join` splits each. None without any.
+
+    A key is hot if it has more rows than a task is trusted with. Given the ``other`` side of a many-to-many join,
+    it is the pairs that count: adaptive execution looks only at the bytes going in, and would miss them.
+    """
+    key, spark = F.xxhash64(*by).alias("_key"), rows.sparkSession
+    if other is None:
+        sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count("*").alias("work"))
+    else:
+        sides = rows.select(key, F.lit(True).alias("own")).union(other.select(key, F.lit(False)))
+        pairs = F.expr("double(count_if(own)) * count_if(NOT own) AS work")
+        sizes = sides.groupBy("_key").agg(F.count_if("own").alias("rows"), pairs)
+    parts = F.least(F.ceil(F.col("work") / group_limit(spark)), "rows", F.lit(4 * shuffle_partitions(spark)))
+    hot = sizes.select("_key", parts.cast("int").alias("_salts")).where("_salts > 1")
+    return None if hot.isEmpty() else materialize(hot)
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], salts: Column | None, how: str = "inner"
+    rows: DataFrame, other: DataFrame, on: Sequence[str], salts: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that deals a hot key's ``rows`` to many tasks, and copies its ``other`` rows to each."""
+    """An inner or left join that deals a hot key's ``rows`` to many tasks, and copies its ``other`` rows to each.
+
+    ``salts`` is what :func:`salts_for` gives for the columns ``on``.
+    """
     if salts is None:
         return rows.join(other, list(on), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+        counted = side.withColumn("_key", key).join(salts, "_key", "left").fillna(1, "_salts")
+        return fan_out(counted.withColumn("_salt", salt).drop("_key", "_salts"), *on, "_salt")
+
+    dealt = salted(rows, F.pmod(F.hash(*rows.columns), "_salts"))
+    copied = salted(other, F.expr("explode(sequence(0, _salts - 1))"))
     # Spark's size estimates ignore the copies, so it must not be left to broadcast them.
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_many_to_many(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key that is common on both sides is paired by many tasks."""
+    return salted_join(rows, other, on, salts_for(rows, on, other))
+
+
 def size_aware(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Choose the ``spread`` argument of ``operator(df, by, ..., spread)`` group by group.
 
@@ -121,9 +145,3 @@ def repeat_rows(df: DataFrame, index: str | None = None, spread: bool = True) ->
         pieces = fan_out(pieces, *pieces.columns)
     copies = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_PIECE}, copies) - 1))")
     return pieces.withColumn(index or "_copy", copies).drop("copies", "_first", "_copy")
-
-
-def _largest_groups(df: DataFrame, by: Sequence[str]) -> dict[int, int]:
-    """The sizes of the largest oversized groups by the hash of their key: at most one more than can be listed."""
-    sizes = df.groupBy(F.xxhash64(*by)).count().where(F.col("count") > group_limit(df.sparkSession))
-    return dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1))

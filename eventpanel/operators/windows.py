@@ -47,10 +47,21 @@ def trailing_product(factor: ColumnLike, series: WindowSpec, width: int) -> Colu
 
 
 def rolling_product(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], factor: ColumnLike, name: str, width: int
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    factor: ColumnLike,
+    name: str,
+    width: int,
+    *,
+    spread: bool | None = None,
 ) -> DataFrame:
     """Add :func:`trailing_product` as column ``name``. Windows count rows, whatever gaps lie between them."""
-    return with_trailing(df, by, order, width, lambda series: {name: trailing_product(factor, series, width)})
+
+    def product(series: WindowSpec) -> dict[str, Column]:
+        return {name: trailing_product(factor, series, width)}
+
+    return with_trailing(df, by, order, width, product, spread=spread)
 
 
 def prune_contained(df: DataFrame, by: Sequence[str], order: Sequence[str], start: str, end: str) -> DataFrame:

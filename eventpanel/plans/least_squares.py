@@ -15,6 +15,8 @@ from eventpanel.response.out_of_sample import TRUTH, folds_by_id, least_squares_
 from eventpanel.response.single_firm import coefficient_variation, firm_lines, labelled_coefficients
 from eventpanel.response.study import ResponseStudy
 
+TEST_FROM = date(2006, 1, 1)
+
 
 def ols_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One earnings response coefficient for all centred events, with its intercept and their tests."""
@@ -64,17 +66,23 @@ def likelihood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's influence on its firm's line, computed by a pandas function that runs once per firm."""
     events = read_events(spark, data_dir).select(EVENT, FIRM, SURPRISE, RETURN)
-    return grouped.apply_by_group(
-        events, [FIRM], diagnostics.influence, diagnostics.INFLUENCE_SCHEMA, diagnostics.influence_across_tasks
-    )
+    return grouped.apply_by_group(events, [FIRM], diagnostics.influence, diagnostics.INFLUENCE_SCHEMA)
+
+
+def event_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's influence on its firm's line in column arithmetic, for firms with any number of events."""
+    return diagnostics.influence_across_tasks(read_events(spark, data_dir))
 
 
-def apply_by_cogroup(spark: SparkSession, data_dir: str, test_from: date = date(2006, 1, 1)) -> DataFrame:
+def apply_by_cogroup(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """How well each firm's early line predicts its later events, by a pandas function on both sets of rows."""
-    events, early = read_events(spark, data_dir), F.col("ea_date") < test_from
-    train, test = (events.where(side).select(FIRM, SURPRISE, RETURN) for side in (early, ~early))
-    function, schema = diagnostics.holdout_errors, diagnostics.HOLDOUT_SCHEMA
-    return grouped.apply_by_cogroup(train, test, [FIRM], function, schema, diagnostics.holdout_errors_across_tasks)
+    train, test = _early_and_late(spark, data_dir, test_from)
+    return grouped.apply_by_cogroup(train, test, [FIRM], diagnostics.holdout_errors, diagnostics.HOLDOUT_SCHEMA)
+
+
+def holdout_errors(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+    """How well each firm's early line predicts its later events, for firms with any number of events."""
+    return diagnostics.holdout_errors_across_tasks(*_early_and_late(spark, data_dir, test_from))
 
 
 def cv_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +93,8 @@ def cv_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_metrics_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the out-of-fold least-squares predictions, fold by fold."""
     return regression_metrics(cv_ols(spark, data_dir), TRUTH, "ols_pred", ["fold"])
+
+
+def _early_and_late(spark: SparkSession, data_dir: str, test_from: date) -> list[DataFrame]:
+    events, early = read_events(spark, data_dir), F.col("ea_date") < test_from
+    return [events.where(side).select(FIRM, SURPRISE, RETURN) for side in (early, ~early)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpanel.sample import EventStudy
-from eventpanel.sample.links import shared_tickers
+from eventpanel.sample.links import ambiguous_days, shared_tickers
 
 
 def link_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def build_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def reused_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of tickers that stand for several securities, with the days on which two of them overlap."""
     return shared_tickers(EventStudy.from_folder(spark, data_dir).link_spans)
+
+
+def ambiguous_link_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same audit with one row per link, so that it stays linear however many securities share a ticker."""
+    return ambiguous_days(EventStudy.from_folder(spark, data_dir).link_spans)

@@ -54,3 +54,17 @@ SELECT ticker, a.permno AS permno_a, b.permno AS permno_b,
 FROM valid a JOIN valid b USING (ticker)
 WHERE a.permno < b.permno
 """
+
+AMBIGUOUS_LINK_DAYS_SQL = f"""
+WITH pruned_links AS ({LINK_SPANS_PRUNED_SQL}),
+link_days AS (
+    SELECT ticker, permno, unnest(generate_series(fdate_i, ldate_i, INTERVAL 1 DAY)) AS day, fdate_c, ldate_c
+    FROM pruned_links
+),
+valid_days AS (
+    SELECT ticker, permno, count(*) OVER (PARTITION BY ticker, day) AS links
+    FROM link_days WHERE day BETWEEN fdate_c AND ldate_c
+)
+SELECT ticker, permno, count(links)::INT AS days, count(CASE WHEN links > 1 THEN 1 END)::INT AS shared_days
+FROM pruned_links LEFT JOIN valid_days USING (ticker, permno) GROUP BY ticker, permno
+"""

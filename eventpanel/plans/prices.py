@@ -28,7 +28,8 @@ def screen_min_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_compound_return(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Each security's gross return over its last five trading rows; null if any of them is missing."""
     factors = _prices(spark, data_dir).selectExpr("permno", "date", "1 + ret AS factor")
-    return rolling_product(factors, ["permno"], ["date"], "factor", "gross_return", rows).drop("factor")
+    # The calendar bounds a security's rows, so there is no need to count them.
+    return rolling_product(factors, ["permno"], ["date"], "factor", "gross_return", rows, spread=False).drop("factor")
 
 
 def build_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:

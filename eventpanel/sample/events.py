@@ -17,7 +17,14 @@ from eventpanel.runtime import local_table, materialize
 from eventpanel.sample.actuals import ANNOUNCEMENT, STANDARD_FILING
 from eventpanel.sample.forecasts import median_forecast
 from eventpanel.sample.links import COMPANY_SPAN, usable_company_links
-from eventpanel.sample.prices import EVENT_WINDOW, market_returns, market_values, on_days, window_returns
+from eventpanel.sample.prices import (
+    EVENT_WINDOW,
+    counted_window_returns,
+    market_returns,
+    market_values,
+    on_days,
+    window_returns,
+)
 
 # Surprises are scaled by the price this many weekdays from the announcement, just ahead of the event window.
 PRICE_OFFSET = -2
@@ -36,19 +43,27 @@ def event_consensus(fresh: DataFrame, counts: dict[str, Column] | None = None) -
     return median_forecast(fresh, ANNOUNCEMENT, sums).select(*ANNOUNCEMENT, "median_fcast_eps", *counts)
 
 
-def counted_surprises(consensus: DataFrame, panel: DataFrame) -> DataFrame:
+def event_days(consensus: DataFrame, panel: DataFrame) -> DataFrame:
+    """The panel's rows that hold an announcement's prior price or its window return, from one pass over the panel."""
+    # A row is labelled with the day that its window belongs to, so the day of the price is sought by its label too.
+    price_label = add_business_days("ea_date", PRICE_OFFSET - EVENT_WINDOW[1])
+    labels = F.explode(F.array(next_business_day("ea_date"), price_label)).alias("ea_match_date")
+    return on_days(counted_window_returns(panel), consensus.select("permno", labels), "ea_match_date")
+
+
+def counted_surprises(consensus: DataFrame, days: DataFrame) -> DataFrame:
     """Scale each surprise by the price on exactly the second weekday before; without that price it is dropped."""
     dated = consensus.withColumn("two_days_bef_ea", add_business_days("ea_date", PRICE_OFFSET))
-    prices = panel.selectExpr("permno", "date AS two_days_bef_ea", "price", "copies")
-    priced = dated.join(on_days(prices, dated, "two_days_bef_ea"), ["permno", "two_days_bef_ea"])
+    prices = days.groupBy("permno", F.expr("date AS two_days_bef_ea"), "price").agg(F.sum("copies").alias("copies"))
+    priced = dated.join(prices, ["permno", "two_days_bef_ea"])
     surprise = scaled_surprise("actual_eps", "median_fcast_eps", "price")
     return priced.withColumn("earn_surp", surprise).dropna(subset="earn_surp").select(*SURPRISE_COLUMNS, "copies")
 
 
-def counted_events(surprises: DataFrame, returns: DataFrame) -> DataFrame:
+def counted_events(surprises: DataFrame, days: DataFrame) -> DataFrame:
     """Attach the abnormal return about each announcement, taking one made on a weekend to be made on Monday."""
     dated = surprises.withColumn("ea_match_date", next_business_day("ea_date"))
-    windows = on_days(returns, dated, "ea_match_date").withColumnRenamed("copies", "_windows")
+    windows = days.selectExpr("permno", "ea_match_date", "ab_ev_ret", "copies AS _windows")
     paired = dated.join(windows.dropna(subset="ab_ev_ret"), ["permno", "ea_match_date"])
     return paired.selectExpr(*EVENT_COLUMNS, "copies * _windows AS copies")
 
@@ -103,12 +118,17 @@ def filing_returns(
         .withColumns({"ea_match_date": next_business_day("rdq"), "_priced": add_business_days("rdq", PRICE_OFFSET)})
         .withColumn("_closed", add_business_days("ea_match_date", EVENT_WINDOW[1]))
     )
-    days = market_values(daily)
+    market = market_returns(market_index).withColumn("market_day", F.lit(True))
+    securities = events.select("permno").distinct()
+    traded = market_values(daily).join(market, "date", "left").join(securities, "permno").repartition("permno")
+    # A day on which the market has no return still has a price, but takes no place in the market days' windows.
+    windows = window_returns(traded, by=("permno", "market_day"))
+    wanted = events.select("permno", F.explode(F.array("_priced", "_closed")).alias("date"))
+    days = on_days(windows.select("permno", "date", "price", "market_day", "ab_ev_ret"), wanted, "date")
     prices = days.selectExpr("permno", "date AS _priced", "price")
-    market_days = days.join(market_returns(market_index), "date")
-    windows = window_returns(market_days).selectExpr("permno", "date AS _closed", "ab_ev_ret")
+    returns = days.where("market_day").selectExpr("permno", "date AS _closed", "ab_ev_ret")
     return (
-        events.join(on_days(prices, events, "_priced"), ["permno", "_priced"], "left")
-        .join(on_days(windows, events, "_closed"), ["permno", "_closed"], "left")
+        events.join(prices, ["permno", "_priced"], "left")
+        .join(returns, ["permno", "_closed"], "left")
         .select(*key, "price", "ea_match_date", "ab_ev_ret")
     )

@@ -11,7 +11,6 @@ from eventpanel.functions.numeric import finite
 from eventpanel.operators.quantiles import summarise
 from eventpanel.operators.selection import latest_per_key, require_coverage
 from eventpanel.operators.skew import join_groups, salted_join, salts_for
-from eventpanel.runtime import materialize
 from eventpanel.sample.prices import on_days
 
 # The vendor's codes for a dollar forecast of a domestic firm's earnings per share in the current quarter.
@@ -81,9 +80,9 @@ def adjust_for_splits(fresh: DataFrame, panel: DataFrame) -> DataFrame:
     """
     days = {"ea_date": "_announced", "forecast_date": "_made"}
     wanted = fresh.select("permno", F.explode(F.array(*days)).alias("date"))
-    factors = materialize(on_days(panel, wanted, "date").select("permno", "date", "cfacshr"))
-    both, salts = fresh, salts_for(fresh, ["permno"])
+    factors, both = on_days(panel.select("permno", "date", "cfacshr"), wanted, "date"), fresh
     for day, name in days.items():
-        both = salted_join(both, factors.toDF("permno", day, name), ["permno", day], salts, "left")
+        key = ["permno", day]
+        both = salted_join(both, factors.toDF(*key, name), key, salts_for(fresh, key), "left")
     ratio = F.expr("coalesce(try_divide(_announced, _made), 1)")
     return both.withColumns({"forecast": F.col("forecast") * ratio, "adjusted": ratio != 1}).drop(*days.values())

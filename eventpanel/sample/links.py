@@ -13,7 +13,8 @@ from eventpanel.functions.calendar import days_spanned
 from eventpanel.functions.conditions import has_codes, recode, within_all
 from eventpanel.functions.text import matches
 from eventpanel.operators.cleaning import fill_missing
-from eventpanel.operators.intervals import collapse_spans, pair_members
+from eventpanel.operators.intervals import collapse_spans, pair_members, shared_days
+from eventpanel.operators.skew import join_many_to_many, salted_join, salts_for
 from eventpanel.operators.windows import prune_contained
 from eventpanel.runtime import materialize
 
@@ -47,7 +48,7 @@ def score_links(forecast_ids: DataFrame, security_names: DataFrame) -> DataFrame
     security_spans = collapse_spans(securities, ["permno", "cusip"], ["fdate_c"], ["ldate_c", "lname_c"])
     overlap = F.expr("ldate_i >= fdate_c AND ldate_c >= fdate_i")
     score = recode([(overlap, 0), (~overlap & F.expr("lname_i = lname_c"), 1)])
-    pairs = ticker_spans.join(security_spans, "cusip")
+    pairs = salted_join(ticker_spans, security_spans, ["cusip"], salts_for(tickers, ["cusip"], securities))
     return pairs.select("ticker", "permno", "cusip", *_SPANS_AND_NAMES, score.alias("score")).dropna(subset="score")
 
 
@@ -76,21 +77,15 @@ def usable_company_links(company_links: DataFrame) -> DataFrame:
 
 def link_companies(company_links: DataFrame, spans: DataFrame) -> DataFrame:
     """Extend ticker-security spans to the companies whose link has no start or covers the end of either span."""
-    pairs = usable_company_links(company_links).join(spans, "permno")
+    pairs = join_many_to_many(usable_company_links(company_links), spans, ["permno"])
     fitting = F.isnull("linkdt") | within_all("ldate_i", [COMPANY_SPAN]) | within_all("ldate_c", [COMPANY_SPAN])
     return pairs.where(fitting).select("gvkey", "liid", "permno", "ticker", *COMPANY_SPAN, *_SPANS_AND_NAMES)
 
 
 def shared_tickers(spans: DataFrame) -> DataFrame:
     """For every two securities under one ticker, the days on which each link is valid and on which both are."""
-    valid = spans.selectExpr(
-        "ticker",
-        "permno",
-        "IF(fdate_i <= ldate_i AND fdate_c <= ldate_c, greatest(fdate_i, fdate_c), NULL) AS first_day",
-        "least(ldate_i, ldate_c) AS last_day",
-    )
     both_from = F.expr("IF(isnull(a.first_day) OR isnull(b.first_day), NULL, greatest(a.first_day, b.first_day))")
-    return pair_members(valid, ["ticker"], "permno").select(
+    return pair_members(_valid_days(spans), ["ticker"], "permno").select(
         "ticker",
         F.col("a.permno").alias("permno_a"),
         F.col("b.permno").alias("permno_b"),
@@ -98,3 +93,18 @@ def shared_tickers(spans: DataFrame) -> DataFrame:
         days_spanned("b.first_day", "b.last_day").alias("days_b"),
         days_spanned(both_from, F.least("a.last_day", "b.last_day")).alias("overlap_days"),
     )
+
+
+def ambiguous_days(spans: DataFrame) -> DataFrame:
+    """For every link, the ``days`` on which it is valid, and those on which its ticker has another security too."""
+    counted = shared_days(_valid_days(spans), ["ticker"], "first_day", "last_day", "shared_days")
+    return counted.select("ticker", "permno", days_spanned("first_day", "last_day").alias("days"), "shared_days")
+
+
+def _valid_days(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr(
+        "ticker",
+        "permno",
+        "IF(fdate_i <= ldate_i AND fdate_c <= ldate_c, greatest(fdate_i, fdate_c), NULL) AS first_day",
+        "least(ldate_i, ldate_c) AS last_day",
+    )

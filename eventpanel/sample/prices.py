@@ -1,7 +1,7 @@
 """The daily security panel and its event-window returns.
 
-A security has at most one row per day, so the calendar bounds its rows and no security can be a hot key. Every
-join here is on the security alone, which lets the daily table keep one partitioning through all the steps.
+A security has at most one row per day, so the calendar bounds its rows and no security can be a hot key. The
+daily table therefore keeps one partitioning, by security, through all the steps.
 """
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -13,6 +13,7 @@ from eventpanel.functions.numeric import finite
 from eventpanel.operators.intervals import count_overlaps, join_valid_at
 from eventpanel.operators.selection import groups_above, screen_group_min
 from eventpanel.operators.windows import trailing_product, with_trailing
+from eventpanel.runtime import materialize, session_settings
 
 # Common shares on the three main exchanges, outside the regulated and financial industries.
 COMMON_SHARES = {"shrcd": (10, 11), "exchcd": (1, 2, 3), "primexch": ("N", "A", "Q")}
@@ -27,6 +28,9 @@ EVENT_WINDOW = (-1, 3)
 
 PRICE_COLUMNS = ["permno", "date", "ret", "price", "mve", "cfacshr"]
 
+# Lets a join on security and day use a partitioning by security alone.
+KEEP_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def market_values(daily: DataFrame) -> DataFrame:
     """Clean daily rows: ``price`` without the sign that marks a mere quote, and market value ``mve``."""
@@ -64,9 +68,9 @@ def fill_delisting_returns(prices: DataFrame, delist: DataFrame) -> DataFrame:
 
 
 def on_days(days: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
-    """The rows of ``days`` whose security and ``day`` occur in ``wanted``."""
-    calendars = wanted.groupBy(F.col("permno").alias("_permno")).agg(F.collect_set(day).alias("_days"))
-    return days.join(calendars, F.expr(f"permno = _permno AND array_contains(_days, {day})"), "left_semi")
+    """The rows of ``days`` whose security and ``day`` occur in ``wanted``, as a stored table."""
+    with session_settings(days.sparkSession, KEEP_PARTITIONING):
+        return materialize(days.join(wanted.select("permno", day).distinct(), ["permno", day], "left_semi"))
 
 
 def screen_prices(prices: DataFrame, period: Period) -> DataFrame:
@@ -89,12 +93,15 @@ def counted_panel(
 ) -> DataFrame:
     """One row per security and market day of the period inside :func:`eligible_spans`, with the span's ``copies``."""
     days = market_values(daily.where(period.contains("date"))).join(market_returns(market_index), "date")
-    listed = join_valid_at(days, spans, ["permno"], "date", [("namedt", "nameendt")])
+    listed = join_valid_at(days, spans, ["permno"], "date", [("namedt", "nameendt")], hot_keys=False)
     return fill_delisting_returns(listed, delist).select(*PRICE_COLUMNS, "mkt_ret", "copies")
 
 
 def window_returns(
-    days: DataFrame, window: tuple[int, int] = EVENT_WINDOW, order: tuple[str, ...] = ("date",)
+    days: DataFrame,
+    window: tuple[int, int] = EVENT_WINDOW,
+    order: tuple[str, ...] = ("date",),
+    by: tuple[str, ...] = ("permno",),
 ) -> DataFrame:
     """Add ``ab_ev_ret``, the compounded ``ret`` less the compounded ``mkt_ret`` of the window ending at each row.
 
@@ -107,7 +114,7 @@ def window_returns(
         own, market = (trailing_product(1 + F.col(name), series, width) for name in ("ret", "mkt_ret"))
         return {"ea_match_date": add_business_days("date", -window[1]), "ab_ev_ret": own - market}
 
-    return with_trailing(days, ["permno"], order, width, abnormal, spread=False)
+    return with_trailing(days, by, order, width, abnormal, spread=False)
 
 
 def counted_window_returns(panel: DataFrame, window: tuple[int, int] = EVENT_WINDOW) -> DataFrame:
@@ -120,4 +127,4 @@ def counted_window_returns(panel: DataFrame, window: tuple[int, int] = EVENT_WIN
     expanded = panel.withColumn("_nth", F.expr(f"explode(sequence(1L, least(copies, {width})))"))
     copies = F.expr(f"IF(_nth = {width}, copies - {width - 1}, 1) AS copies")
     returns = window_returns(expanded, window, ("date", "_nth"))
-    return returns.select("permno", "date", "ea_match_date", "ab_ev_ret", copies)
+    return returns.select("permno", "date", "price", "ea_match_date", "ab_ev_ret", copies)

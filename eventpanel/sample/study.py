@@ -82,13 +82,19 @@ class EventStudy:
 
     @built_once
     def latest_forecasts(self) -> DataFrame:
-        """Each broker's last forecast of each quarter. This is the only scan of the largest table."""
+        """Each broker's last forecast of each quarter, for all tickers."""
         return materialize(forecasts.latest_by_broker(self.source("forecasts"), self.period))
 
+    @built_once
+    def linked_forecasts(self) -> DataFrame:
+        """The same for linked tickers alone; the others are dropped before the largest table is shuffled."""
+        linked = restrict_to(self.source("forecasts"), self.link_table, ["ticker"])
+        return materialize(forecasts.latest_by_broker(linked, self.period))
+
     @built_once
     def counted_pairs(self) -> DataFrame:
         """Announcements paired with the forecasts that were still fresh."""
-        announcements, latest = self._together(lambda: self.counted_announcements, lambda: self.latest_forecasts)
+        announcements, latest = self._together(lambda: self.counted_announcements, lambda: self.linked_forecasts)
         return materialize(forecasts.fresh_pairs(announcements, latest))
 
     @built_once
@@ -97,18 +103,21 @@ class EventStudy:
         medians = events.event_consensus(self._adjusted_pairs if self.split_adjust else self.counted_pairs)
         return forecasts.still_covered(materialize(medians), "num_forecasts", "_pairs").drop("_pairs")
 
+    @built_once
+    def event_days(self) -> DataFrame:
+        """The prices and window returns that the announcements need. This is the only shuffle of the daily table."""
+        return events.event_days(*self._together(lambda: self.consensus, lambda: self.counted_panel))
+
     @built_once
     def counted_surprises(self) -> DataFrame:
         """Price-scaled earnings surprises."""
-        consensus, panel = self._together(lambda: self.consensus, lambda: self.counted_panel)
-        return materialize(events.counted_surprises(consensus, panel))
+        days = self.event_days
+        return materialize(events.counted_surprises(self.consensus, days))
 
     @built_once
     def untrimmed_events(self) -> DataFrame:
         """Surprises with their abnormal returns, repeats spelled out."""
-        surprises = self.counted_surprises
-        returns = prices.counted_window_returns(self.counted_panel)
-        return materialize(repeat_rows(events.counted_events(surprises, returns)))
+        return materialize(repeat_rows(events.counted_events(self.counted_surprises, self.event_days)))
 
     @built_once
     def trimmed_events(self) -> DataFrame:
@@ -129,7 +138,7 @@ class EventStudy:
 
     def abnormal_returns(self) -> DataFrame:
         """The abnormal return of the window that ends at each row of the daily panel."""
-        return self._repeat_days(prices.counted_window_returns(self.counted_panel))
+        return self._repeat_days(prices.counted_window_returns(self.counted_panel).drop("price"))
 
     def split_comparison(self) -> DataFrame:
         """Each surprise beside what it would be with forecasts restated for stock splits."""

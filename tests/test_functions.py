@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventpanel.functions import calendar, conditions, distributions, numeric, text
+from eventpanel.functions.normal_quantile import normal_quantile, normal_quantiles
 
 
 def evaluate(spark, *columns):
@@ -70,9 +71,14 @@ def test_densities(spark):
     ) == pytest.approx([NormalDist(0.5, 4).pdf(1), -5000 - math.log(4 * math.sqrt(2 * math.pi)), 1 / 21 / math.e, 0])
 
 
+def test_normal_quantiles_of_an_array_far_into_the_tails():
+    levels = np.concatenate([np.logspace(-200, -0.4, 300), np.linspace(0.001, 0.999, 300)])
+    assert normal_quantiles(levels) == pytest.approx([NormalDist().inv_cdf(level) for level in levels], rel=1e-13)
+
+
 def test_normal_quantile(spark):
     levels = [1e-7, 0.01, 0.5, 0.8, 0.99999]
-    found = evaluate(spark, *[distributions.normal_quantile(F.lit(level)) for level in levels])
+    found = evaluate(spark, *[normal_quantile(F.lit(level)) for level in levels])
     assert found == pytest.approx([NormalDist().inv_cdf(level) for level in levels], abs=1e-9)
 
 

@@ -2,11 +2,16 @@
 
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventpanel.operators import grouped
 from eventpanel.operators.selection import require_coverage
+from eventpanel.operators.skew import join_many_to_many, salts_for
 from eventpanel.plans import bayes, draws, earnings, events, least_squares, prices
+from eventpanel.sample import EventStudy
+from eventpanel.sample import prices as price_steps
 from tests.support import setting
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -64,3 +69,39 @@ def test_a_hot_key_is_split_when_group_values_are_joined_back(spark):
         covered = require_coverage(rows, ["key"], 3, "size")
         assert covered.toArrow().num_rows == 300_000
         assert "skew=true" in plan_of(covered)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_paired_by_many_tasks(spark):
+    left, right = (spark.range(3_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
+    pairs = join_many_to_many(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+    totals = [F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b"))]
+    assert pairs.agg(*totals).first() == left.join(right, "key").agg(*totals).first()
+    assert pairs.groupBy("task").count().agg(F.max("count")).first()[0] < 1_000**2 / 2
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, tiny_tasks):
+    assert salts_for(spark.range(30_000).selectExpr("id % 1500 AS key"), ["key"]).where("_salts = 3").count() == 1_500
+
+
+def test_a_users_function_gets_whole_groups_of_any_size(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(grouped, "BUNDLE_ROWS", 50)
+    rows = spark.range(200).selectExpr("IF(id < 180, NULL, id % 2) AS key")
+    alone = grouped.apply_by_group(rows, ["key"], lambda own: pd.DataFrame({"n": [len(own)]}), "n INT")
+    paired = grouped.apply_by_cogroup(rows, rows, ["key"], lambda a, b: pd.DataFrame({"n": [len(a) + len(b)]}), "n INT")
+    assert sorted(row.n for row in alone.union(paired).collect()) == [10, 10, 20, 20, 180, 360]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [lambda spark, folder: EventStudy.from_folder(spark, folder).untrimmed_events, earnings.filing_event_returns],
+    ids=["event sample", "filing returns"],
+)
+def test_daily_prices_are_shuffled_by_security_once(spark, small_dir, monkeypatch, query):
+    plans, store = [], price_steps.materialize
+    monkeypatch.setattr(price_steps, "materialize", lambda days: plans.append(plan_of(days)) or store(days))
+    with setting(spark, NO_BROADCASTS):
+        assert "daily.parquet" not in plan_of(query(spark, small_dir))
+    (plan,) = plans
+    # The daily table is the leftmost input, so all that is printed before its scan lies on its way.
+    above, _ = plan.split("daily.parquet")
+    assert len(re.findall(r"Exchange hashpartitioning\(permno", above)) == 1
