@@ -6,6 +6,8 @@ and travel with the tasks; the groups stay partitioned.
 
 import math
 from collections.abc import Mapping
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,20 @@ from eventpanel.models.shrinkage import Spread, Update, update_line
 from eventpanel.operators.moments import MOMENTS, line_moments
 from eventpanel.operators.ols import lines_from_moments
 from eventpanel.operators.quantiles import percent_levels
-from eventpanel.operators.skew import fan_out, join_groups
+from eventpanel.operators.skew import fan_out, join_groups, salted_join, salts_for
 
 EFFECT_LEVELS = percent_levels(5, 25, 75, 95)
 EFFECT_STATISTICS = ["posterior_mean", "posterior_sd", *EFFECT_LEVELS]
 
 
+class FittedGroups(NamedTuple):
+    """What predictions need of a panel: its moments per ``fit`` and ``group``, and its periods if it has a trend."""
+
+    moments: DataFrame
+    group: str
+    periods: np.ndarray
+
+
 def describe_lines(panel: Panel, population: Population) -> DataFrame:
     """Two rows per group, ``term`` 'intercept' and 'slope', describing the posteriors of its ``b0`` and ``b1``."""
     periods = panel.periods
@@ -61,16 +71,29 @@ def describe_period_slopes(panel: Panel, population: Population) -> DataFrame:
 
 
 def describe_predictions(
-    panel: Panel, populations: Mapping[int, Population], rows: DataFrame, key: str, x: str
+    fitted: FittedGroups, populations: Mapping[int, Population], rows: DataFrame, x: str
 ) -> DataFrame:
-    """Add the posterior of ``b0 + b1 x`` under each row's ``fit``, and the rows ``n_train`` that it rests on."""
-    periods, levels = panel.periods, {"posterior_median": 0.5, **EFFECT_LEVELS}
+    """Add the posterior of ``b0 + b1 x`` under each row's ``fit``, and the rows ``n_train`` that it rests on.
 
-    def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
-        line = _line_posteriors(batch, populations[batch["fit"][0].as_py()], periods)
-        return mixture_summary(*line.at(*column_vectors(batch, x)), levels.values())
+    With a trend, the slope includes that of the period which lies ``ahead`` periods after the last fitted one.
+    """
+    periods, levels = fitted.periods, {"posterior_median": 0.5, **EFFECT_LEVELS}
 
-    trained = fan_out(join_groups(rows, panel.groups, ["fit", panel.group], "left").fillna(0, MOMENTS), key)
+    def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
+        population, (at,) = populations[batch["fit"][0].as_py()], column_vectors(batch, x)
+        _, first, owner = np.unique(batch["_group"].to_numpy(), return_index=True, return_inverse=True)
+        lines = _line_posteriors(batch.take(first), population, periods)
+        mean, variance = Update(*[part[owner] for part in lines[:-2]], volume=None, misfit=None).at(at)
+        if len(periods):
+            carried = population.rho ** column_vectors(batch, "ahead")[0]
+            mean += at * carried * population.coefficients[:, -1]
+            variance += (at * population.sig_t) ** 2 * (1 - carried**2) / (1 - population.rho**2)
+        return mixture_summary(mean, variance, levels.values())
+
+    on = ["fit", fitted.group]
+    salts = salts_for(rows, on)
+    joined = salted_join(fan_out(rows, *on) if salts is None else rows, fitted.moments, on, salts, "left")
+    trained = joined.fillna(0, MOMENTS).withColumn("_group", F.xxhash64(fitted.group)).sortWithinPartitions(*on)
     size = max((population.size for population in populations.values()), default=1)
     names = ["posterior_mean", "posterior_sd", *levels]
     described = compute_columns(trained, [*rows.columns, "n"], names, summarise, size, split="fit")
@@ -79,22 +102,18 @@ def describe_predictions(
 
 def draw_lines(panel: Panel, population: Population, seed: int, group_ids: DataFrame) -> DataFrame:
     """The rows of ``group_ids`` with the arrays ``b0`` and ``b1``: one line of the group per population draw."""
-    periods = panel.periods
-
-    def draw(batch: pa.RecordBatch) -> list[np.ndarray]:
-        line = _line_posteriors(batch, population, periods)
-        shared, own = np.hsplit(keyed_normals(seed, batch["key"].to_numpy(), 2 * population.size), 2)
-        slope_sd = np.sqrt(line.slope_variance)
-        shared_sd = line.covariance / slope_sd
-        own_sd = np.sqrt(np.maximum(line.height_variance - shared_sd**2, 0))
-        slope = line.slope + slope_sd * shared
-        return [line.height + shared_sd * shared + own_sd * own - slope * line.mean_x, slope]
-
+    draw = partial(drawn_lines, population=population, periods=panel.periods, seed=seed)
     groups = fan_out(join_groups(panel.groups, group_ids, [panel.group]), panel.group)
     keyed = groups.withColumn("key", F.xxhash64(panel.group))
     return compute_columns(keyed, group_ids.columns, ["b0", "b1"], draw, population.size, arrays=True)
 
 
+def drawn_lines(batch: pa.RecordBatch, population: Population, periods: np.ndarray, seed: int) -> list[np.ndarray]:
+    """For a batch of groups with a ``key`` each, an intercept and a slope per population draw."""
+    normals = np.hsplit(keyed_normals(seed, batch["key"].to_numpy(), 2 * population.size), 2)
+    return _line_posteriors(batch, population, periods).draw(*normals)
+
+
 def shrink_to_population(
     df: DataFrame, group: str, x: str, y: str, mu1: float, mu2: float, spread: Spread
 ) -> DataFrame:

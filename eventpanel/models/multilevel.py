@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.models import effects
-from eventpanel.models.panel import ONLY_FIT, NoUsableRows, Panel
+from eventpanel.models.panel import NoUsableRows, Panel
 from eventpanel.models.population import Population, fill_periods, fit_populations
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
 from eventpanel.models.randomness import SEED
+from eventpanel.models.search import Sample
 from eventpanel.operators.reshape import stack_tables
 from eventpanel.operators.summaries import DESCRIBE_LEVELS
 from eventpanel.reporting import log
@@ -28,11 +29,12 @@ from eventpanel.runtime import local_table
 
 POPULATION_DRAWS = 20_000
 
-# A group's posterior averages over draws of the population: many where groups are few and the population is
-# uncertain, and fewer where they are many.
-MIN_MIXTURE_DRAWS = 256
-MAX_MIXTURE_DRAWS = 4_000
-MIXTURE_BUDGET = 100_000
+# A group's posterior averages over this many draws of the population.
+MIXTURE_DRAWS = 4_000
+
+
+class NotConverged(ArithmeticError):
+    """A fit is too inaccurate to be used or stored."""
 
 
 class MultilevelFit:
@@ -49,10 +51,12 @@ class MultilevelFit:
         self.spark, self.panel, self.trend, self.seed = panel.groups.sparkSession, panel, trend, seed
         self.posteriors = fit_populations(panel, prior, trend, min_effective)
         for fit, posterior in self.posteriors.items():
-            sample = posterior.sample
-            report, verdict = (log.info, "converged") if sample.converged else (log.warning, "did not converge")
-            message = "%s fit %d %s: %.0f effective points, error about %.3f posterior standard deviations"
-            report(message, "trend" if trend else "multilevel", fit, verdict, sample.effective_size, sample.error)
+            report_convergence(f"{'trend' if trend else 'multilevel'} fit {fit}", posterior.sample)
+
+    def checked(self) -> "MultilevelFit":
+        """This fit, or an error if it did not converge. Jobs store only what a checked fit gives."""
+        require_convergence(*[posterior.sample for posterior in self.posteriors.values()])
+        return self
 
     def diagnostics(self) -> DataFrame:
         """Per ``fit``: whether it ``converged``, its effective number of points and its estimated sampling error."""
@@ -65,19 +69,23 @@ class MultilevelFit:
 
     def population_summary(self) -> DataFrame:
         """The posterior mean, standard deviation and quantiles of each shared ``variable``."""
-        rows = [{"variable": name, **_describe(values)} for name, values in self._summary_draws.items()]
+        rows = [{"variable": name, **describe_draws(values)} for name, values in self._summary_draws.items()]
         return local_table(self.spark, rows)
 
+    def population_draws(self) -> Population:
+        """The joint draws of the shared parameters over which the groups' posteriors are averaged."""
+        return self._mixture_draws[self._single_fit()]
+
     def group_effects(self) -> DataFrame:
         """Two rows per group, ``term`` 'intercept' and 'slope', describing the posteriors of its ``b0`` and ``b1``."""
-        return effects.describe_lines(self.panel, self._mixture_draws[self._single_fit()])
+        return effects.describe_lines(self.panel, self.population_draws())
 
     def period_effects(self) -> DataFrame:
         """The posterior of the slope ``b_t`` of each ``period`` from the first to the last, with its rows ``n``."""
         self._require_trend(True)
         counts = {row["period"]: row["n"] for row in self.panel.period_totals}
         rows = [
-            {"period": period, "n": counts.get(period, 0), **_describe(self._summary_draws[f"b_t[{index}]"])}
+            {"period": period, "n": counts.get(period, 0), **describe_draws(self._summary_draws[f"b_t[{index}]"])}
             for index, period in enumerate(range(min(counts), max(counts) + 1), 1)
         ]
         return local_table(self.spark, rows)
@@ -85,35 +93,36 @@ class MultilevelFit:
     def group_period_slopes(self) -> DataFrame:
         """The posterior of each group's whole slope ``b_t + b1`` in every ``period`` in which it has rows."""
         self._require_trend(True)
-        return effects.describe_period_slopes(self.panel, self._mixture_draws[ONLY_FIT])
+        return effects.describe_period_slopes(self.panel, self.population_draws())
 
-    def predict(self, rows: DataFrame, key: str, x: str, fit: str | None = None) -> DataFrame:
-        """Describe the posterior of ``b0 + b1 x`` for each row, identified by ``key``, without observation noise.
+    def predict(self, rows: DataFrame, x: str, fit: str | None = None) -> DataFrame:
+        """Describe the posterior of ``b0 + b1 x`` for each row, without observation noise.
 
         Column ``fit`` says which fit scores a row, if there are several. ``n_train`` is the number of rows
         that the fit had of the row's group; with none, the group's line follows the population.
         """
         self._require_trend(False)
         assigned = rows.withColumn("fit", F.col(fit) if fit else F.lit(self._single_fit()))
-        return effects.describe_predictions(self.panel, self._mixture_draws, assigned, key, x).drop("fit")
+        fitted = effects.FittedGroups(self.panel.groups, self.panel.group, self.panel.periods)
+        return effects.describe_predictions(fitted, self._mixture_draws, assigned, x).drop("fit")
 
     def draws(self, count: int, group_ids: DataFrame, index: str) -> DataFrame:
         """``count`` joint draws, numbered from 0 as ``draw``, with one row per ``variable`` and its ``value``.
 
-        A group's coefficients are named ``b[j,1]`` and ``b[j,2]``, where j is its ``index`` in ``group_ids``.
+        A group's coefficients are named ``b[j,1]`` and ``b[j,2]``, where j is its ``index`` in ``group_ids``; with
+        a trend they are named ``b_i``.
         """
         population = self.posteriors[self._single_fit()].draw(count, self.seed)
         lines = effects.draw_lines(self.panel, population, self.seed, group_ids)
-        terms = f"stack(2, concat('b[', {index}, ',1]'), b0, concat('b[', {index}, ',2]'), b1) AS (variable, drawn)"
+        opening = f"'{'b_i' if self.trend else 'b'}[', {index}"
+        terms = f"stack(2, concat({opening}, ',1]'), b0, concat({opening}, ',2]'), b1) AS (variable, drawn)"
         shared = [{"variable": name, "drawn": values} for name, values in self._named(population).items()]
         variables = stack_tables(lines.selectExpr(self.panel.group, terms), local_table(self.spark, shared))
         return variables.select("variable", self.panel.group, F.posexplode_outer("drawn").alias("draw", "value"))
 
     @cached_property
     def _mixture_draws(self) -> dict[int, Population]:
-        groups = min((totals["groups"] for totals in self.panel.totals.values()), default=0)
-        count = min(max(MIXTURE_BUDGET // max(groups, 1), MIN_MIXTURE_DRAWS), MAX_MIXTURE_DRAWS)
-        return {fit: posterior.draw(count, self.seed) for fit, posterior in self.posteriors.items()}
+        return {fit: posterior.draw(MIXTURE_DRAWS, self.seed) for fit, posterior in self.posteriors.items()}
 
     @cached_property
     def _summary_draws(self) -> dict[str, np.ndarray]:
@@ -162,9 +171,10 @@ def fit_with_trend(
     prior: MultilevelPrior = MultilevelPrior(),
     trend: TrendPrior = TrendPrior(),
     seed: int = SEED,
+    min_effective: int = 0,
 ) -> MultilevelFit:
     """Fit the model with a persistent slope per integer ``period``, such as a calendar year."""
-    return MultilevelFit(_usable(Panel.of_periods(df, group, x, y, period)), prior, trend, seed)
+    return MultilevelFit(_usable(Panel.of_periods(df, group, x, y, period)), prior, trend, seed, min_effective)
 
 
 def fit_each_fold(
@@ -181,12 +191,26 @@ def fit_each_fold(
     return MultilevelFit(Panel.of_folds(df, group, x, y, fold, folds), prior, None, seed)
 
 
+def report_convergence(name: str, sample: Sample) -> None:
+    """Log whether the named fit converged."""
+    report, verdict = (log.info, "converged") if sample.converged else (log.warning, "did not converge")
+    message = "%s %s: %.0f effective points, error about %.3f posterior standard deviations"
+    report(message, name, verdict, sample.effective_size, sample.error)
+
+
+def require_convergence(*samples: Sample) -> None:
+    """Raise :class:`NotConverged` unless all samples converged."""
+    if not all(sample.converged for sample in samples):
+        raise NotConverged("the fit did not converge; look for wild values, or for priors at odds with the data")
+
+
 def _usable(panel: Panel) -> Panel:
     if not panel.totals:
         raise NoUsableRows("the multilevel model needs at least one row with both variables")
     return panel
 
 
-def _describe(values: np.ndarray) -> dict[str, float]:
+def describe_draws(values: np.ndarray) -> dict[str, float]:
+    """The mean, standard deviation and quantiles of one variable's draws."""
     quantiles = np.quantile(values, list(DESCRIBE_LEVELS.values()))
     return {"mean": values.mean(), "sd": values.std(ddof=1), **dict(zip(DESCRIBE_LEVELS, quantiles))}

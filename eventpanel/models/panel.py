@@ -37,6 +37,8 @@ _TOTALS = [
     "count(slope) AS sloped_groups",
     "sum(rss) AS rss",
     "count(residual_variance) AS noisy_groups",
+    "coalesce(percentile_approx(IF(n > 0, mean_x, NULL), 0.5), 0) AS centre_x",
+    "sum(n * mean_x) AS sum_x",
     "sum(n * mean_y) AS sum_y",
     "sum(n * mean_y * mean_y) AS height_squares",
     "sum(n * mean_x * mean_x + sxx) AS x_squares",

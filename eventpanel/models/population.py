@@ -1,8 +1,12 @@
 """The posterior of the parameters that all groups share.
 
 Only the variance parameters are searched; given those, the shared coefficients are exactly normal. A point is
-(ln tau1/sigma, ln tau2/sigma, atanh r, ln overall scale), followed by (atanh rho, ln sig_t) if the slope has a
+(ln h/sigma, ln tau2/sigma, atanh c, ln overall scale), followed by (atanh rho, ln sig_t) if the slope has a
 trend. The groups' forms depend on the first three alone.
+
+Here h is the spread of the groups' lines at a typical x, and c the correlation of their heights there with their
+slopes. The data fix those two separately wherever x lies, whereas tau1 and r, which describe the lines at x = 0,
+form a thin ridge once x is far from 0. The priors still apply to tau1 and r.
 """
 
 import math
@@ -14,7 +18,7 @@ from pyspark.sql import Row
 
 from eventpanel.models.panel import Forms, Panel
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
-from eventpanel.models.search import Sample, climb, importance_sample, run_searches
+from eventpanel.models.search import Sample, climb_from_each, importance_sample, run_searches
 from eventpanel.models.shrinkage import Spread
 
 RATIOS = 3
@@ -46,8 +50,8 @@ class PopulationPosterior:
         self._factors: np.ndarray | None = None
 
     def search(self, min_effective: float) -> Generator[np.ndarray, np.ndarray, None]:
-        """Climb to the mode, then sample about it."""
-        peak = yield from climb(*self._start(), tolerance=0.5)
+        """Climb to the modes, then sample about them."""
+        peak = yield from climb_from_each(*self._starts(), tolerance=0.5)
         self.sample = yield from importance_sample(peak, self._natural, RATIOS, min_effective)
 
     def log_density(self, points: np.ndarray, forms: Forms) -> np.ndarray:
@@ -62,7 +66,8 @@ class PopulationPosterior:
         pivots = np.diagonal(self._factors, axis1=1, axis2=2)
         log_scales = np.log(pivots[:, :-1]).sum(axis=1) + self.totals["n"] * np.log(sigma)
         log_likelihood = (log_precision - forms.log_volume - pivots[:, -1] ** 2) / 2 - log_scales
-        return np.where((_bounded(points) == points).all(axis=1), log_likelihood + self._log_prior(values), -np.inf)
+        log_posterior = log_likelihood + self._log_prior(_bounded(points), values)
+        return np.where((_bounded(points) == points).all(axis=1), log_posterior, -np.inf)
 
     def draw(self, count: int, seed: int) -> Population:
         """``count`` equally weighted joint draws in random order.
@@ -92,30 +97,42 @@ class PopulationPosterior:
         values = np.exp(points)
         values[:, 2::2] = np.tanh(points[:, 2::2])
         values[:, 3] /= self._overall_scale(values[:, 0], values[:, 1])
+        moving, own, _ = _loadings(points, self.totals["centre_x"])
+        values[:, 0] = np.hypot(moving, own)
+        values[:, 2] = moving / values[:, 0]
         values[:, :2] *= values[:, [3]]
         return values
 
     def _overall_scale(self, first_ratio: np.ndarray, second_ratio: np.ndarray) -> np.ndarray:
         """The rows' typical scale in units of sigma. The data fix it even where they cannot tell tau from sigma."""
         n, groups = max(self.totals["n"], 1), max(self.totals["groups"], 1)
-        return (1 + (n * first_ratio**2 + self.totals["x_squares"] * second_ratio**2) / groups) ** (groups / n / 2)
+        centre = self.totals["centre_x"]
+        x_squares = max(self.totals["x_squares"] - centre * (2 * self.totals["sum_x"] - n * centre), 0)
+        return (1 + (n * first_ratio**2 + x_squares * second_ratio**2) / groups) ** (groups / n / 2)
 
-    def _start(self) -> tuple[np.ndarray, np.ndarray]:
+    def _starts(self) -> tuple[list[np.ndarray], np.ndarray]:
         prior, totals = self.prior, self.totals
-        tau1, tau2, _, sigma = _moment_estimates(totals, prior)
-        ratios = np.array([tau1, min(tau2, 10 * prior.tau2_mean)]) / sigma
-        start = [*np.log(ratios), 0.0, math.log(sigma * self._overall_scale(*ratios))]
-        scales = [*[2 / math.sqrt(totals["groups"] + 4)] * RATIOS, 1 / math.sqrt(2 * totals["n"] + 1)]
+        height, tau2, _, sigma = _moment_estimates(totals, prior)
+        sxx, distance = totals["sxx"], abs(totals["centre_x"])
+        slope = totals["sxy"] / sxx if sxx else 0.0
+        slope_spreads = [min(tau2, 10 * prior.tau2_mean)]
+        if distance * math.hypot(tau2, slope) > min(prior.tau1_mean, prior.mu1_sd) / 2:
+            # Slopes now imply intercepts that their priors doubt. Further modes may lie where the spread of slopes
+            # stands in for their mean, and where the priors have flattened the slopes altogether.
+            slope_spreads += [math.hypot(tau2, slope), prior.tau1_mean / distance]
+        scales, trend = [*[2 / math.sqrt(totals["groups"] + 4)] * RATIOS, 1 / math.sqrt(2 * totals["n"] + 1)], []
         if self.trend:
-            sxx, sig_t = totals["sxx"], self.trend.sig_t_mean
-            if sxx:
-                sig_t = min(sig_t, math.hypot(totals["sxy"] / sxx, sigma / math.sqrt(sxx)) / 2)
-            start += [1.0, math.log(sig_t)]
-            scales += [0.3, 0.3]
-        bounds = POINT_BOUNDS[: len(start)] - 1
-        return np.clip(start, -bounds, bounds), np.array(scales)
-
-    def _log_prior(self, values: np.ndarray) -> np.ndarray:
+            sig_t = min(self.trend.sig_t_mean, math.hypot(slope, sigma / math.sqrt(sxx)) / 2 if sxx else math.inf)
+            scales, trend = [*scales, 0.3, 0.3], [1.0, math.log(sig_t)]
+
+        def start(slope_spread: float) -> np.ndarray:
+            ratios, bounds = np.array([height, slope_spread]) / sigma, POINT_BOUNDS[: len(scales)] - 1
+            point = [*np.log(ratios), 0.0, math.log(sigma * self._overall_scale(*ratios)), *trend]
+            return np.clip(point, -bounds, bounds)
+
+        return list(map(start, slope_spreads)), np.array(scales)
+
+    def _log_prior(self, points: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The priors of the variance parameters, with the Jacobian of their transform to points."""
 
         def exponential(column: int, mean: float) -> np.ndarray:
@@ -126,7 +143,9 @@ class PopulationPosterior:
 
         prior, trend = self.prior, self.trend
         total = exponential(0, prior.tau1_mean) + exponential(1, prior.tau2_mean) + exponential(3, prior.sigma_mean)
-        total += beta(2, prior.lkj_shape, prior.lkj_shape)
+        # h / tau1 is the Jacobian of the move away from x = 0, and 1 - r^2 is its square times 1 - c^2.
+        log_ratio = points[:, 0] + np.log(values[:, 3] / values[:, 0])
+        total += log_ratio + 2 * prior.lkj_shape * (log_ratio - np.log(np.cosh(points[:, 2])))
         return total + beta(4, trend.rho_a, trend.rho_b) + exponential(5, trend.sig_t_mean) if trend else total
 
     def _add_coefficient_prior(self, system: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -157,9 +176,8 @@ def fit_populations(
         candidates, places = {}, {}
         for fit, points in requests.items():
             distinct, places[fit] = np.unique(_bounded(points[:, :RATIOS]), axis=0, return_inverse=True)
-            first, second, r = np.exp(distinct[:, 0]), np.exp(distinct[:, 1]), np.tanh(distinct[:, 2])
-            determinant = (first * second) ** 2 * (1 - r * r)
-            candidates[fit] = np.column_stack([first**2, r * first * second, second**2, determinant])
+            moving, own, slope = _loadings(distinct, panel.totals[fit]["centre_x"])
+            candidates[fit] = np.column_stack([moving**2 + own**2, moving * slope, slope**2, (own * slope) ** 2])
         return {
             fit: posteriors[fit].log_density(requests[fit], Forms(*[part[places[fit]] for part in forms]))
             for fit, forms in panel.forms(candidates).items()
@@ -200,6 +218,12 @@ def _moment_estimates(totals: Row, prior: MultilevelPrior) -> Spread:
     return Spread(tau1, tau2, 0.0, math.sqrt(noise))
 
 
+def _loadings(points: np.ndarray, centre: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Over sigma, the scales of the part of an intercept that moves with the slope, of the rest, and of the slope."""
+    height, slope = np.exp(points[:, 0]), np.exp(points[:, 1])
+    return height * np.tanh(points[:, 2]) - centre * slope, height / np.cosh(points[:, 2]), slope
+
+
 def _bounded(points: np.ndarray) -> np.ndarray:
     bounds = POINT_BOUNDS[: points.shape[1]]
     return np.clip(points, -bounds, bounds)

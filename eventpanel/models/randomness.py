@@ -4,10 +4,26 @@ import numpy as np
 
 SEED = 1234
 
+# The increment, and the shifts and multipliers, of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+MIXING = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
+
+
+def keyed_uniforms(seed: int, keys: np.ndarray, count: int) -> np.ndarray:
+    """``count`` numbers strictly between 0 and 1 for each 64-bit key, the same wherever that key is met."""
+    starts = _mix(keys.view(np.uint64) ^ _mix(np.array([seed], np.uint64) + INCREMENT))
+    bits = _mix(starts[:, None] + INCREMENT * np.arange(1, (count + 3) // 2, dtype=np.uint64))
+    return (bits.view(np.uint32)[:, :count] + 0.5) * 2.0**-32
+
 
 def keyed_normals(seed: int, keys: np.ndarray, count: int) -> np.ndarray:
-    """``count`` standard normal numbers for each 64-bit key, the same wherever that key is met."""
-    normals = np.empty((len(keys), count))
-    for row, key in zip(normals, keys.view(np.uint64).tolist()):
-        np.random.default_rng([seed, key]).standard_normal(out=row)
-    return normals
+    """``count`` standard normal numbers for each key, by the Box-Muller transform of :func:`keyed_uniforms`."""
+    first, second = np.hsplit(keyed_uniforms(seed, keys, count + count % 2).astype(np.float32), 2)
+    radius, angle = np.sqrt(-2 * np.log(first)), 2 * np.pi * second
+    return np.hstack([radius * np.cos(angle), radius * np.sin(angle)], dtype=float)[:, :count]
+
+
+def _mix(states: np.ndarray) -> np.ndarray:
+    for shift, multiplier in MIXING:
+        states = (states ^ states >> shift) * multiplier
+    return states ^ states >> 31

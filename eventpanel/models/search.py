@@ -5,7 +5,7 @@ a handful of jobs, and several searches can share each of them.
 """
 
 import itertools
-from collections.abc import Callable, Generator, Hashable, Mapping
+from collections.abc import Callable, Generator, Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +19,12 @@ STENCIL_WIDTH = 0.25
 
 # Importance sampling takes more points each pass, until its error is below this many posterior standard deviations.
 # A pass is a number of distinct values of the costly parameters, and the number of points that share each of them.
-PASSES = ((1_024, 8), (2_048, 8), (8_192, 4), (16_384, 2))
+PASSES = ((1_024, 8), (2_048, 8), (8_192, 4), (16_384, 2), (16_384, 2))
 TARGET_ERROR = 0.04
+# A sample whose error is still above this after the last pass has not converged.
+MAX_ERROR = 0.1
 ERROR_BLOCKS = 8
-HALTON_BASES = (2, 3, 5, 7, 11, 13)
+HALTON_BASES = tuple(number for number in range(2, 1_000) if all(number % factor for factor in range(2, number)))
 
 
 class Peak(NamedTuple):
@@ -97,6 +99,31 @@ def climb(start: np.ndarray, scales: np.ndarray, tolerance: float) -> Generator[
     return peak
 
 
+def climb_from_each(
+    starts: Sequence[np.ndarray], scales: np.ndarray, tolerance: float
+) -> Generator[np.ndarray, np.ndarray, Peak]:
+    """Climb from several starts in the same batches. The best peak is widened to cover the others by their mass."""
+    peaks, climbs = [], [climb(start, scales, tolerance) for start in starts]
+    requests = {search: next(search) for search in climbs}
+    while requests:
+        values = yield np.vstack(list(requests.values()))
+        ends = np.cumsum([len(points) for points in requests.values()])
+        answers, requests = dict(zip(requests, np.split(values, ends))), {}
+        for search, own_values in answers.items():
+            try:
+                requests[search] = search.send(own_values)
+            except StopIteration as finished:
+                peaks.append(finished.value)
+    best = max(peaks, key=lambda peak: peak.value)
+    if not np.isfinite(best.value):
+        return best
+    log_masses = np.array([peak.value + np.linalg.slogdet(peak.covariance)[1] / 2 for peak in peaks])
+    masses = np.exp(log_masses - log_masses.max())
+    centre = np.average([peak.centre for peak in peaks], axis=0, weights=masses)
+    spreads = [peak.covariance + np.outer(peak.centre - centre, peak.centre - centre) for peak in peaks]
+    return best._replace(centre=centre, covariance=np.average(spreads, axis=0, weights=masses))
+
+
 def importance_sample(
     peak: Peak, natural: Callable[[np.ndarray], np.ndarray], costly: int, min_effective: float = 0
 ) -> Generator[np.ndarray, np.ndarray, Sample]:
@@ -117,8 +144,8 @@ def importance_sample(
         weights /= weights.sum()
         effective = 1 / np.sum(weights.reshape(distinct, sharing).sum(axis=1) ** 2)
         error = _sampling_error(natural(points), weights)
-        sample = Sample(points, weights, float(effective), error, error <= TARGET_ERROR)
-        if sample.converged and effective >= min_effective:
+        sample = Sample(points, weights, float(effective), error, error <= MAX_ERROR)
+        if error <= TARGET_ERROR and effective >= min_effective:
             break
         # A few heavy points say little about the spread, so the old proposal keeps the weight of ten points.
         centre, trust = weights @ points, effective / (effective + 10)

@@ -42,6 +42,14 @@ class Update(NamedTuple):
         variance = self.height_variance + away * (2 * self.covariance + away * self.slope_variance)
         return self.height + self.slope * away, variance
 
+    def draw(self, shared: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+        """The intercepts and slopes that two arrays of standard normal numbers give."""
+        slope_sd = np.sqrt(self.slope_variance)
+        shared_sd = self.covariance / slope_sd
+        own_sd = np.sqrt(np.maximum(self.height_variance - shared_sd**2, 0))
+        slope = self.slope + slope_sd * shared
+        return [self.height + shared_sd * shared + own_sd * own - slope * self.mean_x, slope]
+
 
 def update_line(
     n: Number, mean_x: Number, sxx: Number, height_gap: Number, slope_gap: Number, spread: Spread

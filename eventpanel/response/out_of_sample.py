@@ -48,7 +48,7 @@ def fit_folds(folded: DataFrame, folds: Sequence[int] = range(FOLDS), centred: b
 def multilevel_predictions(folded: DataFrame, fit: MultilevelFit) -> DataFrame:
     """Describe each event's expected return under the fit that left its fold out."""
     events = demean(folded.select(EVENT, FIRM, "fold", SURPRISE, RETURN), {RETURN: TRUTH}).drop(RETURN)
-    predicted = fit.predict(events, EVENT, SURPRISE, "fold")
+    predicted = fit.predict(events, SURPRISE, "fold")
     return predicted.select(EVENT, FIRM, "fold", "n_train", TRUTH, *PREDICTION_COLUMNS)
 
 

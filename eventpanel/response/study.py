@@ -22,15 +22,21 @@ PLAIN, WITH_TREND = "multilevel", "multilevel_ar1"
 class ResponseStudy:
     """Least squares, the multilevel model and the multilevel model with a yearly trend, over one table of events.
 
-    Each model is fitted on first use and only once.
+    Each model is fitted on first use and only once. With ``strict``, one that does not converge is an error and
+    not merely a warning.
     """
 
     def __init__(
-        self, events: DataFrame, prior: MultilevelPrior = MultilevelPrior(), trend: TrendPrior = TrendPrior()
+        self,
+        events: DataFrame,
+        prior: MultilevelPrior = MultilevelPrior(),
+        trend: TrendPrior = TrendPrior(),
+        strict: bool = False,
     ) -> None:
         self.events = events
         self.prior = prior
         self.trend = trend
+        self.strict = strict
 
     def prior_check(self) -> DataFrame:
         """The slopes and returns that the prior implies for these firms and surprises."""
@@ -58,12 +64,14 @@ class ResponseStudy:
     @built_once
     def plain_fit(self) -> MultilevelFit:
         """The multilevel model with one mean slope."""
-        return fit_multilevel(self.events, FIRM, SURPRISE, RETURN, self.prior)
+        fit = fit_multilevel(self.events, FIRM, SURPRISE, RETURN, self.prior)
+        return fit.checked() if self.strict else fit
 
     @built_once
     def trend_fit(self) -> MultilevelFit:
         """The multilevel model with a persistent slope per announcement year."""
-        return fit_with_trend(with_year(self.events), FIRM, SURPRISE, RETURN, YEAR, self.prior, self.trend)
+        fit = fit_with_trend(with_year(self.events), FIRM, SURPRISE, RETURN, YEAR, self.prior, self.trend)
+        return fit.checked() if self.strict else fit
 
     @built_once
     def plain_effects(self) -> DataFrame:

@@ -41,7 +41,8 @@ class RepeatedPanel:
     def __init__(self, panel, times):
         self.panel, self.times, self.periods, self.jobs = panel, times, panel.periods, 0
         totals = panel.totals[ONLY_FIT].asDict()
-        self.totals = {ONLY_FIT: Row(**{name: value * times for name, value in totals.items()})}
+        summed = {name: value * times for name, value in totals.items()}
+        self.totals = {ONLY_FIT: Row(**summed | {"centre_x": totals["centre_x"]})}
 
     def forms(self, ratios):
         self.jobs += 1
