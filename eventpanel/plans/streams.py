@@ -1,6 +1,7 @@
 """Queries that read a table as a stream, process all waiting files and return the stored result.
 
-Called again with the same ``output``, each takes up only the files that have arrived since.
+Called again with the same ``output``, each takes up only the files that have arrived since. A backlog is taken in
+batches of ``files_per_batch`` files, so a stop loses the work of one batch at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,37 @@ from eventpanel.streaming.chain_monitor import ChainMonitor
 from eventpanel.streaming.firm_lines import FirmLinesStream
 from eventpanel.streaming.forecasts import ConsensusStream
 
+FILES_PER_BATCH = 1_000
 
-def stream_consensus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def stream_consensus(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each firm-quarter's consensus, kept current while forecasts and revisions arrive in any order."""
     job = ConsensusStream(spark, output or scratch_folder(spark, "consensus"))
-    return job.catch_up(stream_table(spark, data_dir, "forecasts"))
+    return job.catch_up(stream_table(spark, data_dir, "forecasts", files_per_batch))
 
 
-def stream_abnormal_returns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_abnormal_returns(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Five-day abnormal returns, kept current while daily prices arrive and corrected when a day comes late."""
     market = read_table(spark, data_dir, "market_index")
     job = AbnormalReturnsStream(spark, output or scratch_folder(spark, "abnormal-returns"), market)
-    return job.catch_up(stream_table(spark, data_dir, "daily"))
+    return job.catch_up(stream_table(spark, data_dir, "daily", files_per_batch))
 
 
-def stream_firm_ols(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_firm_ols(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each firm's least-squares earnings response, kept current while events arrive."""
     job = FirmLinesStream(spark, output or scratch_folder(spark, "firm-lines"))
-    return job.catch_up(stream_table(spark, data_dir, "event_panel"))
+    return job.catch_up(stream_table(spark, data_dir, "event_panel", files_per_batch))
 
 
-def stream_chain_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_chain_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Every running chain summarised in blocks of 100 iterations, to spot chains that are stuck or drifting."""
     job = ChainMonitor(spark, output or scratch_folder(spark, "chain-monitor"))
-    return job.catch_up(stream_table(spark, data_dir, "draws"))
+    return job.catch_up(stream_table(spark, data_dir, "draws", files_per_batch))

@@ -1,31 +1,35 @@
 """Parquet tables that are kept current by writing only the rows that change.
 
-Each version of a :class:`Store` holds one change set, and a read takes the newest row per key. Now and then a
-version holds the tables in full, and reads need look no further back.
+Rows are stored in buckets by a hash of one column. Each version of a :class:`Store` holds one change set, and a read
+takes the newest row per key. A bucket with too many change sets is written in full, and reads need look no further
+back for it. Writes, compactions and the shuffles of a read all leave untouched buckets alone.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.operators.reshape import stack_tables
 from eventpanel.operators.selection import latest_per_key
 from eventpanel.runtime import concurrently
+from eventpanel.sources import files
 from eventpanel.sources.store import Store, Version
 
 MAX_CHANGE_SETS = 32
-
-_FULL, _CHANGES = "full", "changes"
+BUCKETS_SETTING = "spark.eventpanel.storedBuckets"
+DEFAULT_BUCKETS, MAX_BUCKETS = 16, 512
 
 
 @dataclass(frozen=True)
 class LoggedTable:
     """A table's name and DDL schema. Without ``keys`` rows are only ever added.
 
-    Files are sorted by ``sort_by``, so that a filter on those columns skips most of each file.
+    Its first column decides a row's bucket, and must be among the keys. Files are sorted by ``sort_by``, so that a
+    filter on those columns skips most of each file.
     """
 
     name: str
@@ -35,7 +39,11 @@ class LoggedTable:
 
 
 class ChangeLog:
-    """Tables in one folder that change together."""
+    """Tables in one folder that change together.
+
+    A folder keeps the number of buckets that ``spark.eventpanel.storedBuckets`` gave at its first write. A version's
+    tag holds that number, a bit for each bucket that it has in full, and the writer's note.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, tables: Sequence[LoggedTable], max_change_sets: int = MAX_CHANGE_SETS
@@ -44,6 +52,11 @@ class ChangeLog:
         self.store = Store(spark, folder)
         self.tables = {table.name: table for table in tables}
         self.max_change_sets = max_change_sets
+        latest, configured = self.store.latest(), spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        self.buckets = int(latest.tag.split("-")[0] if latest else configured)
+        if not 1 <= self.buckets <= MAX_BUCKETS:
+            raise ValueError(f"{BUCKETS_SETTING} must be from 1 to {MAX_BUCKETS}")
+        self._listings: dict[str, set[int]] = {}
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
@@ -52,56 +65,84 @@ class ChangeLog:
     def last_note(self) -> str | None:
         """The note that came with the latest write."""
         latest = self.store.latest()
-        return latest and latest.tag.partition("-")[2]
-
-    def history(self, name: str) -> DataFrame:
-        """The stored rows of a table, outdated ones included, each with the number of its ``_version``."""
-        schema = self.tables[name].schema
-        parts = [
-            self.spark.read.schema(schema).parquet(version.path(name)).withColumn("_version", F.lit(version.number))
-            for version in self._live_versions()
-        ]
+        return latest and latest.tag.split("-", 2)[2]
+
+    def bucket(self, name: str) -> Column:
+        """The bucket of a row of the table ``name``."""
+        return F.pmod(F.xxhash64(self.tables[name].schema.split()[0]), F.lit(self.buckets))
+
+    def history(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows of all or some buckets, outdated ones included, each with the number of its ``_version``."""
+        schema, parts = self.tables[name].schema, []
+        for version, held in self._live(name, buckets).items():
+            rows = self.spark.read.schema(schema).parquet(*[f"{version.path(name)}/_bucket={each}" for each in held])
+            parts.append(rows.withColumn("_version", F.lit(version.number)))
         return stack_tables(*parts) if parts else self.spark.createDataFrame([], f"{schema}, _version INT").limit(0)
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows of a table. ``narrow`` picks rows by their keys before any are shuffled."""
-        rows = self.history(name)
-        rows = narrow(rows) if narrow else rows
-        return self._newest(name, rows) if len(self._live_versions()) > 1 else rows.drop("_version")
-
-    def append(self, changes: Mapping[str, DataFrame], note: str = "") -> None:
-        """Add or replace rows in all tables at once. Each change set has a key at most once."""
-        live = self._live_versions()
-        if len(live) <= self.max_change_sets:
-            self._write(changes, _CHANGES if live else _FULL, note)
-            return
-        stamp = F.lit(live[0].number + 1)
-        merged = {
-            name: stack_tables(self.history(name), rows.withColumn("_version", stamp)) for name, rows in changes.items()
-        }
-        self.replace({name: self._newest(name, rows) for name, rows in merged.items()}, note)
-
-    def replace(self, contents: Mapping[str, DataFrame], note: str = "") -> None:
-        """Replace the whole contents of all tables at once."""
-        self._write(contents, _FULL, note)
+    def read(
+        self,
+        name: str,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The current rows of all or some buckets. ``narrow`` picks rows by their keys before any are shuffled."""
+        depths = self._depths(name, buckets)
+        changed = {bucket for bucket, depth in depths.items() if depth > 1}
+        settled = narrow(self.history(name, depths.keys() - changed)).drop("_version")
+        return settled.unionByName(self._newest(name, narrow(self.history(name, changed)))) if changed else settled
+
+    def append(
+        self,
+        changes: Mapping[str, DataFrame],
+        note: str = "",
+        rewrite: Collection[int] = (),
+        keep: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    ) -> None:
+        """Add or replace rows in all tables at once. Each change set has a key at most once.
+
+        To delete rows, name their buckets in ``rewrite``, and in ``keep`` a filter for the rows of a table that stay.
+        """
+        latest, full = self.store.latest(), set(rewrite)
+        for name in self.tables:
+            full.update(bucket for bucket, depth in self._depths(name).items() if depth > self.max_change_sets)
+
+        def write(name: str, version: Version) -> None:
+            rows = changes[name]
+            if full:
+                in_full = self.bucket(name).isin(*full)
+                arrived = rows.where(in_full).withColumn("_version", F.lit(version.number))
+                merged = self._newest(name, self.history(name, full).unionByName(arrived))
+                rows = rows.where(~in_full).unionByName(keep[name](merged) if keep and name in keep else merged)
+            bucketed = rows.withColumn("_bucket", self.bucket(name)).hint("rebalance", "_bucket")
+            ordered = bucketed.sortWithinPartitions("_bucket", *self.tables[name].sort_by)
+            ordered.write.partitionBy("_bucket").parquet(version.path(name))
+
+        in_full_bits = sum(1 << bucket for bucket in (full if latest else range(self.buckets)))
+        with self.store.writing(f"{self.buckets}-{in_full_bits:x}-{note}") as version:
+            concurrently(self.spark, *[partial(write, name, version) for name in self.tables])
 
     def _newest(self, name: str, rows: DataFrame) -> DataFrame:
         keys = self.tables[name].keys
         return (latest_per_key(rows, keys, ["_version"]) if keys else rows).drop("_version")
 
-    def _live_versions(self) -> list[Version]:
-        live = []
+    def _depths(self, name: str, buckets: Collection[int] | None = None) -> Counter:
+        """The number of versions over which each bucket's rows are spread."""
+        return Counter(bucket for held in self._live(name, buckets).values() for bucket in held)
+
+    def _live(self, name: str, buckets: Collection[int] | None) -> dict[Version, set[int]]:
+        """The versions that still count, newest first, each with the buckets for which it does."""
+        live, wanted = {}, set(range(self.buckets) if buckets is None else buckets)
         for version in self.store.versions():
-            live.append(version)
-            if version.tag.startswith(_FULL):
+            if not wanted:
                 break
+            if held := wanted & self._buckets_in(version.path(name)):
+                live[version] = held
+            in_full_bits = int(version.tag.split("-")[1], 16)
+            wanted = {bucket for bucket in wanted if not in_full_bits >> bucket & 1}
         return live
 
-    def _write(self, contents: Mapping[str, DataFrame], kind: str, note: str) -> None:
-        def write(table: LoggedTable, version: Version) -> None:
-            rows = contents[table.name]
-            rows = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-            rows.write.parquet(version.path(table.name))
-
-        with self.store.writing(f"{kind}-{note}" if note else kind) as version:
-            concurrently(self.spark, *[partial(write, table, version) for table in self.tables.values()])
+    def _buckets_in(self, folder: str) -> set[int]:
+        if folder not in self._listings:
+            names = [name.partition("=") for name in files.list_names(self.spark, folder)]
+            self._listings[folder] = {int(number) for column, _, number in names if column == "_bucket"}
+        return self._listings[folder]

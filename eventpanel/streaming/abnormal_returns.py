@@ -56,7 +56,8 @@ class AbnormalReturnsStream(StreamJob):
     def _stored_near(self, batch: DataFrame) -> DataFrame:
         """All stored days of the security-years that fewer than ``REACH`` rows part from one in the batch."""
         touched = batch.select(*DAY_COUNTS.keys).distinct().withColumn("touched", F.lit(True))
-        years = self.log.read(DAY_COUNTS.name).join(touched, DAY_COUNTS.keys, "full").fillna(0, "days")
+        buckets = touched.agg(F.collect_set(self.log.bucket(WINDOWS.name))).first()[0]
+        years = self.log.read(DAY_COUNTS.name, buckets=buckets).join(touched, DAY_COUNTS.keys, "full").fillna(0, "days")
         near = F.lit(False)
         for direction in (F.asc, F.desc):
             so_far = Window.partitionBy("permno").orderBy(direction("year"))
@@ -69,4 +70,4 @@ class AbnormalReturnsStream(StreamJob):
         def narrow(days: DataFrame) -> DataFrame:
             return days.where(in_needed_years).join(needed, DAY_COUNTS.keys, "left_semi")
 
-        return self.log.read(WINDOWS.name, narrow)
+        return self.log.read(WINDOWS.name, narrow, buckets)

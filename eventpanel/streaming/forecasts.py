@@ -80,6 +80,6 @@ def _news(forecasts: DataFrame, log: ChangeLog) -> DataFrame:
 
 
 def _held_about(forecasts: DataFrame, log: ChangeLog) -> DataFrame:
-    """The stored rows, outdated ones included, for the range of quarters in ``forecasts``. The rest is not read."""
-    first, last = forecasts.agg(F.min("fpend_date"), F.max("fpend_date")).first()
-    return log.history(LATEST.name).where(F.col("fpend_date").between(first, last)).drop("_version")
+    """The stored rows, outdated ones included, in the buckets and quarters of ``forecasts``. The rest is not read."""
+    buckets, quarters = forecasts.agg(F.collect_set(log.bucket(LATEST.name)), F.collect_set("fpend_date")).first()
+    return log.history(LATEST.name, buckets).where(F.col("fpend_date").isin(quarters)).drop("_version")

@@ -6,9 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpanel.runtime import scratch_scope
+from eventpanel.runtime import scratch_scope, session_settings
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
 
+# Without a watermark state is kept for good, so it goes to the executors' disks and not to their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Keeps its ``tables`` current in ``folder``; the first of them is the result.
@@ -35,7 +43,8 @@ class StreamJob(ABC):
         """Start processing, at an interval such as '1 minute', or by default until no file is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store)
-        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        with session_settings(stream.sparkSession, STATE_ON_DISK):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all waiting files and return the result."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
-from eventpanel.operators.reshape import stack_tables
 from eventpanel.runtime import materialize, scratch_scope
 from eventpanel.sample.prices import PRICE_FLOOR, market_values
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
@@ -19,16 +18,13 @@ class PricePanel:
     """The period's daily rows of the securities whose least price, over all deliveries so far, exceeds the floor.
 
     Beside the days it stores each security's least price, so a refresh never needs an earlier delivery. Days of a
-    security without any price yet are stored but not shown. Days of a security that fails the screen leave the
-    panel at once; they leave the files as soon as they make up more than ``dead_share`` of the stored days.
+    security without any price yet are stored but not shown. When a security fails the screen, its bucket is
+    written again without its days. A refresh reads and writes only the buckets of the delivered securities.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, period: Period = STUDY_PERIOD, dead_share: float = 0.01
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> None:
         self.log = ChangeLog(spark, folder, [DAYS, SCREEN])
         self.period = period
-        self.dead_share = dead_share
 
     def read(self) -> DataFrame:
         """The panel as of the last finished refresh."""
@@ -39,34 +35,29 @@ class PricePanel:
         """Merge a delivery of raw daily rows, and return whether it changed anything. A known day is kept as it is."""
         with scratch_scope(self.log.spark):
             prices = market_values(delivery)
-            screen = self._updated_screen(prices)
-            failed = screen.where(F.col("min_price") <= PRICE_FLOOR).select("permno")
+            least = [F.min("price").alias("delivered_price"), F.min("date").alias("first_day")]
+            delivered, bucket = materialize(prices.groupBy("permno").agg(*least)), self.log.bucket(DAYS.name)
+            touched, first_day = delivered.agg(F.collect_set(bucket), F.min("first_day")).first()
+            stored = self.log.read(SCREEN.name, buckets=touched).withColumnRenamed("min_price", "stored_price")
+            both = delivered.join(stored, "permno", "left")
+            screen = materialize(both.withColumn("min_price", F.least("delivered_price", "stored_price")))
+
+            failed = screen.where(F.col("min_price") <= PRICE_FLOOR)
             lowered = screen.where("min_price IS DISTINCT FROM stored_price").select("permno", "min_price")
             days = prices.where(self.period.contains("date")).join(failed, "permno", "left_anti")
             if self.log.is_empty():
                 self.log.append({DAYS.name: days, SCREEN.name: lowered})
                 return True
 
-            stored_days = self.log.read(DAYS.name)
             # Only stored days from the delivery's first date on can be repeats, so older ones are not read.
-            known = stored_days.where(F.col("date") >= F.lit(screen.agg(F.min("first_day")).first()[0]))
+            known = self.log.read(DAYS.name, buckets=touched).where(F.col("date") >= F.lit(first_day))
             new_days = days.join(known, ["permno", "date"], "left_anti")
             if lowered.isEmpty() and new_days.isEmpty():
                 return False
-            if self._needs_purge(stored_days, failed):
-                surviving = stored_days.join(failed, "permno", "left_anti").unionByName(new_days)
-                self.log.replace({DAYS.name: surviving, SCREEN.name: screen.select("permno", "min_price")})
-            else:
-                self.log.append({DAYS.name: new_days, SCREEN.name: lowered})
+            newly_failed = failed.where(f"stored_price IS NULL OR stored_price > {PRICE_FLOOR}")
+            self.log.append(
+                {DAYS.name: new_days, SCREEN.name: lowered},
+                rewrite=newly_failed.agg(F.collect_set(bucket)).first()[0],
+                keep={DAYS.name: lambda rows: rows.join(newly_failed, "permno", "left_anti")},
+            )
             return True
-
-    def _updated_screen(self, prices: DataFrame) -> DataFrame:
-        """Per security, its least price with the delivery and without it, and its first delivered day."""
-        delivered = prices.selectExpr("permno", "price AS min_price", "date AS first_day")
-        stored = self.log.read(SCREEN.name).withColumn("stored_price", F.col("min_price"))
-        least = [F.min(name).alias(name) for name in ("min_price", "stored_price", "first_day")]
-        return materialize(stack_tables(delivered, stored).groupBy("permno").agg(*least))
-
-    def _needs_purge(self, stored_days: DataFrame, failed: DataFrame) -> bool:
-        sizes = stored_days.groupBy("permno").count().join(failed.withColumn("dead", F.lit(1)), "permno", "left")
-        return (sizes.selectExpr("try_divide(sum(count * dead), sum(count))").first()[0] or 0) > self.dead_share

@@ -102,8 +102,7 @@ def test_forecast_deliveries_in_any_order(spark, awkward_dir, tmp_path):
     assert_same_rows(book.read(), latest_by_broker(forecasts, STUDY_PERIOD))
 
 
-@pytest.mark.parametrize("dead_share", [0.0, 1.0], ids=["purged at once", "never purged"])
-def test_price_panel_equals_the_screen_over_all_deliveries(spark, tmp_path, dead_share):
+def test_price_panel_equals_the_screen_over_all_deliveries(spark, tmp_path):
     steady, falls, unpriced, low_before, low_after = range(5)
     prices = [
         [
@@ -122,7 +121,7 @@ def test_price_panel_equals_the_screen_over_all_deliveries(spark, tmp_path, dead
         )
         for rows in prices
     ]
-    panel, so_far = PricePanel(spark, tmp_path, dead_share=dead_share), deliveries[0].limit(0)
+    panel, so_far = PricePanel(spark, tmp_path), deliveries[0].limit(0)
     for delivery in deliveries:
         before = rows_of(panel.read())
         with stopping(after_commit=False):
@@ -132,5 +131,25 @@ def test_price_panel_equals_the_screen_over_all_deliveries(spark, tmp_path, dead
         assert not panel.refresh(deliveries[0])
         so_far = so_far.union(delivery)
         assert_same_rows(panel.read(), screen_prices(market_values(so_far), STUDY_PERIOD).drop("min_price"))
-    stored = {row.permno for row in panel.log.read(DAYS.name).collect()}
-    assert stored == ({steady, unpriced, falls, low_after} if dead_share else {steady, unpriced})
+    assert {row.permno for row in panel.log.history(DAYS.name).collect()} == {steady, unpriced}
+
+
+def test_one_failed_security_of_many_leaves_the_files_and_only_its_bucket_is_written(spark, tmp_path):
+    def delivery(securities, day, price):
+        others = ["0D AS ret", f"{price}D AS prc", "1D AS shrout", "1D AS cfacshr"]
+        return spark.range(securities).selectExpr("id AS permno", f"date'2000-01-0{day}' AS date", *others)
+
+    panel = PricePanel(spark, tmp_path)
+    panel.refresh(delivery(200, 3, 5))
+    panel.refresh(delivery(1, 4, 1))
+    assert sorted(row.permno for row in panel.log.history(DAYS.name).collect()) == list(range(1, 200))
+    assert len(list(tmp_path.glob(f"{panel.log.store.current().name}/days/_bucket=*"))) == 1
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, awkward_dir, tmp_path):
+    rows, inbox = pq.read_table(f"{awkward_dir}/event_panel.parquet"), inbox_for(tmp_path, awkward_dir, "event_panel")
+    for part in range(3):
+        pq.write_table(rows.take(np.arange(part, rows.num_rows, 3)), inbox / "event_panel.parquet" / f"{part}.parquet")
+    result = streams.stream_firm_ols(spark, str(inbox), str(tmp_path / "out"), files_per_batch=2)
+    assert_same_rows(result, run_sql(awkward_dir, streams_sql.STREAMED_FIRM_LINES_SQL))
+    assert len(list(tmp_path.glob("out/tables/v*"))) == 2
