@@ -1,15 +1,24 @@
-"""Progress reports. They go to the ``eventpanel`` logger: findings as INFO, doubts about a fit as WARNING."""
+"""Progress reports. They go to the ``eventpanel`` logger: findings as INFO, doubts about a fit as WARNING.
+
+Unless the application has set up logging, they are printed to standard error. Raise the logger's level to do without.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-log = logging.getLogger("eventpanel")
-
 REPORT_ROWS = 100
 
+log = logging.getLogger("eventpanel")
+log.setLevel(log.level or logging.INFO)
+_fallback = logging.StreamHandler()
+_fallback.addFilter(lambda record: log.handlers == [_fallback] and not logging.getLogger().handlers)
+log.addHandler(_fallback)
+
 
 def report_table(title: str, df: DataFrame) -> None:
-    """Log a small summary table, or the first rows of a longer one. Nothing is computed if nobody listens."""
+    """Log a small summary table. Of a longer one the first rows are logged, and the report says so."""
     if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, df.limit(REPORT_ROWS).toPandas().to_string(index=False))
+        rows = df.limit(REPORT_ROWS + 1).toPandas()
+        note = f" (cut to its first {REPORT_ROWS} rows)" if len(rows) > REPORT_ROWS else ""
+        log.info("%s%s\n%s", title, note, rows.head(REPORT_ROWS).to_string(index=False))

@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cached_property
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -61,15 +62,14 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and not current.startswith(f"{files.qualified(spark, configured)}/"):
             context.setCheckpointDir(configured)
         elif not current:
-            warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
-            context.setCheckpointDir(warehouse_scratch(context.master, warehouse))
+            context.setCheckpointDir(warehouse_scratch(context.master, spark.conf.get("spark.sql.warehouse.dir", "")))
             files.remove_on_exit(spark, context.getCheckpointDir())
         return context.getCheckpointDir()
 
 
 def warehouse_scratch(master: str, warehouse: str) -> str:
     """A scratch folder in the warehouse; an error if that lies on the disk of one machine among several."""
-    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", master):
+    if urlparse(warehouse).scheme in ("", "file") and not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"{warehouse.rstrip('/')}/_scratch"
 

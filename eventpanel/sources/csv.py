@@ -22,13 +22,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.withColumns(doubles).write.options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read CSV files. Without a schema the column types are inferred, at the cost of a second pass.
 
     With a schema, the header must match it and a malformed row is an error. A text column that is declared
     ``NOT NULL`` keeps ``NA`` and empty fields as text; in any other they mean null.
+
+    A file whose fields may hold ``line_breaks`` must be read by one task. Turn that off to have large files split.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True)
+    reader = spark.read.options(**DIALECT, multiLine=line_breaks)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventpanel.runtime import concurrently
@@ -41,6 +42,12 @@ def check_tables(spark: SparkSession, folder: str, *names: str) -> None:
     concurrently(spark, *[partial(check, name) for name in names])
 
 
+def files_signature(spark: SparkSession, folder: str, *names: str) -> tuple[int, int]:
+    """The number of the tables' files, and a hash of their names, sizes and times. No file is opened."""
+    listing = spark.read.load([_path(folder, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    return tuple(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def check_schema(name: str, found: StructType) -> None:
     """Raise :class:`SchemaMismatch`, naming each column of the table that is absent, extra or of another type."""
     expected, actual = _types(StructType.fromDDL(SCHEMAS[name])), _types(found)

@@ -47,3 +47,5 @@ SCHEMAS = {
         "warmup BOOLEAN NOT NULL, variable STRING NOT NULL, ticker STRING, value DOUBLE"
     ),
 }
+# An event file in which one firm may hold any share of the rows.
+SCHEMAS["skewed_events"] = SCHEMAS["event_panel"]

@@ -20,7 +20,8 @@ TICKERS = ["HOT", "AA", "aa", "AA ", "", "NA", "Ä,\"B", "\U0001d538", "￮", "C
 def write_awkward_tables(folder, seed=7):
     dice = random.Random(seed)
     tables = {**_identifiers(dice), **_market(dice), **_earnings(dice), "event_panel": _events(dice)}
-    keyed = {"daily", "delist", "market_index", "event_panel"}
+    tables["skewed_events"] = tables["event_panel"]
+    keyed = {"daily", "delist", "market_index", "event_panel", "skewed_events"}
     spoiled = {name: _spoil(dice, name, rows, repeat=name not in keyed) for name, rows in tables.items()}
     return write_tables(folder, **spoiled, draws=_draws(dice))
 

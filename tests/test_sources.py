@@ -13,7 +13,7 @@ import pytest
 from eventpanel.jobs.extract import extract_daily_prices
 from eventpanel.plans.earnings import source_null_profile
 from eventpanel.runtime import CHECKPOINT_SETTING, checkpoint, concurrently, materialize, scratch_scope, shared_folder
-from eventpanel.sources.changelog import ChangeLog, LoggedTable
+from eventpanel.sources.changelog import BUCKETS_SETTING, ChangeLog, LoggedTable
 from eventpanel.sources.csv import read_csv, write_csv
 from eventpanel.sources.files import exists
 from eventpanel.sources.jdbc import Database
@@ -87,7 +87,8 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
 
 def test_a_change_log_compacts_itself(spark, tmp_path):
     table = LoggedTable("counts", "id BIGINT, step INT", keys=["id"])
-    log = ChangeLog(spark, tmp_path, [table], max_change_sets=2)
+    with setting(spark, {BUCKETS_SETTING: "1"}):
+        log = ChangeLog(spark, tmp_path, [table], max_change_sets=2)
     expected, stored = {}, []
     for step in range(5):
         log.append({"counts": spark.range(step, step + 2).selectExpr("id", f"{-step} AS step")}, f"step{step}")
@@ -96,6 +97,25 @@ def test_a_change_log_compacts_itself(spark, tmp_path):
         assert log.last_note() == f"step{step}"
         stored.append(log.history("counts").count())
     assert stored == [2, 4, 6, 5, 7]
+    assert ChangeLog(spark, tmp_path, [table]).buckets == 1
+
+
+def test_changes_and_compactions_touch_only_their_bucket(spark, tmp_path):
+    log = ChangeLog(spark, tmp_path, [LoggedTable("counts", "id BIGINT, step INT", keys=["id"])], max_change_sets=1)
+    log.append({"counts": spark.range(200).selectExpr("id", "0 AS step")})
+    for step, stored in ((1, 201), (2, 200)):
+        log.append({"counts": spark.range(7, 8).selectExpr("id", f"{step} AS step")})
+        assert len(list(tmp_path.glob(f"{log.store.current().name}/counts/_bucket=*"))) == 1
+        assert log.history("counts").count() == stored
+        assert dict(log.read("counts").collect()) == dict.fromkeys(range(200), 0) | {7: step}
+
+
+def test_a_csv_file_without_line_breaks_is_split(spark, tmp_path):
+    write_csv(spark.range(0, 20_000, 1, 1), f"{tmp_path}/out")
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
+        split = read_csv(spark, f"{tmp_path}/out", "id BIGINT", line_breaks=False)
+        assert split.selectExpr("spark_partition_id()").distinct().count() == 4
+        assert rows_of(split) == rows_of(spark.range(20_000))
 
 
 @pytest.mark.parametrize(("connections", "zone"), [(1, "UTC"), (7, "Pacific/Kiritimati"), (3, "America/Los_Angeles")])
