@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.jobs.cross_validation import cross_validation_job
-from eventpanel.jobs.draws import chain_report_job, draws_csv_round_trip, multilevel_posterior_draws
+from eventpanel.jobs.draws import (
+    bayes_regression_draws,
+    chain_report_job,
+    draws_csv_round_trip,
+    multilevel_ar1_draws,
+    multilevel_posterior_draws,
+)
 from eventpanel.jobs.estimation import response_estimation_job
 from eventpanel.jobs.event_sample import event_sample_job
 from eventpanel.jobs.extract import extract_daily_prices
 from eventpanel.jobs.full_study import full_study_job
+from eventpanel.jobs.industry_year import industry_year_response_job
 from eventpanel.jobs.merges import merge_forecasts_job, refresh_prices_job
+from eventpanel.jobs.posterior_check import posterior_check_job
 from eventpanel.jobs.prior_check import prior_check_job
 from eventpanel.jobs.results_table import results_table_job
 from eventpanel.jobs.single_firm import ols_vs_bayes_job
+from eventpanel.jobs.trend_forecast import CUTOFF, trend_forecast_job
 from eventpanel.plans import bayes, draws, earnings, events, least_squares, links, prices, streams
 from eventpanel.runtime import build_session
 from eventpanel.sources.jdbc import Database
@@ -32,10 +41,15 @@ JOBS = {
     "event-sample": event_sample_job,
     "estimate": response_estimation_job,
     "prior-check": prior_check_job,
+    "posterior-check": posterior_check_job,
+    "trend-forecast": trend_forecast_job,
+    "industry-years": industry_year_response_job,
     "cross-validate": cross_validation_job,
     "results-table": results_table_job,
     "ols-vs-bayes": ols_vs_bayes_job,
     "posterior-draws": multilevel_posterior_draws,
+    "trend-draws": multilevel_ar1_draws,
+    "regression-draws": bayes_regression_draws,
     "chain-report": chain_report_job,
     "export-draws": draws_csv_round_trip,
     "extract-prices": extract_daily_prices,
@@ -81,11 +95,13 @@ OPTIONS = {
     "output": ("--output", dict(required=True, help="the folder to write to")),
     "save": ("--save", dict(help="a new folder to write the result to, as Parquet")),
     "period": ("--period", dict(type=parse_period, default=STUDY_PERIOD, help="FIRST:LAST, by default 1990 to 2020")),
+    "cutoff": ("--cutoff", dict(type=date.fromisoformat, default=CUTOFF, help="the first day to predict")),
     "stage": ("--stage", dict(help="run only this stage, afresh")),
     "split_adjust": ("--split-adjust", dict(action="store_true", help="restate forecasts for stock splits")),
-    "refit": ("--score-only", dict(action="store_false", help="score the stored predictions without refitting")),
+    "refit": ("--score-only", dict(action="store_false", help="use what an earlier run stored, without refitting")),
     "database": ("--options-file", dict(required=True, type=load_database, help="a JSON file of JDBC options")),
     "table": ("--table", dict(required=True, help="the database table, such as vendor.daily")),
+    "files_per_batch": ("--files-per-batch", dict(type=int, default=streams.FILES_PER_BATCH, help="files per batch")),
     "connections": ("--connections", dict(type=int, default=8, help="how many connections to read over")),
 }
 

@@ -47,7 +47,7 @@ def write_predictions(folded: DataFrame, folds: Sequence[int], version: Version)
         write_table(out_of_sample.least_squares_predictions(folded), version, "ols_predictions")
 
     def multilevel() -> None:
-        fit = out_of_sample.fit_folds(folded, folds)
+        fit = out_of_sample.fit_folds(folded, folds).checked()
         write_table(out_of_sample.multilevel_predictions(folded, fit), version, "multilevel_predictions")
         write_table(fit.diagnostics().withColumnRenamed("fit", "fold"), version, "convergence")
 

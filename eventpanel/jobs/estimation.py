@@ -14,7 +14,7 @@ from eventpanel.sources.store import Version
 
 def response_estimation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all estimate tables, and return each firm's slope under least squares and both multilevel models."""
-    study = ResponseStudy(load_events(spark, data_dir))
+    study = ResponseStudy(load_events(spark, data_dir), strict=True)
     with new_version(spark, output) as version:
         return write_estimates(study, version)
 

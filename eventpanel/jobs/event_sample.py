@@ -28,6 +28,13 @@ def event_sample_job(
         return write_event_sample(EventStudy.from_folder(spark, data_dir, period, split_adjust), version)
 
 
+def split_adjusted_event_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Store the event sample with every forecast restated for stock splits before the consensus is taken."""
+    return event_sample_job(spark, data_dir, output, period, split_adjust=True)
+
+
 def write_event_sample(study: EventStudy, version: Version) -> DataFrame:
     """Write the sample as gzip Parquet, and two checks on it as CSV and to the log."""
     surprises = repeat_rows(study.counted_surprises)

@@ -20,7 +20,7 @@ from eventpanel.response.study import ResponseStudy
 from eventpanel.runtime import concurrently, materialize, scratch_folder
 from eventpanel.sample import EventStudy
 from eventpanel.sources.csv import read_csv
-from eventpanel.sources.parquet import check_tables, write_parquet
+from eventpanel.sources.parquet import check_tables, files_signature, write_parquet
 from eventpanel.sources.schemas import VENDOR_SCHEMAS
 from eventpanel.sources.store import Store, Version
 
@@ -66,7 +66,7 @@ class FullStudy:
         if name not in self.stages:
             raise ValueError(f"no stage {name!r}; the stages are {', '.join(self.stages)}")
         inputs = [self.store(source).current() for source in self.stages[name].inputs]
-        origin = [version.name for version in inputs] or [str(self.data_dir), self.period]
+        origin = [version.name for version in inputs] or [self.period, self._vendor_files()]
         tag = hashlib.sha256(repr(origin).encode()).hexdigest()[:12]
         finished = self.store(name).latest()
         if finished and finished.tag == tag and not again:
@@ -85,6 +85,9 @@ class FullStudy:
         """The stored main table."""
         return read_csv(self.spark, self.store("results").current().path("results_table"), RESULTS_SCHEMA)
 
+    def _vendor_files(self) -> tuple[int, int]:
+        return files_signature(self.spark, self.data_dir, *VENDOR_SCHEMAS)
+
     def _sample(self, version: Version) -> None:
         check_tables(self.spark, self.data_dir, *VENDOR_SCHEMAS)
         sample = write_event_sample(EventStudy.from_folder(self.spark, self.data_dir, self.period), version)
@@ -92,7 +95,7 @@ class FullStudy:
         write_parquet(events, version.path("event_panel.parquet"))
 
     def _estimates(self, version: Version, sample: Version) -> None:
-        write_estimates(ResponseStudy(load_events(self.spark, sample.folder)), version)
+        write_estimates(ResponseStudy(load_events(self.spark, sample.folder), strict=True), version)
 
     def _prior_check(self, version: Version, sample: Version) -> None:
         write_prior_check(ResponseStudy(load_events(self.spark, sample.folder)), version)

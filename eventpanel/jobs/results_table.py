@@ -29,7 +29,7 @@ RESULTS_SCHEMA = ", ".join(["panel STRING, variable STRING, n BIGINT", *[f"{name
 
 def results_table_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sample descriptives, prior check, estimator comparison and both fits, and stack them into one table."""
-    study = ResponseStudy(load_events(spark, data_dir))
+    study = ResponseStudy(load_events(spark, data_dir), strict=True)
     panels = {
         PANELS["A"]: lambda: sample_descriptives(study.events),
         PANELS["B"]: study.prior_check,

@@ -74,9 +74,14 @@ def joint_posterior_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return joint_density(pairs, ["fit_id"], "a0", "a1")
 
 
-def belief_curves(spark: SparkSession, data_dir: str, model: str = "simple_wkinfo") -> DataFrame:
-    """A slope's prior density, log-likelihood and posterior density on one grid, to show what the data changed."""
-    draws = usable_draws(_draws(spark, data_dir)).dropna(subset=FIRM)
+def belief_curves(
+    spark: SparkSession, data_dir: str, model: str = "simple_wkinfo", draws_dir: str | None = None
+) -> DataFrame:
+    """A slope's prior density, log-likelihood and posterior density on one grid, to show what the data changed.
+
+    The draws are read from ``draws_dir`` if they do not lie beside the events.
+    """
+    draws = usable_draws(_draws(spark, draws_dir or data_dir)).dropna(subset=FIRM)
     slopes = draws.where((F.col("model") == model) & (F.col("variable") == "a1"))
     lines = firm_lines(read_events(spark, data_dir))
     return derived.slope_beliefs(slopes, ["fit_id", FIRM], lines, FIRM, SINGLE_LEVEL_PRIORS[model])

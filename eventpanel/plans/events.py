@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpanel.jobs.output import new_version
 from eventpanel.operators import cleaning, validation
 from eventpanel.operators.ranking import average_rank, first_rows, sort_order
-from eventpanel.operators.reshape import nest_pages, nest_rows
+from eventpanel.operators.reshape import nest_pages, nest_rows, unnest_pages
 from eventpanel.operators.summaries import group_size_distribution, moments
 from eventpanel.response.events import (
     EVENT,
@@ -17,10 +18,11 @@ from eventpanel.response.events import (
     read_events,
     sample_descriptives,
 )
-from eventpanel.sources.parquet import read_table
+from eventpanel.sources.parquet import read_table, write_parquet
 
 HISTORY_ORDER = ["ea_date", EVENT]
 HISTORY_FIELDS = [EVENT, "ea_date", SURPRISE, RETURN]
+PAGE_EVENTS = 40
 
 
 def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_events(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
     """A preview: the latest quarter's events with the lowest surprises."""
-    events = _all_events(spark, data_dir).select(EVENT, FIRM, "fpend_date", SURPRISE)
+    events = _all_events(spark, data_dir, "event_panel").select(EVENT, FIRM, "fpend_date", SURPRISE)
     return first_rows(events, sort_order("-fpend_date", SURPRISE, EVENT), count)
 
 
@@ -70,20 +72,31 @@ def approx_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_firm_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per firm with all its events in order. ``unnest_rows`` turns the records back into rows."""
-    nested = nest_rows(_all_events(spark, data_dir), [FIRM], HISTORY_ORDER, HISTORY_FIELDS, "history")
+    nested = nest_rows(_all_events(spark, data_dir, "event_panel"), [FIRM], HISTORY_ORDER, HISTORY_FIELDS, "history")
     return nested.select(FIRM, F.size("history").cast("long").alias("n_events"), "history")
 
 
-def page_firm_histories(spark: SparkSession, data_dir: str, page_events: int = 40) -> DataFrame:
-    """Each firm's ordered events in records of bounded length, for histories too long for a single record."""
-    nested = nest_pages(_all_events(spark, data_dir), [FIRM], HISTORY_ORDER, HISTORY_FIELDS, "history", page_events)
+def page_firm_histories(spark: SparkSession, data_dir: str, page_events: int = PAGE_EVENTS) -> DataFrame:
+    """Each firm's ordered ``skewed_events`` in records of bounded length, for histories too long for a single one."""
+    events = _all_events(spark, data_dir, "skewed_events")
+    nested = nest_pages(events, [FIRM], HISTORY_ORDER, HISTORY_FIELDS, "history", page_events)
     return nested.select(FIRM, "page", F.size("history").cast("long").alias("n_events"), "history")
 
 
+def unnest_firm_histories(
+    spark: SparkSession, data_dir: str, output: str | None = None, page_events: int = PAGE_EVENTS
+) -> DataFrame:
+    """Store the paged histories, and expand the stored records into events that know their place in the history."""
+    with new_version(spark, output) as version:
+        stored = write_parquet(page_firm_histories(spark, data_dir, page_events), version.path("histories.parquet"))
+    expanded = unnest_pages(stored, "history", page_events, "position")
+    return expanded.select(EVENT, FIRM, "page", "position", *HISTORY_FIELDS[1:])
+
+
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events dealt at random, but repeatably, into ten folds of equal size."""
     return validation.assign_folds(read_table(spark, data_dir, "event_panel").select(EVENT, FIRM), EVENT)
 
 
-def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.null_non_finite(read_table(spark, data_dir, "event_panel"))
+def _all_events(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return cleaning.null_non_finite(read_table(spark, data_dir, table))

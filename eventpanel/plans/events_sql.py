@@ -65,10 +65,14 @@ SELECT ticker, count(*) AS n_events,
 FROM ({ALL_EVENTS_SQL}) GROUP BY ticker
 """
 
+NUMBERED_EVENTS_SQL = """
+SELECT event_id, ticker, (position - 1) // 40 AS page, position, ea_date,
+       if(isfinite(earn_surp), earn_surp, NULL) AS earn_surp, if(isfinite(ab_ev_ret), ab_ev_ret, NULL) AS ab_ev_ret
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ea_date, event_id) AS position FROM skewed_events)
+"""
+
 FIRM_HISTORY_PAGES_SQL = f"""
 SELECT ticker, page, count(*) AS n_events,
        list(struct_pack(event_id, ea_date, earn_surp, ab_ev_ret) ORDER BY ea_date, event_id) AS history
-FROM (SELECT *, (row_number() OVER (PARTITION BY ticker ORDER BY ea_date, event_id) - 1) // 40 AS page
-      FROM ({ALL_EVENTS_SQL}))
-GROUP BY ticker, page
+FROM ({NUMBERED_EVENTS_SQL}) GROUP BY ticker, page
 """

@@ -1,17 +1,22 @@
 """The multilevel models against a Metropolis sampler on the raw rows, and against planted parameters."""
 
 import logging
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from eventpanel.jobs.draws import multilevel_posterior_draws
+from eventpanel.jobs.draws import multilevel_ar1_draws, multilevel_posterior_draws
+from eventpanel.jobs.posterior_check import posterior_check_job
+from eventpanel.jobs.trend_forecast import trend_forecast_job
 from eventpanel.models import panel, search, sums
 from eventpanel.models.effects import shrink_to_population
+from eventpanel.models.multilevel import NotConverged, fit_multilevel, fit_with_trend
 from eventpanel.models.shrinkage import Spread
 from eventpanel.plans import bayes, draws, least_squares
 from eventpanel.plans.bayes_sql import KNOWN_POPULATION_EFFECTS_SQL
-from eventpanel.response.events import read_events
+from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, read_events, with_year
 from eventpanel.sources.parquet import check_tables
 from eventpanel.sources.store import Store
 from tests.brute_force import assert_close_to_posterior, describe, multilevel_draws
@@ -229,5 +234,83 @@ def test_convergence_is_reported(spark, folder, caplog, monkeypatch):
     with caplog.at_level(logging.INFO, "eventpanel"):
         bayes.multilevel_fit(spark, folder)
         monkeypatch.setattr(search, "PASSES", ((16, 1),))
-        bayes.multilevel_fit(spark, folder)
+        with pytest.raises(NotConverged):
+            bayes.multilevel_fit(spark, folder)
     assert [record.levelname for record in caplog.records if record.name == "eventpanel"] == ["INFO", "WARNING"]
+
+
+def test_a_fit_that_did_not_converge_is_not_stored(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "PASSES", ((16, 1),))
+    with pytest.raises(NotConverged):
+        multilevel_posterior_draws(spark, folder, str(tmp_path))
+    assert Store(spark, tmp_path).latest() is None
+
+
+@pytest.mark.parametrize("groups", [8, 2_000])
+def test_groups_get_as_many_population_draws_however_many_they_are(spark, groups):
+    rows = spark.range(5 * groups).selectExpr("id DIV 5 AS firm", "hash(id) / 1e11 AS x", "hash(id, 1) / 1e10 AS y")
+    assert fit_multilevel(rows, "firm", "x", "y").population_draws().size == 4_000
+
+
+@pytest.mark.parametrize(("shift", "with_trend"), [(0.1, False), (1.0, False), (0.3, True)])
+def test_population_of_a_predictor_far_from_zero(spark, folder, firms, shift, with_trend):
+    events = usable_events(folder)
+    # The sampler needs a long warm-up to find the ridge.
+    named, _ = multilevel_draws(events.assign(earn_surp=events.earn_surp + shift), firms, with_trend, steps=5_000)
+    shifted = with_year(read_events(spark, folder)).withColumn(SURPRISE, F.col(SURPRISE) + shift)
+    columns = shifted, FIRM, SURPRISE, RETURN
+    fit = fit_with_trend(*columns, YEAR) if with_trend else fit_multilevel(*columns)
+    for row in fit.checked().population_summary().collect():
+        assert_close_to_posterior(statistics(row), describe(named[row.variable]))
+
+
+def test_slopes_keep_their_spread_when_the_intercepts_form_a_thin_ridge(spark, medium_dir):
+    shifted = read_events(spark, medium_dir).withColumn(SURPRISE, F.col(SURPRISE) + 1)
+    _, tau2, r, sigma = fit_multilevel(shifted, FIRM, SURPRISE, RETURN).population_draws().spread
+    # These values come from a long Markov chain on the same rows.
+    assert [tau2.mean(), tau2.std()] == pytest.approx([3.60, 0.245], abs=0.2 * 0.245)
+    assert sigma.mean() == pytest.approx(0.0726, abs=0.2 * sigma.std())
+    assert r.max() < -0.999
+
+
+def test_stored_draws_of_the_trend_model(spark, folder, firms, trend):
+    (named, lines), stored = trend, multilevel_ar1_draws(spark, folder).toPandas()
+    exact = named | {f"b_i[{j + 1},{k + 1}]": lines[:, j, k] for j in range(len(firms)) for k in range(2)}
+    wide = stored.pivot(index=["chain", "iteration"], columns="variable", values="value")
+    assert wide.shape == (4_000, len(exact)) and set(stored.model) == {"multilevel_ar1"}
+    for name, values in exact.items():
+        assert_close_to_posterior(describe(wide[name].to_numpy()), describe(values))
+    assert wide[list(exact)].corr().to_numpy() == pytest.approx(np.corrcoef(list(exact.values())), abs=0.15)
+
+
+def test_forecasts_from_a_stored_fit(spark, folder, firms, trend, tmp_path):
+    (named, lines), random = trend, np.random.default_rng(3)
+    assert trend_forecast_job(spark, folder, str(tmp_path / "out"), cutoff=date(2007, 1, 1)).count() == 1
+    later = [("firm 5", 2007, 0.02, None), ("single", 2010, -0.03, 9.0), ("unseen", 2008, 0.01, 0.0)]
+    new_events = write_events(tmp_path / "later", [*later, ("firm 5", 2007, np.nan, 0.0)])
+    found = trend_forecast_job(spark, new_events, str(tmp_path / "out"), date(2007, 1, 1), refit=False)
+
+    slopes, (first, second) = {2006: named["b_t[6]"]}, random.standard_normal((2, len(lines)))
+    for year in range(2007, 2011):
+        slopes[year] = named["rho"] * slopes[year - 1] + named["sig_t"] * random.standard_normal(len(lines))
+    r = named["L_Omega[2,1]"]
+    unseen = named["mu_b[1]"] + named["tau[1]"] * first, named["tau[2]"] * (r * first + np.sqrt(1 - r * r) * second)
+    for row, (ticker, year, x, _) in zip(found.orderBy("event_id").collect(), later, strict=True):
+        b0, b1 = lines[:, firms.index(ticker)].T if ticker in firms else unseen
+        assert row[1:4] == (ticker, year, (usable_events(folder).ticker == ticker).sum())
+        assert_close_to_posterior(statistics(row), describe(b0 + (slopes[year] + b1) * x))
+
+
+def test_posterior_check_against_whole_replicates(spark, folder, firms, plain):
+    (named, lines), events = plain, usable_events(folder)
+    own = lines[::4, [firms.index(ticker) for ticker in events.ticker]]
+    expected = own[:, :, 0] + own[:, :, 1] * events.earn_surp.to_numpy()
+    outcomes, real = np.random.default_rng(4).normal(expected, named["sigma"][::4, None]).T, events.ab_ev_ret.to_numpy()
+    replicated, observed = (describe(values) | {"sd": values.std(axis=0, ddof=1)} for values in (outcomes, real))
+    found = posterior_check_job(spark, folder).collect()
+    assert sorted(row[:2] for row in found) == sorted((name, len(events)) for name in observed)
+    for row in found:
+        values = replicated[row.statistic]
+        assert row.observed == pytest.approx(observed[row.statistic], abs=1e-12)
+        assert_close_to_posterior(dict(zip(["mean", "sd", "q5", "q95"], row[3:7])), describe(values))
+        assert row.prob_at_least == pytest.approx(np.mean(values >= row.observed), abs=0.04)

@@ -6,8 +6,8 @@ import pytest
 
 from eventpanel.jobs import draws_sql as draws_job_sql
 from eventpanel.jobs.draws import chain_report_job, draws_csv_round_trip
-from eventpanel.jobs.event_sample import event_sample_job
-from eventpanel.jobs.event_sample_sql import EVENT_SAMPLE_SQL
+from eventpanel.jobs.event_sample import event_sample_job, split_adjusted_event_sample
+from eventpanel.jobs.event_sample_sql import EVENT_SAMPLE_SQL, SPLIT_ADJUSTED_SAMPLE_SQL
 from eventpanel.plans import (
     bayes,
     bayes_sql,
@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     links.link_spans_pruned: links_sql.LINK_SPANS_PRUNED_SQL,
     links.build_link_table: links_sql.LINK_TABLE_SQL,
     links.reused_tickers: links_sql.REUSED_TICKERS_SQL,
+    links.ambiguous_link_days: links_sql.AMBIGUOUS_LINK_DAYS_SQL,
     prices.patch_delisting: prices_sql.PATCH_DELISTING_SQL,
     prices.screen_min_price: prices_sql.SCREEN_MIN_PRICE_SQL,
     prices.rolling_compound_return: prices_sql.ROLLING_COMPOUND_RETURN_SQL,
@@ -62,6 +63,7 @@ STATED_IN_SQL = {
     events.trim_quantiles: events_sql.TRIM_QUANTILES_SQL,
     events.nest_firm_histories: events_sql.FIRM_HISTORIES_SQL,
     events.page_firm_histories: events_sql.FIRM_HISTORY_PAGES_SQL,
+    events.unnest_firm_histories: events_sql.NUMBERED_EVENTS_SQL,
     least_squares.ols_pooled: least_squares_sql.POOLED_COEFFICIENTS_SQL,
     least_squares.ols_by_firm: least_squares_sql.FIRM_COEFFICIENTS_SQL,
     least_squares.ols_by_year: least_squares_sql.YEARLY_SLOPES_SQL,
@@ -72,6 +74,8 @@ STATED_IN_SQL = {
     least_squares.likelihood_profile: least_squares_sql.LIKELIHOOD_PROFILE_SQL,
     least_squares.apply_by_group: least_squares_sql.INFLUENCE_SQL,
     least_squares.apply_by_cogroup: least_squares_sql.HOLDOUT_ERRORS_SQL,
+    least_squares.event_influence: least_squares_sql.INFLUENCE_SQL,
+    least_squares.holdout_errors: least_squares_sql.HOLDOUT_ERRORS_SQL,
     least_squares.cv_ols: least_squares_sql.OUT_OF_FOLD_PREDICTIONS_SQL,
     least_squares.cv_metrics_by_fold: least_squares_sql.FOLD_METRICS_SQL,
     bayes.firm_effects_known_population: bayes_sql.KNOWN_POPULATION_EFFECTS_SQL,
@@ -88,6 +92,7 @@ STATED_IN_SQL = {
     streams.stream_firm_ols: streams_sql.STREAMED_FIRM_LINES_SQL,
     streams.stream_chain_monitor: streams_sql.CHAIN_BLOCKS_SQL,
     event_sample_job: EVENT_SAMPLE_SQL,
+    split_adjusted_event_sample: SPLIT_ADJUSTED_SAMPLE_SQL,
     chain_report_job: draws_job_sql.DRAW_HISTOGRAMS_SQL,
     draws_csv_round_trip: draws_job_sql.EXPORTED_DRAWS_SQL,
 }
@@ -99,6 +104,7 @@ SIZE_AWARE = [
     earnings.forecast_consensus,
     earnings.fresh_forecasts,
     earnings.split_adjusted_surprises,
+    earnings.filing_event_returns,
     events.page_firm_histories,
     least_squares.apply_by_group,
     least_squares.apply_by_cogroup,
