@@ -18,7 +18,9 @@ from eventpanel.runtime import materialize, prompt_shuffle_cleanup, scratch_fold
 from eventpanel.sources.store import Store
 
 PLACEHOLDER = "[SECRET]"
-ENTRY_SCHEMA = "blob binary, rule_versions array<string>, spans array<struct<rule_version: string, start: int, end: int>>"
+ENTRY_SCHEMA = (
+    "blob binary, rule_versions array<string>, spans array<struct<rule_version: string, start: int, end: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,12 @@ class Rule:
 
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -115,8 +122,9 @@ class SecretLedger:
         spans = self.entries().select("blob", F.inline("spans"))
         current = spans.withColumn("rule", F.array_position(self._versions(), F.col("rule_version"))).where("rule > 0")
         kind = F.element_at(F.lit([rule.kind for rule in self._rules]), F.col("rule").cast("int")).alias("kind")
-        ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end", kind)))
-        tidy = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        finding = F.struct(kind, "start", "end").alias("finding")
+        ordered = F.sort_array(F.collect_list(F.struct("start", "rule", finding)))
+        tidy = F.transform(ordered, lambda span: span["finding"])
         findings = materialize(current.groupBy("blob").agg(tidy.alias("findings")))
         rows = versions.select(kept, _blob().alias("blob")).join(findings, "blob", "left")
         return rows.withColumn("findings", F.coalesce("findings", F.array()))

@@ -96,7 +96,8 @@ def _rank_cell(docs: DataFrame, column: str, bits: int, total: int) -> Column:
     floors = ranked.groupBy(cell).agg(F.min("value").alias("floor")).collect()
     floors.sort(key=lambda row: row.cell)
     ascending = F.array(*(F.lit(row.floor) for row in floors)).cast(ArrayType(counts.schema["value"].dataType))
-    return F.get(_long_array([0, *(row.cell for row in floors)]), count_at_most(ascending, _quoted(column), len(floors)))
+    cells = _long_array([0, *(row.cell for row in floors)])
+    return F.get(cells, count_at_most(ascending, _quoted(column), len(floors)))
 
 
 def _with_ranks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -127,10 +128,10 @@ def _curve_steps(axes: int) -> list[int]:
     for state in range(axes * corners):
         direction, entry = divmod(state, corners)
         for visit in range(corners):
-            inner_entry = gray(max(visit - 1, 0) & ~1)
+            inner_entry = entry ^ rotated(gray(max(visit - 1, 0) & ~1), direction + 1)
             odd = (visit - 1) | 1
             inner_direction = (gray(odd) ^ gray(odd + 1)).bit_length() - 1 if visit else 0
-            following = (direction + inner_direction + 1) % axes * corners + (entry ^ rotated(inner_entry, direction + 1))
+            following = (direction + inner_direction + 1) % axes * corners + inner_entry
             steps[state * corners + (entry ^ rotated(gray(visit), direction + 1))] = following * corners + visit
     return steps
 

@@ -36,8 +36,9 @@ def in_small_batches(stage: Stage) -> Stage:
 
 @in_small_batches
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Learn toxicity from those of ``docs`` that have a label, and drop every document that it rejects."""
-    return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, folder, "labels")), TOXICITY_THRESHOLD)
+    """Learn toxicity from the labelled documents in ``folder``, and drop those of ``docs`` that it rejects."""
+    model = fit_toxicity(*(read_corpus_table(spark, folder, name) for name in ("documents", "labels")))
+    return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
 
 @in_small_batches

@@ -38,7 +38,7 @@ VIEWS = (0, *range(3, 9), *range(-8, -2))
 # A cue is at least so many times as common in toxic texts, with at least this likelihood-ratio statistic.
 MIN_RATE_RATIO = 4.0
 MIN_EVIDENCE = 20.0
-# A text counts as this many words longer than it is, so that one cue weighs little more in a phrase than in a paragraph.
+# A text counts as this many words longer than it is, so that a cue weighs little more in a phrase than in a page.
 LENGTH_OFFSET = 100
 LASSO = 1e-5
 STEPS = 400

@@ -46,7 +46,8 @@ def test_normalisation_draws_the_sizes_together():
 
 def test_containment_is_the_shared_length_of_distinct_chunks(spark):
     texts = [text for _, text in ODD_DOCUMENTS]
-    pairs = [*zip(texts, texts), *zip(texts, texts[1:]), *zip(texts[1:], texts), *((text, text[90:]) for text in texts[6:])]
+    pairs = [*zip(texts, texts), *zip(texts, texts[1:]), *zip(texts[1:], texts)]
+    pairs += [(text, text[90:]) for text in texts[6:]]
     assert measured(spark, pairs) == pytest.approx([plain_containment(*pair) for pair in pairs], abs=1e-12)
 
 

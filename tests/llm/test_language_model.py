@@ -42,8 +42,8 @@ def brute_force(rows, corpus, order, left_out):
 
 
 def assert_scores(result, expected):
-    rows = result.collect()
-    found, expected = sorted((str(row.doc_id), row.n_words, row.matches, row.log_score) for row in rows), sorted(expected)
+    rows, expected = result.collect(), sorted(expected)
+    found = sorted((str(row.doc_id), row.n_words, row.matches, row.log_score) for row in rows)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-10)
     for row in rows:

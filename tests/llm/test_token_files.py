@@ -24,7 +24,7 @@ def test_ids_come_back_in_order_of_document(spark, tmp_path):
 @pytest.mark.parametrize(("dictionary", "encoding"), [(True, "RLE_DICTIONARY"), (False, "DELTA_BINARY_PACKED")])
 def test_files_have_the_chosen_encodings_row_groups_and_page_indexes(spark, tmp_path, dictionary, encoding):
     docs = table(spark, [(key, prose(key, 200)) for key in range(600, 0, -1)])
-    layout = FileLayout(text_bytes_per_file=200_000, row_group_bytes=30_000, documents_per_page=8, dictionary=dictionary)
+    layout = FileLayout(200_000, row_group_bytes=30_000, documents_per_page=8, dictionary=dictionary)
     files = write_token_files(docs, str(tmp_path), end_id=0, layout=layout)
 
     paths = sorted((tmp_path / "tokens").glob("*.parquet"))
