@@ -193,9 +193,9 @@ def fit_each_fold(
 
 def report_convergence(name: str, sample: Sample) -> None:
     """Log whether the named fit converged."""
-    report, verdict = (log.info, "converged") if sample.converged else (log.warning, "did not converge")
+    report, outcome = (log.info, "converged") if sample.converged else (log.warning, "did not converge")
     message = "%s %s: %.0f effective points, error about %.3f posterior standard deviations"
-    report(message, name, verdict, sample.effective_size, sample.error)
+    report(message, name, outcome, sample.effective_size, sample.error)
 
 
 def require_convergence(*samples: Sample) -> None:

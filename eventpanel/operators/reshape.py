@@ -55,3 +55,10 @@ def nest_pages(
 def unnest_rows(df: DataFrame, name: str) -> DataFrame:
     """Expand the array of structs ``name`` into one row per element, beside the other columns."""
     return df.select(*[column for column in df.columns if column != name], F.inline(name))
+
+
+def unnest_pages(pages: DataFrame, name: str, page_rows: int, position: str) -> DataFrame:
+    """Undo :func:`nest_pages`. Column ``position`` numbers a group's rows from 1, across its pages."""
+    others = [column for column in pages.columns if column != name]
+    elements = pages.select(*others, F.posexplode(name).alias("_place", "_record"))
+    return elements.select(*others, F.expr(f"page * {page_rows} + _place + 1").alias(position), "_record.*")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from eventpanel.runtime import group_limit, materialize, shuffle_partitions
 
 MAX_LISTED_GROUPS = 1_000
+# A join is many-to-many once a row can have more partners than this share of the group limit.
+PARTNER_SHARE = 0.001
 COPIES_PER_PIECE = 256
 
 
@@ -34,11 +36,14 @@ def salts_for(rows: DataFrame, by: Sequence[str], other: DataFrame | None = None
     """A stored table of all hot keys, with the parts into which :func:`salted_join` splits each. None without any.
 
     A key is hot if it has more rows than a task is trusted with. Given the ``other`` side of a many-to-many join,
-    it is the pairs that count: adaptive execution looks only at the bytes going in, and would miss them.
+    it is the pairs that count: adaptive execution looks only at the bytes going in, and would miss them. It
+    does cope while every row has few partners, and the smaller ``other`` side alone tells whether that is so.
     """
     key, spark = F.xxhash64(*by).alias("_key"), rows.sparkSession
     if other is None:
         sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count("*").alias("work"))
+    elif other.groupBy(key).count().where(F.col("count") > PARTNER_SHARE * group_limit(spark)).isEmpty():
+        return None
     else:
         sides = rows.select(key, F.lit(True).alias("own")).union(other.select(key, F.lit(False)))
         pairs = F.expr("double(count_if(own)) * count_if(NOT own) AS work")

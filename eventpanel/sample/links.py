@@ -77,7 +77,7 @@ def usable_company_links(company_links: DataFrame) -> DataFrame:
 
 def link_companies(company_links: DataFrame, spans: DataFrame) -> DataFrame:
     """Extend ticker-security spans to the companies whose link has no start or covers the end of either span."""
-    pairs = join_many_to_many(usable_company_links(company_links), spans, ["permno"])
+    pairs = join_many_to_many(spans, usable_company_links(company_links), ["permno"])
     fitting = F.isnull("linkdt") | within_all("ldate_i", [COMPANY_SPAN]) | within_all("ldate_c", [COMPANY_SPAN])
     return pairs.where(fitting).select("gvkey", "liid", "permno", "ticker", *COMPANY_SPAN, *_SPANS_AND_NAMES)
 
