@@ -120,7 +120,7 @@ def pack_pieces(
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces, with all its ``ids`` and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id`` of packed pieces: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("members")
     return (
         packed.groupBy("sequence_id")
