@@ -30,6 +30,10 @@ MAX_GROUPS_PER_TASK = 250_000
 GROUPS_PER_BATCH = 1_024
 CANDIDATES_PER_BLOCK = 256
 
+# The priors are simplest at x = 0, so the search moves to a typical x only if 0 lies outside a group's usual range.
+_TYPICAL_X = "percentile_approx(IF(n > 0, mean_x, NULL), 0.5)"
+_TYPICAL_VARIANCE = "coalesce(percentile_approx(nullif(try_divide(sxx, n), 0), 0.5), 0)"
+
 _TOTALS = [
     "count(*) AS listed",
     "sum(n) AS n",
@@ -37,7 +41,7 @@ _TOTALS = [
     "count(slope) AS sloped_groups",
     "sum(rss) AS rss",
     "count(residual_variance) AS noisy_groups",
-    "coalesce(percentile_approx(IF(n > 0, mean_x, NULL), 0.5), 0) AS centre_x",
+    f"IF({_TYPICAL_X} * {_TYPICAL_X} > {_TYPICAL_VARIANCE}, {_TYPICAL_X}, 0) AS centre_x",
     "sum(n * mean_x) AS sum_x",
     "sum(n * mean_y) AS sum_y",
     "sum(n * mean_y * mean_y) AS height_squares",

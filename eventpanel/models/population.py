@@ -97,8 +97,9 @@ class PopulationPosterior:
         values = np.exp(points)
         values[:, 2::2] = np.tanh(points[:, 2::2])
         values[:, 3] /= self._overall_scale(values[:, 0], values[:, 1])
-        moving, own, _ = _loadings(points, self.totals["centre_x"])
-        values[:, 0] = np.hypot(moving, own)
+        # An intercept has a part that moves with the slope, and an independent one.
+        moving = values[:, 0] * values[:, 2] - self.totals["centre_x"] * values[:, 1]
+        values[:, 0] = np.hypot(moving, values[:, 0] / np.cosh(points[:, 2]))
         values[:, 2] = moving / values[:, 0]
         values[:, :2] *= values[:, [3]]
         return values
@@ -176,8 +177,11 @@ def fit_populations(
         candidates, places = {}, {}
         for fit, points in requests.items():
             distinct, places[fit] = np.unique(_bounded(points[:, :RATIOS]), axis=0, return_inverse=True)
-            moving, own, slope = _loadings(distinct, panel.totals[fit]["centre_x"])
-            candidates[fit] = np.column_stack([moving**2 + own**2, moving * slope, slope**2, (own * slope) ** 2])
+            height, slope, c = np.exp(distinct[:, 0]), np.exp(distinct[:, 1]), np.tanh(distinct[:, 2])
+            centre, at_centre = panel.totals[fit]["centre_x"], c * height * slope
+            at_zero = at_centre - centre * slope**2
+            intercept = height**2 - centre * (at_centre + at_zero)
+            candidates[fit] = np.column_stack([intercept, at_zero, slope**2, (height * slope) ** 2 * (1 - c * c)])
         return {
             fit: posteriors[fit].log_density(requests[fit], Forms(*[part[places[fit]] for part in forms]))
             for fit, forms in panel.forms(candidates).items()
@@ -218,12 +222,6 @@ def _moment_estimates(totals: Row, prior: MultilevelPrior) -> Spread:
     return Spread(tau1, tau2, 0.0, math.sqrt(noise))
 
 
-def _loadings(points: np.ndarray, centre: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Over sigma, the scales of the part of an intercept that moves with the slope, of the rest, and of the slope."""
-    height, slope = np.exp(points[:, 0]), np.exp(points[:, 1])
-    return height * np.tanh(points[:, 2]) - centre * slope, height / np.cosh(points[:, 2]), slope
-
-
 def _bounded(points: np.ndarray) -> np.ndarray:
     bounds = POINT_BOUNDS[: points.shape[1]]
     return np.clip(points, -bounds, bounds)
