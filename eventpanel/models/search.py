@@ -21,8 +21,10 @@ STENCIL_WIDTH = 0.25
 # A pass is a number of distinct values of the costly parameters, and the number of points that share each of them.
 PASSES = ((1_024, 8), (2_048, 8), (8_192, 4), (16_384, 2), (16_384, 2))
 TARGET_ERROR = 0.04
-# A sample whose error is still above this after the last pass has not converged.
+# After the last pass a sample has converged if its error is at most this, or if it is worth this many independent
+# draws: a quantile in a region of low density stays uncertain however good the sample is.
 MAX_ERROR = 0.1
+AMPLE_POINTS = 4_000
 ERROR_BLOCKS = 8
 HALTON_BASES = tuple(number for number in range(2, 1_000) if all(number % factor for factor in range(2, number)))
 
@@ -144,7 +146,7 @@ def importance_sample(
         weights /= weights.sum()
         effective = 1 / np.sum(weights.reshape(distinct, sharing).sum(axis=1) ** 2)
         error = _sampling_error(natural(points), weights)
-        sample = Sample(points, weights, float(effective), error, error <= MAX_ERROR)
+        sample = Sample(points, weights, float(effective), error, bool(error <= MAX_ERROR or effective >= AMPLE_POINTS))
         if error <= TARGET_ERROR and effective >= min_effective:
             break
         # A few heavy points say little about the spread, so the old proposal keeps the weight of ten points.
