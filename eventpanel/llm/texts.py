@@ -1,5 +1,6 @@
 """Texts on their way into a task, their words, and cutting spans out of them."""
 
+import codecs
 import string
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -105,14 +106,19 @@ def replace_spans(text: ColumnLike, spans: Column, replacement: str) -> Column:
     """Replace stretches of a text, given as structs with ``start`` and ``end`` in code points, end exclusive.
 
     Spans may come in any order. Those that overlap or touch are replaced as one. Without spans the result is null.
+    What is not valid UTF-8 counts as, and becomes, the replacement character, as in :func:`utf8`.
     """
-    text = as_column(text)
-    # With starts and ends sorted separately, text is uncovered exactly where an end comes before the next start.
-    resumes = F.array_prepend(F.sort_array(spans["end"]), 0)
-    stops = F.array_append(F.sort_array(spans["start"]), F.length(text) + 1)
-    gaps = F.zip_with(resumes, stops, lambda resume, stop: F.struct(resume.alias("at"), (stop - resume).alias("size")))
-    kept = F.filter(gaps, lambda gap, number: (gap["size"] > 0) | (number == 0))
-    pieces = F.transform(kept, lambda gap: F.substr(text, gap["at"] + 1, gap["size"]))
+
+    def between_spans(wide: Column) -> Column:
+        # With starts and ends sorted separately, text is uncovered exactly where an end comes before the next start.
+        resumes = F.array_prepend(F.sort_array(spans["end"]), 0)
+        stops = F.array_append(F.sort_array(spans["start"]), F.shiftright(F.length(wide), 2) + 1)
+        gaps = F.zip_with(resumes, stops, lambda at, stop: F.struct(at.alias("at"), (stop - at).alias("size")))
+        kept = F.filter(gaps, lambda gap, number: (gap["size"] > 0) | (number == 0))
+        return F.transform(kept, lambda gap: _from_utf32(F.substr(wide, 4 * gap["at"] + 1, 4 * gap["size"])))
+
+    # In UTF-8 each cut would read the text from its beginning; in UTF-32 a code point's place is known at once.
+    pieces = F.transform(F.array(F.encode(F.make_valid_utf8(as_column(text)), "UTF-32")), between_spans)[0]
     return F.when(F.size(spans) > 0, F.array_join(pieces, replacement))
 
 
@@ -136,5 +142,10 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return fetched if repeated.isEmpty() else fetched.union(rows.join(repeated, key).dropDuplicates([key]))
 
 
+def _from_utf32(wide: Column) -> Column:
+    """The decoder swallows a leading byte order mark, so it is given one that is not the text's own."""
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), wide), "UTF-32")
+
+
 def _block_rows(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy() + 1, block_bytes)

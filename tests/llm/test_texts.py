@@ -74,3 +74,21 @@ def test_overlapping_and_touching_spans_are_replaced_as_one(spark):
     rows = spark.createDataFrame([(list(spans),) for spans in cases], "spans array<struct<start: int, end: int>>")
     replaced = rows.select(replace_spans(F.lit("0é2😀4567"), F.col("spans"), "#"))
     assert [row[0] for row in replaced.collect()] == list(cases.values())
+
+
+def spans_of(*bounds):
+    return F.array(*(F.struct(F.lit(start).alias("start"), F.lit(end).alias("end")) for start, end in bounds))
+
+
+def test_cuts_keep_byte_order_marks_and_count_broken_bytes_as_repaired(spark):
+    marked = replace_spans(F.lit("\ufeffab\ufeff\ufffec"), spans_of((2, 3)), "#")
+    # Corrupted on purpose: the first byte announces three more, which do not follow.
+    broken = replace_spans(F.lit(b"\xf0abcdef").cast("string"), spans_of((2, 4)), "#")
+    assert tuple(spark.range(1).select(marked, broken).first()) == ("\ufeffa#\ufeff\ufffec", "\ufffda#def")
+
+
+def test_a_long_text_with_very_many_spans_is_cut_in_one_pass(spark):
+    lines = 300_000
+    rows = spark.range(1).select(F.repeat(F.concat(F.lit("é keep cut "), F.col("id")), lines).alias("text"))
+    spans = F.expr(f"transform(sequence(0, {lines - 1}), line -> struct(12 * line + 7 AS start, 12 * line + 10 AS end))")
+    assert rows.select(replace_spans("text", spans, "#")).first()[0] == "é keep # 0" * lines
