@@ -17,7 +17,7 @@ from eventpanel.llm.simhash import drop_near_duplicates
 from eventpanel.llm.tables import read_corpus_table
 from eventpanel.llm.texts import SMALL_BATCHES
 from eventpanel.llm.toxicity import drop_toxic, fit_toxicity
-from eventpanel.runtime import materialize
+from eventpanel.runtime import materialize, session_settings
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -72,9 +72,10 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder:
     """Apply named stages to the documents in ``folder``.
 
     Each result is written as Parquet to the shared scratch folder and read again, so that a lost executor costs
-    at most a part of one stage.
+    at most a part of one stage. The session gets its own batch sizes back at the end.
     """
     docs = read_corpus_table(spark, folder, "documents")
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, folder))
+    with session_settings(spark, SMALL_BATCHES):
+        for _, stage in stages:
+            docs = materialize(stage(spark, docs, folder))
     return docs

@@ -98,8 +98,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir,
 
         return stage.__name__, run
 
-    with setting(spark, SMALL_BATCHES):
-        pieces = stages.run_stages(spark, list(map(watched, [*FILTERS, stages.pack_sequences])), medium_dir).collect()
+    batch_sizes = list(map(spark.conf.get, SMALL_BATCHES))
+    pieces = stages.run_stages(spark, list(map(watched, [*FILTERS, stages.pack_sequences])), medium_dir).collect()
+    assert list(map(spark.conf.get, SMALL_BATCHES)) == batch_sizes
     _, civil, distinct, decontaminated, redacted = inputs
 
     labels = read_pandas(medium_dir, "labels")
