@@ -78,11 +78,7 @@ class PopulationPosterior:
         random = np.random.default_rng(seed)
         chosen = _stratified_choice(self.sample, count, random)
         size = self._factors.shape[1] - 1
-        noise = random.standard_normal(((count + 1) // 2, size))
-        noise /= np.sqrt(np.mean(noise**2, axis=0))
-        noise = np.stack([noise, -noise], axis=1).reshape(-1, size)[:count]
-
-        coefficients = self._factors[chosen, size, :size] + noise
+        coefficients = self._factors[chosen, size, :size] + _mirrored_noise(count, size, random)
         for column in reversed(range(size)):
             factor_row = self._factors[chosen, column, : column + 1]
             coefficients[:, column] /= factor_row[:, -1]
@@ -192,7 +188,10 @@ def fit_populations(
 
 
 def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.ndarray:
-    """Draws of the slope of every period from the first to the last. The AR(1) process bridges those without rows."""
+    """Draws of the slope of every period from the first to the last. The AR(1) process bridges those without rows.
+
+    Draws of like scale get opposite shocks, so that the few with a huge scale do not tilt means and correlations.
+    """
     random = np.random.default_rng([seed, 1])
     rho, variance = population.rho, population.sig_t**2
     slopes = [population.coefficients[:, 1]]
@@ -201,11 +200,19 @@ def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.n
             expected, carried = rho * slopes[-1], rho**remaining
             gain = carried * (1 - rho**2) / (1 - (rho * carried) ** 2)
             sd = np.sqrt(variance * (1 - gain * carried))
-            slopes.append(expected + gain * (following - carried * expected) + sd * random.standard_normal(len(rho)))
+            shocks = _mirrored_noise(len(sd), 1, random)[np.argsort(np.argsort(-sd)), 0]
+            slopes.append(expected + gain * (following - carried * expected) + sd * shocks)
         slopes.append(following)
     return np.column_stack(slopes)
 
 
+def _mirrored_noise(count: int, size: int, random: np.random.Generator) -> np.ndarray:
+    """``count`` rows of standard normal noise, of which every second is the opposite of the one before."""
+    noise = random.standard_normal(((count + 1) // 2, size))
+    noise /= np.sqrt(np.mean(noise**2, axis=0))
+    return np.stack([noise, -noise], axis=1).reshape(-1, size)[:count]
+
+
 def _moment_estimates(totals: Row, prior: MultilevelPrior) -> Spread:
     """Rough scales from how much more the groups' own lines vary than their noise explains, else the prior means."""
     n, groups, sloped = totals["n"], totals["groups"], totals["sloped_groups"]
