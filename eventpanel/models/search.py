@@ -21,11 +21,11 @@ STENCIL_WIDTH = 0.25
 # A pass is a number of distinct values of the costly parameters, and the number of points that share each of them.
 PASSES = ((1_024, 8), (2_048, 8), (8_192, 4), (16_384, 2), (16_384, 2))
 TARGET_ERROR = 0.04
-# After the last pass a sample has converged if its error is at most this, or if it is worth this many independent
-# draws: a quantile in a region of low density stays uncertain however good the sample is.
+# A sample whose error is still above this after the last pass has not converged.
 MAX_ERROR = 0.1
-AMPLE_POINTS = 4_000
 ERROR_BLOCKS = 8
+# Weights to this power single out the points where a proposal was too thin.
+ARM_POWER = 3
 HALTON_BASES = tuple(number for number in range(2, 1_000) if all(number % factor for factor in range(2, number)))
 
 
@@ -133,26 +133,70 @@ def importance_sample(
 
     ``natural`` maps points to the scale on which their means and quantiles must be accurate. Only the first
     ``costly`` parameters need a pass over the data, so several points share each value of those.
+
+    One ellipse misses the arms of a bent posterior, such as where one scale is large because the other is near 0,
+    and the rare point that lands there outweighs hundreds. So the proposal is a mixture: of a part fitted to the
+    whole posterior, and for each pass so far a part fitted to the points that it made heaviest.
     """
-    centre, covariance = peak.centre, peak.covariance
+    body, arms = _Proposal(peak.centre, peak.covariance), []
     for distinct, sharing in PASSES:
-        indices = np.arange(distinct * sharing)[:, None] // np.where(np.arange(len(centre)) < costly, sharing, 1)
-        standard, log_proposal = _student_t_points(indices + 1)
-        points = centre + standard @ np.linalg.cholesky(covariance).T
+        points, log_proposal = _mixture_points([body, *arms], distinct, sharing, costly)
         log_weights = (yield points) - log_proposal
         if not np.isfinite(log_weights.max()):
             raise ArithmeticError("the posterior density cannot be evaluated; rescale the variables")
-        weights = np.exp(log_weights - log_weights.max())
-        weights /= weights.sum()
-        effective = 1 / np.sum(weights.reshape(distinct, sharing).sum(axis=1) ** 2)
-        error = _sampling_error(natural(points), weights)
-        sample = Sample(points, weights, float(effective), error, bool(error <= MAX_ERROR or effective >= AMPLE_POINTS))
+        weights = _normalised(log_weights)
+        effective, error = _effective_size(weights, sharing), _sampling_error(natural(points), weights)
+        sample = Sample(points, weights, effective, error, error <= MAX_ERROR)
         if error <= TARGET_ERROR and effective >= min_effective:
             break
+        body = body.refitted(points, weights, sharing)
+        arms.append(body.refitted(points, _normalised(ARM_POWER * log_weights), sharing))
+    return sample
+
+
+class _Proposal(NamedTuple):
+    """Independent Student t variables of 4 degrees of freedom, moved to ``centre`` and shaped by ``covariance``."""
+
+    centre: np.ndarray
+    covariance: np.ndarray
+
+    def place(self, standard: np.ndarray) -> np.ndarray:
+        return self.centre + standard @ np.linalg.cholesky(self.covariance).T
+
+    def log_density(self, points: np.ndarray) -> np.ndarray:
+        root = np.linalg.cholesky(self.covariance)
+        standard = np.linalg.solve(root, (points - self.centre).T)
+        return -2.5 * np.log1p(standard**2 / 4).sum(axis=0) - np.log(np.diag(root)).sum()
+
+    def refitted(self, points: np.ndarray, weights: np.ndarray, sharing: int) -> "_Proposal":
         # A few heavy points say little about the spread, so the old proposal keeps the weight of ten points.
+        effective = _effective_size(weights, sharing)
         centre, trust = weights @ points, effective / (effective + 10)
-        covariance = trust * (weights * (points - centre).T) @ (points - centre) + (1 - trust) * covariance
-    return sample
+        spread = (weights * (points - centre).T) @ (points - centre)
+        return _Proposal(centre, trust * spread + (1 - trust) * self.covariance)
+
+
+def _mixture_points(
+    parts: Sequence[_Proposal], distinct: int, sharing: int, costly: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Points from the ``parts`` in turn, and their log density under the even mixture, up to a constant."""
+    numbers, dimensions = np.arange(distinct * sharing), len(parts[0].centre)
+    standard = _student_t_points(numbers[:, None] // np.where(np.arange(dimensions) < costly, sharing, 1) + 1)
+    # Runs of points take turns, not single ones: every second or third Halton point alone is not evenly spread.
+    turns = numbers // sharing % (distinct // ERROR_BLOCKS) * len(parts) // (distinct // ERROR_BLOCKS)
+    points = np.choose(turns[:, None], [part.place(standard) for part in parts])
+    shares = np.log(np.bincount(turns))
+    return points, np.logaddexp.reduce([share + part.log_density(points) for share, part in zip(shares, parts)])
+
+
+def _normalised(log_weights: np.ndarray) -> np.ndarray:
+    weights = np.exp(log_weights - log_weights.max())
+    return weights / weights.sum()
+
+
+def _effective_size(weights: np.ndarray, sharing: int) -> float:
+    """How many independent draws the points are worth, where those that share their costly parameters count as one."""
+    return float(1 / np.sum(weights.reshape(-1, sharing).sum(axis=1) ** 2))
 
 
 def _stencil(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,8 +209,8 @@ def _stencil(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return offsets, solution[:dimensions], solution[dimensions:].reshape(dimensions, dimensions, -1)
 
 
-def _student_t_points(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Halton points with Student t margins of 4 degrees of freedom, and their log density up to a constant."""
+def _student_t_points(indices: np.ndarray) -> np.ndarray:
+    """Halton points with Student t margins of 4 degrees of freedom."""
     bases = np.array(HALTON_BASES[: indices.shape[1]])
     uniform, digits, place = np.zeros(indices.shape), indices, 1.0
     while digits.any():
@@ -174,8 +218,7 @@ def _student_t_points(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = place / bases
         uniform += digit * place
     root = 2 * np.sqrt(uniform * (1 - uniform))
-    points = np.sign(uniform - 0.5) * 2 * np.sqrt(np.cos(np.arccos(root) / 3) / root - 1)
-    return points, -2.5 * np.log1p(points**2 / 4).sum(axis=1)
+    return np.sign(uniform - 0.5) * 2 * np.sqrt(np.cos(np.arccos(root) / 3) / root - 1)
 
 
 def _sampling_error(values: np.ndarray, weights: np.ndarray) -> float:

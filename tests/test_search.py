@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from eventpanel.models.panel import ONLY_FIT, Forms, Panel
 from eventpanel.models.population import fit_populations
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
-from eventpanel.models.search import climb, importance_sample, run_searches
+from eventpanel.models.search import TARGET_ERROR, climb, importance_sample, run_searches
 from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, read_events, with_year
 
 
@@ -35,6 +35,31 @@ def test_a_skewed_density_is_sampled_accurately():
     assert sample.weights @ (np.exp(sample.points) > np.log(20)) == pytest.approx([0.05] * 3, abs=0.005)
 
 
+def test_a_thin_arm_of_the_density_gets_its_share():
+    arm, widths = np.array([-5.0, 3.0, 0.0]), np.array([1.0, 0.15, 1.0])
+
+    def body_and_arm(points):
+        in_arm = np.log(0.04 / widths.prod()) - (((points - arm) / widths) ** 2).sum(axis=1) / 2
+        return np.logaddexp(np.log(0.96) - (points**2).sum(axis=1) / 2, in_arm)
+
+    peak = run(climb(np.ones(3), np.ones(3), tolerance=0.5), body_and_arm)
+    sample = run(importance_sample(peak, np.asarray, costly=2, min_effective=4_000), body_and_arm)
+    assert sample.error <= TARGET_ERROR and sample.effective_size >= 4_000
+    assert sample.weights @ sample.points == pytest.approx(0.04 * arm, abs=0.02)
+
+
+def test_many_points_do_not_make_up_for_an_uncertain_quantile():
+    def normal(points):
+        return -(points**2).sum(axis=1) / 2
+
+    def with_a_gap_at_the_95th_percentile(points):
+        return points + 100 * (points > 1.6449)
+
+    peak = run(climb(np.ones(2), np.ones(2), tolerance=0.5), normal)
+    sample = run(importance_sample(peak, with_a_gap_at_the_95th_percentile, costly=1), normal)
+    assert sample.effective_size > 4_000 and not sample.converged
+
+
 class RepeatedPanel:
     """A panel as it would be if every group occurred ``times`` times, which multiplies all its sums."""
 
