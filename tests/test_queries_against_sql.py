@@ -114,6 +114,27 @@ SIZE_AWARE = [
     draws.posterior_predict,
 ]
 
+# The queries whose arithmetic is short enough to agree to nine digits, and to 1e-12 about zero.
+PRECISE = [
+    prices.abnormal_returns,
+    earnings.forecast_consensus,
+    earnings.build_surprises,
+    earnings.split_adjusted_surprises,
+    earnings.forecast_error_summary,
+    earnings.filing_event_returns,
+    events.prepare_model_input,
+    events.firm_moments,
+    draws.summarise_draws,
+    draws.credible_intervals,
+    draws.ar1_year_effects,
+    draws.noncentred_firm_effects,
+    draws.posterior_predict,
+    streams.stream_consensus,
+    streams.stream_abnormal_returns,
+    event_sample_job,
+    split_adjusted_event_sample,
+]
+
 CASES = [
     *[("given", query) for query in STATED_IN_SQL],
     *[("awkward", query) for query in STATED_IN_SQL],
@@ -147,4 +168,5 @@ def results(request, spark, folders):
 def test_query_agrees_with_sql(results, folders, tables, query):
     expected = run_sql(folders[tables], STATED_IN_SQL[query])
     assert expected.num_rows or tables == "empty"
-    assert_same_rows(results[tables, query].result(), expected)
+    tolerances = {"relative": 1e-9, "absolute": 1e-12} if query in PRECISE else {}
+    assert_same_rows(results[tables, query].result(), expected, **tolerances)
