@@ -90,5 +90,5 @@ def test_cuts_keep_byte_order_marks_and_count_broken_bytes_as_repaired(spark):
 def test_a_long_text_with_very_many_spans_is_cut_in_one_pass(spark):
     lines = 300_000
     rows = spark.range(1).select(F.repeat(F.concat(F.lit("é keep cut "), F.col("id")), lines).alias("text"))
-    spans = F.expr(f"transform(sequence(0, {lines - 1}), line -> struct(12 * line + 7 AS start, 12 * line + 10 AS end))")
+    spans = F.expr(f"transform(sequence(0, {lines - 1}), n -> struct(12 * n + 7 AS start, 12 * n + 10 AS end))")
     assert rows.select(replace_spans("text", spans, "#")).first()[0] == "é keep # 0" * lines
