@@ -13,7 +13,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpanel.llm.texts import one_row_each, replace_spans, whole_text, with_edited_text
+from eventpanel.llm.key_filter import one_row_each, split_by_keys
+from eventpanel.llm.texts import replace_spans, whole_text, with_edited_text
 from eventpanel.runtime import materialize, prompt_shuffle_cleanup, scratch_folder
 from eventpanel.sources.store import Store
 
@@ -91,9 +92,14 @@ class SecretLedger:
         """Scan the pairs of blob and rule version that the ledger lacks, and return the entries that this adds."""
         addressed = versions.select(F.struct(_blob().alias("blob"), "doc_id").alias("holder"), "text")
         with prompt_shuffle_cleanup(self._spark), self._store.writing() as version:
-            unseen = materialize(self._unseen(addressed.select("holder.*")))
-            # Fetching a text by blob and id keeps all its copies from meeting in one task.
-            found = _find_spans(one_row_each(addressed, unseen, "holder"), self._rules)
+            blobs = materialize(self._blobs(addressed.select("holder.*")))
+            unseen = blobs.where("size(rule_versions) > 0")
+            # A text that is new to every rule and has no copy is scanned where it lies.
+            copied_or_seen = blobs.where(f"rows > 1 OR size(rule_versions) < {len(self._rules)}")
+            familiar, new = split_by_keys(addressed, copied_or_seen, "holder.blob")
+            # Fetching another by blob and id keeps all its copies from meeting in one task.
+            fetched = one_row_each(familiar, unseen, "holder").select("holder", "text", "rule_versions")
+            found = _find_spans(fetched.union(new.select("*", self._versions())), self._rules)
             entries = unseen.select("holder.blob", "rule_versions").join(found, "blob", "left")
             entries.write.parquet(version.path("entries"))
         return self._spark.read.schema(ENTRY_SCHEMA).parquet(version.path("entries"))
@@ -108,14 +114,15 @@ class SecretLedger:
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
 
-    def _unseen(self, addresses: DataFrame) -> DataFrame:
-        """For each blob that some rules have not seen: those, a ``holder`` of the blob, and its ``count`` of rows."""
+    def _blobs(self, addresses: DataFrame) -> DataFrame:
+        """Each blob's ``rows``, a ``holder`` with its ``count`` of those, and the ``rule_versions`` yet to see it."""
         holders = addresses.groupBy("blob", "doc_id").count()
-        blobs = holders.groupBy("blob").agg(F.min(F.struct("count", "doc_id")).alias("best"))
+        best = F.min(F.struct("count", "doc_id")).alias("best")
+        blobs = holders.groupBy("blob").agg(best, F.sum("count").alias("rows"))
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         lacking = F.coalesce(F.array_except(self._versions(), "seen"), self._versions()).alias("rule_versions")
         holder = F.struct("blob", "best.doc_id").alias("holder")
-        return blobs.join(seen, "blob", "left").select(holder, "best.count", lacking).where("size(rule_versions) > 0")
+        return blobs.join(seen, "blob", "left").select(holder, "best.count", "rows", lacking)
 
     def _with_findings(self, versions: DataFrame, kept: Column) -> DataFrame:
         self.update(versions)
@@ -126,7 +133,8 @@ class SecretLedger:
         ordered = F.sort_array(F.collect_list(F.struct("start", "rule", finding)))
         tidy = F.transform(ordered, lambda span: span["finding"])
         findings = materialize(current.groupBy("blob").agg(tidy.alias("findings")))
-        rows = versions.select(kept, _blob().alias("blob")).join(findings, "blob", "left")
+        suspect, clean = split_by_keys(versions.select(_blob().alias("blob"), kept), findings, "blob")
+        rows = suspect.join(findings, "blob", "left").union(clean.withColumn("findings", F.lit(None)))
         return rows.withColumn("findings", F.coalesce("findings", F.array()))
 
 

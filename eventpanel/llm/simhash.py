@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from eventpanel.functions.columns import ColumnLike
 from eventpanel.llm.arrays import bounded_slices, flat_values, owners, ranges
 from eventpanel.llm.components import component_roots, spanning_stars
-from eventpanel.llm.texts import one_row_each, text_udf, utf8
+from eventpanel.llm.key_filter import one_row_each, split_by_keys
+from eventpanel.llm.texts import text_udf, utf8
 from eventpanel.operators.skew import fan_out, join_groups
 from eventpanel.runtime import materialize
 
@@ -67,12 +68,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each of the :func:`near_duplicate_groups`, the one with the least ``doc_id``.
 
-    A hash of the text settles ties between equal ids, and of repeated rows one stays.
+    A hash of the text settles ties between equal ids, and of repeated rows one stays. Few texts are shuffled: most
+    are kept or dropped where they lie, see :mod:`~eventpanel.llm.key_filter`.
     """
     prints = _stored_fingerprints(docs, shingle_words)
-    leaders = _group_leaders(prints, max_distance).where("member = leader")
-    copies = materialize(prints.groupBy("member").count().join(leaders, "member", "left_semi"))
-    return one_row_each(docs.select(F.struct("*").alias("row"), _member()), copies, "member").select("row.*")
+    leaders = _group_leaders(prints, max_distance).where("member = leader").drop("fingerprint")
+    members = materialize(prints.groupBy("member").count().join(leaders, "member", "left"))
+    rows = docs.select(F.struct("*").alias("row"), _member())
+    may_go, kept = split_by_keys(rows, members.where("leader IS NULL OR count > 1"), "member")
+    spared = one_row_each(may_go, members.where("leader IS NOT NULL"), "member")
+    return kept.select("row").union(spared.select("row")).select("row.*")
 
 
 def link_fingerprints(

@@ -133,15 +133,6 @@ def with_edited_text(rows: DataFrame, edited: Column) -> DataFrame:
     return rows.select("row", edited.alias("edited")).select(row.alias("row")).select("row.*")
 
 
-def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Join the stored table ``wanted`` to one of the ``count`` rows that each of its keys has.
-
-    Nearly all keys have one row. Only the rows of the others are sorted to drop repeats, which is costly with texts.
-    """
-    fetched, repeated = rows.join(wanted.where("count = 1"), key), wanted.where("count > 1")
-    return fetched if repeated.isEmpty() else fetched.union(rows.join(repeated, key).dropDuplicates([key]))
-
-
 def _from_utf32(wide: Column) -> Column:
     """The decoder swallows a leading byte order mark, so it is given one that is not the text's own."""
     return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), wide), "UTF-32")
