@@ -3,7 +3,10 @@
 ``y ~ N(b . terms, sigma)``, where every group's coefficients ``b`` come from one multivariate normal population. The
 rows are reduced to one matrix of cross products per group, and all coefficients are integrated out exactly. What is
 searched is a point: the log of each term's scale over sigma, the atanh of the population's partial correlations
-(Lewandowski, Kurowicka and Joe, 2009), and the log of sigma. Terms should lie about 0; centre them if they do not.
+(Lewandowski, Kurowicka and Joe, 2009), and the log of sigma.
+
+A point describes the first coefficient, usually the intercept, where the other terms are typical. At 0 it would form a
+thin ridge with the coefficient of any term that lies far from there. Priors and results are for the terms as given.
 """
 
 import math
@@ -25,13 +28,15 @@ from eventpanel.models.mixtures import mixture_summary
 from eventpanel.models.multilevel import MIXTURE_DRAWS, describe_draws, report_convergence, require_convergence
 from eventpanel.models.panel import NoUsableRows
 from eventpanel.models.randomness import SEED
-from eventpanel.models.search import Sample, climb, importance_sample, run_searches
+from eventpanel.models.search import Sample, climb_from_each, importance_sample, run_searches
 from eventpanel.models.sums import sum_over_tasks
 from eventpanel.operators.skew import fan_out
 from eventpanel.runtime import checkpoint, local_table, shuffle_partitions
 
 # Points beyond this on any axis have no mass, and would overflow.
 POINT_BOUND = 18.0
+# There is a ridge once the first coefficient's scale is so many times as large at 0 as at the typical terms.
+RIDGE_RATIO = 2.0
 
 
 class Term(NamedTuple):
@@ -62,11 +67,18 @@ class ManyTermFit:
         self._mean_sds, self._scale_means = np.array([term[1:] for term in terms.values()]).T
         self._sigma_mean, self._lkj_shape = sigma_mean, lkj_shape
         self._groups = checkpoint(fan_out(_cross_products(df, by, [*(term.column for term in terms.values()), y]), *by))
-        self._n, y_squares = self._groups.selectExpr("sum(n)", "sum(element_at(products, -1))").first()
+        with_first = [f"sum(products[{index}])" for index in range(len(terms))]
+        totals = self._groups.selectExpr("sum(n)", "sum(element_at(products, -1))", *with_first)
+        self._n, y_squares, first_squares, *overlaps = totals.first()
         if not self._n:
             raise NoUsableRows("the multilevel model needs at least one row with all variables")
-        search = self._search(math.sqrt(y_squares / self._n) or sigma_mean)
-        self.sample: Sample = run_searches({0: search}, lambda asked: {0: self._log_density(asked[0])})[0]
+        self._centres = np.array([0.0, *overlaps]) / (first_squares or 1.0)
+        rough_sigma = math.sqrt(y_squares / self._n) or sigma_mean
+        self.sample = self._sample_from(rough_sigma)
+        if not self.sample.converged and not self._forms_ridge():
+            # With few rows the priors shape the posterior, and those are simplest at 0.
+            self._centres[:] = 0
+            self.sample = self._sample_from(rough_sigma)
         report_convergence(f"fit with {len(terms)} terms", self.sample)
 
     def checked(self) -> "ManyTermFit":
@@ -103,32 +115,46 @@ class ManyTermFit:
         rows = wide.select(*self.by, "n", F.inline(F.arrays_zip(F.lit(self.names).alias("term"), *EFFECT_STATISTICS)))
         return rows.select(*self.by, "term", "n", *EFFECT_STATISTICS)
 
+    def _sample_from(self, sigma: float) -> Sample:
+        return run_searches({0: self._search(sigma)}, lambda asked: {0: self._log_density(asked[0])})[0]
+
+    def _forms_ridge(self) -> bool:
+        """Whether the first coefficient varies far more at 0 than at the typical terms, so a search at 0 may stray."""
+        at_zero = np.linalg.norm(self._roots(self.sample.points)[:, 0], axis=1)
+        return self.sample.weights @ (np.log(at_zero) - self.sample.points[:, 0]) > math.log(RIDGE_RATIO)
+
     def _search(self, sigma: float) -> Generator[np.ndarray, np.ndarray, Sample]:
-        size = len(self.names)
-        start = np.array([*np.log(self._scale_means / sigma / 10), *[0.0] * math.comb(size, 2), math.log(sigma)])
-        scales = np.array([*[0.3] * (len(start) - 1), 1 / math.sqrt(2 * self._n + 1)])
-        peak = yield from climb(start, scales, tolerance=0.1)
-        return (yield from importance_sample(peak, self._natural, len(start) - 1, min_effective=1_000))
+        modest, rest = self._scale_means / 10, [*[0.0] * math.comb(len(self.names), 2), math.log(sigma)]
+        # Another mode may lie where the first term's prior has flattened the coefficients of the terms far from 0.
+        flattened = modest / np.maximum(modest * np.abs(self._centres) / self._scale_means[0], 1)
+        starts = np.unique([[*np.log(spreads / sigma), *rest] for spreads in (modest, flattened)], axis=0)
+        costly = starts.shape[1] - 1
+        scales = np.array([*[0.3] * costly, 1 / math.sqrt(2 * self._n + 1)])
+        peak = yield from climb_from_each(starts, scales, tolerance=0.1)
+        return (yield from importance_sample(peak, self._natural, costly, min_effective=1_000))
 
     def _natural(self, points: np.ndarray) -> np.ndarray:
-        """Points as scales, partial correlations and sigma."""
+        """Points as the scales and partial correlations at the typical terms, and sigma."""
         ratios, partials, sigma = np.split(np.clip(points, -POINT_BOUND, POINT_BOUND), [len(self.names), -1], axis=1)
         return np.hstack([np.exp(ratios + sigma), np.tanh(partials), np.exp(sigma)])
 
     def _roots(self, points: np.ndarray) -> np.ndarray:
-        """For each point, the Cholesky factor of the population's covariance over sigma squared."""
+        """For each point, a root of the population's covariance over sigma squared, for the terms as given."""
         size, values = len(self.names), self._natural(points)
         partials = np.tile(np.eye(size), (len(points), 1, 1))
         partials[:, *np.tril_indices(size, -1)] = values[:, size:-1]
         partials[:, :, 1:] *= np.cumprod(np.sqrt(1 - partials[:, :, :-1] ** 2), axis=2)
-        return partials * (values[:, :size] / values[:, -1:])[:, :, None]
+        roots = partials * (values[:, :size] / values[:, -1:])[:, :, None]
+        roots[:, 0] -= self._centres @ roots
+        return roots
 
     def _log_density(self, points: np.ndarray) -> np.ndarray:
         """The log posterior of each point up to a constant, from one Spark job. It notes the means' posterior too."""
-        size, values = len(self.names), self._natural(points)
-        scales, sigma = values[:, :size], values[:, -1]
+        size, values, roots = len(self.names), self._natural(points), self._roots(points)
+        searched, sigma = values[:, :size], values[:, -1]
+        scales = np.linalg.norm(roots, axis=2) * sigma[:, None]
         _, first, places = np.unique(points[:, :-1], axis=0, return_index=True, return_inverse=True)
-        log_volumes, forms = (sums[places] for sums in _summed_forms(self._groups, self._roots(points[first])))
+        log_volumes, forms = (sums[places] for sums in _summed_forms(self._groups, roots[first]))
         forms /= sigma[:, None, None] ** 2
         self._mean_precisions = forms[:, :size, :size] + np.diag(self._mean_sds**-2.0)
         self._mean_centres = np.linalg.solve(self._mean_precisions, forms[:, :size, size:])[:, :, 0]
@@ -137,14 +163,16 @@ class ManyTermFit:
 
         shapes = self._lkj_shape + (size - 2 - np.tril_indices(size, -1)[1]) / 2
         bounded = np.clip(points, -POINT_BOUND, POINT_BOUND)
-        log_prior = (np.log(scales) - scales / self._scale_means).sum(axis=1) + np.log(sigma) - sigma / self._sigma_mean
-        log_prior -= 2 * np.log(np.cosh(bounded[:, size:-1])) @ shapes
+        log_prior = (np.log(searched) - scales / self._scale_means).sum(axis=1)
+        log_prior += np.log(sigma) - sigma / self._sigma_mean - 2 * np.log(np.cosh(bounded[:, size:-1])) @ shapes
+        # The move to the typical terms keeps the covariance's determinant and all scales but the first.
+        log_prior += (size + 2 * self._lkj_shape - 2) * np.log(searched[:, 0] / scales[:, 0])
         density = log_prior - self._n * np.log(sigma) - (log_volumes + misfit) / 2
         return np.where((bounded == points).all(axis=1), density, -np.inf)
 
     @cached_property
     def _draws(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Joint draws of the relative Cholesky factor, sigma and the population's means."""
+        """Joint draws of the covariance's relative root, sigma and the population's means."""
         random, through = np.random.default_rng(self.seed), np.cumsum(self.sample.weights)
         chosen = np.searchsorted(through, (np.arange(MIXTURE_DRAWS) + random.random()) / MIXTURE_DRAWS * through[-1])
         spread = np.linalg.cholesky(np.linalg.inv(self._mean_precisions[chosen]))

@@ -3,11 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from eventpanel.jobs.event_sample_sql import EVENT_SAMPLE_SQL
 from eventpanel.jobs.industry_year import industry_year_response_job, response_terms
 from eventpanel.models.many_terms import ManyTermFit
+from eventpanel.models.multilevel import fit_multilevel
 from eventpanel.models.panel import NoUsableRows
+from eventpanel.response.events import FIRM, RETURN, SURPRISE, read_events
 from tests.brute_force import assert_close_to_posterior, describe
 from tests.support import assert_same_rows, run_sql
 
@@ -35,9 +38,10 @@ def posterior_draws(events, groups, count=200_000, kept=40_000):
     return named | {"sigma": sigma[chosen]}, coefficients.reshape(kept, groups, 3)
 
 
-def test_composite_groups_with_three_terms(spark):
+@pytest.mark.parametrize("centre", [0.0, 0.003])
+def test_composite_groups_with_three_terms(spark, centre):
     random = np.random.default_rng(5)
-    events = pd.DataFrame({"group": np.repeat([0, 1, 2], [1, 4, 6]), "earn_surp": random.normal(0, 0.003, 11)})
+    events = pd.DataFrame({"group": np.repeat([0, 1, 2], [1, 4, 6]), "earn_surp": random.normal(centre, 0.003, 11)})
     events["y"] = 20 * events.group * events.earn_surp + random.normal(0, 0.06, 11)
     named, coefficients = posterior_draws(events, 3)
     rows = spark.createDataFrame(events).selectExpr("*", "group DIV 2 AS major", "group % 2 AS minor")
@@ -55,6 +59,19 @@ def test_composite_groups_with_three_terms(spark):
         ManyTermFit(rows.limit(0), ["group"], response_terms(), "y", sigma_mean=0.08)
 
 
+@pytest.mark.parametrize("shift", [0.3, 1.0, 100.0])
+def test_a_term_far_from_zero_gives_the_posterior_of_the_model_of_lines(spark, medium_dir, shift):
+    events = read_events(spark, medium_dir).withColumn(SURPRISE, F.col(SURPRISE) + shift)
+    terms = {name: response_terms()[name] for name in TERMS[:2]}
+    fit = ManyTermFit(events, [FIRM], terms, RETURN, sigma_mean=0.08).checked()
+    found, lines = (
+        model.population_summary().toPandas().set_index("variable")
+        for model in (fit, fit_multilevel(events, FIRM, SURPRISE, RETURN))
+    )
+    for name, twin in {"scale[intercept]": "tau[1]", "scale[slope]": "tau[2]", "sigma": "sigma"}.items():
+        assert_close_to_posterior(found.loc[name].to_dict(), lines.loc[twin, found.columns].to_dict())
+
+
 def test_every_event_counts_for_its_industry_and_year(spark, medium_dir):
     counts = f"""
     SELECT (SELECT min(siccd) // 100 FROM listings
