@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,8 +33,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if one is already there."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a small file, and fail if one is already there."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(data))
+
+
+def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes:
+    """All of a small file, or the ``last`` bytes of any."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as stream:
+        if last is not None:
+            stream.seek(max(system.getFileStatus(location).getLen() - last, 0))
+        return bytes(stream.readAllBytes())
 
 
 def remove(spark: SparkSession, folder: str) -> None:
