@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpanel.llm.archive import archive_pages
 from eventpanel.llm.decontamination import find_contamination
+from eventpanel.llm.fill_in_middle import fill_in_middle, restore_text
 from eventpanel.llm.language_model import score_corpus
 from eventpanel.llm.packing import Capacity, cut_pieces, pack_pieces
 from eventpanel.llm.quality import QualityModel, fit_quality
@@ -16,6 +18,7 @@ from eventpanel.llm.tables import read_corpus_table
 from eventpanel.llm.texts import whole_text
 from eventpanel.llm.token_files import write_token_files
 from eventpanel.llm.toxicity import ToxicityModel, fit_toxicity
+from eventpanel.llm.whitening import fit_whitening
 from eventpanel.runtime import scratch_folder
 
 TOKEN_FILE_END_ID = 0
@@ -26,6 +29,8 @@ TOXICITY_THRESHOLD = 0.5
 SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 RECORD_OVERHEAD_BYTES = 8
+FILL_IN_MIDDLE_SEED = 42
+WHITENED_COMPONENTS = 4
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +40,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's score and perplexity under a trigram model of the rest of the corpus."""
+    """Each document's score and perplexity under the corpus's trigram counts, less the occurrence being scored."""
     return score_corpus(read_corpus_table(spark, folder, "documents"), order=3)
 
 
@@ -111,6 +116,43 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, with digests of the output and of the text restored."""
+    return fill_in_middle(read_corpus_table(spark, folder, "documents"), FILL_IN_MIDDLE_SEED).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, and read back each one's payload size and digest, and whom it revisits."""
+    archive = archive_pages(read_corpus_table(spark, folder, "pages"), scratch_folder(spark, "archive"))
+    return archive.index().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable vector's whitened value on each of the four leading components, with the quality of the fit."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    fit = fit_whitening(embeddings, WHITENED_COMPONENTS)
+    # The components are exploded from a constant, so that Spark has no reason to whiten a vector once for each.
+    components = F.posexplode(F.lit(fit.explained.tolist()).cast("array<double>")).alias("place", "explained")
+    rows = fit.apply(embeddings).select("*", components)
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        F.get("whitened", "place").alias("whitened"),
+        "explained",
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

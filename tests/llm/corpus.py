@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from functools import cache
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,13 @@ def kept_documents(result: DataFrame) -> Counter:
     return Counter(tuple(row[:2]) for row in rows)
 
 
+def sql_result(folder: str, name: str, sql: str) -> pa.Table:
+    """What DuckDB makes of a query on the table ``name`` in ``folder``."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        return pa.table(connection.sql(sql))
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that ``df`` ran with, or would start with."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
