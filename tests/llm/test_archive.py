@@ -115,7 +115,7 @@ def test_the_same_rows_give_the_same_records(spark, archive, tmp_path):
 
 @pytest.mark.parametrize("min_bytes", [0, 4])
 def test_a_payload_of_most_pages_is_spread_and_small_ones_stay_responses(spark, tmp_path, tiny_tasks, min_bytes):
-    rows = [*PAGES[:-1], *[(key, f"http://example.org/{key}", ["hot", "a hot page"][key % 2]) for key in range(100, 200)]]
+    rows = PAGES[:-1] + [(key, f"http://example.org/{key}", ["hot", "a hot page"][key % 2]) for key in range(100, 200)]
     archive = archive_pages(page_table(spark, rows), str(tmp_path), min_bytes)
     assert index_of(archive) == expected_index(rows, min_bytes)
     assert archive.payloads.count() == 6

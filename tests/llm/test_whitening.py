@@ -120,7 +120,7 @@ def test_the_report_on_the_given_embeddings(spark, medium_dir):
 @pytest.mark.parametrize(
     ("vectors", "components"),
     [
-        ([*np.random.default_rng(1).normal(size=(20, 3)).tolist(), *[[0.5, -0.0, 0.0], [0.501]] * 40, [], *UNUSABLE], 3),
+        (np.random.default_rng(1).normal(size=(20, 3)).tolist() + [[0.5, -0.0, 0.0], [0.501], []] * 40 + UNUSABLE, 3),
         ((np.random.default_rng(2).normal(size=(30, 6)) + [1e13, -1e13, 0, 0, 0, 0]).tolist(), 4),
         (np.random.default_rng(3).normal(0, 2e5, (30, 5)).tolist(), 4),
         ([[step, 2.0 * step, 1.0] for step in range(5)], 1),
