@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.jobs.output import new_version, write_tables
-from eventpanel.operators.skew import repeat_rows
-from eventpanel.operators.summaries import null_profile
 from eventpanel.reporting import report_table
 from eventpanel.runtime import concurrently
 from eventpanel.sample import EventStudy
-from eventpanel.sample.events import forecast_errors
 from eventpanel.sources.parquet import check_tables, write_parquet
 from eventpanel.sources.schemas import VENDOR_SCHEMAS
 from eventpanel.sources.store import Version
@@ -37,12 +34,8 @@ def split_adjusted_event_sample(
 
 def write_event_sample(study: EventStudy, version: Version) -> DataFrame:
     """Write the sample as gzip Parquet, and two checks on it as CSV and to the log."""
-    surprises = repeat_rows(study.counted_surprises)
-    spark = surprises.sparkSession
-    checks = {
-        "missing_in_actuals": lambda: null_profile(study.dated_actuals),
-        "forecast_errors": lambda: forecast_errors(surprises),
-    }
+    spark = study.counted_surprises.sparkSession
+    checks = {"missing_in_actuals": study.missing_in_actuals, "forecast_errors": study.forecast_errors}
     sample, written = concurrently(
         spark,
         lambda: write_parquet(study.sample(), version.path("event_sample.parquet"), compression="gzip"),

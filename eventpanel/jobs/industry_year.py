@@ -9,7 +9,7 @@ from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.jobs.output import new_version, write_table
 from eventpanel.models.many_terms import ManyTermFit, Term
 from eventpanel.models.priors import MultilevelPrior
-from eventpanel.operators.intervals import join_valid_at
+from eventpanel.operators.range_join import join_valid_at
 from eventpanel.operators.skew import join_groups
 from eventpanel.response.events import RETURN, SURPRISE, YEAR, with_year
 from eventpanel.runtime import materialize

@@ -50,13 +50,20 @@ def period_index(df: DataFrame, period: str, name: str) -> DataFrame:
 
 
 def quantile_bounds(
-    df: DataFrame, columns: Sequence[str], levels: tuple[float, float] = TRIM_LEVELS, exact: bool = True
+    df: DataFrame,
+    columns: Sequence[str],
+    levels: tuple[float, float] = TRIM_LEVELS,
+    exact: bool = True,
+    spread: bool = True,
 ) -> Bounds:
-    """The lower and upper quantile of each column's finite values, as literals; null without values."""
+    """The lower and upper quantile of each column's finite values, as literals; null without values.
+
+    A caller that knows the whole table to fit a task turns off ``spread``.
+    """
     values = to_long(df, [], {name: finite(F.col(name).cast("double")) for name in columns}, "var", "value")
     named = dict(zip(("low", "high"), levels))
     if exact:
-        summary = summarise(values, ["var"], "value", named, spread=True)
+        summary = summarise(values, ["var"], "value", named, spread=spread)
     else:
         summary = summarise_approximately(values, ["var"], "value", named)
     found = {name: pair for name, *pair in summary.select("var", *named).collect()}
@@ -69,10 +76,14 @@ def inside_bounds(bounds: Bounds) -> Column:
 
 
 def trim_quantiles(
-    df: DataFrame, columns: Sequence[str], levels: tuple[float, float] = TRIM_LEVELS, exact: bool = True
+    df: DataFrame,
+    columns: Sequence[str],
+    levels: tuple[float, float] = TRIM_LEVELS,
+    exact: bool = True,
+    spread: bool = True,
 ) -> DataFrame:
     """Drop the rows that lie outside the quantile bounds of any column. All bounds come from the untrimmed rows."""
-    return df.where(inside_bounds(quantile_bounds(df, columns, levels, exact)))
+    return df.where(inside_bounds(quantile_bounds(df, columns, levels, exact, spread)))
 
 
 def _doubles(df: DataFrame) -> list[str]:

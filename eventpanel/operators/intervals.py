@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventpanel.functions.conditions import within_all
-from eventpanel.operators.skew import fan_out, join_groups, join_many_to_many, split_groups
+from eventpanel.operators.skew import fan_out, join_groups, split_groups
 
 TILE_ROWS = 512
 
@@ -18,23 +17,6 @@ def collapse_spans(df: DataFrame, by: Sequence[str], least: Sequence[str], great
     )
 
 
-def join_valid_at(
-    facts: DataFrame,
-    spans: DataFrame,
-    on: Sequence[str],
-    at: str,
-    intervals: Sequence[tuple[str, str]],
-    hot_keys: bool = True,
-) -> DataFrame:
-    """Pair each fact with every row of its key whose ``intervals`` all contain the date ``at``.
-
-    A null bound contains nothing. Spark evaluates the ranges inside the equi-join. A caller that knows every key
-    to be small turns off ``hot_keys``, and saves counting them.
-    """
-    pairs = join_many_to_many(facts, spans, on) if hot_keys else facts.join(spans, list(on))
-    return pairs.where(within_all(at, intervals))
-
-
 def count_overlaps(spans: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
     """Cut each key's spans into disjoint ones, with the number of original spans that cover each as ``copies``.
 

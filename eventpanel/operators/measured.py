@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventpanel.runtime import materialize
+from eventpanel.operators.skew import partner_limit
+from eventpanel.runtime import group_limit, materialize
 
 SKETCH_CELLS = 4_096
 
@@ -35,6 +36,14 @@ class MeasuredTable:
         """A number of rows that no group exceeds. For keys that were not measured it is that of all rows."""
         return self._bounds.get(by, self.count)
 
+    def fits_task(self, *by: str) -> bool:
+        """Whether every group, or without keys the whole table, is sure to fit one task."""
+        return self.largest_group(*by) <= group_limit(self.rows.sparkSession)
+
+    def may_be_crowded(self, *on: str) -> bool:
+        """Whether a row that is joined to this table could have many partners."""
+        return self.largest_group(*on) > partner_limit(self.rows.sparkSession)
+
 
 def _fullest_cell(sketch: bytes) -> int:
     """A serialised sketch ends with its cells, as big-endian 64-bit counts."""

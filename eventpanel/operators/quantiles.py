@@ -76,18 +76,19 @@ def gather_sorted(
 
 def sorted_quantile(array: str, level: float) -> Column:
     """The exact quantile of the sorted array column named ``array``; null if it is empty."""
-    index, fraction = _position(f"CAST(size({array}) AS BIGINT)", level)
-    return F.expr(_interpolate(f"get({array}, int({index}))", f"get({array}, int({index}) + 1)", fraction))
+    index, fraction = quantile_position(f"CAST(size({array}) AS BIGINT)", level)
+    return F.expr(interpolate(f"get({array}, int({index}))", f"get({array}, int({index}) + 1)", fraction))
 
 
-def _position(count: str, level: float) -> tuple[str, str]:
+def quantile_position(count: str, level: float) -> tuple[str, str]:
     """SQL for the whole and fractional part of ``level * (count - 1)``, in integers so that no error creeps in."""
     share = Fraction(level).limit_denominator(100_000)
     scaled = f"({count} - 1) * {share.numerator}"
     return f"({scaled} DIV {share.denominator})", f"({scaled} % {share.denominator} / {share.denominator})"
 
 
-def _interpolate(low: str, high: str, fraction: str) -> str:
+def interpolate(low: str, high: str, fraction: str) -> str:
+    """SQL for the value that lies ``fraction`` of the way from ``low`` to ``high``; ``low`` if ``high`` is null."""
     return f"IF({low} < {high}, (1 - {fraction}) * {low} + {fraction} * {high}, {low})"
 
 
@@ -123,8 +124,8 @@ def _select_from_brackets(
         return f"max(IF({index} >= _through - _count AND {index} < _through, {value}, NULL))"
 
     def quantile(level: float) -> Column:
-        index, fraction = _position("n", level)
-        return F.expr(_interpolate(value_at(index), value_at(f"{index} + 1"), fraction))
+        index, fraction = quantile_position("n", level)
+        return F.expr(interpolate(value_at(index), value_at(f"{index} + 1"), fraction))
 
     picked = ranked.groupBy(*by, "n").agg(*[quantile(level).alias(name) for name, level in levels.items()])
     return join_groups(groups.drop("_edges"), picked.drop("n"), by, "left")

@@ -64,8 +64,14 @@ def average_rank(df: DataFrame, by: Sequence[str], value: str, name: str, *, spr
     return join_groups(df, ranks.select(*by, value, mean_rank), [*by, value], "left")
 
 
-def dense_id(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the distinct values of ``key`` 1..J without gaps. Text is ordered by code point."""
+def dense_id(df: DataFrame, key: str, name: str, spread: bool = True) -> DataFrame:
+    """Number the distinct values of ``key`` 1..J without gaps. Text is ordered by code point.
+
+    A caller that knows the whole table to fit a task turns off ``spread``.
+    """
+    if not spread:
+        whole_table = Window.partitionBy(F.pmod(F.hash(key), F.lit(1)))
+        return df.withColumn(name, F.dense_rank().over(whole_table.orderBy(key)).cast("long"))
     ids = materialize(row_numbers(df.select(key).distinct(), [], [key], name))
     return join_groups(df, ids, [key], "left")
 

@@ -5,15 +5,16 @@ Each operator aggregates first and joins back if it must, so that no task has to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpanel.operators.skew import join_groups
 
 
-def restrict_to(df: DataFrame, universe: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key occurs in ``universe``, however often."""
-    return join_groups(df, universe.select(*on).distinct(), on, "left_semi")
+def restrict_to(df: DataFrame, universe: DataFrame, on: Sequence[str], hot_keys: bool = True) -> DataFrame:
+    """The rows of ``df`` whose key occurs in ``universe``. Turn off ``hot_keys`` if no key occurs there very often."""
+    keys = universe.select(*on)
+    return join_groups(df, keys.distinct() if hot_keys else keys, on, "left_semi")
 
 
 def latest_per_key(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,10 +42,15 @@ def screen_group_min(df: DataFrame, by: Sequence[str], value: str, floor: float,
 
 
 def require_coverage(
-    df: DataFrame, by: Sequence[str], at_least: int, name: str, weight: str | None = None
+    df: DataFrame, by: Sequence[str], at_least: int, name: str, weight: str | None = None, spread: bool = True
 ) -> DataFrame:
-    """Keep the groups of ``at_least`` rows and add their size as ``name``. A row counts ``weight`` times."""
+    """Keep the groups of ``at_least`` rows and add their size as ``name``. A row counts ``weight`` times.
+
+    If every group is known to fit a task, turning off ``spread`` saves the second pass over ``df``.
+    """
     size = F.sum(weight) if weight else F.count("*")
+    if not spread:
+        return df.withColumn(name, size.over(Window.partitionBy(*by))).where(F.col(name) >= at_least)
     return join_groups(df, df.groupBy(*by).agg(size.alias(name)).where(F.col(name) >= at_least), by)
 
 

@@ -8,7 +8,7 @@ each group inside a task, the other spreads a group over many tasks. Both give t
 from collections.abc import Callable, Sequence
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.runtime import group_limit, materialize, shuffle_partitions
@@ -19,6 +19,11 @@ PARTNER_SHARE = 0.001
 COPIES_PER_PIECE = 256
 
 
+def partner_limit(spark: SparkSession) -> float:
+    """The most partners that a row can have in a join before its key needs special care."""
+    return PARTNER_SHARE * group_limit(spark)
+
+
 def oversized_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
     """A predicate that holds for all rows of every group too large for one task; None without such a group.
 
@@ -42,7 +47,7 @@ def salts_for(rows: DataFrame, by: Sequence[str], other: DataFrame | None = None
     key, spark = F.xxhash64(*by).alias("_key"), rows.sparkSession
     if other is None:
         sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count("*").alias("work"))
-    elif other.groupBy(key).count().where(F.col("count") > PARTNER_SHARE * group_limit(spark)).isEmpty():
+    elif other.groupBy(key).count().where(F.col("count") > partner_limit(spark)).isEmpty():
         return None
     else:
         sides = rows.select(key, F.lit(True).alias("own")).union(other.select(key, F.lit(False)))
@@ -74,9 +79,12 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def join_many_to_many(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which a key that is common on both sides is paired by many tasks."""
-    return salted_join(rows, other, on, salts_for(rows, on, other))
+def join_many_to_many(rows: DataFrame, other: DataFrame, on: Sequence[str], hot_keys: bool = True) -> DataFrame:
+    """An inner join in which a key that is common on both sides is paired by many tasks.
+
+    A caller that knows every key to have few rows on one side turns off ``hot_keys``, and saves counting them.
+    """
+    return salted_join(rows, other, on, salts_for(rows, on, other) if hot_keys else None)
 
 
 def size_aware(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.functions.columns import ColumnLike, as_column
 from eventpanel.functions.numeric import finite, is_finite
+from eventpanel.operators.measured import MeasuredTable
 from eventpanel.operators.quantiles import moment_aggregates, percent_levels, summarise
 from eventpanel.operators.reshape import to_long
 from eventpanel.operators.skew import join_groups
@@ -52,17 +53,28 @@ def six_number_summary(
     return describe(df, {"value": value}, by, QUARTILES, spread).select(*by, "n", "n_missing", *SIX_NUMBERS)
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """One row per column with ``n_rows`` and ``n_missing``, which counts nulls and NaN but not infinities."""
-    missing = [
-        f"'{name}', count_if(`{name}` IS NULL{f' OR isnan(`{name}`)' if kind in ('double', 'float') else ''})"
+def missing_counts(df: DataFrame) -> dict[str, Column]:
+    """For each column, the aggregate that counts its nulls and NaN, but not its infinities."""
+    return {
+        name: F.expr(f"count_if(`{name}` IS NULL{f' OR isnan(`{name}`)' if kind in ('double', 'float') else ''})")
         for name, kind in df.dtypes
-    ]
-    counts = df.selectExpr("count(*) AS n_rows", f"map({', '.join(missing)}) AS missing")
+    }
+
+
+def null_profile(df: DataFrame) -> DataFrame:
+    """One row per column with ``n_rows`` and its :func:`missing_counts` as ``n_missing``."""
+    entries = [part for name, count in missing_counts(df).items() for part in (F.lit(name), count)]
+    counts = df.agg(F.count("*").alias("n_rows"), F.create_map(*entries).alias("missing"))
     listed = counts.select("n_rows", F.explode("missing").alias("column_name", "n_missing"))
     return listed.select("column_name", "n_rows", "n_missing")
 
 
+def measured_null_profile(table: MeasuredTable) -> DataFrame:
+    """:func:`null_profile` without another pass, for a table whose totals are its :func:`missing_counts`."""
+    rows = [{"column_name": name, "n_rows": table.count, "n_missing": count} for name, count in table.totals.items()]
+    return local_table(table.rows.sparkSession, rows).coalesce(1)
+
+
 def group_size_distribution(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each ``size`` that occurs, how many groups (``n_groups``) have that many rows."""
     sizes = df.groupBy(*by).agg(F.count("*").alias("size"))

@@ -11,6 +11,9 @@ from eventpanel.operators.ranking import row_numbers
 from eventpanel.operators.skew import size_aware
 from eventpanel.runtime import group_limit
 
+# Up to this width a product of lagged values is the faster form, and beyond it a sliding frame is.
+MAX_LAGS = 8
+
 
 @size_aware
 def with_trailing(
@@ -41,6 +44,9 @@ def with_trailing(
 
 def trailing_product(factor: ColumnLike, series: WindowSpec, width: int) -> Column:
     """The product of ``factor`` over the last ``width`` rows; null if there are fewer or one is null."""
+    if width > MAX_LAGS:
+        frame = series.rowsBetween(1 - width, Window.currentRow)
+        return F.when(F.count(factor).over(frame) == width, F.product(factor).over(frame) + 0.0)
     earlier = [F.lag(factor, back).over(series) for back in range(width - 1, 0, -1)]
     # Adding 0.0 takes the sign off a product of zero.
     return math.prod([*earlier, as_column(factor)]) + 0.0
@@ -64,10 +70,12 @@ def rolling_product(
     return with_trailing(df, by, order, width, product, spread=spread)
 
 
-def prune_contained(df: DataFrame, by: Sequence[str], order: Sequence[str], start: str, end: str) -> DataFrame:
+def prune_contained(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], start: str, end: str, *, spread: bool | None = None
+) -> DataFrame:
     """Drop each row whose span lies within that of the row just before it, even if that row is dropped too."""
 
     def contained(series: WindowSpec) -> dict[str, Column]:
         return {"_contained": (F.col(start) >= F.lag(start).over(series)) & (F.col(end) <= F.lag(end).over(series))}
 
-    return with_trailing(df, by, order, 2, contained).where("_contained IS NOT TRUE").drop("_contained")
+    return with_trailing(df, by, order, 2, contained, spread=spread).where("_contained IS NOT TRUE").drop("_contained")

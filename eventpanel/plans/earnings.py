@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpanel.functions.calendar import STUDY_PERIOD
+from eventpanel.functions.conditions import has_codes
 from eventpanel.operators.reshape import stack_labelled
 from eventpanel.operators.selection import keep_group_max
 from eventpanel.operators.skew import repeat_rows
 from eventpanel.operators.summaries import null_profile
 from eventpanel.reporting import report_table
 from eventpanel.sample import EventStudy
-from eventpanel.sample.events import filing_returns, forecast_errors
-from eventpanel.sample.forecasts import BROKER_QUARTER, eligible_forecasts, quarter_consensus, well_covered
+from eventpanel.sample.actuals import QUARTERLY_EPS
+from eventpanel.sample.events import filing_returns
+from eventpanel.sample.forecasts import (
+    BROKER_QUARTER,
+    consensus_on,
+    eligible_forecasts,
+    quarter_consensus,
+    standing_forecasts,
+    well_covered,
+)
 from eventpanel.sources.parquet import check_tables, read_table
 from eventpanel.sources.schemas import VENDOR_SCHEMAS
 
@@ -29,9 +38,9 @@ def match_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported quarterly earnings with the best known announcement date. Reports each column's missing values."""
-    actuals = EventStudy.from_folder(spark, data_dir).dated_actuals
-    report_table("missing values in the dated actuals", null_profile(actuals))
-    return actuals
+    study = EventStudy.from_folder(spark, data_dir)
+    report_table("missing values in the dated actuals", study.missing_in_actuals())
+    return study.dated_actuals
 
 
 def resolve_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +64,13 @@ def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter_consensus(EventStudy.from_folder(spark, data_dir).latest_forecasts)
 
 
+def standing_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What brokers expected of each quarter on the ``eve`` of every announcement, by the forecasts that stood then."""
+    announced = read_table(spark, data_dir, "actuals").where(has_codes(QUARTERLY_EPS))
+    eves = announced.selectExpr("ticker", "date_sub(anndats, 1) AS eve")
+    return consensus_on(eves, standing_forecasts(read_table(spark, data_dir, "forecasts")), "eve")
+
+
 def fresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely announcements paired with their forecasts under 180 days old, where at least three pairs remain."""
     return EventStudy.from_folder(spark, data_dir).fresh_forecasts()
@@ -62,7 +78,7 @@ def fresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each announcement's actual less its median fresh forecast, over the price two weekdays earlier."""
-    return repeat_rows(EventStudy.from_folder(spark, data_dir).counted_surprises)
+    return EventStudy.from_folder(spark, data_dir).surprises()
 
 
 def split_adjusted_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +88,7 @@ def split_adjusted_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check of the surprises: the range, quartiles and mean of forecast errors, per year and overall."""
-    return forecast_errors(build_surprises(spark, data_dir))
+    return EventStudy.from_folder(spark, data_dir).forecast_errors()
 
 
 def filing_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:

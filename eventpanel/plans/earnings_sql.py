@@ -168,3 +168,20 @@ LEFT JOIN ({CLEAN_PRICES_SQL}) prices
 LEFT JOIN ({UNSCREENED_ABNORMAL_RETURNS_SQL}) windows
        ON announced.permno = windows.permno AND windows.date = matched + [3, 3, 5, 5, 5][isodow(matched)]
 """
+
+STANDING_CONSENSUS_SQL = """
+WITH eves AS (
+    SELECT DISTINCT ticker, anndats - 1 AS eve FROM actuals
+    WHERE measure = 'EPS' AND pdicity = 'QTR' AND curr_act = 'USD'
+), standing AS (
+    SELECT ticker, eve, fpedats AS fpend_date, if(isfinite(value), value, NULL) AS forecast
+    FROM eves JOIN forecasts USING (ticker)
+    WHERE fpi IN ('6', '7', '8', '9') AND measure = 'EPS' AND usfirm = 1 AND report_curr = 'USD'
+      AND fpedats IS NOT NULL AND eve - anndats BETWEEN 0 AND 179
+    QUALIFY row_number() OVER (PARTITION BY ticker, eve, fpedats, estimator
+                               ORDER BY anndats DESC, anntims DESC NULLS LAST, forecast DESC NULLS LAST) = 1
+)
+SELECT ticker, eve, fpend_date, count(*) AS num_forecasts,
+       if(count(forecast) = count(*), median(forecast), NULL) AS median_fcast_eps
+FROM standing GROUP BY ALL
+"""

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from eventpanel.functions.calendar import Period
 from eventpanel.functions.conditions import has_codes
 from eventpanel.functions.numeric import finite, is_finite
-from eventpanel.operators.intervals import join_valid_at
-from eventpanel.operators.selection import resolve_ambiguous, restrict_to
+from eventpanel.operators.measured import MeasuredTable
+from eventpanel.operators.range_join import join_valid_at
+from eventpanel.operators.selection import resolve_ambiguous
 from eventpanel.operators.skew import count_copies
-from eventpanel.sample.links import ALL_SPANS, SPAN_BOUNDS
+from eventpanel.sample.links import ALL_SPANS, SPAN_BOUNDS, only_linked
 
 # The vendors' codes for a standard consolidated filing, for quarterly dollar earnings and for a company's main issue.
 STANDARD_FILING = {"indfmt": ("INDL",), "datafmt": ("STD",), "popsrc": ("D",), "consol": ("C",)}
@@ -19,7 +20,7 @@ MAIN_ISSUE = "01"
 ANNOUNCEMENT = ["ticker", "permno", "fpend_date", "ea_date", "actual_eps"]
 
 
-def filings_by_ticker(filings: DataFrame, links: DataFrame, period: Period) -> DataFrame:
+def filings_by_ticker(filings: DataFrame, links: MeasuredTable, period: Period) -> DataFrame:
     """Give each standard filing the ticker that its company had at the quarter's end (``pends``).
 
     Among several matches only a single one to the main issue counts. A quarter that was filed in differing
@@ -34,27 +35,27 @@ def filings_by_ticker(filings: DataFrame, links: DataFrame, period: Period) -> D
         .where("first = last")
         .select(*quarter, "first.rdq", "first.ceqq")
     )
-    counted_links = count_copies(links.select("gvkey", "liid", "ticker", *SPAN_BOUNDS))
-    matches = join_valid_at(unambiguous, counted_links, ["gvkey"], "datadate", ALL_SPANS).drop(*SPAN_BOUNDS)
-    settled = resolve_ambiguous(matches, quarter, F.col("liid") == MAIN_ISSUE, weight="copies")
+    counted_links = count_copies(links.rows.select("gvkey", "liid", "ticker", *SPAN_BOUNDS))
+    matches = join_valid_at(unambiguous, counted_links, ["gvkey"], "datadate", ALL_SPANS, links.may_be_crowded("gvkey"))
+    settled = resolve_ambiguous(matches.drop(*SPAN_BOUNDS), quarter, F.col("liid") == MAIN_ISSUE, weight="copies")
     return settled.select("ticker", F.col("datadate").alias("pends"), "rdq", "ceqq").distinct()
 
 
-def dated_actuals(actuals: DataFrame, filings: DataFrame, links: DataFrame, period: Period) -> DataFrame:
+def dated_actuals(actuals: DataFrame, filings: DataFrame, links: MeasuredTable, period: Period) -> DataFrame:
     """Quarterly earnings of linked tickers. ``ea_date`` is the filing's announcement day, else the vendor's."""
     reported = actuals.where(has_codes(QUARTERLY_EPS) & period.contains("pends") & is_finite("value"))
-    linked = restrict_to(reported, links, ["ticker"])
+    linked = only_linked(reported, links, "ticker")
     return linked.join(filings, ["ticker", "pends"], "left").selectExpr(
         "ticker", "cname", "pends AS fpend_date", "value AS actual_eps", "ceqq", "coalesce(rdq, anndats) AS ea_date"
     )
 
 
-def counted_announcements(actuals: DataFrame, links: DataFrame) -> DataFrame:
+def counted_announcements(actuals: DataFrame, links: MeasuredTable) -> DataFrame:
     """Translate each dated actual's ticker into the security it stood for at the quarter's end.
 
     An announcement has one row, whose ``copies`` counts its repeats times its distinct valid links.
     """
     reported = count_copies(actuals.select("ticker", "fpend_date", "ea_date", "actual_eps"))
-    securities = links.select("ticker", "permno", *SPAN_BOUNDS).distinct()
-    resolved = join_valid_at(reported, securities, ["ticker"], "fpend_date", ALL_SPANS)
+    securities = links.rows.select("ticker", "permno", *SPAN_BOUNDS).distinct()
+    resolved = join_valid_at(reported, securities, ["ticker"], "fpend_date", ALL_SPANS, links.may_be_crowded("ticker"))
     return resolved.groupBy(*ANNOUNCEMENT).agg(F.sum("copies").alias("copies"))

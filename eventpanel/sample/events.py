@@ -1,4 +1,7 @@
-"""Earnings surprises and the returns that go with them."""
+"""Earnings surprises and the returns that go with them.
+
+Where a step takes ``spread``, a caller turns it off if it knows that the step's groups, or all its rows, fit a task.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +12,7 @@ from eventpanel.functions.calendar import add_business_days, next_business_day
 from eventpanel.functions.conditions import has_codes
 from eventpanel.functions.numeric import scaled_surprise
 from eventpanel.operators.cleaning import trim_quantiles
-from eventpanel.operators.intervals import join_valid_at
+from eventpanel.operators.range_join import join_valid_at
 from eventpanel.operators.ranking import dense_id
 from eventpanel.operators.reshape import stack_labelled, stack_tables
 from eventpanel.operators.summaries import six_number_summary
@@ -33,14 +36,14 @@ SURPRISE_COLUMNS = [*ANNOUNCEMENT, "median_fcast_eps", "num_forecasts", "two_day
 EVENT_COLUMNS = [*SURPRISE_COLUMNS, "ea_match_date", "ab_ev_ret"]
 
 
-def event_consensus(fresh: DataFrame, counts: dict[str, Column] | None = None) -> DataFrame:
+def event_consensus(fresh: DataFrame, counts: dict[str, Column] | None = None, spread: bool | None = None) -> DataFrame:
     """Each announcement's median fresh forecast, which is null if one of them is, and their number.
 
     ``counts`` names further conditions to count forecasts by. Copies multiply the counts but not the median.
     """
     counts = {"num_forecasts": F.lit(True), **(counts or {})}
     sums = [F.sum(F.when(counted, F.col("copies")).otherwise(0)).alias(name) for name, counted in counts.items()]
-    return median_forecast(fresh, ANNOUNCEMENT, sums).select(*ANNOUNCEMENT, "median_fcast_eps", *counts)
+    return median_forecast(fresh, ANNOUNCEMENT, sums, spread).select(*ANNOUNCEMENT, "median_fcast_eps", *counts)
 
 
 def event_days(consensus: DataFrame, panel: DataFrame) -> DataFrame:
@@ -68,23 +71,23 @@ def counted_events(surprises: DataFrame, days: DataFrame) -> DataFrame:
     return paired.selectExpr(*EVENT_COLUMNS, "copies * _windows AS copies")
 
 
-def trim_events(events: DataFrame) -> DataFrame:
+def trim_events(events: DataFrame, spread: bool = True) -> DataFrame:
     """Drop events whose surprise or return lies in the outer 1% at either end."""
-    return trim_quantiles(events, ["earn_surp", "ab_ev_ret"])
+    return trim_quantiles(events, ["earn_surp", "ab_ev_ret"], spread=spread)
 
 
-def number_firms(events: DataFrame) -> DataFrame:
+def number_firms(events: DataFrame, spread: bool = True) -> DataFrame:
     """Add ``firm_id``, which numbers the tickers 1..J."""
-    return dense_id(events, "ticker", "firm_id")
+    return dense_id(events, "ticker", "firm_id", spread)
 
 
-def forecast_errors(surprises: DataFrame) -> DataFrame:
+def forecast_errors(surprises: DataFrame, spread: bool = True) -> DataFrame:
     """Six-number summaries of actual minus consensus earnings, per announcement year and for ``period`` 'all'."""
     periods = F.explode(F.array(F.year("ea_date").cast("string"), F.lit("all"))).alias("period")
     errors = surprises.select(periods, F.expr("actual_eps - median_fcast_eps AS error"))
     # A row without an error is not counted, but it keeps 'all' in the summary of an empty sample.
     always = local_table(surprises.sparkSession, [{"period": "all"}])
-    return six_number_summary(stack_tables(errors, always), "error", ["period"], spread=True).drop("n_missing")
+    return six_number_summary(stack_tables(errors, always), "error", ["period"], spread).drop("n_missing")
 
 
 def attrition(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import Period, days_between
 from eventpanel.functions.conditions import has_codes
 from eventpanel.functions.numeric import finite
 from eventpanel.operators.quantiles import summarise
+from eventpanel.operators.range_join import join_valid_at
 from eventpanel.operators.selection import latest_per_key, require_coverage
 from eventpanel.operators.skew import join_groups, salted_join, salts_for
+from eventpanel.runtime import materialize
 from eventpanel.sample.prices import on_days
 
 # The vendor's codes for a dollar forecast of a domestic firm's earnings per share in the current quarter.
 NEXT_QUARTER_EPS = {"fpi": ("6",), "measure": ("EPS",), "usfirm": (1,), "report_curr": ("USD",)}
+# The same for the current quarter or one of the next three.
+ANY_QUARTER_EPS = NEXT_QUARTER_EPS | {"fpi": ("6", "7", "8", "9")}
 
 # A consensus takes this many forecasts. A forecast or an announcement this many days old is stale.
 MIN_FORECASTS = 3
@@ -28,8 +32,7 @@ RECENCY = ["forecast_date", "forecast_time", "forecast"]
 def eligible_forecasts(forecasts: DataFrame, period: Period) -> DataFrame:
     """The forecasts of the period's quarters that were made before the quarter's end, under plain column names."""
     eligible = forecasts.where(has_codes(NEXT_QUARTER_EPS) & period.contains("fpedats") & F.expr("anndats < fpedats"))
-    named = eligible.select("ticker", "fpedats", "estimator", "anndats", "anntims", finite("value"))
-    return named.toDF(*BROKER_QUARTER, *RECENCY)
+    return _plainly_named(eligible)
 
 
 def latest_by_broker(forecasts: DataFrame, period: Period) -> DataFrame:
@@ -42,9 +45,11 @@ def well_covered(latest: DataFrame) -> DataFrame:
     return require_coverage(latest.drop("forecast_time"), QUARTER, MIN_FORECASTS, "num_forecasts")
 
 
-def median_forecast(forecasts: DataFrame, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
+def median_forecast(
+    forecasts: DataFrame, by: Sequence[str], also: Sequence[Column], spread: bool | None = None
+) -> DataFrame:
     """Per group ``median_fcast_eps`` and the aggregates in ``also``. One null forecast makes the median null."""
-    summary = summarise(forecasts, by, "forecast", {"median": 0.5}, also)
+    summary = summarise(forecasts, by, "forecast", {"median": 0.5}, also, spread=spread)
     return summary.withColumn("median_fcast_eps", F.expr("IF(n_missing = 0, median, NULL)"))
 
 
@@ -55,11 +60,31 @@ def quarter_consensus(latest: DataFrame) -> DataFrame:
     return quarters.select(*QUARTER, "num_forecasts", "median_fcast_eps", "last_forecast_date")
 
 
-def fresh_pairs(announcements: DataFrame, latest: DataFrame) -> DataFrame:
-    """Pair the counted announcements of well-covered quarters with their forecasts, and drop what is stale."""
+def standing_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Each broker's last forecast of a day, which stands ``until`` the day before it is revised or goes stale."""
+    made = _plainly_named(forecasts.where(has_codes(ANY_QUARTER_EPS))).dropna(subset=["fpend_date", "forecast_date"])
+    daily = latest_per_key(made, [*BROKER_QUARTER, "forecast_date"], RECENCY[1:])
+    revised = F.lead("forecast_date").over(Window.partitionBy(*BROKER_QUARTER).orderBy("forecast_date"))
+    until = F.date_sub(F.least(revised, F.date_add("forecast_date", STALE_DAYS)), 1)
+    return daily.select(*QUARTER, "forecast", "forecast_date", until.alias("until"))
+
+
+def consensus_on(days: DataFrame, standing: DataFrame, day: str) -> DataFrame:
+    """For each distinct ``ticker`` and ``day``, the median of the forecasts that stood then, per quarter forecast."""
+    asked = days.select("ticker", day).distinct()
+    live = materialize(join_valid_at(asked, materialize(standing), ["ticker"], day, [("forecast_date", "until")]))
+    medians = median_forecast(live, [*QUARTER, day], [F.count("*").alias("num_forecasts")])
+    return medians.select("ticker", day, "fpend_date", "num_forecasts", "median_fcast_eps")
+
+
+def fresh_pairs(announcements: DataFrame, latest: DataFrame, hot_keys: bool = True) -> DataFrame:
+    """Pair the counted announcements of well-covered quarters with their forecasts, and drop what is stale.
+
+    A caller that knows every quarter's forecasts to fit a task turns off ``hot_keys``.
+    """
     quarters = latest.groupBy(*QUARTER).count().where(F.col("count") >= MIN_FORECASTS)
     covered = join_groups(announcements, quarters, QUARTER, "left_semi")
-    pairs = salted_join(latest, covered, QUARTER, salts_for(latest, QUARTER))
+    pairs = salted_join(latest, covered, QUARTER, salts_for(latest, QUARTER) if hot_keys else None)
     ages = {
         "forecast_staleness": days_between("ea_date", "forecast_date"),
         "ea_delay": days_between("ea_date", "fpend_date"),
@@ -68,9 +93,9 @@ def fresh_pairs(announcements: DataFrame, latest: DataFrame) -> DataFrame:
     return aged.where(f"forecast_staleness < {STALE_DAYS} AND ea_delay < {STALE_DAYS}")
 
 
-def still_covered(rows: DataFrame, weight: str, name: str = "num_forecasts") -> DataFrame:
+def still_covered(rows: DataFrame, weight: str, name: str = "num_forecasts", spread: bool = True) -> DataFrame:
     """Keep the quarters with enough fresh pairs over all their announcements; a row stands for ``weight`` pairs."""
-    return require_coverage(rows, QUARTER, MIN_FORECASTS, name, weight)
+    return require_coverage(rows, QUARTER, MIN_FORECASTS, name, weight, spread)
 
 
 def adjust_for_splits(fresh: DataFrame, panel: DataFrame) -> DataFrame:
@@ -86,3 +111,8 @@ def adjust_for_splits(fresh: DataFrame, panel: DataFrame) -> DataFrame:
         both = salted_join(both, factors.toDF(*key, name), key, salts_for(fresh, key), "left")
     ratio = F.expr("coalesce(try_divide(_announced, _made), 1)")
     return both.withColumns({"forecast": F.col("forecast") * ratio, "adjusted": ratio != 1}).drop(*days.values())
+
+
+def _plainly_named(forecasts: DataFrame) -> DataFrame:
+    chosen = forecasts.select("ticker", "fpedats", "estimator", "anndats", "anntims", finite("value"))
+    return chosen.toDF(*BROKER_QUARTER, *RECENCY)

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import days_spanned
-from eventpanel.functions.conditions import has_codes, recode, within_all
+from eventpanel.functions.conditions import has_codes, recode
 from eventpanel.functions.text import matches
 from eventpanel.operators.cleaning import fill_missing
 from eventpanel.operators.intervals import collapse_spans, pair_members, shared_days
-from eventpanel.operators.skew import join_many_to_many, salted_join, salts_for
+from eventpanel.operators.measured import MeasuredTable
+from eventpanel.operators.range_join import join_overlapping, join_valid_at, overlap
+from eventpanel.operators.selection import restrict_to
+from eventpanel.operators.skew import join_many_to_many
 from eventpanel.operators.windows import prune_contained
-from eventpanel.runtime import materialize
 
 # The vendors' codes for a usable primary link, the end that an open link is given, and the mark of an alias ticker.
 USABLE_LINK = {"usedflag": (0, 1), "linktype": ("LU", "LC"), "linkprim": ("P", "C")}
@@ -36,7 +38,7 @@ def score_links(forecast_ids: DataFrame, security_names: DataFrame) -> DataFrame
     """Link domestic tickers to securities that carried the same cusip.
 
     The score is 0 if they carried it at overlapping times, and 1 if at different times under the same company
-    name. Other pairs are coincidences and are dropped.
+    name. Other pairs are coincidences, and under a cusip that very many carried they are never formed.
     """
     tickers = forecast_ids.where("usfirm = 1 AND cusip IS NOT NULL").selectExpr(
         "ticker", "cusip", "sdates AS fdate_i", "sdates AS ldate_i", "cname AS lname_i"
@@ -46,25 +48,31 @@ def score_links(forecast_ids: DataFrame, security_names: DataFrame) -> DataFrame
     )
     ticker_spans = collapse_spans(tickers, ["ticker", "cusip"], ["fdate_i"], ["ldate_i", "lname_i"])
     security_spans = collapse_spans(securities, ["permno", "cusip"], ["fdate_c"], ["ldate_c", "lname_c"])
-    overlap = F.expr("ldate_i >= fdate_c AND ldate_c >= fdate_i")
-    score = recode([(overlap, 0), (~overlap & F.expr("lname_i = lname_c"), 1)])
-    pairs = salted_join(ticker_spans, security_spans, ["cusip"], salts_for(tickers, ["cusip"], securities))
-    return pairs.select("ticker", "permno", "cusip", *_SPANS_AND_NAMES, score.alias("score")).dropna(subset="score")
-
-
-def prune_links(scored: DataFrame) -> DataFrame:
-    """One span per ticker and security, without alias tickers.
-
-    Taking a ticker's securities in id order, one is dropped if the ticker stood for it only while it also stood
-    for the one before.
-    """
+    stored = MeasuredTable(security_spans, [["cusip"]])
+    hot_keys, together = stored.may_be_crowded("cusip"), overlap(TICKER_SPAN, SECURITY_SPAN)
+    overlapping = join_overlapping(ticker_spans, stored.rows, ["cusip"], TICKER_SPAN, SECURITY_SPAN, hot_keys)
+    named_tickers = ticker_spans.dropna("all", subset=TICKER_SPAN).withColumn("name", F.col("lname_i"))
+    named_securities = stored.rows.dropna("all", subset=SECURITY_SPAN).withColumn("name", F.col("lname_c"))
+    namesakes = join_many_to_many(named_tickers, named_securities, ["cusip", "name"], hot_keys).drop("name")
+    pairs = overlapping.unionByName(namesakes.where(~together))
+    return pairs.select("ticker", "permno", "cusip", *_SPANS_AND_NAMES, recode([(together, 0)], 1).alias("score"))
+
+
+def merge_links(scored: DataFrame) -> MeasuredTable:
+    """One span per ticker and security, without alias tickers."""
     spans = collapse_spans(
         scored.where(~matches("ticker", ALIAS_TICKER)),
         ["ticker", "permno"],
         least=["fdate_i", "fdate_c"],
         greatest=["ldate_i", "ldate_c", "lname_i", "lname_c"],
     )
-    pruned = prune_contained(materialize(spans), ["ticker"], ["permno"], *TICKER_SPAN)
+    return MeasuredTable(spans, [["ticker"], ["permno"]])
+
+
+def prune_links(merged: MeasuredTable) -> DataFrame:
+    """Taking a ticker's securities in id order, drop each that it stood for only while it stood for the one before."""
+    spread = False if merged.fits_task("ticker") else None
+    pruned = prune_contained(merged.rows, ["ticker"], ["permno"], *TICKER_SPAN, spread=spread)
     return pruned.select("ticker", "permno", *_SPANS_AND_NAMES)
 
 
@@ -75,11 +83,17 @@ def usable_company_links(company_links: DataFrame) -> DataFrame:
     return closed.select("gvkey", "liid", F.col("lpermno").alias("permno"), *COMPANY_SPAN)
 
 
-def link_companies(company_links: DataFrame, spans: DataFrame) -> DataFrame:
+def link_companies(company_links: DataFrame, spans: DataFrame, hot_keys: bool = True) -> MeasuredTable:
     """Extend ticker-security spans to the companies whose link has no start or covers the end of either span."""
-    pairs = join_many_to_many(spans, usable_company_links(company_links), ["permno"])
-    fitting = F.isnull("linkdt") | within_all("ldate_i", [COMPANY_SPAN]) | within_all("ldate_c", [COMPANY_SPAN])
-    return pairs.where(fitting).select("gvkey", "liid", "permno", "ticker", *COMPANY_SPAN, *_SPANS_AND_NAMES)
+    companies, ends = usable_company_links(company_links), ["ldate_i", "ldate_c"]
+    pairs = join_valid_at(spans, companies, ["permno"], ends, [COMPANY_SPAN], hot_keys, always=F.isnull("linkdt"))
+    links = pairs.select("gvkey", "liid", "permno", "ticker", *COMPANY_SPAN, *_SPANS_AND_NAMES)
+    return MeasuredTable(links, [["gvkey"], ["permno"], ["ticker"]])
+
+
+def only_linked(df: DataFrame, links: MeasuredTable, key: str) -> DataFrame:
+    """The rows whose id ``key`` occurs in the link table."""
+    return restrict_to(df, links.rows, [key], links.may_be_crowded(key))
 
 
 def shared_tickers(spans: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ A security has at most one row per day, so the calendar bounds its rows and no s
 daily table therefore keeps one partitioning, by security, through all the steps.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import Period, add_business_days
 from eventpanel.functions.conditions import has_codes, in_ranges, recode
 from eventpanel.functions.numeric import finite
-from eventpanel.operators.intervals import count_overlaps, join_valid_at
+from eventpanel.operators.intervals import count_overlaps
+from eventpanel.operators.range_join import join_valid_at
 from eventpanel.operators.selection import groups_above, screen_group_min
 from eventpanel.operators.windows import trailing_product, with_trailing
 from eventpanel.runtime import materialize, session_settings
@@ -109,22 +112,37 @@ def window_returns(
     counts weekdays, so a holiday shifts the window.
     """
     width = window[1] - window[0] + 1
+    return with_trailing(days, by, order, width, lambda series: _window_columns(series, window), spread=False)
 
-    def abnormal(series: WindowSpec) -> dict[str, Column]:
-        own, market = (trailing_product(1 + F.col(name), series, width) for name in ("ret", "mkt_ret"))
-        return {"ea_match_date": add_business_days("date", -window[1]), "ab_ev_ret": own - market}
 
-    return with_trailing(days, by, order, width, abnormal, spread=False)
+def counted_window_returns(panel: DataFrame, window: tuple[int, int] = EVENT_WINDOW) -> DataFrame:
+    """:func:`window_returns` over a counted panel, in which each copy of a day takes a place in the windows."""
+    returns = window_returns(_first_copies(panel, window[1] - window[0] + 1), window, ("date", "_nth"))
+    return returns.select("permno", "date", "price", "ea_match_date", "ab_ev_ret", "copies")
 
 
-def counted_window_returns(panel: DataFrame, window: tuple[int, int] = EVENT_WINDOW) -> DataFrame:
-    """:func:`window_returns` over a counted panel, in which each copy of a day takes a place in the windows.
+def returns_by_length(panel: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """:func:`counted_window_returns` for each ``window_length`` in one pass. All windows start on the same day."""
+    series, first = Window.partitionBy("permno").orderBy("date", "_nth"), EVENT_WINDOW[0]
+
+    def of_length(length: int) -> Column:
+        columns = {"window_length": F.lit(length), **_window_columns(series, (first, first + length - 1))}
+        return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+    windows = _first_copies(panel, max(lengths)).withColumn("_windows", F.array(*map(of_length, lengths)))
+    return windows.select("permno", "date", F.inline_outer("_windows"), "copies")
 
-    Once a window is filled by one day, further copies of that day all give the same return. So at most a
-    window's worth of copies is expanded, and the last of them stands for the rest.
+
+def _window_columns(series: WindowSpec, window: tuple[int, int]) -> dict[str, Column]:
+    own, market = (trailing_product(1 + F.col(name), series, window[1] - window[0] + 1) for name in ("ret", "mkt_ret"))
+    return {"ea_match_date": add_business_days("date", -window[1]), "ab_ev_ret": own - market}
+
+
+def _first_copies(panel: DataFrame, width: int) -> DataFrame:
+    """Each day's first ``width`` copies, numbered as ``_nth``.
+
+    Once a window is filled by one day, further copies of that day all give the same return. So the last of these
+    stands for the rest.
     """
-    width = window[1] - window[0] + 1
     expanded = panel.withColumn("_nth", F.expr(f"explode(sequence(1L, least(copies, {width})))"))
-    copies = F.expr(f"IF(_nth = {width}, copies - {width - 1}, 1) AS copies")
-    returns = window_returns(expanded, window, ("date", "_nth"))
-    return returns.select("permno", "date", "price", "ea_match_date", "ab_ev_ret", copies)
+    return expanded.withColumn("copies", F.expr(f"IF(_nth = {width}, copies - {width - 1}, 1)"))

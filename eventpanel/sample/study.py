@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
 from eventpanel.functions.numeric import scaled_surprise
-from eventpanel.operators.selection import restrict_to
+from eventpanel.operators.measured import MeasuredTable
 from eventpanel.operators.skew import COPIES_PER_PIECE, repeat_rows
-from eventpanel.runtime import built_once, concurrently, materialize
+from eventpanel.operators.summaries import measured_null_profile, missing_counts
+from eventpanel.runtime import built_once, concurrently, group_limit, materialize
 from eventpanel.sample import actuals, events, forecasts, links, prices
+from eventpanel.sources.bucketed import read_bucketed, write_bucketed
 from eventpanel.sources.parquet import read_table
 
 
@@ -19,7 +21,8 @@ class EventStudy:
     """Every intermediate table of the event sample, each built on first use.
 
     ``source`` returns a vendor table by name, from files, a database or anywhere else. Tables that several steps
-    read are stored. Those called *counted* hold each repeated row once, with its number of ``copies``.
+    read are stored, and measured on the way, so that later steps need no job to learn whether they face a hot key.
+    Those called *counted* hold each repeated row once, with its number of ``copies``.
     With ``split_adjust`` the consensus is taken over forecasts restated for stock splits.
     """
 
@@ -45,63 +48,56 @@ class EventStudy:
     @built_once
     def link_spans(self) -> DataFrame:
         """One validity span per ticker and security."""
-        return links.prune_links(self.scored_links)
+        return links.prune_links(self._merged_links)
 
     @built_once
     def link_table(self) -> DataFrame:
         """The map between companies, securities and tickers."""
-        return materialize(links.link_companies(self.source("company_links"), self.link_spans))
+        return self._links.rows
 
     @built_once
     def panel_spans(self) -> DataFrame:
         """When each linked security that passes the price screen was a listed common share."""
-        eligible = prices.eligible_spans(self.source("listings"), self.source("daily"))
-        return materialize(restrict_to(eligible, self.link_table, ["permno"]))
+        return self._panel_spans.rows
 
     @built_once
     def counted_panel(self) -> DataFrame:
-        """The screened daily panel. It is as large as its source and cheap to derive, so it is never stored."""
+        """The screened daily panel. It is large and cheap to derive, so only :meth:`store_panel` stores it."""
         tables = map(self.source, ("daily", "delist", "market_index"))
         return prices.counted_panel(*tables, self.panel_spans, self.period)
 
     @built_once
     def matched_filings(self) -> DataFrame:
         """Filings under their forecast tickers."""
-        return actuals.filings_by_ticker(self.source("filings"), self.link_table, self.period)
+        return actuals.filings_by_ticker(self.source("filings"), self._links, self.period)
 
     @built_once
     def dated_actuals(self) -> DataFrame:
         """Reported earnings with their announcement dates."""
-        reported = self.source("actuals")
-        return materialize(actuals.dated_actuals(reported, self.matched_filings, self.link_table, self.period))
+        return self._dated_actuals.rows
 
     @built_once
     def counted_announcements(self) -> DataFrame:
         """Reported earnings under their securities."""
-        return actuals.counted_announcements(self.dated_actuals, self.link_table)
+        return actuals.counted_announcements(self.dated_actuals, self._links)
 
     @built_once
     def latest_forecasts(self) -> DataFrame:
         """Each broker's last forecast of each quarter, for all tickers."""
         return materialize(forecasts.latest_by_broker(self.source("forecasts"), self.period))
 
-    @built_once
-    def linked_forecasts(self) -> DataFrame:
-        """The same for linked tickers alone; the others are dropped before the largest table is shuffled."""
-        linked = restrict_to(self.source("forecasts"), self.link_table, ["ticker"])
-        return materialize(forecasts.latest_by_broker(linked, self.period))
-
     @built_once
     def counted_pairs(self) -> DataFrame:
         """Announcements paired with the forecasts that were still fresh."""
-        announcements, latest = self._together(lambda: self.counted_announcements, lambda: self.linked_forecasts)
-        return materialize(forecasts.fresh_pairs(announcements, latest))
+        return self._pairs.rows
 
     @built_once
     def consensus(self) -> DataFrame:
         """The median fresh forecast of each announcement whose quarter is still well covered."""
-        medians = events.event_consensus(self._adjusted_pairs if self.split_adjust else self.counted_pairs)
-        return forecasts.still_covered(materialize(medians), "num_forecasts", "_pairs").drop("_pairs")
+        pairs = self._adjusted_pairs if self.split_adjust else self.counted_pairs
+        spread = not self._pairs.fits_task(*forecasts.QUARTER)
+        medians = materialize(events.event_consensus(pairs)) if spread else events.event_consensus(pairs, spread=False)
+        return materialize(forecasts.still_covered(medians, "num_forecasts", "_pairs", spread).drop("_pairs"))
 
     @built_once
     def event_days(self) -> DataFrame:
@@ -111,22 +107,39 @@ class EventStudy:
     @built_once
     def counted_surprises(self) -> DataFrame:
         """Price-scaled earnings surprises."""
-        days = self.event_days
-        return materialize(events.counted_surprises(self.consensus, days))
+        return self._surprises.rows
 
     @built_once
     def untrimmed_events(self) -> DataFrame:
         """Surprises with their abnormal returns, repeats spelled out."""
-        return materialize(repeat_rows(events.counted_events(self.counted_surprises, self.event_days)))
+        return self._untrimmed.rows
 
     @built_once
     def trimmed_events(self) -> DataFrame:
         """The events without outliers."""
-        return events.trim_events(self.untrimmed_events)
+        return events.trim_events(self.untrimmed_events, spread=not self._untrimmed.fits_task())
 
     def sample(self) -> DataFrame:
         """The final event sample: the trimmed events with their firms numbered."""
-        return events.number_firms(self.trimmed_events)
+        return events.number_firms(self.trimmed_events, spread=not self._untrimmed.fits_task())
+
+    def surprises(self) -> DataFrame:
+        """The price-scaled earnings surprises, repeats spelled out."""
+        return self._repeat_days(self.counted_surprises)
+
+    def missing_in_actuals(self) -> DataFrame:
+        """The missing values in each column of the dated actuals."""
+        return measured_null_profile(self._dated_actuals)
+
+    def forecast_errors(self) -> DataFrame:
+        """Six-number summaries of the forecast errors, per year and overall."""
+        spread = self._surprises.totals["rows"] > group_limit(self.counted_surprises.sparkSession)
+        return events.forecast_errors(self.surprises(), spread)
+
+    def store_panel(self, path: str) -> None:
+        """Store the counted panel in buckets by security. Steps after this read it from there, without a shuffle."""
+        write_bucketed(self.counted_panel, path, ["permno"], ["date"])
+        self.counted_panel = read_bucketed(self.counted_panel.sparkSession, path)
 
     def fresh_forecasts(self) -> DataFrame:
         """The fresh pairs of the quarters that are still well covered, repeats spelled out."""
@@ -165,13 +178,54 @@ class EventStudy:
             ]
         )
 
+    @built_once
+    def _merged_links(self) -> MeasuredTable:
+        return links.merge_links(self.scored_links)
+
+    @built_once
+    def _links(self) -> MeasuredTable:
+        hot_keys = self._merged_links.may_be_crowded("permno")
+        return links.link_companies(self.source("company_links"), self.link_spans, hot_keys)
+
+    @built_once
+    def _panel_spans(self) -> MeasuredTable:
+        eligible = prices.eligible_spans(self.source("listings"), self.source("daily"))
+        most_copies = F.zeroifnull(F.max("copies"))
+        return MeasuredTable(links.only_linked(eligible, self._links, "permno"), totals={"most_copies": most_copies})
+
+    @built_once
+    def _dated_actuals(self) -> MeasuredTable:
+        dated = actuals.dated_actuals(self.source("actuals"), self.matched_filings, self._links, self.period)
+        return MeasuredTable(dated, totals=missing_counts(dated))
+
+    @built_once
+    def _linked_forecasts(self) -> MeasuredTable:
+        """The latest forecasts of linked tickers; the others are dropped before the largest table is shuffled."""
+        linked = links.only_linked(self.source("forecasts"), self._links, "ticker")
+        return MeasuredTable(forecasts.latest_by_broker(linked, self.period), [forecasts.QUARTER])
+
+    @built_once
+    def _pairs(self) -> MeasuredTable:
+        announcements, latest = self._together(lambda: self.counted_announcements, lambda: self._linked_forecasts)
+        hot_keys = not latest.fits_task(*forecasts.QUARTER)
+        return MeasuredTable(forecasts.fresh_pairs(announcements, latest.rows, hot_keys), [forecasts.QUARTER])
+
+    @built_once
+    def _surprises(self) -> MeasuredTable:
+        days, rows = self.event_days, F.zeroifnull(F.sum("copies"))
+        return MeasuredTable(events.counted_surprises(self.consensus, days), totals={"rows": rows})
+
+    @built_once
+    def _untrimmed(self) -> MeasuredTable:
+        return MeasuredTable(self._repeat_days(events.counted_events(self.counted_surprises, self.event_days), days=2))
+
     @built_once
     def _adjusted_pairs(self) -> DataFrame:
         return materialize(forecasts.adjust_for_splits(self.counted_pairs, self.counted_panel))
 
-    def _repeat_days(self, counted: DataFrame) -> DataFrame:
-        """Spell out repeated days, shuffling them first only if some security is listed very many times over."""
-        return repeat_rows(counted, spread=not self.panel_spans.where(F.col("copies") > COPIES_PER_PIECE).isEmpty())
+    def _repeat_days(self, counted: DataFrame, days: int = 1) -> DataFrame:
+        """Spell out rows that repeat with so many ``days`` of the panel, after a shuffle if they may be very many."""
+        return repeat_rows(counted, spread=self._panel_spans.totals["most_copies"] ** days > COPIES_PER_PIECE)
 
-    def _together(self, *builds: Callable[[], DataFrame]) -> list[DataFrame]:
+    def _together(self, *builds: Callable[[], object]) -> list:
         return concurrently(self.source("forecasts").sparkSession, *builds)

@@ -31,6 +31,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """``path`` if it is a file, else some file below it that Spark would read; None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.isDirectory(location):
+        return path if system.exists(location) else None
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next().getPath()
+        if not entry.getName().startswith(("_", ".")) and (found := first_data_file(spark, entry.toString())):
+            return found
+    return None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if one is already there."""
     write_bytes(spark, path, b"")

@@ -2,14 +2,20 @@
 
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventpanel.runtime import concurrently
-from eventpanel.sources.files import is_file
+from eventpanel.sources.files import first_data_file, is_file, read_bytes
 from eventpanel.sources.schemas import SCHEMAS
 
+# A Parquet file ends with its footer, the footer's length in four bytes, and these.
+MAGIC_BYTES = b"PAR1"
+
 
 class SchemaMismatch(ValueError):
     """A delivered table does not have the columns that it should."""
@@ -33,11 +39,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def check_tables(spark: SparkSession, folder: str, *names: str) -> None:
     """Compare the stored columns of the named tables with their schemas.
 
-    Reading with a declared schema would silently fill an absent column with nulls, so jobs check first.
+    Reading with a declared schema would silently fill an absent column with nulls, so jobs check first. One
+    file's footer usually settles the matter without a Spark job; if it does not match, Spark's own reading decides.
     """
 
     def check(name: str) -> None:
-        check_schema(name, spark.read.parquet(_path(folder, name)).schema)
+        if not _footer_matches(spark, _path(folder, name), to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))):
+            check_schema(name, spark.read.parquet(_path(folder, name)).schema)
 
     concurrently(spark, *[partial(check, name) for name in names])
 
@@ -70,5 +78,14 @@ def _path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _footer_matches(spark: SparkSession, path: str, expected: pa.Schema) -> bool:
+    file = first_data_file(spark, path)
+    ending = read_bytes(spark, file, last=8) if file else b""
+    if not ending.endswith(MAGIC_BYTES):
+        return False
+    found = pq.read_schema(pa.BufferReader(read_bytes(spark, file, last=8 + int.from_bytes(ending[:4], "little"))))
+    return dict(zip(found.names, found.types)) == dict(zip(expected.names, expected.types))
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
