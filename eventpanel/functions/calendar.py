@@ -1,7 +1,9 @@
 """Date arithmetic on a calendar whose only days off are Saturday and Sunday."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,24 @@ class Period:
 STUDY_PERIOD = Period(date(1990, 1, 1), date(2020, 12, 31))
 
 
+class Periods(NamedTuple):
+    """A division of the calendar into numbered periods: each day's ``number``, and each number's ``first_day``."""
+
+    number: Callable[[Column], Column]
+    first_day: Callable[[Column], Column]
+
+
+def every_months(months: int) -> Periods:
+    """Periods of so many calendar months, counted from January 1970."""
+    return Periods(
+        lambda day: F.floor((12 * (F.year(day) - 1970) + F.month(day) - 1) / months).cast("int"),
+        lambda number: F.add_months(F.lit(date(1970, 1, 1)), (number * months).cast("int")),
+    )
+
+
+CALENDAR_PERIODS = {"year": every_months(12), "quarter": every_months(3), "month": every_months(1)}
+
+
 def add_business_days(day: ColumnLike, count: int) -> Column:
     """The ``count``-th weekday after ``day``, or before it if negative.
 

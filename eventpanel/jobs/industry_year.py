@@ -1,38 +1,58 @@
-"""The earnings response of each industry and year, and its extra response to bad news."""
+"""The earnings response of each industry and year, and its extra response to bad news.
 
-from collections.abc import Mapping, Sequence
+Every job takes a ``model`` in place of :func:`industry_year_model`. Its groups and terms may use any columns of the
+event sample, ``industry`` and ``ea_year``.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpanel.draws.prediction import PREDICTION_COLUMNS
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
+from eventpanel.jobs.draws import CHAINS, ITERATIONS, write_chains
 from eventpanel.jobs.output import new_version, write_table
-from eventpanel.models.many_terms import ManyTermFit, Term
+from eventpanel.models.many_terms import fit_terms, fit_terms_each_fold, predict_from_stored
 from eventpanel.models.priors import MultilevelPrior
+from eventpanel.models.term_prior_check import term_prior_summary
+from eventpanel.models.terms import Term, TermModel
+from eventpanel.operators.cleaning import demean, round_numeric
 from eventpanel.operators.range_join import join_valid_at
 from eventpanel.operators.skew import join_groups
-from eventpanel.response.events import RETURN, SURPRISE, YEAR, with_year
-from eventpanel.runtime import materialize
+from eventpanel.operators.validation import FOLDS, regression_metrics
+from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, with_year
+from eventpanel.response.out_of_sample import SCORE_DIGITS, TRUTH
+from eventpanel.runtime import materialize, scratch_folder
 from eventpanel.sample import EventStudy
+from eventpanel.sources.csv import read_csv
 from eventpanel.sources.parquet import check_tables
 from eventpanel.sources.schemas import VENDOR_SCHEMAS
+from eventpanel.sources.store import Store
 
+MODEL_NAME = "multilevel_terms"
+EVENT_COLUMNS = [FIRM, "permno", "fpend_date", "ea_date", SURPRISE, "industry", YEAR]
+HELD_OUT_SCHEMA = (
+    "ticker STRING NOT NULL, permno BIGINT, fpend_date DATE, ea_date DATE, earn_surp DOUBLE, industry INT, ea_year INT,"
+    f" fold INT, n_train BIGINT, ret_dm DOUBLE, {', '.join(f'{name} DOUBLE' for name in PREDICTION_COLUMNS)}"
+)
 
-def response_terms(prior: MultilevelPrior = MultilevelPrior()) -> dict[str, Term]:
-    """An intercept, the response to any surprise, and the further response to a negative one."""
-    return {
+
+def industry_year_model(prior: MultilevelPrior = MultilevelPrior()) -> TermModel:
+    """Per industry-year an intercept, the response to any surprise, and the further response to a negative one."""
+    terms = {
         "intercept": Term(F.lit(1.0), prior.mu1_sd, prior.tau1_mean),
         "slope": Term(F.col(SURPRISE), prior.mu2_sd, prior.tau2_mean),
         "bad_news": Term(F.least(SURPRISE, F.lit(0.0)), prior.mu2_sd, prior.tau2_mean),
     }
+    return TermModel(["industry", YEAR], terms, RETURN, prior.sigma_mean, prior.lkj_shape)
 
 
-def with_industry(events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the two-digit ``industry`` of the least code under which the security was listed on the day of its price."""
+def with_industry_year(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the year, and the two-digit ``industry`` of the security's least code on the day of its price."""
     day = ["permno", "two_days_bef_ea"]
     coded = listings.select("permno", "namedt", "nameendt", "siccd").dropna().distinct()
     listed = join_valid_at(events.select(*day).distinct(), coded, ["permno"], day[1], [("namedt", "nameendt")])
-    return join_groups(events, listed.groupBy(*day).agg(F.expr("int(floor(min(siccd) / 100)) AS industry")), day)
+    industries = listed.groupBy(*day).agg(F.expr("int(floor(min(siccd) / 100)) AS industry"))
+    return materialize(with_year(join_groups(events, industries, day)))
 
 
 def industry_year_response_job(
@@ -40,18 +60,90 @@ def industry_year_response_job(
     data_dir: str,
     output: str | None = None,
     period: Period = STUDY_PERIOD,
-    by: Sequence[str] = ("industry", YEAR),
-    terms: Mapping[str, Term] | None = None,
-    prior: MultilevelPrior = MultilevelPrior(),
+    model: TermModel | None = None,
 ) -> DataFrame:
-    """Build the event sample, and fit a multilevel model with several terms to its industry-years.
-
-    ``by`` may name any columns of the sample, and ``terms`` replaces :func:`response_terms`.
-    """
-    check_tables(spark, data_dir, *VENDOR_SCHEMAS)
-    study = EventStudy.from_folder(spark, data_dir, period)
-    events = with_year(with_industry(materialize(study.trimmed_events), study.source("listings")))
-    fit = ManyTermFit(events, by, terms or response_terms(prior), RETURN, prior.sigma_mean, prior.lkj_shape).checked()
+    """Build the event sample, and fit a multilevel model with several terms to its industry-years."""
+    fit = fit_terms(_sample(_study(spark, data_dir, period)), model or industry_year_model()).checked()
     with new_version(spark, output) as version:
         write_table(fit.population_summary(), version, "population")
         return write_table(fit.group_effects(), version, "group_coefficients")
+
+
+def industry_year_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
+    model: TermModel | None = None,
+    refit: bool = True,
+) -> DataFrame:
+    """Fit the industry-year model, store it with its draws, and predict every announcement's return from the store.
+
+    All surprises are scored, also those that were trimmed or have no return. With ``refit`` off, the fit that an
+    earlier run stored in ``output`` is used. The stored version is a table folder that every query on draws can read.
+    """
+    study, model = _study(spark, data_dir, period), model or industry_year_model()
+    output = output or scratch_folder(spark, "output")
+    fits = Store(spark, f"{output}/model")
+    if refit:
+        fit = fit_terms(_sample(study), model).checked()
+        labels = {"fit_id": F.lit(1).cast("long"), "model": F.lit(MODEL_NAME), FIRM: F.lit(None).cast("string")}
+        with fits.writing() as version:
+            write_chains(fit.store(version, CHAINS * ITERATIONS).withColumns(labels), ITERATIONS, version)
+    announcements = with_industry_year(study.surprises(), study.source("listings"))
+    predicted = predict_from_stored(fits.current(), model, announcements)
+    with new_version(spark, f"{output}/predictions") as version:
+        return write_table(predicted.select(*EVENT_COLUMNS, "n_train", *PREDICTION_COLUMNS), version, "predictions")
+
+
+def industry_year_cv_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
+    model: TermModel | None = None,
+    fold: Column | None = None,
+    refit: bool = True,
+) -> DataFrame:
+    """Predict every event from the industry-year model fitted to the other folds, and score the stored predictions.
+
+    By default an event's ``fold`` is its security's id plus its day number, modulo 10, so that repeats share one.
+    With ``refit`` off the scoring starts again from the last finished predictions. Those are returned.
+    """
+    output = output or scratch_folder(spark, "output")
+    predictions = Store(spark, f"{output}/predictions")
+    if refit:
+        fold = F.pmod(F.col("permno") % FOLDS + F.unix_date("ea_date"), F.lit(FOLDS)) if fold is None else fold
+        folded = _sample(_study(spark, data_dir, period)).withColumn("fold", fold.cast("int"))
+        fit = fit_terms_each_fold(folded, model or industry_year_model(), "fold").checked()
+        predicted = fit.predict(demean(folded, {RETURN: TRUTH}), "fold")
+        held_out = predicted.select(*EVENT_COLUMNS, "fold", "n_train", TRUTH, *PREDICTION_COLUMNS)
+        with predictions.writing() as version:
+            write_table(held_out, version, "predictions")
+            write_table(fit.diagnostics().withColumnRenamed("fit", "fold"), version, "convergence")
+    stored = read_csv(spark, predictions.current().path("predictions"), HELD_OUT_SCHEMA)
+    with new_version(spark, f"{output}/scores") as version:
+        write_table(round_numeric(regression_metrics(stored, TRUTH, "posterior_mean"), SCORE_DIGITS), version, "scores")
+    return stored
+
+
+def industry_year_prior_check_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
+    model: TermModel | None = None,
+) -> DataFrame:
+    """Describe the correlations, coefficients and returns that the industry-year model's priors imply."""
+    summary = term_prior_summary(_sample(_study(spark, data_dir, period)), model or industry_year_model())
+    with new_version(spark, output) as version:
+        return write_table(summary, version, "prior_check")
+
+
+def _study(spark: SparkSession, data_dir: str, period: Period) -> EventStudy:
+    check_tables(spark, data_dir, *VENDOR_SCHEMAS)
+    return EventStudy.from_folder(spark, data_dir, period)
+
+
+def _sample(study: EventStudy) -> DataFrame:
+    return with_industry_year(study.trimmed_events, study.source("listings"))

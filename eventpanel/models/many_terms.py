@@ -1,19 +1,12 @@
-"""The multilevel model with any number of terms and any group columns.
+"""Fitting the multilevel model with any number of terms and any group columns, storing it and predicting from it.
 
-``y ~ N(b . terms, sigma)``, where every group's coefficients ``b`` come from one multivariate normal population. The
-rows are reduced to one matrix of cross products per group, and all coefficients are integrated out exactly. What is
-searched is a point: the log of each term's scale over sigma, the atanh of the population's partial correlations
-(Lewandowski, Kurowicka and Joe, 2009), and the log of sigma.
-
-A point describes the first coefficient, usually the intercept, where the other terms are typical. At 0 it would form a
-thin ridge with the coefficient of any term that lies far from there. Priors and results are for the terms as given.
+:mod:`~eventpanel.models.terms` states the model. One aggregation reduces the rows to co-moments per group,
+:mod:`~eventpanel.models.term_posterior` finds the population in a few passes over those, and
+:mod:`~eventpanel.models.term_groups` describes each group and row.
 """
 
-import math
-from collections.abc import Generator, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from functools import cached_property
-from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,204 +15,153 @@ from pyspark.sql import functions as F
 
 from eventpanel.functions.conditions import all_of
 from eventpanel.functions.numeric import is_finite
-from eventpanel.models.batches import compute_columns
+from eventpanel.models import term_groups
+from eventpanel.models.batches import list_array
 from eventpanel.models.effects import EFFECT_LEVELS, EFFECT_STATISTICS
-from eventpanel.models.mixtures import mixture_summary
-from eventpanel.models.multilevel import MIXTURE_DRAWS, describe_draws, report_convergence, require_convergence
-from eventpanel.models.panel import NoUsableRows
+from eventpanel.models.multilevel import (
+    MIXTURE_DRAWS,
+    POPULATION_DRAWS,
+    convergence_table,
+    describe_draws,
+    report_convergence,
+    require_convergence,
+)
+from eventpanel.models.panel import ONLY_FIT, NoUsableRows
 from eventpanel.models.randomness import SEED
-from eventpanel.models.search import Sample, climb_from_each, importance_sample, run_searches
-from eventpanel.models.sums import sum_over_tasks
+from eventpanel.models.term_groups import FIT, GROUP
+from eventpanel.models.term_posterior import fit_posteriors
+from eventpanel.models.terms import TermModel, TermPopulation
+from eventpanel.operators.comoments import COMOMENTS, comoments, without_each_fold
+from eventpanel.operators.measured import MeasuredTable
+from eventpanel.operators.ranking import row_numbers
+from eventpanel.operators.reshape import stack_tables
 from eventpanel.operators.skew import fan_out
-from eventpanel.runtime import checkpoint, local_table, shuffle_partitions
-
-# Points beyond this on any axis have no mass, and would overflow.
-POINT_BOUND = 18.0
-# There is a ridge once the first coefficient's scale is so many times as large at 0 as at the typical terms.
-RIDGE_RATIO = 2.0
-
-
-class Term(NamedTuple):
-    """A column of the design, with the prior sd of its mean coefficient and the prior mean of their scale."""
+from eventpanel.runtime import checkpoint, local_table
+from eventpanel.sources.parquet import write_parquet
+from eventpanel.sources.store import Version
 
-    column: Column
-    mean_sd: float
-    scale_mean: float
+PREDICTION_LEVELS = {"posterior_median": 0.5, **EFFECT_LEVELS}
+MAX_FOLDS = 100
 
 
 class ManyTermFit:
-    """The model fitted to the rows of ``df`` in which ``y`` and all ``terms`` are finite.
+    """A fitted model. Build one with :func:`fit_terms` or :func:`fit_terms_each_fold`."""
 
-    Scales and sigma have exponential priors, and the correlation matrix an LKJ prior.
-    """
-
-    def __init__(
-        self,
-        df: DataFrame,
-        by: Sequence[str],
-        terms: Mapping[str, Term],
-        y: str,
-        sigma_mean: float,
-        lkj_shape: float = 2.0,
-        seed: int = SEED,
-    ) -> None:
-        self.by, self.names, self.seed = list(by), list(terms), seed
-        self._mean_sds, self._scale_means = np.array([term[1:] for term in terms.values()]).T
-        self._sigma_mean, self._lkj_shape = sigma_mean, lkj_shape
-        self._groups = checkpoint(fan_out(_cross_products(df, by, [*(term.column for term in terms.values()), y]), *by))
-        with_first = [f"sum(products[{index}])" for index in range(len(terms))]
-        totals = self._groups.selectExpr("sum(n)", "sum(element_at(products, -1))", *with_first)
-        self._n, y_squares, first_squares, *overlaps = totals.first()
-        if not self._n:
+    def __init__(self, groups: DataFrame, model: TermModel, seed: int = SEED) -> None:
+        self.spark, self.model, self.seed = groups.sparkSession, model, seed
+        self.groups = checkpoint(fan_out(groups, GROUP).sortWithinPartitions(FIT))
+        self.posteriors = fit_posteriors(self.groups, model.prior)
+        if not self.posteriors:
             raise NoUsableRows("the multilevel model needs at least one row with all variables")
-        self._centres = np.array([0.0, *overlaps]) / (first_squares or 1.0)
-        rough_sigma = math.sqrt(y_squares / self._n) or sigma_mean
-        self.sample = self._sample_from(rough_sigma)
-        if not self.sample.converged and not self._forms_ridge():
-            # With few rows the priors shape the posterior, and those are simplest at 0.
-            self._centres[:] = 0
-            self.sample = self._sample_from(rough_sigma)
-        report_convergence(f"fit with {len(terms)} terms", self.sample)
+        for fit, posterior in self.posteriors.items():
+            report_convergence(f"fit {fit} with {len(model.terms)} terms", posterior.sample)
 
     def checked(self) -> "ManyTermFit":
         """This fit, or an error if it did not converge."""
-        require_convergence(self.sample)
+        require_convergence(*[posterior.sample for posterior in self.posteriors.values()])
         return self
 
+    def diagnostics(self) -> DataFrame:
+        """Whether each ``fit`` converged, and by what measures."""
+        return convergence_table(self.spark, {fit: posterior.sample for fit, posterior in self.posteriors.items()})
+
     def population_summary(self) -> DataFrame:
         """The posterior of each term's ``mean`` and ``scale``, of each two terms' ``correlation``, and of ``sigma``."""
-        roots, sigma, means = self._draws
-        scales = np.linalg.norm(roots, axis=2)
-        correlations = roots @ roots.mT / scales[:, :, None] / scales[:, None, :]
-        named = {f"mean[{name}]": values for name, values in zip(self.names, means.T)}
-        named |= {f"scale[{name}]": values * sigma for name, values in zip(self.names, scales.T)}
-        for row, column in zip(*np.tril_indices(len(self.names), -1)):
-            named[f"correlation[{self.names[column]},{self.names[row]}]"] = correlations[:, row, column]
-        rows = [{"variable": name, **describe_draws(values)} for name, values in (named | {"sigma": sigma}).items()]
-        return local_table(self._groups.sparkSession, rows)
+        population = self.posteriors[self._single_fit()].draw(POPULATION_DRAWS, self.seed)
+        (means, scales, factors), names = population.as_given(), list(self.model.terms)
+        named = {f"mean[{name}]": values for name, values in zip(names, means.T)}
+        named |= {f"scale[{name}]": values for name, values in zip(names, scales.T)}
+        for row, column in zip(*np.tril_indices(len(names), -1)):
+            named[f"correlation[{names[column]},{names[row]}]"] = np.vecdot(factors[:, row], factors[:, column])
+        named["sigma"] = population.sigma
+        return local_table(self.spark, [{"variable": name, **describe_draws(values)} for name, values in named.items()])
 
     def group_effects(self) -> DataFrame:
         """One row per group and ``term`` that describes the posterior of its coefficient."""
-        (roots, sigma, means), size = self._draws, len(self.names)
-
-        def describe(products: np.ndarray) -> np.ndarray:
-            covariance, _ = _relative_covariances(products[:size, :size], roots)
-            shrunk = means + np.matvec(covariance, products[size, :size] - means @ products[:size, :size])
-            variances = np.diagonal(covariance, axis1=1, axis2=2).T * sigma**2
-            return np.column_stack(mixture_summary(shrunk.T, variances, EFFECT_LEVELS.values()))
-
-        def summarise(batch: pa.RecordBatch) -> np.ndarray:
-            return np.stack([describe(products) for products in _matrices(batch, size + 1)]).transpose(2, 0, 1)
-
-        wide = compute_columns(self._groups, [*self.by, "n"], EFFECT_STATISTICS, summarise, size, arrays=True)
-        rows = wide.select(*self.by, "n", F.inline(F.arrays_zip(F.lit(self.names).alias("term"), *EFFECT_STATISTICS)))
-        return rows.select(*self.by, "term", "n", *EFFECT_STATISTICS)
-
-    def _sample_from(self, sigma: float) -> Sample:
-        return run_searches({0: self._search(sigma)}, lambda asked: {0: self._log_density(asked[0])})[0]
-
-    def _forms_ridge(self) -> bool:
-        """Whether the first coefficient varies far more at 0 than at the typical terms, so a search at 0 may stray."""
-        at_zero = np.linalg.norm(self._roots(self.sample.points)[:, 0], axis=1)
-        return self.sample.weights @ (np.log(at_zero) - self.sample.points[:, 0]) > math.log(RIDGE_RATIO)
-
-    def _search(self, sigma: float) -> Generator[np.ndarray, np.ndarray, Sample]:
-        modest, rest = self._scale_means / 10, [*[0.0] * math.comb(len(self.names), 2), math.log(sigma)]
-        # Another mode may lie where the first term's prior has flattened the coefficients of the terms far from 0.
-        flattened = modest / np.maximum(modest * np.abs(self._centres) / self._scale_means[0], 1)
-        starts = np.unique([[*np.log(spreads / sigma), *rest] for spreads in (modest, flattened)], axis=0)
-        costly = starts.shape[1] - 1
-        scales = np.array([*[0.3] * costly, 1 / math.sqrt(2 * self._n + 1)])
-        peak = yield from climb_from_each(starts, scales, tolerance=0.1)
-        return (yield from importance_sample(peak, self._natural, costly, min_effective=1_000))
-
-    def _natural(self, points: np.ndarray) -> np.ndarray:
-        """Points as the scales and partial correlations at the typical terms, and sigma."""
-        ratios, partials, sigma = np.split(np.clip(points, -POINT_BOUND, POINT_BOUND), [len(self.names), -1], axis=1)
-        return np.hstack([np.exp(ratios + sigma), np.tanh(partials), np.exp(sigma)])
-
-    def _roots(self, points: np.ndarray) -> np.ndarray:
-        """For each point, a root of the population's covariance over sigma squared, for the terms as given."""
-        size, values = len(self.names), self._natural(points)
-        partials = np.tile(np.eye(size), (len(points), 1, 1))
-        partials[:, *np.tril_indices(size, -1)] = values[:, size:-1]
-        partials[:, :, 1:] *= np.cumprod(np.sqrt(1 - partials[:, :, :-1] ** 2), axis=2)
-        roots = partials * (values[:, :size] / values[:, -1:])[:, :, None]
-        roots[:, 0] -= self._centres @ roots
-        return roots
-
-    def _log_density(self, points: np.ndarray) -> np.ndarray:
-        """The log posterior of each point up to a constant, from one Spark job. It notes the means' posterior too."""
-        size, values, roots = len(self.names), self._natural(points), self._roots(points)
-        searched, sigma = values[:, :size], values[:, -1]
-        scales = np.linalg.norm(roots, axis=2) * sigma[:, None]
-        _, first, places = np.unique(points[:, :-1], axis=0, return_index=True, return_inverse=True)
-        log_volumes, forms = (sums[places] for sums in _summed_forms(self._groups, roots[first]))
-        forms /= sigma[:, None, None] ** 2
-        self._mean_precisions = forms[:, :size, :size] + np.diag(self._mean_sds**-2.0)
-        self._mean_centres = np.linalg.solve(self._mean_precisions, forms[:, :size, size:])[:, :, 0]
-        misfit = forms[:, size, size] - np.vecdot(self._mean_centres, forms[:, :size, size])
-        log_volumes += np.linalg.slogdet(self._mean_precisions)[1]
-
-        shapes = self._lkj_shape + (size - 2 - np.tril_indices(size, -1)[1]) / 2
-        bounded = np.clip(points, -POINT_BOUND, POINT_BOUND)
-        log_prior = (np.log(searched) - scales / self._scale_means).sum(axis=1)
-        log_prior += np.log(sigma) - sigma / self._sigma_mean - 2 * np.log(np.cosh(bounded[:, size:-1])) @ shapes
-        # The move to the typical terms keeps the covariance's determinant and all scales but the first.
-        log_prior += (size + 2 * self._lkj_shape - 2) * np.log(searched[:, 0] / scales[:, 0])
-        density = log_prior - self._n * np.log(sigma) - (log_volumes + misfit) / 2
-        return np.where((bounded == points).all(axis=1), density, -np.inf)
+        units = zip(self.model.terms, np.eye(len(self.model.terms)).tolist())
+        each = F.array(*[F.struct(F.lit(name).alias("term"), F.lit(unit).alias("terms")) for name, unit in units])
+        rows = self.groups.where(F.col(FIT) == self._single_fit()).select("*", F.inline(each))
+        described = term_groups.describe_combinations(rows, self._populations, [GROUP, "term", "n"], EFFECT_LEVELS)
+        return described.select(f"{GROUP}.*", "term", "n", *EFFECT_STATISTICS)
+
+    def predict(self, rows: DataFrame, fit: str | None = None) -> DataFrame:
+        """Describe the posterior of ``b . terms`` for each row whose terms are finite, without observation noise.
+
+        Column ``fit`` says which fit scores a row, if there are several. ``n_train`` is the number of rows that the
+        fit had of the row's group; with none, the group's coefficients follow the population.
+        """
+        which = F.col(fit) if fit else F.lit(self._single_fit())
+        return _predict(self.groups, self._populations, self.model, rows, which)
+
+    def store(self, version: Version, count: int = MIXTURE_DRAWS) -> DataFrame:
+        """Write what :func:`predict_from_stored` needs, and return the ``count`` joint draws that go with it.
+
+        ``groups.parquet`` gives each ``group`` its index ``j``, from 1 in the order of the group columns. The result
+        has a row per ``draw``, from 0, and ``variable``: the population's, and ``b[j,k]`` for group j and term k.
+        """
+        population = self.posteriors[self._single_fit()].draw(count, self.seed)
+        parts = population._replace(centres=np.tile(population.centres, (count, 1)))._asdict()
+        columns = {name: list_array(values.reshape(count, -1)) for name, values in parts.items()}
+        table = pa.table({"draw": np.arange(count), "terms": [list(self.model.terms)] * count, **columns})
+        self.spark.createDataFrame(table).write.parquet(version.path("population.parquet"))
+        numbered = row_numbers(self.groups.select(F.col(GROUP).alias("group"), *COMOMENTS), [], ["group"], "j")
+        numbered = write_parquet(numbered, version.path("groups.parquet"))
+
+        own = term_groups.draw_coefficients(fan_out(numbered, "j"), population, "j", self.seed)
+        shared = [{"variable": name, "drawn": values} for name, values in population.named().items()]
+        labelled = own.select(F.format_string("b[%d,%d]", "j", "term").alias("variable"), "drawn")
+        variables = stack_tables(labelled, local_table(self.spark, shared))
+        return variables.select("variable", F.posexplode_outer("drawn").alias("draw", "value"))
 
     @cached_property
-    def _draws(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Joint draws of the covariance's relative root, sigma and the population's means."""
-        random, through = np.random.default_rng(self.seed), np.cumsum(self.sample.weights)
-        chosen = np.searchsorted(through, (np.arange(MIXTURE_DRAWS) + random.random()) / MIXTURE_DRAWS * through[-1])
-        spread = np.linalg.cholesky(np.linalg.inv(self._mean_precisions[chosen]))
-        means = self._mean_centres[chosen] + np.matvec(spread, random.standard_normal(spread.shape[:2]))
-        points = self.sample.points[chosen]
-        return self._roots(points), np.exp(points[:, -1]), means
-
-
-def _cross_products(df: DataFrame, by: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
-    """Per group its rows ``n``, and the upper triangle of the columns' cross ``products``."""
-    names = [f"_column{index}" for index in range(len(columns))]
-    design = df.select(*by, *columns).toDF(*by, *names).where(all_of([is_finite(name) for name in names]))
-    sums = [F.sum(F.col(one).cast("double") * F.col(other)) for one, other in combinations_with_replacement(names, 2)]
-    return design.groupBy(*by).agg(F.count("*").alias("n"), F.array(*sums).alias("products"))
-
-
-def _matrices(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    matrices, upper = np.empty((batch.num_rows, width, width)), np.triu_indices(width)
-    matrices[:, *upper] = matrices.mT[:, *upper] = batch["products"].flatten().to_numpy().reshape(batch.num_rows, -1)
-    return matrices
-
-
-def _relative_covariances(design_products: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Under each root, a group's posterior covariance over sigma squared, and the log determinant of its rows'."""
-    size = len(design_products)
-    # Eliminating the first block of [[I + L'AL, L'], [L, 0]] leaves minus the covariance, for all roots at once.
-    system = np.zeros((2 * size, 2 * size, len(roots)))
-    system[size:, :size] = factors = roots.transpose(1, 2, 0).copy()
-    system[:size, size:] = factors.swapaxes(0, 1)
-    system[:size, :size] = np.einsum("kic,kjc->ijc", factors, np.tensordot(design_products, factors, 1))
-    log_volume = 0.0
-    for _ in range(size):
-        pivot = 1 + np.maximum(system[0, 0], 0)
-        system, log_volume = system[1:, 1:] - system[1:, :1] * (system[:1, 1:] / pivot), log_volume + np.log(pivot)
-    return -system.transpose(2, 0, 1), log_volume
-
-
-def _summed_forms(groups: DataFrame, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Under each root and at sigma = 1, the log determinant of all rows' covariance and the design's quadratic form."""
-    size, width = roots.shape[1], roots.shape[1] + 1
-
-    def forms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int], np.ndarray]]:
-        for products in (matrix for batch in batches for matrix in _matrices(batch, width)):
-            covariances, log_volumes = _relative_covariances(products[:size, :size], roots)
-            absorbed = covariances.reshape(len(roots), -1) @ np.kron(products[:size], products[:size])
-            yield (0,), np.column_stack([log_volumes, products.ravel() - absorbed]).ravel()
-
-    tasks, length = shuffle_partitions(groups.sparkSession), len(roots) * (1 + width * width)
-    sums = sum_over_tasks(groups.select("products"), forms, tasks, length)[(0,)].reshape(len(roots), -1)
-    return sums[:, 0], sums[:, 1:].reshape(-1, width, width)
+    def _populations(self) -> dict[int, TermPopulation]:
+        return {fit: posterior.draw(MIXTURE_DRAWS, self.seed) for fit, posterior in self.posteriors.items()}
+
+    def _single_fit(self) -> int:
+        if len(self.posteriors) != 1:
+            raise ValueError("fits to several folds can only predict, given the column that holds the fold")
+        return next(iter(self.posteriors))
+
+
+def fit_terms(df: DataFrame, model: TermModel, seed: int = SEED) -> ManyTermFit:
+    """Fit the model to the rows in which the outcome and all terms are finite; an error if there are none."""
+    groups = comoments(df.withColumn(GROUP, model.group), [GROUP], [*model.columns, model.y])
+    return ManyTermFit(groups.withColumn(FIT, F.lit(ONLY_FIT)), model, seed)
+
+
+def fit_terms_each_fold(df: DataFrame, model: TermModel, fold: str, seed: int = SEED) -> ManyTermFit:
+    """For each value of the integer column ``fold``, fit the model to all other rows. All fits run together.
+
+    The rows are read once. Those with a null fold are never held out. There must be at least two folds with rows.
+    """
+    keyed = df.withColumns({GROUP: model.group, FIT: F.col(fold).cast("int")})
+    listed = F.slice(F.sort_array(F.collect_set(FIT)), 1, MAX_FOLDS + 1)
+    cells = MeasuredTable(comoments(keyed, [GROUP, FIT], [*model.columns, model.y]), totals={"folds": listed})
+    folds = cells.totals["folds"]
+    if len(folds) < 2:
+        raise NoUsableRows(f"cross-validation needs at least two folds with usable rows, not {len(folds)}")
+    if len(folds) > MAX_FOLDS:
+        raise ValueError(f"every fold is a fit of its own, so there may be at most {MAX_FOLDS}")
+    return ManyTermFit(without_each_fold(cells.rows, [GROUP], FIT, folds, len(model.terms) + 1), model, seed)
+
+
+def predict_from_stored(stored: Version, model: TermModel, rows: DataFrame) -> DataFrame:
+    """:meth:`ManyTermFit.predict` under a fit that :meth:`ManyTermFit.store` wrote, in this run or an earlier one."""
+    spark, size = rows.sparkSession, len(model.terms)
+    draws = spark.read.parquet(stored.path("population.parquet")).toArrow().sort_by("draw")
+    groups = spark.read.parquet(stored.path("groups.parquet"))
+    terms, by = draws["terms"][0].as_py(), groups.schema["group"].dataType.names
+    if (terms, by) != (list(model.terms), list(model.by)):
+        raise ValueError(f"the stored fit has the terms {terms} and the group columns {by}")
+    centres, means, roots, sigma = (np.stack(draws[name].to_numpy()) for name in TermPopulation._fields)
+    population = TermPopulation(centres[0], means, roots.reshape(-1, size, size), sigma[:, 0])
+    keyed = groups.select(F.lit(ONLY_FIT).alias(FIT), F.col("group").alias(GROUP), *COMOMENTS)
+    return _predict(keyed, {ONLY_FIT: population}, model, rows, F.lit(ONLY_FIT))
+
+
+def _predict(
+    groups: DataFrame, populations: Mapping[int, TermPopulation], model: TermModel, rows: DataFrame, fit: Column
+) -> DataFrame:
+    usable = rows.where(all_of([fit.isin(*populations), *map(is_finite, model.columns)]))
+    keys, terms = (fit.cast("int"), model.group), F.array(*model.columns)
+    return term_groups.describe_predictions(groups, populations, usable, keys, terms, PREDICTION_LEVELS)

@@ -9,19 +9,21 @@ A fit takes three steps: :mod:`~eventpanel.models.panel` reduces the rows to mom
 :mod:`~eventpanel.models.effects` describes each group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.models import effects
 from eventpanel.models.panel import NoUsableRows, Panel
-from eventpanel.models.population import Population, fill_periods, fit_populations
+from eventpanel.models.period_panel import PeriodPanel
+from eventpanel.models.population import Population, draw_populations, fill_periods, fit_populations
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
 from eventpanel.models.randomness import SEED
 from eventpanel.models.search import Sample
+from eventpanel.models.weights import quantile_function, weighted_moments
 from eventpanel.operators.reshape import stack_tables
 from eventpanel.operators.summaries import DESCRIBE_LEVELS
 from eventpanel.reporting import log
@@ -32,6 +34,9 @@ POPULATION_DRAWS = 20_000
 # A group's posterior averages over this many draws of the population.
 MIXTURE_DRAWS = 4_000
 
+# The names that a draws table gives to tau1, tau2, r, sigma, rho and sig_t.
+VARIANCE_PARAMETERS = ["tau[1]", "tau[2]", "L_Omega[2,1]", "sigma", "rho", "sig_t"]
+
 
 class NotConverged(ArithmeticError):
     """A fit is too inaccurate to be used or stored."""
@@ -59,18 +64,17 @@ class MultilevelFit:
         return self
 
     def diagnostics(self) -> DataFrame:
-        """Per ``fit``: whether it ``converged``, its effective number of points and its estimated sampling error."""
-        samples = {fit: posterior.sample for fit, posterior in self.posteriors.items()}
-        rows = [
-            {"fit": fit, "converged": sample.converged, "effective_size": sample.effective_size, "error": sample.error}
-            for fit, sample in samples.items()
-        ]
-        return local_table(self.spark, rows, "fit INT, converged BOOLEAN, effective_size DOUBLE, error DOUBLE")
+        """The :func:`convergence_table` of all fits."""
+        return convergence_table(self.spark, {fit: posterior.sample for fit, posterior in self.posteriors.items()})
 
     def population_summary(self) -> DataFrame:
         """The posterior mean, standard deviation and quantiles of each shared ``variable``."""
-        rows = [{"variable": name, **describe_draws(values)} for name, values in self._summary_draws.items()]
-        return local_table(self.spark, rows)
+        described = {name: describe_draws(values) for name, values in self._summary_draws.items()}
+        # The weighted points know the far tail of a scale better than any equally weighted draws from them.
+        posterior = self.posteriors[self._single_fit()]
+        for name, values in zip(VARIANCE_PARAMETERS, posterior.variance_parameters().T):
+            described[name] = describe_draws(values, posterior.sample.weights)
+        return local_table(self.spark, [{"variable": name, **row} for name, row in described.items()])
 
     def population_draws(self) -> Population:
         """The joint draws of the shared parameters over which the groups' posteriors are averaged."""
@@ -112,7 +116,7 @@ class MultilevelFit:
         A group's coefficients are named ``b[j,1]`` and ``b[j,2]``, where j is its ``index`` in ``group_ids``; with
         a trend they are named ``b_i``.
         """
-        population = self.posteriors[self._single_fit()].draw(count, self.seed)
+        population = self._draw(count)[self._single_fit()]
         lines = effects.draw_lines(self.panel, population, self.seed, group_ids)
         opening = f"'{'b_i' if self.trend else 'b'}[', {index}"
         terms = f"stack(2, concat({opening}, ',1]'), b0, concat({opening}, ',2]'), b1) AS (variable, drawn)"
@@ -122,11 +126,14 @@ class MultilevelFit:
 
     @cached_property
     def _mixture_draws(self) -> dict[int, Population]:
-        return {fit: posterior.draw(MIXTURE_DRAWS, self.seed) for fit, posterior in self.posteriors.items()}
+        return self._draw(MIXTURE_DRAWS)
 
     @cached_property
     def _summary_draws(self) -> dict[str, np.ndarray]:
-        return self._named(self.posteriors[self._single_fit()].draw(POPULATION_DRAWS, self.seed))
+        return self._named(self._draw(POPULATION_DRAWS)[self._single_fit()])
+
+    def _draw(self, count: int) -> dict[int, Population]:
+        return draw_populations(self.panel, self.posteriors, count, self.seed)
 
     def _named(self, population: Population) -> dict[str, np.ndarray]:
         """The shared parameters under the names that the draws table uses, so that results line up with it."""
@@ -173,8 +180,8 @@ def fit_with_trend(
     seed: int = SEED,
     min_effective: int = 0,
 ) -> MultilevelFit:
-    """Fit the model with a persistent slope per integer ``period``, such as a calendar year."""
-    return MultilevelFit(_usable(Panel.of_periods(df, group, x, y, period)), prior, trend, seed, min_effective)
+    """Fit the model with a persistent slope per integer ``period``, such as a calendar year or quarter."""
+    return MultilevelFit(_usable(PeriodPanel(df, group, x, y, period)), prior, trend, seed, min_effective)
 
 
 def fit_each_fold(
@@ -194,8 +201,16 @@ def fit_each_fold(
 def report_convergence(name: str, sample: Sample) -> None:
     """Log whether the named fit converged."""
     report, outcome = (log.info, "converged") if sample.converged else (log.warning, "did not converge")
-    message = "%s %s: %.0f effective points, error about %.3f posterior standard deviations"
-    report(message, name, outcome, sample.effective_size, sample.error)
+    message = "%s %s: %.0f effective points, error about %.3f posterior standard deviations, Pareto shape %.2f"
+    report(message, name, outcome, sample.effective_size, sample.error, sample.tail_shape)
+
+
+def convergence_table(spark: SparkSession, samples: Mapping[int, Sample]) -> DataFrame:
+    """Per ``fit``: whether it ``converged``, its effective points, its sampling error and its weights' Pareto shape."""
+    measures = ["converged", "effective_size", "error", "tail_shape"]
+    rows = [{"fit": fit} | {name: getattr(sample, name) for name in measures} for fit, sample in samples.items()]
+    schema = "fit INT, converged BOOLEAN, effective_size DOUBLE, error DOUBLE, tail_shape DOUBLE"
+    return local_table(spark, rows, schema)
 
 
 def require_convergence(*samples: Sample) -> None:
@@ -210,7 +225,8 @@ def _usable(panel: Panel) -> Panel:
     return panel
 
 
-def describe_draws(values: np.ndarray) -> dict[str, float]:
-    """The mean, standard deviation and quantiles of one variable's draws."""
-    quantiles = np.quantile(values, list(DESCRIBE_LEVELS.values()))
-    return {"mean": values.mean(), "sd": values.std(ddof=1), **dict(zip(DESCRIBE_LEVELS, quantiles))}
+def describe_draws(values: np.ndarray, weights: np.ndarray | None = None) -> dict[str, float]:
+    """The mean, standard deviation and quantiles of one variable's draws. Weights default to equal."""
+    weights = np.full(len(values), 1 / len(values)) if weights is None else weights
+    quantiles = quantile_function(values, weights)(list(DESCRIBE_LEVELS.values()))
+    return dict(zip(["mean", "sd", *DESCRIBE_LEVELS], [*weighted_moments(values, weights), *quantiles]))

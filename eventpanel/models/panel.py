@@ -1,13 +1,13 @@
 """The table of group moments behind a multilevel fit, and the distributed sums that give its likelihood.
 
-The design has the columns (1, x, y), or (1, x in each period, y) with a slope per period. Integrating out a
-group's own line leaves a small quadratic form in those columns. The forms add up over groups, so one Spark job
-scores thousands of candidate variance parameters and returns one small matrix for each.
+The design has the columns (1, x, y). Integrating out a group's own line leaves a small quadratic form in those
+columns. The forms add up over groups, so one Spark job scores thousands of candidate variance parameters and returns
+one small matrix for each. :mod:`~eventpanel.models.period_panel` has the design with a slope per period.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from eventpanel.models.batches import column_vectors, sliced, split_by
 from eventpanel.models.sums import sum_over_tasks
-from eventpanel.operators.moments import MOMENTS, line_moments, merge_cells, moments_by_part, moments_without_each_fold
+from eventpanel.operators.moments import line_moments, moments_without_each_fold
 from eventpanel.operators.ols import lines_from_moments
 from eventpanel.runtime import checkpoint
 
 # The number of the fit in a panel that has just one.
 ONLY_FIT = 0
+NO_PERIODS = np.zeros(0, dtype=int)
 
 MIN_GROUPS_PER_TASK = 500
 MAX_GROUPS_PER_TASK = 250_000
@@ -73,9 +74,16 @@ class Forms(NamedTuple):
     quadratic: np.ndarray
 
 
+# Turns the forms of a run of one fit's candidates into a vector. It is given the fit and the run's first candidate.
+Finish = Callable[[int, int, Forms], np.ndarray]
+
+
 class Panel:
     """Checkpointed moments, one row per ``fit`` and group. Several fits, such as folds, share every Spark job."""
 
+    # The periods that have a slope of their own.
+    periods = NO_PERIODS
+
     def __init__(self, moments: DataFrame, group: str) -> None:
         stored = checkpoint(moments)
         totals = lines_from_moments(stored).groupBy("fit").agg(*map(F.expr, _TOTALS)).collect()
@@ -85,6 +93,8 @@ class Panel:
         cores = moments.sparkSession.sparkContext.defaultParallelism
         self.tasks = max(min(listed // MIN_GROUPS_PER_TASK, cores), math.ceil(listed / MAX_GROUPS_PER_TASK), 1)
         self.groups = checkpoint(stored.repartition(self.tasks, group).sortWithinPartitions("fit"))
+        self._last_ratios: dict[int, np.ndarray] = {}
+        self._last_forms: dict[int, Forms] = {}
 
     @classmethod
     def of_groups(cls, df: DataFrame, group: str, x: str, y: str) -> "Panel":
@@ -97,67 +107,45 @@ class Panel:
         moments = moments_without_each_fold(df, [group], x, y, fold, folds)
         return cls(moments.withColumnRenamed(fold, "fit"), group)
 
-    @classmethod
-    def of_periods(cls, df: DataFrame, group: str, x: str, y: str, period: str) -> "Panel":
-        """One fit with a slope per integer period. Its cost grows with the square of their number."""
-        cells = F.collect_list(F.struct(F.col("part").alias("period"), *MOMENTS)).alias("cells")
-        merged = merge_cells(moments_by_part(df, [group], x, y, period), [group], [cells])
-        return cls(merged.withColumn("fit", F.lit(ONLY_FIT)), group)
-
-    @cached_property
-    def period_totals(self) -> list[Row]:
-        """Per period with rows, in order: their number ``n`` and their raw sums ``xx`` and ``xy``."""
-        if "cells" not in self.groups.columns:
-            return []
-        sums = ["sum(n) AS n", "sum(sxx + n * mean_x * mean_x) AS xx", "sum(sxy + n * mean_x * mean_y) AS xy"]
-        return sorted(self.groups.select(F.inline("cells")).groupBy("period").agg(*map(F.expr, sums)).collect())
-
-    @property
-    def periods(self) -> np.ndarray:
-        """The periods that have rows; empty if the panel has a mean slope instead."""
-        return np.array([row["period"] for row in self.period_totals], dtype=int)
-
     def forms(self, ratios: Mapping[int, np.ndarray]) -> dict[int, Forms]:
         """Score each fit's candidates in one Spark job.
 
         A candidate is the covariance of a group's intercept and slope divided by sigma squared, as the row
         (intercept variance, covariance, slope variance, determinant).
         """
-        between = self._between_groups(ratios)
-        return {fit: Forms(volume, form + self._within_groups[fit]) for fit, (volume, form) in between.items()}
-
-    @cached_property
-    def _within_groups(self) -> dict[int, np.ndarray]:
-        """The part of each fit's form that no line of a group can absorb, which is the same for all candidates."""
-        if not self.period_totals:
-            return {fit: np.diag([0.0, 0.0, row["rss"]]) for fit, row in self.totals.items()}
-        # It is the rows' whole form less what the lines absorb, which is the form of a population without spread.
-        within = -self._between_groups({ONLY_FIT: np.zeros((1, 4))})[ONLY_FIT].quadratic[0]
-        for index, row in enumerate(self.period_totals, 1):
-            within[index, index] += row["xx"]
-            within[index, -1] = within[-1, index] = within[index, -1] + row["xy"]
-        within[0, :] = within[:, 0] = 0.0
-        within[-1, -1] = self.totals[ONLY_FIT]["rss"]
-        return {ONLY_FIT: within}
-
-    def _between_groups(self, ratios: Mapping[int, np.ndarray]) -> dict[int, Forms]:
-        """The sums over all groups. Forms are symmetric, so they travel as upper triangles after their log volume."""
-        width = 2 + max(len(self.periods), 1)
-        upper = np.triu_indices(width)
-        packed_length = 1 + len(upper[0])
         groups = self.groups.where(F.col("fit").isin(*ratios)).drop(self.group)
-        kernel = partial(_block_sums, ratios=ratios, periods=self.periods)
-        blocks = sum_over_tasks(groups, kernel, self.tasks, packed_length * sum(map(len, ratios.values())))
-
-        packed_index = np.zeros((width, width), dtype=int)
-        packed_index[upper] = packed_index.T[upper] = np.arange(1, packed_length)
+        length = packed_length(3) * sum(map(len, ratios.values()))
+        blocks = sum_over_tasks(groups, partial(_block_sums, ratios=ratios), self.tasks, length)
         forms = {}
         for fit, candidates in ratios.items():
-            own_blocks = [blocks[fit, first] for first in range(0, len(candidates), CANDIDATES_PER_BLOCK)]
-            sums = np.concatenate(own_blocks).reshape(-1, packed_length)
-            forms[fit] = Forms(sums[:, 0], sums.take(packed_index, axis=1))
+            sums = np.concatenate([blocks[fit, first] for first in range(0, len(candidates), CANDIDATES_PER_BLOCK)])
+            forms[fit] = unpack_forms(sums, within=np.diag([0.0, 0.0, self.totals[fit]["rss"]]))
         return forms
 
+    def map_forms(self, ratios: Mapping[int, np.ndarray], finish: Finish) -> dict[int, np.ndarray]:
+        """What ``finish`` makes of each fit's :meth:`forms`, in the order of the candidates.
+
+        These forms are small, so they are finished on the driver, and the last ones are kept for asking again.
+        """
+        new = {fit: asked for fit, asked in ratios.items() if not np.array_equal(asked, self._last_ratios.get(fit))}
+        if new:
+            self._last_forms |= self.forms(new)
+            self._last_ratios |= new
+        return {fit: finish(fit, 0, self._last_forms[fit]) for fit in ratios}
+
+
+def packed_length(width: int) -> int:
+    """Forms are symmetric, so each travels as its log volume followed by its upper triangle."""
+    return 1 + width * (width + 1) // 2
+
+
+def unpack_forms(sums: np.ndarray, within: np.ndarray) -> Forms:
+    """Packed sums over the groups as whole forms. ``within`` is the part that no group's line can absorb."""
+    index, upper = np.zeros(within.shape, dtype=int), np.triu_indices(len(within))
+    index[upper] = index.T[upper] = np.arange(1, packed_length(len(within)))
+    rows = sums.reshape(-1, packed_length(len(within)))
+    return Forms(rows[:, 0], rows.take(index, axis=1) + within)
+
 
 def group_lines(batch: pa.RecordBatch, periods: np.ndarray) -> GroupLines:
     """Read a batch of a panel's groups."""
@@ -177,7 +165,7 @@ def group_lines(batch: pa.RecordBatch, periods: np.ndarray) -> GroupLines:
     return GroupLines(n, mean_x, sxx, np.hstack([np.ones_like(n), x_heights, mean_y]), slopes)
 
 
-def _block_sums(batches: Iterable[pa.RecordBatch], ratios: Mapping[int, np.ndarray], periods: np.ndarray) -> Iterator:
+def _block_sums(batches: Iterable[pa.RecordBatch], ratios: Mapping[int, np.ndarray]) -> Iterator:
     """For each batch of groups and block of candidates: the sum of log volumes and the packed sum of forms.
 
     A group's volume is 1 plus the candidate's four entries times ``volume_terms``. Its form is the first of
@@ -186,7 +174,7 @@ def _block_sums(batches: Iterable[pa.RecordBatch], ratios: Mapping[int, np.ndarr
     """
     for batch in sliced(split_by(batches, "fit"), GROUPS_PER_BATCH):
         fit = batch["fit"][0].as_py()
-        n, mean_x, sxx, heights, slopes = group_lines(batch, periods)
+        n, mean_x, sxx, heights, slopes = group_lines(batch, NO_PERIODS)
         intercepts = heights - mean_x * slopes
         i, j = np.triu_indices(heights.shape[1])
         volume_terms = np.hstack([n, 2 * n * mean_x, n * mean_x * mean_x + sxx, n * sxx]).T

@@ -10,7 +10,7 @@ form a thin ridge once x is far from 0. The priors still apply to tau1 and r.
 """
 
 import math
-from collections.abc import Generator, Mapping
+from collections.abc import Callable, Generator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +18,19 @@ from pyspark.sql import Row
 
 from eventpanel.models.panel import Forms, Panel
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
+from eventpanel.models.randomness import keyed_normals
 from eventpanel.models.search import Sample, climb_from_each, importance_sample, run_searches
 from eventpanel.models.shrinkage import Spread
+from eventpanel.models.weights import resample
 
 RATIOS = 3
 
 # Points beyond these bounds on a log scale or an atanh correlation have no mass, and would overflow.
 POINT_BOUNDS = np.array([30.0, 30.0, 8.0, 30.0, 8.0, 30.0])
 
+# Points are factored in runs of about this many matrix entries.
+ENTRIES_PER_RUN = 1 << 19
+
 
 class Population(NamedTuple):
     """Joint draws. ``coefficients`` holds the mean intercept, then the mean slope or the slope of each period."""
@@ -47,45 +52,42 @@ class PopulationPosterior:
     def __init__(self, totals: Row, prior: MultilevelPrior, trend: TrendPrior | None, periods: np.ndarray) -> None:
         self.totals, self.prior, self.trend, self.periods = totals, prior, trend, periods
         self.sample: Sample | None = None
-        self._factors: np.ndarray | None = None
 
     def search(self, min_effective: float) -> Generator[np.ndarray, np.ndarray, None]:
         """Climb to the modes, then sample about them."""
-        peak = yield from climb_from_each(*self._starts(), tolerance=0.5)
-        self.sample = yield from importance_sample(peak, self._natural, RATIOS, min_effective)
+        peaks = yield from climb_from_each(*self._starts(), tolerance=0.5)
+        self.sample = yield from importance_sample(peaks, self._natural, RATIOS, min_effective)
+
+    def variance_parameters(self) -> np.ndarray:
+        """The sample's points as (tau1, tau2, r, sigma) and, with a trend, (rho, sig_t)."""
+        return self._natural(self.sample.points)
 
     def log_density(self, points: np.ndarray, forms: Forms) -> np.ndarray:
         """The log posterior density of ``points``, up to a constant, with all coefficients integrated out."""
         values = self._natural(points)
-        sigma = values[:, 3]
-        system = forms.quadratic / sigma[:, None, None] ** 2
-        log_precision = self._add_coefficient_prior(system, values)
-        # The last pivot is the root of the rows' misfit. Adding 1 keeps it positive and shifts all points alike.
-        system[:, -1, -1] += 1
-        self._factors = _cholesky(system)
-        pivots = np.diagonal(self._factors, axis1=1, axis2=2)
-        log_scales = np.log(pivots[:, :-1]).sum(axis=1) + self.totals["n"] * np.log(sigma)
+        factors, log_precision = self._factor(values, forms)
+        pivots = np.diagonal(factors, axis1=1, axis2=2)
+        log_scales = np.log(pivots[:, :-1]).sum(axis=1) + self.totals["n"] * np.log(values[:, 3])
         log_likelihood = (log_precision - forms.log_volume - pivots[:, -1] ** 2) / 2 - log_scales
         log_posterior = log_likelihood + self._log_prior(_bounded(points), values)
         return np.where((_bounded(points) == points).all(axis=1), log_posterior, -np.inf)
 
-    def draw(self, count: int, seed: int) -> Population:
-        """``count`` equally weighted joint draws in random order.
-
-        They are stratified by the two scales and their coefficients come in mirrored pairs, so that averages
-        over them are more accurate than over as many independent draws.
-        """
-        random = np.random.default_rng(seed)
-        chosen = _stratified_choice(self.sample, count, random)
-        size = self._factors.shape[1] - 1
-        coefficients = self._factors[chosen, size, :size] + _mirrored_noise(count, size, random)
+    def draw_coefficients(self, points: np.ndarray, forms: Forms, noise: np.ndarray) -> np.ndarray:
+        """The shared coefficients that go with each point and its row of standard normal ``noise``."""
+        factors, size = self._factor(self._natural(points), forms)[0], noise.shape[1]
+        coefficients = factors[:, size, :size] + noise
         for column in reversed(range(size)):
-            factor_row = self._factors[chosen, column, : column + 1]
-            coefficients[:, column] /= factor_row[:, -1]
-            coefficients[:, :column] -= factor_row[:, :-1] * coefficients[:, [column]]
-        order = random.permutation(count)
-        values = self._natural(self.sample.points[chosen[order]]).T.copy()
-        return Population(Spread(*values[:4]), coefficients[order], *values[4:])
+            coefficients[:, column] /= factors[:, column, column]
+            coefficients[:, :column] -= factors[:, column, :column] * coefficients[:, [column]]
+        return coefficients
+
+    def _factor(self, values: np.ndarray, forms: Forms) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's factored system of the shared coefficients and y, and the log determinant of their prior's."""
+        system = forms.quadratic / values[:, 3, None, None] ** 2
+        log_precision = self._add_coefficient_prior(system, values)
+        # The last pivot is the root of the rows' misfit. Adding 1 keeps it positive and shifts all points alike.
+        system[:, -1, -1] += 1
+        return _cholesky(system), log_precision
 
     def _natural(self, points: np.ndarray) -> np.ndarray:
         """Points as (tau1, tau2, r, sigma) and, with a trend, (rho, sig_t)."""
@@ -170,23 +172,39 @@ def fit_populations(
     posteriors = {fit: PopulationPosterior(totals, prior, trend, panel.periods) for fit, totals in panel.totals.items()}
 
     def log_densities(requests: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        candidates, places = {}, {}
-        for fit, points in requests.items():
-            distinct, places[fit] = np.unique(_bounded(points[:, :RATIOS]), axis=0, return_inverse=True)
-            height, slope, c = np.exp(distinct[:, 0]), np.exp(distinct[:, 1]), np.tanh(distinct[:, 2])
-            centre, at_centre = panel.totals[fit]["centre_x"], c * height * slope
-            at_zero = at_centre - centre * slope**2
-            intercept = height**2 - centre * (at_centre + at_zero)
-            candidates[fit] = np.column_stack([intercept, at_zero, slope**2, (height * slope) ** 2 * (1 - c * c)])
-        return {
-            fit: posteriors[fit].log_density(requests[fit], Forms(*[part[places[fit]] for part in forms]))
-            for fit, forms in panel.forms(candidates).items()
-        }
+        def score(fit: int, rows: np.ndarray, forms: Forms) -> np.ndarray:
+            return posteriors[fit].log_density(requests[fit][rows], forms)
+
+        return {fit: values[:, 0] for fit, values in _at_points(panel, requests, {}, score).items()}
 
     run_searches({fit: posterior.search(min_effective) for fit, posterior in posteriors.items()}, log_densities)
     return posteriors
 
 
+def draw_populations(
+    panel: Panel, posteriors: Mapping[int, PopulationPosterior], count: int, seed: int
+) -> dict[int, Population]:
+    """For each fit, ``count`` equally weighted joint draws in random order.
+
+    They keep the moments of the weighted points and their coefficients come in mirrored pairs, so that averages over
+    them are more accurate than over as many independent draws.
+    """
+    random = np.random.default_rng(seed)
+    points = {fit: posterior.sample.points for fit, posterior in posteriors.items()}
+    values = {fit: posterior.variance_parameters() for fit, posterior in posteriors.items()}
+    chosen = {fit: resample(values[fit], posteriors[fit].sample.weights, count, random) for fit in posteriors}
+
+    def draw(fit: int, draws: np.ndarray, forms: Forms) -> np.ndarray:
+        noise = keyed_normals(seed, draws // 2, forms.quadratic.shape[1] - 1) * (1 - 2 * (draws[:, None] % 2))
+        return posteriors[fit].draw_coefficients(points[fit][chosen[fit][draws]], forms, noise)
+
+    populations, order = {}, random.permutation(count)
+    for fit, coefficients in _at_points(panel, points, chosen, draw).items():
+        drawn = values[fit][chosen[fit][order]].T.copy()
+        populations[fit] = Population(Spread(*drawn[:4]), coefficients[order], *drawn[4:])
+    return populations
+
+
 def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.ndarray:
     """Draws of the slope of every period from the first to the last. The AR(1) process bridges those without rows.
 
@@ -206,6 +224,38 @@ def fill_periods(population: Population, periods: np.ndarray, seed: int) -> np.n
     return np.column_stack(slopes)
 
 
+def _at_points(
+    panel: Panel,
+    points: Mapping[int, np.ndarray],
+    chosen: Mapping[int, np.ndarray],
+    compute: Callable[[int, np.ndarray, Forms], np.ndarray],
+) -> dict[int, np.ndarray]:
+    """One row of ``compute(fit, rows, forms)`` for each of a fit's ``points``, or for each that ``chosen`` lists.
+
+    It runs wherever the panel finishes its forms, on a bounded number of rows at a time.
+    """
+    candidates, places = {}, {}
+    for fit, own in points.items():
+        distinct, owners = np.unique(_bounded(own[:, :RATIOS]), axis=0, return_inverse=True)
+        height, slope, c = np.exp(distinct[:, 0]), np.exp(distinct[:, 1]), np.tanh(distinct[:, 2])
+        centre, at_centre = panel.totals[fit]["centre_x"], c * height * slope
+        at_zero = at_centre - centre * slope**2
+        intercept = height**2 - centre * (at_centre + at_zero)
+        candidates[fit] = np.column_stack([intercept, at_zero, slope**2, (height * slope) ** 2 * (1 - c * c)])
+        places[fit] = owners[chosen[fit]] if fit in chosen else owners
+    orders = {fit: np.argsort(own, kind="stable") for fit, own in places.items()}
+
+    def finish(fit: int, first: int, forms: Forms) -> np.ndarray:
+        start, stop = np.searchsorted(places[fit], [first, first + len(forms.log_volume)], sorter=orders[fit])
+        step = max(ENTRIES_PER_RUN // forms.quadratic[0].size, 1)
+        runs = [orders[fit][at : min(at + step, stop)] for at in range(start, stop, step)]
+        results = [compute(fit, rows, Forms(*[part[places[fit][rows] - first] for part in forms])) for rows in runs]
+        return np.concatenate([np.zeros(0), *map(np.ravel, results)])
+
+    finished = panel.map_forms(candidates, finish)
+    return {fit: finished[fit].reshape(len(order), -1)[np.argsort(order)] for fit, order in orders.items()}
+
+
 def _mirrored_noise(count: int, size: int, random: np.random.Generator) -> np.ndarray:
     """``count`` rows of standard normal noise, of which every second is the opposite of the one before."""
     noise = random.standard_normal(((count + 1) // 2, size))
@@ -242,14 +292,3 @@ def _cholesky(matrices: np.ndarray) -> np.ndarray:
         if len(matrices) == 1:
             return np.full_like(matrices, np.nan)
         return np.concatenate([_cholesky(half) for half in np.array_split(matrices, 2)])
-
-
-def _stratified_choice(sample: Sample, count: int, random: np.random.Generator) -> np.ndarray:
-    """Systematic resampling along bands of the first scale, and within each band along the second."""
-    by_first = np.argsort(sample.points[:, 0])
-    bands = np.empty(len(by_first))
-    bands[by_first] = np.floor(np.cumsum(sample.weights[by_first]) * math.isqrt(count))
-    order = np.lexsort((sample.points[:, 1], bands))
-    places = (np.arange(count) + random.random(count)) / count
-    through = np.cumsum(sample.weights[order])
-    return order[np.searchsorted(through, places * through[-1])]

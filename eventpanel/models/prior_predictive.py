@@ -23,7 +23,7 @@ PRIOR_DRAWS = 1_000
 # A value's bin is its single-precision form without this many trailing bits, which keeps it to within 0.1%.
 DROPPED_BITS = 14
 
-_COUNTS_SCHEMA = "value DOUBLE, weight BIGINT"
+COUNTS_SCHEMA = "value DOUBLE, weight BIGINT"
 
 
 def prior_predictive_summary(
@@ -50,7 +50,7 @@ def prior_predictive_summary(
 
     def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = sliced(batches, rows_per_batch(draws))
-        yield _histogram(_group_lines(population, seed, part["group"].to_numpy())[1] for part in parts)
+        yield fine_histogram(_group_lines(population, seed, part["group"].to_numpy())[1] for part in parts)
 
     def outcomes_of(batch: pa.RecordBatch) -> np.ndarray:
         groups, owner = np.unique(batch["group"].to_numpy(), return_inverse=True)
@@ -61,7 +61,7 @@ def prior_predictive_summary(
         return outcome
 
     def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _histogram(map(outcomes_of, sliced(batches, rows_per_batch(draws))), mean_y)
+        yield fine_histogram(map(outcomes_of, sliced(batches, rows_per_batch(draws))), mean_y)
 
     def listed(values: np.ndarray) -> DataFrame:
         return local_table(df.sparkSession, [{"value": value, "weight": 1} for value in values])
@@ -72,13 +72,13 @@ def prior_predictive_summary(
     counted = {
         "mu_a1_prip": listed(population.coefficients[:, 1]),
         "sig_a1_prip": listed(population.spread.tau2),
-        "a_1_prip": fan_out(rows.select("group").distinct(), "group").mapInArrow(slopes, _COUNTS_SCHEMA),
-        "Ret_prip": ranged.mapInArrow(outcomes, _COUNTS_SCHEMA),
+        "a_1_prip": fan_out(rows.select("group").distinct(), "group").mapInArrow(slopes, COUNTS_SCHEMA),
+        "Ret_prip": ranged.mapInArrow(outcomes, COUNTS_SCHEMA),
     }
-    return _describe_counts(stack_labelled(counted, "var"))
+    return describe_counts(stack_labelled(counted, "var"))
 
 
-def _describe_counts(counted: DataFrame) -> DataFrame:
+def describe_counts(counted: DataFrame) -> DataFrame:
     """Describe each ``var`` from its weighted values, whose number is bounded by the bins of a histogram."""
     bins = counted.groupBy("var", "value").agg(F.sum("weight").alias("weight"))
     described = bins.groupBy("var").agg(
@@ -106,7 +106,8 @@ def _group_lines(population: Population, seed: int, groups: np.ndarray) -> tuple
     return mu1 + tau1 * first, mu2 + tau2 * (r * first + np.sqrt(1 - r * r) * second)
 
 
-def _histogram(parts: Iterator[np.ndarray], shift: float = 0.0) -> pa.RecordBatch:
+def fine_histogram(parts: Iterator[np.ndarray], shift: float = 0.0) -> pa.RecordBatch:
+    """Arrays of values as rows of a ``value`` plus ``shift`` and its ``weight``, one for each bin that is not empty."""
     counts = np.zeros(1 << (32 - DROPPED_BITS), dtype=np.int64)
     for values in parts:
         np.add.at(counts, values.astype(np.float32).view(np.uint32).ravel() >> DROPPED_BITS, 1)

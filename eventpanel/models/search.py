@@ -10,6 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 
+from eventpanel.models.proposals import Part, Pool, Proposal
+from eventpanel.models.weights import (
+    effective_size,
+    normalised,
+    pareto_shape,
+    sampling_error,
+    standardised,
+    tempering_power,
+)
+
 Search = Generator[np.ndarray, np.ndarray, object]
 
 MAX_CLIMB_STEPS = 40
@@ -23,10 +33,18 @@ PASSES = ((1_024, 8), (2_048, 8), (8_192, 4), (16_384, 2), (16_384, 2))
 TARGET_ERROR = 0.04
 # A sample whose error is still above this after the last pass has not converged.
 MAX_ERROR = 0.1
-ERROR_BLOCKS = 8
+# Nor has one whose weights have a greater Pareto shape than this, unless even the heaviest is below this share.
+MAX_TAIL_SHAPE = 0.7
+HARMLESS_WEIGHT = 0.005
+# While all points are worth less than this share of the first pass, it only tempers the proposal and is repeated.
+MIN_EFFECTIVE_SHARE = 0.1
+MAX_TEMPERED_PASSES = 8
 # Weights to this power single out the points where a proposal was too thin.
 ARM_POWER = 3
-HALTON_BASES = tuple(number for number in range(2, 1_000) if all(number % factor for factor in range(2, number)))
+# Errors are greatest in the tails, so a proposal is fitted to weights that grow with the distance, up to this far.
+TAIL_REACH = 4.0
+# Two climbs found the same mode if they ended within this many of both their standard deviations of each other.
+SAME_MODE = 1.5
 
 
 class Peak(NamedTuple):
@@ -40,12 +58,13 @@ class Peak(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Weighted points. ``error`` estimates their worst standard error, in posterior standard deviations."""
+    """Weighted points, their worst standard ``error`` in posterior standard deviations, and their Pareto shape."""
 
     points: np.ndarray
     weights: np.ndarray
     effective_size: float
     error: float
+    tail_shape: float
     converged: bool
 
 
@@ -103,8 +122,8 @@ def climb(start: np.ndarray, scales: np.ndarray, tolerance: float) -> Generator[
 
 def climb_from_each(
     starts: Sequence[np.ndarray], scales: np.ndarray, tolerance: float
-) -> Generator[np.ndarray, np.ndarray, Peak]:
-    """Climb from several starts in the same batches. The best peak is widened to cover the others by their mass."""
+) -> Generator[np.ndarray, np.ndarray, list[Peak]]:
+    """Climb from several starts in the same batches, and return the distinct peaks, highest first."""
     peaks, climbs = [], [climb(start, scales, tolerance) for start in starts]
     requests = {search: next(search) for search in climbs}
     while requests:
@@ -116,87 +135,62 @@ def climb_from_each(
                 requests[search] = search.send(own_values)
             except StopIteration as finished:
                 peaks.append(finished.value)
-    best = max(peaks, key=lambda peak: peak.value)
-    if not np.isfinite(best.value):
-        return best
-    log_masses = np.array([peak.value + np.linalg.slogdet(peak.covariance)[1] / 2 for peak in peaks])
-    masses = np.exp(log_masses - log_masses.max())
-    centre = np.average([peak.centre for peak in peaks], axis=0, weights=masses)
-    spreads = [peak.covariance + np.outer(peak.centre - centre, peak.centre - centre) for peak in peaks]
-    return best._replace(centre=centre, covariance=np.average(spreads, axis=0, weights=masses))
+    peaks.sort(key=lambda peak: -peak.value)
+    modes = peaks[:1]
+    for peak in peaks[1:]:
+        if np.isfinite(peak.value) and not any(_same_mode(peak, mode) for mode in modes):
+            modes.append(peak)
+    return modes
 
 
 def importance_sample(
-    peak: Peak, natural: Callable[[np.ndarray], np.ndarray], costly: int, min_effective: float = 0
+    peaks: Sequence[Peak], natural: Callable[[np.ndarray], np.ndarray], costly: int, min_effective: float = 0
 ) -> Generator[np.ndarray, np.ndarray, Sample]:
-    """Weight quasi-random points from a heavy-tailed proposal, refitting the proposal after each pass.
+    """Weight quasi-random points from a heavy-tailed mixture, refitting the mixture after each pass.
 
     ``natural`` maps points to the scale on which their means and quantiles must be accurate. Only the first
     ``costly`` parameters need a pass over the data, so several points share each value of those.
 
-    One ellipse misses the arms of a bent posterior, such as where one scale is large because the other is near 0,
-    and the rare point that lands there outweighs hundreds. So the proposal is a mixture: of a part fitted to the
-    whole posterior, and for each pass so far a part fitted to the points that it made heaviest.
+    The mixture starts with a part for each of ``peaks``. While a few points hold all the weight, it is fitted to
+    tempered weights and so moves towards the posterior in steps. Ellipses still miss the arms of a bent posterior,
+    such as where one scale is large because the other is near 0, so each pass adds a part at its heaviest points.
+    The sample holds the points of all passes, in the order in which they were yielded.
     """
-    body, arms = _Proposal(peak.centre, peak.covariance), []
-    for distinct, sharing in PASSES:
-        points, log_proposal = _mixture_points([body, *arms], distinct, sharing, costly)
-        log_weights = (yield points) - log_proposal
-        if not np.isfinite(log_weights.max()):
+    log_masses = np.nan_to_num([peak.value + np.linalg.slogdet(peak.covariance)[1] / 2 for peak in peaks])
+    proposal = Proposal([Part(peak.centre, peak.covariance) for peak in peaks], normalised(log_masses))
+    pool, passes, tempered, whole = Pool(len(peaks[0].centre), costly), list(PASSES), 0, proposal.parts[0]
+    while True:
+        yield from pool.add_pass(proposal, *passes[0])
+        if not np.isfinite(pool.log_weights.max()):
             raise ArithmeticError("the posterior density cannot be evaluated; rescale the variables")
-        weights = _normalised(log_weights)
-        effective, error = _effective_size(weights, sharing), _sampling_error(natural(points), weights)
-        sample = Sample(points, weights, effective, error, error <= MAX_ERROR)
-        if error <= TARGET_ERROR and effective >= min_effective:
-            break
-        body = body.refitted(points, weights, sharing)
-        arms.append(body.refitted(points, _normalised(ARM_POWER * log_weights), sharing))
-    return sample
-
-
-class _Proposal(NamedTuple):
-    """Independent Student t variables of 4 degrees of freedom, moved to ``centre`` and shaped by ``covariance``."""
-
-    centre: np.ndarray
-    covariance: np.ndarray
-
-    def place(self, standard: np.ndarray) -> np.ndarray:
-        return self.centre + standard @ np.linalg.cholesky(self.covariance).T
-
-    def log_density(self, points: np.ndarray) -> np.ndarray:
-        root = np.linalg.cholesky(self.covariance)
-        standard = np.linalg.solve(root, (points - self.centre).T)
-        return -2.5 * np.log1p(standard**2 / 4).sum(axis=0) - np.log(np.diag(root)).sum()
-
-    def refitted(self, points: np.ndarray, weights: np.ndarray, sharing: int) -> "_Proposal":
-        # A few heavy points say little about the spread, so the old proposal keeps the weight of ten points.
-        effective = _effective_size(weights, sharing)
-        centre, trust = weights @ points, effective / (effective + 10)
-        spread = (weights * (points - centre).T) @ (points - centre)
-        return _Proposal(centre, trust * spread + (1 - trust) * self.covariance)
-
-
-def _mixture_points(
-    parts: Sequence[_Proposal], distinct: int, sharing: int, costly: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Points from the ``parts`` in turn, and their log density under the even mixture, up to a constant."""
-    numbers, dimensions = np.arange(distinct * sharing), len(parts[0].centre)
-    standard = _student_t_points(numbers[:, None] // np.where(np.arange(dimensions) < costly, sharing, 1) + 1)
-    # Runs of points take turns, not single ones: every second or third Halton point alone is not evenly spread.
-    turns = numbers // sharing % (distinct // ERROR_BLOCKS) * len(parts) // (distinct // ERROR_BLOCKS)
-    points = np.choose(turns[:, None], [part.place(standard) for part in parts])
-    shares = np.log(np.bincount(turns))
-    return points, np.logaddexp.reduce([share + part.log_density(points) for share, part in zip(shares, parts)])
+        values = natural(pool.points)
+        sample = _judged(pool, values)
+        power = tempering_power(pool.log_weights, pool.clusters, MIN_EFFECTIVE_SHARE * PASSES[0][0])
+        if power < 1 and tempered < MAX_TEMPERED_PASSES:
+            tempered += 1
+        else:
+            passes.pop(0)
+        if not passes or sample.converged and sample.error <= TARGET_ERROR and sample.effective_size >= min_effective:
+            return sample
+        log_weights = power * pool.log_weights
+        distances = np.abs(standardised(values, normalised(log_weights))).max(axis=1)
+        log_weights += np.log(np.clip(distances, 1, TAIL_REACH))
+        whole = whole.fitted(pool.points, normalised(log_weights), pool.clusters)
+        arm = whole.fitted(pool.points, normalised(ARM_POWER * log_weights), pool.clusters)
+        proposal = proposal.fitted(pool.points, normalised(log_weights), pool.clusters).with_part(arm)
 
 
-def _normalised(log_weights: np.ndarray) -> np.ndarray:
-    weights = np.exp(log_weights - log_weights.max())
-    return weights / weights.sum()
+def _judged(pool: Pool, values: np.ndarray) -> Sample:
+    weights = normalised(pool.log_weights)
+    distinct = np.bincount(pool.clusters, weights)
+    error, shape = sampling_error(values, weights, pool.blocks), pareto_shape(distinct)
+    converged = error <= MAX_ERROR and (shape <= MAX_TAIL_SHAPE or distinct.max() < HARMLESS_WEIGHT)
+    return Sample(pool.points, weights, effective_size(weights, pool.clusters), error, shape, bool(converged))
 
 
-def _effective_size(weights: np.ndarray, sharing: int) -> float:
-    """How many independent draws the points are worth, where those that share their costly parameters count as one."""
-    return float(1 / np.sum(weights.reshape(-1, sharing).sum(axis=1) ** 2))
+def _same_mode(one: Peak, other: Peak) -> bool:
+    gap = one.centre - other.centre
+    return all(gap @ np.linalg.solve(peak.covariance, gap) < SAME_MODE**2 for peak in (one, other))
 
 
 def _stencil(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,32 +201,3 @@ def _stencil(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     squares = np.einsum("pi,pj->pij", offsets, offsets).reshape(len(offsets), -1) / 2
     solution = np.linalg.pinv(np.hstack([offsets, squares]))
     return offsets, solution[:dimensions], solution[dimensions:].reshape(dimensions, dimensions, -1)
-
-
-def _student_t_points(indices: np.ndarray) -> np.ndarray:
-    """Halton points with Student t margins of 4 degrees of freedom."""
-    bases = np.array(HALTON_BASES[: indices.shape[1]])
-    uniform, digits, place = np.zeros(indices.shape), indices, 1.0
-    while digits.any():
-        digits, digit = np.divmod(digits, bases)
-        place = place / bases
-        uniform += digit * place
-    root = 2 * np.sqrt(uniform * (1 - uniform))
-    return np.sign(uniform - 0.5) * 2 * np.sqrt(np.cos(np.arccos(root) / 3) / root - 1)
-
-
-def _sampling_error(values: np.ndarray, weights: np.ndarray) -> float:
-    """The worst standard error of a mean or an outer quantile, estimated from how blocks of the points disagree."""
-
-    def statistics(part: np.ndarray, part_weights: np.ndarray) -> list[float]:
-        order = np.argsort(part)
-        shares = part_weights[order] / part_weights.sum()
-        return [shares @ part[order], *np.interp([0.05, 0.95], np.cumsum(shares) - shares / 2, part[order])]
-
-    errors = []
-    with np.errstate(all="ignore"):
-        for column in values.T:
-            blocks = list(map(statistics, np.split(column, ERROR_BLOCKS), np.split(weights, ERROR_BLOCKS)))
-            sd = np.sqrt(weights @ (column - weights @ column) ** 2)
-            errors.append(np.std(blocks, axis=0, ddof=1).max() / np.sqrt(ERROR_BLOCKS) / sd)
-    return float(np.nan_to_num(errors, nan=np.inf, posinf=np.inf).max())

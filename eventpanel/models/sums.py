@@ -1,7 +1,9 @@
 """Adding up arrays that every task computes from its own rows."""
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.models.batches import list_array
+from eventpanel.operators.skew import fan_out
 
 # Partial sums are collected once they total at most this size. Until then, each shuffle adds this many into one.
 MAX_COLLECTED_BYTES = 64 << 20
@@ -29,10 +32,10 @@ def sum_over_tasks(df: DataFrame, kernel: Kernel, tasks: int, total_length: int)
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        return _as_batches(_add_up(((part, key), vector) for key, vector in kernel(batches)))
+        return _as_batches(_add_up(((part, key), vector) for key, vector in kernel(batches)).items())
 
     def combine_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(_add_up(_from_batches(batches)))
+        return _as_batches(_add_up(_from_batches(batches)).items())
 
     partial, parts = df.mapInArrow(sum_task, _SCHEMA), tasks
     while parts > 1 and 8 * total_length * parts > MAX_COLLECTED_BYTES:
@@ -41,6 +44,36 @@ def sum_over_tasks(df: DataFrame, kernel: Kernel, tasks: int, total_length: int)
     return _add_up((key, vector) for (_, key), vector in _from_batches(partial.toArrow().to_batches()))
 
 
+def finish_in_tasks(
+    df: DataFrame, kernel: Kernel, finish: Callable[[Key, np.ndarray], np.ndarray], shards: int
+) -> dict[Key, np.ndarray]:
+    """Like :func:`sum_over_tasks` for sums too large for the driver, which gets only ``finish(key, sum)``.
+
+    Partition ``p`` of ``df`` belongs to shard ``p % shards``, and ``kernel`` yields each key once in each shard. The
+    vectors are shuffled by key, and a task holds one sum at a time.
+    """
+
+    def own_sums(batches: Iterator[pa.RecordBatch]) -> Iterator:
+        shard = TaskContext.get().partitionId() % shards
+        return (((shard, key), vector) for key, vector in kernel(batches))
+
+    def merged_sums(batches: Iterator[pa.RecordBatch]) -> Iterator:
+        return ((label, sum(map(itemgetter(1), run))) for label, run in groupby(_from_batches(batches), itemgetter(0)))
+
+    def step(rows: DataFrame, sums: Callable, is_last: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_batches((label, finish(label[1], one) if is_last else one) for label, one in sums(batches))
+
+        return rows.mapInArrow(run, _SCHEMA)
+
+    partial, parts = step(df, own_sums, shards == 1), shards
+    while parts > 1:
+        merging = fan_out(partial.withColumn("part", F.expr(f"part DIV {FAN_IN}")), "part", "key")
+        parts = math.ceil(parts / FAN_IN)
+        partial = step(merging.sortWithinPartitions("part", "key"), merged_sums, parts == 1)
+    return {key: vector for (_, key), vector in _from_batches(partial.toArrow().to_batches())}
+
+
 def _add_up(vectors: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
     totals = {}
     for key, vector in vectors:
@@ -48,8 +81,8 @@ def _add_up(vectors: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
     return totals
 
 
-def _as_batches(totals: Mapping[tuple[int, Key], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for (part, key), vector in totals.items():
+def _as_batches(sums: Iterable[tuple[tuple[int, Key], np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for (part, key), vector in sums:
         yield pa.record_batch({"part": [part], "key": [key], "sums": list_array(vector[None])})
 
 

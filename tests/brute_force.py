@@ -151,3 +151,47 @@ def multilevel_draws(events, firms, trend, chains=64, steps=1_200):
     else:
         named["mu_b[2]"] = common[:, 1]
     return named, np.stack(np.hsplit(lines, 2), axis=2) + (common[:, :2] * [1, not trend])[:, None, :]
+
+
+def draws_from_a_grid(events, firms, count=40_000):
+    """Draws of tau2 and of the firms' lines without a trend, from a grid that covers every mode of the posterior.
+
+    The grid is over the spread of the lines' heights at the mean x, that of their slopes, their correlation and sigma.
+    """
+    random, centre = np.random.default_rng(2), events.earn_surp.mean()
+    noise = np.log(events.ab_ev_ret.std()) + np.linspace(-0.2, 0.08, 8)
+    axes = np.linspace(-9, -3, 18), np.linspace(-7.5, 2.5, 55), np.linspace(-4.5, 4.5, 19), noise
+    log_height, log_tau2, turn, log_sigma = (axis.ravel() for axis in np.meshgrid(*axes))
+    height, tau2, c, sigma = np.exp(log_height), np.exp(log_tau2), np.tanh(turn), np.exp(log_sigma)
+    roots = np.array([[height * c - centre * tau2, height * np.sqrt(1 - c * c)], [tau2, 0 * c]]).transpose(2, 0, 1)
+    tau1 = np.linalg.norm(roots[:, 0], axis=1)
+    columns = np.column_stack([np.ones(len(events)), events.earn_surp, events.ab_ev_ret])
+    products = [columns[events.ticker == firm].T @ columns[events.ticker == firm] for firm in firms]
+
+    def update(own, at):
+        weighted = roots[at].mT @ own[:2] / sigma[at, None, None] ** 2
+        return weighted, np.linalg.inv(np.eye(2) + weighted[:, :, :2] @ roots[at])
+
+    # The priors, with the Jacobian from (tau1, tau2, r, sigma) to the grid.
+    density = 5 * log_height - 4 * np.log(tau1) + 2 * np.log(1 - c * c) + log_tau2 + (1 - len(events)) * log_sigma
+    density -= tau1 / 0.1 + tau2 / 40 + sigma / 0.08
+    form = np.diag([0.1**-2, 40.0**-2, 0]) + sum(products) / sigma[:, None, None] ** 2
+    for own in products:
+        weighted, covariance = update(own, slice(None))
+        form -= weighted.mT @ covariance @ weighted
+        density += np.log(np.linalg.det(covariance)) / 2
+    of_means = np.linalg.inv(form[:, :2, :2])
+    centres = np.matvec(of_means, form[:, :2, 2])
+    density += (np.log(np.linalg.det(of_means)) - form[:, 2, 2] + np.vecdot(centres, form[:, :2, 2])) / 2
+
+    def normal(mean, covariance):
+        return mean + np.matvec(np.linalg.cholesky(covariance), random.standard_normal(mean.shape))
+
+    through = np.cumsum(np.exp(density - density.max()))
+    chosen = np.searchsorted(through, (np.arange(count) + 0.5) / count * through[-1])
+    means, lines = normal(centres[chosen], of_means[chosen]), []
+    for own in products:
+        weighted, covariance = update(own, chosen)
+        pull = weighted[:, :, 2] - np.matvec(weighted[:, :, :2], means)
+        lines.append(means + np.matvec(roots[chosen], normal(np.matvec(covariance, pull), covariance)))
+    return tau2[chosen], np.stack(lines, axis=1)

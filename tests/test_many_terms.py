@@ -1,18 +1,35 @@
 """The model with several terms against plain importance sampling from its prior, on the rows' full covariance."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from eventpanel.jobs.event_sample_sql import EVENT_SAMPLE_SQL
-from eventpanel.jobs.industry_year import industry_year_response_job, response_terms
-from eventpanel.models.many_terms import ManyTermFit
+from eventpanel.jobs.industry_year import (
+    industry_year_cv_job,
+    industry_year_model,
+    industry_year_prior_check_job,
+    industry_year_response_job,
+    industry_year_scoring_job,
+)
+from eventpanel.models.many_terms import fit_terms, fit_terms_each_fold, predict_from_stored
 from eventpanel.models.multilevel import fit_multilevel
 from eventpanel.models.panel import NoUsableRows
+from eventpanel.models.term_prior_check import term_prior_summary
+from eventpanel.models.terms import TermPrior
+from eventpanel.operators.comoments import comoments, without_each_fold
+from eventpanel.plans import draws
+from eventpanel.plans.earnings_sql import SURPRISES_SQL
 from eventpanel.response.events import FIRM, RETURN, SURPRISE, read_events
+from eventpanel.sources.csv import read_csv
+from eventpanel.sources.parquet import check_tables
+from eventpanel.sources.store import Store
 from tests.brute_force import assert_close_to_posterior, describe
 from tests.support import assert_same_rows, run_sql
+from tests.test_multilevel import statistics
 
 TERMS = ["intercept", "slope", "bad_news"]
 PRIOR_SIZES = np.array([0.1, 40, 40])
@@ -38,32 +55,58 @@ def posterior_draws(events, groups, count=200_000, kept=40_000):
     return named | {"sigma": sigma[chosen]}, coefficients.reshape(kept, groups, 3)
 
 
-@pytest.mark.parametrize("centre", [0.0, 0.003])
-def test_composite_groups_with_three_terms(spark, centre):
+def few_events(centre=0.0):
     random = np.random.default_rng(5)
     events = pd.DataFrame({"group": np.repeat([0, 1, 2], [1, 4, 6]), "earn_surp": random.normal(centre, 0.003, 11)})
     events["y"] = 20 * events.group * events.earn_surp + random.normal(0, 0.06, 11)
+    return events
+
+
+def in_composite_groups(spark, events):
+    return spark.createDataFrame(events).selectExpr("*", "group DIV 2 AS major", "nullif(group % 2, 0) AS minor")
+
+
+def composite_model():
+    return replace(industry_year_model(), by=["major", "minor"], y="y")
+
+
+def exact_prediction(coefficients, row):
+    return describe(coefficients[:, row.group] @ [1, row.earn_surp, min(row.earn_surp, 0)])
+
+
+def in_industry_years(events_sql):
+    return f"""
+    SELECT *, year(ea_date) AS ea_year, (permno + (ea_date - DATE '1970-01-01')) % 10 AS fold,
+           (SELECT min(siccd) // 100 FROM listings
+            WHERE listings.permno = events.permno AND two_days_bef_ea BETWEEN namedt AND nameendt) AS industry
+    FROM ({events_sql}) events
+    """
+
+
+@pytest.mark.parametrize("centre", [0.0, 0.003, 0.006])
+def test_composite_groups_with_three_terms(spark, centre):
+    events = few_events(centre)
     named, coefficients = posterior_draws(events, 3)
-    rows = spark.createDataFrame(events).selectExpr("*", "group DIV 2 AS major", "group % 2 AS minor")
-    fit = ManyTermFit(rows, ["major", "minor"], response_terms(), "y", sigma_mean=0.08)
+    rows = in_composite_groups(spark, events)
+    fit = fit_terms(rows, composite_model())
 
     effects = fit.group_effects().collect()
     assert len(effects) == 9
     for row in effects:
-        exact = describe(coefficients[:, 2 * row.major + row.minor, TERMS.index(row.term)])
+        exact = describe(coefficients[:, 2 * row.major + (row.minor or 0), TERMS.index(row.term)])
         assert_close_to_posterior(dict(zip(["mean", "sd", "q5", "q25", "q75", "q95"], row[4:])), exact)
     summary = fit.population_summary().toPandas().set_index("variable")
     for name, values in named.items():
         assert_close_to_posterior(summary.loc[name].to_dict(), describe(values))
     with pytest.raises(NoUsableRows):
-        ManyTermFit(rows.limit(0), ["group"], response_terms(), "y", sigma_mean=0.08)
+        fit_terms(rows.limit(0), composite_model())
 
 
 @pytest.mark.parametrize("shift", [0.3, 1.0, 100.0])
 def test_a_term_far_from_zero_gives_the_posterior_of_the_model_of_lines(spark, medium_dir, shift):
     events = read_events(spark, medium_dir).withColumn(SURPRISE, F.col(SURPRISE) + shift)
-    terms = {name: response_terms()[name] for name in TERMS[:2]}
-    fit = ManyTermFit(events, [FIRM], terms, RETURN, sigma_mean=0.08).checked()
+    terms = {name: industry_year_model().terms[name] for name in TERMS[:2]}
+    fit = fit_terms(events, replace(industry_year_model(), by=[FIRM], terms=terms)).checked()
     found, lines = (
         model.population_summary().toPandas().set_index("variable")
         for model in (fit, fit_multilevel(events, FIRM, SURPRISE, RETURN))
@@ -73,12 +116,137 @@ def test_a_term_far_from_zero_gives_the_posterior_of_the_model_of_lines(spark, m
 
 
 def test_every_event_counts_for_its_industry_and_year(spark, medium_dir):
-    counts = f"""
-    SELECT (SELECT min(siccd) // 100 FROM listings
-            WHERE listings.permno = events.permno AND two_days_bef_ea BETWEEN namedt AND nameendt) AS industry,
-           year(ea_date) AS ea_year, unnest({TERMS}) AS term
-    FROM ({EVENT_SAMPLE_SQL}) events
-    """
+    counts = f"SELECT industry, ea_year, unnest({TERMS}) AS term FROM ({in_industry_years(EVENT_SAMPLE_SQL)})"
     found = industry_year_response_job(spark, medium_dir).where("q5 < q25 AND q25 < q75 AND q75 < q95")
     expected = run_sql(medium_dir, f"SELECT *, count(*) AS n FROM ({counts}) GROUP BY ALL")
     assert_same_rows(found.select("industry", "ea_year", "term", "n"), expected)
+
+
+def test_comoments_of_the_other_folds_keep_their_digits_far_from_zero(spark):
+    rows = pd.DataFrame(np.random.default_rng(7).normal([1e7, -3, 0], 1, (60, 3)), columns=["a", "b", "c"])
+    rows = rows.assign(key=[*"x" * 59, "y"], fold=np.arange(60) % 3)
+    rows.loc[0, "b"] = np.inf
+    cells = comoments(spark.createDataFrame(rows), ["key", "fold"], ["a", "b", "c"])
+    found = sorted(without_each_fold(cells, ["key"], "fold", range(3), 3).collect())
+    assert [row[:2] for row in found] == [("x", 0), ("x", 1), ("x", 2), ("y", 0), ("y", 1)]
+    for row in found:
+        own = rows[1:].query("key == @row.key and fold != @row.fold")[["a", "b", "c"]].to_numpy()
+        centred = own - own.mean(axis=0)
+        assert (row.n, row.means) == (len(own), pytest.approx(own.mean(axis=0), rel=1e-12))
+        assert row.scatter == pytest.approx((centred.T @ centred)[np.triu_indices(3)], abs=1e-6)
+
+
+def test_out_of_fold_predictions_cover_unseen_groups(spark):
+    events = few_events().assign(fold=[4, *[4, 9] * 5])
+    rows = in_composite_groups(spark, events)
+    found = fit_terms_each_fold(rows, composite_model(), "fold").checked().predict(rows, "fold").collect()
+    assert len(found) == len(events) and min(row.n_train for row in found) == 0
+    for fold in (4, 9):
+        training = events[events.fold != fold]
+        _, coefficients = posterior_draws(training, 3)
+        for row in filter(lambda row: row.fold == fold, found):
+            assert row.n_train == (training.group == row.group).sum()
+            assert_close_to_posterior(statistics(row), exact_prediction(coefficients, row))
+    with pytest.raises(NoUsableRows, match="two folds"):
+        fit_terms_each_fold(rows.where("fold = 4"), composite_model(), "fold")
+
+
+def test_a_stored_fit_has_joint_draws_and_scores_new_rows(spark, tmp_path):
+    events = few_events(0.006)
+    named, coefficients = posterior_draws(events, 4)
+    with Store(spark, tmp_path).writing() as version:
+        drawn = fit_terms(in_composite_groups(spark, events), composite_model()).store(version).toPandas()
+    wide = drawn.pivot(index="draw", columns="variable", values="value")
+    exact = {f"b[{j + 1},{k + 1}]": coefficients[:, j, k] for j in range(3) for k in range(3)}
+    exact |= {f"tau[{k}]": named[f"scale[{term}]"] for k, term in enumerate(TERMS, 1)} | {"sigma": named["sigma"]}
+    assert wide.shape == (4_000, 19)
+    for name, values in exact.items():
+        assert_close_to_posterior(describe(wide[name].to_numpy()), describe(values))
+    assert wide[list(exact)].corr().to_numpy() == pytest.approx(np.corrcoef(list(exact.values())), abs=0.12)
+    a, b, c = (wide[f"L_Omega[{cell}]"].to_numpy() for cell in ("2,1", "3,1", "3,2"))
+    assert_close_to_posterior(describe(a * b + np.sqrt(1 - a * a) * c), describe(named["correlation[slope,bad_news]"]))
+    indices = spark.read.parquet(version.path("groups.parquet")).select("j", "group.*", "n")
+    assert sorted(indices.collect()) == [(1, 0, None, 1), (2, 0, 1, 4), (3, 1, None, 6)]
+
+    later = in_composite_groups(spark, pd.DataFrame({"group": [2, 3, 3], "earn_surp": [-0.01, 0.002, np.inf]}))
+    found = sorted(predict_from_stored(version, composite_model(), later).collect())
+    assert [row.n_train for row in found] == [6, 0]
+    for row in found:
+        assert_close_to_posterior(statistics(row), exact_prediction(coefficients, row))
+    with pytest.raises(ValueError, match="stored fit has"):
+        predict_from_stored(version, replace(composite_model(), by=["group"]), later)
+
+
+@pytest.mark.parametrize(("size", "shape"), [(2, 1.0), (3, 2.0), (6, 0.5)])
+def test_every_correlation_has_the_known_lkj_margin(size, shape):
+    named = TermPrior(np.ones(size), np.ones(size), 1.0, shape).draw(40_000, seed=1).named(correlations=True)
+    margin = describe(2 * np.random.default_rng(0).beta(*[shape - 1 + size / 2] * 2, 400_000) - 1)
+    correlations = [values for name, values in named.items() if name.startswith("Omega")]
+    assert len(correlations) == size * (size - 1) // 2
+    for values in correlations:
+        assert_close_to_posterior(describe(values), margin, tolerance=0.035)
+
+
+def test_the_prior_check_matches_whole_simulations_however_rows_are_split(spark):
+    events, random, count = pd.concat([few_events()] * 2), np.random.default_rng(3), 200_000
+    vectors, scales = random.standard_normal((count, 3, 6)), random.exponential(PRIOR_SIZES, (count, 3))
+    vectors /= np.linalg.norm(vectors, axis=2, keepdims=True)
+    b = random.normal(0, PRIOR_SIZES, (count, 3)) + scales * np.matvec(vectors, random.standard_normal((count, 6)))
+    x = random.choice(events.earn_surp, count)
+    y = random.normal(b[:, 0] + b[:, 1] * x + b[:, 2] * np.minimum(x, 0), random.exponential(0.08, count))
+    exact = {"y_pred": (22, y + events.y.mean()), "Omega[3,2]": (1, np.vecdot(vectors[:, 1], vectors[:, 2]))}
+    exact |= {f"b[{k + 1}]": (3, b[:, k]) for k in range(3)} | {"tau[2]": (1, scales[:, 1])}
+
+    summary = term_prior_summary(in_composite_groups(spark, events), composite_model(), draws=20_000)
+    found = {row.variable: row for row in summary.collect()}
+    assert len(found) == 14
+    for name, (per_draw, values) in exact.items():
+        assert found[name].n == 20_000 * per_draw
+        assert_close_to_posterior(statistics(found[name]), describe(values), tolerance=0.08)
+    shuffled = in_composite_groups(spark, events[::-1]).repartition(3)
+    assert_same_rows(term_prior_summary(shuffled, composite_model(), draws=20_000), summary)
+    with pytest.raises(NoUsableRows):
+        term_prior_summary(shuffled.limit(0), composite_model())
+
+
+def test_the_prior_check_covers_every_event_and_industry_year(spark, awkward_dir):
+    counts = f"SELECT count(*), count(DISTINCT (industry, ea_year)) FROM ({in_industry_years(EVENT_SAMPLE_SQL)})"
+    events, groups = run_sql(awkward_dir, counts).to_pylist()[0].values()
+    found = {row.variable: row for row in industry_year_prior_check_job(spark, awkward_dir).collect()}
+    assert [found[name].n for name in ("sigma", "b[3]", "y_pred")] == [1_000, 1_000 * groups, 1_000 * events]
+    assert found["Omega[3,1]"].sd == pytest.approx(6**-0.5, rel=0.08)
+
+
+def test_every_announcement_is_scored_from_the_stored_fit(spark, small_dir, tmp_path):
+    expected = f"""
+    SELECT ticker, permno, fpend_date, ea_date, earn_surp, industry, ea_year, coalesce(n, 0) AS n_train
+    FROM ({in_industry_years(SURPRISES_SQL)})
+    LEFT JOIN (SELECT industry, ea_year, count(*) AS n FROM ({in_industry_years(EVENT_SAMPLE_SQL)}) GROUP BY ALL)
+    USING (industry, ea_year)
+    """
+    found = industry_year_scoring_job(spark, small_dir, str(tmp_path))
+    ascending = found.where("q5 < q25 AND q25 < posterior_median AND posterior_median < q75 AND q75 < q95")
+    assert_same_rows(ascending.select(*found.columns[:8]), run_sql(small_dir, expected))
+    assert_same_rows(industry_year_scoring_job(spark, small_dir, str(tmp_path), refit=False), found)
+
+    (stored,) = Store(spark, tmp_path / "model").versions()
+    check_tables(spark, stored.folder, "draws")
+    rhat = draws.split_rhat(spark, stored.folder).toPandas().rhat
+    assert len(rhat) == draws.summarise_draws(spark, stored.folder).count() and rhat.max(skipna=False) < 1.01
+
+
+def test_every_event_is_held_out_once_and_scoring_can_restart(spark, small_dir, tmp_path):
+    expected = f"""
+    SELECT ticker, permno, fpend_date, ea_date, earn_surp, industry, ea_year, fold,
+           count(*) OVER (PARTITION BY industry, ea_year)
+           - count(*) OVER (PARTITION BY industry, ea_year, fold) AS n_train,
+           ab_ev_ret - avg(ab_ev_ret) OVER () AS ret_dm
+    FROM ({in_industry_years(EVENT_SAMPLE_SQL)})
+    """
+    found = industry_year_cv_job(spark, small_dir, str(tmp_path))
+    assert_same_rows(found.dropna().select(*found.columns[:10]), run_sql(small_dir, expected))
+    again = industry_year_cv_job(spark, "no such folder", str(tmp_path), refit=False).toPandas()
+    errors = again.posterior_mean - again.ret_dm
+    scores = len(again), errors.abs().mean(), (errors**2).mean() ** 0.5, again.posterior_mean.corr(again.ret_dm) ** 2
+    written = read_csv(spark, Store(spark, tmp_path / "scores").current().path("scores")).collect()
+    assert written == [pytest.approx(scores, abs=5.1e-5)]

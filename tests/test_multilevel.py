@@ -1,6 +1,7 @@
 """The multilevel models against a Metropolis sampler on the raw rows, and against planted parameters."""
 
 import logging
+import tracemalloc
 from datetime import date
 
 import numpy as np
@@ -8,19 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventpanel.jobs.draws import multilevel_ar1_draws, multilevel_posterior_draws
+from eventpanel.jobs.period_trend import period_trend_job
 from eventpanel.jobs.posterior_check import posterior_check_job
 from eventpanel.jobs.trend_forecast import trend_forecast_job
-from eventpanel.models import panel, search, sums
+from eventpanel.models import panel, period_panel, search, sums
 from eventpanel.models.effects import shrink_to_population
 from eventpanel.models.multilevel import NotConverged, fit_multilevel, fit_with_trend
 from eventpanel.models.shrinkage import Spread
+from eventpanel.models.weights import resample
 from eventpanel.plans import bayes, draws, least_squares
 from eventpanel.plans.bayes_sql import KNOWN_POPULATION_EFFECTS_SQL
 from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, read_events, with_year
+from eventpanel.response.out_of_sample import fit_folds, folds_by_id
+from eventpanel.sources.csv import read_csv
 from eventpanel.sources.parquet import check_tables
 from eventpanel.sources.store import Store
-from tests.brute_force import assert_close_to_posterior, describe, multilevel_draws
-from tests.support import assert_same_rows, run_sql, usable_events, write_events
+from tests.brute_force import assert_close_to_posterior, describe, draws_from_a_grid, multilevel_draws
+from tests.support import assert_same_rows, run_sql, usable_events, write_events, write_tables
 
 YEARS = [2001, 2002, 2005, 2006]
 STATISTICS = {"posterior_mean": "mean", "posterior_sd": "sd", "posterior_median": "q50"}
@@ -192,6 +197,7 @@ def test_planted_parameters_are_recovered(spark, tmp_path, monkeypatch):
         assert abs(found[name]["mean"] - value) < 4 * found[name].sd < value / 3
 
     monkeypatch.setattr(panel, "MAX_GROUPS_PER_TASK", 300)
+    monkeypatch.setattr(period_panel, "NUMBERS_PER_SHARD", 2_100)
     monkeypatch.setattr(sums, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(sums, "FAN_IN", 3)
     assert_same_rows(bayes.multilevel_ar1_fit(spark, folder), fitted, relative=1e-4)
@@ -254,8 +260,9 @@ def test_groups_get_as_many_population_draws_however_many_they_are(spark, groups
 @pytest.mark.parametrize(("shift", "with_trend"), [(0.1, False), (1.0, False), (0.3, True)])
 def test_population_of_a_predictor_far_from_zero(spark, folder, firms, shift, with_trend):
     events = usable_events(folder)
-    # The sampler needs a long warm-up to find the ridge.
-    named, _ = multilevel_draws(events.assign(earn_surp=events.earn_surp + shift), firms, with_trend, steps=5_000)
+    # The sampler needs a long warm-up to find the ridge, and longer still to measure the tail of sig_t.
+    steps = 16_000 if with_trend else 5_000
+    named, _ = multilevel_draws(events.assign(earn_surp=events.earn_surp + shift), firms, with_trend, steps=steps)
     shifted = with_year(read_events(spark, folder)).withColumn(SURPRISE, F.col(SURPRISE) + shift)
     columns = shifted, FIRM, SURPRISE, RETURN
     fit = fit_with_trend(*columns, YEAR) if with_trend else fit_multilevel(*columns)
@@ -263,6 +270,64 @@ def test_population_of_a_predictor_far_from_zero(spark, folder, firms, shift, wi
         assert_close_to_posterior(statistics(row), describe(named[row.variable]))
 
 
+def test_draws_keep_the_long_tail_of_a_scale_whatever_the_seed(spark, folder):
+    shifted = with_year(read_events(spark, folder)).withColumn(SURPRISE, F.col(SURPRISE) + 0.3)
+    fit = fit_with_trend(shifted, FIRM, SURPRISE, RETURN, YEAR, min_effective=1_000)
+    (posterior,) = fit.posteriors.values()
+    values, weights = posterior.variance_parameters(), posterior.sample.weights
+    spreads = [values[resample(values, weights, 4_000, np.random.default_rng(seed)), 5].std() for seed in range(100)]
+    # This value comes from a far larger sample on the same rows.
+    assert [fit.population_draws().sig_t.std(), *spreads] == pytest.approx([0.089] * 101, rel=0.2)
+
+
+def test_every_fold_converges_and_weighs_both_modes_of_its_posterior(spark, small_dir):
+    events = usable_events(small_dir).set_index("event_id").eval("earn_surp = earn_surp + 0.3")
+    folded = folds_by_id(read_events(spark, small_dir).withColumn(SURPRISE, F.col(SURPRISE) + 0.3))
+    fit, firms = fit_folds(folded), sorted(set(events.ticker))
+    assert [row.converged for row in fit.diagnostics().collect()] == [True] * 10
+    predictions = fit.predict(folded, SURPRISE, "fold").collect()
+    for fold in (0, 2, 6):
+        tau2, lines = draws_from_a_grid(events[events.index % 10 != fold], firms)
+        in_wide_mode = fit.posteriors[fold].sample.weights @ (fit.posteriors[fold].variance_parameters()[:, 1] > 0.7)
+        assert 0.03 < in_wide_mode == pytest.approx(np.mean(tau2 > 0.7), rel=0.1)
+        for row in filter(lambda row: row.fold == fold, predictions):
+            assert_close_to_posterior(statistics(row), describe(lines[:, firms.index(row.ticker)] @ [1, row.earn_surp]))
+
+
+def test_a_trend_by_quarter_with_empty_quarters(spark, folder, firms, tmp_path):
+    events = usable_events(folder)
+    quarters = np.random.default_rng(6).choice([*range(3, 12), *range(15, 24)], len(events))
+    starts = {quarter: date(1967 + quarter // 4, 1 + 3 * (quarter % 4), 1) for quarter in range(3, 24)}
+    days = [starts[quarter].replace(month=starts[quarter].month + row % 3) for row, quarter in enumerate(quarters)]
+    tables = write_tables(tmp_path / "tables", event_panel=events.assign(ea_date=days).to_dict("records"))
+    named, lines = multilevel_draws(events.assign(ea_date=[date(2000 + one, 1, 1) for one in quarters]), firms, True)
+
+    found = {row.variable: row for row in period_trend_job(spark, tables, str(tmp_path / "out")).collect()}
+    assert found.keys() == named.keys() and found["rho"][1:3] == (None, None)
+    for name, values in named.items():
+        assert_close_to_posterior(statistics(found[name]), describe(values))
+    for quarter, start in starts.items():
+        row, own = found[f"b_t[{quarter - 2}]"], events[quarters == quarter]
+        slope = np.polyfit(own.earn_surp, own.ab_ev_ret, 1)[0] if own.earn_surp.nunique() > 1 else None
+        assert (row.period_start, row.n, row.ols_slope) == (start, len(own), pytest.approx(slope, abs=1e-9))
+    deviations = read_csv(spark, Store(spark, tmp_path / "out").current().path("firm_effects")).where("term = 'slope'")
+    for row, exact in zip(sorted(deviations.collect()), lines[:, :, 1].T, strict=True):
+        assert_close_to_posterior(statistics(row), describe(exact))
+
+
+def test_the_forms_of_many_periods_stay_in_the_executors(spark, medium_dir):
+    tracemalloc.start()
+    try:
+        found = period_trend_job(spark, medium_dir).where("n IS NOT NULL").orderBy("period_start").toPandas()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 124 and found.n.sum() == len(usable_events(medium_dir))
+    assert found["mean"].diff().std() < found.ols_slope.diff().std() / 5
+    # The forms of the smallest pass alone would take a gigabyte.
+    assert peak < 200 << 20
+
+
 def test_slopes_keep_their_spread_when_the_intercepts_form_a_thin_ridge(spark, medium_dir):
     shifted = read_events(spark, medium_dir).withColumn(SURPRISE, F.col(SURPRISE) + 1)
     _, tau2, r, sigma = fit_multilevel(shifted, FIRM, SURPRISE, RETURN).population_draws().spread

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import Row
 
 from eventpanel.models.panel import ONLY_FIT, Forms, Panel
-from eventpanel.models.population import fit_populations
+from eventpanel.models.period_panel import PeriodPanel
+from eventpanel.models.population import draw_populations, fit_populations
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
-from eventpanel.models.search import TARGET_ERROR, climb, importance_sample, run_searches
+from eventpanel.models.search import TARGET_ERROR, Peak, climb, climb_from_each, importance_sample, run_searches
+from eventpanel.models.weights import pareto_shape
 from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, read_events, with_year
 
 
@@ -29,7 +31,7 @@ def test_a_skewed_density_is_sampled_accurately():
         return (points - np.exp(points)).sum(axis=1)
 
     peak = run(climb(np.full(3, 2.0), np.ones(3), tolerance=0.5), log_of_exponentials)
-    sample = run(importance_sample(peak, np.exp, costly=2), log_of_exponentials)
+    sample = run(importance_sample([peak], np.exp, costly=2), log_of_exponentials)
     assert sample.converged
     assert sample.weights @ np.exp(sample.points) == pytest.approx([1, 1, 1], abs=0.02)
     assert sample.weights @ (np.exp(sample.points) > np.log(20)) == pytest.approx([0.05] * 3, abs=0.005)
@@ -43,7 +45,7 @@ def test_a_thin_arm_of_the_density_gets_its_share():
         return np.logaddexp(np.log(0.96) - (points**2).sum(axis=1) / 2, in_arm)
 
     peak = run(climb(np.ones(3), np.ones(3), tolerance=0.5), body_and_arm)
-    sample = run(importance_sample(peak, np.asarray, costly=2, min_effective=4_000), body_and_arm)
+    sample = run(importance_sample([peak], np.asarray, costly=2, min_effective=4_000), body_and_arm)
     assert sample.error <= TARGET_ERROR and sample.effective_size >= 4_000
     assert sample.weights @ sample.points == pytest.approx(0.04 * arm, abs=0.02)
 
@@ -56,10 +58,47 @@ def test_many_points_do_not_make_up_for_an_uncertain_quantile():
         return points + 100 * (points > 1.6449)
 
     peak = run(climb(np.ones(2), np.ones(2), tolerance=0.5), normal)
-    sample = run(importance_sample(peak, with_a_gap_at_the_95th_percentile, costly=1), normal)
+    sample = run(importance_sample([peak], with_a_gap_at_the_95th_percentile, costly=1), normal)
     assert sample.effective_size > 4_000 and not sample.converged
 
 
+def test_modes_that_lie_far_apart_each_get_a_proposal():
+    centres, widths, masses = np.array([[0.0, 0, 0], [30, -20, 5]]), np.array([1, 0.05]), np.array([0.8, 0.2])
+
+    def two_modes(points):
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2) / widths**2
+        return np.logaddexp.reduce(np.log(masses / widths**3) - squares / 2, axis=1)
+
+    peaks = run(climb_from_each([centres[0] + 1, centres[0] - 1, centres[1] + 0.1], np.full(3, 0.1), 0.1), two_modes)
+    sample = run(importance_sample(peaks, np.asarray, costly=2), two_modes)
+    assert len(peaks) == 2 and sample.converged
+    assert sample.weights @ (sample.points[:, 0] > 15) == pytest.approx(0.2, abs=TARGET_ERROR * np.sqrt(0.2 * 0.8))
+
+
+def test_tempered_passes_walk_from_a_poor_proposal_to_the_posterior():
+    def far_and_narrow(points):
+        return -((points - 8) ** 2).sum(axis=1) / (2 * 0.1**2)
+
+    poor = Peak(np.zeros(3), 0.0, np.zeros(3), np.eye(3), True)
+    sample = run(importance_sample([poor], np.asarray, costly=2), far_and_narrow)
+    assert sample.converged and sample.weights @ sample.points == pytest.approx([8] * 3, abs=0.005)
+
+
+@pytest.mark.parametrize("shape", [-0.5, 0.3, 0.9])
+def test_the_shape_of_a_pareto_tail_is_recovered(shape):
+    levels = (np.arange(20_000) + 0.5) / 20_000
+    assert pareto_shape((levels**-shape - 1) / shape) == pytest.approx(shape, abs=0.05)
+
+
+def test_tails_that_no_proposal_can_cover_are_reported():
+    def barely_proper(points):
+        return -0.52 * np.log1p(points**2).sum(axis=1)
+
+    peak = Peak(np.zeros(3), 0.0, np.zeros(3), np.eye(3), True)
+    sample = run(importance_sample([peak], np.arctan, costly=2), barely_proper)
+    assert sample.tail_shape > 0.7 and not sample.converged
+
+
 class RepeatedPanel:
     """A panel as it would be if every group occurred ``times`` times, which multiplies all its sums."""
 
@@ -69,21 +108,25 @@ class RepeatedPanel:
         summed = {name: value * times for name, value in totals.items()}
         self.totals = {ONLY_FIT: Row(**summed | {"centre_x": totals["centre_x"]})}
 
-    def forms(self, ratios):
-        self.jobs += 1
-        return {ONLY_FIT: Forms(*[part * self.times for part in self.panel.forms(ratios)[ONLY_FIT]])}
+    def map_forms(self, ratios, finish):
+        self.jobs, times = self.jobs + 1, self.times
+
+        def finish_repeated(fit, first, forms):
+            return finish(fit, first, Forms(*[part * times for part in forms]))
+
+        return self.panel.map_forms(ratios, finish_repeated)
 
 
 @pytest.mark.parametrize("trend", [None, TrendPrior()], ids=["plain", "trend"])
 def test_a_trillion_events_take_only_a_few_jobs(spark, medium_dir, trend):
     columns = with_year(read_events(spark, medium_dir)), FIRM, SURPRISE, RETURN
-    panel = Panel.of_periods(*columns, YEAR) if trend else Panel.of_groups(*columns)
+    panel = PeriodPanel(*columns, YEAR) if trend else Panel.of_groups(*columns)
     spreads = []
     for times in (2 * 10**4, 2 * 10**8):
         repeated = RepeatedPanel(panel, times)
-        posterior = fit_populations(repeated, MultilevelPrior(), trend, min_effective=0)[ONLY_FIT]
-        assert posterior.sample.converged and repeated.jobs <= 10
-        spreads.append(np.array(posterior.draw(4_000, seed=0).spread))
+        posteriors = fit_populations(repeated, MultilevelPrior(), trend, min_effective=0)
+        assert posteriors[ONLY_FIT].sample.converged and repeated.jobs <= 10
+        spreads.append(np.array(draw_populations(repeated, posteriors, 4_000, seed=0)[ONLY_FIT].spread))
     large, huge = spreads
     assert np.all(np.abs(huge.mean(axis=1) - large.mean(axis=1)) < 0.2 * large.std(axis=1))
     assert huge.std(axis=1) == pytest.approx(large.std(axis=1) / 100, rel=0.1)
