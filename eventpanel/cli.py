@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventpanel.functions.calendar import STUDY_PERIOD, Period
+from eventpanel.functions.calendar import CALENDAR_PERIODS, STUDY_PERIOD, Period, Periods
 from eventpanel.jobs.cross_validation import cross_validation_job
 from eventpanel.jobs.draws import (
     bayes_regression_draws,
@@ -23,13 +23,20 @@ from eventpanel.jobs.estimation import response_estimation_job
 from eventpanel.jobs.event_sample import event_sample_job
 from eventpanel.jobs.extract import extract_daily_prices
 from eventpanel.jobs.full_study import full_study_job
-from eventpanel.jobs.industry_year import industry_year_response_job
+from eventpanel.jobs.industry_year import (
+    industry_year_cv_job,
+    industry_year_prior_check_job,
+    industry_year_response_job,
+    industry_year_scoring_job,
+)
 from eventpanel.jobs.merges import merge_forecasts_job, refresh_prices_job
+from eventpanel.jobs.period_trend import period_trend_job
 from eventpanel.jobs.posterior_check import posterior_check_job
 from eventpanel.jobs.prior_check import prior_check_job
 from eventpanel.jobs.results_table import results_table_job
 from eventpanel.jobs.single_firm import ols_vs_bayes_job
 from eventpanel.jobs.trend_forecast import CUTOFF, trend_forecast_job
+from eventpanel.jobs.window_sensitivity import WINDOW_LENGTHS, window_sensitivity_job
 from eventpanel.plans import bayes, draws, earnings, events, least_squares, links, prices, streams
 from eventpanel.runtime import build_session
 from eventpanel.sources.jdbc import Database
@@ -43,7 +50,12 @@ JOBS = {
     "prior-check": prior_check_job,
     "posterior-check": posterior_check_job,
     "trend-forecast": trend_forecast_job,
+    "period-trend": period_trend_job,
+    "window-lengths": window_sensitivity_job,
     "industry-years": industry_year_response_job,
+    "industry-year-scores": industry_year_scoring_job,
+    "industry-year-folds": industry_year_cv_job,
+    "industry-year-priors": industry_year_prior_check_job,
     "cross-validate": cross_validation_job,
     "results-table": results_table_job,
     "ols-vs-bayes": ols_vs_bayes_job,
@@ -83,6 +95,13 @@ def parse_period(text: str) -> Period:
     return Period(*map(date.fromisoformat, text.split(":")))
 
 
+def parse_periods(name: str) -> Periods:
+    """A division of the calendar by its name."""
+    if name not in CALENDAR_PERIODS:
+        raise argparse.ArgumentTypeError(f"choose one of {', '.join(CALENDAR_PERIODS)}")
+    return CALENDAR_PERIODS[name]
+
+
 def load_database(path: str) -> Database:
     """JDBC options from a JSON file, which keeps passwords off the command line."""
     return Database(json.loads(Path(path).read_text()))
@@ -95,6 +114,9 @@ OPTIONS = {
     "output": ("--output", dict(required=True, help="the folder to write to")),
     "save": ("--save", dict(help="a new folder to write the result to, as Parquet")),
     "period": ("--period", dict(type=parse_period, default=STUDY_PERIOD, help="FIRST:LAST, by default 1990 to 2020")),
+    "periods": ("--every", dict(type=parse_periods, default="quarter", help="year, quarter (the default) or month")),
+    "lengths": ("--lengths", dict(type=int, nargs="+", default=WINDOW_LENGTHS, help="window lengths in trading days")),
+    "rebuild": ("--stored-panel", dict(action="store_false", help="use the panel that an earlier run stored")),
     "cutoff": ("--cutoff", dict(type=date.fromisoformat, default=CUTOFF, help="the first day to predict")),
     "stage": ("--stage", dict(help="run only this stage, afresh")),
     "split_adjust": ("--split-adjust", dict(action="store_true", help="restate forecasts for stock splits")),

@@ -7,12 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventpanel.draws.block_selection import describe_across_blocks
 from eventpanel.draws.selection import JOINT_DRAW
 from eventpanel.draws.summary import SUMMARY_LEVELS
-from eventpanel.functions.numeric import linear_predictor
 from eventpanel.functions.text import captured
 from eventpanel.models.batches import rows_per_batch
-from eventpanel.operators.quantiles import summarise
 from eventpanel.operators.skew import fan_out, join_many_to_many, size_aware, split_groups
 from eventpanel.runtime import materialize
 
@@ -34,7 +33,7 @@ def drawn_lines(draws: DataFrame) -> DataFrame:
             F.expr("max(IF(endswith(variable, '2]'), value, NULL)) AS slope"),
         )
         .dropna(subset=["intercept", "slope"])
-        .select("fit_id", "ticker", "intercept", "slope")
+        .select("fit_id", "ticker", F.xxhash64("chain", "iteration", "firm").alias("draw"), "intercept", "slope")
     )
 
 
@@ -45,14 +44,13 @@ def predict_from_lines(
     """Describe ``intercept + slope * x`` over the drawn lines of each row's ``group``, without observation noise.
 
     ``by`` identifies one set of draws and includes ``group``; ``key`` identifies a row. A set that fits a task
-    meets its rows piece by piece as two arrays, so that the rows-times-draws predictions are never shuffled.
+    meets its rows piece by piece as two arrays, and a larger one block by block. Either way the rows-times-draws
+    predictions are never stored or shuffled.
     """
     rows = rows.select(key, group, F.col(x).alias("_x"))
     if spread:
-        line = linear_predictor(["intercept", "slope"], ["_x"]).alias("_predicted")
-        predicted = materialize(join_many_to_many(lines, rows, [group]).select(*by, key, line))
-        summary = summarise(predicted, [*by, key], "_predicted", PREDICTION_LEVELS, spread=True)
-        described = summary.withColumnsRenamed({"n": "n_draws", "mean": "posterior_mean", "sd": "posterior_sd"})
+        summary = describe_across_blocks(lines, by, rows.withColumnRenamed("_x", "x"), group, PREDICTION_LEVELS)
+        described = join_many_to_many(rows, materialize(summary.withColumnRenamed("x", "_x")), [group, "_x"])
     else:
         describe = F.pandas_udf(_describe_pieces, ", ".join(f"{name} ARRAY<DOUBLE>" for name in PREDICTION_COLUMNS))
         sets = lines.groupBy(*by).agg(F.collect_list(F.struct("intercept", "slope")).alias("_lines"))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from eventpanel.operators import grouped, ols
 from eventpanel.operators.cleaning import demean
+from eventpanel.operators.ordered import apply_in_order
 from eventpanel.operators.validation import regression_metrics
-from eventpanel.response import diagnostics
-from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE, read_events
+from eventpanel.response import diagnostics, walk_forward
+from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE, read_events, usable_events
 from eventpanel.response.out_of_sample import TRUTH, folds_by_id, least_squares_predictions
 from eventpanel.response.single_firm import coefficient_variation, firm_lines, labelled_coefficients
 from eventpanel.response.study import ResponseStudy
+from eventpanel.sources.parquet import read_table
 
 TEST_FROM = date(2006, 1, 1)
 
@@ -85,6 +87,18 @@ def holdout_errors(spark: SparkSession, data_dir: str, test_from: date = TEST_FR
     return diagnostics.holdout_errors_across_tasks(*_early_and_late(spark, data_dir, test_from))
 
 
+def walk_forward_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return in ``skewed_events`` as its firm's earlier days predict it, by a function with its own state."""
+    events = usable_events(read_table(spark, data_dir, "skewed_events")).drop("fpend_date")
+    function, schema = walk_forward.predict_from_past, walk_forward.PREDICTION_SCHEMA
+    return apply_in_order(events, [FIRM], ["ea_date", EVENT], function, schema)
+
+
+def walk_forward_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return in ``skewed_events`` as its firm's earlier days predict it, with a long history in many tasks."""
+    return walk_forward.predict_across_tasks(usable_events(read_table(spark, data_dir, "skewed_events")))
+
+
 def cv_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's centred return as predicted by its firm's line through the other nine folds."""
     return least_squares_predictions(folds_by_id(read_events(spark, data_dir)))

@@ -136,3 +136,15 @@ SELECT fold, count(*) AS n, avg(abs(ret_dm - ols_pred)) AS mae, sqrt(avg(pow(ret
        if(min(ret_dm) < max(ret_dm) AND min(ols_pred) < max(ols_pred), pow(corr(ret_dm, ols_pred), 2), NULL) AS rsq
 FROM ({OUT_OF_FOLD_PREDICTIONS_SQL}) GROUP BY fold
 """
+
+WALK_FORWARD_SQL = """
+WITH usable AS (
+    SELECT event_id, ticker, ea_date, earn_surp AS x, ab_ev_ret AS y FROM skewed_events
+    WHERE isfinite(earn_surp) AND isfinite(ab_ev_ret)
+)
+SELECT own.event_id, own.ticker, own.ea_date, count(past.x) AS n_past,
+       if(min(past.x) < max(past.x), regr_slope(past.y, past.x), NULL) AS slope,
+       avg(past.y) + coalesce(slope, 0) * (own.x - avg(past.x)) AS ols_pred
+FROM usable own LEFT JOIN usable past ON own.ticker = past.ticker AND past.ea_date < own.ea_date
+GROUP BY own.event_id, own.ticker, own.ea_date, own.x
+"""

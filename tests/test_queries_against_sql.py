@@ -8,6 +8,8 @@ from eventpanel.jobs import draws_sql as draws_job_sql
 from eventpanel.jobs.draws import chain_report_job, draws_csv_round_trip
 from eventpanel.jobs.event_sample import event_sample_job, split_adjusted_event_sample
 from eventpanel.jobs.event_sample_sql import EVENT_SAMPLE_SQL, SPLIT_ADJUSTED_SAMPLE_SQL
+from eventpanel.jobs.window_sensitivity import window_sensitivity_job
+from eventpanel.jobs.window_sensitivity_sql import WINDOW_RESPONSES_SQL
 from eventpanel.plans import (
     bayes,
     bayes_sql,
@@ -48,6 +50,7 @@ STATED_IN_SQL = {
     earnings.last_day_forecasts: earnings_sql.LAST_DAY_FORECASTS_SQL,
     earnings.latest_forecasts: earnings_sql.LATEST_FORECASTS_SQL,
     earnings.forecast_consensus: earnings_sql.FORECAST_CONSENSUS_SQL,
+    earnings.standing_consensus: earnings_sql.STANDING_CONSENSUS_SQL,
     earnings.fresh_forecasts: earnings_sql.FRESH_FORECASTS_SQL,
     earnings.build_surprises: earnings_sql.SURPRISES_SQL,
     earnings.split_adjusted_surprises: earnings_sql.SPLIT_ADJUSTED_SURPRISES_SQL,
@@ -76,6 +79,8 @@ STATED_IN_SQL = {
     least_squares.apply_by_cogroup: least_squares_sql.HOLDOUT_ERRORS_SQL,
     least_squares.event_influence: least_squares_sql.INFLUENCE_SQL,
     least_squares.holdout_errors: least_squares_sql.HOLDOUT_ERRORS_SQL,
+    least_squares.walk_forward_by_group: least_squares_sql.WALK_FORWARD_SQL,
+    least_squares.walk_forward_lines: least_squares_sql.WALK_FORWARD_SQL,
     least_squares.cv_ols: least_squares_sql.OUT_OF_FOLD_PREDICTIONS_SQL,
     least_squares.cv_metrics_by_fold: least_squares_sql.FOLD_METRICS_SQL,
     bayes.firm_effects_known_population: bayes_sql.KNOWN_POPULATION_EFFECTS_SQL,
@@ -93,13 +98,16 @@ STATED_IN_SQL = {
     streams.stream_chain_monitor: streams_sql.CHAIN_BLOCKS_SQL,
     event_sample_job: EVENT_SAMPLE_SQL,
     split_adjusted_event_sample: SPLIT_ADJUSTED_SAMPLE_SQL,
+    window_sensitivity_job: WINDOW_RESPONSES_SQL,
     chain_report_job: draws_job_sql.DRAW_HISTOGRAMS_SQL,
     draws_csv_round_trip: draws_job_sql.EXPORTED_DRAWS_SQL,
 }
 
 # The queries that take another route when a group is too large for one task.
 SIZE_AWARE = [
+    links.link_scored,
     links.link_spans_pruned,
+    links.build_link_table,
     prices.rolling_compound_return,
     earnings.forecast_consensus,
     earnings.fresh_forecasts,
@@ -112,6 +120,7 @@ SIZE_AWARE = [
     draws.summarise_draws,
     draws.credible_intervals,
     draws.posterior_predict,
+    event_sample_job,
 ]
 
 # The queries whose arithmetic is short enough to agree to nine digits, and to 1e-12 about zero.
