@@ -1,4 +1,4 @@
-"""Densities and tail probabilities of the distributions that the study uses."""
+"""Densities of the distributions that the study uses."""
 
 import math
 
@@ -9,10 +9,6 @@ from eventpanel.functions.columns import ColumnLike, as_column
 
 LOG_TWO_PI = math.log(2 * math.pi)
 
-# Beyond this many degrees of freedom the incomplete beta function loses more digits than the corrected normal
-# approximation (formula 26.7.8 in Abramowitz and Stegun, 1964) does.
-NEARLY_NORMAL_DF = 1_000_000
-
 
 def normal_log_density(value: ColumnLike, mean: Column | float, sd: Column | float) -> Column:
     """The log density of a normal distribution; accurate where the density itself underflows."""
@@ -34,26 +30,3 @@ def normal_density(value: ColumnLike, mean: Column | float, sd: Column | float)
 def exponential_density(value: ColumnLike, rate: Column | float) -> Column:
     """The density of an exponential distribution; 0 below 0."""
     return F.when(as_column(value) < 0, 0.0).otherwise(F.exp(exponential_log_density(value, rate)))
-
-
-def t_two_sided(statistic: ColumnLike, df: ColumnLike) -> Column:
-    """The probability that Student's t with ``df`` degrees of freedom exceeds ``statistic`` in size."""
-    df, square, half = as_column(df), F.pow(statistic, 2), F.lit(0.5)
-    # Near 0 the tail form's argument is 1 to machine precision, so the central mass is computed instead.
-    centre = _special("Beta", "regularizedBeta", F.try_divide(square, df + square), half, df / 2)
-    tails = _special("Beta", "regularizedBeta", F.try_divide(df, df + square), df / 2, half)
-    normal = _special("Erf", "erfc", (1 - 0.25 / df) * F.sqrt(square / (2 + square / df)))
-    return F.when(df > NEARLY_NORMAL_DF, normal).when(square < 1, 1 - centre).otherwise(tails)
-
-
-def t_upper_tail(statistic: ColumnLike, two_sided: ColumnLike) -> Column:
-    """The probability of a t at or above ``statistic``, from its two-sided probability."""
-    half = as_column(two_sided) / 2
-    return F.when(as_column(statistic) >= 0, half).otherwise(1 - half)
-
-
-def _special(family: str, method: str, first: Column, *others: Column) -> Column:
-    """Call a special function of Apache Commons Math, which ships with Spark; null if ``first`` is."""
-    owner = F.lit(f"org.apache.commons.math3.special.{family}")
-    arguments = [argument.cast("double") for argument in (first, *others)]
-    return F.when(first.isNotNull(), F.reflect(owner, F.lit(method), *arguments).cast("double"))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.functions.columns import ColumnLike, as_column
-from eventpanel.functions.distributions import LOG_TWO_PI, t_two_sided, t_upper_tail
+from eventpanel.functions.distributions import LOG_TWO_PI
 from eventpanel.functions.numeric import grid_points, grid_value, linear_predictor
 from eventpanel.operators.cleaning import drop_missing
 from eventpanel.operators.moments import line_moments
 from eventpanel.operators.skew import fan_out, join_groups
+from eventpanel.operators.student_t import with_t_probabilities
 
 # A fit is exact, and has no standard errors, if it leaves at most this share of y's centred squares.
 EXACT_FIT = 1e-10
@@ -60,11 +61,8 @@ def with_testable_slope(lines: DataFrame) -> DataFrame:
 
 def t_test(estimates: DataFrame, null_value: Column | float = 0.0) -> DataFrame:
     """Add ``statistic``, ``p_value`` (two-sided) and ``p_upper`` to rows of ``estimate``, ``std_error`` and ``df``."""
-    return (
-        estimates.withColumn("statistic", F.try_divide(F.col("estimate") - null_value, "std_error"))
-        .withColumn("p_value", t_two_sided("statistic", "df"))
-        .withColumn("p_upper", t_upper_tail("statistic", "p_value"))
-    )
+    statistic = F.try_divide(F.col("estimate") - null_value, "std_error")
+    return with_t_probabilities(estimates.withColumn("statistic", statistic))
 
 
 def slope_tests(lines: DataFrame, null_value: Column | float = 0.0) -> DataFrame:

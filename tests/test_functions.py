@@ -82,26 +82,6 @@ def test_normal_quantile(spark):
     assert found == pytest.approx([NormalDist().inv_cdf(level) for level in levels], abs=1e-9)
 
 
-@pytest.mark.parametrize(
-    ("statistic", "df", "expected"),
-    [
-        (0.0, 5, 1.0),
-        (1.0, 1, 0.5),
-        (-1e6, 1, 2 * math.atan(1e-6) / math.pi),
-        (0.5, 2, 1 - 0.5 / math.sqrt(2.25)),
-        (1.65, 48, 0.105473),
-        (1e-5, 10**9, 2 * NormalDist().cdf(-1e-5)),
-        (1.3, 10**12, 2 * NormalDist().cdf(-1.3)),
-        (3.0, 10**12, 2 * NormalDist().cdf(-3.0)),
-    ],
-)
-def test_t_probabilities(spark, statistic, df, expected):
-    two_sided = distributions.t_two_sided(F.lit(statistic), F.lit(df))
-    upper = expected / 2 if statistic >= 0 else 1 - expected / 2
-    found = evaluate(spark, two_sided, distributions.t_upper_tail(F.lit(statistic), two_sided))
-    assert found == pytest.approx([expected, upper], rel=5e-6)
-
-
 def test_labels(spark):
     numbers = [F.lit(value).cast("double") for value in (0.25, 0.75, -0.04, -3.46, 12345678912.0, None)]
     assert evaluate(spark, text.format_label("%s %s %s %s %s %s", *numbers)) == ["0.2 0.8 0.0 -3.5 12345678912.0 NA"]
