@@ -1,11 +1,14 @@
 """A toxicity classifier that is kept from blaming a text for the groups of people it mentions.
 
-It is a logistic regression on cues: whole words, and their beginnings and endings, that are markedly more common in
-toxic texts. Names of groups often are, because abuse is aimed at them. So every labelled sentence that names a group
+It is a logistic regression on cues: whole words, and their beginnings and endings. Each pays a lasso penalty that is
+the higher the less evidence there is that it marks toxic texts (Zou, 2006), so few labels give a cautious model.
+
+Names of groups often do mark such texts, because abuse is aimed at them. So every labelled sentence that names a group
 is paired with a counterfactual that names another, and the fit pays for the squared difference of their log odds
 (counterfactual logit pairing; Garg et al., 2019).
 """
 
+import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,6 +22,7 @@ from eventpanel.functions.columns import ColumnLike
 from eventpanel.llm.arrays import offsets_of, owners
 from eventpanel.llm.texts import Words, split_words, text_udf, utf8
 from eventpanel.llm.training import Adam, Sample, SampleBound, draw_sample, sigmoid
+from eventpanel.reporting import log
 
 # Lower-case words for groups of people. Those in one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -35,9 +39,12 @@ IDENTITY_TERMS = (
 
 # A word is viewed whole (0), and through its first (positive) and last (negative) so many bytes.
 VIEWS = (0, *range(3, 9), *range(-8, -2))
-# A cue is at least so many times as common in toxic texts, with at least this likelihood-ratio statistic.
-MIN_RATE_RATIO = 4.0
-MIN_EVIDENCE = 20.0
+# Evidence is the likelihood-ratio statistic of a cue that is at least so many times as common in toxic texts.
+MARKED_RATE_RATIO = 4.0
+# A cue's penalty grows exponentially as its evidence falls short of this.
+AMPLE_EVIDENCE = 20.0
+# However many of the labelled texts are toxic, one without any cue scores at most a quarter.
+MAX_BIAS = -math.log(3)
 # A text counts as this many words longer than it is, so that a cue weighs little more in a phrase than in a page.
 LENGTH_OFFSET = 100
 LASSO = 1e-5
@@ -87,48 +94,35 @@ def fit_toxicity(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    cues_per_view: int = 1_000,
     bound: SampleBound = SampleBound(),
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the classifier on a sample of the labelled documents, no larger than ``bound``. Only texts are its input.
 
-    ``pairing`` weighs the counterfactual penalty; 0 turns it off. Null labels are left out. Unless both labels
-    occur, every text scores the smoothed share of toxic documents, and 0 if there are no labels at all.
+    ``pairing`` weighs the counterfactual penalty; 0 turns it off. Null labels are left out, and a repeated text
+    counts once. A text without cues scores no more than the smoothed share of toxic labels, and at most 0.25, so only
+    what a text says can get it rejected. If the labels teach no cue, for example because only one label occurs, a
+    warning is logged and every text scores like that; without any labels, 0.
     """
-    sample = draw_sample(docs, labels, label, bound, seed)
-    return train_classifier(sample, identity_terms, pairing, cues_per_view, seed)
+    return train_classifier(draw_sample(docs, labels, label, bound, seed), identity_terms, pairing, seed)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns. One that ties with it goes."""
     return docs.where(model.score("text") < threshold)
 
 
 def train_classifier(
-    sample: Sample, identity_terms: Sequence[Sequence[str]], pairing: float, cues_per_view: int, seed: int
+    sample: Sample, identity_terms: Sequence[Sequence[str]], pairing: float, seed: int
 ) -> ToxicityModel:
-    """Minimise log loss, with both labels weighing the same, plus the counterfactual and lasso penalties."""
-    if not sample.has_both_labels:
-        no_cues = [pa.array([], pa.large_binary())] * len(VIEWS)
-        return ToxicityModel(no_cues, np.zeros(0), sample.prior_log_odds if sample.texts else -np.inf)
-    words = _lower_case_words(sample.texts)
-    cues = _select_cues(words, sample.labels, cues_per_view)
-    texts = _cue_matrix(words, cues)
-    pairs = counterfactual_pairs(sample.texts, identity_terms, seed)
-    said, swapped = (_cue_matrix(split_words(sentences), cues) for sentences in pairs)
-
-    shares = 0.5 / np.where(sample.labels == 1, np.sum(sample.labels == 1), np.sum(sample.labels == 0))
-    weights, bias = np.zeros(texts.shape[1]), np.zeros(1)
-    optimiser = Adam([weights, bias], rate=0.2, steps=STEPS)
-    for _ in range(STEPS):
-        errors = shares * (sigmoid(bias + texts.times(weights)) - sample.labels)
-        gaps = 2 * pairing * (said.times(weights) - swapped.times(weights)) / max(said.shape[0], 1)
-        unfairness = said.transposed_times(gaps) - swapped.transposed_times(gaps)
-        optimiser.step([texts.transposed_times(errors) + unfairness + LASSO, errors.sum(keepdims=True)])
-        # No word may make up for an insult, or padding a text would hide one.
-        np.maximum(weights, 0, out=weights)
-    return ToxicityModel(cues, weights, float(bias[0]))
+    """The model of :func:`fit_toxicity` for a sample in memory."""
+    ceiling = min(sample.prior_log_odds, MAX_BIAS) if sample.texts else -np.inf
+    if sample.has_both_labels:
+        model = _minimise_loss(sample, identity_terms, pairing, seed)
+        if model.weights.any():
+            return model._replace(bias=min(model.bias, ceiling))
+    log.warning("%d labelled texts teach no cue of toxicity, so all texts score alike", len(sample.texts))
+    return ToxicityModel([pa.array([], pa.large_binary())] * len(VIEWS), np.zeros(0), ceiling)
 
 
 def counterfactual_pairs(
@@ -147,6 +141,27 @@ def counterfactual_pairs(
     return [sentence.encode() for sentence in said], [_WORD.sub(swap, sentence).encode() for sentence in said]
 
 
+def _minimise_loss(sample: Sample, identity_terms: Sequence[Sequence[str]], pairing: float, seed: int) -> ToxicityModel:
+    """Minimise log loss, with both labels weighing the same, plus the counterfactual and lasso penalties."""
+    shares = 0.5 / np.where(sample.labels == 1, np.sum(sample.labels == 1), np.sum(sample.labels == 0))
+    words = _lower_case_words(sample.texts)
+    cues, penalties = _penalised_cues(words, sample.labels, shares)
+    texts = _cue_matrix(words, cues)
+    pairs = counterfactual_pairs(sample.texts, identity_terms, seed)
+    said, swapped = (_cue_matrix(split_words(sentences), cues) for sentences in pairs)
+
+    weights, bias = np.zeros(texts.shape[1]), np.zeros(1)
+    optimiser = Adam([weights, bias], rate=0.2, steps=STEPS)
+    for _ in range(STEPS):
+        errors = shares * (sigmoid(bias + texts.times(weights)) - sample.labels)
+        gaps = 2 * pairing * (said.times(weights) - swapped.times(weights)) / max(said.shape[0], 1)
+        unfairness = said.transposed_times(gaps) - swapped.transposed_times(gaps)
+        optimiser.step([texts.transposed_times(errors) + unfairness + penalties, errors.sum(keepdims=True)])
+        # No word may make up for an insult, or padding a text would hide one.
+        np.maximum(weights, 0, out=weights)
+    return ToxicityModel(cues, weights, float(bias[0]))
+
+
 def _lower_case_words(texts: list[bytes]) -> Words:
     return split_words([text if text.isascii() else text.decode().lower().encode() for text in texts])
 
@@ -159,26 +174,37 @@ def _view(words: pa.Array, size: int) -> pa.Array:
     return pc.if_else(pc.greater_equal(pc.binary_length(words), abs(size)), parts, None)
 
 
-def _select_cues(words: Words, labels: np.ndarray, cues_per_view: int) -> list[pa.Array]:
-    """The parts of words with the most evidence of being toxic. A word counts once in a text."""
+def _penalised_cues(words: Words, labels: np.ndarray, shares: np.ndarray) -> tuple[list[pa.Array], np.ndarray]:
+    """The parts of words for each view, and their lasso penalties. As evidence, a word counts once in a text.
+
+    A part is left out if its penalty outweighs the greatest pull that the loss can have on it, as its weight is then 0.
+    """
     size = max(len(words.vocabulary), 1)
-    text, word = np.divmod(np.unique_counts(owners(words.counts) * size + words.ids).values, size)
-    in_clean, in_toxic = (np.bincount(word[labels[text] == value], minlength=len(words.vocabulary)) for value in (0, 1))
-    toxic_share = (in_toxic.sum() + 1) / (len(word) + 2)
+    uses, repeats = np.unique_counts(owners(words.counts) * size + words.ids)
+    text, word = np.divmod(uses, size)
+    pulls = (labels * shares)[text] * _strength(repeats, words.counts[text])
+    by_word = [np.bincount(word, values, len(words.vocabulary)) for values in (1 - labels[text], labels[text], pulls)]
+    toxic_share = (labels[text].sum() + 1) / (len(word) + 2)
 
-    def best_of(parts: pa.Array) -> pa.Array:
+    def penalised(parts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         shown = parts.is_valid().to_numpy(zero_copy_only=False)
         coded = parts.drop_null().dictionary_encode()
-        clean, toxic = (np.bincount(coded.indices.to_numpy(), counts[shown]) for counts in (in_clean, in_toxic))
+        clean, toxic, pull = (np.bincount(coded.indices.to_numpy(), values[shown]) for values in by_word)
         evidence = 2 * sum(
             count * np.log(np.maximum(count, 1) / ((clean + toxic) * share))
             for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
         )
-        marked = toxic / toxic_share >= MIN_RATE_RATIO * clean / (1 - toxic_share)
-        passed = np.flatnonzero(marked & (evidence >= MIN_EVIDENCE))
-        return coded.dictionary.take(passed[np.argsort(-evidence[passed], kind="stable")[:cues_per_view]])
+        marked = toxic / toxic_share >= MARKED_RATE_RATIO * clean / (1 - toxic_share)
+        penalties = LASSO * (1 + np.exp(AMPLE_EVIDENCE - marked * evidence))
+        possible = np.flatnonzero(pull > penalties)
+        return coded.dictionary.take(possible), penalties[possible]
+
+    cues, penalties = zip(*(penalised(_view(words.vocabulary, view)) for view in VIEWS))
+    return list(cues), np.concatenate(penalties)
+
 
-    return [best_of(_view(words.vocabulary, view)) for view in VIEWS]
+def _strength(repeats: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+    return np.sqrt(repeats * LENGTH_OFFSET / (text_words + LENGTH_OFFSET))
 
 
 def _cue_matrix(words: Words, cues: list[pa.Array]) -> CueMatrix:
@@ -192,6 +218,6 @@ def _cue_matrix(words: Words, cues: list[pa.Array]) -> CueMatrix:
     uses, repeats = np.unique_counts(uses)
     text, word = np.divmod(uses, size)
     use, view = np.nonzero(shown[word] >= 0)
-    values = np.sqrt(repeats * LENGTH_OFFSET / (words.counts[text] + LENGTH_OFFSET))
+    values = _strength(repeats, words.counts[text])
     shape = (len(words.counts), int(first_columns[-1]))
     return CueMatrix(text[use], first_columns[view] + shown[word[use], view], values[use], shape)

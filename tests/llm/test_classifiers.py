@@ -1,15 +1,19 @@
 """The quality and toxicity classifiers on documents they were not trained on."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from eventpanel.llm import quality
+from eventpanel.llm import quality, toxicity
 from eventpanel.llm.quality import QualityModel, cut_chunks, fit_quality, train_network
 from eventpanel.llm.toxicity import IDENTITY_TERMS, counterfactual_pairs, drop_toxic, fit_toxicity, train_classifier
 from eventpanel.llm.training import Sample, SampleBound, draw_sample
 from tests.llm.corpus import ODD_DOCUMENTS, kept_documents, label_table, prose, table
+from tests.support import read_pandas
 
 # The abuse in these tests is made up, and so are its words.
 INSULTS = ["grubwort", "snivelquat", "blorfish"]
@@ -38,6 +42,28 @@ def scores_of(spark, model, rows):
     return [row[0] for row in table(spark, rows).select(model.score("text")).collect()]
 
 
+def plain_quality(model, text):
+    data, total, covered = (text or "").encode(), 0.0, 0
+    for start in range(0, max(len(data) - 8, 1), 120):
+        chunk = data[start : start + 128]
+        embedded = model.embedding[list(chunk.ljust(128, b"\xff"))].astype(float)
+        peaks = (np.array([embedded[at : at + 4].ravel() for at in range(125)]) @ model.filters).max(axis=0)
+        hidden = np.maximum(np.maximum(peaks + model.filter_bias, 0) @ model.hidden + model.hidden_bias, 0)
+        total += max(len(chunk), 1) * (hidden @ model.output + model.output_bias[0])
+        covered += max(len(chunk), 1)
+    return 1 / (1 + math.exp(-total / covered))
+
+
+def plain_toxicity(model, text):
+    cues = [(view, cue) for view, known in zip(toxicity.VIEWS, model.cues) for cue in known.to_pylist()]
+    weights, words = dict(zip(cues, model.weights)), re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").lower().encode())
+    logit = model.bias
+    for word, repeats in Counter(words).items():
+        parts = [(view, word[:view] if view > 0 else word[view:]) for view in toxicity.VIEWS if len(word) >= abs(view)]
+        logit += math.sqrt(100 * repeats / (len(words) + 100)) * sum(weights.get(part, 0) for part in parts)
+    return 1 / (1 + math.exp(-logit))
+
+
 @pytest.fixture(scope="module")
 def quality_model(spark):
     return fit_quality(*labelled(spark, "quality", junk, lambda seed: prose(seed, 80)), steps=150)
@@ -58,12 +84,11 @@ def test_the_sample_keeps_its_bounds_whatever_the_partitions(spark):
     assert draw_sample(docs.repartition(5), labels.repartition(3), "good", bound, seed=1).texts == sample.texts
 
 
-@pytest.mark.parametrize("model", ["quality_model", "toxicity_model"])
-def test_odd_documents_score_as_they_would_alone(spark, request, model):
-    model = request.getfixturevalue(model)
-    scores = scores_of(spark, model, ODD_DOCUMENTS)
-    alone = [model.probabilities([(text or "").encode()])[0] for _, text in ODD_DOCUMENTS]
-    assert scores == pytest.approx(alone, abs=1e-5)
+@pytest.mark.parametrize(("model", "plain"), [("quality_model", plain_quality), ("toxicity_model", plain_toxicity)])
+def test_odd_documents_score_as_in_a_plain_forward_pass(spark, request, model, plain):
+    model, rows = request.getfixturevalue(model), [*ODD_DOCUMENTS, (20, junk(1)), (21, f"{prose(2, 900)} grubworts")]
+    scores = scores_of(spark, model, rows)
+    assert scores == pytest.approx([plain(model, text) for _, text in rows], abs=1e-5)
     assert all(0 <= score <= 1 for score in scores)
     assert scores_of(spark, model, []) == []
 
@@ -79,8 +104,26 @@ def test_without_both_labels_all_texts_score_alike(spark, fit, labels, score):
 
 def test_both_labels_on_empty_texts_teach_nothing():
     sample = Sample([b"", b""], np.array([0.0, 1.0]), 0.0)
-    for model in (train_network(sample, 5, 0), train_classifier(sample, IDENTITY_TERMS, 1.0, 10, 0)):
-        assert model.probabilities([b""]) == pytest.approx([0.5], abs=0.05)
+    assert train_network(sample, 5, 0).probabilities([b""]) == pytest.approx([0.5], abs=0.05)
+    assert train_classifier(sample, IDENTITY_TERMS, 1.0, 0).probabilities([b""]) == pytest.approx([0.25])
+
+
+@pytest.mark.parametrize("labels", [[(4, 1)], [(4, 1), (5, 0)], [(4, 1), (6, 1), (5, 0)]])
+def test_labels_that_teach_nothing_warn_and_reject_nothing(spark, caplog, labels):
+    docs = table(spark, ODD_DOCUMENTS[:7])
+    model = fit_toxicity(docs, label_table(spark, "toxic", labels))
+    assert "teach no cue" in caplog.text
+    assert kept_documents(drop_toxic(docs, model)) == Counter(ODD_DOCUMENTS[:7])
+    assert drop_toxic(docs, model, threshold=float(model.probabilities([b""])[0])).isEmpty()
+
+
+def test_few_labels_never_cost_many_clean_documents(medium_dir):
+    rows = read_pandas(medium_dir, "labels").merge(read_pandas(medium_dir, "documents"))
+    texts, toxic = [text.encode() for text in rows.text], rows.toxic.to_numpy(float)
+    for count in range(2, 61):
+        odds = (toxic[:count].sum() + 0.5) / (count - toxic[:count].sum() + 0.5)
+        model = train_classifier(Sample(texts[:count], toxic[:count], math.log(odds)), IDENTITY_TERMS, 1.0, seed=0)
+        assert np.mean(model.probabilities(texts)[toxic == 0] < 0.5) >= 0.95, count
 
 
 @pytest.mark.parametrize("length", [0, 1, 127, 128, 129, 248, 249, 1_000])
@@ -131,7 +174,7 @@ def test_pairing_stops_neutral_mentions_from_being_flagged():
     sample = Sample([text.encode() for text in toxic + clean], np.repeat([1.0, 0.0], 100), 0.0)
     probes = [f"{prose(300, 40)}. A {group} neighbour.".encode() for group in ("muslim", "christian")]
 
-    plain, paired = (train_classifier(sample, IDENTITY_TERMS, pairing, 1_000, seed=0) for pairing in (0.0, 1.0))
+    plain, paired = (train_classifier(sample, IDENTITY_TERMS, pairing, seed=0) for pairing in (0.0, 1.0))
     assert plain.probabilities(probes)[0] > 0.5
     assert paired.probabilities(probes).max() < 0.3
     assert np.ptp(paired.probabilities(probes)) < 0.02
