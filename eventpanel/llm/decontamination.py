@@ -1,28 +1,34 @@
 """Finding and cutting out the passages of a benchmark that have leaked into training documents.
 
 Each task indexes its documents shard by shard with an :class:`~eventpanel.llm.fm_index.FMIndex`, searches it for the
-benchmark's phrases, and merges their occurrences into spans. The documents are never shuffled. The benchmark travels
-to the tasks in blocks of bounded size, and one that needs several blocks takes a pass over the documents for each.
+benchmark's phrases, and merges their occurrences into spans. The documents are read once and never shuffled. The
+phrases lie in the shared scratch folder in blocks of bounded size, which a task streams past each index, so a benchmark
+of any size costs one index per shard and the memory of one block. Tasks open that folder through Arrow's file systems.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpanel.llm.arrays import list_array, offsets_of, owners, ranges
 from eventpanel.llm.fm_index import NO_SYMBOL, FMIndex
-from eventpanel.llm.texts import BLOCK_BYTES, Words, replace_spans, split_words, text_udf, utf8, with_edited_text
+from eventpanel.llm.texts import BLOCK_BYTES, LARGE_ROWS, split_words, text_blocks, text_udf, utf8, with_edited_text
 from eventpanel.runtime import materialize
 
 WINDOW_WORDS = 10
-BENCHMARK_BLOCK_BYTES = 8 << 20
+BENCHMARK_BLOCK_BYTES = 1 << 20
 
+PHRASES_SCHEMA = "vocabulary array<binary>, windows binary, items_of_window array<array<long>>, item_ids array<string>"
 LEAKS_TYPE = (
     "struct<n_words: long, items: array<string>,"
     " spans: array<struct<start: int, end: int, first_word: int, n_words: int>>>"
@@ -38,6 +44,23 @@ class Phrases(NamedTuple):
     item_ids: pa.StringArray
 
 
+@dataclass(frozen=True)
+class StoredPhrases:
+    """Parquet files with a row for each block of :class:`Phrases`. Any task can iterate over them, block by block."""
+
+    files: list[str]
+    window: int
+
+    def __iter__(self) -> Iterator[Phrases]:
+        for uri in self.files:
+            system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+            with system.open_input_file(path) as stream:
+                for row in pq.ParquetFile(stream).iter_batches(1, use_threads=False):
+                    vocabulary, windows, items_of_window, item_ids = (column[0] for column in row.columns)
+                    windows = np.frombuffer(windows.as_buffer(), "<i4").reshape(-1, self.window)
+                    yield Phrases(vocabulary.values, windows, items_of_window.values, item_ids.values)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -53,8 +76,9 @@ def find_contamination(
     ``n_hit`` (words inside an occurrence), ``items`` (distinct ids as sorted strings; an item with a null id hits
     but is not listed) and ``spans``: runs of hit words, with ``start`` and ``end`` in code points.
     """
-    blocks = _phrase_blocks(benchmark, window, benchmark_block_bytes)
-    leaks = _search(docs.select("doc_id", "text"), blocks, shard_bytes).select("doc_id", "leaks.*")
+    phrases = store_phrases(benchmark, window, benchmark_block_bytes)
+    search = text_udf(partial(_leaks, phrases), LEAKS_TYPE, shard_bytes)
+    leaks = docs.select("doc_id", search(utf8()).alias("leaks")).select("doc_id", "leaks.*")
     n_hit = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, words: total + words)
     return leaks.select("doc_id", "n_words", n_hit.alias("n_hit"), F.sort_array("items").alias("items"), "spans")
 
@@ -69,79 +93,117 @@ def remove_contamination(
 ) -> DataFrame:
     """The documents with the spans of :func:`find_contamination` cut out of ``text``. Clean ones stay as they are.
 
-    What was cut is searched again. It goes altogether if it has no word left, or if the cut joined its words into
-    a new occurrence, so the result never holds one. A column ``n_chars`` follows the text.
+    A cut can join words into a new occurrence, so what was cut is searched and cut again until it is clean. A document
+    goes only if that leaves it no word; null and empty texts and repeated rows stay. A column ``n_chars`` follows.
     """
-    blocks = partial(_phrase_blocks, benchmark, window, benchmark_block_bytes)
-    searched = _search(docs.select(F.struct("*").alias("row"), "text"), blocks(), shard_bytes)
-    remains = replace_spans("text", F.col("leaks.spans"), "")
-    rechecked = _search(searched.select("row", remains.alias("text")), blocks(), shard_bytes)
-    kept = rechecked.where("text IS NULL OR (leaks.n_words > 0 AND size(leaks.spans) = 0)")
-    return with_edited_text(kept, F.col("text"))
-
-
-def _search(rows: DataFrame, blocks: Iterator[Phrases], shard_bytes: int) -> DataFrame:
-    """Add ``leaks``: what the phrases of all blocks hit in ``text``."""
-    rows = rows.withColumn("leaks", F.expr("struct(0, array(), array())").cast(LEAKS_TYPE))
-    for number, phrases in enumerate(blocks):
-        # Marked so that Spark does not copy the search into the filters that use its result.
-        search = text_udf(partial(_search_shard, phrases), LEAKS_TYPE, shard_bytes).asNondeterministic()
-        searched = (materialize(rows) if number else rows).withColumn("found", search(utf8(), "leaks.spans"))
-        merged = F.col("found").withField("items", F.array_compact(F.array_union("leaks.items", "found.items")))
-        rows = searched.withColumn("leaks", merged).drop("found")
-    return rows
-
-
-def _phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Phrases]:
-    """The benchmark in at least one block, each of at most ``block_bytes`` of text or else a single item."""
+    phrases = store_phrases(benchmark, window, benchmark_block_bytes)
+    # Marked so that Spark does not copy the search into the filter that uses its result.
+    cut = text_udf(partial(_remains, phrases), "struct<text: string, gone: boolean>", shard_bytes).asNondeterministic()
+    rows = docs.select(F.struct("*").alias("row"), cut(utf8()).alias("remains"))
+    return with_edited_text(rows.where("NOT remains.gone"), F.col("remains.text"))
+
+
+def store_phrases(benchmark: DataFrame, window: int, block_bytes: int) -> StoredPhrases:
+    """Have the executors cut a benchmark into blocks, each of at most ``block_bytes`` of text or else a single item."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    block, size = [], 0
-    for item in benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).toLocalIterator():
-        if block and size + len(item.text) >= block_bytes:
-            yield _phrases_of(block, window)
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield _phrases_of(block, window)
-
-
-def _phrases_of(items: list[Row], window: int) -> Phrases:
-    words = split_words([bytes(item.text) for item in items])
-    lengths = np.minimum(words.counts, window)
-    per_item = np.where(lengths > 0, words.counts - lengths + 1, 0)
-    item = owners(per_item)
-    places = ranges(words.offsets[:-1] + lengths - window, per_item)[:, None] + np.arange(window)
-    windows = np.where(places >= words.offsets[item, None], words.ids.take(places, mode="clip"), NO_SYMBOL)
-    distinct, number, uses = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-    item_ids = pa.array([row.item_id for row in items], pa.string())
-    return Phrases(words.vocabulary, distinct, list_array(offsets_of(uses), item[np.argsort(number)]), item_ids)
-
-
-def _search_shard(phrases: Phrases, texts: list[bytes], earlier_spans: pa.ListArray) -> pa.StructArray:
-    """Index one shard and search it. The spans that earlier blocks of the benchmark hit are merged with the new."""
-    words = split_words(texts)
-    # Each text ends with a symbol of its own, which no phrase can cross and at which all comparisons of suffixes end.
-    symbols = np.insert(words.ids + len(texts), words.offsets[1:], np.arange(len(texts)))
-    text_starts = words.offsets + np.arange(len(texts) + 1)
-    index = FMIndex(symbols)
-
-    in_shard = pc.index_in(phrases.vocabulary, value_set=words.vocabulary).fill_null(-1).to_numpy()
-    filled = phrases.windows != NO_SYMBOL
-    spelled = in_shard[phrases.windows]
-    possible = np.flatnonzero(((spelled >= 0) | ~filled).all(axis=1))
-    first_rows, counts = index.search(np.where(filled[possible], spelled[possible] + len(texts), NO_SYMBOL))
-    found, starts = np.repeat(possible, counts), index.locate(ranges(first_rows, counts))
-
-    earlier = earlier_spans.flatten()
-    earlier_starts = text_starts[owners(earlier_spans.value_lengths().to_numpy())] + earlier.field("first_word")
-    runs = _merge_runs(
-        np.concatenate([starts, earlier_starts]),
-        np.concatenate([starts + filled.sum(axis=1)[found], earlier_starts + earlier.field("n_words")]),
-    )
-    items = _items_by_text(phrases, found, np.searchsorted(text_starts, starts, side="right") - 1, len(texts))
-    spans = _spans_by_text(texts, words, text_starts, *runs)
-    return pa.StructArray.from_arrays([words.counts, items, spans], ["n_words", "items", "spans"])
+    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text"))
+    blocks = items.mapInArrow(partial(_phrase_rows, window, block_bytes), PHRASES_SCHEMA)
+    return StoredPhrases(materialize(blocks, LARGE_ROWS).inputFiles(), window)
+
+
+class _SearchedShard:
+    """Some texts, indexed once and searched for all phrases: each one's ``items``, and the runs of hit words."""
+
+    def __init__(self, texts: list[bytes], blocks: Iterable[Phrases]) -> None:
+        self._texts, self.words = texts, split_words(texts)
+        # Each text ends with a symbol of its own, which no phrase can cross and at which comparisons of suffixes end.
+        self._index = FMIndex(np.insert(self.words.ids + len(texts), self.words.offsets[1:], np.arange(len(texts))))
+        self._text_starts = self.words.offsets + np.arange(len(texts) + 1)
+        self._starts = self._ends = np.zeros(0, np.int64)
+        self.items: list[set[str | None]] = [set() for _ in texts]
+        for phrases in blocks:
+            self._search(phrases)
+
+    def spans(self) -> pa.ListArray:
+        """The runs of hit words as spans within their texts."""
+        text = self._text_at(self._starts)
+        continuations = np.flatnonzero(np.frombuffer(b"\0".join(self._texts), np.uint8) >> 6 == 0b10)
+
+        def code_points_before(offsets: np.ndarray) -> np.ndarray:
+            return offsets - np.searchsorted(continuations, offsets)
+
+        origins = code_points_before(offsets_of([len(each) + 1 for each in self._texts])[text])
+        fields = {
+            "start": code_points_before(self.words.starts[self._starts - text]) - origins,
+            "end": code_points_before(self.words.ends[self._ends - text - 1]) - origins,
+            "first_word": self._starts - self._text_starts[text],
+            "n_words": self._ends - self._starts,
+        }
+        spans = pa.StructArray.from_arrays([pa.array(values, pa.int32()) for values in fields.values()], list(fields))
+        return list_array(np.searchsorted(self._starts, self._text_starts), spans)
+
+    def _search(self, phrases: Phrases) -> None:
+        in_shard = pc.index_in(phrases.vocabulary.cast(pa.large_binary()), value_set=self.words.vocabulary)
+        filled, spelled = phrases.windows != NO_SYMBOL, in_shard.fill_null(-1).to_numpy()[phrases.windows]
+        possible = np.flatnonzero(((spelled >= 0) | ~filled).all(axis=1))
+        symbols = np.where(filled[possible], spelled[possible] + len(self._texts), NO_SYMBOL)
+        first_rows, counts = self._index.search(symbols)
+        found, starts = np.repeat(possible, counts), self._index.locate(ranges(first_rows, counts))
+
+        ends = starts + filled.sum(axis=1)[found]
+        self._starts, self._ends = _merge_runs(np.append(self._starts, starts), np.append(self._ends, ends))
+        texts, windows = np.unique(np.stack([self._text_at(starts), found]), axis=1)
+        items = phrases.items_of_window.take(windows)
+        texts, items = np.unique(np.stack([np.repeat(texts, items.value_lengths()), items.flatten()]), axis=1)
+        for text, item in zip(texts, phrases.item_ids.take(items).to_pylist()):
+            self.items[text].add(item)
+
+    def _text_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._text_starts, positions, side="right") - 1
+
+
+def _leaks(phrases: Iterable[Phrases], texts: list[bytes]) -> pa.StructArray:
+    shard = _SearchedShard(texts, phrases)
+    items = pa.array([list(found - {None}) for found in shard.items], pa.list_(pa.string()))
+    return pa.StructArray.from_arrays([shard.words.counts, items, shard.spans()], ["n_words", "items", "spans"])
+
+
+def _remains(phrases: Iterable[Phrases], texts: list[bytes]) -> pa.StructArray:
+    """What is left of each text, null if it was clean, and whether it has lost all its words."""
+    remains, gone, suspects = [None] * len(texts), np.zeros(len(texts), bool), np.arange(len(texts))
+    while texts:
+        shard = _SearchedShard(texts, phrases)
+        spans = shard.spans()
+        hit = np.flatnonzero(spans.value_lengths().to_numpy())
+        for number, row in zip(hit, suspects[hit]):
+            text, cuts = texts[number].decode(), spans[number].as_py()
+            edges = [0, *(cut[side] for cut in cuts for side in ("start", "end")), len(text)]
+            remains[row] = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+            gone[row] = sum(cut["n_words"] for cut in cuts) == shard.words.counts[number]
+        suspects = suspects[hit]
+        texts = [remains[row].encode() for row in suspects]
+    return pa.StructArray.from_arrays([pa.array(remains, pa.string()), gone], ["text", "gone"])
+
+
+def _phrase_rows(window: int, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items in text_blocks(batches, block_bytes):
+        words = split_words(items["text"].to_pylist())
+        lengths = np.minimum(words.counts, window)
+        per_item = np.where(lengths > 0, words.counts - lengths + 1, 0)
+        item = owners(per_item)
+        places = ranges(words.offsets[:-1] + lengths - window, per_item)[:, None] + np.arange(window)
+        windows = np.where(places >= words.offsets[item, None], words.ids.take(places, mode="clip"), NO_SYMBOL)
+        distinct, number, uses = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
+        items_of_window = list_array(offsets_of(uses), item[np.argsort(number)])
+        yield pa.record_batch(
+            {
+                "vocabulary": list_array([0, len(words.vocabulary)], words.vocabulary.cast(pa.binary())),
+                "windows": [distinct.astype("<i4").tobytes()],
+                "items_of_window": list_array([0, len(distinct)], items_of_window),
+                "item_ids": list_array([0, len(items)], items["item_id"]),
+            }
+        )
 
 
 def _merge_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,32 +211,3 @@ def _merge_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     starts, ends = np.sort(starts), np.sort(ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
     return np.concatenate([starts[:1], starts[gaps + 1]]), np.concatenate([ends[gaps], ends[-1:]])
-
-
-def _items_by_text(phrases: Phrases, windows: np.ndarray, texts: np.ndarray, n_texts: int) -> pa.ListArray:
-    """The ids of the items behind the occurrences of ``windows`` in ``texts``."""
-    texts, windows = np.unique(np.stack([texts, windows]), axis=1)
-    items = phrases.items_of_window.take(windows)
-    texts, items = np.unique(np.stack([np.repeat(texts, items.value_lengths()), items.flatten()]), axis=1)
-    return list_array(np.searchsorted(texts, np.arange(n_texts + 1)), phrases.item_ids.take(items))
-
-
-def _spans_by_text(
-    texts: list[bytes], words: Words, text_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> pa.ListArray:
-    """Runs of symbols as spans within their texts."""
-    text = np.searchsorted(text_starts, starts, side="right") - 1
-    continuations = np.flatnonzero(np.frombuffer(b"\0".join(texts), np.uint8) >> 6 == 0b10)
-
-    def code_points_before(offsets: np.ndarray) -> np.ndarray:
-        return offsets - np.searchsorted(continuations, offsets)
-
-    origins = code_points_before(offsets_of([len(each) + 1 for each in texts])[text])
-    fields = {
-        "start": code_points_before(words.starts[starts - text]) - origins,
-        "end": code_points_before(words.ends[ends - text - 1]) - origins,
-        "first_word": starts - text_starts[text],
-        "n_words": ends - starts,
-    }
-    spans = pa.StructArray.from_arrays([pa.array(values, pa.int32()) for values in fields.values()], list(fields))
-    return list_array(np.searchsorted(starts, text_starts), spans)

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventpanel.llm.decontamination import find_contamination, remove_contamination
+from eventpanel.llm import decontamination
+from eventpanel.llm.decontamination import find_contamination, remove_contamination, store_phrases
 from eventpanel.llm.fm_index import NO_SYMBOL, FMIndex, WaveletTree, suffix_array
 from tests.llm.corpus import ODD_DOCUMENTS, kept_documents, physical_plan, prose, table
 
@@ -91,15 +92,24 @@ def test_hits_items_and_spans_match_a_sliding_window(spark, layout):
     assert {row.doc_id for row in found if row.n_hit} == {4, 5, 6, 12, 20, 23}
 
 
-def test_removal_leaves_no_occurrence_and_spares_clean_documents(spark):
-    # Cutting the inner phrase out of this text joins the outer words into the same phrase.
-    nested = (30, "keep two two words words")
-    cleaned = remove_contamination(table(spark, [*DOCUMENTS, nested]), table(spark, BENCHMARK, "item_id"))
+@pytest.mark.parametrize("layout", [{}, {"shard_bytes": 500, "benchmark_block_bytes": 340}])
+def test_removal_leaves_no_occurrence_and_spares_clean_documents(spark, layout):
+    # Cutting the inner phrase out of these texts joins the outer words into the same phrase.
+    nested = [(30, f"keep two two two words words words {prose(30, 9_000)}"), (31, "two two words words")]
+    cleaned = remove_contamination(table(spark, DOCUMENTS + nested), table(spark, BENCHMARK, "item_id"), **layout)
     clean = Counter(row for row in DOCUMENTS if not brute_force(row[1], BENCHMARK)[1])
     cut = [(20, "Ünrelated 😀 start:  -- and "), (6, dict(DOCUMENTS)[6].replace("😀 and 漢字", ""))]
-    assert kept_documents(cleaned) == clean + Counter(cut)
-    assert "Exchange" not in physical_plan(cleaned)
-    assert physical_plan(cleaned).count("ArrowEvalPython") == 2
+    assert kept_documents(cleaned) == clean + Counter([*cut, (30, f"keep  {prose(30, 9_000)}")])
+    assert "Exchange" not in physical_plan(cleaned) and not cleaned.inputFiles()
+    assert physical_plan(cleaned).count("ArrowEvalPython") == 1
+
+
+def test_a_shard_is_indexed_once_for_all_blocks_of_the_benchmark(spark, monkeypatch):
+    phrases, built = store_phrases(table(spark, BENCHMARK, "item_id"), 10, block_bytes=30), []
+    monkeypatch.setattr(decontamination, "FMIndex", lambda symbols: built.append(symbols) or FMIndex(symbols))
+    leaks = decontamination._leaks(phrases, [QUESTION.encode(), b"again " * 10])
+    assert [sorted(items) for items in leaks.field("items").to_pylist()] == [["10", "2"], ["3"]]
+    assert len(list(phrases)) > 4 and len(built) == 1
 
 
 def test_the_length_column_follows_the_cut(spark):
