@@ -19,6 +19,8 @@ from eventpanel.runtime import materialize, prompt_shuffle_cleanup, scratch_fold
 from eventpanel.sources.store import Store
 
 PLACEHOLDER = "[SECRET]"
+# The tag of a version that holds the entries of all those before it.
+WHOLE = "whole"
 ENTRY_SCHEMA = (
     "blob binary, rule_versions array<string>, spans array<struct<rule_version: string, start: int, end: int>>"
 )
@@ -65,7 +67,8 @@ DEFAULT_RULES = (
 class SecretLedger:
     """The findings for all blobs seen so far, kept in ``folder``; without one, for this application only.
 
-    Each scan adds a version to the folder, which counts only once it is complete. A null text is the empty blob.
+    Each scan adds a version to the folder, which counts only once it is complete. It shuffles the entries of the blobs
+    that it is given and hardly any others, see :mod:`~eventpanel.llm.key_filter`. A null text is the empty blob.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, rules: Sequence[Rule] = DEFAULT_RULES) -> None:
@@ -90,9 +93,32 @@ class SecretLedger:
 
     def update(self, versions: DataFrame) -> DataFrame:
         """Scan the pairs of blob and rule version that the ledger lacks, and return the entries that this adds."""
+        return self._update(versions)[1]
+
+    def entries(self) -> DataFrame:
+        """One row for each blob and scan of it: the ``rule_versions`` applied, and their ``spans``, null if none."""
+        paths = []
+        for version in self._store.versions():
+            paths.append(version.path("entries"))
+            if version.tag == WHOLE:
+                break
+        if not paths:
+            return self._spark.range(0).select(F.lit(None).cast(f"struct<{ENTRY_SCHEMA}>").alias("no")).select("no.*")
+        return self._spark.read.schema(ENTRY_SCHEMA).parquet(*paths)
+
+    def compact(self) -> None:
+        """Merge all scans into a version with one entry per blob. Earlier versions are no longer read, and may go."""
+        applied, spans = (F.flatten(F.collect_list(column)) for column in ("rule_versions", "spans"))
+        merged = self.entries().groupBy("blob").agg(applied.alias("rule_versions"), spans.alias("spans"))
+        merged = merged.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
+        with self._store.writing(WHOLE) as version:
+            merged.write.parquet(version.path("entries"))
+
+    def _update(self, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The entries that the blobs of ``versions`` had already, and those that scanning them adds."""
         addressed = versions.select(F.struct(_blob().alias("blob"), "doc_id").alias("holder"), "text")
         with prompt_shuffle_cleanup(self._spark), self._store.writing() as version:
-            blobs = materialize(self._blobs(addressed.select("holder.*")))
+            known, blobs = self._look_up(materialize(_distinct_blobs(addressed.select("holder.*"))))
             unseen = blobs.where("size(rule_versions) > 0")
             # A text that is new to every rule and has no copy is scanned where it lies.
             copied_or_seen = blobs.where(f"rows > 1 OR size(rule_versions) < {len(self._rules)}")
@@ -102,31 +128,24 @@ class SecretLedger:
             found = _find_spans(fetched.union(new.select("*", self._versions())), self._rules)
             entries = unseen.select("holder.blob", "rule_versions").join(found, "blob", "left")
             entries.write.parquet(version.path("entries"))
-        return self._spark.read.schema(ENTRY_SCHEMA).parquet(version.path("entries"))
-
-    def entries(self) -> DataFrame:
-        """One row for each blob and scan of it: the ``rule_versions`` applied, and their ``spans``, null if none."""
-        paths = [version.path("entries") for version in self._store.versions()]
-        if not paths:
-            return self._spark.range(0).select(F.lit(None).cast(f"struct<{ENTRY_SCHEMA}>").alias("no")).select("no.*")
-        return self._spark.read.schema(ENTRY_SCHEMA).parquet(*paths)
+        return known, self._spark.read.schema(ENTRY_SCHEMA).parquet(version.path("entries"))
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
 
-    def _blobs(self, addresses: DataFrame) -> DataFrame:
-        """Each blob's ``rows``, a ``holder`` with its ``count`` of those, and the ``rule_versions`` yet to see it."""
-        holders = addresses.groupBy("blob", "doc_id").count()
-        best = F.min(F.struct("count", "doc_id")).alias("best")
-        blobs = holders.groupBy("blob").agg(best, F.sum("count").alias("rows"))
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+    def _look_up(self, blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ledger's entries for the stored ``blobs``, and those with the ``rule_versions`` yet to see them."""
+        if self._store.latest() is None:
+            return self.entries(), blobs.withColumn("rule_versions", self._versions())
+        keyed = blobs.withColumn("blob", F.col("holder.blob"))
+        known = materialize(split_by_keys(self.entries(), keyed, "blob")[0])
+        seen = known.groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         lacking = F.coalesce(F.array_except(self._versions(), "seen"), self._versions()).alias("rule_versions")
-        holder = F.struct("blob", "best.doc_id").alias("holder")
-        return blobs.join(seen, "blob", "left").select(holder, "best.count", "rows", lacking)
+        return known, materialize(keyed.join(seen, "blob", "left").select(*blobs.columns, lacking))
 
     def _with_findings(self, versions: DataFrame, kept: Column) -> DataFrame:
-        self.update(versions)
-        spans = self.entries().select("blob", F.inline("spans"))
+        known, added = self._update(versions)
+        spans = known.union(added).select("blob", F.inline("spans"))
         current = spans.withColumn("rule", F.array_position(self._versions(), F.col("rule_version"))).where("rule > 0")
         kind = F.element_at(F.lit([rule.kind for rule in self._rules]), F.col("rule").cast("int")).alias("kind")
         finding = F.struct(kind, "start", "end").alias("finding")
@@ -142,6 +161,13 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+def _distinct_blobs(addresses: DataFrame) -> DataFrame:
+    """Each blob's number of ``rows``, and a ``holder`` with its ``count`` of those."""
+    best = F.min(F.struct("count", "doc_id")).alias("best")
+    blobs = addresses.groupBy("blob", "doc_id").count().groupBy("blob").agg(best, F.sum("count").alias("rows"))
+    return blobs.select(F.struct("blob", "best.doc_id").alias("holder"), "best.count", "rows")
+
+
 def _find_spans(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``spans`` of each ``blob`` that has any under its ``rule_versions``."""
     by_rule = texts.select("holder.blob", F.explode(F.array(*map(_matches, rules))).alias("found"))
