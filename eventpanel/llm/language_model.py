@@ -7,12 +7,17 @@ its 64-bit hash. Words are those of :func:`~eventpanel.llm.texts.split_words`, a
 Documents are handled in blocks of a few megabytes, which pre-aggregate their n-grams. A block thus sends an n-gram
 once however common it is, and no partition is hot. What one block sends to one partition travels in a single row, as
 the arrays ``keys`` and ``counts``, and the answer is an array of counts in the same order.
+
+Blocks and partitions both grow with the corpus, so no block sends to more than a fixed number of ranges of hashes.
+Where there are more partitions than that, *relays* stand between: each merges what a group of blocks sends to one
+range, asks about it as a block would, and hands the answers back. The rows thus grow in proportion to the corpus.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,8 @@ from eventpanel.runtime import materialize, prompt_shuffle_cleanup, shuffle_part
 
 BACKOFF = 0.4
 WORDS_PER_PARTITION = 1_500_000
+# This leaves a hundred or more n-grams in a row, and one level of relays serves 25 trillion words.
+FAN_OUT = 4_096
 
 BLOCK_SCHEMA = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
 NGRAM_SCHEMA = "partition int, block long, keys array<long>, counts array<long>"
@@ -48,16 +55,23 @@ class NgramCounts:
     n_words: int
 
 
-def count_ngrams(docs: DataFrame, order: int = 3, *, words_per_partition: int = WORDS_PER_PARTITION) -> NgramCounts:
+def count_ngrams(
+    docs: DataFrame, order: int = 3, *, words_per_partition: int = WORDS_PER_PARTITION, fan_out: int = FAN_OUT
+) -> NgramCounts:
     """Count all n-grams of 1 to ``order`` words. Nothing is pruned, and a repeated row counts each time."""
     blocks, n_words = _word_blocks(docs, BLOCK_BYTES)
-    partitions = _partitions(docs, n_words, words_per_partition)
-    tables = [materialize(_count_table(_exploded(blocks, size, partitions))) for size in range(1, order + 1)]
+    route = _route(docs, n_words, words_per_partition, fan_out)
+    tables = [materialize(_count_table(_hops(blocks, size, route)[-1])) for size in range(1, order + 1)]
     return NgramCounts(tables, n_words)
 
 
 def score_documents(
-    docs: DataFrame, model: NgramCounts, *, backoff: float = BACKOFF, words_per_partition: int = WORDS_PER_PARTITION
+    docs: DataFrame,
+    model: NgramCounts,
+    *,
+    backoff: float = BACKOFF,
+    words_per_partition: int = WORDS_PER_PARTITION,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score each document under the counts of another corpus.
 
@@ -69,10 +83,11 @@ def score_documents(
     has a ``log_score`` of 0 and a null ``perplexity``.
     """
     blocks, n_words = _word_blocks(docs, BLOCK_BYTES)
-    partitions = _partitions(docs, n_words + model.n_words, words_per_partition)
+    route = _route(docs, n_words + model.n_words, words_per_partition, fan_out)
 
     def matched(size: int) -> DataFrame:
-        return _join_counts(_exploded(blocks, size, partitions), _repartitioned(model.tables[size - 1], partitions))
+        *relayed, ngrams = _hops(blocks, size, route)
+        return _handed_back(_join_counts(ngrams, _repartitioned(model.tables[size - 1], route[-1])), relayed)
 
     return _sum_scores(blocks, matched, _Backoff(len(model.tables), model.n_words, backoff, left_out=0))
 
@@ -83,6 +98,7 @@ def score_corpus(
     *,
     backoff: float = BACKOFF,
     words_per_partition: int = WORDS_PER_PARTITION,
+    fan_out: int = FAN_OUT,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Score each document under the counts of all of ``docs``; see :func:`score_documents` for the result.
@@ -91,11 +107,11 @@ def score_corpus(
     text would score best. Counting and joining share one shuffle.
     """
     blocks, n_words = _word_blocks(docs, block_bytes)
-    partitions = _partitions(docs, n_words, words_per_partition)
+    route = _route(docs, n_words, words_per_partition, fan_out)
 
     def matched(size: int) -> DataFrame:
-        ngrams = _exploded(blocks, size, partitions)
-        return _join_counts(ngrams, _count_table(ngrams))
+        *relayed, ngrams = _hops(blocks, size, route)
+        return _handed_back(_join_counts(ngrams, _count_table(ngrams)), relayed)
 
     return _sum_scores(blocks, matched, _Backoff(order, n_words, backoff, left_out=1))
 
@@ -123,8 +139,14 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _partitions(docs: DataFrame, n_words: int, words_per_partition: int) -> int:
-    return max(math.ceil(n_words / words_per_partition), shuffle_partitions(docs.sparkSession))
+def _route(docs: DataFrame, n_words: int, words_per_partition: int, fan_out: int) -> list[int]:
+    """The number of ranges of hashes at each hop. Those of the last are the count table's partitions."""
+    if fan_out < 2:
+        raise ValueError("the fan-out must be at least 2")
+    route = [max(math.ceil(n_words / words_per_partition), shuffle_partitions(docs.sparkSession))]
+    while route[0] > fan_out:
+        route.insert(0, math.ceil(route[0] / fan_out))
+    return route
 
 
 def _ngram_keys(blocks: pa.RecordBatch | pa.Table, row: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,17 +173,47 @@ def _by_partition(keys: np.ndarray, counts: np.ndarray, partitions: int) -> dict
     }
 
 
-def _exploded(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
-    """Each block's distinct n-grams of ``size`` words and how often it has them, shuffled to their partitions."""
+def _sent(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, partitions: int) -> pa.RecordBatch:
+    cells = pa.record_batch(_by_partition(keys, counts, partitions))
+    return cells.add_column(1, "block", pa.repeat(sender, len(cells)))
+
+
+def _hops(blocks: DataFrame, size: int, route: list[int]) -> list[DataFrame]:
+    """The distinct n-grams of ``size`` words and their counts as they reach each ``relay``, and at last a partition."""
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 keys, _ = _ngram_keys(batch, row, size)
-                cells = pa.record_batch(_by_partition(*np.unique(keys, return_counts=True), partitions))
-                yield cells.add_column(1, "block", pa.repeat(batch["block"][row], len(cells)))
+                yield _sent(batch["block"][row], *np.unique(keys, return_counts=True), route[0])
+
+    def merged(relayed: DataFrame, partitions: int) -> DataFrame:
+        def merge(rows: pa.Table) -> pa.Table:
+            return pa.table(_sent(rows["relay"][0], *_sum_by_key(rows["keys"], rows["counts"]), partitions))
+
+        return relayed.groupBy("relay").applyInArrow(merge, NGRAM_SCHEMA)
+
+    hops, ngrams = [], blocks.drop("doc_ids").mapInArrow(explode, NGRAM_SCHEMA)
+    for coarse, finer in pairwise(route):
+        # There are as many relays as partitions, so that each holds no more n-grams than one of those.
+        groups = math.ceil(route[-1] / coarse)
+        relay = F.expr(f"bigint(partition) * {groups} + pmod(xxhash64(block), {groups})")
+        hops.append(ngrams.withColumn("relay", relay).repartition(route[-1], "relay"))
+        ngrams = merged(hops[-1], finer)
+    return [*hops, ngrams.repartitionById(route[-1], "partition")]
+
+
+def _handed_back(answers: DataFrame, hops: list[DataFrame]) -> DataFrame:
+    """Pass the partitions' answers back through the relays to the blocks."""
+
+    def share_out(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        (keys, offsets), (counts, _) = flat_values(asked["keys"]), flat_values(answered.sort_by("partition")["counts"])
+        found = counts[np.unique(keys, return_inverse=True)[1]]
+        return asked.select(["partition", "block"]).append_column("counts", list_array(offsets, found))
 
-    return blocks.drop("doc_ids").mapInArrow(explode, NGRAM_SCHEMA).repartitionById(partitions, "partition")
+    for relayed in reversed(hops):
+        answers = relayed.groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(share_out, MATCH_SCHEMA)
+    return answers
 
 
 def _count_table(ngrams: DataFrame) -> DataFrame:

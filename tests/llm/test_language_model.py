@@ -50,18 +50,23 @@ def assert_scores(result, expected):
         assert row.perplexity == (pytest.approx(math.exp(-row.log_score / row.n_words)) if row.n_words else None)
 
 
-@pytest.mark.parametrize(("order", "layout"), [(3, {}), (4, {"words_per_partition": 5_000, "block_bytes": 300})])
+@pytest.mark.parametrize(
+    ("order", "layout"),
+    [(3, {}), (4, {"words_per_partition": 5_000, "block_bytes": 300}), (2, {"fan_out": 2, "block_bytes": 300})],
+)
 def test_a_corpus_is_scored_without_the_occurrence_itself(spark, order, layout):
     scores = score_corpus(table(spark, ODD_DOCUMENTS), order, **layout)
     assert_scores(scores, brute_force(ODD_DOCUMENTS, ODD_DOCUMENTS, order, left_out=1))
 
 
-def test_documents_are_scored_under_another_corpus(spark):
+@pytest.mark.parametrize("fan_out", [4, language_model.FAN_OUT])
+def test_documents_are_scored_under_another_corpus(spark, fan_out):
     corpus = [(key, prose(key, 400, syllables=2)) for key in range(20)]
-    model = count_ngrams(table(spark, corpus), 3, words_per_partition=700)
+    model = count_ngrams(table(spark, corpus), 3, words_per_partition=700, fan_out=fan_out)
     stored = [count for counts in model.tables for row in counts.collect() for count in row.counts]
     assert sorted(stored) == sorted(ngrams_of(corpus, 3).values())
-    assert_scores(score_documents(table(spark, ODD_DOCUMENTS), model), brute_force(ODD_DOCUMENTS, corpus, 3, 0))
+    scores = score_documents(table(spark, ODD_DOCUMENTS), model, fan_out=fan_out)
+    assert_scores(scores, brute_force(ODD_DOCUMENTS, corpus, 3, 0))
 
 
 def test_scores_worked_by_hand(spark):
@@ -78,8 +83,20 @@ def test_corpora_with_hardly_any_words(spark, rows):
 
 def test_counting_and_joining_share_one_shuffle(spark):
     blocks, _ = language_model._word_blocks(table(spark, ODD_DOCUMENTS[:10]), 1_000)
-    ngrams = language_model._exploded(blocks, 2, 11)
+    (ngrams,) = language_model._hops(blocks, 2, [11])
     joined = language_model._join_counts(ngrams, language_model._count_table(ngrams))
     joined.collect()
     plan = physical_plan(joined)
     assert plan.count("+- Exchange") == plan.count("+- ReusedExchange") == 1
+
+
+def test_the_rows_of_every_hop_grow_in_proportion_to_the_corpus(spark):
+    def widest_hop(documents):
+        docs = table(spark, [(key, prose(key, 300)) for key in range(documents)])
+        blocks, n_words = language_model._word_blocks(docs, 1)
+        route = language_model._route(docs, n_words, words_per_partition=1_200, fan_out=4)
+        return max(hop.count() for hop in language_model._hops(blocks, 3, route))
+
+    # Without relays each of these blocks would send a row to every one of 8 and 16 partitions.
+    assert widest_hop(32) <= 4 * 32
+    assert widest_hop(64) <= 4 * 64
