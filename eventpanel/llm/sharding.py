@@ -18,6 +18,7 @@ from eventpanel.runtime import concurrently, materialize
 
 CELL_BITS = 8
 MAX_DIMENSIONS = 6
+ROWS_PER_TASK = 100_000
 # ``monotonically_increasing_id`` keeps a row's number within its partition in so many low bits.
 ROW_BITS = 33
 
@@ -47,10 +48,13 @@ def shard_along_curve(docs: DataFrame, dimensions: Sequence[str], shards: int, b
     return ranked.select("row.*", "curve", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with one Parquet file per shard, in slot order. Its statistics let readers skip it."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, rows_per_task: int = ROWS_PER_TASK) -> None:
+    """Write a new folder of Parquet files for each shard, each in slot order. Their statistics let readers skip them.
+
+    A long shard is written by many tasks, in runs of ``rows_per_task`` slots.
+    """
+    runs = sharded.repartitionByRange("shard", F.expr(f"slot div {rows_per_task}"))
+    runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def plain_chunks(text):
             start = end
 
 
+def plain_fingerprint(text):
+    entries = {f"{xxhash.xxh64_hexdigest(chunk)[:13]}{len(chunk):03x}" for chunk in plain_chunks(text.encode())}
+    return "".join(sorted(entries))
+
+
 def plain_containment(part, whole):
     own, other = (set(plain_chunks((text or "").encode())) for text in (part, whole))
     return sum(map(len, own & other)) / sum(map(len, own)) if own else float(not other)
@@ -62,6 +68,7 @@ def test_equal_texts_have_equal_fingerprints_and_others_do_not(spark):
     pairs = {(text or "", fingerprint) for text, fingerprint in rows}
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
     assert dict(pairs)[""] == ""
+    assert all(fingerprint == plain_fingerprint(text) for text, fingerprint in pairs)
 
 
 def test_null_fingerprints_and_empty_tables(spark):

@@ -1,6 +1,7 @@
 """The curve is a Hilbert curve, shards are even runs of it, and they prune on every dimension."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventpanel.llm.sharding import hilbert_index, shard_along_curve, shard_bounds, write_shards
 from tests.llm.corpus import ODD_DOCUMENTS, physical_plan, table
+from tests.support import setting
 
 
 def assert_even_runs(rows, shards):
@@ -21,6 +23,27 @@ def assert_even_runs(rows, shards):
     assert keys == sorted(keys)
 
 
+def plain_cells(values, bits=8):
+    ordered = sorted(values)
+    return [(bisect_left(ordered, one) + bisect_right(ordered, one) << bits) // (2 * len(values)) for one in values]
+
+
+def plain_curve_index(point, bits=8):
+    """Algorithm 2 of Hamilton (2006), one level at a time and without a table."""
+    axes, index, entry, direction = len(point), 0, 0, 0
+
+    def rotated(corner, by):
+        return sum((corner >> axis & 1) << (axis + by) % axes for axis in range(axes))
+
+    for level in reversed(range(bits)):
+        corner = sum((cell >> level & 1) << axis for axis, cell in enumerate(point))
+        visit = [number ^ number >> 1 for number in range(1 << axes)].index(rotated(corner ^ entry, -direction - 1))
+        even, odd = max(visit - 1, 0) // 2 * 2, f"{visit - 1 | 1:b}" if visit else ""
+        entry ^= rotated(even ^ even >> 1, direction + 1)
+        direction, index = (direction + len(odd) - len(odd.rstrip("1")) + 1) % axes, index << axes | visit
+    return index
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(1, 4), (2, 1), (2, 5), (3, 3), (4, 3), (5, 2)])
 def test_the_curve_visits_every_cell_by_single_steps_and_cube_by_cube(spark, axes, bits):
     cells = [F.expr(f"(id >> {axis * bits}) % {1 << bits}") for axis in range(axes)]
@@ -63,5 +86,12 @@ def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     assert pq.ParquetFile(path).read()["slot"].to_pylist() == list(range(94))
 
 
+def test_a_long_shard_is_written_by_several_tasks(spark, tmp_path):
+    with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(spark.range(400).selectExpr("0 AS shard", "id AS slot"), str(tmp_path / "long"), rows_per_task=100)
+    runs = sorted(pq.ParquetFile(path).read()["slot"].to_pylist() for path in tmp_path.glob("long/*/*.parquet"))
+    assert len(runs) > 1 and sum(runs, []) == list(range(400))
+
+
 def test_an_empty_table_gives_empty_shards(spark):
     assert shard_along_curve(table(spark, []), ["text", "doc_id"], 3).count() == 0
