@@ -1,8 +1,10 @@
 """The steps from raw documents to packed training sequences, and a way to run them one after the other.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the other corpus tables.
+All but the last return the columns that they are given, whatever those are called, and no rows give no rows.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import wraps
 
@@ -17,51 +19,70 @@ from eventpanel.llm.simhash import drop_near_duplicates
 from eventpanel.llm.tables import read_corpus_table
 from eventpanel.llm.texts import SMALL_BATCHES
 from eventpanel.llm.toxicity import drop_toxic, fit_toxicity
-from eventpanel.runtime import materialize, session_settings
+from eventpanel.runtime import materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Names a folder in which the findings of secret scans are kept from run to run.
+LEDGER_SETTING = "spark.eventpanel.secretLedger"
+
 
 def in_small_batches(stage: Stage) -> Stage:
-    """Have a stage lower the session's batch sizes. They stay low, as its result is computed after it returns."""
+    """Run a stage in a copy of the session with lower batch sizes, to which its lazy result then belongs."""
 
     @wraps(stage)
     def tuned(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        for key, value in SMALL_BATCHES.items():
-            spark.conf.set(key, value)
-        return stage(spark, docs, folder)
+        session = spark.newSession()
+        for key, value in (spark.conf.getAll | SMALL_BATCHES).items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        return stage(session, _in_session(session, docs), folder)
 
     return tuned
 
 
 @in_small_batches
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Learn toxicity from the labelled documents in ``folder``, and drop those of ``docs`` that it rejects."""
+    """Learn toxicity from the labelled documents in ``folder``, and drop those of ``docs`` that score 0.5 or more.
+
+    Texts are scored whole and repeated rows alike. Null and empty texts stay, as do all if the labels teach nothing.
+    """
     model = fit_toxicity(*(read_corpus_table(spark, folder, name) for name in ("documents", "labels")))
     return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
 
 @in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id from each group of near duplicates."""
+    """Keep the document with the least id from each group of near duplicates, judged by their whole texts.
+
+    Null and empty texts form one group. A hash of the text settles equal ids, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 @in_small_batches
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the passages of the benchmark out of the texts."""
+    """Cut the passages of the benchmark out of texts of any length, and drop a document that has no other word.
+
+    Null and empty texts stay as they are. Ids play no part, so repeated rows are cut alike.
+    """
     return remove_contamination(docs, read_corpus_table(spark, folder, "benchmark"))
 
 
 @in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every secret by a placeholder."""
-    return SecretLedger(spark).redact(docs)
+    """Replace every secret in texts of any length by a placeholder. All rows stay, and null texts stay null.
+
+    If the session names a folder in ``LEDGER_SETTING``, texts that an earlier run has scanned are not scanned again.
+    """
+    return SecretLedger(spark, spark.conf.get(LEDGER_SETTING, None)).redact(docs)
 
 
 @in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces with their token ids, a checksum of those, and their places in the training sequences."""
+    """The documents' pieces with their token ids, a checksum of those, and their places in the training sequences.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Every row is packed, repeats included.
+    """
     pieces = cut_pieces(docs, SEQUENCE_CAPACITY, end_id=SEQUENCE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     packed = pack_pieces(pieces, SEQUENCE_CAPACITY)
@@ -71,11 +92,20 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder: str) -> DataFrame:
     """Apply named stages to the documents in ``folder``.
 
-    Each result is written as Parquet to the shared scratch folder and read again, so that a lost executor costs
-    at most a part of one stage. The session gets its own batch sizes back at the end.
+    Each hands its result to the next as Parquet in the shared scratch folder, so that a lost executor costs at most
+    a part of one stage. The last result is left for the caller to write.
     """
     docs = read_corpus_table(spark, folder, "documents")
-    with session_settings(spark, SMALL_BATCHES):
-        for _, stage in stages:
-            docs = materialize(stage(spark, docs, folder))
-    return docs
+    for number, (_, stage) in enumerate(stages):
+        docs = stage(spark, materialize(docs) if number else docs, folder)
+    return _in_session(spark, docs)
+
+
+def _in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session of the application."""
+    name = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

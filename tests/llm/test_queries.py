@@ -1,19 +1,28 @@
 """The ready-made reports and the pipeline's stages on a given corpus, against the plain forms of the other tests."""
 
 import hashlib
+import os
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eventpanel.llm import queries, stages
+from eventpanel.llm.quality import fit_quality
+from eventpanel.llm.secret_scan import SecretLedger
+from eventpanel.llm.tables import read_corpus_table
 from eventpanel.llm.texts import SMALL_BATCHES
+from eventpanel.llm.toxicity import fit_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, bag, kept_documents, library_ids, table
+from tests.llm.test_classifiers import plain_quality, plain_toxicity
 from tests.llm.test_decontamination import brute_force as plain_contamination
+from tests.llm.test_language_model import assert_scores
+from tests.llm.test_language_model import brute_force as plain_backoff
 from tests.llm.test_packing import checked_sequences
 from tests.llm.test_secret_scan import plain_findings
-from tests.llm.test_sharding import assert_even_runs
+from tests.llm.test_sharding import assert_even_runs, plain_cells, plain_curve_index
 from tests.llm.test_simhash import close_pairs, least_connected, plain_simhash
 from tests.support import read_pandas, setting
 
@@ -41,6 +50,14 @@ def groups_of(texts):
     return {key: (f"{value % 2**64:016x}", least[roots[value]]) for key, value in prints.items()}
 
 
+def with_labels(folder, labels, new_folder):
+    """A folder with the same documents and benchmark, and other labels."""
+    for name in ("documents.parquet", "benchmark.parquet"):
+        os.symlink(os.path.abspath(os.path.join(folder, name)), new_folder / name)
+    labels.to_parquet(new_folder / "labels.parquet")
+    return str(new_folder)
+
+
 def test_token_file_digests(spark, medium_dir, texts):
     expected, start = Counter(), 0
     for key, text in texts.items():
@@ -49,6 +66,22 @@ def test_token_file_digests(spark, medium_dir, texts):
     assert bag(queries.token_file_digests(spark, medium_dir)) == expected
 
 
+def test_language_model_scores(spark, small_dir):
+    rows = list(read_pandas(small_dir, "documents")[["doc_id", "text"]].itertuples(index=False))
+    assert_scores(queries.language_model_scores(spark, small_dir), plain_backoff(rows, rows, 3, left_out=1))
+
+
+def test_packed_piece_digests(spark, medium_dir, texts):
+    pieces, covered = queries.packed_piece_digests(spark, medium_dir).collect(), Counter()
+    for piece in sorted(pieces, key=lambda row: (row.doc_id, row.piece)):
+        ids = np.array([*library_ids(texts[piece.doc_id]), 2], "<u4")[covered[piece.doc_id] :][: piece.length]
+        assert (piece.start, piece.ids_crc32) == (covered[piece.doc_id], zlib.crc32(ids))
+        assert piece.piece == 0 or piece.length == 1024
+        covered[piece.doc_id] += piece.length
+    assert covered == {key: len(library_ids(text)) + 1 for key, text in texts.items()}
+    assert len(checked_sequences(pieces, queries.SEQUENCE_CAPACITY)) < 1.02 * covered.total() / 1024
+
+
 def test_benchmark_contamination(spark, medium_dir, texts, items):
     plain = {key: plain_contamination(text, items) for key, text in texts.items()}
     expected = [(key, words, hit, len(ids), sha256(ids), hit > 0) for key, (words, hit, ids, _) in plain.items()]
@@ -74,6 +107,9 @@ def test_hilbert_shards(spark, medium_dir, texts):
     assert_even_runs(rows, 24)
     expected = [(key, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows") for key, text in texts.items()]
     assert sorted(row[:4] for row in rows) == expected
+    docs = read_pandas(medium_dir, "documents")
+    points = zip(*(plain_cells(docs[column].tolist()) for column in queries.SHARD_DIMENSIONS))
+    assert {row.doc_id: row.curve for row in rows} == dict(zip(docs.doc_id, map(plain_curve_index, points)))
 
 
 @pytest.mark.parametrize(
@@ -87,6 +123,36 @@ def test_held_out_labels_are_predicted(spark, medium_dir, query, label, fold, fo
     assert (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().mean() > 0.9
 
 
+@pytest.mark.parametrize(
+    ("query", "fit", "plain", "fold", "folds"),
+    [
+        (queries.quality_scores, fit_quality, plain_quality, 2, 4),
+        (queries.toxicity_scores, fit_toxicity, plain_toxicity, 0, 5),
+    ],
+)
+def test_scores_are_plain_and_ignore_held_out_labels(spark, small_dir, tmp_path, query, fit, plain, fold, folds):
+    labels = read_pandas(small_dir, "labels")
+    held_out = np.array([zlib.crc32(str(key).encode()) % folds == fold for key in labels.doc_id])
+    docs = read_corpus_table(spark, small_dir, "documents")
+    model = fit(docs, spark.createDataFrame(labels[~held_out]))
+    labels.loc[held_out, ["quality", "toxic"]] ^= 1
+    scores = dict(query(spark, with_labels(small_dir, labels, tmp_path)).select("doc_id", "score").collect())
+    assert scores == pytest.approx({row.doc_id: plain(model, row.text) for row in docs.collect()}, abs=1e-5)
+
+
+def test_the_pipeline_keeps_the_corpus_when_labels_are_few(spark, medium_dir, tmp_path, texts):
+    pieces = corpus_pipeline.run(spark, with_labels(medium_dir, read_pandas(medium_dir, "labels")[:45], tmp_path))
+    assert pieces.sparkSession is spark
+    assert len(bag(pieces, "doc_id")) > 0.8 * len({least for _, least in groups_of(texts).values()})
+
+
+def test_the_secret_stage_can_keep_its_ledger(spark, small_dir, tmp_path):
+    with setting(spark, {stages.LEDGER_SETTING: str(tmp_path)}):
+        for rows in (ODD_DOCUMENTS[3:5], ODD_DOCUMENTS[3:6]):
+            assert kept_documents(stages.redact_secrets(spark, table(spark, rows), small_dir)) == Counter(rows)
+    assert SecretLedger(spark, str(tmp_path)).entries().count() == 3
+
+
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir, items):
     inputs = []
 
@@ -123,9 +189,11 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir,
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_and_empty_tables(spark, small_dir, rows):
-    with setting(spark, SMALL_BATCHES):
-        kept = {stage: kept_documents(stage(spark, table(spark, rows), small_dir)) for stage in FILTERS}
-        first_pieces = bag(stages.pack_sequences(spark, table(spark, rows), small_dir).where("piece = 0"), "doc_id")
+    settings = spark.conf.getAll
+    kept = {stage: kept_documents(stage(spark, table(spark, rows), small_dir)) for stage in FILTERS}
+    pieces = stages.pack_sequences(spark, table(spark, rows), small_dir)
+    first_pieces = bag(pieces.where("piece = 0"), "doc_id")
+    assert spark.conf.getAll == settings and pieces.sparkSession.conf.getAll == settings | SMALL_BATCHES
     assert kept.pop(stages.keep_one_of_each_group) == Counter({row for row in rows if row[0] not in (2, 3, 8)})
     assert all(documents == Counter(rows) for documents in kept.values())
     assert first_pieces == Counter((key,) for key, _ in rows)
