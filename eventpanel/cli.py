@@ -24,6 +24,7 @@ from eventpanel.jobs.event_sample import event_sample_job
 from eventpanel.jobs.extract import extract_daily_prices
 from eventpanel.jobs.full_study import full_study_job
 from eventpanel.jobs.industry_year import (
+    industry_year_comparison_job,
     industry_year_cv_job,
     industry_year_prior_check_job,
     industry_year_response_job,
@@ -55,6 +56,7 @@ JOBS = {
     "industry-years": industry_year_response_job,
     "industry-year-scores": industry_year_scoring_job,
     "industry-year-folds": industry_year_cv_job,
+    "industry-year-compare": industry_year_comparison_job,
     "industry-year-priors": industry_year_prior_check_job,
     "cross-validate": cross_validation_job,
     "results-table": results_table_job,

@@ -16,11 +16,12 @@ from eventpanel.models.priors import MultilevelPrior
 from eventpanel.models.term_prior_check import term_prior_summary
 from eventpanel.models.terms import Term, TermModel
 from eventpanel.operators.cleaning import demean, round_numeric
+from eventpanel.operators.multiple_ols import cross_validate_regressions
 from eventpanel.operators.range_join import join_valid_at
 from eventpanel.operators.skew import join_groups
 from eventpanel.operators.validation import FOLDS, regression_metrics
-from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, with_year
-from eventpanel.response.out_of_sample import SCORE_DIGITS, TRUTH
+from eventpanel.response.events import FIRM, RETURN, SURPRISE, YEAR, response_terms, with_year
+from eventpanel.response.out_of_sample import SCORE_DIGITS, TRUTH, score_cases
 from eventpanel.runtime import materialize, scratch_folder
 from eventpanel.sample import EventStudy
 from eventpanel.sources.csv import read_csv
@@ -38,11 +39,8 @@ HELD_OUT_SCHEMA = (
 
 def industry_year_model(prior: MultilevelPrior = MultilevelPrior()) -> TermModel:
     """Per industry-year an intercept, the response to any surprise, and the further response to a negative one."""
-    terms = {
-        "intercept": Term(F.lit(1.0), prior.mu1_sd, prior.tau1_mean),
-        "slope": Term(F.col(SURPRISE), prior.mu2_sd, prior.tau2_mean),
-        "bad_news": Term(F.least(SURPRISE, F.lit(0.0)), prior.mu2_sd, prior.tau2_mean),
-    }
+    slopes = {name: Term(column, prior.mu2_sd, prior.tau2_mean) for name, column in response_terms().items()}
+    terms = {"intercept": Term(F.lit(1.0), prior.mu1_sd, prior.tau1_mean), **slopes}
     return TermModel(["industry", YEAR], terms, RETURN, prior.sigma_mean, prior.lkj_shape)
 
 
@@ -113,8 +111,7 @@ def industry_year_cv_job(
     output = output or scratch_folder(spark, "output")
     predictions = Store(spark, f"{output}/predictions")
     if refit:
-        fold = F.pmod(F.col("permno") % FOLDS + F.unix_date("ea_date"), F.lit(FOLDS)) if fold is None else fold
-        folded = _sample(_study(spark, data_dir, period)).withColumn("fold", fold.cast("int"))
+        folded = _in_folds(_sample(_study(spark, data_dir, period)), fold)
         fit = fit_terms_each_fold(folded, model or industry_year_model(), "fold").checked()
         predicted = fit.predict(demean(folded, {RETURN: TRUTH}), "fold")
         held_out = predicted.select(*EVENT_COLUMNS, "fold", "n_train", TRUTH, *PREDICTION_COLUMNS)
@@ -127,6 +124,29 @@ def industry_year_cv_job(
     return stored
 
 
+def industry_year_comparison_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
+    model: TermModel | None = None,
+    fold: Column | None = None,
+) -> DataFrame:
+    """Compare the industry-year model with each group's own least-squares fit of the same terms, out of sample.
+
+    The folds are those of :func:`industry_year_cv_job`, and both models learn and are scored on the same returns. All
+    predictions are stored. The scores are returned: the multilevel model's on all events, and both models' on the
+    events whose group occurs in another fold.
+    """
+    folded, model = _in_folds(_sample(_study(spark, data_dir, period)), fold), model or industry_year_model()
+    fit = fit_terms_each_fold(folded, model, "fold").checked()
+    own = cross_validate_regressions(folded, model.by, model.columns, model.y, "fold", list(fit.posteriors), "ols_pred")
+    both = fit.predict(materialize(own.drop("n_train")), "fold")
+    with new_version(spark, output) as version:
+        held_out = both.select(*EVENT_COLUMNS, "fold", "n_train", model.y, "ols_pred", *PREDICTION_COLUMNS)
+        return write_table(score_cases(write_table(held_out, version, "predictions"), model.y), version, "scores")
+
+
 def industry_year_prior_check_job(
     spark: SparkSession,
     data_dir: str,
@@ -147,3 +167,8 @@ def _study(spark: SparkSession, data_dir: str, period: Period) -> EventStudy:
 
 def _sample(study: EventStudy) -> DataFrame:
     return with_industry_year(study.trimmed_events, study.source("listings"))
+
+
+def _in_folds(sample: DataFrame, fold: Column | None) -> DataFrame:
+    fold = F.pmod(F.col("permno") % FOLDS + F.unix_date("ea_date"), F.lit(FOLDS)) if fold is None else fold
+    return sample.withColumn("fold", fold.cast("int"))

@@ -6,18 +6,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.operators import grouped, ols
+from eventpanel.operators import grouped, multiple_ols, ols
 from eventpanel.operators.cleaning import demean
+from eventpanel.operators.clustered import clustered_slope_tests
 from eventpanel.operators.ordered import apply_in_order
-from eventpanel.operators.validation import regression_metrics
+from eventpanel.operators.validation import FOLDS, regression_metrics
 from eventpanel.response import diagnostics, walk_forward
-from eventpanel.response.events import EVENT, FIRM, RETURN, SURPRISE, read_events, usable_events
+from eventpanel.response.events import (
+    EVENT,
+    FIRM,
+    RETURN,
+    SURPRISE,
+    YEAR,
+    read_events,
+    response_terms,
+    usable_events,
+    with_year,
+)
 from eventpanel.response.out_of_sample import TRUTH, folds_by_id, least_squares_predictions
 from eventpanel.response.single_firm import coefficient_variation, firm_lines, labelled_coefficients
 from eventpanel.response.study import ResponseStudy
 from eventpanel.sources.parquet import read_table
 
 TEST_FROM = date(2006, 1, 1)
+CLUSTERINGS = {"event": [EVENT], "firm": [FIRM], "day": ["ea_date"], "year": [YEAR], "firm_and_year": [FIRM, YEAR]}
 
 
 def ols_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +62,21 @@ def slope_t_tests(spark: SparkSession, data_dir: str, null_values: Sequence[floa
     return tests.select(FIRM, "null_value", "df", "estimate", "std_error", "statistic", "p_upper", two_sided)
 
 
+def clustered_response_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests of the pooled earnings response that let the events of a firm, a day or a year be correlated."""
+    return clustered_slope_tests(with_year(read_events(spark, data_dir)), SURPRISE, RETURN, CLUSTERINGS)
+
+
+def bad_news_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each firm's intercept, earnings response and further response to bad news, with their tests.
+
+    The last is null for a firm whose surprises all have one sign.
+    """
+    terms = response_terms()
+    fits = multiple_ols.fit_regressions(read_events(spark, data_dir), [FIRM], list(terms.values()), RETURN)
+    return multiple_ols.term_table(fits, [FIRM], list(terms))
+
+
 def sampling_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far intercepts and slopes vary when each firm is taken as a sample."""
     return coefficient_variation(firm_lines(read_events(spark, data_dir)))
@@ -104,6 +131,13 @@ def cv_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares_predictions(folds_by_id(read_events(spark, data_dir)))
 
 
+def cv_bad_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's return as predicted by its firm's responses to good and bad news in the other nine folds."""
+    folded, terms = folds_by_id(read_events(spark, data_dir)), list(response_terms().values())
+    held_out = multiple_ols.cross_validate_regressions(folded, [FIRM], terms, RETURN, "fold", range(FOLDS), "ols_pred")
+    return held_out.select(EVENT, FIRM, "fold", "n_train", RETURN, "ols_pred")
+
+
 def cv_metrics_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the out-of-fold least-squares predictions, fold by fold."""
     return regression_metrics(cv_ols(spark, data_dir), TRUTH, "ols_pred", ["fold"])

@@ -148,3 +148,69 @@ SELECT own.event_id, own.ticker, own.ea_date, count(past.x) AS n_past,
 FROM usable own LEFT JOIN usable past ON own.ticker = past.ticker AND past.ea_date < own.ea_date
 GROUP BY own.event_id, own.ticker, own.ea_date, own.x
 """
+
+# Reads a relation called scores.
+CLUSTER_SQUARES_SQL = """
+SELECT count(*) AS clusters, sum(total * total) * count(*) / nullif(count(*) - 1, 0) AS squares
+FROM (SELECT sum(score) AS total FROM scores GROUP BY {})
+"""
+
+CLUSTERED_TESTS_SQL = f"""
+WITH samples AS (SELECT 0 AS sample_id, * FROM ({USABLE_EVENTS_SQL})), line AS ({LINES_SQL}),
+scores AS (SELECT samples.*, (x - mean_x) * (y - intercept - slope * x) AS score FROM samples, line),
+firms AS ({CLUSTER_SQUARES_SQL.format("ticker")}), years AS ({CLUSTER_SQUARES_SQL.format("ea_year")}),
+ways AS (
+    SELECT 'event' AS clustering, * FROM ({CLUSTER_SQUARES_SQL.format("event_id")})
+    UNION ALL SELECT 'firm', * FROM firms
+    UNION ALL SELECT 'day', * FROM ({CLUSTER_SQUARES_SQL.format("ea_date")})
+    UNION ALL SELECT 'year', * FROM years
+    UNION ALL
+    SELECT 'firm_and_year', least(firms.clusters, years.clusters), firms.squares + years.squares - cells.squares
+    FROM firms, years, ({CLUSTER_SQUARES_SQL.format("ticker, ea_year")}) cells
+), tests AS (
+    SELECT clustering, n, clusters, clusters - 1 AS df, slope AS estimate,
+           CASE WHEN squares > 0 AND slope_error > 0 THEN sqrt(squares * (n - 1) / (n - 2)) / sxx END AS std_error,
+           estimate / std_error AS statistic
+    FROM ways, line
+)
+SELECT * EXCLUDE (df), {T_PROBABILITY_SQL} AS p_value FROM tests
+"""
+
+# Reads a relation called samples, and fits y = b0 + b1 x + b2 min(x, 0) to each of its values of sample_id. The last
+# term is first cleared of its line on x, which leaves it the squares szz.
+BAD_NEWS_FITS_SQL = """
+SELECT sample_id, count(*) AS n, avg(x) AS mean_x, if(min(x) < max(x), regr_sxx(y, x), NULL) AS sxx,
+       regr_sxy(z, x) / sxx AS z_on_x, avg(z) - z_on_x * mean_x AS mean_z,
+       if(1 - z_on_x * regr_sxy(z, x) / nullif(regr_sxx(y, z), 0) > 1e-10,
+          regr_sxx(y, z) - z_on_x * regr_sxy(z, x), NULL) AS szz,
+       (regr_sxy(y, z) - z_on_x * regr_sxy(y, x)) / szz AS b2,
+       regr_sxy(y, x) / sxx - coalesce(b2, 0) * z_on_x AS b1,
+       avg(y) - coalesce(b1, 0) * mean_x - coalesce(b2, 0) * avg(z) AS b0,
+       regr_syy(y, x) - coalesce(b1, 0) * regr_sxy(y, x) - coalesce(b2, 0) * regr_sxy(y, z) AS rss,
+       n - list_count([b0, b1, b2]) AS df,
+       if(df > 0 AND min(y) < max(y) AND rss > 1e-10 * regr_syy(y, x), rss / df, NULL) AS noise
+FROM (SELECT *, least(x, 0) AS z FROM samples) GROUP BY sample_id
+"""
+
+BAD_NEWS_COEFFICIENTS_SQL = f"""
+WITH samples AS (SELECT ticker AS sample_id, x, y FROM ({USABLE_EVENTS_SQL})), fits AS ({BAD_NEWS_FITS_SQL}), terms AS (
+    SELECT sample_id, 'intercept' AS term, n, df, b0 AS estimate,
+           sqrt(noise * (1 / n + coalesce(mean_x * mean_x / sxx, 0) + coalesce(mean_z * mean_z / szz, 0))) AS std_error
+    FROM fits
+    UNION ALL
+    SELECT sample_id, 'slope', n, df, b1, sqrt(noise * (1 / sxx + coalesce(z_on_x * z_on_x / szz, 0))) FROM fits
+    UNION ALL SELECT sample_id, 'bad_news', n, df, b2, sqrt(noise / szz) FROM fits
+)
+SELECT sample_id AS ticker, term, n, estimate, std_error, statistic, {T_PROBABILITY_SQL} AS p_value
+FROM (SELECT *, estimate / std_error AS statistic FROM terms)
+"""
+
+BAD_NEWS_PREDICTIONS_SQL = f"""
+WITH folded AS (SELECT *, ((event_id % 10 + 10) % 10)::INT AS fold FROM ({USABLE_EVENTS_SQL})), samples AS (
+    SELECT struct_pack(ticker, held_out) AS sample_id, x, y
+    FROM folded, range(10) folds(held_out) WHERE fold != held_out
+)
+SELECT event_id, ticker, fold, coalesce(n, 0) AS n_train, y AS ab_ev_ret,
+       b0 + coalesce(b1, 0) * x + coalesce(b2, 0) * least(x, 0) AS ols_pred
+FROM folded LEFT JOIN ({BAD_NEWS_FITS_SQL}) ON ticker = sample_id.ticker AND fold = sample_id.held_out
+"""

@@ -1,6 +1,6 @@
 """The event file as the models see it: one row per announcement, with a surprise and a return."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.functions.numeric import is_finite
@@ -44,6 +44,11 @@ def with_year(events: DataFrame) -> DataFrame:
     return events.withColumn(YEAR, F.year("ea_date"))
 
 
+def response_terms() -> dict[str, Column]:
+    """The predictors whose slopes are the response to any surprise, and the further response to a negative one."""
+    return {"slope": F.col(SURPRISE), "bad_news": F.least(SURPRISE, F.lit(0.0))}
+
+
 def firm_ids(firms: DataFrame) -> DataFrame:
     """The distinct tickers of a table, numbered 1..J in code-point order as ``firm_id``."""
     return row_numbers(firms.select(FIRM).distinct(), [], [FIRM], "firm_id")

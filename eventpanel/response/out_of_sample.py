@@ -54,10 +54,14 @@ def multilevel_predictions(folded: DataFrame, fit: MultilevelFit) -> DataFrame:
 
 def score_models(least_squares: DataFrame, multilevel: DataFrame) -> DataFrame:
     """Score the multilevel model on all events, and both models on the events that both predict."""
-    paired = multilevel.join(least_squares.select(EVENT, "ols_pred"), EVENT, "left")
+    return score_cases(multilevel.join(least_squares.select(EVENT, "ols_pred"), EVENT, "left"), TRUTH)
+
+
+def score_cases(paired: DataFrame, truth: str) -> DataFrame:
+    """:func:`score_models` for rows that hold both ``posterior_mean`` and ``ols_pred``, the latter perhaps null."""
     stacked = ", ".join(f"'{case}', {prediction}" for case, prediction in CASES.items())
-    cases = paired.selectExpr(TRUTH, f"stack({len(CASES)}, {stacked}) AS (model_case, prediction)")
+    cases = paired.selectExpr(truth, f"stack({len(CASES)}, {stacked}) AS (model_case, prediction)")
     # A row without a prediction is not scored, but it keeps its case in the table if there are no events.
     always = local_table(paired.sparkSession, [{"model_case": case} for case in CASES])
-    scores = regression_metrics(stack_tables(cases, always), TRUTH, "prediction", ["model_case"])
+    scores = regression_metrics(stack_tables(cases, always), truth, "prediction", ["model_case"])
     return round_numeric(scores, SCORE_DIGITS)

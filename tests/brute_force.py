@@ -195,3 +195,20 @@ def draws_from_a_grid(events, firms, count=40_000):
         pull = weighted[:, :, 2] - np.matvec(weighted[:, :, :2], means)
         lines.append(means + np.matvec(roots[chosen], normal(np.matvec(covariance, pull), covariance)))
     return tau2[chosen], np.stack(lines, axis=1)
+
+
+def dense_fit(predictors, y):
+    """Least-squares coefficients and their errors, intercept first, with NaN for a column that adds no rank."""
+    means, kept = predictors.mean(axis=0), [0]
+    design = np.column_stack([np.ones(len(y)), predictors - means])
+    for column in range(1, design.shape[1]):
+        if np.linalg.matrix_rank(design[:, [*kept, column]], tol=1e-8) > len(kept):
+            kept.append(column)
+    inverse, uncentre = np.linalg.pinv(design[:, kept]), np.eye(len(kept))
+    uncentre[0, 1:] = -means[np.array(kept[1:], int) - 1]
+    rss, df = np.sum((y - design[:, kept] @ inverse @ y) ** 2), len(y) - len(kept)
+    coefficients, errors = np.full((2, design.shape[1]), np.nan)
+    coefficients[kept] = uncentre @ (inverse @ y)
+    if df and rss > 1e-18:
+        errors[kept] = np.linalg.norm(uncentre @ inverse, axis=1) * np.sqrt(rss / df)
+    return coefficients, errors

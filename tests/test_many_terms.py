@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventpanel.jobs.event_sample_sql import EVENT_SAMPLE_SQL
 from eventpanel.jobs.industry_year import (
+    industry_year_comparison_job,
     industry_year_cv_job,
     industry_year_model,
     industry_year_prior_check_job,
@@ -27,7 +28,7 @@ from eventpanel.response.events import FIRM, RETURN, SURPRISE, read_events
 from eventpanel.sources.csv import read_csv
 from eventpanel.sources.parquet import check_tables
 from eventpanel.sources.store import Store
-from tests.brute_force import assert_close_to_posterior, describe
+from tests.brute_force import assert_close_to_posterior, dense_fit, describe
 from tests.support import assert_same_rows, run_sql
 from tests.test_multilevel import statistics
 
@@ -250,3 +251,19 @@ def test_every_event_is_held_out_once_and_scoring_can_restart(spark, small_dir,
     scores = len(again), errors.abs().mean(), (errors**2).mean() ** 0.5, again.posterior_mean.corr(again.ret_dm) ** 2
     written = read_csv(spark, Store(spark, tmp_path / "scores").current().path("scores")).collect()
     assert written == [pytest.approx(scores, abs=5.1e-5)]
+
+
+def test_pooling_beats_the_groups_own_fits_out_of_sample(spark, small_dir, tmp_path):
+    scores = {row.model_case: row for row in industry_year_comparison_job(spark, small_dir, str(tmp_path)).collect()}
+    rows = read_csv(spark, Store(spark, tmp_path).current().path("predictions")).toPandas()
+    design = np.column_stack([rows.earn_surp, rows.earn_surp.clip(upper=0)])
+    for at, row in rows.iterrows():
+        train = (rows.industry == row.industry) & (rows.ea_year == row.ea_year) & (rows.fold != row.fold)
+        assert row.n_train == train.sum()
+        if train.any():
+            coefficients, _ = dense_fit(design[train], rows.ab_ev_ret[train].to_numpy())
+            assert row.ols_pred == pytest.approx(np.nansum(coefficients * [1, *design[at]]), rel=1e-6)
+    errors = (rows.ols_pred - rows.ab_ev_ret).dropna()
+    assert scores["Bayes (Full sample)"].n == len(rows) == run_sql(small_dir, EVENT_SAMPLE_SQL).num_rows
+    assert scores["OLS"].n == scores["Bayes (OLS sample)"].n == len(errors) == (rows.n_train > 0).sum()
+    assert scores["Bayes (OLS sample)"].rmse < scores["OLS"].rmse == pytest.approx((errors**2).mean() ** 0.5, abs=1e-4)

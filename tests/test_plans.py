@@ -34,6 +34,9 @@ def plan_of(df):
         least_squares.ols_by_firm,
         least_squares.likelihood_profile,
         least_squares.cv_ols,
+        least_squares.bad_news_by_firm,
+        least_squares.cv_bad_news,
+        least_squares.clustered_response_tests,
         bayes.firm_effects_known_population,
         draws.noncentred_firm_effects,
     ],

@@ -72,6 +72,9 @@ STATED_IN_SQL = {
     least_squares.ols_by_year: least_squares_sql.YEARLY_SLOPES_SQL,
     least_squares.ols_fitted_values: least_squares_sql.FITTED_VALUES_SQL,
     least_squares.slope_t_tests: least_squares_sql.SLOPE_TESTS_SQL,
+    least_squares.clustered_response_tests: least_squares_sql.CLUSTERED_TESTS_SQL,
+    least_squares.bad_news_by_firm: least_squares_sql.BAD_NEWS_COEFFICIENTS_SQL,
+    least_squares.cv_bad_news: least_squares_sql.BAD_NEWS_PREDICTIONS_SQL,
     least_squares.sampling_variation: least_squares_sql.SAMPLING_VARIATION_SQL,
     least_squares.coefficients_wide: least_squares_sql.LABELLED_COEFFICIENTS_SQL,
     least_squares.likelihood_profile: least_squares_sql.LIKELIHOOD_PROFILE_SQL,
