@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Row
 
+from eventpanel.models.batches import rows_per_batch
 from eventpanel.models.panel import Forms, Panel
 from eventpanel.models.priors import MultilevelPrior, TrendPrior
 from eventpanel.models.randomness import keyed_normals
@@ -28,9 +29,6 @@ RATIOS = 3
 # Points beyond these bounds on a log scale or an atanh correlation have no mass, and would overflow.
 POINT_BOUNDS = np.array([30.0, 30.0, 8.0, 30.0, 8.0, 30.0])
 
-# Points are factored in runs of about this many matrix entries.
-ENTRIES_PER_RUN = 1 << 19
-
 
 class Population(NamedTuple):
     """Joint draws. ``coefficients`` holds the mean intercept, then the mean slope or the slope of each period."""
@@ -247,7 +245,7 @@ def _at_points(
 
     def finish(fit: int, first: int, forms: Forms) -> np.ndarray:
         start, stop = np.searchsorted(places[fit], [first, first + len(forms.log_volume)], sorter=orders[fit])
-        step = max(ENTRIES_PER_RUN // forms.quadratic[0].size, 1)
+        step = rows_per_batch(2 * forms.quadratic[0].size)
         runs = [orders[fit][at : min(at + step, stop)] for at in range(start, stop, step)]
         results = [compute(fit, rows, Forms(*[part[places[fit][rows] - first] for part in forms])) for rows in runs]
         return np.concatenate([np.zeros(0), *map(np.ravel, results)])
