@@ -50,3 +50,45 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         lists = lists.combine_chunks()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def packed_lists(offsets: np.ndarray | list[int], values: np.ndarray) -> pa.BinaryArray:
+    """Lists of integers as byte strings, which the JVM copies whole where it would convert an array value by value.
+
+    All values take the fewest bytes that the largest needs, and each string starts with that width.
+    """
+    offsets, reach = np.asarray(offsets), max(int(values.max(initial=0)), ~int(values.min(initial=0)))
+    width = next(size for size in (1, 2, 4, 8) if reach.bit_length() < 8 * size)
+    data = np.insert(values.astype(f"<i{width}", copy=False), offsets[:-1], width)
+    return binary_array((offsets + np.arange(len(offsets))) * width, data).cast(pa.binary())
+
+
+def unpacked_lists(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the offsets of :func:`packed_lists`, whose widths may differ."""
+    lists = [np.frombuffer(data, f"<i{data[0]}")[1:] for data in (one.as_buffer() for one in packed)]
+    return np.concatenate([np.empty(0, np.int64), *lists]), offsets_of([len(values) for values in lists])
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit integers in ascending order, and where each came from.
+
+    A plain sort is much faster than ``argsort``, so the places ride along in the lowest bits. Values that differ in
+    those bits only are rare among hashes, and a second sort puts them right.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    places = hashes & ~low_bits
+    places |= np.arange(len(hashes))
+    places.sort()
+    places &= low_bits
+    ordered = hashes[places]
+    if np.all(ordered[:-1] <= ordered[1:]):
+        return ordered, places
+    settled = np.argsort(ordered, kind="stable")
+    return ordered[settled], places[settled]
+
+
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    edges = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=edges[1:-1])
+    return np.flatnonzero(edges)

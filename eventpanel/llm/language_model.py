@@ -6,7 +6,7 @@ its 64-bit hash. Words are those of :func:`~eventpanel.llm.texts.split_words`, a
 
 Documents are handled in blocks of a few megabytes, which pre-aggregate their n-grams. A block thus sends an n-gram
 once however common it is, and no partition is hot. What one block sends to one partition travels in a single row, as
-the arrays ``keys`` and ``counts``, and the answer is an array of counts in the same order.
+the packed lists ``keys`` and ``counts``, and the answer is such a list of counts in the same order.
 
 Blocks and partitions both grow with the corpus, so no block sends to more than a fixed number of ranges of hashes.
 Where there are more partitions than that, *relays* stand between: each merges what a group of blocks sends to one
@@ -16,7 +16,7 @@ range, asks about it as a block would, and hands the answers back. The rows thus
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.llm.arrays import flat_values, list_array, owners, ranges
+from eventpanel.llm.arrays import list_array, owners, packed_lists, ranges, run_offsets, sort_hashes, unpacked_lists
 from eventpanel.llm.texts import BLOCK_BYTES, LARGE_ROWS, ids_and_bytes, split_words, text_blocks
 from eventpanel.runtime import materialize, prompt_shuffle_cleanup, shuffle_partitions
 
@@ -35,9 +35,10 @@ WORDS_PER_PARTITION = 1_500_000
 FAN_OUT = 4_096
 
 BLOCK_SCHEMA = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, words binary"
-NGRAM_SCHEMA = "partition int, block long, keys array<long>, counts array<long>"
-COUNT_SCHEMA = "partition int, keys array<long>, counts array<long>"
-MATCH_SCHEMA = "partition int, block long, counts array<long>"
+NGRAM_SCHEMA = "partition int, block long, keys binary, counts binary"
+COUNT_SCHEMA = "partition int, keys binary, counts binary"
+MODEL_SCHEMA = "partition int, keys array<long>, counts array<long>"
+MATCH_SCHEMA = "partition int, block long, counts binary"
 SCORE_SCHEMA = "doc_id long, n_words long, log_score double, matches array<long>"
 
 # The multipliers of the SplitMix64 finaliser.
@@ -61,7 +62,7 @@ def count_ngrams(
     """Count all n-grams of 1 to ``order`` words. Nothing is pruned, and a repeated row counts each time."""
     blocks, n_words = _word_blocks(docs, BLOCK_BYTES)
     route = _route(docs, n_words, words_per_partition, fan_out)
-    tables = [materialize(_count_table(_hops(blocks, size, route)[-1])) for size in range(1, order + 1)]
+    tables = [materialize(_as_arrays(_count_table(_hops(blocks, size, route)[-1]))) for size in range(1, order + 1)]
     return NgramCounts(tables, n_words)
 
 
@@ -149,27 +150,55 @@ def _route(docs: DataFrame, n_words: int, words_per_partition: int, fan_out: int
     return route
 
 
-def _ngram_keys(blocks: pa.RecordBatch | pa.Table, row: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a block's n-grams of ``size`` words, and for each word whether one of them ends there."""
-    planes = np.frombuffer(blocks["words"][row].as_buffer(), np.uint8).reshape(4, -1)
-    words = np.frombuffer(blocks["vocabulary"][row].as_buffer(), "<u8")[np.frombuffer(planes.T.tobytes(), "<i4")]
-    keys = words
-    for _ in range(size - 1):
-        for multiplier in MIX:
-            keys = (keys ^ keys >> np.uint64(30)) * multiplier
-        keys = np.roll(keys, 1) + words
-    complete = ranges(0, blocks["lengths"][row].values.to_numpy()) >= size - 1
-    return keys.view(np.int64)[complete], complete
+class _BlockWords:
+    """The words of one stored block."""
+
+    def __init__(self, blocks: pa.RecordBatch | pa.Table, row: int) -> None:
+        planes = np.frombuffer(blocks["words"][row].as_buffer(), np.uint8).reshape(4, -1)
+        self.ids = np.stack(list(planes), axis=1).view("<i4").ravel()
+        self.vocabulary = np.frombuffer(blocks["vocabulary"][row].as_buffer(), "<i8")
+        self.lengths = blocks["lengths"][row].values.to_numpy()
+
+    @cached_property
+    def positions(self) -> np.ndarray:
+        """Each word's place in its document, from 1."""
+        return ranges(1, self.lengths)
+
+    def distinct_ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending hashes of the n-grams of ``size`` words, and how often each occurs."""
+        if size == 1:
+            return _sum_by_key(self.vocabulary, np.bincount(self.ids))
+        return np.unique(self._hashes(size), return_counts=True)
+
+    def by_word(self, size: int, values: np.ndarray) -> np.ndarray:
+        """Given a value for each of the :meth:`distinct_ngrams`, that of the one ending at each word; 0 without one."""
+        ordered, places = sort_hashes(self.vocabulary if size == 1 else self._hashes(size))
+        dealt = np.empty(len(places), np.int64)
+        dealt[places] = np.repeat(values, np.diff(run_offsets(ordered)))
+        if size == 1:
+            return dealt[self.ids]
+        ending = np.zeros(len(self.ids), np.int64)
+        ending[self.positions >= size] = dealt
+        return ending
+
+    def _hashes(self, size: int) -> np.ndarray:
+        """The hash of every n-gram that lies inside one document, in the order of the text."""
+        keys = words = self.vocabulary.view(np.uint64)[self.ids]
+        for following in range(1, size):
+            for multiplier in MIX:
+                keys = (keys ^ keys >> np.uint64(30)) * multiplier
+            keys = keys[:-1] + words[following:]
+        return keys.view(np.int64)[self.positions[size - 1 :] >= size]
 
 
 def _by_partition(keys: np.ndarray, counts: np.ndarray, partitions: int) -> dict[str, pa.Array]:
     """Ascending keys and their counts, in one row for each range of hashes that holds any."""
     numbers = ((keys >> 32) + (1 << 31)) * partitions >> 32
-    offsets = np.flatnonzero(np.diff(numbers, prepend=-1, append=partitions))
+    offsets = run_offsets(numbers)
     return {
         "partition": pa.array(numbers[offsets[:-1]], pa.int32()),
-        "keys": list_array(offsets, keys),
-        "counts": list_array(offsets, counts),
+        "keys": packed_lists(offsets, keys),
+        "counts": packed_lists(offsets, counts),
     }
 
 
@@ -184,12 +213,11 @@ def _hops(blocks: DataFrame, size: int, route: list[int]) -> list[DataFrame]:
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                keys, _ = _ngram_keys(batch, row, size)
-                yield _sent(batch["block"][row], *np.unique(keys, return_counts=True), route[0])
+                yield _sent(batch["block"][row], *_BlockWords(batch, row).distinct_ngrams(size), route[0])
 
     def merged(relayed: DataFrame, partitions: int) -> DataFrame:
         def merge(rows: pa.Table) -> pa.Table:
-            return pa.table(_sent(rows["relay"][0], *_sum_by_key(rows["keys"], rows["counts"]), partitions))
+            return pa.table(_sent(rows["relay"][0], *_sum_of_rows(rows["keys"], rows["counts"]), partitions))
 
         return relayed.groupBy("relay").applyInArrow(merge, NGRAM_SCHEMA)
 
@@ -207,9 +235,10 @@ def _handed_back(answers: DataFrame, hops: list[DataFrame]) -> DataFrame:
     """Pass the partitions' answers back through the relays to the blocks."""
 
     def share_out(asked: pa.Table, answered: pa.Table) -> pa.Table:
-        (keys, offsets), (counts, _) = flat_values(asked["keys"]), flat_values(answered.sort_by("partition")["counts"])
+        keys, offsets = unpacked_lists(asked["keys"])
+        counts, _ = unpacked_lists(answered.sort_by("partition")["counts"])
         found = counts[np.unique(keys, return_inverse=True)[1]]
-        return asked.select(["partition", "block"]).append_column("counts", list_array(offsets, found))
+        return asked.select(["partition", "block"]).append_column("counts", packed_lists(offsets, found))
 
     for relayed in reversed(hops):
         answers = relayed.groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(share_out, MATCH_SCHEMA)
@@ -220,26 +249,40 @@ def _count_table(ngrams: DataFrame) -> DataFrame:
     """Sum the blocks' counts by key."""
 
     # It takes the block's number too, so that it and the join read the very same shuffle.
-    @F.arrow_udf("struct<keys: array<long>, counts: array<long>>")
+    @F.arrow_udf("struct<keys: binary, counts: binary>")
     def total(_blocks: pa.Array, keys: pa.Array, counts: pa.Array) -> pa.Scalar:
-        columns = [list_array([0, len(values)], values) for values in _sum_by_key(keys, counts)]
+        columns = [packed_lists([0, len(values)], values) for values in _sum_of_rows(keys, counts)]
         return pa.StructArray.from_arrays(columns, ["keys", "counts"])[0]
 
     summed = ngrams.groupBy("partition").agg(total("block", "keys", "counts").alias("table"))
     return summed.select("partition", "table.*")
 
 
-def _sum_by_key(key_lists: pa.Array, count_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _sum_of_rows(key_lists: pa.Array, count_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _sum_by_key(unpacked_lists(key_lists)[0], unpacked_lists(count_lists)[0])
+
+
+def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of each one's counts."""
-    (keys, _), (counts, _) = flat_values(key_lists), flat_values(count_lists)
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+    ordered, places = sort_hashes(keys)
+    firsts = run_offsets(ordered)[:-1]
+    return ordered[firsts], np.add.reduceat(counts[places], firsts)
+
+
+def _as_arrays(table: DataFrame) -> DataFrame:
+    """A count table whose keys and counts SQL can read."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (keys, offsets), (counts, _) = unpacked_lists(batch["keys"]), unpacked_lists(batch["counts"])
+            lists = {"keys": list_array(offsets, keys), "counts": list_array(offsets, counts)}
+            yield pa.record_batch({"partition": batch["partition"], **lists})
+
+    return table.mapInArrow(unpack, MODEL_SCHEMA)
 
 
 def _repartitioned(table: DataFrame, partitions: int) -> DataFrame:
-    """A count table cut for another number of partitions, of which each may then have several rows."""
+    """A model's table cut for another number of partitions, of which each may then have several rows."""
 
     def recut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,15 +296,18 @@ def _join_counts(ngrams: DataFrame, table: DataFrame) -> DataFrame:
     """A left join on the key, partition by partition: the table's count of each n-gram, or 0."""
 
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        wanted, offsets = flat_values(asked["keys"])
-        # The table's rows cover separate ranges of keys, so ordering the rows orders all keys.
-        known = known.take(np.argsort([keys[0].as_py() for keys in known["keys"]]))
-        (keys, _), (counts, _) = flat_values(known["keys"]), flat_values(known["counts"])
-        found = np.zeros(len(wanted), np.int64)
+        asked_keys, offsets = unpacked_lists(asked["keys"])
+        if len(known) > 1:
+            # The table's rows cover separate ranges of keys, so ordering the rows orders all keys.
+            keys, starts = unpacked_lists(known["keys"])
+            known = known.take(np.argsort(keys[starts[:-1]]))
+        (keys, _), (counts, _) = unpacked_lists(known["keys"]), unpacked_lists(known["counts"])
+        found = np.zeros(len(asked_keys), np.int64)
         if len(keys):
+            wanted, origins = sort_hashes(asked_keys)
             places = np.searchsorted(keys[:-1], wanted)
-            found = counts[places] * (keys[places] == wanted)
-        return asked.select(["partition", "block"]).append_column("counts", list_array(offsets, found))
+            found[origins] = counts[places] * (keys[places] == wanted)
+        return asked.select(["partition", "block"]).append_column("counts", packed_lists(offsets, found))
 
     return ngrams.groupBy("partition").cogroup(table.groupBy("partition")).applyInArrow(look_up, MATCH_SCHEMA)
 
@@ -277,17 +323,19 @@ class _Backoff:
 
     def score_block(self, block: pa.Table, matches: pa.Table) -> pa.Table:
         """The scores of one block's documents, given the counts of all its distinct n-grams."""
-        lengths = block["lengths"][0].values.to_numpy()
-        longest = np.zeros(lengths.sum(), np.int64)
+        words = _BlockWords(block, 0)
+        lengths, longest = words.lengths, np.zeros(len(words.ids), np.int64)
         contexts = np.full(len(longest), float(max(self.n_words - self.left_out, 1)))
         frequencies = 1 / contexts
         for size in range(1, self.order + 1):
-            counts = self._counts_by_word(block, matches, size)
+            answers = matches.filter(matches["size"].to_numpy() == size).sort_by("partition")
+            counts = words.by_word(size, unpacked_lists(answers["counts"])[0] - self.left_out)
             seen = counts > 0
-            frequencies[seen], longest[seen] = counts[seen] / np.maximum(contexts, counts)[seen], size
+            np.divide(counts, np.maximum(contexts, counts), out=frequencies, where=seen)
+            np.maximum(longest, seen * size, out=longest)
             contexts = np.roll(counts, 1)
 
-        given_up = np.minimum(ranges(1, lengths), self.order) - longest
+        given_up = np.minimum(words.positions, self.order) - longest
         text, cells = owners(lengths), len(lengths) * (self.order + 1)
         log_scores = np.bincount(text, np.log(frequencies) + given_up * math.log(self.factor), minlength=len(lengths))
         tallies = np.bincount(text * (self.order + 1) + longest, minlength=cells)
@@ -300,15 +348,6 @@ class _Backoff:
             }
         )
 
-    def _counts_by_word(self, block: pa.Table, matches: pa.Table, size: int) -> np.ndarray:
-        """The count of the n-gram that ends at each word; 0 where the document has too few words so far."""
-        keys, complete = _ngram_keys(block, 0, size)
-        answers = matches.filter(matches["size"].to_numpy() == size).sort_by("partition")
-        by_ascending_key, _ = flat_values(answers["counts"])
-        counts = np.zeros(len(complete), np.int64)
-        counts[complete] = by_ascending_key[np.unique(keys, return_inverse=True)[1]] - self.left_out
-        return counts
-
 
 def _sum_scores(blocks: DataFrame, matched: Callable[[int], DataFrame], backoff: _Backoff) -> DataFrame:
     """Bring the counts back to their blocks, and sum by document.
