@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cached_property
 from typing import Any
@@ -32,6 +32,9 @@ SESSION_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
+# For each changed setting its old value, followed by the values of the open blocks.
+_changed_settings: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -118,18 +121,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Change settings of the session for the length of the block.
+
+    Blocks of concurrent actions may end in any order: a setting has its old value again when the last of them does.
+    """
+    with ExitStack() as changes:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            changes.enter_context(_changed_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _settings_lock:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _changed_settings.setdefault((spark, key), {None: before})
+        values[block] = value
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _settings_lock:
+            del values[block]
+            if len(values) == 1:
+                del _changed_settings[spark, key]
+            *_, latest = values.values()
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
 
 
 def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:

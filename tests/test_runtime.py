@@ -1,15 +1,16 @@
-"""Scratch space, reports and the signature of input files."""
+"""Scratch space, settings, reports and the signature of input files."""
 
 import logging
 import os
 import subprocess
 import sys
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from eventpanel.reporting import report_table
-from eventpanel.runtime import warehouse_scratch
+from eventpanel.runtime import session_settings, warehouse_scratch
 from eventpanel.sources.parquet import files_signature
 from tests.support import write_tables
 
@@ -22,6 +23,19 @@ def test_scratch_space_is_never_on_one_machine_of_several():
             warehouse_scratch(master, "file:/data/warehouse")
 
 
+@pytest.mark.parametrize("before", [{}, {"spark.eventpanel.example": "old"}])
+def test_a_setting_comes_back_when_the_last_of_overlapping_blocks_ends(spark, before):
+    key = "spark.eventpanel.example"
+    with session_settings(spark, before), ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_settings(spark, {key: "first"}))
+        second.enter_context(session_settings(spark, {key: "second"}))
+        first.close()
+        assert spark.conf.get(key, None) == "second"
+        second.close()
+        assert spark.conf.get(key, None) == before.get(key)
+    assert spark.conf.get(key, None) is None
+
+
 def test_reports_are_printed_when_logging_is_not_set_up():
     script = "from eventpanel.reporting import log; log.info('a finding')"
     run = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=Path(__file__).parents[1])
