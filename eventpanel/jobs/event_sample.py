@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
-from eventpanel.jobs.output import new_version, write_tables
+from eventpanel.jobs.output import new_version, write_table
 from eventpanel.reporting import report_table
 from eventpanel.runtime import concurrently
 from eventpanel.sample import EventStudy
@@ -35,12 +35,14 @@ def split_adjusted_event_sample(
 def write_event_sample(study: EventStudy, version: Version) -> DataFrame:
     """Write the sample as gzip Parquet, and two checks on it as CSV and to the log."""
     spark = study.counted_surprises.sparkSession
-    checks = {"missing_in_actuals": study.missing_in_actuals, "forecast_errors": study.forecast_errors}
-    sample, written = concurrently(
+
+    def write_check(name: str, table: DataFrame) -> None:
+        report_table(name.replace("_", " "), write_table(table, version, name))
+
+    sample, *_ = concurrently(
         spark,
         lambda: write_parquet(study.sample(), version.path("event_sample.parquet"), compression="gzip"),
-        lambda: write_tables(spark, version, checks),
+        lambda: write_check("missing_in_actuals", study.missing_in_actuals()),
+        lambda: write_check("forecast_errors", study.forecast_errors()),
     )
-    for name, table in written.items():
-        report_table(name.replace("_", " "), table)
     return sample

@@ -35,8 +35,10 @@ def filings_by_ticker(filings: DataFrame, links: MeasuredTable, period: Period)
         .where("first = last")
         .select(*quarter, "first.rdq", "first.ceqq")
     )
-    counted_links = count_copies(links.rows.select("gvkey", "liid", "ticker", *SPAN_BOUNDS))
-    matches = join_valid_at(unambiguous, counted_links, ["gvkey"], "datadate", ALL_SPANS, links.may_be_crowded("gvkey"))
+    spans, crowded = links.rows.select("gvkey", "liid", "ticker", *SPAN_BOUNDS), links.may_be_crowded("gvkey")
+    # Merging repeated links takes a shuffle, which pays only if a company can have many.
+    counted_links = count_copies(spans) if crowded else spans.withColumn("copies", F.lit(1))
+    matches = join_valid_at(unambiguous, counted_links, ["gvkey"], "datadate", ALL_SPANS, crowded)
     settled = resolve_ambiguous(matches.drop(*SPAN_BOUNDS), quarter, F.col("liid") == MAIN_ISSUE, weight="copies")
     return settled.select("ticker", F.col("datadate").alias("pends"), "rdq", "ceqq").distinct()
 

@@ -46,12 +46,12 @@ def event_consensus(fresh: DataFrame, counts: dict[str, Column] | None = None, s
     return median_forecast(fresh, ANNOUNCEMENT, sums, spread).select(*ANNOUNCEMENT, "median_fcast_eps", *counts)
 
 
-def event_days(consensus: DataFrame, panel: DataFrame) -> DataFrame:
+def event_days(announcements: DataFrame, panel: DataFrame) -> DataFrame:
     """The panel's rows that hold an announcement's prior price or its window return, from one pass over the panel."""
     # A row is labelled with the day that its window belongs to, so the day of the price is sought by its label too.
     price_label = add_business_days("ea_date", PRICE_OFFSET - EVENT_WINDOW[1])
     labels = F.explode(F.array(next_business_day("ea_date"), price_label)).alias("ea_match_date")
-    return on_days(counted_window_returns(panel), consensus.select("permno", labels), "ea_match_date")
+    return on_days(counted_window_returns(panel), announcements.select("permno", labels), "ea_match_date")
 
 
 def counted_surprises(consensus: DataFrame, days: DataFrame) -> DataFrame:

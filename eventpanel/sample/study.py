@@ -79,7 +79,7 @@ class EventStudy:
     @built_once
     def counted_announcements(self) -> DataFrame:
         """Reported earnings under their securities."""
-        return actuals.counted_announcements(self.dated_actuals, self._links)
+        return materialize(actuals.counted_announcements(self.dated_actuals, self._links))
 
     @built_once
     def latest_forecasts(self) -> DataFrame:
@@ -102,7 +102,7 @@ class EventStudy:
     @built_once
     def event_days(self) -> DataFrame:
         """The prices and window returns that the announcements need. This is the only shuffle of the daily table."""
-        return events.event_days(*self._together(lambda: self.consensus, lambda: self.counted_panel))
+        return events.event_days(*self._together(lambda: self.counted_announcements, lambda: self.counted_panel))
 
     @built_once
     def counted_surprises(self) -> DataFrame:
@@ -212,8 +212,9 @@ class EventStudy:
 
     @built_once
     def _surprises(self) -> MeasuredTable:
-        days, rows = self.event_days, F.zeroifnull(F.sum("copies"))
-        return MeasuredTable(events.counted_surprises(self.consensus, days), totals={"rows": rows})
+        """The forecasts and the daily prices, the two large tables, are reduced side by side and meet only here."""
+        surprises = events.counted_surprises(*self._together(lambda: self.consensus, lambda: self.event_days))
+        return MeasuredTable(surprises, totals={"rows": F.zeroifnull(F.sum("copies"))})
 
     @built_once
     def _untrimmed(self) -> MeasuredTable:

@@ -14,8 +14,9 @@ from eventpanel.operators.measured import MeasuredTable
 from eventpanel.operators.skew import repeat_rows
 from eventpanel.operators.summaries import measured_null_profile, missing_counts, null_profile
 from eventpanel.plans.prices_sql import DAILY_PANEL_SQL
-from eventpanel.sample import prices
+from eventpanel.sample import EventStudy, prices
 from eventpanel.sources.bucketed import read_bucketed, write_bucketed
+from eventpanel.sources.parquet import read_table
 from eventpanel.sources.store import Store
 from tests.support import assert_same_rows, run_sql, setting
 from tests.test_plans import NO_BROADCASTS, plan_of
@@ -58,6 +59,14 @@ def test_the_event_sample_takes_at_most_sixty_jobs(spark, medium_dir):
     assert 20 < jobs_run_by(spark, lambda: event_sample_job(spark, medium_dir), "event sample") <= 60
 
 
+def test_the_daily_prices_do_not_wait_for_the_forecasts(spark, small_dir):
+    def without_forecasts(name):
+        table = read_table(spark, small_dir, name)
+        return table.select() if name == "forecasts" else table
+
+    assert EventStudy(without_forecasts).event_days.count() > 0
+
+
 def test_buckets_outlive_the_catalog(spark, tmp_path):
     rows, path = spark.range(100).selectExpr("id % 7 AS `the key`", "-id AS day"), str(tmp_path / "it's here")
     with pytest.raises(FileNotFoundError):
