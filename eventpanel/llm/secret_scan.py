@@ -9,6 +9,7 @@ secrets themselves. Everything here is a DataFrame expression; no Python runs on
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from eventpanel.sources.store import Store
 PLACEHOLDER = "[SECRET]"
 # The tag of a version that holds the entries of all those before it.
 WHOLE = "whole"
+# Such a version has a folder for each ``prefix`` of its blobs, of up to this many hexadecimal digits.
+MAX_PREFIX_DIGITS = 4
 ENTRY_SCHEMA = (
     "blob binary, rule_versions array<string>, spans array<struct<rule_version: string, start: int, end: int>>"
 )
@@ -97,22 +100,37 @@ class SecretLedger:
 
     def entries(self) -> DataFrame:
         """One row for each blob and scan of it: the ``rule_versions`` applied, and their ``spans``, null if none."""
-        paths = []
-        for version in self._store.versions():
-            paths.append(version.path("entries"))
-            if version.tag == WHOLE:
-                break
-        if not paths:
-            return self._spark.range(0).select(F.lit(None).cast(f"struct<{ENTRY_SCHEMA}>").alias("no")).select("no.*")
-        return self._spark.read.schema(ENTRY_SCHEMA).parquet(*paths)
+        return self._entries()
 
-    def compact(self) -> None:
-        """Merge all scans into a version with one entry per blob. Earlier versions are no longer read, and may go."""
+    def compact(self, prefix_digits: int = 2) -> None:
+        """Merge all scans into a version with one entry per blob. Earlier versions are no longer read, and may go.
+
+        Entries are filed under the first ``prefix_digits`` of their blob, and a later scan opens only the folders of
+        the blobs that it is given. Each further digit makes sixteen times as many folders.
+        """
+        if not 1 <= prefix_digits <= MAX_PREFIX_DIGITS:
+            raise ValueError(f"a prefix has 1 to {MAX_PREFIX_DIGITS} digits")
         applied, spans = (F.flatten(F.collect_list(column)) for column in ("rule_versions", "spans"))
         merged = self.entries().groupBy("blob").agg(applied.alias("rule_versions"), spans.alias("spans"))
         merged = merged.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
+        filed = merged.select("*", _prefix(prefix_digits)).hint("rebalance", "prefix")
         with self._store.writing(WHOLE) as version:
-            merged.write.parquet(version.path("entries"))
+            filed.write.partitionBy("prefix").parquet(version.path("entries"))
+
+    def _entries(self, blobs: DataFrame | None = None) -> DataFrame:
+        """All entries, but for the folders of a compacted version that can hold none of the ``blobs``."""
+        scans, parts = [], []
+        for version in self._store.versions():
+            if version.tag == WHOLE:
+                filed = self._spark.read.schema(f"{ENTRY_SCHEMA}, prefix string").parquet(version.path("entries"))
+                parts.append((filed if blobs is None else filed.where(_may_hold(blobs))).drop("prefix"))
+                break
+            scans.append(version.path("entries"))
+        if scans:
+            parts.append(self._spark.read.schema(ENTRY_SCHEMA).parquet(*scans))
+        if not parts:
+            return self._spark.range(0).select(F.lit(None).cast(f"struct<{ENTRY_SCHEMA}>").alias("no")).select("no.*")
+        return reduce(DataFrame.union, parts)
 
     def _update(self, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The entries that the blobs of ``versions`` had already, and those that scanning them adds."""
@@ -138,7 +156,7 @@ class SecretLedger:
         if self._store.latest() is None:
             return self.entries(), blobs.withColumn("rule_versions", self._versions())
         keyed = blobs.withColumn("blob", F.col("holder.blob"))
-        known = materialize(split_by_keys(self.entries(), keyed, "blob")[0])
+        known = materialize(split_by_keys(self._entries(keyed), keyed, "blob")[0])
         seen = known.groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         lacking = F.coalesce(F.array_except(self._versions(), "seen"), self._versions()).alias("rule_versions")
         return known, materialize(keyed.join(seen, "blob", "left").select(*blobs.columns, lacking))
@@ -161,6 +179,17 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+def _prefix(digits: int) -> Column:
+    return F.substring(F.hex("blob"), 1, digits).alias("prefix")
+
+
+def _may_hold(blobs: DataFrame) -> Column:
+    """Whether a ``prefix``, of any length or none, starts one of the ``blobs``. At most 65,536 are collected."""
+    longest = [row.prefix for row in blobs.select(_prefix(MAX_PREFIX_DIGITS)).distinct().collect()]
+    starts = sorted({prefix[:digits] for prefix in longest for digits in range(1, MAX_PREFIX_DIGITS + 1)})
+    return F.expr(f"prefix IS NULL OR prefix IN ({', '.join(map(repr, starts)) or 'NULL'})")
+
+
 def _distinct_blobs(addresses: DataFrame) -> DataFrame:
     """Each blob's number of ``rows``, and a ``holder`` with its ``count`` of those."""
     best = F.min(F.struct("count", "doc_id")).alias("best")
