@@ -55,9 +55,9 @@ def usable_events(folder):
     return events[np.isfinite(events.earn_surp) & np.isfinite(events.ab_ev_ret)]
 
 
-def run_sql(folder, sql):
+def run_sql(folder, sql, other_tables=()):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in [*SCHEMAS, *other_tables]:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
         return pa.table(connection.sql(sql))
 
