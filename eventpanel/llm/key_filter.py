@@ -2,40 +2,43 @@
 
 What a stage learns about a corpus is a narrow table, and joining it back would shuffle every text. A Bloom filter
 (Bloom, 1970) tells most rows where they lie that the table does not concern them, and an exact join settles the rest.
+
+A filter has a bounded size, so the corpus's files are dealt into as many *waves* as the keys need filters. A wave's
+filter holds only the keys that occur in its files, and the wave opens no others.
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventpanel.runtime import materialize, scratch_folder
+from eventpanel.sources.files import remove_on_exit
+
 # The size of the bitmaps that Spark's ``bitmap_construct_agg`` makes.
 PAGE_BITS = 1 << 15
-# Every task gets the filter, which so takes at most 16 MB.
+# Every task gets a filter, which so takes at most 16 MB.
 MAX_PAGES = 4_096
-# These let one in 200 other keys through. With fewer bits for a key than probes, a filter is not worth its passes.
+# These let one in 200 other keys through, and one in 30 when the largest filter has all the keys meant for it.
 BITS_PER_KEY = 16
 PROBES = 3
+KEYS_PER_FILTER = 1 << 24
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without shuffling ``rows``: all whose ``key`` is in the stored table ``keys`` and a few more, and the rest.
 
-    A null key is a value like any other. The column must have the same type in both tables. If there are more keys
-    than the largest filter can tell apart, about 45 million, all rows are in the first part.
+    A null key is a value like any other. The column must have the same type in both tables. A plan never holds more
+    than one filter, so with several waves the rows come back from a copy in the shared scratch folder.
     """
     count = keys.count()
-    if not 0 < count * PROBES <= MAX_PAGES * PAGE_BITS:
-        return rows.where(F.lit(count > 0)), rows.where(F.lit(count == 0))
-    pages = min(math.ceil(count * BITS_PER_KEY / PAGE_BITS), MAX_PAGES)
-    hashes = F.array_repeat(F.xxhash64(key), PROBES)
-    slots = F.transform(hashes, lambda hashed, probe: F.pmod(F.hash(hashed, probe), F.lit(pages * PAGE_BITS)))
-    bitmap = _bitmap(keys.select(F.explode(slots).alias("slot")), pages)
-    # Spark moves these columns into the condition, so no row ever carries the bitmap.
-    probed = rows.select(F.struct("*").alias("row"), slots.alias("slots"), bitmap.alias("bitmap"))
-    passes = F.array_min(F.zip_with(F.array_repeat("bitmap", PROBES), "slots", _is_set))
-    return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
+    if not count:
+        return rows.where(F.lit(False)), rows
+    hashes, waves = keys.select(F.xxhash64(key).alias("hash")), math.ceil(count / KEYS_PER_FILTER)
+    probed = _probe(rows, key, hashes, count) if waves == 1 else _probe_in_waves(rows, key, hashes, waves)
+    return probed.where("passes").select("row.*"), probed.where("NOT passes").select("row.*")
 
 
 def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -49,6 +52,48 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return fetched if repeated.isEmpty() else fetched.union(likely.join(repeated, key).dropDuplicates([key]))
 
 
+def _probe(rows: DataFrame, key: str, hashes: DataFrame, count: int) -> DataFrame:
+    """Each ``row``, and whether its key ``passes`` a filter of the ``count`` values of ``hash``."""
+    pages = min(count * BITS_PER_KEY // PAGE_BITS + 1, MAX_PAGES)
+    bitmap = _bitmap(hashes.select(F.explode(_slots(F.col("hash"), pages)).alias("slot")), pages)
+    slots = _slots(F.xxhash64(key), pages)
+    # Spark moves these columns into the condition, so no row ever carries the bitmap.
+    probed = rows.select(F.struct("*").alias("row"), slots.alias("slots"), bitmap.alias("bitmap"))
+    passes = F.array_min(F.zip_with(F.array_repeat("bitmap", PROBES), "slots", _is_set))
+    return probed.select("row", passes.alias("passes"))
+
+
+def _probe_in_waves(rows: DataFrame, key: str, hashes: DataFrame, waves: int) -> DataFrame:
+    """Like :func:`_probe`, for the files of one wave after the other. Only hashes are shuffled, once for each wave."""
+    spark, (rows, file) = rows.sparkSession, _in_files(rows)
+    wave, folder = F.pmod(F.hash(file), F.lit(waves)), scratch_folder(spark, "waves")
+    present = rows.select(F.xxhash64(key).alias("hash"), wave.alias("wave")).distinct()
+    wanted = present.join(hashes.distinct(), "hash", "left_semi")
+    wanted.hint("rebalance", "wave").write.partitionBy("wave").parquet(f"{folder}/hashes")
+    remove_on_exit(spark, folder)
+    filed = spark.read.schema(wanted.schema).parquet(f"{folder}/hashes")
+    counts = dict(filed.groupBy("wave").count().collect())
+    paths = [f"{folder}/rows-{number}" for number in range(waves)]
+    for number, path in enumerate(paths):
+        probed = _probe(rows.where(wave == number), key, filed.where(F.col("wave") == number), counts.get(number, 0))
+        probed.write.parquet(path)
+    return spark.read.schema(probed.schema).parquet(*paths)
+
+
+def _in_files(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows and the file of each, in a form by which Spark skips files. Rows that lie in none are stored first."""
+    try:
+        return rows, rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        stored = materialize(rows)
+        return stored, stored.metadataColumn("_metadata")["file_path"]
+
+
+def _slots(hashed: Column, pages: int) -> Column:
+    copies = F.array_repeat(hashed, PROBES)
+    return F.transform(copies, lambda copy, probe: F.pmod(F.hash(copy, probe), F.lit(pages * PAGE_BITS)))
+
+
 def _bitmap(slots: DataFrame, pages: int) -> Column:
     """An array of ``pages`` bitmaps, in which the bit of every ``slot`` is set."""
     marks = slots.selectExpr(f"slot div {PAGE_BITS} AS page", f"slot % {PAGE_BITS} AS bit")

@@ -28,13 +28,11 @@ LEDGER_SETTING = "spark.eventpanel.secretLedger"
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """Run a stage in a copy of the session with lower batch sizes, to which its lazy result then belongs."""
+    """Run a stage in a session with lower batch sizes, to which its lazy result then belongs."""
 
     @wraps(stage)
     def tuned(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        session = spark.newSession()
-        for key, value in (spark.conf.getAll | SMALL_BATCHES).items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+        session = _with_small_batches(spark)
         return stage(session, _in_session(session, docs), folder)
 
     return tuned
@@ -95,14 +93,28 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder:
     Each hands its result to the next as Parquet in the shared scratch folder, so that a lost executor costs at most
     a part of one stage. The last result is left for the caller to write.
     """
-    docs = read_corpus_table(spark, folder, "documents")
+    session = _with_small_batches(spark)
+    docs = read_corpus_table(session, folder, "documents")
     for number, (_, stage) in enumerate(stages):
-        docs = stage(spark, materialize(docs) if number else docs, folder)
+        docs = stage(session, materialize(docs) if number else docs, folder)
     return _in_session(spark, docs)
 
 
+def _with_small_batches(spark: SparkSession) -> SparkSession:
+    """The session itself if it has the lower batch sizes, or else a copy of it that has."""
+    settings = spark.conf.getAll
+    if SMALL_BATCHES.items() <= settings.items():
+        return spark
+    session = spark.newSession()
+    for key, value in (settings | SMALL_BATCHES).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def _in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
-    """The same plan in another session of the application."""
+    """The same plan in a session of the application. Rows that change session no longer know their files."""
+    if rows.sparkSession is session:
+        return rows
     name = f"handover_{uuid.uuid4().hex}"
     rows.createGlobalTempView(name)
     try:

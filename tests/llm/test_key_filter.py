@@ -12,16 +12,23 @@ from eventpanel.llm.simhash import drop_near_duplicates
 from tests.llm.corpus import kept_documents, physical_plan, table
 from tests.support import setting
 
+POOR_FILTERS = {"leaky": ("BITS_PER_KEY", 2), "overfull": ("MAX_PAGES", 1), "in_waves": ("KEYS_PER_FILTER", 15)}
 
-@pytest.fixture(params=["leaky", "overfull"])
+
+@pytest.fixture(params=POOR_FILTERS)
 def poor_filter(request, spark, monkeypatch):
-    """A filter that lets many other keys through, or all of them, ahead of joins that shuffle."""
+    """A filter that lets many other keys through, or all of them, or takes few keys, ahead of joins that shuffle."""
     monkeypatch.setattr(key_filter, "PAGE_BITS", 8)
-    monkeypatch.setattr(key_filter, *(("BITS_PER_KEY", 2) if request.param == "leaky" else ("MAX_PAGES", 0)))
+    monkeypatch.setattr(key_filter, *POOR_FILTERS[request.param])
     with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
+def files_opened(scan):
+    scan.collect()
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 def test_all_keys_pass_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id % 5 = 0 AS listed")
     parts = split_by_keys(rows, rows.where("listed"), "key")
@@ -32,9 +39,34 @@ def test_all_keys_pass_and_few_others(spark):
     assert others == {False: 40_000 - passed[False]}
 
 
-@pytest.mark.parametrize("keys", [0, 3])
-def test_rows_keep_their_columns_whatever_those_are_called(spark, keys):
-    rows = spark.range(10).selectExpr("id", "1 AS row", "2 AS slots", "3 AS bitmap", "4 AS `odd.name`")
+def test_more_keys_than_a_filter_holds_still_keep_other_rows_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_PAGES", 1)
+    monkeypatch.setattr(key_filter, "KEYS_PER_FILTER", 4_000)
+    folder = str(tmp_path / "with space and 100%")
+    spark.range(100_000, numPartitions=40).selectExpr("nullif(id, 0) AS key", "id % 5 = 0 AS listed").write.save(folder)
+    rows, opened, probe = spark.read.load(folder), [], key_filter._probe
+
+    def watched(wave, *arguments):
+        opened.append(files_opened(wave))
+        probed = probe(wave, *arguments)
+        assert "AS bitmap" not in physical_plan(probed)
+        return probed
+
+    monkeypatch.setattr(key_filter, "_probe", watched)
+    parts = split_by_keys(rows.select("key", "listed"), rows.where("listed"), "key")
+    assert not any("Exchange" in physical_plan(part) for part in parts)
+    passed, others = (Counter(row.listed for row in part.collect()) for part in parts)
+    assert passed[True] == 20_000
+    assert passed[False] < 8_000
+    assert others == {False: 80_000 - passed[False]}
+    assert (len(opened), sum(opened)) == (5, 40)
+
+
+@pytest.mark.parametrize(("keys", "per_filter"), [(0, 10), (3, 10), (3, 1)])
+def test_rows_keep_their_columns_whatever_those_are_called(spark, monkeypatch, keys, per_filter):
+    monkeypatch.setattr(key_filter, "KEYS_PER_FILTER", per_filter)
+    names = ["row", "slots", "bitmap", "odd.name", "hash", "wave", "passes", "_metadata"]
+    rows = spark.range(10).select("id", *(F.lit(number).alias(name) for number, name in enumerate(names)))
     passed, others = split_by_keys(rows, spark.range(keys), "id")
     assert passed.columns == others.columns == rows.columns
     assert (sorted(passed.collect()), sorted(others.collect())) == (rows.collect()[:keys], rows.collect()[keys:])
