@@ -25,6 +25,7 @@ from eventpanel.llm.arrays import bounded_slices, flat_values, owners, ranges
 from eventpanel.llm.components import component_roots, spanning_stars
 from eventpanel.llm.key_filter import one_row_each, split_by_keys
 from eventpanel.llm.texts import text_udf, utf8
+from eventpanel.operators.measured import MeasuredTable
 from eventpanel.operators.skew import fan_out, join_groups
 from eventpanel.runtime import materialize
 
@@ -108,6 +109,14 @@ def link_fingerprints(
     return members.mapInArrow(partial(_link_cells, max_distance), "node long, parent long")
 
 
+def anchor_bytes_for(fingerprints: int) -> int:
+    """The anchor length at which an average shard of so many fingerprints fills at most a quarter of a tile."""
+    anchor_bytes = ANCHOR_BYTES
+    while 4 * fingerprints > FINGERPRINTS_PER_TILE * 256**anchor_bytes:
+        anchor_bytes += 1
+    return anchor_bytes
+
+
 def anchor_masks(min_shared: int, anchor_bytes: int) -> list[int]:
     """Bit masks for sets of byte positions, such that any ``min_shared`` positions include one of the sets.
 
@@ -141,9 +150,10 @@ def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its first ``member``, and the ``leader``, the first of its whole group."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("member").alias("member")))
-    roots = component_roots(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("parent", "fingerprint"))
+    distinct = MeasuredTable(prints.groupBy("fingerprint").agg(F.min("member").alias("member")))
+    links = link_fingerprints(distinct.rows, max_distance, anchor_bytes=anchor_bytes_for(distinct.count))
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("parent", "fingerprint"))
     leaders = rooted.groupBy("root").agg(F.min("member").alias("leader"))
     return join_groups(rooted, leaders, ["root"]).select("fingerprint", "member", "leader")
 

@@ -12,7 +12,14 @@ import xxhash
 from pyspark.sql import functions as F
 
 from eventpanel.llm.components import component_roots, spanning_stars
-from eventpanel.llm.simhash import anchor_masks, drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash
+from eventpanel.llm.simhash import (
+    anchor_bytes_for,
+    anchor_masks,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    simhash,
+)
 from tests.llm.corpus import ODD_DOCUMENTS, bag, kept_documents, prose, table
 
 
@@ -88,9 +95,14 @@ def test_the_index_loses_no_link_and_adds_none(spark, distance, anchor_bytes, ti
     assert least_connected(prints, edges) == least_connected(prints, close_pairs(prints, distance))
 
 
+def test_anchors_lengthen_before_shards_outgrow_a_tile():
+    assert [anchor_bytes_for(count) for count in (0, 10**6, 10**9, 2 * 10**9, 10**11)] == [3, 3, 3, 4, 4]
+
+
+@pytest.mark.parametrize("anchor_bytes", [3, 4, 5])
 @pytest.mark.parametrize("min_shared", range(1, 9))
-def test_any_shared_positions_include_an_anchor(min_shared):
-    masks = [mask % 2**64 for mask in anchor_masks(min_shared, 3)]
+def test_any_shared_positions_include_an_anchor(min_shared, anchor_bytes):
+    masks = [mask % 2**64 for mask in anchor_masks(min_shared, anchor_bytes)]
     for shared in combinations(range(8), min_shared):
         assert any(mask & ~sum(0xFF << 8 * position for position in shared) == 0 for mask in masks)
 
