@@ -49,12 +49,12 @@ def score_links(forecast_ids: DataFrame, security_names: DataFrame) -> DataFrame
     ticker_spans = collapse_spans(tickers, ["ticker", "cusip"], ["fdate_i"], ["ldate_i", "lname_i"])
     security_spans = collapse_spans(securities, ["permno", "cusip"], ["fdate_c"], ["ldate_c", "lname_c"])
     stored = MeasuredTable(security_spans, [["cusip"]])
-    hot_keys, together = stored.may_be_crowded("cusip"), overlap(TICKER_SPAN, SECURITY_SPAN)
-    overlapping = join_overlapping(ticker_spans, stored.rows, ["cusip"], TICKER_SPAN, SECURITY_SPAN, hot_keys)
-    named_tickers = ticker_spans.dropna("all", subset=TICKER_SPAN).withColumn("name", F.col("lname_i"))
-    named_securities = stored.rows.dropna("all", subset=SECURITY_SPAN).withColumn("name", F.col("lname_c"))
-    namesakes = join_many_to_many(named_tickers, named_securities, ["cusip", "name"], hot_keys).drop("name")
-    pairs = overlapping.unionByName(namesakes.where(~together))
+    together = overlap(TICKER_SPAN, SECURITY_SPAN)
+    if stored.may_be_crowded("cusip"):
+        overlapping = join_overlapping(ticker_spans, stored.rows, ["cusip"], TICKER_SPAN, SECURITY_SPAN)
+        pairs = overlapping.unionByName(_namesakes(ticker_spans, stored.rows).where(~together))
+    else:
+        pairs = ticker_spans.join(stored.rows, "cusip").where(together | (~together & F.expr("lname_i = lname_c")))
     return pairs.select("ticker", "permno", "cusip", *_SPANS_AND_NAMES, recode([(together, 0)], 1).alias("score"))
 
 
@@ -83,12 +83,11 @@ def usable_company_links(company_links: DataFrame) -> DataFrame:
     return closed.select("gvkey", "liid", F.col("lpermno").alias("permno"), *COMPANY_SPAN)
 
 
-def link_companies(company_links: DataFrame, spans: DataFrame, hot_keys: bool = True) -> MeasuredTable:
+def link_companies(company_links: DataFrame, spans: DataFrame, hot_keys: bool = True) -> DataFrame:
     """Extend ticker-security spans to the companies whose link has no start or covers the end of either span."""
     companies, ends = usable_company_links(company_links), ["ldate_i", "ldate_c"]
     pairs = join_valid_at(spans, companies, ["permno"], ends, [COMPANY_SPAN], hot_keys, always=F.isnull("linkdt"))
-    links = pairs.select("gvkey", "liid", "permno", "ticker", *COMPANY_SPAN, *_SPANS_AND_NAMES)
-    return MeasuredTable(links, [["gvkey"], ["permno"], ["ticker"]])
+    return pairs.select("gvkey", "liid", "permno", "ticker", *COMPANY_SPAN, *_SPANS_AND_NAMES)
 
 
 def only_linked(df: DataFrame, links: MeasuredTable, key: str) -> DataFrame:
@@ -115,6 +114,13 @@ def ambiguous_days(spans: DataFrame) -> DataFrame:
     return counted.select("ticker", "permno", days_spanned("first_day", "last_day").alias("days"), "shared_days")
 
 
+def _namesakes(ticker_spans: DataFrame, security_spans: DataFrame) -> DataFrame:
+    """The dated tickers and securities that share a cusip and a company name."""
+    tickers = ticker_spans.dropna("all", subset=TICKER_SPAN).withColumn("name", F.col("lname_i"))
+    securities = security_spans.dropna("all", subset=SECURITY_SPAN).withColumn("name", F.col("lname_c"))
+    return join_many_to_many(tickers, securities, ["cusip", "name"]).drop("name")
+
+
 def _valid_days(spans: DataFrame) -> DataFrame:
     return spans.selectExpr(
         "ticker",

@@ -53,7 +53,8 @@ class EventStudy:
     @built_once
     def link_table(self) -> DataFrame:
         """The map between companies, securities and tickers."""
-        return self._links.rows
+        hot_keys = self._merged_links.may_be_crowded("permno")
+        return links.link_companies(self.source("company_links"), self.link_spans, hot_keys)
 
     @built_once
     def panel_spans(self) -> DataFrame:
@@ -184,8 +185,7 @@ class EventStudy:
 
     @built_once
     def _links(self) -> MeasuredTable:
-        hot_keys = self._merged_links.may_be_crowded("permno")
-        return links.link_companies(self.source("company_links"), self.link_spans, hot_keys)
+        return MeasuredTable(self.link_table, [["gvkey"], ["permno"], ["ticker"]])
 
     @built_once
     def _panel_spans(self) -> MeasuredTable:
