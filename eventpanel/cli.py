@@ -19,6 +19,7 @@ from eventpanel.jobs.draws import (
     multilevel_ar1_draws,
     multilevel_posterior_draws,
 )
+from eventpanel.jobs.drift import HORIZONS, announcement_drift_job
 from eventpanel.jobs.estimation import response_estimation_job
 from eventpanel.jobs.event_sample import event_sample_job
 from eventpanel.jobs.extract import extract_daily_prices
@@ -38,7 +39,7 @@ from eventpanel.jobs.results_table import results_table_job
 from eventpanel.jobs.single_firm import ols_vs_bayes_job
 from eventpanel.jobs.trend_forecast import CUTOFF, trend_forecast_job
 from eventpanel.jobs.window_sensitivity import WINDOW_LENGTHS, window_sensitivity_job
-from eventpanel.plans import bayes, draws, earnings, events, least_squares, links, prices, streams
+from eventpanel.plans import bayes, draws, earnings, events, least_squares, links, prices, quarters, streams
 from eventpanel.runtime import build_session
 from eventpanel.sources.jdbc import Database
 
@@ -53,6 +54,7 @@ JOBS = {
     "trend-forecast": trend_forecast_job,
     "period-trend": period_trend_job,
     "window-lengths": window_sensitivity_job,
+    "drift": announcement_drift_job,
     "industry-years": industry_year_response_job,
     "industry-year-scores": industry_year_scoring_job,
     "industry-year-folds": industry_year_cv_job,
@@ -77,7 +79,7 @@ JOBS = {
 
 QUERIES = {
     name: function
-    for module in (links, prices, earnings, events, least_squares, bayes, draws)
+    for module in (links, prices, earnings, events, least_squares, quarters, bayes, draws)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -118,6 +120,7 @@ OPTIONS = {
     "period": ("--period", dict(type=parse_period, default=STUDY_PERIOD, help="FIRST:LAST, by default 1990 to 2020")),
     "periods": ("--every", dict(type=parse_periods, default="quarter", help="year, quarter (the default) or month")),
     "lengths": ("--lengths", dict(type=int, nargs="+", default=WINDOW_LENGTHS, help="window lengths in trading days")),
+    "horizons": ("--horizons", dict(type=int, nargs="+", default=HORIZONS, help="holding periods in trading days")),
     "rebuild": ("--stored-panel", dict(action="store_false", help="use the panel that an earlier run stored")),
     "cutoff": ("--cutoff", dict(type=date.fromisoformat, default=CUTOFF, help="the first day to predict")),
     "stage": ("--stage", dict(help="run only this stage, afresh")),

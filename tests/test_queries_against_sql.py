@@ -6,6 +6,8 @@ import pytest
 
 from eventpanel.jobs import draws_sql as draws_job_sql
 from eventpanel.jobs.draws import chain_report_job, draws_csv_round_trip
+from eventpanel.jobs.drift import announcement_drift_job
+from eventpanel.jobs.drift_sql import ANNOUNCEMENT_DRIFT_SQL
 from eventpanel.jobs.event_sample import event_sample_job, split_adjusted_event_sample
 from eventpanel.jobs.event_sample_sql import EVENT_SAMPLE_SQL, SPLIT_ADJUSTED_SAMPLE_SQL
 from eventpanel.jobs.window_sensitivity import window_sensitivity_job
@@ -25,6 +27,8 @@ from eventpanel.plans import (
     links_sql,
     prices,
     prices_sql,
+    quarters,
+    quarters_sql,
     streams,
     streams_sql,
 )
@@ -99,6 +103,9 @@ STATED_IN_SQL = {
     streams.stream_abnormal_returns: streams_sql.STREAMED_ABNORMAL_RETURNS_SQL,
     streams.stream_firm_ols: streams_sql.STREAMED_FIRM_LINES_SQL,
     streams.stream_chain_monitor: streams_sql.CHAIN_BLOCKS_SQL,
+    quarters.fama_macbeth_response: quarters_sql.MEAN_QUARTERLY_LINE_SQL,
+    quarters.surprise_portfolios: quarters_sql.SURPRISE_PORTFOLIOS_SQL,
+    announcement_drift_job: ANNOUNCEMENT_DRIFT_SQL,
     event_sample_job: EVENT_SAMPLE_SQL,
     split_adjusted_event_sample: SPLIT_ADJUSTED_SAMPLE_SQL,
     window_sensitivity_job: WINDOW_RESPONSES_SQL,
@@ -119,6 +126,7 @@ SIZE_AWARE = [
     events.page_firm_histories,
     least_squares.apply_by_group,
     least_squares.apply_by_cogroup,
+    quarters.surprise_portfolios,
     draws.draws_wide,
     draws.summarise_draws,
     draws.credible_intervals,
