@@ -1,9 +1,10 @@
 """Joins on a key and on closed date intervals, at a cost that grows with the result and not with all pairs of a key.
 
-A key with few spans is joined as it is, and its few pairs are tested. For a *crowded* key the calendar becomes part of
-the join key. It is cut into dyadic bins of 1, 2, 4, ... days, as in a segment tree. A span is listed under the bins
-that make it up exactly, at most two of each size, and a day under the one bin of each size that holds it. The two meet
-in one bin if the span contains the day and in none otherwise, and the bins spread the key over many tasks.
+A key with few rows on either side is joined as it is, and its pairs are tested. For a *crowded* key the calendar
+becomes part of the join key. It is cut into dyadic bins of 1, 2, 4, ... days, as in a segment tree. A span is listed
+under the bins that make it up exactly, at most two of each size, and a day under the one bin of each size that holds
+it. The two meet in one bin if the span contains the day and in none otherwise, and the bins spread the key over many
+tasks.
 
 Bin number i of 2^k days is named (2 i + 1) 2^k, which tells all sizes apart and is never 0.
 """
@@ -17,6 +18,7 @@ from eventpanel.functions.conditions import all_of, any_of, within_all
 from eventpanel.operators.measured import MeasuredTable
 from eventpanel.operators.reshape import stack_labelled
 from eventpanel.operators.skew import join_many_to_many, partner_limit
+from eventpanel.runtime import materialize
 
 Span = tuple[str, str]
 
@@ -46,11 +48,14 @@ def join_valid_at(
     first, last = F.when(bounded, _number(F.array_max(starts))), _number(F.array_min(ends))
 
     crowded = _crowded_keys(on, _lengths(spans, on, first, last)) if hot_keys else None
+    if crowded is not None:
+        crowded = _with_many_facts(crowded, facts, on)
     if crowded is None:
         return facts.join(spans, list(on)).where(wanted)
-    probes, listed = [_bins_holding(_number(day)) for day in days], _bins_making_up(first, last)
+    probes, listed = [F.array(_bin_holding(_number(day))) for day in days], F.array(*_bins_making_up(first, last))
     if always is not None:
-        probes, listed = [*probes, _whole_calendar()], F.when(always, _whole_calendar()).otherwise(listed)
+        once = F.array(F.when(F.col("_size") == 1, F.lit(EVERY_DAY).cast("long")))
+        probes, listed = [*probes, once], F.when(always, once).otherwise(listed)
     pairs = _join_in_bins(facts, F.array_distinct(F.concat(*probes)), spans, listed, on, crowded)
     # Two dates of a fact may find the same span in different bins. The first of them that the span contains counts.
     deciding = F.coalesce(*[F.when(inside, _number(day)) for inside, day in zip(contained, days)])
@@ -71,11 +76,11 @@ def join_overlapping(
     if crowded is None:
         return left.join(right, list(on)).where(overlap(left_span, right_span))
 
-    def in_either_case(first_case: Column, second_case: Column) -> Column:
-        return F.concat(F.transform(first_case, lambda one: 2 * one), F.transform(second_case, lambda one: 2 * one + 1))
+    def in_either_case(first_case: Sequence[Column], second_case: Sequence[Column]) -> Column:
+        return F.array(*[2 * one for one in first_case], *[2 * one + 1 for one in second_case])
 
-    left_bins = in_either_case(_bins_making_up(left_first, left_last), _bins_holding(left_first))
-    right_bins = in_either_case(_bins_holding(right_first), _bins_making_up(right_first + 1, right_last))
+    left_bins = in_either_case(_bins_making_up(left_first, left_last), [_bin_holding(left_first)])
+    right_bins = in_either_case([_bin_holding(right_first)], _bins_making_up(right_first + 1, right_last))
     pairs = _join_in_bins(left, left_bins, right, right_bins, on, crowded)
     return pairs.where(overlap(left_span, right_span)).drop("_bin")
 
@@ -103,14 +108,26 @@ def _crowded_keys(on: Sequence[str], *lengths: DataFrame) -> DataFrame | None:
     return crowded.rows if crowded.count else None
 
 
+def _with_many_facts(keys: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """Those of ``keys`` that also have many facts, stored. None without any."""
+    many = facts.groupBy(*on).count().where(F.col("count") > partner_limit(facts.sparkSession))
+    crowded = materialize(keys.join(many, list(on), "left_semi"))
+    return None if crowded.isEmpty() else crowded
+
+
 def _join_in_bins(
     left: DataFrame, left_bins: Column, right: DataFrame, right_bins: Column, on: Sequence[str], crowded: DataFrame
 ) -> DataFrame:
-    """The rows that share their key and a ``_bin``. A bin that is full on both sides is salted like any hot key."""
+    """The rows that share their key and a ``_bin``. A bin that is full on both sides is salted like any hot key.
+
+    Each side lists its bins of one ``_size`` at a time. Spark compiles that, whereas it would interpret a function
+    mapped over all sizes.
+    """
 
     def binned(side: DataFrame, bins: Column) -> DataFrame:
-        listed = F.when(F.isnull("_sizes"), _whole_calendar()).otherwise(bins)
-        return side.join(crowded, list(on), "left").withColumn("_bin", F.explode(listed)).drop("_sizes")
+        sized = side.join(crowded, list(on), "left").withColumn("_size", F.explode_outer("_sizes")).drop("_sizes")
+        listed = F.when(F.isnull("_size"), _whole_calendar()).otherwise(bins)
+        return sized.withColumn("_bin", F.explode(listed)).where(F.isnotnull("_bin")).drop("_size")
 
     # Spark's size estimates ignore the copies in the bins, so it must not be left to broadcast them.
     return join_many_to_many(binned(left, left_bins), binned(right, right_bins).hint("merge"), [*on, "_bin"])
@@ -120,19 +137,17 @@ def _whole_calendar() -> Column:
     return F.array(F.lit(EVERY_DAY).cast("long"))
 
 
-def _bins_holding(day: Column) -> Column:
-    return F.array_compact(F.transform("_sizes", lambda size: 2 * day.bitwiseAND(-size) + size))
+def _bin_holding(day: Column) -> Column:
+    size = F.col("_size")
+    return 2 * day.bitwiseAND(-size) + size
 
 
-def _bins_making_up(first: Column, last: Column) -> Column:
+def _bins_making_up(first: Column, last: Column) -> list[Column]:
     """At each size, the outermost bins inside the span belong to it unless a bin of twice the size takes them in."""
-
-    def at_both_ends(size: Column) -> Column:
-        start, stop = (first + size - 1).bitwiseAND(-size), (last + 1).bitwiseAND(-size)
-        ends = ((start, 2 * start + size), (stop, 2 * stop - size))
-        return F.array(*[F.when((start < stop) & (edge.bitwiseAND(size) != 0), name) for edge, name in ends])
-
-    return F.array_compact(F.flatten(F.transform("_sizes", at_both_ends)))
+    size = F.col("_size")
+    start, stop = (first + size - 1).bitwiseAND(-size), (last + 1).bitwiseAND(-size)
+    ends = ((start, 2 * start + size), (stop, 2 * stop - size))
+    return [F.when((start < stop) & (edge.bitwiseAND(size) != 0), name) for edge, name in ends]
 
 
 def _bin_holds(name: Column, day: Column) -> Column:

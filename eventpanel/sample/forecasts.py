@@ -70,9 +70,15 @@ def standing_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def consensus_on(days: DataFrame, standing: DataFrame, day: str) -> DataFrame:
-    """For each distinct ``ticker`` and ``day``, the median of the forecasts that stood then, per quarter forecast."""
-    asked = days.select("ticker", day).distinct()
-    live = materialize(join_valid_at(asked, materialize(standing), ["ticker"], day, [("forecast_date", "until")]))
+    """For each distinct ``ticker`` and ``day``, the median of the forecasts that stood then, per quarter forecast.
+
+    Days meet forecasts year by year. The calendar then bounds the days that a forecast is tested against, however long
+    a firm's history is and however many brokers follow it.
+    """
+    asked = days.select("ticker", day).distinct().withColumn("_year", F.year(day))
+    yearly = standing.withColumn("_year", F.explode(F.sequence(F.year("forecast_date"), F.year("until"))))
+    stood = join_valid_at(asked, yearly, ["ticker", "_year"], day, [("forecast_date", "until")], hot_keys=False)
+    live = materialize(stood)
     medians = median_forecast(live, [*QUARTER, day], [F.count("*").alias("num_forecasts")])
     return medians.select("ticker", day, "fpend_date", "num_forecasts", "median_fcast_eps")
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from eventpanel.operators import range_join
 from eventpanel.operators.range_join import join_overlapping, join_valid_at
 from eventpanel.sample import links
+from eventpanel.sample.forecasts import consensus_on
 
 FACTS = 40_000
 
@@ -107,6 +109,26 @@ def test_a_hot_key_forms_only_the_pairs_that_it_returns(spark, candidates):
     assert candidates[0].count() == 7 * FACTS // 10
 
 
+def test_a_key_with_few_facts_is_not_binned_however_many_spans_it_has(spark, candidates):
+    facts = spark.range(3).selectExpr("'hot' AS key", "id AS one", f"{day_number('10 * id')} AS day")
+    spans = spark.range(500).selectExpr("'hot' AS key", "id AS other", f"{day_number('10 * id')} AS a", "a + 6 AS b")
+    joined = join_valid_at(facts, spans, ["key"], "day", [("a", "b")])
+    assert paired_ids(joined) == Counter((one, one) for one in range(3))
+    assert not candidates
+
+
+def test_the_consensus_of_a_long_history_needs_no_bins_and_crosses_the_turn_of_the_year(spark, candidates):
+    days = [date(1999, 12, 31) + timedelta(offset) for offset in range(-90, 90)]
+    quarter = date(2000, 3, 31)
+    standing = [("A", quarter, float(step), day, day + timedelta(step * 7 % 180)) for step, day in enumerate(days)]
+    schema = "ticker STRING, fpend_date DATE, forecast DOUBLE, forecast_date DATE, until DATE"
+    asked = spark.createDataFrame([("A", day) for day in [*days, *days, None]], "ticker STRING, day DATE")
+    found = consensus_on(asked, spark.createDataFrame(standing, schema), "day").orderBy("day").collect()
+    stood = {day: [value for *_, value, first, last in standing if first <= day <= last] for day in days}
+    assert found == [("A", day, quarter, len(values), median(values)) for day, values in stood.items()]
+    assert not candidates
+
+
 def test_a_hot_cusip_forms_only_the_links_that_it_returns(spark, candidates):
     def entries(*columns):
         return spark.range(FACTS).selectExpr(*columns)
