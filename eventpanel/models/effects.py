@@ -5,18 +5,20 @@ and travel with the tasks; the groups stay partitioned.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from eventpanel.functions.distributions import LOG_TWO_PI
-from eventpanel.models.batches import column_vectors, compute_columns
-from eventpanel.models.mixtures import mixture_summary
+from eventpanel.models.batches import column_vectors, compute_columns, rows_per_batch, sliced
+from eventpanel.models.mixtures import mixture_summary, shifted_mixture_summary
 from eventpanel.models.panel import Panel, group_lines
 from eventpanel.models.population import Population
 from eventpanel.models.randomness import keyed_normals
@@ -55,19 +57,25 @@ def describe_lines(panel: Panel, population: Population) -> DataFrame:
 
 
 def describe_period_slopes(panel: Panel, population: Population) -> DataFrame:
-    """Per group and ``period`` in which it has ``n`` rows, the posterior of its whole slope ``b_t + b1``."""
-    periods = panel.periods
-
-    def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
-        line = _line_posteriors(batch, population, periods)
-        trend = population.coefficients.T[1 + np.searchsorted(periods, batch["period"].to_numpy())]
-        return mixture_summary(line.slope + trend, line.slope_variance, EFFECT_LEVELS.values())
+    """Per group and ``period`` in which it has ``n`` rows, the posterior of its whole slope ``b_t + b1``.
 
-    cells = panel.groups.withColumn("cell", F.explode("cells")).selectExpr("*", "cell.period", "cell.n AS own_rows")
-    described = compute_columns(
-        cells, [panel.group, "period", "own_rows"], EFFECT_STATISTICS, summarise, population.size
-    )
-    return described.withColumnRenamed("own_rows", "n")
+    A group's line is worked out once, and serves all its periods.
+    """
+    group, periods, levels = panel.group, panel.periods, list(EFFECT_LEVELS.values())
+    labels = panel.groups.select(group, F.inline("cells")).select(group, "period", "n").schema
+    schema = StructType([*labels, *[StructField(name, DoubleType()) for name in EFFECT_STATISTICS]])
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trends = np.ascontiguousarray(population.coefficients.T[1:])
+        for batch in sliced(batches, rows_per_batch(population.size)):
+            cells, owner = batch["cells"].flatten(), pc.list_parent_indices(batch["cells"]).to_numpy()
+            met, place = np.unique(cells.field("period").to_numpy(), return_inverse=True)
+            line, trend = _line_posteriors(batch, population, periods), trends[np.searchsorted(periods, met)]
+            summary = shifted_mixture_summary(line.slope, line.slope_variance, trend, (owner, place), levels)
+            keys = [batch[group].take(owner), cells.field("period"), cells.field("n")]
+            yield pa.record_batch([*keys, *summary], names=schema.names)
+
+    return panel.groups.mapInArrow(summarise, schema)
 
 
 def describe_predictions(

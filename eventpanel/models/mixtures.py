@@ -4,15 +4,20 @@ A coefficient's posterior is normal for given variance parameters, and so a mixt
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from statistics import NormalDist
 
 import numpy as np
 
+from eventpanel.models.batches import rows_per_batch
+
 # Up to this skewness and excess kurtosis, a Cornish-Fisher quantile is within about 0.01 standard deviations.
 MILD_SKEWNESS = 0.3
 MILD_KURTOSIS = 0.4
 
+# The moments of a sum lose digits once its variance is below this share of the variances of its terms.
+MIN_UNCANCELLED = 1e-3
+
 QUANTILE_TOLERANCE = 1e-3
 MAX_QUANTILE_STEPS = 40
 
@@ -54,6 +59,48 @@ def mixture_summary(
     return [mean, sd, *quantiles]
 
 
+def shifted_mixture_summary(
+    means: np.ndarray,
+    variances: np.ndarray,
+    shifts: np.ndarray,
+    pairs: tuple[np.ndarray, np.ndarray],
+    levels: Collection[float],
+) -> list[np.ndarray]:
+    """:func:`mixture_summary` of ``means[i] + shifts[j]`` and ``variances[i]``, for the indices i and j in ``pairs``.
+
+    By the binomial theorem a few matrix products give the moments of all pairs. A pair's own components are formed
+    only if its moments do not settle its quantiles.
+    """
+    (mixture, shift), count = pairs, means.shape[1]
+    own_mean, shift_mean = means.mean(axis=1), shifts.mean(axis=1)
+    own = _normal_moments(means - own_mean[:, None], np.maximum(variances, 0))
+    added = _normal_moments(shifts - shift_mean[:, None], 0.0)
+
+    def apart(order: int) -> np.ndarray:
+        return own[order].mean(axis=1)[mixture] + added[order].mean(axis=1)[shift]
+
+    def moment(order: int) -> np.ndarray:
+        mixed = sum(math.comb(order, power) * (own[power] @ added[order - power].T) for power in range(1, order))
+        return apart(order) + mixed[pairs] / count
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean, sd = own_mean[mixture] + shift_mean[shift], np.sqrt(moment(2))
+        skewness, kurtosis = moment(3) / sd**3, moment(4) / sd**4 - 3
+        summary = np.array([mean, sd, *[mean + sd * _cornish_fisher(level, skewness, kurtosis) for level in levels]])
+    mild = (np.abs(skewness) <= MILD_SKEWNESS) & (np.abs(kurtosis) <= MILD_KURTOSIS)
+    unsettled, step = np.flatnonzero(~(mild & (sd * sd > MIN_UNCANCELLED * apart(2)))), rows_per_batch(count)
+    for run in (unsettled[first : first + step] for first in range(0, len(unsettled), step)):
+        summary[:, run] = mixture_summary(means[mixture[run]] + shifts[shift[run]], variances[mixture[run]], levels)
+    return list(summary)
+
+
+def _normal_moments(means: np.ndarray, variances: np.ndarray | float) -> dict[int, np.ndarray]:
+    """The first four moments about 0 of each normal component, by their order."""
+    second = means * means + variances
+    third = means * (second + 2 * variances)
+    return {1: means, 2: second, 3: third, 4: means * third + 3 * variances * second}
+
+
 def _cornish_fisher(level: float, skewness: np.ndarray, kurtosis: np.ndarray) -> np.ndarray:
     z = NormalDist().inv_cdf(level)
     return z + skewness * (z**2 - 1) / 6 + kurtosis * (z**3 - 3 * z) / 24 - skewness**2 * (2 * z**3 - 5 * z) / 36
