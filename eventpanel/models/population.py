@@ -43,6 +43,11 @@ class Population(NamedTuple):
         """The number of draws."""
         return len(self.coefficients)
 
+    def first(self, count: int) -> "Population":
+        """The first ``count`` draws."""
+        others = [None if part is None else part[:count] for part in self[1:]]
+        return Population(Spread(*[part[:count] for part in self.spread]), *others)
+
 
 class PopulationPosterior:
     """One fit's posterior. :meth:`search` proposes points, and :meth:`log_density` scores them from their forms."""

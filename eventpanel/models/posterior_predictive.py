@@ -2,19 +2,23 @@
 
 The rows-times-replicates outcomes never leave their tasks. Each task passes on sums and a histogram per replicate,
 whose sizes do not grow with the data. The outcomes are keyed, so a further pass meets the same ones, and passes are
-made with ever finer bins until those tell the replicates' quantiles apart.
+made with ever finer bins until those tell the replicates' quantiles apart. With many rows, a few pilot replicates find
+the place for the fine bins, so that the others are made only once.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.models.batches import column_vectors, rows_per_batch, sliced
+from eventpanel.models.batches import column_vectors, rows_per_batch
 from eventpanel.models.effects import drawn_lines
 from eventpanel.models.multilevel import MultilevelFit
+from eventpanel.models.population import Population
 from eventpanel.models.randomness import keyed_normals
 from eventpanel.models.sums import sum_over_tasks
 from eventpanel.operators.skew import join_groups
@@ -34,6 +38,15 @@ BINS_PER_RANK = 64
 # So many passes refine a bin beyond the precision of a double.
 MAX_PASSES = 20
 
+# Beyond this many rows, the passes of a pilot cost less than the passes over all replicates that it saves.
+PILOT_ROWS = 100_000
+PILOT_REPLICATES = 100
+# The edges about a quantile, in units of its standard deviation over the pilot's replicates.
+PILOT_EDGES = np.union1d(np.linspace(-4, 4, 81), [-32, -8, 8, 32])
+
+# A bin with more than this share of the outcomes is counted faster by comparing all with its edges than by searching.
+FULL_BIN_SHARE = 0.025
+
 
 def posterior_predictive_summary(fit: MultilevelFit, df: DataFrame, key: str, x: str, y: str) -> DataFrame:
     """Set the mean, standard deviation and quantiles of ``y`` beside their distributions over replicates.
@@ -43,24 +56,17 @@ def posterior_predictive_summary(fit: MultilevelFit, df: DataFrame, key: str, x:
     """
     observed = describe(df, {y: y}).first()
     n, centre = observed["n"], observed["mean"]
-    replicate = _replicator(fit, df, key, x, centre)
-    edges = FIRST_EDGES * max(np.median(fit.population_draws().spread.sigma), observed["sd"] or 0)
-    sums, squares, counts = replicate(edges)
+    population, replicate = fit.population_draws(), _replicator(fit, df, key, x, centre)
+    edges = FIRST_EDGES * max(np.median(population.spread.sigma), observed["sd"] or 0)
 
     places = (n - 1) * np.array(list(DESCRIBE_LEVELS.values()))
     ranks = np.concatenate([np.floor(places), np.ceil(places)])
-    for _ in range(MAX_PASSES):
-        bins, values = zip(*(_order_statistics(edges, counts, rank) for rank in ranks))
-        if min(len(np.unique(held)) for held in bins) >= BINS_PER_RANK // 2:
-            break
-        inner = np.quantile(values, np.linspace(0, 1, BINS_PER_RANK), axis=1)
-        outer = [np.linspace(*edges.take([held.min() - 1, held.max()], mode="clip"), 8) for held in bins]
-        edges = np.union1d(inner, outer)
-        counts = replicate(edges)[-1]
-    else:
-        raise ArithmeticError("the replicates' quantiles do not vary; the model fits the rows exactly")
+    if n > PILOT_ROWS:
+        *_, pilot = _refine(partial(replicate, population.first(PILOT_REPLICATES)), edges, np.floor(places))
+        edges = np.union1d(pilot.mean(axis=1) + np.outer(PILOT_EDGES, pilot.std(axis=1)), edges[[0, -1]])
+    sums, squares, values = _refine(partial(replicate, population), edges, ranks)
 
-    lower, upper = np.split(np.array(values), 2)
+    lower, upper = np.split(values, 2)
     replicated = {
         "mean": centre + sums / n,
         "sd": np.sqrt((squares - sums**2 / n) / (n - 1)) if n > 1 else None,
@@ -70,37 +76,83 @@ def posterior_predictive_summary(fit: MultilevelFit, df: DataFrame, key: str, x:
     return local_table(df.sparkSession, rows, SCHEMA)
 
 
+def _refine(replicate: Callable, edges: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
+    """Each replicate's sum and sum of squares, and its outcomes at ``ranks``, from as many passes as those need."""
+    for _ in range(MAX_PASSES):
+        sums, squares, counts = replicate(edges)
+        bins, values = zip(*(_order_statistics(edges, counts, rank) for rank in ranks))
+        if min(len(np.unique(held)) for held in bins) >= BINS_PER_RANK // 2:
+            return [sums, squares, np.array(values)]
+        inner = np.quantile(values, np.linspace(0, 1, BINS_PER_RANK), axis=1)
+        outer = [np.linspace(*edges.take([held.min() - 1, held.max()], mode="clip"), 8) for held in bins]
+        edges = np.union1d(inner, outer)
+    raise ArithmeticError("the replicates' quantiles do not vary; the model fits the rows exactly")
+
+
 def _replicator(fit: MultilevelFit, df: DataFrame, key: str, x: str, centre: float) -> Callable:
-    """A function from bin edges to each replicate's sum, sum of squares and histogram of outcomes less ``centre``."""
-    group, population, periods, seed = fit.panel.group, fit.population_draws(), fit.panel.periods, fit.seed
+    """A function from population draws and bin edges to each replicate's sum, sum of squares and histogram.
+
+    All three are of its outcomes less ``centre``.
+    """
+    group, periods, seed = fit.panel.group, fit.panel.periods, fit.seed
     keyed = df.select(group, F.xxhash64(group).alias("key"), F.xxhash64(group, key).alias("row"), F.col(x).alias("x"))
     tasks = shuffle_partitions(df.sparkSession)
     # Ranges keep a small group's rows together, so that its line is drawn once, and still split a large group.
     ranged = join_groups(keyed, fit.panel.groups, [group]).drop(group).repartitionByRange(tasks, "key", "row")
     rows = checkpoint(ranged.sortWithinPartitions("key"))
 
-    def outcomes_of(batch: pa.RecordBatch) -> np.ndarray:
+    def outcomes_of(batch: pa.RecordBatch, population: Population) -> Iterator[np.ndarray]:
+        """The outcomes of a batch that is sorted by group, as arrays of a few rows by all replicates."""
         _, first, owner = np.unique(batch["key"].to_numpy(), return_index=True, return_inverse=True)
-        intercept, slope = drawn_lines(batch.take(first), population, periods, seed)
-        noise = population.spread.sigma * keyed_normals(seed, batch["row"].to_numpy(), population.size)
-        return (intercept - centre)[owner] + slope[owner] * column_vectors(batch, "x")[0] + noise
-
-    def replicate(edges: np.ndarray) -> list[np.ndarray]:
-        shape = (population.size, len(edges) + 3)
+        row_keys, (xs,) = batch["row"].to_numpy(), column_vectors(batch, "x")
+        step = rows_per_batch(population.size)
+        for done in range(0, len(first), step):
+            intercept, slope = drawn_lines(batch.take(first[done : done + step]), population, periods, seed)
+            intercept -= centre
+            start, stop = np.searchsorted(owner, [done, done + step])
+            for run in (slice(at, min(at + step, stop)) for at in range(start, stop, step)):
+                lines, noise = owner[run] - done, keyed_normals(seed, row_keys[run], population.size)
+                noise *= population.spread.sigma
+                outcomes = slope[lines]
+                outcomes *= xs[run]
+                outcomes += intercept[lines]
+                outcomes += noise
+                yield outcomes
+
+    def replicate(population: Population, edges: np.ndarray) -> list[np.ndarray]:
+        shape = (len(edges) + 3, population.size)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int], np.ndarray]]:
-            totals, first_bins = np.zeros(shape), np.arange(shape[0]) * shape[1] + 2
-            for outcomes in map(outcomes_of, sliced(batches, rows_per_batch(population.size))):
-                totals[:, :2] += np.column_stack([outcomes.sum(axis=0), (outcomes * outcomes).sum(axis=0)])
-                np.add.at(totals.ravel(), (first_bins + np.searchsorted(edges, outcomes)).ravel(), 1.0)
+            totals, full = np.zeros(shape), None
+            for outcomes in chain.from_iterable(outcomes_of(batch, population) for batch in batches):
+                totals[0] += outcomes.sum(axis=0)
+                totals[1] += np.einsum("ij,ij->j", outcomes, outcomes)
+                full = _full_bins(edges, outcomes) if full is None else full
+                _add_counts(totals[2:], edges, outcomes, full)
             yield (0,), totals.ravel()
 
         totals = sum_over_tasks(rows, tally, tasks, shape[0] * shape[1])[(0,)].reshape(shape)
-        return [totals[:, 0], totals[:, 1], totals[:, 2:]]
+        return [totals[0], totals[1], totals[2:].T]
 
     return replicate
 
 
+def _full_bins(edges: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.bincount(np.searchsorted(edges, outcomes.ravel())) > FULL_BIN_SHARE * outcomes.size)
+
+
+def _add_counts(counts: np.ndarray, edges: np.ndarray, outcomes: np.ndarray, full: np.ndarray) -> None:
+    """Add ``outcomes`` to the ``counts`` of bins by replicates. Which bins are ``full`` only affects the speed."""
+    bounds, left = np.concatenate([[-np.inf], edges, [np.inf]]), np.ones(outcomes.shape, dtype=bool)
+    for place in full:
+        inside = (outcomes > bounds[place]) & (outcomes <= bounds[place + 1])
+        counts[place] += inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(outcomes)))
+        left ^= inside
+    others = np.flatnonzero(left)
+    places = np.searchsorted(edges, outcomes.take(others)) * counts.shape[1] + others % counts.shape[1]
+    np.add.at(counts.reshape(-1, copy=False), places, 1.0)
+
+
 def _order_statistics(edges: np.ndarray, counts: np.ndarray, rank: float) -> tuple[np.ndarray, np.ndarray]:
     """Each replicate's bin for the outcome of a rank from 0, and that outcome if the bin's lie evenly in it."""
     through = np.cumsum(counts, axis=1)

@@ -13,7 +13,10 @@ def keyed_uniforms(seed: int, keys: np.ndarray, count: int) -> np.ndarray:
     """``count`` numbers strictly between 0 and 1 for each 64-bit key, the same wherever that key is met."""
     starts = _mix(keys.view(np.uint64) ^ _mix(np.array([seed], np.uint64) + INCREMENT))
     bits = _mix(starts[:, None] + INCREMENT * np.arange(1, (count + 3) // 2, dtype=np.uint64))
-    return (bits.view(np.uint32)[:, :count] + 0.5) * 2.0**-32
+    uniforms = bits.view(np.uint32)[:, :count].astype(float)
+    uniforms += 0.5
+    uniforms *= 2.0**-32
+    return uniforms
 
 
 def keyed_normals(seed: int, keys: np.ndarray, count: int) -> np.ndarray:
@@ -24,6 +27,9 @@ def keyed_normals(seed: int, keys: np.ndarray, count: int) -> np.ndarray:
 
 
 def _mix(states: np.ndarray) -> np.ndarray:
+    """Scramble ``states`` in place, and return them."""
     for shift, multiplier in MIXING:
-        states = (states ^ states >> shift) * multiplier
-    return states ^ states >> 31
+        states ^= states >> shift
+        states *= multiplier
+    states ^= states >> 31
+    return states
