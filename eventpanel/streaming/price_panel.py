@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.functions.calendar import STUDY_PERIOD, Period
-from eventpanel.runtime import materialize, scratch_scope
+from eventpanel.operators.measured import MeasuredTable
+from eventpanel.runtime import scratch_scope
 from eventpanel.sample.prices import PRICE_FLOOR, market_values
 from eventpanel.sources.changelog import ChangeLog, LoggedTable
 
@@ -34,17 +35,28 @@ class PricePanel:
     def refresh(self, delivery: DataFrame) -> bool:
         """Merge a delivery of raw daily rows, and return whether it changed anything. A known day is kept as it is."""
         with scratch_scope(self.log.spark):
-            prices = market_values(delivery)
-            least = [F.min("price").alias("delivered_price"), F.min("date").alias("first_day")]
-            delivered, bucket = materialize(prices.groupBy("permno").agg(*least)), self.log.bucket(DAYS.name)
-            touched, first_day = delivered.agg(F.collect_set(bucket), F.min("first_day")).first()
+            prices, bucket = market_values(delivery), self.log.bucket(DAYS.name)
+            day = F.when(self.period.contains("date"), F.col("date"))
+            least = [F.min("price").alias("delivered_price"), F.min(day).alias("first_day")]
+            delivered = MeasuredTable(
+                prices.groupBy("permno").agg(*least),
+                totals={"buckets": F.collect_set(bucket), "first_day": F.min("first_day")},
+            )
+            touched, first_day = delivered.totals["buckets"], delivered.totals["first_day"]
             stored = self.log.read(SCREEN.name, buckets=touched).withColumnRenamed("min_price", "stored_price")
-            both = delivered.join(stored, "permno", "left")
-            screen = materialize(both.withColumn("min_price", F.least("delivered_price", "stored_price")))
+            both = delivered.rows.join(stored, "permno", "left")
 
-            failed = screen.where(F.col("min_price") <= PRICE_FLOOR)
-            lowered = screen.where("min_price IS DISTINCT FROM stored_price").select("permno", "min_price")
-            days = prices.where(self.period.contains("date")).join(failed, "permno", "left_anti")
+            fails, is_lower = F.col("min_price") <= PRICE_FLOOR, F.expr("min_price IS DISTINCT FROM stored_price")
+            newly_fails = fails & F.expr(f"stored_price IS NULL OR stored_price > {PRICE_FLOOR}")
+            screen = MeasuredTable(
+                both.withColumn("min_price", F.least("delivered_price", "stored_price")),
+                totals={"lowered": F.count_if(is_lower), "rewrite": F.collect_set(F.when(newly_fails, bucket))},
+            )
+            lowered = screen.rows.where(is_lower).select("permno", "min_price")
+            days = prices.where(self.period.contains("date")).join(screen.rows.where(fails), "permno", "left_anti")
+            if first_day is None:
+                # A delivery that lies outside the period only feeds the screen, and is not read again.
+                days = days.limit(0)
             if self.log.is_empty():
                 self.log.append({DAYS.name: days, SCREEN.name: lowered})
                 return True
@@ -52,12 +64,11 @@ class PricePanel:
             # Only stored days from the delivery's first date on can be repeats, so older ones are not read.
             known = self.log.read(DAYS.name, buckets=touched).where(F.col("date") >= F.lit(first_day))
             new_days = days.join(known, ["permno", "date"], "left_anti")
-            if lowered.isEmpty() and new_days.isEmpty():
+            if not screen.totals["lowered"] and new_days.isEmpty():
                 return False
-            newly_failed = failed.where(f"stored_price IS NULL OR stored_price > {PRICE_FLOOR}")
             self.log.append(
                 {DAYS.name: new_days, SCREEN.name: lowered},
-                rewrite=newly_failed.agg(F.collect_set(bucket)).first()[0],
-                keep={DAYS.name: lambda rows: rows.join(newly_failed, "permno", "left_anti")},
+                rewrite=screen.totals["rewrite"],
+                keep={DAYS.name: lambda rows: rows.join(screen.rows.where(newly_fails), "permno", "left_anti")},
             )
             return True

@@ -146,6 +146,42 @@ def test_one_failed_security_of_many_leaves_the_files_and_only_its_bucket_is_wri
     assert len(list(tmp_path.glob(f"{panel.log.store.current().name}/days/_bucket=*"))) == 1
 
 
+@pytest.mark.parametrize(("year", "passes"), [(2001, 2), (2021, 1)], ids=["inside the period", "after the period"])
+def test_a_delivery_is_read_once_for_the_screen_and_once_for_its_days(spark, tmp_path, year, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    def rows(year, low):
+        return [(permno, date(year, 1, 5), 0.1, 0.5 if permno == low else 5.0, 2.0, 1.0) for permno in range(50)]
+
+    panel = PricePanel(spark, tmp_path)
+    panel.refresh(spark.createDataFrame(rows(2000, None), SCHEMAS["daily"]))
+    delivery = spark.sparkContext.parallelize(rows(year, 7)).map(counted)
+    assert panel.refresh(spark.createDataFrame(delivery, SCHEMAS["daily"]))
+    assert rows_read.value == 50 * passes
+    assert panel.log.history(DAYS.name).count() == panel.read().count() == 49 * passes
+
+
+def test_price_panel_with_empty_deliveries_null_keys_and_repeated_days(spark, tmp_path):
+    def delivery(*rows):
+        full = [(permno, day, 0.1, price, 2.0, 1.0) for permno, day, price in rows]
+        return spark.createDataFrame(full, SCHEMAS["daily"].replace(" NOT NULL", ""))
+
+    first, second, panel = date(2000, 1, 5), date(2000, 1, 6), PricePanel(spark, tmp_path)
+    assert panel.refresh(delivery()) and panel.read().isEmpty()
+    assert panel.refresh(delivery((1, first, 5.0), (1, first, 5.0), (2, first, 5.0), (None, first, 5.0)))
+    assert not panel.refresh(delivery())
+    assert not panel.refresh(delivery((1, first, 6.0)).limit(0))
+    assert not panel.refresh(delivery((1, date(1980, 1, 7), 6.0), (1, first, 6.0)))
+    assert panel.refresh(delivery((2, None, 0.5)))
+    assert panel.refresh(delivery((1, second, 6.0), (2, second, 6.0)))
+    shown = sorted(map(tuple, panel.read().select("permno", "date", "price").collect()))
+    assert shown == [(1, first, 5.0), (1, first, 5.0), (1, second, 6.0)]
+
+
 def test_a_backlog_is_taken_in_several_batches(spark, awkward_dir, tmp_path):
     rows, inbox = pq.read_table(f"{awkward_dir}/event_panel.parquet"), inbox_for(tmp_path, awkward_dir, "event_panel")
     for part in range(3):
