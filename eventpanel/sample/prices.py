@@ -53,6 +53,12 @@ def market_returns(market_index: DataFrame) -> DataFrame:
     return market_index.select("date", finite("vwretd").alias("mkt_ret"))
 
 
+def join_market(days: DataFrame, market: DataFrame, how: str = "inner") -> DataFrame:
+    """Join :func:`market_returns` by day number, for which Spark builds a far smaller lookup table than for a date."""
+    numbered = market.select(F.unix_date("date").alias("_day"), "mkt_ret")
+    return days.join(numbered, F.unix_date("date") == F.col("_day"), how).drop("_day")
+
+
 def fill_delisting_returns(prices: DataFrame, delist: DataFrame) -> DataFrame:
     """Fill a missing ``ret`` from that day's delisting record, and say in ``ret_source`` where each came from.
 

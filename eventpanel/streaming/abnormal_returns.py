@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventpanel.operators.skew import fan_out
 from eventpanel.runtime import materialize
-from eventpanel.sample.prices import EVENT_WINDOW, market_returns, market_values, window_returns
+from eventpanel.sample.prices import EVENT_WINDOW, join_market, market_returns, market_values, window_returns
 from eventpanel.sources.changelog import LoggedTable
 from eventpanel.streaming.job import StreamJob
 
@@ -33,18 +34,23 @@ class AbnormalReturnsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, market_index: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.market = market_returns(market_index)
+        # The calendar bounds the market's rows, however many securities there are.
+        self.market = F.broadcast(market_returns(market_index))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return market_values(stream).join(self.market, "date").withColumn("year", F.year("date")).select(*_INPUTS)
+        return join_market(market_values(stream), self.market, "left_semi").select("permno", "date", "ret")
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        days = batch.withColumn("arrived", F.lit(True))
-        if not self.log.is_empty():
-            neighbours = self._stored_near(batch).join(batch, WINDOWS.keys, "left_anti")
-            days = materialize(days.unionByName(neighbours.select(*_INPUTS, F.lit(False).alias("arrived"))))
-        affected = F.max("arrived").over(Window.partitionBy("permno").orderBy("date").rowsBetween(-REACH, 0))
-        windows = window_returns(days).withColumn("affected", affected).where("affected")
+        days = self._with_market(batch)
+        if self.log.is_empty():
+            # Every window is new. What follows from the date alone is added after the shuffle by security.
+            windows = window_returns(self._with_market(fan_out(batch, "permno")))
+        else:
+            neighbours = self._stored_near(days).join(days, WINDOWS.keys, "left_anti")
+            arrived = days.withColumn("arrived", F.lit(True))
+            days = materialize(arrived.unionByName(neighbours.select(*_INPUTS, F.lit(False).alias("arrived"))))
+            affected = F.max("arrived").over(Window.partitionBy("permno").orderBy("date").rowsBetween(-REACH, 0))
+            windows = window_returns(days).withColumn("affected", affected).where("affected")
         return {
             WINDOWS.name: windows.drop("arrived", "affected"),
             DAY_COUNTS.name: days.groupBy(*DAY_COUNTS.keys).agg(F.count("*").alias("days")),
@@ -53,6 +59,9 @@ class AbnormalReturnsStream(StreamJob):
     def read(self) -> DataFrame:
         return super().read().select("permno", "date", "ea_match_date", "ab_ev_ret")
 
+    def _with_market(self, days: DataFrame) -> DataFrame:
+        return join_market(days, self.market).withColumn("year", F.year("date")).select(*_INPUTS)
+
     def _stored_near(self, batch: DataFrame) -> DataFrame:
         """All stored days of the security-years that fewer than ``REACH`` rows part from one in the batch."""
         touched = batch.select(*DAY_COUNTS.keys).distinct().withColumn("touched", F.lit(True))

@@ -1,6 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -82,6 +83,13 @@ def assert_same_rows(actual, expected, relative=1e-7, absolute=1e-11):
         ), f"{left} != {right}"
 
 
+def shuffled_columns(df, key):
+    """The names of the columns that each shuffle by ``key`` in the plan of ``df`` carries."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    shuffles = re.findall(rf"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\({key}#\w+, \d+\)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in shuffles]
+
+
 @contextmanager
 def setting(spark, values):
     """Change session settings for the length of a block."""

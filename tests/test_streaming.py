@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from eventpanel.functions.calendar import STUDY_PERIOD
 from eventpanel.plans import streams, streams_sql
 from eventpanel.sample.forecasts import latest_by_broker
-from eventpanel.sample.prices import market_values, screen_prices
+from eventpanel.sample.prices import market_returns, market_values, screen_prices, window_returns
 from eventpanel.sources import files
 from eventpanel.sources.parquet import read_table
 from eventpanel.sources.schemas import SCHEMAS
 from eventpanel.streaming.abnormal_returns import WINDOWS, AbnormalReturnsStream
 from eventpanel.streaming.forecasts import ForecastBook
 from eventpanel.streaming.price_panel import DAYS, PricePanel
-from tests.support import arrow_schema, assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import arrow_schema, assert_same_rows, rows_of, run_sql, shuffled_columns, write_tables
 
 
 @contextmanager
@@ -88,6 +88,27 @@ def test_a_late_day_corrects_windows_across_years_of_halts(spark, tmp_path):
     assert sorted(row.date for row in log.history(WINDOWS.name).where("_version = 2").collect()) == days[12:17]
 
 
+def test_a_first_batch_shuffles_only_its_own_returns_by_security(spark, awkward_dir, tmp_path):
+    job = AbnormalReturnsStream(spark, tmp_path, read_table(spark, awkward_dir, "market_index"))
+    changes = job.changes(job.prepare(read_table(spark, awkward_dir, "daily")))
+    shuffles = [columns for rows in changes.values() for columns in shuffled_columns(rows, "permno")]
+    assert shuffles == [{"permno", "date", "ret"}]
+
+
+@pytest.mark.parametrize("securities", [(1, 1, 2, None), ()], ids=["null keys and repeated days", "empty"])
+def test_streamed_windows_of_odd_rows(spark, tmp_path, securities):
+    days = [None, *[date(2000, 1, day) for day in range(3, 14)]]
+    rows = [(permno, day, index / 100, 5.0, 1.0, 1.0) for permno in securities for index, day in enumerate(days)]
+    daily = spark.createDataFrame(rows, SCHEMAS["daily"].replace(" NOT NULL", ""))
+    market_rows = [(None, 0.5), (days[1], None), *[(day, day.day / 1000) for day in [*days[3:], days[5]]]]
+    market = spark.createDataFrame(market_rows, "date DATE, vwretd DOUBLE")
+    daily.write.parquet(str(tmp_path / "daily"))
+    stream = spark.readStream.schema(daily.schema).parquet(str(tmp_path / "daily"))
+    result = AbnormalReturnsStream(spark, tmp_path / "out", market).catch_up(stream)
+    expected = window_returns(market_values(daily).join(market_returns(market), "date"))
+    assert_same_rows(result, expected.select(*result.columns))
+
+
 def test_forecast_deliveries_in_any_order(spark, awkward_dir, tmp_path):
     forecasts = read_table(spark, awkward_dir, "forecasts")
     first, second, third = (forecasts.where(F.pmod(F.hash("*"), F.lit(3)) == part) for part in range(3))
