Add market returns after the shuffle in abnormal_returns

Symptom: abnormal_returns shuffled 72.0 MB for 4.5 million daily rows (about 40 MB of input).
Evidence: 68 MB of that was the shuffle by security for the windows, in which every row carried the market's return, the same for all securities.
Fix: The panel is partitioned by security first. Delisting returns, the market's return (one row per calendar day at most) and the copies of a day are added afterwards. A stored panel is still read without a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 388 -> 429 s, shuffle 1.31 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 106 MB; at 6 GB of input CPU 1126 -> 1150 s, shuffle 4.47 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 739 -> 269 MB; with hot keys, at 1 GB of input CPU 439 -> 493 s, shuffle 1.64 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 107 MB.

@@ -15,6 +15,7 @@ from eventpanel.functions.numeric import finite
 from eventpanel.operators.intervals import count_overlaps
 from eventpanel.operators.range_join import join_valid_at
 from eventpanel.operators.selection import groups_above, screen_group_min
+from eventpanel.operators.skew import fan_out
 from eventpanel.operators.windows import trailing_product, with_trailing
 from eventpanel.runtime import materialize, session_settings
 
@@ -106,6 +107,20 @@ def counted_panel(
     return fill_delisting_returns(listed, delist).select(*PRICE_COLUMNS, "mkt_ret", "copies")
 
 
+def panel_by_security(
+    daily: DataFrame, delist: DataFrame, market_index: DataFrame, spans: DataFrame, period: Period
+) -> DataFrame:
+    """:func:`counted_panel`, partitioned by security for windows over all its rows.
+
+    The market's return is the same for all securities, so it is added after the shuffle. The calendar bounds the
+    market's rows, which keeps them small enough for Spark to broadcast. Delistings are filled after the shuffle too:
+    if their join made it, adaptive execution would merge the narrow partitions into larger tasks.
+    """
+    days = counted_panel(daily, delist.limit(0), market_index.dropDuplicates(["date"]), spans, period)
+    filled = fill_delisting_returns(fan_out(days.drop("mkt_ret"), "permno"), delist)
+    return join_market(filled, market_returns(market_index)).select(*days.columns)
+
+
 def window_returns(
     days: DataFrame,
     window: tuple[int, int] = EVENT_WINDOW,

@@ -140,7 +140,7 @@ class EventStudy:
     def store_panel(self, path: str) -> None:
         """Store the counted panel in buckets by security. Steps after this read it from there, without a shuffle."""
         write_bucketed(self.counted_panel, path, ["permno"], ["date"])
-        self.counted_panel = read_bucketed(self.counted_panel.sparkSession, path)
+        self.counted_panel = self._panel_by_security = read_bucketed(self.counted_panel.sparkSession, path)
 
     def fresh_forecasts(self) -> DataFrame:
         """The fresh pairs of the quarters that are still well covered, repeats spelled out."""
@@ -152,7 +152,7 @@ class EventStudy:
 
     def abnormal_returns(self) -> DataFrame:
         """The abnormal return of the window that ends at each row of the daily panel."""
-        return self._repeat_days(prices.counted_window_returns(self.counted_panel).drop("price"))
+        return self._repeat_days(prices.counted_window_returns(self._panel_by_security).drop("price"))
 
     def split_comparison(self) -> DataFrame:
         """Each surprise beside what it would be with forecasts restated for stock splits."""
@@ -193,6 +193,11 @@ class EventStudy:
         most_copies = F.zeroifnull(F.max("copies"))
         return MeasuredTable(links.only_linked(eligible, self._links, "permno"), totals={"most_copies": most_copies})
 
+    @built_once
+    def _panel_by_security(self) -> DataFrame:
+        tables = map(self.source, ("daily", "delist", "market_index"))
+        return prices.panel_by_security(*tables, self.panel_spans, self.period)
+
     @built_once
     def _dated_actuals(self) -> MeasuredTable:
         dated = actuals.dated_actuals(self.source("actuals"), self.matched_filings, self._links, self.period)
